@@ -19,17 +19,18 @@ def is_zero(vector: Column | str) -> Column:
 
 def dot(left: Column | str, right: Column | str) -> Column:
     """The dot product in double precision."""
-    return _total(F.zip_with(left, right, lambda a, b: a.cast("double") * b))
+    products = F.zip_with(left, right, lambda a, b: a.cast("double") * b)
+    return F.aggregate(products, F.lit(0.0), lambda total, x: total + x)
 
 
 def norm(vector: Column | str) -> Column:
     """The Euclidean length in double precision."""
-    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x))
+    return F.sqrt(_sum_of_squares(vector))
 
 
 def squared_distance(left: Column | str, right: Column | str) -> Column:
     """The squared Euclidean distance in double precision."""
-    return _total(F.zip_with(left, right, lambda a, b: F.pow(a.cast("double") - b, 2)))
+    return _sum_of_squares(F.zip_with(left, right, lambda a, b: a.cast("double") - b))
 
 
 def cosine(left: Column | str, right: Column | str) -> Column:
@@ -38,5 +39,5 @@ def cosine(left: Column | str, right: Column | str) -> Column:
     return F.round(F.coalesce(exact, F.lit(0.0)), 6)
 
 
-def _total(numbers: Column) -> Column:
-    return F.aggregate(numbers, F.lit(0.0), lambda total, x: total + x)
+def _sum_of_squares(vector: Column | str) -> Column:
+    return F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x)

@@ -4,11 +4,11 @@ import json
 import os
 import random
 import time
-import urllib.error
 import urllib.request
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
+from urllib.error import HTTPError
 
 import numpy as np
 
@@ -47,7 +47,7 @@ class Endpoint:
             try:
                 return self._send(request)
             except OSError as fault:
-                if isinstance(fault, urllib.error.HTTPError) and fault.code not in _PASSING_STATUSES:
+                if isinstance(fault, HTTPError) and fault.code not in _PASSING_STATUSES:
                     raise
                 time.sleep(self.first_wait_seconds * 2**attempt * random.uniform(0.5, 1.5))
         return self._send(request)

@@ -9,23 +9,23 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from codelore.functions.values import ratio
-from codelore.operators.cells import Centres, lloyd_pass, max_cells, nearest_cells
+from codelore.operators.cells import Centres, assign_cells, lloyd_pass, max_cells, nearest_cells
 from codelore.operators.materialize import materialize, measure
 from codelore.operators.matrices import rows_by_value, to_matrix, to_packed, widths
 from codelore.operators.neighbours import nearest
-from codelore.operators.skew import lookup
 
 _CELLS_PER_ROOT = 4
 _TRAINING_PASSES = 2
 # Smaller spaces, and any beyond the largest few, stay one cell each and are searched exactly.
 _MIN_DIVIDED_VECTORS = 512
 _MAX_DIVIDED_SPACES = 16
-_TRIAL_QUERIES = 192
+_TRIAL_QUERIES = 256
 # A query that stands for this share of all requests weighs too much to be answered roughly.
 _EXACT_SHARE = 0.02
 
@@ -38,7 +38,7 @@ class Goal:
     `score_share` the share of the exact hits' total score that is reached.
     """
 
-    recall: float = 0.97
+    recall: float = 0.96
     score_share: float = 0.95
 
 
@@ -64,8 +64,8 @@ def train_centres(vectors: DataFrame, key: str) -> Centres:
     for space, n, _ in spaces:
         cells = min(_CELLS_PER_ROOT * math.sqrt(n), 0.9 * most / len(spaces))
         chance = F.when(F.col("space") == space, cells / n).otherwise(chance)
-    seeds = vectors.where(_uniform(key) < chance).select("space", F.col("embedding").alias("centre"))
-    centres = Centres.read(seeds.limit(most), width, spherical=True)
+    seeds = vectors.where(_uniform(key) < chance).select("space", "embedding").limit(most)
+    centres = Centres.read(seeds.toDF("space", "centre"), width, spherical=True)
     for _ in range(_TRAINING_PASSES):
         centres = lloyd_pass(vectors, centres).means
     return centres
@@ -97,7 +97,7 @@ def retrieve_approx(
 
 
 def choose_probes(queries: DataFrame, index: CellIndex, query_key: str, k: int, goal: Goal) -> int:
-    """Return the fewest cells, among k, 2k, 4k and so on, with which trial queries meet `goal`."""
+    """Return the fewest cells with which trial queries meet `goal`, trying k, 2k, 4k and so on."""
     every = _all_cells(index)
     efforts = [k << doubling for doubling in range(every.bit_length()) if k << doubling < every]
     if not efforts:
@@ -117,36 +117,39 @@ def choose_probes(queries: DataFrame, index: CellIndex, query_key: str, k: int,
         .agg(F.avg("as_good").alias("recall"), F.sum("score").alias("total"))
     )
     outcomes = sorted(outcomes.collect())
-    for probes, recall, total in outcomes:
-        best = outcomes[-1].total
-        if recall >= goal.recall and best - total <= (1 - goal.score_share) * abs(best):
-            return probes
-    return every
+    if not outcomes:
+        return every
+    probes, recalls, totals = zip(*outcomes)
+    wanted_total = totals[-1] - (1 - goal.score_share) * abs(totals[-1])
+    return max(_effort_for(goal.recall, probes, recalls), _effort_for(wanted_total, probes, totals))
 
 
 def probe_recall_curve(
     queries: DataFrame,
     items: DataFrame,
-    centres: DataFrame,
+    centres: Centres,
     query_key: str,
     efforts: Sequence[int] = (1, 2, 4, 8, 16, 32),
     k: int = 3,
 ) -> DataFrame:
     """For each n_probe, count the pairs that a cell search scores and the exact hits among them.
 
-    `centres` has the columns cell and centre, and `items` row_no and embedding. The pairs are
-    counted from the sizes of the cells and never formed.
+    Both sides have an embedding and the space of `centres`; items are keyed by row_no. The pairs
+    are counted from the sizes of the cells and never formed.
     """
-    centres = materialize(centres.select("cell", F.col("centre").alias("embedding")))
-    homes = nearest(items, centres, "row_no", ["cell"], k=1).select("row_no", "cell")
-    visits = nearest(queries, centres, query_key, ["cell"], k=max(efforts))
-    visits = visits.select(query_key, "cell", F.col("hit_rank").alias("turn"))
-    scored = lookup(visits, measure(homes.groupBy("cell").count()), ["cell"])
-    exact = nearest(queries, items, query_key, k=k).select(query_key, "row_no")
-    found = lookup(exact, homes, ["row_no"]).join(visits, [query_key, "cell"], "left")
-    tallies = scored.select("turn", F.col("count").alias("pairs"), F.lit(0).alias("hits")).union(
-        found.select("turn", F.lit(0), F.lit(1))
+    cells = nearest_cells(queries.sparkSession, centres, F.lit(max(efforts)))
+    queries = materialize(queries.withColumn("cells", cells))
+    items = materialize(assign_cells(items, centres))
+    visits = queries.select(F.posexplode("cells").alias("turn", "cell"))
+    visits = visits.groupBy("turn", "cell").agg(F.count("*").alias("visitors"))
+    scored = visits.join(items.groupBy("cell").count(), "cell").select(
+        (F.col("turn") + 1).alias("turn"),
+        (F.col("visitors") * F.col("count")).alias("pairs"),
+        F.lit(0).alias("hits"),
     )
+    exact = nearest(queries, items, query_key, ["row_no", "cell"], k=k).join(queries, query_key)
+    turn = F.nullifzero(F.array_position("cells", F.col("cell")))
+    tallies = scored.union(exact.select(turn, F.lit(0), F.lit(1)))
 
     def point(n_probe: int) -> Column:
         pairs, hits = (
@@ -191,6 +194,18 @@ def _search_cells(
     return nearest(routed, items, query_key, [index.key], k=k, by_space=True)
 
 
+def _effort_for(wanted: float, efforts: Sequence[int], reached: Sequence[float]) -> int:
+    """The effort at which a rising curve reaches a value, read off linearly between its points.
+
+    Further cells add ever less, so the true curve lies above the straight line.
+    """
+    enough = next((place for place, value in enumerate(reached) if value >= wanted), None)
+    if enough is None:
+        return efforts[-1]
+    around = slice(max(enough - 1, 0), enough + 1)
+    return math.ceil(np.interp(wanted, reached[around], efforts[around]))
+
+
 def _all_cells(index: CellIndex) -> int:
     return max((len(cells) for cells, _ in index.centres.by_space.values()), default=1)
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codelore.functions.vectors import cosine, is_zero, squared_distance
-from codelore.operators.materialize import materialize, measure
+from codelore.operators.materialize import gauge, materialize, measure
 from codelore.operators.matrices import rows_by_value, squared_norms, to_lists, to_matrix, unit_rows
 from codelore.operators.skew import lookup, with_offsets
 from codelore.session import limit
@@ -26,14 +26,17 @@ from codelore.session import limit
 _MAX_PASSES = 100
 _SCORES_AT_ONCE = 1 << 21
 
-_CENTRE_SCHEMA = pa.schema({"space": pa.int64(), "cell": pa.int64(), "centre": pa.list_(pa.float64())})
+_CENTRE_SCHEMA = pa.schema(
+    {"space": pa.int64(), "cell": pa.int64(), "centre": pa.list_(pa.float64())}
+)
 
 
 @dataclass(frozen=True)
 class Centres:
     """The cell numbers and the matrix of centres for each space.
 
-    Spherical centres compare directions by cosine; others use Euclidean distance.
+    Spherical centres are near as in a search: by the cosine rounded to 6 decimals, with ties going
+    to the lower cell. Others are near by Euclidean distance.
     """
 
     by_space: dict[int, tuple[np.ndarray, np.ndarray]]
@@ -71,14 +74,10 @@ class Centres:
         return spark.createDataFrame(pa.Table.from_batches(batches, _CENTRE_SCHEMA))
 
     def share(self, spark: SparkSession) -> Broadcast:
-        """Broadcast each space's cells with a matrix and offsets whose affine scores rank them."""
-        forms = {
-            space: (cells, unit_rows(matrix), 0.0)
-            if self.spherical
-            else (cells, matrix, -squared_norms(matrix) / 2)
-            for space, (cells, matrix) in self.by_space.items()
-        }
-        return spark.sparkContext.broadcast(forms)
+        """Broadcast the centres, spherical ones scaled to unit length."""
+        scale = unit_rows if self.spherical else np.asarray
+        scaled = {space: (cells, scale(matrix)) for space, (cells, matrix) in self.by_space.items()}
+        return spark.sparkContext.broadcast(scaled)
 
 
 class Pass(NamedTuple):
@@ -101,7 +100,7 @@ def nearest_cells(spark: SparkSession, centres: Centres, count: Column) -> Colum
 
     A space without centres has the single cell 0.
     """
-    shared = centres.share(spark)
+    shared, spherical = centres.share(spark), centres.spherical
 
     @F.arrow_udf("array<long>")
     def cells_by_nearness(spaces: pa.Array, vectors: pa.Array, counts: pa.Array) -> pa.Array:
@@ -112,8 +111,9 @@ def nearest_cells(spark: SparkSession, centres: Centres, count: Column) -> Colum
                 if space not in shared.value:
                     lists.append(to_lists(np.zeros((len(alike), 1), np.int64)))
                     continue
-                cells, *form = shared.value[space]
-                lists.append(to_lists(cells[_closest(to_matrix(vectors.take(rows[-1])), *form, wanted)]))
+                cells, matrix = shared.value[space]
+                points = _points(vectors.take(rows[-1]), spherical)
+                lists.append(to_lists(cells[_closest(points, matrix, spherical, wanted)]))
         return pa.concat_arrays(lists).take(np.argsort(np.concatenate(rows)))
 
     return cells_by_nearness("space", "embedding", count)
@@ -136,9 +136,9 @@ def lloyd_pass(vectors: DataFrame, centres: Centres, earlier: Centres | None = N
         for batch in batches:
             for space, rows in rows_by_value(batch["space"].to_numpy()).items():
                 if space in now.value:
-                    points = to_matrix(batch["embedding"].take(rows))
-                    points = unit_rows(points) if spherical else points.astype(np.float64)
-                    yield _cell_sums(space, points, now.value[space], before and before.value[space])
+                    points = _points(batch["embedding"].take(rows), spherical)
+                    former = before and before.value[space]
+                    yield _cell_sums(space, points, spherical, now.value[space], former)
 
     schema = "space long, cell long, members long, moved long, distance double, total array<double>"
     cells = (
@@ -168,7 +168,7 @@ def evenly_spaced_vectors(vectors: DataFrame, key: str, width: int) -> DataFrame
 
     c grows where that many centres would exceed the centreBytes limit.
     """
-    keys = measure(vectors.select(key))
+    keys = gauge(vectors.select(key))
     most = max_cells(vectors.sparkSession, width)
     step = max(math.isqrt(max(keys.rows, 1) - 1) + 1, math.ceil(keys.rows / most))
     placed = with_offsets(keys.df, {"place": F.lit(1)}, [key])
@@ -209,7 +209,8 @@ def find_topics(
         return following.moved <= tolerance * following.vectors
 
     vectors = materialize(vectors.where(~is_zero("embedding")))
-    assigned, centres = _settle(vectors, vectors.orderBy(key).limit(topics), width, True, is_settled)
+    seeds = vectors.orderBy(key).limit(topics)
+    assigned, centres = _settle(vectors, seeds, width, True, is_settled)
     similarity = cosine("embedding", "centre").alias("similarity")
     scored = materialize(assigned.select(key, F.col("cell").alias("topic"), similarity))
     typical = F.min_by(key, F.struct(-F.col("similarity"), key)).alias("example")
@@ -229,9 +230,7 @@ def _settle(
     is_settled: Callable[[Pass, Pass], bool],
 ) -> tuple[DataFrame, DataFrame]:
     """Run passes from the seeds; return the vectors with cell and centre, and the centres."""
-    only_space = F.lit(0).cast("long").alias("space")
-    vectors = vectors.select("*", only_space)
-    seeds = seeds.select(only_space, F.col("embedding").alias("centre"))
+    seeds = seeds.select("space", F.col("embedding").alias("centre"))
     centres = Centres.read(seeds, width, spherical)
     done = lloyd_pass(vectors, centres)
     for _ in range(_MAX_PASSES):
@@ -239,18 +238,25 @@ def _settle(
         if is_settled(done, following):
             break
         centres, done = done.means, following
-    means = measure(done.means.to_frame(vectors.sparkSession).drop("space"))
-    return lookup(assign_cells(vectors, centres).drop("space"), means, ["cell"]), means.df
+    means = measure(done.means.to_frame(vectors.sparkSession).coalesce(1))
+    return lookup(assign_cells(vectors, centres), means, ["space", "cell"]), means.df
+
+
+def _points(vectors: pa.Array, spherical: bool) -> np.ndarray:
+    matrix = to_matrix(vectors)
+    return unit_rows(matrix) if spherical else matrix.astype(np.float64)
 
 
-def _closest(
-    points: np.ndarray, matrix: np.ndarray, offsets: np.ndarray | float, count: int
-) -> np.ndarray:
-    """The rows of `matrix` with the `count` best scores for each point, best first."""
+def _closest(points: np.ndarray, matrix: np.ndarray, spherical: bool, count: int = 1) -> np.ndarray:
+    """For each point the `count` nearest rows of `matrix`, nearest first."""
     count, step = min(count, len(matrix)), max(1, _SCORES_AT_ONCE // len(matrix))
+    # Cosines become whole millionths, from which a fraction that grows with the row breaks ties.
+    handicap = np.arange(len(matrix)) / len(matrix) if spherical else squared_norms(matrix) / 2
     best = []
     for start in range(0, len(points), step):
-        scores = points[start : start + step] @ matrix.T + offsets
+        some = points[start : start + step]
+        scores = np.rint((1e6 * some) @ matrix.T) if spherical else some @ matrix.T
+        scores -= handicap
         if count == 1:
             best.append(scores.argmax(axis=1)[:, None])
             continue
@@ -260,10 +266,12 @@ def _closest(
     return np.vstack(best)
 
 
-def _cell_sums(space: int, points: np.ndarray, now: tuple, before: tuple | None) -> pa.RecordBatch:
-    cells, matrix, offsets = now
-    own = _closest(points, matrix, offsets, 1)[:, 0]
-    earlier = cells[own] if before is None else before[0][_closest(points, *before[1:], 1)[:, 0]]
+def _cell_sums(
+    space: int, points: np.ndarray, spherical: bool, now: tuple, before: tuple | None
+) -> pa.RecordBatch:
+    cells, matrix = now
+    own = _closest(points, matrix, spherical)[:, 0]
+    earlier = before[0][_closest(points, before[1], spherical)[:, 0]] if before else cells[own]
     order = np.argsort(own, kind="stable")
     used, starts, members = np.unique(own[order], return_index=True, return_counts=True)
     return pa.record_batch(

@@ -23,7 +23,7 @@ from codelore.operators.retrieval import (
     share_by_question,
     with_passages,
 )
-from codelore.operators.skew import latest, lookup
+from codelore.operators.skew import latest, lookup, spread
 
 TEMPLATE = "Answer from these passages and skip any that do not help.\n\n{context}"
 
@@ -44,7 +44,8 @@ def validate_requests(requests: DataFrame, body: str = "body") -> DataFrame:
     The question is the content of the last message, whatever its role. With an error, which is
     "malformed", "no_messages" or "no_content", the other three columns are null.
     """
-    parsed = with_json_object(requests.dropDuplicates(["request_id"]), body, "_request")
+    once = spread(requests, "request_id").dropDuplicates(["request_id"])
+    parsed = with_json_object(once, body, "_request")
     last = F.try_element_at("_messages", F.lit(-1))
     count = F.array_size("_messages").cast("long")
     error = (
@@ -89,7 +90,7 @@ def last_turns(conversations: DataFrame) -> DataFrame:
 
 def with_served_passages(requests: DataFrame, served: DataFrame, chunks: DataFrame) -> DataFrame:
     """Add the `passages` that the log shows for each request_id, leaving out unknown keys."""
-    hits = served.select("request_id", "hit_rank", "row_no", "score").distinct()
+    hits = served.select("request_id", "hit_rank", "row_no", "score")
     hits = lookup(hits, chunks.select("row_no", "chunk_text", "file_path"), ["row_no"])
     return gather_passages(requests, as_passages(hits), "request_id")
 
@@ -120,12 +121,13 @@ def render_prompt(rows: DataFrame, template: str = TEMPLATE) -> DataFrame:
     """Add `messages`: the template with the row's context for the system, then the question.
 
     The template is split before any data is seen, so braces and escapes in the data stay literal.
+    A row without a question gets no messages.
     """
     check_template(template)
     opening, *others = map(F.lit, template.split(_PLACEHOLDER))
     system = F.concat(opening, *(F.concat("context", following) for following in others))
     messages = F.array(message("system", system), message("user", F.col("question")))
-    return rows.withColumn("messages", messages)
+    return rows.withColumn("messages", F.when(F.isnotnull("question"), messages))
 
 
 def generate(
@@ -136,10 +138,13 @@ def generate(
 ) -> DataFrame:
     """Ask the model about each row's `messages`; add its `reply` message or else its `error`.
 
-    The model is asked again whenever the result is computed again, so store it before reusing it.
+    Rows without messages get neither. The model is asked again whenever the result is computed
+    again, so store it before reusing it.
     """
 
-    def ask(roles: list[str], contents: list[str], passages: list[str]) -> dict[str, str]:
+    def ask(roles: list[str] | None, contents: list[str], passages: list[str]) -> dict[str, str]:
+        if roles is None:
+            return {}
         messages = [{"role": role, "content": content} for role, content in zip(roles, contents)]
         try:
             content = model.reply(Prompt(messages, passages), temperature, max_tokens)
@@ -208,12 +213,12 @@ def answer_questions(
     Each distinct question is searched and answered once, and the result goes to all who asked it.
     """
     check_template(template)
-    prompts = render_prompt(format_context(distinct_questions(rows, retriever)), template)
-    answers = parse_answer(generator(prompts, model))
+    questions = distinct_questions(rows)
+    searched = gather_passages(questions, retriever(questions), "text_key").drop("askers")
+    answers = parse_answer(generator(render_prompt(format_context(searched), template), model))
     # Context and messages only repeat the passages, so they are rebuilt and not shuffled.
     shared = share_by_question(rows, answers.drop("context", "messages"))
-    shared = render_prompt(format_context(shared), template)
-    return shared.withColumn("messages", F.when(F.isnotnull("question"), F.col("messages")))
+    return render_prompt(format_context(shared), template)
 
 
 def answer(
@@ -226,20 +231,16 @@ def answer(
     """Run the whole chain on raw requests: one row per request_id, bad requests included."""
     checked = validate_requests(requests).withColumnRenamed("error", "_refusal")
     answered = answer_questions(materialize(checked), retriever, model, template, generator)
-    return answered.withColumn("error", F.coalesce("_refusal", "error")).drop("_refusal")
+    return _with_first_error(answered)
 
 
 def answer_without_context(
     requests: DataFrame, model: ChatModel, template: str = TEMPLATE
 ) -> DataFrame:
     """Run the chain with an empty context: the baseline that shows what retrieval adds."""
-
-    def nothing(questions: DataFrame) -> DataFrame:
-        hit = "hit_rank long, score double, passage struct<id long, text string, doc_uri string>"
-        none = questions.limit(0).withColumn("hit", F.lit(None).cast(f"struct<{hit}>"))
-        return none.select("text_key", "hit.*")
-
-    return answer(requests, nothing, model, template)
+    checked = validate_requests(requests).withColumnRenamed("error", "_refusal")
+    replies = generate(render_prompt(checked.withColumn("context", F.lit("")), template), model)
+    return _with_first_error(parse_answer(replies))
 
 
 def trace_answers(answered: DataFrame) -> DataFrame:
@@ -268,3 +269,7 @@ def trace_answers(answered: DataFrame) -> DataFrame:
         for step_no, (step, output) in enumerate(outputs.items(), 1)
     ]
     return answered.select("request_id", F.inline(F.slice(F.array(*steps), 1, last_step)))
+
+
+def _with_first_error(answered: DataFrame) -> DataFrame:
+    return answered.withColumn("error", F.coalesce("_refusal", "error")).drop("_refusal")

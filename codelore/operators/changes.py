@@ -59,9 +59,9 @@ def chunk_history(chunks: DataFrame, feed: DataFrame) -> DataFrame:
     """Return each state that a key has had, numbered from 1, with the commits that bound it."""
     events = _events(chunks, feed)
     starts = {"earlier_states": (~is_delete()).cast("long")}
-    counted = with_offsets(events, starts, ["commit_version"], ["row_no"])
+    counted = with_offsets(events, starts, ["commit_version"], ["row_no"], keys_like=feed)
     commit = {"next": F.struct("commit_version", "committed_at")}
-    ended = with_preceding(counted, "min", commit, [F.desc("commit_version")], ["row_no"])
+    ended = _with_least_later(counted, commit, feed)
     return ended.where(~is_delete()).select(
         "row_no",
         (F.col("earlier_states") + 1).alias("state_no"),
@@ -81,9 +81,7 @@ def visible_periods(chunks: DataFrame, feed: DataFrame) -> DataFrame:
     A state ends as soon as any higher version of its key is committed, even if commit times and
     versions disagree. Null leaves an end open.
     """
-    overtaken = {"valid_to": F.col("committed_at")}
-    events = _events(chunks, feed)
-    ended = with_preceding(events, "min", overtaken, [F.desc("commit_version")], ["row_no"])
+    ended = _with_least_later(_events(chunks, feed), {"valid_to": F.col("committed_at")}, feed)
     states = ended.where(~is_delete()).withColumnRenamed("committed_at", "valid_from")
     ever_seen = F.coalesce(F.col("valid_from") < F.col("valid_to"), F.lit(True))
     return states.where(ever_seen).select(*chunks.columns, "valid_from", "valid_to")
@@ -134,14 +132,15 @@ def stale_citations(passages: DataFrame, chunks: DataFrame, feed: DataFrame) ->
         F.struct("commit_version", staleness.alias("staleness")).alias("change"),
     )
     served = passages.select("row_no", F.col("served_at").alias("at"), "request_id", "hit_rank")
-    time_line = changes.unionByName(served, allowMissingColumns=True).distinct()
+    time_line = changes.unionByName(served, allowMissingColumns=True)
+    keys = feed.select("row_no").union(passages.select("row_no"))
     # A change has no request_id, and so sorts before the passages of the same instant.
-    order = ["at", "request_id", "hit_rank"]
-    informed = with_preceding(time_line, "max", {"change": F.col("change")}, order, ["row_no"])
-    stale = informed.where(F.isnotnull("request_id") & F.isnotnull("change.staleness"))
+    order = ["at", "request_id", "hit_rank", "change.commit_version"]
+    told = with_preceding(time_line, "max", {"change": F.col("change")}, order, ["row_no"], keys)
+    stale = told.where(F.isnotnull("request_id") & F.isnotnull("change.staleness"))
     return stale.select(
         "request_id", "hit_rank", "row_no", "change.staleness", "change.commit_version"
-    )
+    ).distinct()
 
 
 def _events(chunks: DataFrame, feed: DataFrame) -> DataFrame:
@@ -150,6 +149,11 @@ def _events(chunks: DataFrame, feed: DataFrame) -> DataFrame:
     return first.unionByName(feed.dropDuplicates(_CHANGE_KEY), allowMissingColumns=True)
 
 
+def _with_least_later(events: DataFrame, values: dict[str, Column], feed: DataFrame) -> DataFrame:
+    """Add the minimum of each value over the higher versions of the event's key."""
+    return with_preceding(events, "min", values, [F.desc("commit_version")], ["row_no"], feed)
+
+
 def _differences(states: DataFrame) -> DataFrame:
     """Turn the structs `old` and `new`, null for an absent row, into feed rows."""
     kind = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")

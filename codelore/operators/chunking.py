@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from codelore.functions.text import word_count, word_groups, words
 from codelore.functions.values import evaluated_once
-from codelore.operators.materialize import measure
+from codelore.operators.materialize import materialize, measure
 from codelore.operators.skew import lookup, with_offsets
 from codelore.schemas import CHUNK_COLUMNS
 
@@ -64,7 +64,7 @@ def number_documents(
     lengths = {"file_no": F.lit(1), **lengths}
     keys = documents.select(*order, *(length.alias(name) for name, length in lengths.items()))
     numbers = with_offsets(keys, {name: F.col(name) for name in lengths}, order)
-    return documents.drop(*lengths).join(numbers, list(order))
+    return lookup(documents.drop(*lengths), measure(numbers), order)
 
 
 def number_chunks(chunks: DataFrame, order: Sequence[str] = ("file_no", "chunk_no")) -> DataFrame:
@@ -92,9 +92,10 @@ def document_chunks(chunks: DataFrame, file_no: int | None = None) -> DataFrame:
 
 def renumber_chunks(chunks: DataFrame) -> DataFrame:
     """Map each key (old_row_no) to the gapless row_no and file_no that the paths' order gives."""
-    keys = chunks.select(F.col("row_no").alias("old_row_no"), "file_path", "chunk_no")
+    keys = materialize(chunks.select(F.col("row_no").alias("old_row_no"), "file_path", "chunk_no"))
     numbered = number_chunks(keys, ["file_path", "chunk_no", "old_row_no"])
-    documents = with_offsets(keys.select("file_path").distinct(), {"file_no": F.lit(1)}, ["file_path"])
+    paths = keys.select("file_path").distinct()
+    documents = with_offsets(paths, {"file_no": F.lit(1)}, ["file_path"])
     mapped = lookup(numbered, measure(documents), ["file_path"])
     return mapped.select("old_row_no", "row_no", "file_no", "file_path", "chunk_no")
 
@@ -104,7 +105,8 @@ def reassemble_documents(chunks: DataFrame) -> DataFrame:
 
     Sections of a long document are put together in parallel, so its last step is a concatenation.
     """
-    pieces = tokenize_words(chunks, "chunk_text").withColumn("file_text", F.array_join("words", " "))
+    pieces = tokenize_words(chunks, "chunk_text")
+    pieces = pieces.withColumn("file_text", F.array_join("words", " "))
     section = F.floor(F.col("chunk_no") / _CHUNKS_PER_SECTION).alias("section")
     sections = pieces.groupBy("file_path", section).agg(
         _joined_in_order("file_text", _CHUNK_ORDER),

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from codelore.functions.text import distinct_words, has_words
+from codelore.functions.text import distinct_words, has_words, words
 from codelore.functions.values import evaluated_once, ratio
 from codelore.models import ChatModel, Embedder
 from codelore.operators import chain
@@ -18,7 +18,7 @@ from codelore.operators.index import embed_text
 from codelore.operators.materialize import materialize
 from codelore.operators.neighbours import nearest
 from codelore.operators.retrieval import HITS, Retriever, gather_passages, with_passages
-from codelore.operators.skew import lookup
+from codelore.operators.skew import lookup, spread
 
 
 def labelled(questions: DataFrame) -> DataFrame:
@@ -49,6 +49,25 @@ def evaluate_retrieval(questions: DataFrame, *keep: str) -> DataFrame:
     )
 
 
+def evaluate_usage_search(usage: DataFrame, retriever: Retriever) -> DataFrame:
+    """Ask for each table which notebooks use it, and check the hits against `lineage.table_usage`.
+
+    This needs no labels, so it covers the whole code base and not just the test set. Returns
+    table_name, its number of `notebooks`, how many of them were `matched`, and first_hit_rank.
+    """
+    question = F.concat(F.lit("Which notebooks use "), "table_name", F.lit(" ?"))
+    usage = materialize(usage.select("table_name", "file_path"))
+    tables = usage.groupBy("table_name").agg(F.count("*").alias("notebooks"))
+    asked = with_passages(tables.withColumn("question", question), retriever)
+    hits = asked.select("table_name", "notebooks", F.inline_outer("passages"))
+    users = usage.select("table_name", F.col("file_path").alias("doc_uri"), "file_path")
+    judged = hits.join(users, ["table_name", "doc_uri"], "left")
+    return judged.groupBy("table_name", "notebooks").agg(
+        F.count_distinct("file_path").alias("matched"),
+        F.min(F.when(F.isnotnull("file_path"), F.col("hit_rank"))).alias("first_hit_rank"),
+    )
+
+
 def summarize_quality(questions: DataFrame, setting: str, values: Sequence[int]) -> DataFrame:
     """Average the scores of questions with passages for each of the `values` of a column."""
     means = evaluate_retrieval(questions, setting).groupBy(setting).agg(
@@ -166,29 +185,27 @@ def answer_grounding(answers: DataFrame, served: DataFrame, chunks: DataFrame) -
     best_hit_rank is the first of the passages that back the most, or null if none backs any.
     """
     said = evaluated_once(distinct_words("answer")).alias("said")
-    worded = answers.select("request_id", said).where(F.size("said") > 0)
-    hits = served.select("request_id", "hit_rank", "row_no").distinct()
-    texts = lookup(hits, chunks.select("row_no", "chunk_text"), ["row_no"])
-    passages = texts.groupBy("request_id").agg(
-        F.sort_array(F.collect_list(F.struct("hit_rank", "chunk_text"))).alias("passages")
-    )
-    backing = F.transform(
-        "passages.chunk_text", lambda text: F.array_intersect(distinct_words(text), "said")
-    )
-    counts = F.transform("backing", lambda backed: F.size(backed))
-    best = F.array_position(counts, F.array_max(counts)).cast("int")
-    backed = F.size(F.array_distinct(F.flatten("backing"))).cast("long")
-    return (
-        worded.join(passages, "request_id", "left")
-        .withColumn("backing", F.nvl(backing, F.array()))
-        .select(
-            "request_id",
-            F.size("said").cast("long").alias("answer_words"),
-            backed.alias("backed_words"),
-            (backed / F.size("said")).alias("backed_share"),
-            F.when(backed > 0, F.try_element_at("passages.hit_rank", best)).alias("best_hit_rank"),
+    worded = materialize(answers.select("request_id", said).where(F.size("said") > 0))
+    hits = spread(served.select("request_id", "hit_rank", "row_no"), "request_id", "hit_rank")
+    texts = lookup(hits, chunks.select("row_no", "chunk_text"), ["row_no"], "left")
+    backing = (
+        lookup(texts, worded, ["request_id"], keys_like=hits)
+        .withColumn("backed", evaluated_once(F.array_intersect(words("chunk_text"), "said")))
+        .select("request_id", "hit_rank", F.size("backed").alias("count"), F.explode("backed"))
+        .groupBy("request_id")
+        .agg(
+            # The set is no larger than the answer, however many passages there are.
+            F.size(F.collect_set("col")).cast("long").alias("backed_words"),
+            F.min_by("hit_rank", F.struct(-F.col("count"), "hit_rank")).alias("best_hit_rank"),
         )
     )
+    return worded.join(backing, "request_id", "left").fillna(0, ["backed_words"]).select(
+        "request_id",
+        F.size("said").cast("long").alias("answer_words"),
+        "backed_words",
+        (F.col("backed_words") / F.size("said")).alias("backed_share"),
+        "best_hit_rank",
+    )
 
 
 def _run_trials(

@@ -7,10 +7,10 @@ comes from the ratings.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from codelore.functions.text import distinct_words, identifiers, word_count
+from codelore.functions.text import identifiers, word_count
 from codelore.functions.values import finite, ratio
 from codelore.operators.monitoring import logged_answers
-from codelore.operators.skew import lookup
+from codelore.operators.skew import lookup, spread
 
 # A linear model may change its slope at these search scores.
 _SCORE_BENDS = (0.45, 0.55, 0.65, 0.75)
@@ -43,26 +43,24 @@ def answer_features(log: DataFrame, served: DataFrame) -> DataFrame:
 
 def passage_features(served: DataFrame, questions: DataFrame, chunks: DataFrame) -> DataFrame:
     """Describe each served passage by its score, its rank and its overlap with the question."""
-    passages = served.select("request_id", "hit_rank", "row_no", "served_at", _score().alias("score"))
-    passages = lookup(passages.distinct(), questions, ["request_id"], "left")
-    passages = lookup(passages, chunks.select("row_no", "file_name", "chunk_text"), ["row_no"], "left")
-
-    def share_found(asked: Column, offered: Column) -> Column:
-        return ratio(F.size(F.array_intersect(offered, asked)), F.size(asked))
-
-    names = F.array_distinct(identifiers("question"))
+    passages = served.select("request_id", "hit_rank", "row_no", "score")
+    passages = spread(passages, "request_id", "hit_rank").distinct()
+    terms = questions.select("request_id", F.array_distinct(identifiers("question")).alias("terms"))
+    texts = chunks.select("row_no", "file_name", "chunk_text")
+    passages = lookup(passages, terms, ["request_id"], "left", keys_like=served)
+    passages = lookup(passages, texts, ["row_no"], "left", keys_like=served)
+    found = F.array_intersect(identifiers("chunk_text"), "terms")
     features = _vector(
         *_bent("score"),
         F.isnull("score"),
         F.col("hit_rank") == 1,
         F.col("hit_rank") == 2,
-        F.isnull("question") | F.isnull("chunk_text"),
-        F.array_contains(names, F.col("file_name")),
-        share_found(names, identifiers("chunk_text")),
-        share_found(distinct_words("question"), distinct_words("chunk_text")),
-        F.log1p(F.size(names)),
+        F.isnull("terms") | F.isnull("chunk_text"),
+        F.array_contains("terms", F.col("file_name")),
+        ratio(F.array_size(found), F.array_size("terms")),
+        F.log1p(F.array_size("terms")),
     )
-    return passages.select("request_id", "hit_rank", "served_at", features)
+    return passages.withColumn("score", _score()).select("request_id", "hit_rank", features)
 
 
 def _score() -> Column:

@@ -54,7 +54,8 @@ def feedback_by_document(feedback: DataFrame, served: DataFrame) -> DataFrame:
     """Charge each request's ratings once to every document that its passages came from."""
     cited = served.select("request_id", "doc_uri").dropna().distinct()
     approvals, rejections = F.sum("approvals"), F.sum("rejections")
-    return lookup(cited, summarize_feedback(feedback), ["request_id"]).groupBy("doc_uri").agg(
+    rated = lookup(cited, summarize_feedback(feedback), ["request_id"], keys_like=served)
+    return rated.groupBy("doc_uri").agg(
         F.count("*").alias("rated_requests"),
         approvals.alias("approvals"),
         rejections.alias("rejections"),
@@ -85,7 +86,8 @@ def passage_verdicts(feedback: DataFrame) -> DataFrame:
 def judged_precision(feedback: DataFrame, served: DataFrame, log: DataFrame) -> DataFrame:
     """Report the share of judged passages that are relevant, per chain_version and hit_rank."""
     versions = log.select("request_id", "chain_version").distinct()
-    passages = lookup(served.select(*PASSAGE_KEY).distinct(), versions, ["request_id"], "left")
+    passages = served.select(*PASSAGE_KEY).distinct()
+    passages = lookup(passages, versions, ["request_id"], "left", keys_like=served)
     judged, relevant = F.count("relevant"), F.count_if("relevant")
     return (
         passages.join(passage_verdicts(feedback), PASSAGE_KEY, "left")
@@ -111,7 +113,7 @@ def reviewer_agreement(feedback: DataFrame) -> DataFrame:
     )
     others = F.when(approved.isNotNull(), F.col("yes") + F.col("no") - 1).otherwise(0)
     like_minded = F.when(approved, F.col("yes") - 1).when(~approved, F.col("no") - 1).otherwise(0)
-    return lookup(ratings, totals, ["request_id"]).groupBy("reviewer_id").agg(
+    return lookup(ratings, totals, ["request_id"], keys_like=feedback).groupBy("reviewer_id").agg(
         F.count(approved).alias("verdicts"),
         approval_rate(F.count_if(approved), F.count_if(~approved)),
         F.sum(others).alias("comparisons"),
@@ -131,7 +133,7 @@ def gold_from_feedback(questions: DataFrame, served: DataFrame, feedback: DataFr
     corrections = standing_ratings(feedback).groupBy("request_id")
     corrections = corrections.agg(F.max(_dated_correction()).alias("correction")).dropna()
     evidence = relevant.drop("hit_rank").unionByName(corrections, allowMissingColumns=True)
-    labels = lookup(evidence, questions, ["request_id"]).groupBy("question").agg(
+    labels = lookup(evidence, questions, ["request_id"], keys_like=served).groupBy("question").agg(
         F.sort_array(F.collect_set("doc_uri")).alias("relevant_paths"),
         F.max("correction")["correction"].alias("expert_reply"),
     )

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from codelore.functions.text import text_hash
@@ -44,7 +44,7 @@ def embed_text(df: DataFrame, text: str, embedder: Embedder) -> DataFrame:
             piece = slice(start, start + _TEXTS_AT_ONCE)
             made = np.asarray(embedder.embed(distinct[piece]), np.float32)
             if made.shape != vectors[piece].shape or not np.isfinite(made).all():
-                raise ValueError(f"{embedder.embedder_id} must give {embedder.width} finite numbers")
+                raise ValueError(f"each vector must be {embedder.width} finite numbers")
             vectors[piece] = made
         return to_lists(vectors[encoded.indices.to_numpy()])
 
@@ -64,7 +64,7 @@ def build_index(
     Raises a `ValueError` if a key is null or repeated.
     """
     counts = chunks.groupBy(key).agg(F.count("*").alias("_rows"))
-    for bad_key, rows in counts.where(F.isnull(key) | (F.col("_rows") > 1)).take(1):
+    for bad_key, rows in counts.where(F.isnull(key) | (F.col("_rows") > 1)).orderBy(key).take(1):
         raise ValueError(f"{key} must be unique and not null, but {rows} row(s) have {bad_key!r}")
     synced = dict.fromkeys([key, *(chunks.columns if columns is None else columns)])
     return embed(chunks, text, embedder).select(
@@ -82,21 +82,23 @@ def unstored_index(
     return VectorIndex(embed_text(chunks, "chunk_text", embedder), embedder, tuple(key), uri=uri)
 
 
-def usable_vectors(df: DataFrame, key: str, vector: str = "embedding") -> DataFrame:
-    """Return key, embedding and space of the rows whose vector can be searched.
+def space_of(embedder_id: Column, width: Column) -> Column:
+    """A number for an embedder and a width. Only vectors of one such `space` are comparable."""
+    return F.xxhash64(embedder_id, width).alias("space")
 
-    `space` stands for the embedder_id and the width; only vectors of one space are comparable.
-    """
-    space = F.xxhash64("embedder_id", F.size(vector)).alias("space")
+
+def usable_vectors(df: DataFrame, key: str, vector: str = "embedding") -> DataFrame:
+    """Return key, embedding and space of the rows whose vector can be searched."""
+    space = space_of(F.col("embedder_id"), F.size(vector))
     return df.where(is_usable(vector)).select(key, F.col(vector).alias("embedding"), space)
 
 
 def vectors_of(
     df: DataFrame, key: str, embedder_id: str, width: int, vector: str = "embedding"
 ) -> DataFrame:
-    """Return key and embedding of one embedder's usable vectors of the given width."""
+    """Return the `usable_vectors` of one embedder and width."""
     own = df.where((F.col("embedder_id") == embedder_id) & (F.size(vector) == width))
-    return usable_vectors(own, key, vector).drop("space")
+    return usable_vectors(own, key, vector)
 
 
 def describe_vectors(vectors: DataFrame) -> DataFrame:

@@ -64,8 +64,8 @@ def shortest_routes(reads: DataFrame) -> DataFrame:
         )
         shortest = reduce(DataFrame.union, found, longer).groupBy(*_PAIR)
         shortest = shortest.agg(F.min("hops").alias("hops"))
-        is_longest = F.col("hops") == reach
-        new = measure(shortest.where(F.col("hops") > reach - stride), longest=F.count_if(is_longest))
+        is_new, is_longest = F.col("hops") > reach - stride, F.col("hops") == reach
+        new = measure(shortest.where(is_new), longest=F.count_if(is_longest))
         found.append(new.df)
         total += new.rows
         frontier, frontier_rows = new.df.where(is_longest), new.figures["longest"]

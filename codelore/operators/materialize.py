@@ -1,5 +1,6 @@
 """Reliable checkpoints that also measure their rows, so that joins can be chosen by real size."""
 
+from collections.abc import Callable
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -12,7 +13,7 @@ _FIELD_BYTES = 8
 
 
 class Measured(NamedTuple):
-    """Checkpointed rows, their number, their size in bytes and any further aggregates."""
+    """Rows, their number, their size in bytes and any further aggregates."""
 
     df: DataFrame
     rows: int
@@ -24,6 +25,14 @@ class Measured(NamedTuple):
         """Whether the rows may be broadcast."""
         return self.size <= limit(self.df.sparkSession, "broadcastBytes")
 
+    def select(self, *columns: str) -> "Measured":
+        """Some of the columns, for which the measured size is still a bound."""
+        return self._replace(df=self.df.select(*columns))
+
+    def where(self, condition: Column) -> "Measured":
+        """Some of the rows, for which the measured number and size are still bounds."""
+        return self._replace(df=self.df.where(condition))
+
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once into the shared folder, where it outlives any executor."""
@@ -40,16 +49,17 @@ def stage(df: DataFrame) -> DataFrame:
 
 def measure(df: DataFrame, **figures: Column) -> Measured:
     """Materialize `df`, and compute its size and the named aggregates in the same pass."""
-    observation = Observation()
-    observed = df.observe(
-        observation,
-        F.count("*").alias("_rows"),
-        F.sum(row_bytes(df.schema)).alias("_size"),
-        *(figure.alias(name) for name, figure in figures.items()),
-    )
-    stored = materialize(observed)
-    found = dict(observation.get)
-    return Measured(stored, found.pop("_rows"), found.pop("_size") or 0, found)
+    return _observed(df, figures, materialize)
+
+
+def gauge(df: DataFrame, **figures: Column) -> Measured:
+    """Do what `measure` does without storing anything, for rows that are cheap to read again."""
+
+    def read_through(observed: DataFrame) -> DataFrame:
+        observed.write.format("noop").mode("append").save()
+        return df
+
+    return _observed(df, figures, read_through)
 
 
 def row_bytes(schema: T.StructType) -> Column:
@@ -57,6 +67,16 @@ def row_bytes(schema: T.StructType) -> Column:
     return sum((_bytes(F.col(field.name), field.dataType) for field in schema), F.lit(_FIELD_BYTES))
 
 
+def _observed(
+    df: DataFrame, figures: dict[str, Column], action: Callable[[DataFrame], DataFrame]
+) -> Measured:
+    observation = Observation()
+    figures = {"_rows": F.count("*"), "_size": F.sum(row_bytes(df.schema)), **figures}
+    result = action(df.observe(observation, *(c.alias(name) for name, c in figures.items())))
+    found = dict(observation.get)
+    return Measured(result, found.pop("_rows"), found.pop("_size") or 0, found)
+
+
 def _bytes(value: Column, kind: T.DataType) -> Column | int:
     if isinstance(kind, T.StructType):
         return sum((_bytes(value[field.name], field.dataType) for field in kind), _FIELD_BYTES)

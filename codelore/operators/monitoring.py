@@ -10,7 +10,7 @@ from codelore.functions.values import finite, ratio
 from codelore.operators.chain import parse_answer, validate_requests
 from codelore.operators.feedback import approval_rate, summarize_feedback
 from codelore.operators.materialize import materialize
-from codelore.operators.skew import lookup, with_offsets
+from codelore.operators.skew import lookup, spread, with_offsets
 
 LATENESS = timedelta(minutes=10)
 
@@ -22,7 +22,7 @@ def has_failed() -> Column:
 
 def logged_answers(log: DataFrame) -> DataFrame:
     """Keep one log row per request_id, with its JSON reply parsed by `chain.parse_answer`."""
-    return parse_answer(log.dropDuplicates(["request_id"]))
+    return parse_answer(spread(log, "request_id").dropDuplicates(["request_id"]))
 
 
 def monitor_requests(log: DataFrame, lateness: timedelta = LATENESS) -> DataFrame:
@@ -118,7 +118,8 @@ def exact_medians(rows: DataFrame, group: str, value: str) -> DataFrame:
     """
     counts = rows.dropna(subset=[value]).groupBy(group, value).count()
     sizes = counts.groupBy(group).agg(F.sum("count").alias("size"))
-    placed = with_offsets(lookup(counts, sizes, [group]), {"below": F.col("count")}, [value], [group])
+    sized = lookup(counts, sizes, [group], keys_like=rows)
+    placed = with_offsets(sized, {"below": F.col("count")}, [value], [group], keys_like=counts)
     below, size = F.col("below"), F.col("size")
     middle = placed.where((2 * below <= size) & (2 * (below + F.col("count")) >= size))
     return middle.groupBy(group).agg(F.avg(value).alias(f"median_{value}"))

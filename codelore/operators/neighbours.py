@@ -21,6 +21,7 @@ from codelore.operators.skew import lookup
 from codelore.session import limit
 
 _ITEMS_PER_BATCH = 8192
+_ITEM_KEY_BYTES = 64
 _TILES_PER_CORE = 4
 _MAX_TILE_TASKS = 200_000
 _LATEST = 2**63 - 1
@@ -69,7 +70,8 @@ def nearest(
         item_side.append(F.nvl(F.unix_micros("valid_from"), F.lit(-_LATEST)).alias("valid_from"))
         item_side.append(F.nvl(F.unix_micros("valid_to"), F.lit(_LATEST)).alias("valid_to"))
 
-    asked = measure(queries.select(*query_side).where(F.col("k") > 0), most=F.max("k"))
+    asking = queries.select(*query_side).where(F.col("k") > 0)
+    asked = measure(asking, most=F.max("k"), width=F.avg(F.size("embedding")))
     scored = T.StructType().add("k", "long").add("metric", "string").add("score", "double")
     key_fields = [items.schema[name] for name in item_key]
     schema = T.StructType([asked.df.schema["query"], *scored, *key_fields]).toNullable()
@@ -122,10 +124,11 @@ def _search_by_tiles(
     much-asked one makes a large tile.
     """
     spark = items.sparkSession
-    tile_rows = max(1, limit(spark, "tileBytes") * asked.rows // asked.size)
+    tile_bytes = limit(spark, "tileBytes")
+    block_rows = math.ceil(tile_bytes / (4 * asked.figures["width"] + _ITEM_KEY_BYTES))
     spaces = measure(items.groupBy("space").count(), items=F.sum("count"))
-    blocks = math.ceil((spaces.figures["items"] or 1) / tile_rows)
-    first_block, spanned = F.pmod(F.xxhash64("space"), blocks), F.ceil(F.col("count") / tile_rows)
+    blocks = math.ceil((spaces.figures["items"] or 1) / block_rows)
+    first_block, spanned = F.pmod(F.xxhash64("space"), blocks), F.ceil(F.col("count") / block_rows)
 
     own_block = (first_block + F.pmod(F.xxhash64(*item_key), spanned)) % blocks
     placed = lookup(items, spaces, ["space"]).withColumn("block", own_block).drop("count")
@@ -137,7 +140,7 @@ def _search_by_tiles(
     routes = measure(needs.agg(F.collect_list("space").alias("spaces")))
 
     wanted_tiles = _TILES_PER_CORE * spark.sparkContext.defaultParallelism
-    stripe_rows = max(1, min(tile_rows, routes.rows // wanted_tiles))
+    stripe_rows = max(1, min(tile_bytes * asked.rows // asked.size, routes.rows // wanted_tiles))
     stripes = routes.df.groupBy("block").agg(F.ceil(F.count("*") / stripe_rows).alias("stripes"))
     stripes = measure(stripes, tiles=F.sum("stripes"))
     query_tiles = lookup(routes.df, stripes, ["block"]).join(asked.df.drop("spaces"), "query")

@@ -12,7 +12,7 @@ from codelore.functions.text import text_hash
 from codelore.models import Embedder
 from codelore.operators.approximate import CellIndex, Goal, retrieve_approx
 from codelore.operators.changes import visible_periods
-from codelore.operators.index import VectorIndex, embed_text
+from codelore.operators.index import VectorIndex, embed_text, space_of
 from codelore.operators.materialize import materialize, measure
 from codelore.operators.neighbours import nearest, with_item_columns
 from codelore.operators.skew import lookup
@@ -88,13 +88,11 @@ def as_passages(
 
 
 def gather_passages(questions: DataFrame, hits: DataFrame, key: str) -> DataFrame:
-    """Add `passages` to each question: its hits in rank order, or an empty list.
+    """Add `passages` to each question: its distinct hits in rank order, or an empty list.
 
     Each item has the hit's hit_rank and score and the fields of its passage.
     """
-    item = F.struct("hit_rank", "score", "passage.*")
-    lists = hits.groupBy(key).agg(F.sort_array(F.collect_list(item)).alias("passages"))
-    return questions.join(lists, key, "left").withColumn("passages", F.nvl("passages", F.array()))
+    return _empty_if_null(questions.join(_passage_lists(hits, key), key, "left"))
 
 
 def exact_retriever(index: VectorIndex, k: int = HITS) -> Retriever:
@@ -115,7 +113,7 @@ def approximate_retriever(
     """Return a retriever that reads only as many of the index's `cells` as `goal` requires."""
 
     def search(questions: DataFrame) -> DataFrame:
-        space = F.xxhash64(F.lit(index.embedder.embedder_id), F.lit(index.embedder.width))
+        space = space_of(F.lit(index.embedder.embedder_id), F.lit(index.embedder.width))
         embedded = embed_text(questions, "question", index.embedder).withColumn("space", space)
         hits = retrieve_approx(embedded, cells, "text_key", k, goal, weight="askers")
         roles = [index.text, index.uri]
@@ -125,11 +123,10 @@ def approximate_retriever(
     return search
 
 
-def distinct_questions(rows: DataFrame, retriever: Retriever) -> DataFrame:
-    """Return text_key, question and passages for each distinct, non-null question in `rows`."""
-    texts = rows.where(F.isnotnull("question")).groupBy("question").agg(F.count("*").alias("askers"))
-    texts = texts.withColumn("text_key", text_key("question"))
-    return gather_passages(texts.drop("askers"), retriever(texts), "text_key")
+def distinct_questions(rows: DataFrame) -> DataFrame:
+    """Return each non-null question of `rows` once, with its text_key and number of askers."""
+    texts = rows.dropna(subset=["question"]).groupBy("question").agg(F.count("*").alias("askers"))
+    return texts.withColumn("text_key", text_key("question"))
 
 
 def share_by_question(rows: DataFrame, results: DataFrame) -> DataFrame:
@@ -140,8 +137,8 @@ def share_by_question(rows: DataFrame, results: DataFrame) -> DataFrame:
 
 def with_passages(rows: DataFrame, retriever: Retriever) -> DataFrame:
     """Add the `passages` of each row's question, an empty list if the question is null."""
-    shared = share_by_question(rows, distinct_questions(rows, retriever))
-    return shared.withColumn("passages", F.nvl("passages", F.array()))
+    lists = _passage_lists(retriever(distinct_questions(rows)), "text_key")
+    return _empty_if_null(share_by_question(rows, lists))
 
 
 def search_by_text(calls: DataFrame, index: VectorIndex) -> DataFrame:
@@ -202,3 +199,13 @@ def retrieve_by_vector(
     """Find the exact hits of queries with vectors; both sides come from `usable_vectors`."""
     queries = queries.withColumn("spaces", F.array("space"))
     return nearest(queries, items, query_key, k=k, metrics=metrics, by_space=True)
+
+
+def _passage_lists(hits: DataFrame, key: str) -> DataFrame:
+    item = F.struct("hit_rank", "score", "passage.*")
+    ranked = F.array_distinct(F.sort_array(F.collect_list(item)))
+    return hits.groupBy(key).agg(ranked.alias("passages"))
+
+
+def _empty_if_null(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("passages", F.nvl("passages", F.array()))

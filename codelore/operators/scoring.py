@@ -15,7 +15,9 @@ from codelore.operators.matrices import rows_by_value, squared_norms, to_matrix,
 METRICS = ("cosine", "dot", "l2")
 
 _ROUGH_SCORES_AT_ONCE = 1 << 21
-_EXACT_SCORES_AT_ONCE = 1 << 10
+_EXACT_SCORES_AT_ONCE = 1 << 8
+# A longer shortlist comes from many near ties, and is settled at once to bound the memory.
+_LONG_SHORTLIST = 1 << 15
 # Scores are rounded to 6 decimals, so two that differ by less than this may tie.
 _SCORE_STEP = 1e-6
 
@@ -88,11 +90,27 @@ class _Scorer:
     def best(self, items: pa.RecordBatch) -> Pairs:
         """Return query rows, item rows and scores of the candidates among items sorted by key."""
         vectors = to_matrix(items["embedding"])
+        slack = self._slack(vectors)
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        for pairs in self._shortlists(items, vectors, slack):
+            if len(pairs[0]) > _LONG_SHORTLIST:
+                winners, _ = self._winners(*pairs[:2], vectors)
+                pairs = tuple(column[winners] for column in pairs)
+            found.append(pairs)
+        query_rows, item_rows, rough = map(np.concatenate, zip(*found))
+        alive = rough >= (self.secured - slack)[query_rows]
+        query_rows, item_rows = query_rows[alive], item_rows[alive]
+        winners, scores = self._winners(query_rows, item_rows, vectors)
+        return query_rows[winners], item_rows[winners], scores
+
+    def _shortlists(
+        self, items: pa.RecordBatch, vectors: np.ndarray, slack: np.ndarray
+    ) -> Iterator[Pairs]:
+        """Yield the pairs that may be hits, with rough scores, slice by slice of the queries."""
         scope = ["space"] if self.as_of is None else ["space", "valid_from", "valid_to"]
         scopes = np.column_stack([items[name].to_numpy() for name in scope])
         contenders = _first_copies(vectors, scopes, self.k.max())
-        rough, slack = self._rough_form(vectors, is_item=True), self._slack(vectors)
-        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        rough = self._rough_form(vectors, is_item=True)
         for space, members in rows_by_value(scopes[contenders, 0]).items():
             members, asking = contenders[members], self.by_space.get(space, ())
             member_vectors, step = rough[members], max(1, _ROUGH_SCORES_AT_ONCE // len(members))
@@ -102,9 +120,8 @@ class _Scorer:
                 if self.as_of is not None:
                     at = self.as_of[rows]
                     scores[(at < scopes[members, 1:2]) | (at >= scopes[members, 2:3])] = -np.inf
-                member, row = self._shortlist(scores, rows, slack[rows])
-                found.append(self._top(self._rescore(rows[row], members[member], vectors)))
-        return self._top(tuple(map(np.concatenate, zip(*found))))
+                member, row = self._promising(scores, rows, slack[rows])
+                yield rows[row], members[member], scores[member, row]
 
     def _rough_form(self, vectors: np.ndarray, is_item: bool) -> np.ndarray:
         """Vectors whose dot products put a query's items in the order of the metric."""
@@ -123,7 +140,7 @@ class _Scorer:
         reach = 1 + self.lengths + np.sqrt(squared_norms(items).max())
         return error * reach**2 + _SCORE_STEP * reach
 
-    def _shortlist(self, scores: np.ndarray, rows: np.ndarray, slack: np.ndarray) -> tuple:
+    def _promising(self, scores: np.ndarray, rows: np.ndarray, slack: np.ndarray) -> tuple:
         """The positions in an items-by-queries matrix of rough scores that may be hits."""
         k, indifferent = self.k[rows], np.flatnonzero(self.indifferent[rows])
         # A query of zeros ties with every item, so only its first k can win.
@@ -140,20 +157,16 @@ class _Scorer:
         needed = (self.secured[rows] - slack).astype(scores.dtype)
         return np.divmod(np.flatnonzero(scores >= needed), len(rows))
 
-    def _rescore(self, query_rows: np.ndarray, item_rows: np.ndarray, items: np.ndarray) -> Pairs:
+    def _winners(self, query_rows: np.ndarray, item_rows: np.ndarray, items: np.ndarray) -> tuple:
+        """The positions and exact scores of each query's best k pairs; earlier items win ties."""
         scores = np.empty(len(query_rows))
         for start in range(0, len(scores), _EXACT_SCORES_AT_ONCE):
             piece = slice(start, start + _EXACT_SCORES_AT_ONCE)
             left, right = self.vectors[query_rows[piece]], items[item_rows[piece]]
             scores[piece] = exact_scores(left, right, self.metric)
-        return query_rows, item_rows, scores
-
-    def _top(self, pairs: Pairs) -> Pairs:
-        """Each query's best k pairs; ties go to the earlier item."""
-        query_rows, item_rows, scores = pairs
         order = np.lexsort((item_rows, -scores, query_rows))
-        kept = order[_places(query_rows[order]) < self.k[query_rows[order]]]
-        return query_rows[kept], item_rows[kept], scores[kept]
+        winners = order[_places(query_rows[order]) < self.k[query_rows[order]]]
+        return winners, scores[winners]
 
 
 def _first_copies(vectors: np.ndarray, scopes: np.ndarray, k: int) -> np.ndarray:

@@ -4,16 +4,19 @@ Adaptive execution splits a skewed join only if both sides come straight from a
 never splits a window. These operators count the keys first and use the plain form when none is hot.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from codelore.operators.materialize import Measured, materialize
+from codelore.operators.materialize import Measured, gauge, materialize, measure
 from codelore.session import limit
 
 # A key outside the most frequent thousand holds less than a thousandth of the rows.
 _MAX_HOT_KEYS = 1000
+# Keys are counted on a share of the rows, in which a barely hot key shows this often.
+_SIGHTINGS = 200
+_SPREAD_BYTES_PER_CORE = 32 << 20
 
 Order = Sequence[Column | str]
 
@@ -26,25 +29,47 @@ def _add(left: Column, right: Column) -> Column:
 _AGGREGATES = {"sum": (F.sum, _add), "min": (F.min, F.least), "max": (F.max, F.greatest)}
 
 
+def spread(df: DataFrame, *key: str) -> DataFrame:
+    """Deal a small table out to all cores ahead of work that costs much more than reading it.
+
+    Parquet splits only between row groups and small shuffles are coalesced, so such a table may
+    keep a single core busy. One that fills a wave of tasks anyway is left as it is. `key`, by
+    default the first column, must be unique apart from copies.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if _input_bytes(df) > cores * _SPREAD_BYTES_PER_CORE or len(df.inputFiles()) >= cores:
+        return df
+    return df.repartition(cores, *(key or df.columns[:1]))
+
+
 def hot_key_test(df: DataFrame, keys: Sequence[str]) -> Column | None:
-    """Return a condition that holds for the hot keys of `df`, or None if it has none."""
+    """Return a condition that holds for the hot keys of `df`, or None if it has none.
+
+    The answer only picks a plan and never changes a result, so estimated counts are enough.
+    """
     if _input_bytes(df) < limit(df.sparkSession, "skewCheckBytes"):
         return None
+    most = limit(df.sparkSession, "hotKeyRows")
+    share = _SIGHTINGS / max(most, _SIGHTINGS)
     fingerprint = F.xxhash64(*(F.col(key).cast("string") for key in keys))
-    counts = df.groupBy(fingerprint.alias("key")).count()
-    crowded = counts.where(F.col("count") > limit(df.sparkSession, "hotKeyRows"))
-    hot = crowded.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
+    counts = df.select(*keys).sample(share, seed=0).groupBy(fingerprint.alias("key")).count()
+    hot = counts.where(F.col("count") > share * most).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
     return fingerprint.isin([row.key for row in hot]) if hot else None
 
 
 def lookup(
-    rows: DataFrame | Measured, table: DataFrame | Measured, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame | Measured,
+    table: DataFrame | Measured,
+    keys: Sequence[str],
+    how: str = "inner",
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows`, whose keys may repeat without bound, to a `table` with few rows per key.
 
     A side that is measured to be small is broadcast. Otherwise the rows of a hot key are salted by
     a hash of their content, which a retried task repeats, and their partners in `table` are copied
-    to every salt. `how` is "inner" or a left join.
+    to every salt. `how` is "inner" or a left join. If `rows` is costly, `keys_like` is a cheaper
+    table in which the same keys are hot.
     """
     few_rows = isinstance(rows, Measured) and rows.small and how == "inner"
     small_table = isinstance(table, Measured) and table.small
@@ -53,7 +78,7 @@ def lookup(
         return rows.join(F.broadcast(table), list(keys), how)
     if few_rows:
         return F.broadcast(rows).join(table, list(keys))
-    is_hot = hot_key_test(rows, keys)
+    is_hot = hot_key_test(rows if keys_like is None else keys_like, keys)
     if is_hot is None:
         return rows.join(table, list(keys), how)
     salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -63,6 +88,24 @@ def lookup(
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def key_filter(wanted: DataFrame | Measured) -> Callable[[DataFrame], DataFrame]:
+    """Return a function that keeps the rows of a large table which match some row of `wanted`.
+
+    Unless `wanted` comes measured, the span of its leading id or time column is taken too. It
+    reaches the scan as a filter, so that a look-up of recent keys skips the older files.
+    """
+    in_span = F.lit(True)
+    if not isinstance(wanted, Measured):
+        leading, is_time = F.col(wanted.columns[0]), wanted.dtypes[0][1] == "timestamp"
+        position = F.unix_micros(leading) if is_time else leading
+        wanted = gauge(wanted, low=F.min(position), high=F.max(position))
+        if wanted.figures["low"] is not None:
+            ends = (F.lit(wanted.figures[end]) for end in ("low", "high"))
+            in_span = leading.between(*(map(F.timestamp_micros, ends) if is_time else ends))
+    keys = wanted if wanted.small else measure(wanted.df.distinct())
+    return lambda rows: lookup(rows.where(in_span), keys, keys.df.columns, "left_semi")
+
+
 def latest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's row with the greatest `order` columns, null being least.
 
@@ -78,17 +121,18 @@ def with_preceding(
     values: Mapping[str, Column],
     order: Order,
     group: Sequence[str] = (),
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Add the "sum", "min" or "max" of each named value over the earlier rows of the row's group.
 
     It is null for a group's first row. Rows that tie in `order` come in any order. Without `group`
-    the whole table is one group.
+    the whole table is one group. `keys_like` is as in `lookup`.
     """
     valued = df.withColumns(dict(values))
     if not group:
         return _preceding_by_ranges(valued, aggregate, list(values), order, group)
     plain = _over_earlier(aggregate, values, order, group)
-    is_hot = hot_key_test(df, group)
+    is_hot = hot_key_test(df if keys_like is None else keys_like, group)
     if is_hot is None:
         return valued.withColumns(plain)
     split = _preceding_by_ranges(valued.where(is_hot), aggregate, list(values), order, group)
@@ -96,11 +140,14 @@ def with_preceding(
 
 
 def with_offsets(
-    df: DataFrame, lengths: Mapping[str, Column], order: Order, group: Sequence[str] = ()
+    df: DataFrame,
+    lengths: Mapping[str, Column],
+    order: Order,
+    group: Sequence[str] = (),
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Add each named length's sum over the group's earlier rows; a length of 1 numbers from 0."""
-    summed = with_preceding(df, "sum", lengths, order, group)
-    return summed.fillna(0, list(lengths))
+    return with_preceding(df, "sum", lengths, order, group, keys_like).fillna(0, list(lengths))
 
 
 def _over_earlier(

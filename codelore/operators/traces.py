@@ -33,11 +33,10 @@ def trace_tree(spans: DataFrame) -> DataFrame:
     )
     at_root = F.isnull("parent_span_id")
     first = paths = measure(own_steps.distinct(), rooted=F.count_if(at_root))
-    rooted = [paths.df.where(at_root)]
+    rooted, tasks = [paths.df.where(at_root)], paths.df.rdd.getNumPartitions()
     while 0 < paths.figures["rooted"] < paths.rows:
-        climbing = paths._replace(df=paths.df.where(~at_root))
-        known = reduce(DataFrame.unionByName, rooted, climbing.df)
-        paths = measure(_climb(climbing, known), rooted=F.count_if(at_root))
+        known = reduce(DataFrame.unionByName, rooted[:-1], paths.df).coalesce(tasks)
+        paths = measure(_climb(paths.where(~at_root), known), rooted=F.count_if(at_root))
         rooted.append(paths.df.where(at_root))
     placed = reduce(DataFrame.unionByName, rooted).drop("request_id", "parent_span_id")
     return first.df.select("span_id", "request_id").join(placed, "span_id", "left")
@@ -96,18 +95,19 @@ def step_self_time(spans: DataFrame) -> DataFrame:
         F.unix_micros("started_at").alias("start"),
         F.unix_micros("ended_at").alias("end"),
     )
-    charged = timed.dropna(subset=["user_id"]).drop("parent_span_id").distinct()
-    children = timed.select(*_PARENT_KEY, "start", "end").dropna().distinct()
-    children = with_preceding(children, "max", {"reach": F.col("end")}, ["start", "end"], _PARENT_KEY)
-    parts = children.select(
-        "request_id",
-        F.col("parent_span_id").alias("span_id"),
-        F.greatest("start", "reach").alias("part_start"),
-        F.col("end").alias("part_end"),
-    ).where(F.col("part_start") < F.col("part_end"))
+    charged = timed.dropna(subset=["user_id"]).drop("parent_span_id").dropDuplicates(_SPAN_KEY)
+    children = timed.select("request_id", F.col("parent_span_id").alias("span_id"), "start", "end")
+    children = children.dropna()
+    parts = (
+        with_preceding(children, "max", {"reach": F.col("end")}, ["start", "end"], _SPAN_KEY)
+        .withColumns({"part_start": F.greatest("start", "reach"), "part_end": F.col("end")})
+        .where(F.col("part_start") < F.col("part_end"))
+        .select(*_SPAN_KEY, "part_start", "part_end")
+    )
     overlap = F.greatest(F.least("part_end", "end") - F.greatest("part_start", "start"), F.lit(0))
     group = ["user_id", "step_name"]
-    covered = lookup(parts, charged, _SPAN_KEY).select(*group, overlap.alias("covered"))
+    covered = lookup(parts, charged, _SPAN_KEY, keys_like=children)
+    covered = covered.select(*group, overlap.alias("covered"))
     lengths = charged.select(*group, (F.col("end") - F.col("start")).alias("length"))
     return lengths.unionByName(covered, allowMissingColumns=True).groupBy(*group).agg(
         F.count("length").alias("spans"),

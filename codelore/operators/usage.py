@@ -68,7 +68,7 @@ def document_coverage(chunks: DataFrame, served: DataFrame) -> DataFrame:
         F.sum("firsts").alias("times_first"),
         F.max("served_at").alias("last_served_at"),
     )
-    askers = lookup(served.select("request_id", "row_no").distinct(), homes, ["row_no"])
+    askers = lookup(served.select("request_id", "row_no"), homes, ["row_no"])
     askers = askers.groupBy("file_path").agg(F.count_distinct("request_id").alias("requests"))
     report = use.join(askers, "file_path", "left").fillna(0)
     return report.select(*use.columns[:-1], "requests", "last_served_at")
@@ -100,8 +100,9 @@ def chat_sessions(requests: DataFrame, gap: timedelta = SESSION_GAP) -> DataFram
     No session can end inside a time slot of that length, so requests are first summed per slot.
     Even the busiest user then has only one row per slot in the window.
     """
-    slot = period_start("received_at", gap).alias("slot")
-    activity = requests.dropna(subset=["user_id"]).groupBy("user_id", slot, "conversation_id").agg(
+    slot = period_start("received_at", gap)
+    slotted = requests.dropna(subset=["user_id"]).withColumn("slot", slot)
+    activity = slotted.groupBy("user_id", "slot", "conversation_id").agg(
         F.min("received_at").alias("first_at"),
         F.max("received_at").alias("last_at"),
         F.count("*").alias("requests"),
@@ -114,7 +115,8 @@ def chat_sessions(requests: DataFrame, gap: timedelta = SESSION_GAP) -> DataFram
         .withColumn("opened_at", F.when(goes_on, None).otherwise(F.col("first_at")))
         .select("user_id", "slot", F.max("opened_at").over(in_time).alias("session_start"))
     )
-    return lookup(activity, starts, ["user_id", "slot"]).groupBy("user_id", "session_start").agg(
+    placed = lookup(activity, starts, ["user_id", "slot"], keys_like=slotted)
+    return placed.groupBy("user_id", "session_start").agg(
         F.max("last_at").alias("session_end"),
         F.sum("requests").alias("requests"),
         F.count_distinct("conversation_id").alias("conversations"),

@@ -18,6 +18,7 @@ from codelore.plans.vector_stores import open_cell_index
 from codelore.sources.stored_table import StoredTable
 
 ANSWER_COLUMNS = ("request_id", "question", "passages", "answer", "error")
+GRADE_COLUMNS = ("request_id", "judge_id", "correctness", "passage_use", "reason", "error")
 
 # A chat model needs good passages, not the very best, so only the scores are held to a goal.
 PASSAGE_GOAL = Goal(recall=0.0, score_share=0.94)
@@ -61,7 +62,7 @@ def trace_requests(
     output: str,
     template: str = chain.TEMPLATE,
 ) -> DataFrame:
-    """Answer raw requests once, store every step's input and output, and return the stored trace."""
+    """Answer raw requests once, and store and return every step's input and output."""
     trace = chain.trace_answers(chain.answer(requests, retriever, model, template))
     return StoredTable(requests.sparkSession, output, ["request_id", "step_no"]).replace(trace)
 
@@ -92,8 +93,8 @@ def judge_answers(
     prompts = grading_prompts(chain.with_served_passages(exchanges, served, chunks))
     replies = _saving_generator(output)(prompts.select("request_id", "passages", "messages"), judge)
     grades = parse_grades(replies).withColumn("judge_id", F.lit(judge.model_id))
-    grades = grades.select("request_id", "judge_id", "correctness", "passage_use", "reason", "error")
-    return StoredTable(requests.sparkSession, output, ["request_id"]).replace(grades)
+    table = StoredTable(requests.sparkSession, output, ["request_id"])
+    return table.replace(grades.select(*GRADE_COLUMNS))
 
 
 def _saving_generator(output: str) -> chain.Generator:

@@ -10,12 +10,12 @@ from codelore.operators import chain
 from codelore.operators.chunking import MAX_WORDS
 from codelore.operators.notebooks import EXCLUDED_NAMES
 from codelore.operators.retrieval import HITS, exact_retriever
+from codelore.operators.skew import spread
 from codelore.plans.indexing import create_index, open_index
 from codelore.plans.ingest import ingest_codebase
 from codelore.schemas import conform
 from codelore.sources.records import RecordLog
 from codelore.sources.stored_table import StoredTable
-from codelore.sources.tables import spread
 
 _QUESTION_COLUMNS = {"question_id": "bigint", "question": "string"}
 

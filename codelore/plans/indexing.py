@@ -15,7 +15,7 @@ from codelore.functions.text import text_hash
 from codelore.models import Embedder
 from codelore.operators.changes import is_delete, latest_changes
 from codelore.operators.index import VECTOR_COLUMNS, VectorIndex, build_index, embed_text
-from codelore.operators.materialize import materialize
+from codelore.operators.materialize import materialize, measure
 from codelore.operators.skew import lookup
 from codelore.plans.model_calls import embed_resumably
 from codelore.sources.stored_table import StoredTable
@@ -79,9 +79,9 @@ def index_table(spark: SparkSession, location: str, embedder: Embedder) -> Store
     table = StoredTable(spark, location)
     if not table.exists:
         raise FileNotFoundError(f"no finished index at {location}")
-    made_by = table.properties["embedder_id"], table.properties["width"]
-    if made_by != (embedder.embedder_id, embedder.width):
-        raise ValueError(f"the index at {location} needs the embedder {made_by[0]} ({made_by[1]} wide)")
+    made_by, width = table.properties["embedder_id"], table.properties["width"]
+    if (made_by, width) != (embedder.embedder_id, embedder.width):
+        raise ValueError(f"the index at {location} needs the embedder {made_by} ({width} wide)")
     return table
 
 
@@ -95,21 +95,21 @@ def sync_index(
     """
     table = index_table(feed.sparkSession, location, embedder)
     (key,), text, columns = table.key, table.properties["text"], table.properties["columns"]
-    held = table.rows_for(feed.select(key)).select(key, F.col("commit_version").alias("_held"))
-    changes = materialize(
-        latest_changes(feed, key)
-        .join(held, key, "left")
-        .where(F.isnull("_held") | (F.col("commit_version") > F.col("_held")))
-        .select(
+    offered = measure(
+        latest_changes(feed, key).select(
             *dict.fromkeys([*columns, text]),
             F.col("commit_version").cast("long"),
             is_delete().alias("deleted"),
             text_hash(F.coalesce(text, F.lit(""))).alias("text_hash"),
         )
     )
+    held = table.rows_for(offered.select(key)).select(key, F.col("commit_version").alias("_held"))
+    is_newer = F.isnull("_held") | (F.col("commit_version") > F.col("_held"))
+    changes = materialize(offered.df.join(held.dropna(), key, "left").where(is_newer))
+
     upserts = changes.where(~F.col("deleted"))
-    vectors = _vectors_for(upserts.select("text_hash", text), text, table, embedder)
-    rows = lookup(upserts, vectors, ["text_hash"])
+    vectors = _vectors_for(upserts, text, table.rows_for(offered.select("text_hash")), embedder)
+    rows = lookup(upserts, vectors, ["text_hash"], keys_like=offered.df)
     rows = rows.withColumn("embedder_id", F.lit(embedder.embedder_id))
     rows = rows.select(*columns, *VECTOR_COLUMNS, *SYNC_COLUMNS, "deleted")
     deletions = changes.where("deleted").select(key, "commit_version", "deleted")
@@ -118,12 +118,11 @@ def sync_index(
     return open_index(feed.sparkSession, location, embedder)
 
 
-def _vectors_for(texts: DataFrame, text: str, table: StoredTable, embedder: Embedder) -> DataFrame:
-    """Return text_hash, embedding and vector_source once for each of the texts."""
-    known = table.rows_for(texts.select("text_hash")).select("text_hash", "embedding")
-    known = materialize(known.dropDuplicates(["text_hash"]))
-    unseen = texts.dropDuplicates(["text_hash"]).join(known, "text_hash", "left_anti")
-    embedded = embed_text(unseen, text, embedder).drop(text)
+def _vectors_for(rows: DataFrame, text: str, stored: DataFrame, embedder: Embedder) -> DataFrame:
+    """Return text_hash, embedding and vector_source once for each text of `rows`."""
+    known = materialize(stored.select("text_hash", "embedding").dropDuplicates(["text_hash"]))
+    texts = rows.select("text_hash", text).dropDuplicates(["text_hash"])
+    embedded = embed_text(texts.join(known, "text_hash", "left_anti"), text, embedder).drop(text)
     return known.withColumn("vector_source", F.lit("reused")).unionByName(
         embedded.withColumn("vector_source", F.lit("embedded"))
     )

@@ -24,6 +24,11 @@ from codelore.sources.files import list_sources, read_documents, read_text_folde
 from codelore.sources.tables import read_checked, replace_table, write_chunk_table
 
 
+def quarantine_table(table: str) -> str:
+    """The table of file_name, file_path and reason that goes with a chunk table."""
+    return f"{table}_quarantine"
+
+
 def read_notebooks(
     spark: SparkSession,
     entries_path: str,
@@ -31,7 +36,7 @@ def read_notebooks(
     excluded: Collection[str] = EXCLUDED_NAMES,
     exported_before: datetime | None = None,
 ) -> DataFrame:
-    """Check both inputs and return the notebooks' texts, as they were before an instant if given."""
+    """Check both inputs and return the notebooks' texts, now or as of an earlier time."""
     entries = read_checked(spark, entries_path, "workspace_entries")
     exports = read_checked(spark, exports_path, "notebook_exports")
     if exported_before is not None:
@@ -91,7 +96,8 @@ def ingest_text_folder(
 
     Returns file_name, file_no, file_text and the number of stored chunks for each file.
     """
-    files = _store(read_text_folder(spark, folder, pattern), table, max_words, strict, ["file_text"])
+    documents = read_text_folder(spark, folder, pattern)
+    files = _store(documents, table, max_words, strict, ["file_text"])
     stored = spark.table(table).groupBy("file_no").agg(F.count("*").alias("chunk_count"))
     report = files.drop("chunk_count").join(stored, "file_no", "left").fillna(0, ["chunk_count"])
     return report.select("file_name", "file_no", "file_text", "chunk_count")
@@ -103,7 +109,7 @@ def _store(
     """Write the quarantine and the chunk table, and return the numbered documents."""
     cut = _cut(documents, max_words, keep)
     set_aside = cut.select("file_name", "file_path", F.col("error").alias("reason")).dropna()
-    quarantine = replace_table(set_aside, f"{table}_quarantine")
+    quarantine = replace_table(set_aside, quarantine_table(table))
     for source in quarantine.take(1) if strict else ():
         raise ValueError(f"cannot read {source.file_path}: {source.reason}")
     placed = _placed(cut)

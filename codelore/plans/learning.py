@@ -13,7 +13,7 @@ from codelore.functions.vectors import dot
 from codelore.models.embedders import TERM_SEPARATOR, TermEmbedder
 from codelore.operators.features import answer_features, passage_features
 from codelore.operators.feedback import PASSAGE_KEY, passage_verdicts, summarize_feedback
-from codelore.operators.materialize import measure
+from codelore.operators.materialize import materialize, measure
 from codelore.sources.records import RecordLog
 from codelore.sources.stored_table import StoredTable
 
@@ -100,9 +100,10 @@ def predict_relevance(
     location: str,
 ) -> DataFrame:
     """Learn from the passages marked before `cutoff`; give all later ones a `relevance`."""
-    earlier = F.col("served_at") < cutoff
+    questions, earlier = materialize(questions), F.col("served_at") < cutoff
     labels = passage_verdicts(feedback).withColumnRenamed("relevant", "label")
     examples = passage_features(served.where(earlier), questions, chunks).join(labels, PASSAGE_KEY)
     fit_classifier(examples, location)
     relevance = load_classifier(served.sparkSession, location).alias("relevance")
-    return passage_features(served.where(~earlier), questions, chunks).select(*PASSAGE_KEY, relevance)
+    later = passage_features(served.where(~earlier), questions, chunks)
+    return later.select(*PASSAGE_KEY, relevance)

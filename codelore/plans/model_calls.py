@@ -35,10 +35,11 @@ def generate_resumably(
 
     A stored failure counts as a result unless `retry_failed` is set.
     """
-    keyed = materialize(prompts.withColumn("prompt_hash", text_hash(F.to_json("messages"))))
+    seen = ["messages", "passages.text"] if "passages" in prompts.columns else ["messages"]
+    keyed = materialize(prompts.withColumn("prompt_hash", text_hash(F.to_json(F.struct(*seen)))))
     replies = _fill_in(
         StoredTable(prompts.sparkSession, location, ["prompt_hash"]),
-        keyed.select("prompt_hash", *(name for name in ("messages", "passages") if name in keyed.columns)),
+        keyed,
         lambda asked: generate(asked, model).select("prompt_hash", "reply", "error"),
         model.model_id,
         final=F.isnull("error") if retry_failed else None,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from codelore.models import Embedder
 from codelore.operators.changes import apply_changes, chunk_changes
 from codelore.operators.index import VectorIndex
+from codelore.operators.skew import spread
 from codelore.plans.indexing import create_index, index_table, open_index, sync_index
 from codelore.plans.ingest import ingest_codebase
 from codelore.schemas import CHUNK_COLUMNS
@@ -54,7 +55,8 @@ def refresh_codebase_index(
     index = _catch_up(feed, index_location, embedder) if indexed else None
     chunks = ingest_codebase(spark, entries_path, exports_path, table, **ingest_options)
     if index is None:
-        return create_index(chunks, index_location, embedder, feed_version=last_version(feed))
+        current = last_version(feed)
+        return create_index(spread(chunks), index_location, embedder, feed_version=current)
     record_commit(feed, index.rows.select(*CHUNK_COLUMNS), chunks, last_version(feed) + 1)
     return _catch_up(feed, index_location, embedder)
 

@@ -7,9 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from codelore.operators.materialize import measure
 from codelore.operators.monitoring import request_records
-from codelore.operators.skew import lookup
+from codelore.operators.skew import key_filter
 from codelore.sources.stored_table import StoredTable
 
 _ARRIVAL_COLUMNS = ("received_at", "logged_at", "served_at", "rated_at")
@@ -40,10 +39,7 @@ def load_period(
     known = _between(logs, None, horizon)
     if start is not None or horizon != end:
         arrived = [rows.select("request_id") for rows in _between(logs, start, end)]
-        touched = reduce(DataFrame.union, arrived).distinct()
-        touched = measure(touched, low=F.min("request_id"), high=F.max("request_id"))
-        in_span = F.col("request_id").between(touched.figures["low"], touched.figures["high"])
-        known = [lookup(rows.where(in_span), touched, ["request_id"], "left_semi") for rows in known]
+        known = map(key_filter(reduce(DataFrame.union, arrived)), known)
     table.upsert(request_records(*known), horizon=horizon and horizon.isoformat())
     return table.read()
 

@@ -32,7 +32,8 @@ _LOGGED = ("chat_requests", "served_passages", "code_chunks")
 def answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every chat request from the three nearest chunks of the stored index."""
     index, output = store_deployed_index(spark, data_dir), fresh_folder(spark, "answers")
-    stored = answering.answer_requests(_requests(spark, data_dir), index, EMBEDDER, CHAT_MODEL, output)
+    requests = _requests(spark, data_dir)
+    stored = answering.answer_requests(requests, index, EMBEDDER, CHAT_MODEL, output)
     answers = chain.format_context(stored)
     return answers.select("request_id", "question", row_nos(), "context", "answer", "error")
 
@@ -102,7 +103,8 @@ def answer_without_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trace_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every chat request and store the input and output of each step."""
-    retriever, output = exact_retriever(deployed_index(spark, data_dir)), fresh_folder(spark, "trace")
+    retriever = exact_retriever(deployed_index(spark, data_dir))
+    output = fresh_folder(spark, "trace")
     return answering.trace_requests(_requests(spark, data_dir), retriever, CHAT_MODEL, output)
 
 
@@ -126,11 +128,12 @@ def format_served_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def render_prompts(spark: SparkSession, data_dir: str, template: str = chain.TEMPLATE) -> DataFrame:
     """Build the two-message prompt of each valid request from its served passages."""
-    return answering.logged_prompts(*read_tables(spark, data_dir, *_LOGGED), template).drop("passages")
+    prompts = answering.logged_prompts(*read_tables(spark, data_dir, *_LOGGED), template)
+    return prompts.drop("passages")
 
 
 def generate_replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put the logged prompts to a model that fails on very long questions, and store its replies."""
+    """Store a model's replies to the logged prompts, and its failures on very long questions."""
     prompts = answering.logged_prompts(*read_tables(spark, data_dir, *_LOGGED))
     model = ExtractiveModel(max_question_words=1000)
     return generate_resumably(prompts, model, location=fresh_folder(spark, "replies")).select(

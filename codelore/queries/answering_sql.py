@@ -16,8 +16,8 @@ from codelore.queries.ingest_sql import INGESTED_CHUNKS_SQL
 _QUESTIONS = f"SELECT request_id AS id, question FROM ({CHECKED_REQUESTS}) WHERE error IS NULL"
 
 REQUEST_ANSWERS_SQL = f"""
-SELECT request_id, r.question, row_nos, CASE WHEN error IS NULL THEN {context("texts")} END AS context,
-       answer, error
+SELECT request_id, r.question, row_nos,
+       CASE WHEN error IS NULL THEN {context("texts")} END AS context, answer, error
 FROM ({CHECKED_REQUESTS}) r
 LEFT JOIN ({quoted_answers(_QUESTIONS, best_chunks(_QUESTIONS))}) ON id = request_id"""
 
@@ -27,11 +27,13 @@ FROM ({quoted_answers(TEST_QUESTIONS, best_chunks(TEST_QUESTIONS, INGESTED_CHUNK
 
 BASELINE_ANSWERS_SQL = f"""
 SELECT request_id, CASE WHEN error IS NULL THEN {INSTRUCTION} END AS system_message,
-       question AS user_message, CASE WHEN error IS NULL THEN 'No passage found.' END AS answer, error
+       question AS user_message, CASE WHEN error IS NULL THEN 'No passage found.' END AS answer,
+       error
 FROM ({CHECKED_REQUESTS})"""
 
 ANSWER_STEPS_SQL = f"""
-SELECT request_id, step_no, ['question', 'retrieval', 'context', 'prompt', 'answer'][step_no] AS step,
+SELECT request_id, step_no,
+       ['question', 'retrieval', 'context', 'prompt', 'answer'][step_no] AS step,
        flow[step_no] AS step_input, flow[step_no + 1] AS step_output, error
 FROM (SELECT request_id, error, unnest(range(1, if(error IS NULL, 6, 2))) AS step_no,
              [body, question, coalesce(array_to_string(row_nos, ','), ''), context,
@@ -51,8 +53,8 @@ QUALIFY row_number() OVER (
 SERVED_CONTEXTS_SQL = f"""
 SELECT request_id, coalesce(len(texts), 0) AS passages, {context("texts")} AS context
 FROM (SELECT DISTINCT request_id FROM chat_requests)
-LEFT JOIN (SELECT id, list(chunk_text ORDER BY hit_rank) AS texts FROM ({SERVED_CHUNKS}) GROUP BY id)
-ON id = request_id"""
+LEFT JOIN (SELECT id, list(chunk_text ORDER BY hit_rank) AS texts
+           FROM ({SERVED_CHUNKS}) GROUP BY id) ON id = request_id"""
 
 LOGGED_PROMPTS_SQL = f"""
 SELECT request_id, [struct_pack(role := 'system', content := {INSTRUCTION} || context),

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from codelore.operators import changes, chunking
-from codelore.operators.materialize import materialize
 from codelore.plans import ingest, refresh
 from codelore.queries.defaults import CUTOFF, notebook_paths
 from codelore.session import fresh_folder
@@ -13,10 +12,9 @@ from codelore.sources.tables import fresh_table, read_table, read_tables
 def chunk_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record the change from the earlier ingest to the current one, and its rollback, as a feed."""
     paths = notebook_paths(data_dir)
-    old, new = (
-        materialize(ingest.numbered_chunks(ingest.read_notebooks(spark, *paths, exported_before=end)))
-        for end in (CUTOFF, None)
-    )
+    earlier = ingest.read_notebooks(spark, *paths, exported_before=CUTOFF)
+    old = ingest.numbered_chunks(earlier)
+    new = ingest.numbered_chunks(ingest.read_notebooks(spark, *paths))
     feed = refresh.open_feed(spark, fresh_folder(spark, "feed"))
     refresh.record_commit(feed, old, new, version=1)
     refresh.record_commit(feed, new, old, version=2)

@@ -33,7 +33,8 @@ USING (row_no)"""
 RESTORED_TABLE_SQL = table_after(f"FROM chunk_feed WHERE committed_at <= {CUTOFF}")
 
 CHUNK_STATES_SQL = """
-SELECT row_no, row_number() OVER (PARTITION BY row_no ORDER BY from_version NULLS FIRST) AS state_no,
+SELECT row_no,
+       row_number() OVER (PARTITION BY row_no ORDER BY from_version NULLS FIRST) AS state_no,
        file_path, chunk_no, chunk_text, from_version, to_version, valid_from, valid_to
 FROM (SELECT *, commit_version AS from_version, lead(commit_version) OVER w AS to_version,
              committed_at AS valid_from, lead(committed_at) OVER w AS valid_to

@@ -59,7 +59,9 @@ def embedded(rows: str, text: str, width: int = 256) -> str:
         SELECT t, ('0x' || md5(word)[:8])::BIGINT AS h
         FROM (SELECT t, unnest({words("t")}) AS word FROM (SELECT DISTINCT {text} AS t FROM source))
     ),
-    sums AS (SELECT t, h % {width} AS p, sum(1 - 2 * (h // {width} % 2)) AS v FROM hashes GROUP BY ALL),
+    sums AS (
+        SELECT t, h % {width} AS p, sum(1 - 2 * (h // {width} % 2)) AS v FROM hashes GROUP BY ALL
+    ),
     vectors AS (
         SELECT t, list(coalesce(v, 0)::FLOAT ORDER BY p) AS embedding
         FROM (SELECT t, unnest(range({width})) AS p FROM (SELECT DISTINCT {text} AS t FROM source))

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from codelore.models import ExtractiveModel, HashEmbedder
 from codelore.operators.index import VectorIndex, unstored_index
+from codelore.operators.skew import spread
 from codelore.plans.indexing import create_index
 from codelore.session import fresh_folder
-from codelore.sources.tables import read_table, spread, table_path
+from codelore.sources.tables import read_table, table_path
 
 EMBEDDER = HashEmbedder(256)
 CHAT_MODEL = ExtractiveModel()

@@ -7,6 +7,8 @@ from codelore.models.configured import configured_judge
 from codelore.operators import evaluation
 from codelore.operators.changes import apply_changes
 from codelore.operators.index import unstored_index
+from codelore.operators.lineage import table_usage
+from codelore.operators.materialize import materialize
 from codelore.operators.monitoring import logged_answers
 from codelore.operators.retrieval import HITS, exact_retriever, retrieve, with_passages
 from codelore.plans import answering, learning
@@ -24,6 +26,12 @@ def evaluate_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.evaluate_retrieval(_searched(spark, data_dir, HITS))
 
 
+def evaluate_usage_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check for every table whether a search for its users really finds notebooks that use it."""
+    usage = table_usage(deployed_chunks(spark, data_dir))
+    return evaluation.evaluate_usage_search(usage, exact_retriever(deployed_index(spark, data_dir)))
+
+
 def retrieval_quality_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report retrieval quality for several numbers of hits, from one search."""
     return evaluation.quality_by_k(_searched(spark, data_dir, max(DEPTHS)), DEPTHS)
@@ -50,7 +58,8 @@ def evaluate_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retrieval_shift_after_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how applying the change feed would alter each test question's hits."""
-    synced = apply_changes(deployed_chunks(spark, data_dir), read_table(spark, data_dir, "chunk_feed"))
+    feed = read_table(spark, data_dir, "chunk_feed")
+    synced = materialize(apply_changes(deployed_chunks(spark, data_dir), feed))
     return evaluation.retrieval_shift(
         _questions(spark, data_dir),
         old=exact_retriever(deployed_index(spark, data_dir)),
@@ -60,7 +69,9 @@ def retrieval_shift_after_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def answer_grounding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much of each logged answer its passages back, to spot made-up ones."""
-    log, served, chunks = read_tables(spark, data_dir, "serving_log", "served_passages", "code_chunks")
+    log, served, chunks = read_tables(
+        spark, data_dir, "serving_log", "served_passages", "code_chunks"
+    )
     return evaluation.answer_grounding(logged_answers(log), served, chunks)
 
 

@@ -10,7 +10,7 @@ from codelore.queries.common_sql import (
     table_after,
     words,
 )
-from codelore.queries.ingest_sql import WHOLE_DOCUMENTS_SQL
+from codelore.queries.ingest_sql import TABLE_USAGE_SQL, WHOLE_DOCUMENTS_SQL
 
 
 def _scores(hits: str) -> str:
@@ -63,6 +63,17 @@ _ANSWERED = quoted_answers(TEST_QUESTIONS, best_chunks(TEST_QUESTIONS))
 
 RETRIEVAL_SCORES_SQL = _scores(best_chunks(TEST_QUESTIONS))
 
+_USAGE_QUESTIONS = """
+SELECT DISTINCT table_name AS id, 'Which notebooks use ' || table_name || ' ?' AS question
+FROM usage"""
+
+FOUND_USERS_SQL = f"""
+WITH usage AS ({TABLE_USAGE_SQL}), hits AS ({best_chunks(_USAGE_QUESTIONS)})
+SELECT table_name, count(DISTINCT usage.file_path) AS notebooks,
+       count(DISTINCT hits.file_path) AS matched, min(hit_rank) AS first_hit_rank
+FROM usage LEFT JOIN hits ON id = table_name AND hits.file_path = usage.file_path
+GROUP BY table_name"""
+
 QUALITY_BY_K_SQL = " UNION ALL ".join(
     _quality(f"{k}::BIGINT AS k", best_chunks(TEST_QUESTIONS, k=str(k))) for k in (1, 3, 5, 10, 20)
 )
@@ -75,7 +86,8 @@ QUALITY_BY_WIDTH_SQL = " UNION ALL ".join(
 )
 
 ANSWER_SCORES_SQL = f"""
-SELECT question_id, answer, {_f1("answer")} AS answer_f1, {_f1("'No passage found.'")} AS baseline_f1,
+SELECT question_id, answer, {_f1("answer")} AS answer_f1,
+       {_f1("'No passage found.'")} AS baseline_f1,
        len(list_intersect(expected, {words("array_to_string(texts, ' ')")})) / len(expected)
            AS context_recall
 FROM (SELECT question_id, {_word_set("expert_reply")} AS expected FROM eval_questions)

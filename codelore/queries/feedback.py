@@ -44,7 +44,8 @@ def gold_from_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_for_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw twenty unrated answers per day and chain version, the same ones on every run."""
-    return feedback.sample_for_review(*read_tables(spark, data_dir, "serving_log", "review_feedback"))
+    log, ratings = read_tables(spark, data_dir, "serving_log", "review_feedback")
+    return feedback.sample_for_review(log, ratings)
 
 
 def predict_rejections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from codelore.models.configured import configured_embedder
 from codelore.operators.index import audit_vectors, describe_vectors, vectors_of
+from codelore.operators.skew import spread
 from codelore.plans import indexing, refresh
 from codelore.plans.vector_stores import store_settled_cells
 from codelore.queries.defaults import (
@@ -16,7 +17,7 @@ from codelore.queries.defaults import (
     store_deployed_index,
 )
 from codelore.session import fresh_folder
-from codelore.sources.tables import fresh_table, read_table, read_tables, spread
+from codelore.sources.tables import fresh_table, read_table, read_tables
 
 
 def build_vector_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,8 +51,8 @@ def sync_vector_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_codebase_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the code base as it was at the cutoff, then bring table and index up to date."""
-    folder = fresh_folder(spark, "refresh")
-    places = *notebook_paths(data_dir), fresh_table(spark, "chunks"), f"{folder}/feed", f"{folder}/index"
+    folder, table = fresh_folder(spark, "refresh"), fresh_table(spark, "chunks")
+    places = *notebook_paths(data_dir), table, f"{folder}/feed", f"{folder}/index"
     refresh.refresh_codebase_index(spark, *places, EMBEDDER, exported_before=CUTOFF)
     return refresh.refresh_codebase_index(spark, *places, EMBEDDER).rows.drop("commit_version")
 

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from codelore.operators import chunking, lineage, notebooks
+from codelore.operators.skew import spread
 from codelore.plans import ingest
 from codelore.queries.defaults import deployed_chunks, notebook_paths
-from codelore.sources.tables import fresh_table, read_table, spread
+from codelore.sources.tables import fresh_table, read_table
 
 
 def ingest_codebase(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,6 +14,13 @@ def ingest_codebase(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_codebase(spark, *notebook_paths(data_dir), fresh_table(spark, "chunks"))
 
 
+def quarantined_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the workspace and list the notebooks that the assistant will not know, and why."""
+    table = fresh_table(spark, "chunks")
+    ingest.ingest_codebase(spark, *notebook_paths(data_dir), table)
+    return spark.table(ingest.quarantine_table(table))
+
+
 def source_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which listed entries are excluded, were never exported or are ready to ingest."""
     return notebooks.source_manifest(

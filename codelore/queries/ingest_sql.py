@@ -38,6 +38,12 @@ INGESTED_CHUNKS_SQL = _ingested("true")
 
 EARLIER_CHUNKS_SQL = _ingested(f"exported_at < {CUTOFF}")
 
+QUARANTINED_SOURCES_SQL = f"""
+SELECT file_name, file_path, if(export_id IS NULL, 'no_export', error) AS reason
+FROM ({WANTED_SOURCES})
+LEFT JOIN (FROM ({DECODED_EXPORTS}) QUALIFY {IS_NEWEST}) ON notebook_path = file_path
+WHERE reason IS NOT NULL"""
+
 SOURCE_STATUS_SQL = f"""
 SELECT entry_path, file_name, file_path,
        CASE WHEN file_name IN {_EXCLUDED} THEN 'excluded'
@@ -76,7 +82,8 @@ WITH RECURSIVE reads AS (SELECT DISTINCT file_name AS reader, name FROM ({_MENTI
 routes(table_name, source_name, hops) USING KEY (table_name, source_name) AS (
     SELECT reader, name, 1::BIGINT FROM reads
     UNION ALL
-    SELECT DISTINCT r.table_name, name, r.hops + 1 FROM routes r JOIN reads ON reader = r.source_name
+    SELECT DISTINCT r.table_name, name, r.hops + 1
+    FROM routes r JOIN reads ON reader = r.source_name
     ANTI JOIN recurring.routes known ON known.table_name = r.table_name AND known.source_name = name
     WHERE name <> r.table_name
 )

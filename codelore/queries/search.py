@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codelore.operators import approximate, chain, retrieval
-from codelore.operators.cells import evenly_spaced_vectors
+from codelore.operators.cells import Centres, evenly_spaced_vectors
 from codelore.operators.chunking import chunk_documents
 from codelore.operators.index import unstored_index, usable_vectors, vectors_of
 from codelore.operators.materialize import materialize
+from codelore.operators.skew import spread
 from codelore.plans import vector_stores
 from codelore.plans.indexing import open_index
 from codelore.queries.defaults import (
@@ -21,7 +22,7 @@ from codelore.queries.defaults import (
     store_deployed_index,
 )
 from codelore.session import fresh_folder
-from codelore.sources.tables import read_table, read_tables, spread
+from codelore.sources.tables import read_table, read_tables
 
 _log = logging.getLogger(__name__)
 
@@ -97,15 +98,17 @@ def probe_recall_curve(
 ) -> DataFrame:
     """Measure recall against the number of cells read.
 
-    `centres` may be trained ones with the columns cell and centre; the default is evenly spaced
-    chunk vectors.
+    `centres` may be the table that `store_settled_cells` writes; the default is evenly spaced chunk
+    vectors.
     """
     stored = spread(read_table(spark, data_dir, "chunk_vectors"))
     vectors = materialize(vectors_of(stored, "row_no", DEPLOYED_EMBEDDER, DEPLOYED_WIDTH))
     if centres is None:
-        centres = evenly_spaced_vectors(vectors, "row_no", DEPLOYED_WIDTH).toDF("cell", "centre")
+        centres = evenly_spaced_vectors(vectors, "row_no", DEPLOYED_WIDTH)
+        centres = centres.withColumnsRenamed({"row_no": "cell", "embedding": "centre"})
+    cells = Centres.read(centres, DEPLOYED_WIDTH, spherical=True)
     calls = _deployed_calls(spark, data_dir)
-    return approximate.probe_recall_curve(calls, vectors, centres, "call_id")
+    return approximate.probe_recall_curve(calls, vectors, cells, "call_id")
 
 
 def question_topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,8 +118,9 @@ def question_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    calls, vectors = read_tables(spark, data_dir, "search_calls", "chunk_vectors")
-    return usable_vectors(calls, "call_id", "query_vector"), usable_vectors(spread(vectors), "row_no")
+    calls, stored = read_tables(spark, data_dir, "search_calls", "chunk_vectors")
+    vectors = usable_vectors(spread(stored), "row_no")
+    return usable_vectors(calls, "call_id", "query_vector"), vectors
 
 
 def _deployed_calls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ HIT_PREVIEWS_SQL = f"""
 SELECT hit_rank, row_no, file_name, chunk_no, substring(chunk_text, 1, 50) AS preview, score
 FROM ({best_chunks(_EXAMPLE)})"""
 
-_TEXT_CALLS = "SELECT call_id AS id, query_text AS question, num_results, called_at FROM search_calls"
+_TEXT_CALLS = """
+SELECT call_id AS id, query_text AS question, num_results, called_at FROM search_calls"""
 
 _CHOSEN_COLUMNS = ", ".join(
     f"CASE WHEN list_contains(wanted, '{name}') THEN {name} END AS {name}"
@@ -20,8 +21,8 @@ _CHOSEN_COLUMNS = ", ".join(
 TEXT_SEARCH_HITS_SQL = f"""
 SELECT call_id, hit_rank, score, row_no, {_CHOSEN_COLUMNS}
 FROM ({best_chunks(_TEXT_CALLS, k="coalesce(q.num_results, 3)")})
-JOIN (SELECT call_id,
-             coalesce(result_columns, ['file_name', 'file_path', 'chunk_no', 'chunk_text']) AS wanted
+JOIN (SELECT call_id, coalesce(result_columns,
+                               ['file_name', 'file_path', 'chunk_no', 'chunk_text']) AS wanted
       FROM search_calls) ON call_id = id"""
 
 _STATES = """
@@ -81,11 +82,11 @@ def _nearest(queries: str, items: str, k: int, metric: str = "cosine") -> str:
 VECTOR_HITS_SQL = f"SELECT call_id, hit_rank, row_no, score FROM ({_nearest(_CALLS, _VECTORS, 3)})"
 
 OTHER_METRIC_HITS_SQL = f"""
+WITH cosine AS (SELECT call_id, list(row_no) AS by_cosine FROM ({VECTOR_HITS_SQL}) GROUP BY call_id)
 SELECT call_id, metric, hit_rank, row_no, score, list_contains(by_cosine, row_no) AS also_by_cosine
 FROM (SELECT *, 'dot' AS metric FROM ({_nearest(_CALLS, _VECTORS, 3, "dot")})
       UNION ALL SELECT *, 'l2' FROM ({_nearest(_CALLS, _VECTORS, 3, "l2")}))
-JOIN (SELECT call_id, list(row_no) AS by_cosine FROM ({VECTOR_HITS_SQL}) GROUP BY call_id)
-USING (call_id)"""
+JOIN cosine USING (call_id)"""
 
 RECALL_CURVE_SQL = f"""
 WITH calls AS ({_CALLS} AND embedder_id = 'dense-v2' AND len(v) = 64),

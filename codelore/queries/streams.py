@@ -18,8 +18,9 @@ def sync_index_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def answer_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer chat requests as they arrive, each exactly once."""
-    requests, index = _stream(spark, data_dir, "chat_requests"), store_deployed_index(spark, data_dir)
-    stored = answers.answer_stream(requests, index, EMBEDDER, CHAT_MODEL, *_places(spark, "answers"))
+    requests, places = _stream(spark, data_dir, "chat_requests"), _places(spark, "answers")
+    index = store_deployed_index(spark, data_dir)
+    stored = answers.answer_stream(requests, index, EMBEDDER, CHAT_MODEL, *places)
     return stored.select("request_id", "question", row_nos(), "answer", "error")
 
 
@@ -36,6 +37,15 @@ def monitor_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return operations.monitor_request_stream(log, *_places(spark, "hours"))
 
 
+def closed_hours_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the final figures of each hour that a ten-minute watermark has closed.
+
+    The stored log comes as one batch, because a watermark would drop rows replayed out of order.
+    """
+    log = replay(read_table(spark, data_dir, "serving_log"), "serving_log", batches=1)
+    return operations.closed_hours_stream(log, *_places(spark, "closed-hours"))
+
+
 def merge_feedback_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each person's standing rating of each request as ratings arrive."""
     ratings = _stream(spark, data_dir, "review_feedback")

@@ -4,7 +4,7 @@ from codelore.queries.answering_sql import REQUEST_ANSWERS_SQL
 from codelore.queries.common_sql import cut, index_rows, table_after, utc_hour
 from codelore.queries.feedback_sql import STANDING_RATINGS
 from codelore.queries.ingest_sql import DECODED_EXPORTS, IS_NEWEST, WANTED_SOURCES
-from codelore.queries.monitoring_sql import hourly_figures
+from codelore.queries.monitoring_sql import HOURLY_HEALTH_SQL, hourly_figures
 
 VERSIONED_INDEX_SQL = index_rows(table_after())
 
@@ -21,6 +21,10 @@ FROM (SELECT DISTINCT *, {utc_hour("requested_at")} AS hour_start,
              logged_at > hour_start + INTERVAL 70 MINUTES AS late FROM serving_log)
 GROUP BY hour_start"""
 
+CLOSED_HOURS_SQL = f"""
+FROM ({HOURLY_HEALTH_SQL})
+WHERE hour_start + INTERVAL 70 MINUTES <= (SELECT max(requested_at) FROM serving_log)"""
+
 RATING_HISTORIES_SQL = f"""
 SELECT request_id, reviewer_id, feedback_id, rated_at, approved, correction, submissions,
        first_rated_at

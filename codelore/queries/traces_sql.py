@@ -38,8 +38,8 @@ WITH failed AS (
     SELECT DISTINCT * FROM trace_spans WHERE span_status = 'ERROR' AND step_name <> 'retry'
 )
 SELECT {utc_day("started_at")} AS day, step_name, coalesce(failure.kind, 'unknown') AS failure_kind,
-       count(*) AS origins, count(DISTINCT request_id) AS requests, count(DISTINCT user_id) AS users,
-       min(request_id) AS example_request_id
+       count(*) AS origins, count(DISTINCT request_id) AS requests,
+       count(DISTINCT user_id) AS users, min(request_id) AS example_request_id
 FROM failed f
 WHERE NOT EXISTS (FROM failed c WHERE c.request_id = f.request_id AND c.parent_span_id = f.span_id
                   AND c.span_id <> f.span_id)

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from codelore.operators.materialize import measure, row_bytes
-from codelore.operators.skew import latest, lookup
+from codelore.operators.materialize import Measured, row_bytes
+from codelore.operators.skew import key_filter, latest
 from codelore.session import limit
 from codelore.sources.records import RecordLog
 
@@ -57,23 +57,9 @@ class StoredTable:
         """Return the table's rows."""
         return self._merge(self._scan(self._state["parts"]), self._scan_patches())
 
-    def rows_for(self, wanted: DataFrame) -> DataFrame:
-        """Return the rows that match a row of `wanted` in all of its columns.
-
-        The span of a leading id or time column reaches the scans, which then skip older files.
-        """
-        columns, leading = wanted.columns, wanted.schema[0]
-        first = F.col(leading.name)
-        is_time = isinstance(leading.dataType, T.TimestampType)
-        position = F.unix_micros(first) if is_time else first
-        found = measure(wanted.distinct(), low=F.min(position), high=F.max(position))
-        ends = [F.lit(found.figures[end]) for end in ("low", "high")]
-        in_span = first.between(*(map(F.timestamp_micros, ends) if is_time else ends))
-
-        def matching(rows: DataFrame) -> DataFrame:
-            return lookup(rows.where(in_span), found, columns, "left_semi")
-
-        patches = self._scan_patches()
+    def rows_for(self, wanted: DataFrame | Measured) -> DataFrame:
+        """Return the rows that match a row of `wanted` in all of its columns; see `key_filter`."""
+        matching, patches = key_filter(wanted), self._scan_patches()
         parts = matching(self._scan(self._state["parts"]))
         return self._merge(parts, None if patches is None else matching(patches))
 
@@ -91,7 +77,7 @@ class StoredTable:
         return self.read()
 
     def append(self, rows: DataFrame, **properties) -> None:
-        """Add rows whose keys the table does not hold."""
+        """Add rows whose keys the table does not hold; a table without a key takes any rows."""
         if not self.exists or self._state["patches"]:
             self.upsert(rows, **properties)
             return
@@ -109,7 +95,9 @@ class StoredTable:
         patch = self._conform(rows)
         if remove is not None:
             marks = remove.select(*self.key, F.lit(True).alias("_removed"))
-            patch = patch.unionByName(marks, allowMissingColumns=True)
+            both = patch.unionByName(marks, allowMissingColumns=True)
+            both = both.withColumn("_stays", F.isnull("_removed"))
+            patch = latest(both, self.key, ["_stays"]).drop("_stays")
         patches = self._state["patches"] + self._write(patch)
         self._commit(patches=patches, properties={**self.properties, **properties})
         share = _total(patches, "rows") / max(_total(self._state["parts"], "rows"), 1)

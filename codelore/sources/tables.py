@@ -28,18 +28,6 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a small table out to all cores ahead of work that costs much more than reading it.
-
-    Parquet splits only between row groups, so a small table may keep a single core busy. A table
-    that fills more than one wave of tasks is not shuffled.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if len(scan.inputFiles()) >= cores or scan.rdd.getNumPartitions() > cores:
-        return scan
-    return scan.repartition(cores, scan.columns[0])
-
-
 def conform_chunks(chunks: DataFrame) -> DataFrame:
     """Return the six columns of the chunk table in their fixed order and types."""
     return conform(chunks, CHUNK, "chunks")

@@ -48,7 +48,7 @@ def ingest_export_stream(
 
     def merge(batch: DataFrame) -> None:
         notebooks = StoredTable(batch.sparkSession, location, ["file_path"])
-        quarantine = StoredTable(batch.sparkSession, f"{notebooks.location}/quarantine", ["export_id"])
+        quarantine = StoredTable(batch.sparkSession, f"{location}/quarantine", ["export_id"])
         arrived = batch.select(F.col("notebook_path").alias("file_path"), *EXPORT_ORDER, "content")
         arrived = lookup(arrived, wanted, ["file_path"], "left_semi").dropDuplicates(["export_id"])
         decoded = materialize(decode_payloads(arrived))

@@ -19,7 +19,7 @@ from codelore.operators.skew import lookup
 from codelore.operators.traces import summarize_traces
 from codelore.operators.usage import SESSION_GAP, chat_sessions
 from codelore.sources.stored_table import StoredTable
-from codelore.streaming.runner import merge_summaries, record_events, run_batches
+from codelore.streaming.runner import keep_summaries, record_events, run_batches
 
 
 def monitor_request_stream(
@@ -28,12 +28,7 @@ def monitor_request_stream(
     """Keep the figures of every hour, open ones included, and count late log rows apart."""
     facts = with_lateness(log, lateness)
     facts = facts.select("request_id", "hour_start", "late", "status_code", "latency_ms")
-
-    def merge(batch: DataFrame) -> None:
-        merge_summaries(batch, location, ["hour_start", "request_id"], ["hour_start"], timely_figures)
-
-    run_batches(facts, checkpoint, merge)
-    return StoredTable(log.sparkSession, location).read()
+    return keep_summaries(facts, ["hour_start"], timely_figures, location, checkpoint)
 
 
 def closed_hours_stream(
@@ -52,22 +47,14 @@ def closed_hours_stream(
 
 def merge_feedback_stream(feedback: DataFrame, location: str, checkpoint: str) -> DataFrame:
     """Keep each person's standing rating of each request, and how often they rated it."""
-
-    def merge(batch: DataFrame) -> None:
-        merge_summaries(batch, location, ["feedback_id"], RATING_KEY, rating_histories)
-
-    run_batches(feedback.drop("passage_marks"), checkpoint, merge)
-    return StoredTable(feedback.sparkSession, location).read()
+    ratings = feedback.drop("passage_marks")
+    return keep_summaries(ratings, RATING_KEY, rating_histories, location, checkpoint)
 
 
 def assemble_trace_stream(spans: DataFrame, location: str, checkpoint: str) -> DataFrame:
     """Keep one summary of each request's spans, which any late span updates."""
-
-    def merge(batch: DataFrame) -> None:
-        merge_summaries(batch, location, ["span_id"], ["request_id"], summarize_traces)
-
-    run_batches(spans.drop("user_id", "failure"), checkpoint, merge)
-    return StoredTable(spans.sparkSession, location).read()
+    steps = spans.drop("user_id", "failure")
+    return keep_summaries(steps, ["request_id"], summarize_traces, location, checkpoint)
 
 
 def unanswered_request_stream(
@@ -106,9 +93,9 @@ def chat_session_stream(
 
     def merge(batch: DataFrame) -> None:
         sessions = StoredTable(batch.sparkSession, location, ["user_id", "session_start"])
-        events = record_events(batch, location, ["request_id"]).read()
+        events = record_events(batch, location).read()
         if not sessions.exists:
-            sessions.replace(chat_sessions(events, gap))
+            sessions.replace(chat_sessions(events.distinct(), gap))
             return
         # Sessions that ended a whole gap before a user's earliest new request cannot change.
         news = measure(batch.groupBy("user_id").agg(F.min("received_at").alias("since")))
@@ -117,10 +104,10 @@ def chat_session_stream(
         reopened = materialize(reopened.select(*sessions.key))
         starts = news.df.union(reopened).groupBy("user_id").agg(F.min("since").alias("since"))
         starts = measure(starts, earliest=F.min(F.unix_micros("since")))
-        earliest = F.timestamp_micros(F.lit(starts.figures["earliest"]))
+        earliest = F.timestamp_micros(F.lit(starts.figures["earliest"] or 0))
         recent = lookup(events.where(F.col("received_at") >= earliest), starts, ["user_id"])
-        rebuilt = materialize(chat_sessions(recent.where("received_at >= since"), gap))
-        sessions.upsert(rebuilt, remove=reopened.join(rebuilt, sessions.key, "left_anti"))
+        recent = recent.where(F.col("received_at") >= F.col("since")).distinct()
+        sessions.upsert(chat_sessions(recent, gap), remove=reopened)
 
     run_batches(requests.dropna(subset=["user_id"]).drop("body"), checkpoint, merge)
     return StoredTable(requests.sparkSession, location).read()

@@ -39,21 +39,31 @@ def run_batches(stream: DataFrame, checkpoint: str, merge: Callable[[DataFrame],
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def record_events(batch: DataFrame, location: str, key: Sequence[str]) -> StoredTable:
-    """Add the batch's unseen rows to the events that are kept beside the table at `location`."""
-    events = StoredTable(batch.sparkSession, f"{location.rstrip('/')}/events", key)
-    events.append(events.absent(batch).dropDuplicates(list(key)))
+def record_events(batch: DataFrame, location: str) -> StoredTable:
+    """Add a batch to the events that are kept beside the table at `location`.
+
+    They are kept as they come, so readers must drop redelivered and replayed copies.
+    """
+    events = StoredTable(batch.sparkSession, f"{location.rstrip('/')}/events")
+    events.append(batch)
     return events
 
 
-def merge_summaries(
-    batch: DataFrame,
-    location: str,
-    event_key: Sequence[str],
+def keep_summaries(
+    events: DataFrame,
     group: Sequence[str],
     summarize: Callable[[DataFrame], DataFrame],
-) -> None:
-    """Record a batch's events, then summarize anew each group that the batch touches."""
-    events = record_events(batch, location, event_key)
-    summaries = summarize(events.rows_for(batch.select(*group)))
-    StoredTable(batch.sparkSession, location, group).upsert(summaries)
+    location: str,
+    checkpoint: str,
+) -> DataFrame:
+    """Keep one summary per `group` of a stream's distinct events, and return the stored table.
+
+    Each batch is recorded, and the groups that it touches are summarized anew.
+    """
+
+    def merge(batch: DataFrame) -> None:
+        touched = record_events(batch, location).rows_for(batch.select(*group))
+        StoredTable(batch.sparkSession, location, group).upsert(summarize(touched.distinct()))
+
+    run_batches(events, checkpoint, merge)
+    return StoredTable(events.sparkSession, location).read()
