@@ -67,11 +67,11 @@ class Centres:
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """Return the rows of space, cell and centre."""
-        batches = [
-            pa.record_batch([np.full(len(cells), space), cells, to_lists(matrix)], _CENTRE_SCHEMA)
+        tables = [
+            pa.table([np.full(len(cells), space), cells, to_lists(matrix)], schema=_CENTRE_SCHEMA)
             for space, (cells, matrix) in self.by_space.items()
         ]
-        return spark.createDataFrame(pa.Table.from_batches(batches, _CENTRE_SCHEMA))
+        return spark.createDataFrame(pa.concat_tables(tables or [_CENTRE_SCHEMA.empty_table()]))
 
     def share(self, spark: SparkSession) -> Broadcast:
         """Broadcast the centres, spherical ones scaled to unit length."""

@@ -89,8 +89,8 @@ def nearest(
     hits = (
         candidates.withColumn("hit_rank", place)
         .where((F.col("hit_rank") <= bound) & (F.col("hit_rank") <= F.col("k")))
-        .withColumns({query_key: F.col("query"), "hit_rank": F.col("hit_rank").cast("long")})
-        .select(query_key, "metric", "hit_rank", *item_key, "score")
+        .withColumn("hit_rank", F.col("hit_rank").cast("long"))
+        .select(F.col("query").alias(query_key), "metric", "hit_rank", *item_key, "score")
     )
     return with_item_columns(measure(hits), items, item_key, columns)
 

@@ -33,10 +33,10 @@ def similarity_search(
     metric: str = "cosine",
 ) -> DataFrame:
     """Return the `k` rows nearest to one text, best first, with the wanted columns."""
-    query = index.rows.sparkSession.range(1, numPartitions=1).withColumn("text", F.lit(text))
-    query = embed_text(query, "text", index.embedder)
-    hits = nearest(query, index.rows, "id", index.key, k=k, columns=columns, metrics=[metric])
-    return hits.drop("id", "metric").orderBy("hit_rank").limit(k)
+    query = index.rows.sparkSession.range(1, numPartitions=1).toDF("text_key")
+    query = embed_text(query.withColumn("text", F.lit(text)), "text", index.embedder)
+    hits = nearest(query, index.rows, "text_key", index.key, k=k, columns=columns, metrics=[metric])
+    return hits.drop("text_key", "metric").orderBy("hit_rank").limit(k)
 
 
 def preview_hits(hits: DataFrame, width: int = 50) -> DataFrame:

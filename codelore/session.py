@@ -24,7 +24,7 @@ LIMITS = {
 
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return the active session, or start one that suits the library's jobs."""
+    """Start a session that suits the library's jobs, or apply `settings` to the active one."""
     defaults = {
         "spark.app.name": "codelore",
         "spark.ui.enabled": "false",
@@ -35,7 +35,8 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
-    return SparkSession.builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.config(map={} if SparkSession.getActiveSession() else defaults)
+    return builder.config(map=dict(settings or {})).getOrCreate()
 
 
 def limit(spark: SparkSession, name: str) -> int:
@@ -54,7 +55,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="codelore-")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="codelore-"))
+        return context.getCheckpointDir()
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -6,7 +6,7 @@ writes just the changed rows as a patch. Each table has one writer at a time. No
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import Any
 
@@ -55,13 +55,11 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """Return the table's rows."""
-        return self._merge(self._scan(self._state["parts"]), self._scan_patches())
+        return self._standing(lambda rows: rows)
 
     def rows_for(self, wanted: DataFrame | Measured) -> DataFrame:
         """Return the rows that match a row of `wanted` in all of its columns; see `key_filter`."""
-        matching, patches = key_filter(wanted), self._scan_patches()
-        parts = matching(self._scan(self._state["parts"]))
-        return self._merge(parts, None if patches is None else matching(patches))
+        return self._standing(key_filter(wanted))
 
     def absent(self, rows: DataFrame) -> DataFrame:
         """Return those `rows` whose keys the table does not hold."""
@@ -111,15 +109,17 @@ class StoredTable:
         """Rewrite the table without patches, which makes later reads plain scans."""
         self.replace(self.read(), **self.properties)
 
-    def _merge(self, parts: DataFrame, patches: DataFrame | None) -> DataFrame:
+    def _standing(self, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The rows that no later patch replaces; `keep` thins them out as early as it can."""
+        rows, patches = keep(self._scan(self._state["parts"])), self._scan_patches()
         if patches is not None:
             keys = patches.select(*self.key)
             keys = F.broadcast(keys) if self._patch_keys_are_small() else keys
             if len(self._state["patches"]) > 1:
                 patches = latest(patches, self.key, ["_patch"])
-            standing = patches.where(F.col("_removed").isNull()).drop("_removed", "_patch")
-            parts = parts.join(keys, self.key, "left_anti").unionByName(standing)
-        return parts.select(*self._schema().names)
+            patched = patches.where(F.isnull("_removed")).drop("_removed", "_patch")
+            rows = rows.join(keys, self.key, "left_anti").unionByName(keep(patched))
+        return rows.select(*self._schema().names)
 
     def _patch_keys_are_small(self) -> bool:
         return _total(self._state["patches"], "key_bytes") <= limit(self.spark, "broadcastBytes")
