@@ -77,11 +77,12 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _index_files(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Ingest a folder tree, or a flat folder if --pattern is given, and build the index."""
+    places = options.folder, options.table
     cutting = {"max_words": options.max_words, "strict": options.strict}
     if options.pattern:
-        ingest_text_folder(spark, options.folder, options.table, pattern=options.pattern, **cutting)
+        ingest_text_folder(spark, *places, pattern=options.pattern, **cutting)
     else:
-        ingest_folder_tree(spark, options.folder, options.table, excluded=options.exclude, **cutting)
+        ingest_folder_tree(spark, *places, excluded=options.exclude, **cutting)
     index = create_index(spark.table(options.table), options.index, configured_embedder(spark))
     return index.rows.groupBy("embedder_id").count()
 
@@ -102,14 +103,13 @@ def _search(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _answer(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Answer a folder of chat requests; with --checkpoint only those not yet answered."""
-    models = configured_embedder(spark), configured_chat_model(spark)
+    set_up = options.index, configured_embedder(spark), configured_chat_model(spark), options.output
     chain = {"template": options.template, "k": options.hits}
     if options.checkpoint:
         requests = read_stream(spark, options.requests, "chat_requests")
-        places = options.output, options.checkpoint
-        return answer_stream(requests, options.index, *models, *places, **chain)
+        return answer_stream(requests, *set_up, options.checkpoint, **chain)
     requests = read_checked(spark, options.requests, "chat_requests")
-    return answer_requests(requests, options.index, *models, options.output, resumable=True, **chain)
+    return answer_requests(requests, *set_up, resumable=True, **chain)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

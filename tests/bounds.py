@@ -34,7 +34,8 @@ def check_approximate_answers(answers: DataFrame, folder: str) -> float:
     texts = dict(_rows("SELECT row_no, chunk_text FROM code_chunks", folder))
     place = {row_no: n for n, row_no in enumerate(texts)}
     chunks = _unit(HashEmbedder().embed(list(texts.values())))
-    requests = _rows(f"SELECT request_id, question, error FROM ({common_sql.CHECKED_REQUESTS})", folder)
+    checked = f"SELECT request_id, question, error FROM ({common_sql.CHECKED_REQUESTS})"
+    requests = _rows(checked, folder)
     given = {row.request_id: row for row in answers.collect()}
     assert len(given) == answers.count() == len(requests)
     reached, possible, hits_of = 0.0, 0.0, {}
@@ -82,8 +83,8 @@ def check_topics(topics: DataFrame, folder: str) -> float:
     to_own = cosines[np.arange(len(points)), own]
     assert rows.similarity.to_numpy() == pytest.approx(to_own, abs=1e-6)
     assert rows.similarity.mean() >= (points @ points[:20].T).max(axis=1).round(6).mean()
-    typical = rows.sort_values("similarity", ascending=False, kind="stable").groupby("topic").head(1)
-    assert set(rows.call_id[rows.is_example]) == set(typical.call_id)
+    ranked = rows.sort_values("similarity", ascending=False, kind="stable")
+    assert set(rows.call_id[rows.is_example]) == set(ranked.groupby("topic").head(1).call_id)
     settled = np.mean(to_own >= cosines.max(axis=1) - 1e-12)
     assert settled >= 0.95
     return settled
@@ -107,7 +108,8 @@ def check_latency_estimates(estimates: DataFrame, folder: str) -> None:
             FROM (SELECT DISTINCT * FROM trace_spans) WHERE ended_at >= started_at GROUP BY ALL""",
         folder,
     )
-    for row, (day, step, durations) in zip(sorted(estimates.collect()), sorted(groups), strict=True):
+    rows = sorted(estimates.collect())
+    for row, (day, step, durations) in zip(rows, sorted(groups), strict=True):
         assert (*row[:3], row.max_ms) == (day, step, len(durations), max(durations))
         for share, estimate in [(0.5, row.p50_ms), (0.95, row.p95_ms), (0.99, row.p99_ms)]:
             assert estimate in durations
@@ -119,12 +121,10 @@ def check_learned_hits(hits: DataFrame, folder: str) -> tuple[float, float]:
     found = defaultdict(set)
     for hit in hits.collect():
         found[hit.question_id].add(hit.file_path)
-    gold = _rows(
-        "SELECT question_id, relevant_paths FROM eval_questions WHERE list_count(relevant_paths) > 0",
-        folder,
-    )
+    labelled = "eval_questions WHERE list_count(relevant_paths) > 0"
+    gold = _rows(f"SELECT question_id, relevant_paths FROM {labelled}", folder)
     learned = np.mean([bool(found[number] & set(paths)) for number, paths in gold])
-    ((hashed,),) = _rows(f"SELECT avg(hit::INT) FROM ({evaluation_sql.RETRIEVAL_SCORES_SQL})", folder)
+    hashed = np.mean(_rows(f"SELECT hit FROM ({evaluation_sql.RETRIEVAL_SCORES_SQL})", folder))
     assert learned >= min(hashed + 0.05, 0.9)
     return learned, hashed
 
@@ -158,7 +158,8 @@ def _check_probabilities(result: DataFrame, rows: list[tuple], least_gain: float
         return math.nan
 
     def loss(chances: dict) -> float:
-        return -sum(math.log(chances[k] if label else 1 - chances[k]) for k, label in held_out.items())
+        right = (chances[key] if label else 1 - chances[key] for key, label in held_out.items())
+        return -sum(map(math.log, right))
 
     gain = 1 - loss(given) / loss(dict.fromkeys(held_out, np.mean(earlier)))
     assert gain >= least_gain
@@ -198,7 +199,7 @@ def _means(points: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return own, np.array([points[groups == name].mean(axis=0) for name in names])
 
 
-def _vectors(key: str, column: str, table: str, folder: str, condition: str = "true") -> list[tuple]:
+def _vectors(key: str, column: str, table: str, folder: str, condition: str = "true") -> list:
     return _rows(
         f"""SELECT {key}, embedder_id, {column} AS vector FROM {table}
             WHERE {is_usable(column)} AND {condition} ORDER BY 1""",

@@ -21,7 +21,8 @@ def at(minutes: float) -> datetime:
 
 def arrow_table(schema: str, rows) -> pa.Table:
     """Rows as tuples or dicts, under a schema string or the name of a standard table."""
-    fields = to_arrow_schema(T.StructType.fromDDL(ddl(TABLES[schema]) if schema in TABLES else schema))
+    schema = ddl(TABLES[schema]) if schema in TABLES else schema
+    fields = to_arrow_schema(T.StructType.fromDDL(schema))
     records = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
     return pa.Table.from_pylist(records, fields)
 
@@ -52,7 +53,7 @@ def payload(text: str) -> str:
     return base64.b64encode(text.encode()).decode()
 
 
-def write_workspace(spark: SparkSession, folder, contents: dict[str, str | None]) -> tuple[str, str]:
+def write_workspace(spark: SparkSession, folder, contents: dict) -> tuple[str, str]:
     """Store a listing and one export for each name; a name without content is never exported."""
     entries = [(f"file:/ws/{name}/", f"{name}/", 0) for name in contents]
     exports = [

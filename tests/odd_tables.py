@@ -107,25 +107,25 @@ def _code_base(chance: random.Random) -> dict[str, list]:
     entries += [("/ws/orders/", "orders/", 0), ("file:/ws/notes.txt", "notes.txt", 9)]
     broken = [None, "QQ", "QQ==QQ==", "====", "/w==", "7aCA", "wK8=", '"QUJD\nREVG"', "QR=="]
     contents = [*map(payload, TEXTS * 2), *broken]
-    paths = [f"/ws/{name}/tables/{name}".replace("file:", "") for name in [*listed[:-2], "a b", "x"]]
+    paths = [f"/ws/{name}/tables/{name}" for name in [*listed[:-2], "a b", "unlisted"]]
     exports = [(n, pick(paths), at(pick([-9, -9, 0, 5])), None, c) for n, c in enumerate(contents)]
 
     def chunk(row_no: int) -> tuple:
-        name = pick(NAMES)
-        return row_no, pick([3, 4]), name, f"/{pick('ab')}/{name}", pick([1, 1, 2, 5000]), pick(TEXTS)
+        name, chunk_no = pick(NAMES), pick([1, 1, 2, 5000])
+        return row_no, pick([3, 4]), name, f"/{pick('ab')}/{name}", chunk_no, pick(TEXTS)
 
-    chunks = [chunk(row_no) for row_no in range(-2, 28)]
+    first = {row_no: chunk(row_no) for row_no in range(-2, 32)}
     kinds = ["insert", "update", "update", "delete", "Delete"]
     # Commit times do not follow the versions, and some changes put the first row back.
     feed = [
-        (*(chunks[key + 2] if key < 28 and pick([0, 0, 1]) else chunk(key)), pick(kinds), version, when)
+        (*pick([first[key], chunk(key), chunk(key)]), pick(kinds), version, when)
         for version, when in zip([-1, 0, 2, 3, 7, 2**40], map(at, [-30, 20, 0, 0, 45, 40]))
         for key in {5, *chance.sample(range(32), 7)}
     ]
     return {
         "workspace_entries": entries,
         "notebook_exports": exports,
-        "code_chunks": chunks,
+        "code_chunks": list(first.values())[:-4],
         "chunk_feed": feed,
         "documents": list(enumerate([None, *TEXTS, None])),
     }
@@ -181,8 +181,8 @@ def _traffic(chance: random.Random) -> dict[str, list]:
     ]
 
     def marks() -> list | None:
-        mark = [{"hit_rank": pick([None, 1, 2, 3]), "relevant": pick([None, True, False])} for _ in "abcd"]
-        return pick([None, [None], mark, mark, mark])
+        several = [(pick([None, 1, 2, 3]), pick([None, True, False])) for _ in range(4)]
+        return pick([None, [None], several, several, several])
 
     feedback = [
         (n, pick([20, 20, 777, *range(14, 30)]), pick(range(4)), at(pick([-5, 0, 0, 7])))

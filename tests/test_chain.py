@@ -68,7 +68,8 @@ def test_each_fault_of_a_request_gets_its_error(spark):
 
 def test_the_last_message_is_the_question_whatever_its_role(spark):
     turns = [{"role": "user", "content": "first"}, {"role": "assistant", "content": "last"}]
-    requests = frame(spark, "messages array<struct<role string, content string>>", [(turns,), ([],)])
+    schema = "messages array<struct<role string, content string>>"
+    requests = frame(spark, schema, [(turns,), ([],)])
     assert tuples(chain.extract_question(requests), "question") == [(None,), ("last",)]
 
 
@@ -138,8 +139,9 @@ def test_the_whole_job_goes_on_after_its_last_finished_stage(spark, tmp_path, ta
     embedder, model = CountingEmbedder(spark), CountingModel(spark)
     settings = AssistantSettings(*paths, places[0], table, *places[1:], embedder, model)
 
+    failing = replace(settings, embedder=CountingEmbedder(spark, poison="orders"))
     with pytest.raises(Exception, match="embedder is down"):
-        run_assistant(spark, replace(settings, embedder=CountingEmbedder(spark, "orders")), "monday")
+        run_assistant(spark, failing, "monday")
     ingested = spark.table(table).inputFiles()
     for _ in range(2):
         assert tuples(run_assistant(spark, settings, "monday"), "answer") == [("stock levels",)]

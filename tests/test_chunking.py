@@ -33,7 +33,7 @@ def test_exactly_pythons_white_space_separates_words(spark):
 
 @settings(max_examples=8, deadline=None, database=None)
 @given(
-    texts=st.lists(st.none() | st.text([*SEPARATORS[::4], *"ab{​\U0001f600"]), min_size=20),
+    texts=st.lists(st.none() | st.text([*SEPARATORS[::4], *"ab{\u200b\U0001f600"]), min_size=20),
     size=st.integers(1, 4),
 )
 def test_chunks_hold_the_words_in_order(spark, texts, size):

@@ -19,15 +19,16 @@ def test_from_notebooks_to_answers(spark, tmp_path, table, capsys):
     places = {"table": table, "feed": tmp_path / "feed", "index": index}
     assert "kept" in run(capsys, "refresh", entries=entries, exports=exports, **places)
     assert "stock levels" in run(capsys, "search", "stock", index=index)
-    assert "embedded" in run(capsys, "sync", feed=changes, index=index, checkpoint=tmp_path / "sync")
+    synced = run(capsys, "sync", feed=changes, index=index, checkpoint=tmp_path / "sync")
+    assert "embedded" in synced
     answered = run(capsys, "answer", requests=requests, index=index, output=tmp_path / "answers")
     assert "|order lines|" in answered
 
 
 def test_files_are_indexed(spark, tmp_path, table, location, capsys):
     (tmp_path / "a.txt").write_text("some words")
-    shown = run(capsys, "index-files", folder=tmp_path, pattern="*.txt", table=table, index=location)
-    assert "hash-256" in shown
+    places = {"folder": tmp_path, "table": table, "index": location}
+    assert "hash-256" in run(capsys, "index-files", pattern="*.txt", **places)
 
 
 def test_ready_made_queries_are_listed_and_run(spark, location, capsys):

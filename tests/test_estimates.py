@@ -46,7 +46,8 @@ def test_on_odd_tables(spark, odd_tables, query, check):
 
 def test_few_cells_meet_the_goal_and_all_cells_give_exact_hits(spark, location):
     calls, stored = read_tables(spark, data_dir("sf0.1"), "search_calls", "chunk_vectors")
-    calls, items = usable_vectors(calls, "call_id", "query_vector"), usable_vectors(stored, "row_no")
+    calls = usable_vectors(calls, "call_id", "query_vector")
+    items = usable_vectors(stored, "row_no")
     vector_stores.create_cell_index(items, location)
     index = vector_stores.open_cell_index(spark, location)
     cells = index.vectors.select("cell").distinct().count()
@@ -81,7 +82,8 @@ def test_a_learned_embedder_survives_storage_and_unseen_words(spark, location):
     fitted = learning.fit_embedder(chunks, location, width=128)
     loaded = learning.load_embedder(spark, location)
     assert loaded.embedder_id == fitted.embedder_id
-    common, rare, dotted, accented, unseen = loaded.embed(["the", "rare_name", "x.rare_name", "café", "?!"])
+    vectors = loaded.embed(["the", "rare_name", "x.rare_name", "café", "never seen ?"])
+    common, rare, dotted, accented, unseen = vectors
     assert np.linalg.norm(rare) > np.linalg.norm(common) > 0 and accented.any()
     assert np.array_equal(rare, dotted) and not unseen.any() and not loaded.embed([""]).any()
 

@@ -5,6 +5,7 @@ The address, the token and the chat turns are made up for the tests.
 
 import io
 import json
+from functools import partial
 from urllib.error import HTTPError
 
 import pytest
@@ -52,7 +53,7 @@ def endpoint(service: FakeService, **options) -> Endpoint:
 def hosted(configure, monkeypatch):
     names = {f"spark.codelore.{role}.name": "far" for role in ("embedder", "chatModel", "judge")}
     configure({**names, "spark.codelore.embedder.width": 256, "spark.codelore.endpoint.url": URL})
-    monkeypatch.setattr(configured, "Endpoint", lambda *place: Endpoint(*place, opener=FakeService()))
+    monkeypatch.setattr(configured, "Endpoint", partial(Endpoint, opener=FakeService()))
 
 
 def test_a_chat_call_carries_the_settings_and_the_token(monkeypatch):

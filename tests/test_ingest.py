@@ -46,7 +46,7 @@ def test_payloads_are_decoded_or_given_a_reason(spark):
         "": ("", None),
         '"w6\nk="': ("é", None),
         "QR==": ("A", None),
-        payload("﻿a\r\n"): ("﻿a\r\n", None),
+        payload("\ufeffa\r\n"): ("\ufeffa\r\n", None),
         "QQ==QQ==": (None, "bad_base64"),
         "Q===": (None, "bad_base64"),
         "7aCA": (None, "bad_utf8"),
@@ -115,8 +115,9 @@ def test_a_folder_tree_gives_one_document_per_child(spark, tmp_path, table):
 
 
 def test_text_files_come_back_unchanged(spark, tmp_path, table):
-    text = "﻿one\r\n\r\ntwo – three\n"
-    files = {"a.txt": text.encode(), "a.bak": b"x", "b.txt": b" ", "c.txt": b"\xff", "d/e.txt": b"x"}
+    text = "\ufeffone\r\n\r\ntwo – three\n"
+    files = {"a.txt": text.encode(), "b.txt": b" ", "c.txt": b"\xff"}
+    files |= {"a.bak": b"another name", "d/e.txt": b"another folder"}
     report = ingest.ingest_text_folder(spark, write_files(tmp_path, files), table, max_words=3)
     assert tuples(report) == [("a.txt", 0, text, 2), ("b.txt", 1, " ", 0)]
     assert tuples(spark.table(ingest.quarantine_table(table))) == [("c.txt", "/c.txt", "bad_utf8")]

@@ -94,12 +94,20 @@ def test_a_score_on_an_exact_half_goes_away_from_zero():
 def test_the_join_equals_brute_force(spark, any_size, configure):
     configure({"tileBytes": 4000})
     queries, items = random_sides(7, 60, 300)
-    query_rows = [query | {"as_of": at(query["as_of"])} for query in queries]
-    item_rows = [item | {end: at(item[end]) for end in ("valid_from", "valid_to")} for item in items]
-    shared = "embedding array<float>"
+    ends = "valid_from", "valid_to"
+    query_rows = frame(
+        spark,
+        "query long, embedding array<float>, k int, spaces array<long>, as_of timestamp",
+        [query | {"as_of": at(query["as_of"])} for query in queries],
+    )
+    item_rows = frame(
+        spark,
+        "row_no long, embedding array<float>, space long, valid_from timestamp, valid_to timestamp",
+        [item | {end: at(item[end]) for end in ends} for item in items],
+    )
     hits = nearest(
-        frame(spark, f"query long, {shared}, k int, spaces array<long>, as_of timestamp", query_rows),
-        frame(spark, f"row_no long, {shared}, space long, valid_from timestamp, valid_to timestamp", item_rows),
+        query_rows,
+        item_rows,
         "query",
         k="k",
         columns=["space"],
@@ -127,8 +135,8 @@ def test_bad_arguments_are_refused(spark):
 
 
 def test_packed_vectors_keep_their_direction():
-    chance = np.random.default_rng(0)
-    vectors = np.vstack([chance.normal(size=(50, 64)) * 1e30, np.zeros(64), np.ones(64), np.eye(64)])
+    huge = np.random.default_rng(0).normal(size=(50, 64)) * 1e30
+    vectors = np.vstack([huge, np.zeros(64), np.ones(64), np.eye(64)])
     packed = to_packed(vectors)
     assert {len(vector) for vector in packed} == {64 + 8}
     restored = to_matrix(pa.array(packed))

@@ -53,7 +53,8 @@ def test_a_stratum_is_cut_down_before_its_shuffle(spark, folder):
 def test_a_look_up_of_recent_keys_can_skip_older_files(spark, folder, location):
     table = StoredTable(spark, location, ["id"])
     table.replace(spark.range(100))
-    assert "GreaterThanOrEqual(id,90)" in plan(table.rows_for(frame(spark, "id long", [(90,), (95,)])))
+    recent = table.rows_for(frame(spark, "id long", [(90,), (95,)]))
+    assert "GreaterThanOrEqual(id,90)" in plan(recent)
 
 
 def test_a_search_forms_no_pairs_and_drops_losers_early(spark, folder, checkpointed, any_size):

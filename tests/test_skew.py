@@ -34,7 +34,8 @@ def test_a_salted_join_equals_a_plain_one(spark, rows, as_if_large, how):
 
 def test_a_hot_key_is_joined_in_several_tasks(spark, rows, as_if_large):
     joined = lookup(rows, frame(spark, "key string", [("hot",)]), ["key"])
-    assert max(count for _, count in tuples(joined.groupBy(F.spark_partition_id().alias("p")).count())) < 60
+    per_task = tuples(joined.groupBy(F.spark_partition_id().alias("task")).count())
+    assert max(count for _, count in per_task) < 60
 
 
 @pytest.mark.parametrize("aggregate", ["sum", "min", "max"])

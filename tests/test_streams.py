@@ -65,18 +65,22 @@ def test_a_late_change_neither_overwrites_nor_revives(spark, deliver, places, re
     knowledge.sync_index_stream(feed, location, embedder, places[1])
     late = [change(4, "update", key, text) for key, text in enumerate(["late", "late", "new"])]
     for checkpoint in (places[1], replayed[1]):
-        index = knowledge.sync_index_stream(deliver("chunk_feed", *late), location, embedder, checkpoint)
+        feed = deliver("chunk_feed", *late)
+        index = knowledge.sync_index_stream(feed, location, embedder, checkpoint)
         rows = tuples(index.rows, "row_no", "chunk_text", "commit_version")
         assert rows == [(1, "new", 5), (2, "new", 4)]
     assert embedder.texts.value == 3
 
 
-def test_each_request_is_answered_once_from_the_newest_index(spark, deliver, location, places, replayed):
+def test_each_request_is_answered_once_from_the_newest_index(
+    spark, deliver, location, places, replayed
+):
     models = HashEmbedder(), CountingModel(spark)
     create_index(frame(spark, "code_chunks", [chunk(0, "old text")]), location, models[0])
     first, second = ((n, None, None, at(0), body("text")) for n in (1, 2))
     answers.answer_stream(deliver("chat_requests", first), location, *models, *places)
-    sync_index(frame(spark, "chunk_feed", [change(1, "update", 0, "new text")]), location, models[0])
+    edit = frame(spark, "chunk_feed", [change(1, "update", 0, "new text")])
+    sync_index(edit, location, models[0])
     requests = deliver("chat_requests", first, second)
     for run in (places, replayed):
         stored = answers.answer_stream(requests, location, *models, *run)
@@ -90,7 +94,8 @@ def test_only_a_newer_sound_export_replaces_a_notebook(spark, deliver, places, r
 
     entries = frame(spark, "workspace_entries", [(f"/ws/{n}/", f"{n}/") for n in "abc"])
     first = [export(n, name, 5, payload("x y")) for n, name in enumerate("abc")]
-    knowledge.ingest_export_stream(deliver("notebook_exports", *first), entries, *places, max_words=1)
+    exports = deliver("notebook_exports", *first)
+    knowledge.ingest_export_stream(exports, entries, *places, max_words=1)
     exports = deliver(
         "notebook_exports",
         export(3, "a", 5, payload("z")),
@@ -152,7 +157,7 @@ def test_a_late_root_completes_its_trace(deliver, places, any_size):
 
 def test_a_late_request_unites_two_sessions(deliver, places, replayed, any_size):
     def requests(*minutes):
-        return deliver("chat_requests", *((minute, minute % 2, 1, at(minute)) for minute in minutes))
+        return deliver("chat_requests", *((n, n % 2, 1, at(n)) for n in minutes))
 
     assert operations.chat_session_stream(requests(0, 30, 31, 80, 200), *places).count() == 4
     schema = "user_id long, session_start timestamp, session_end timestamp, requests long"
