@@ -11,9 +11,9 @@ from codelore.models.configured import configured_chat_model, configured_embedde
 from codelore.operators.chain import TEMPLATE
 from codelore.operators.chunking import MAX_WORDS
 from codelore.operators.notebooks import EXCLUDED_NAMES
-from codelore.operators.retrieval import HITS, preview_hits, similarity_search
+from codelore.operators.retrieval import HITS
 from codelore.plans.answering import answer_requests
-from codelore.plans.indexing import create_index, open_index
+from codelore.plans.indexing import create_index, search_index
 from codelore.plans.ingest import ingest_folder_tree, ingest_text_folder
 from codelore.plans.refresh import refresh_codebase_index
 from codelore.session import get_session
@@ -96,9 +96,10 @@ def _sync(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _search(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Preview the chunks nearest to a text."""
-    index = open_index(spark, options.index, configured_embedder(spark))
-    print(f"index: {index.name}")
-    return preview_hits(similarity_search(index, options.text, options.hits))
+    embedder = configured_embedder(spark)
+    name, hits = search_index(spark, options.index, embedder, options.text, options.hits)
+    print(f"index: {name}")
+    return hits
 
 
 def _answer(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

@@ -1,17 +1,17 @@
 """Embedders turn a batch of texts into a matrix, inside Spark tasks."""
 
 import hashlib
+import re
 import zlib
 from dataclasses import dataclass
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 # A term is a run of ASCII letters, digits and underscores, or of letters of other scripts. Java
-# and RE2 read this pattern alike, so Spark and the Python workers find the same terms.
-TERM_SEPARATOR = r"[^\w\x{C0}-\x{1FFF}\x{3040}-\x{D7FF}]"
+# and Python read this pattern alike, so Spark and its Python workers find the same terms.
+TERM = r"[A-Za-z0-9_\u00C0-\u1FFF\u3040-\uD7FF]+"
 
 
 class Embedder(Protocol):
@@ -40,7 +40,8 @@ class HashEmbedder:
 
     def embed(self, texts: list[str]) -> np.ndarray:
         """Add 1 or -1 for each word at a position; the word's MD5 decides both."""
-        rows, codes, vocabulary = _occurrences(pc.utf8_split_whitespace(_strings(texts)))
+        # Arrow's own splitter reads past a final separator, and then at times fails to cut there.
+        rows, codes, vocabulary = _occurrences([text.split() for text in texts])
         digests = b"".join(hashlib.md5(word).digest()[:4] for word in vocabulary)
         laps, positions = np.divmod(np.frombuffer(digests, ">u4").astype(np.int64), self.width)
         signs = 1.0 - 2.0 * (laps % 2)
@@ -63,8 +64,7 @@ class TermEmbedder:
 
         With several positions, a collision of two rare terms makes up only part of a match.
         """
-        terms = pc.split_pattern_regex(_strings(texts), TERM_SEPARATOR)
-        rows, codes, vocabulary = _occurrences(terms)
+        rows, codes, vocabulary = _occurrences([re.findall(TERM, text) for text in texts])
         pairs, repeats = np.unique(rows * len(vocabulary) + codes, return_counts=True)
         rows, codes = np.divmod(pairs, max(len(vocabulary), 1))
         slots = np.array([zlib.crc32(term) for term in vocabulary], np.int64) % len(self.weights)
@@ -76,18 +76,12 @@ class TermEmbedder:
         return _add_up(rows[:, None], positions[codes], values, len(texts), self.width)
 
 
-def _strings(texts: list[str]) -> pa.Array:
-    return pa.array(texts, pa.large_string())
-
-
-def _occurrences(tokens: pa.Array) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+def _occurrences(tokens: list[list[str]]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
     """Return the text and the vocabulary number of each token, and the vocabulary in UTF-8."""
-    flat = tokens.flatten()
-    filled = pc.greater(pc.binary_length(flat), 0)
-    rows = pc.list_parent_indices(tokens).filter(filled).to_numpy()
-    encoded = flat.filter(filled).dictionary_encode()
-    vocabulary = encoded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    return rows, encoded.indices.to_numpy(), vocabulary.tolist()
+    lists = pa.array(tokens, pa.large_list(pa.large_binary()))
+    encoded = lists.flatten().dictionary_encode()
+    vocabulary = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
+    return lists.value_parent_indices().to_numpy(), encoded.indices.to_numpy(), vocabulary
 
 
 def _add_up(

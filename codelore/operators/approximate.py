@@ -21,7 +21,6 @@ from codelore.operators.matrices import rows_by_value, to_matrix, to_packed, wid
 from codelore.operators.neighbours import nearest
 
 _CELLS_PER_ROOT = 4
-_TRAINING_PASSES = 2
 # Smaller spaces, and any beyond the largest few, stay one cell each and are searched exactly.
 _MIN_DIVIDED_VECTORS = 512
 _MAX_DIVIDED_SPACES = 16
@@ -52,7 +51,10 @@ class CellIndex:
 
 
 def train_centres(vectors: DataFrame, key: str) -> Centres:
-    """Learn about 4 * sqrt(n) centres for each space of n vectors, from all of its vectors."""
+    """Learn about 4 * sqrt(n) centres for each space of n vectors, from all of its vectors.
+
+    Seeds drawn by lot get one pass; with cells this small, further passes add little recall.
+    """
     sizes = vectors.groupBy("space").agg(F.count("*").alias("n"), F.max(F.size("embedding")))
     large = sizes.where(F.col("n") >= _MIN_DIVIDED_VECTORS).orderBy(F.desc("n"), "space")
     spaces = large.take(_MAX_DIVIDED_SPACES)
@@ -66,9 +68,7 @@ def train_centres(vectors: DataFrame, key: str) -> Centres:
         chance = F.when(F.col("space") == space, cells / n).otherwise(chance)
     seeds = vectors.where(_uniform(key) < chance).select("space", "embedding").limit(most)
     centres = Centres.read(seeds.toDF("space", "centre"), width, spherical=True)
-    for _ in range(_TRAINING_PASSES):
-        centres = lloyd_pass(vectors, centres).means
-    return centres
+    return lloyd_pass(vectors, centres).means
 
 
 def retrieve_approx(

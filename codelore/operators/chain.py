@@ -4,7 +4,7 @@ Each step adds columns to a DataFrame, so any function can be put between two st
 `DataFrame.transform`. A row that fails a step keeps an `error` and never stops the others.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
@@ -227,9 +227,14 @@ def answer(
     model: ChatModel,
     template: str = TEMPLATE,
     generator: Generator = generate,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Run the whole chain on raw requests: one row per request_id, bad requests included."""
-    checked = validate_requests(requests).withColumnRenamed("error", "_refusal")
+    """Run the whole chain on raw requests: one row per request_id, bad requests included.
+
+    The result has request_id, the request columns in `keep` and those of `answer_questions`.
+    """
+    refusal = F.col("error").alias("_refusal")
+    checked = validate_requests(requests).select("request_id", *keep, "question", refusal)
     answered = answer_questions(materialize(checked), retriever, model, template, generator)
     return _with_first_error(answered)
 
@@ -244,7 +249,7 @@ def answer_without_context(
 
 
 def trace_answers(answered: DataFrame) -> DataFrame:
-    """Turn the result of `answer` into one row per request and step, with input and output.
+    """Turn the result of `answer`, with the body kept, into each step's input and output.
 
     A bad request has only the first step. An error stands at the step that raised it.
     """

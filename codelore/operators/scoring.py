@@ -18,6 +18,11 @@ _ROUGH_SCORES_AT_ONCE = 1 << 21
 _EXACT_SCORES_AT_ONCE = 1 << 8
 # A longer shortlist comes from many near ties, and is settled at once to bound the memory.
 _LONG_SHORTLIST = 1 << 15
+_MIN_GROUPS = 64
+# Skipping zeros pays for queries this sparse against this many items.
+_MAX_SPARSE_SHARE = 0.08
+_MIN_SPARSE_ITEMS = 512
+_SPARSE_QUERIES_AT_ONCE = 4
 # Scores are rounded to 6 decimals, so two that differ by less than this may tie.
 _SCORE_STEP = 1e-6
 
@@ -36,7 +41,7 @@ def best_matches(
     embedding, space and perhaps valid_from and valid_to. Times are integers.
     """
     scorers = {
-        width: [_Scorer(queries.take(rows), metric) for metric in metrics]
+        width: [_Scorer(_some(queries, rows), metric) for metric in metrics]
         for width, rows in rows_by_value(widths(queries["embedding"])).items()
     }
     for batch in item_batches:
@@ -78,12 +83,14 @@ class _Scorer:
         self.vectors = to_matrix(queries["embedding"])
         self.k = queries["k"].to_numpy()
         self.as_of = queries["as_of"].to_numpy() if "as_of" in queries.column_names else None
-        spaces = queries["spaces"].combine_chunks()
-        owners = pc.list_parent_indices(spaces).to_numpy()
+        self.rough = self._rough_form(self.vectors, is_item=False)
+        self.filled = np.count_nonzero(self.rough, axis=1)
+        # Sparse queries come first, so that a slice of queries is either all sparse or all dense.
+        sparse_first = np.argsort(self.filled)
+        spaces = queries["spaces"].take(sparse_first).combine_chunks()
+        owners = sparse_first[pc.list_parent_indices(spaces).to_numpy()]
         listed = rows_by_value(spaces.flatten().to_numpy())
         self.by_space = {space: owners[entries] for space, entries in listed.items()}
-        self.rough = self._rough_form(self.vectors, is_item=False)
-        self.indifferent = ~self.rough.any(axis=1)
         self.lengths = np.sqrt(squared_norms(self.vectors))
         self.secured = np.full(len(self.k), np.finfo(self.rough.dtype).min, np.float64)
 
@@ -113,15 +120,27 @@ class _Scorer:
         rough = self._rough_form(vectors, is_item=True)
         for space, members in rows_by_value(scopes[contenders, 0]).items():
             members, asking = contenders[members], self.by_space.get(space, ())
-            member_vectors, step = rough[members], max(1, _ROUGH_SCORES_AT_ONCE // len(members))
+            by_position = np.ascontiguousarray(rough[members].T)
+            step = max(1, _ROUGH_SCORES_AT_ONCE // len(members))
             for start in range(0, len(asking), step):
                 rows = asking[start : start + step]
-                scores = member_vectors @ self.rough[rows].T
+                scores = self._rough_scores(rows, by_position)
                 if self.as_of is not None:
-                    at = self.as_of[rows]
-                    scores[(at < scopes[members, 1:2]) | (at >= scopes[members, 2:3])] = -np.inf
-                member, row = self._promising(scores, rows, slack[rows])
-                yield rows[row], members[member], scores[member, row]
+                    _hide_other_times(scores, self.as_of[rows], *scopes[members, 1:].T)
+                row, member = self._promising(scores, rows, slack[rows])
+                yield rows[row], members[member], scores[row, member]
+
+    def _rough_scores(self, rows: np.ndarray, by_position: np.ndarray) -> np.ndarray:
+        """The matrix of queries by items. Short texts hash to mostly zeros, which are skipped."""
+        queries, (width, items) = self.rough[rows], by_position.shape
+        if items < _MIN_SPARSE_ITEMS or self.filled[rows].mean() > _MAX_SPARSE_SHARE * width:
+            return queries @ by_position
+        scores = np.empty((len(rows), items), queries.dtype)
+        for start in range(0, len(rows), _SPARSE_QUERIES_AT_ONCE):
+            few = slice(start, start + _SPARSE_QUERIES_AT_ONCE)
+            used = np.flatnonzero(queries[few].any(axis=0))
+            np.matmul(queries[few, used], by_position[used], out=scores[few])
+        return scores
 
     def _rough_form(self, vectors: np.ndarray, is_item: bool) -> np.ndarray:
         """Vectors whose dot products put a query's items in the order of the metric."""
@@ -141,21 +160,19 @@ class _Scorer:
         return error * reach**2 + _SCORE_STEP * reach
 
     def _promising(self, scores: np.ndarray, rows: np.ndarray, slack: np.ndarray) -> tuple:
-        """The positions in an items-by-queries matrix of rough scores that may be hits."""
-        k, indifferent = self.k[rows], np.flatnonzero(self.indifferent[rows])
+        """The positions in a matrix of rough scores that may be hits."""
+        k, items = self.k[rows], scores.shape[1]
         # A query of zeros ties with every item, so only its first k can win.
-        tied = scores[:, indifferent]
-        tied[np.cumsum(tied > -np.inf, axis=0) > k[indifferent]] = -np.inf
-        scores[:, indifferent] = tied
+        for row in np.flatnonzero(self.filled[rows] == 0):
+            scores[row, np.flatnonzero(scores[row] > -np.inf)[k[row] :]] = -np.inf
         # The k-th best of the maxima of disjoint groups of items is reached by at least k items.
-        groups = min(len(scores), 8 * int(k.max()))
-        grouped = scores[: len(scores) // groups * groups].reshape(-1, groups, len(rows))
-        maxima = np.sort(grouped.max(axis=0), axis=0)
-        reached = maxima[np.maximum(groups - k, 0), np.arange(len(rows))]
-        reached = np.where(k <= groups, reached, -np.inf)
+        groups = min(items, max(_MIN_GROUPS, 8 * int(k.max())))
+        grouped = scores[:, : items // groups * groups].reshape(len(rows), -1, groups)
+        maxima = np.sort(grouped.max(axis=1), axis=1)
+        reached = np.where(k <= groups, maxima[np.arange(len(rows)), -k % groups], -np.inf)
         self.secured[rows] = np.maximum(self.secured[rows], reached - slack)
         needed = (self.secured[rows] - slack).astype(scores.dtype)
-        return np.divmod(np.flatnonzero(scores >= needed), len(rows))
+        return np.divmod(np.flatnonzero(scores >= needed[:, None]), items)
 
     def _winners(self, query_rows: np.ndarray, item_rows: np.ndarray, items: np.ndarray) -> tuple:
         """The positions and exact scores of each query's best k pairs; earlier items win ties."""
@@ -169,6 +186,21 @@ class _Scorer:
         return winners, scores[winners]
 
 
+def _some(table: pa.Table, ascending_rows: np.ndarray) -> pa.Table:
+    return table if len(ascending_rows) == len(table) else table.take(ascending_rows)
+
+
+def _hide_other_times(
+    scores: np.ndarray, as_of: np.ndarray, valid_from: np.ndarray, valid_to: np.ndarray
+) -> None:
+    """Score minus infinity for the items that are not valid at their query's time."""
+    # Queries between the same two changes see the same items.
+    eras = np.searchsorted(np.union1d(valid_from, valid_to), as_of, side="right")
+    _, first, era = np.unique(eras, return_index=True, return_inverse=True)
+    hidden = (as_of[first, None] < valid_from) | (as_of[first, None] >= valid_to)
+    scores += np.where(hidden, -np.inf, 0).astype(scores.dtype)[era]
+
+
 def _first_copies(vectors: np.ndarray, scopes: np.ndarray, k: int) -> np.ndarray:
     """The ascending rows that have fewer than k copies before them; the others lose every tie."""
     raw = np.hstack([vectors.view(np.uint8), scopes.view(np.uint8)])

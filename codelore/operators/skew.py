@@ -16,7 +16,8 @@ from codelore.session import limit
 _MAX_HOT_KEYS = 1000
 # Keys are counted on a share of the rows, in which a barely hot key shows this often.
 _SIGHTINGS = 200
-_SPREAD_BYTES_PER_CORE = 32 << 20
+_MIN_SPREAD_BYTES_PER_TASK = 96 << 10
+_MAX_SPREAD_BYTES_PER_TASK = 32 << 20
 
 Order = Sequence[Column | str]
 
@@ -36,10 +37,11 @@ def spread(df: DataFrame, *key: str) -> DataFrame:
     keep a single core busy. One that fills a wave of tasks anyway is left as it is. `key`, by
     default the first column, must be unique apart from copies.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if _input_bytes(df) > cores * _SPREAD_BYTES_PER_CORE or len(df.inputFiles()) >= cores:
+    cores, size = df.sparkSession.sparkContext.defaultParallelism, _input_bytes(df)
+    tasks = min(cores, size // _MIN_SPREAD_BYTES_PER_TASK)
+    if size > cores * _MAX_SPREAD_BYTES_PER_TASK or tasks <= max(len(df.inputFiles()), 1):
         return df
-    return df.repartition(cores, *(key or df.columns[:1]))
+    return df.repartition(tasks, *(key or df.columns[:1]))
 
 
 def hot_key_test(df: DataFrame, keys: Sequence[str]) -> Column | None:

@@ -63,7 +63,7 @@ def trace_requests(
     template: str = chain.TEMPLATE,
 ) -> DataFrame:
     """Answer raw requests once, and store and return every step's input and output."""
-    trace = chain.trace_answers(chain.answer(requests, retriever, model, template))
+    trace = chain.trace_answers(chain.answer(requests, retriever, model, template, keep=["body"]))
     return StoredTable(requests.sparkSession, output, ["request_id", "step_no"]).replace(trace)
 
 

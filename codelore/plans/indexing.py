@@ -16,6 +16,7 @@ from codelore.models import Embedder
 from codelore.operators.changes import is_delete, latest_changes
 from codelore.operators.index import VECTOR_COLUMNS, VectorIndex, build_index, embed_text
 from codelore.operators.materialize import materialize, measure
+from codelore.operators.retrieval import HITS, preview_hits, similarity_search
 from codelore.operators.skew import lookup
 from codelore.plans.model_calls import embed_resumably
 from codelore.sources.stored_table import StoredTable
@@ -74,6 +75,14 @@ def open_index(spark: SparkSession, location: str, embedder: Embedder) -> Vector
     )
 
 
+def search_index(
+    spark: SparkSession, location: str, embedder: Embedder, text: str, k: int = HITS
+) -> tuple[str, DataFrame]:
+    """Open the stored index; return its name and a preview of the `k` chunks nearest to `text`."""
+    index = open_index(spark, location, embedder)
+    return index.name, preview_hits(similarity_search(index, text, k))
+
+
 def index_table(spark: SparkSession, location: str, embedder: Embedder) -> StoredTable:
     """Return the table behind an index, after checking that it exists and fits `embedder`."""
     table = StoredTable(spark, location)

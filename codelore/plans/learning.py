@@ -1,6 +1,5 @@
 """Models learned from the team's own data: an embedder, and classifiers taught by ratings."""
 
-import hashlib
 from datetime import datetime
 
 import numpy as np
@@ -10,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codelore.functions.vectors import dot
-from codelore.models.embedders import TERM_SEPARATOR, TermEmbedder
+from codelore.models.embedders import TERM, TermEmbedder
 from codelore.operators.features import answer_features, passage_features
 from codelore.operators.feedback import PASSAGE_KEY, passage_verdicts, summarize_feedback
 from codelore.operators.materialize import materialize, measure
@@ -30,22 +29,25 @@ def fit_embedder(
     A term's weight is its inverse document frequency. Terms are counted in a fixed number of
     hash `slots`, which bounds the model whatever the vocabulary; unseen terms weigh nothing.
     """
-    terms = F.array_distinct(F.array_remove(F.split("chunk_text", TERM_SEPARATOR), ""))
+    terms = F.array_distinct(F.regexp_extract_all("chunk_text", F.lit(TERM), 0))
     slot = (F.crc32(F.col("term").cast("binary")) % slots).alias("slot")
     counts = chunks.select(F.explode(terms).alias("term")).groupBy(slot).count()
     weight = F.log1p(chunks.count() / F.col("count")).cast("float").alias("weight")
+    learned = counts.select("slot", weight)
+    learned = measure(learned, digest=F.hex(F.bit_xor(F.xxhash64("slot", "weight"))))
+    embedder_id = f"terms-{width}-{learned.figures['digest'] or 'empty'}".lower()
     table = StoredTable(chunks.sparkSession, location, ["slot"])
-    table.replace(counts.select("slot", weight), width=width, slots=slots)
+    table.replace(learned.df, embedder_id=embedder_id, width=width, slots=slots)
     return load_embedder(chunks.sparkSession, location)
 
 
 def load_embedder(spark: SparkSession, location: str) -> TermEmbedder:
-    """Load a learned embedder. Its identity is a digest of its weights."""
+    """Load a learned embedder, whose identity holds a digest of its weights."""
     table = StoredTable(spark, location)
-    stored = table.read().toArrow()
-    weights, width = np.zeros(table.properties["slots"], np.float16), table.properties["width"]
+    stored, about = table.read().toArrow(), table.properties
+    weights = np.zeros(about["slots"], np.float16)
     weights[stored["slot"].to_numpy()] = stored["weight"].to_numpy()
-    return TermEmbedder(f"terms-{width}-{hashlib.sha256(weights).hexdigest()[:12]}", width, weights)
+    return TermEmbedder(about["embedder_id"], about["width"], weights)
 
 
 def fit_classifier(examples: DataFrame, location: str) -> None:

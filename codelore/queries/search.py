@@ -11,8 +11,7 @@ from codelore.operators.chunking import chunk_documents
 from codelore.operators.index import unstored_index, usable_vectors, vectors_of
 from codelore.operators.materialize import materialize
 from codelore.operators.skew import spread
-from codelore.plans import vector_stores
-from codelore.plans.indexing import open_index
+from codelore.plans import indexing, vector_stores
 from codelore.queries.defaults import (
     DEPLOYED_EMBEDDER,
     DEPLOYED_WIDTH,
@@ -28,16 +27,12 @@ _log = logging.getLogger(__name__)
 
 
 def search_index(
-    spark: SparkSession,
-    data_dir: str,
-    text: str = "What notebooks JOIN depot_registry ?",
-    k: int = retrieval.HITS,
-    location: str | None = None,
+    spark: SparkSession, data_dir: str, text: str = "What notebooks JOIN depot_registry ?"
 ) -> DataFrame:
-    """Preview the chunks nearest to one text in a stored index, by default a newly built one."""
-    index = open_index(spark, location or store_deployed_index(spark, data_dir), EMBEDDER)
-    _log.info("searching the index %s", index.name)
-    return retrieval.preview_hits(retrieval.similarity_search(index, text, k))
+    """Store the index, open it again and preview the three chunks nearest to one text."""
+    name, hits = indexing.search_index(spark, store_deployed_index(spark, data_dir), EMBEDDER, text)
+    _log.info("searched the index %s", name)
+    return hits
 
 
 def search_by_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,11 +75,17 @@ class StoredTable:
         return self.read()
 
     def append(self, rows: DataFrame, **properties) -> None:
-        """Add rows whose keys the table does not hold; a table without a key takes any rows."""
+        """Add rows whose keys the table does not hold; a table without a key takes any rows.
+
+        Without any rows, an existing table stays as it is, properties included.
+        """
         if not self.exists or self._state["patches"]:
             self.upsert(rows, **properties)
             return
-        parts = self._state["parts"] + self._write(self._conform(rows))
+        added = self._write(self._conform(rows))
+        if not added:
+            return
+        parts = self._state["parts"] + added
         if len(parts) > _MAX_PARTS:
             parts.sort(key=lambda part: -part["rows"])
             parts[_MAX_PARTS // 2 :] = self._write(self._scan(parts[_MAX_PARTS // 2 :]))

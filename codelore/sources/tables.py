@@ -39,9 +39,17 @@ def write_chunk_table(chunks: DataFrame, table: str) -> DataFrame:
 
 
 def replace_table(rows: DataFrame, table: str) -> DataFrame:
-    """Replace the rows and the schema of a catalog table and return the stored rows."""
-    rows.write.mode("overwrite").saveAsTable(table)
-    return rows.sparkSession.table(table)
+    """Replace the rows and the schema of a catalog table and return the stored rows.
+
+    Spark's own overwrite drops the table before it writes. Here the name moves only once the new
+    rows lie in a folder of their own, so a failed job leaves the old table, and `rows` may read it.
+    """
+    spark, (database, _, name) = rows.sparkSession, table.rpartition(".")
+    home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+    folder = f"{home}/{name}-{uuid.uuid4().hex}"
+    rows.write.parquet(folder)
+    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:table)", {"table": table})
+    return spark.catalog.createTable(table, folder, "parquet", rows.schema)
 
 
 def fresh_table(spark: SparkSession, name: str) -> str:

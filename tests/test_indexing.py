@@ -24,7 +24,7 @@ def chunks(spark):
 
 
 def test_the_hashing_embedder_follows_its_rule():
-    texts = ["", " a\x1fA a\u3000é ", "x\u200by"]
+    texts = ["", " a\x1fA a\u3000é ", "x\u200by ?\n"]
     expected = np.zeros((3, 7))
     for row, text in enumerate(texts):
         for word in text.split():

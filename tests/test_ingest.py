@@ -6,6 +6,7 @@ from codelore.operators.notebooks import decode_payloads, derive_source_paths, e
 from codelore.plans import ingest
 from codelore.schemas import CHUNK
 from codelore.sources.files import read_documents
+from codelore.sources.tables import replace_table
 from tests.building import frame, payload, tuples, write_workspace
 
 WORKSPACE = {
@@ -91,6 +92,13 @@ def test_an_ingest_without_chunks_still_replaces_rows_and_schema(spark, tmp_path
     assert chunks.isEmpty() and dict(chunks.dtypes) == CHUNK
 
 
+def test_a_table_outlives_a_failed_replacement_and_can_replace_itself(spark, table):
+    stored = replace_table(spark.range(3), table)
+    with pytest.raises(Exception, match="is not true"):
+        replace_table(stored.where("assert_true(id < 0) is null"), table)
+    assert tuples(replace_table(spark.table(table).where("id > 0"), table)) == [(1,), (2,)]
+
+
 def test_inputs_of_the_wrong_shape_are_refused(spark, tmp_path, table):
     entries, exports = write_workspace(spark, tmp_path, WORKSPACE)
     with pytest.raises(ValueError, match="entry_path must be string but is missing"):

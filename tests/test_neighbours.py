@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from codelore.models import HashEmbedder
 from codelore.operators import scoring
 from codelore.operators.matrices import to_matrix, to_packed, unit_rows
 from codelore.operators.neighbours import nearest
@@ -86,6 +87,21 @@ def test_long_shortlists_are_settled_without_loss(monkeypatch):
     assert run_task(queries, items, "cosine", 150) == brute_force(queries, items, "cosine")
 
 
+@pytest.mark.parametrize("metric", METRICS)
+def test_skipping_the_zeros_of_sparse_queries_changes_nothing(metric):
+    chance = np.random.default_rng(2)
+
+    def vectors(count: int, most_words: int) -> list:
+        texts = (chance.integers(300, size=chance.integers(most_words)) for _ in range(count))
+        return HashEmbedder().embed([" ".join(map(str, text)) for text in texts]).tolist()
+
+    asking = {"k": 3, "spaces": [0], "as_of": 0}
+    valid = {"space": 0, "valid_from": 0, "valid_to": 1}
+    queries = [{"query": n, "embedding": v, **asking} for n, v in enumerate(vectors(30, 6))]
+    items = [{"row_no": n, "embedding": v, **valid} for n, v in enumerate(vectors(700, 50))]
+    assert run_task(queries, items, metric, 1000) == brute_force(queries, items, metric)
+
+
 def test_a_score_on_an_exact_half_goes_away_from_zero():
     left, right = np.array([[1.0], [-1.0]]), np.full((2, 1), 1 / 128)
     assert scoring.exact_scores(left, right, "dot").tolist() == [0.007813, -0.007813]
