@@ -21,7 +21,7 @@ from codelore.sources.records import RecordLog
 
 _MAX_PATCHES = 8
 _MAX_PARTS = 32
-# Patches too large to broadcast are folded into the table once they reach this share of its rows.
+# The table itself is rewritten only once its patches hold this share of its rows.
 _MAX_PATCH_SHARE = 0.1
 
 Folder = dict[str, Any]
@@ -105,9 +105,10 @@ class StoredTable:
         patches = self._state["patches"] + self._write(patch)
         self._commit(patches=patches, properties={**self.properties, **properties})
         share = _total(patches, "rows") / max(_total(self._state["parts"], "rows"), 1)
-        if share > _MAX_PATCH_SHARE and not self._patch_keys_are_small():
+        too_many = len(patches) > _MAX_PATCHES
+        if share > _MAX_PATCH_SHARE and (too_many or not self._patch_keys_are_small()):
             self.compact()
-        elif len(patches) > _MAX_PATCHES:
+        elif too_many:
             folded = latest(self._scan_patches(), self.key, ["_patch"]).drop("_patch")
             self._commit(patches=self._write(folded))
 
