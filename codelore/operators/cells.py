@@ -4,6 +4,7 @@ Spark ML's KMeans takes no starting centres and fits one model at a time. Here o
 vectors of all embedders: each task sums its vectors per cell, and only those sums are shuffled.
 """
 
+import logging
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -23,6 +24,8 @@ from codelore.operators.matrices import rows_by_value, squared_norms, to_lists,
 from codelore.operators.skew import lookup, with_offsets
 from codelore.session import limit
 
+_log = logging.getLogger(__name__)
+
 _MAX_PASSES = 100
 _SCORES_AT_ONCE = 1 << 21
 
@@ -238,6 +241,8 @@ def _settle(
         if is_settled(done, following):
             break
         centres, done = done.means, following
+    else:
+        _log.warning("the cells have not settled after %d passes", _MAX_PASSES)
     means = measure(done.means.to_frame(vectors.sparkSession).coalesce(1))
     return lookup(assign_cells(vectors, centres), means, ["space", "cell"]), means.df
 

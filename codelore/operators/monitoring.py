@@ -35,21 +35,48 @@ def monitor_requests(log: DataFrame, lateness: timedelta = LATENESS) -> DataFram
     if log.isStreaming:
         rows = rows.withWatermark("requested_at", f"{micros(lateness)} microseconds")
     once = rows.dropDuplicates(["request_id", "requested_at"])
-    hours = once.groupBy(F.window("requested_at", "1 hour")).agg(*_figures(F.lit(True)))
+    requests, failures, latency = F.count("*"), F.count_if(has_failed()), finite("latency_ms")
+    hours = once.groupBy(F.window("requested_at", "1 hour")).agg(
+        requests.alias("requests"),
+        failures.alias("failures"),
+        (failures / requests).alias("error_rate"),
+        F.avg(latency).alias("mean_latency_ms"),
+        F.max(latency).alias("max_latency_ms"),
+    )
     return hours.select(F.col("window.start").alias("hour_start"), *hours.columns[1:])
 
 
-def with_lateness(log: DataFrame, lateness: timedelta = LATENESS) -> DataFrame:
-    """Add hour_start, and `late` for rows logged more than `lateness` after that hour's end."""
+def request_tallies(log: DataFrame, lateness: timedelta = LATENESS) -> DataFrame:
+    """Turn each log row into its share of its hour's figures, for `add_up_hours`.
+
+    A row logged more than `lateness` after the end of its hour counts only as late.
+    """
     hour_start = period_start("requested_at", HOUR)
-    late = micros_between(hour_start, "logged_at") > micros(HOUR + lateness)
-    return log.withColumns({"hour_start": hour_start, "late": late})
+    timely = micros_between(hour_start, "logged_at") <= micros(HOUR + lateness)
+    latency = F.when(timely, finite("latency_ms"))
+    return log.select(
+        hour_start.alias("hour_start"),
+        timely.cast("long").alias("requests"),
+        (timely & has_failed()).cast("long").alias("failures"),
+        latency.alias("max_latency_ms"),
+        (~timely).cast("long").alias("late_requests"),
+        latency.alias("total_latency_ms"),
+        latency.isNotNull().cast("long").alias("timed_requests"),
+    )
 
 
-def timely_figures(requests: DataFrame) -> DataFrame:
-    """Report hours as `monitor_requests` does, from distinct rows with the late ones set apart."""
-    late_requests = F.count_if("late").alias("late_requests")
-    return requests.groupBy("hour_start").agg(*_figures(~F.col("late")), late_requests)
+def add_up_hours(tallies: DataFrame) -> DataFrame:
+    """Report hours as `monitor_requests` does, from tallies or from its own earlier results."""
+    return tallies.groupBy("hour_start").agg(
+        F.sum("requests").alias("requests"),
+        F.sum("failures").alias("failures"),
+        ratio(F.sum("failures"), F.sum("requests")).alias("error_rate"),
+        ratio(F.sum("total_latency_ms"), F.sum("timed_requests")).alias("mean_latency_ms"),
+        F.max("max_latency_ms").alias("max_latency_ms"),
+        F.sum("late_requests").alias("late_requests"),
+        F.sum("total_latency_ms").alias("total_latency_ms"),
+        F.sum("timed_requests").alias("timed_requests"),
+    )
 
 
 def alert_reason(patience: timedelta = LATENESS) -> Column:
@@ -142,15 +169,3 @@ def request_records(
         .withColumn("doc_uris", F.nvl("doc_uris", F.array()))
         .fillna(0, ["approvals", "rejections"])
     )
-
-
-def _figures(counted: Column) -> list[Column]:
-    requests, failures = F.count_if(counted), F.count_if(counted & has_failed())
-    latency = F.when(counted, finite("latency_ms"))
-    return [
-        requests.alias("requests"),
-        failures.alias("failures"),
-        ratio(failures, requests).alias("error_rate"),
-        F.avg(latency).alias("mean_latency_ms"),
-        F.max(latency).alias("max_latency_ms"),
-    ]

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from codelore.operators.materialize import Measured, measure
+from codelore.operators.materialize import Measured, materialize, measure
 from codelore.operators.scoring import METRICS, best_matches
-from codelore.operators.skew import lookup
+from codelore.operators.skew import lookup, with_offsets
 from codelore.session import limit
 
 _ITEMS_PER_BATCH = 8192
@@ -57,41 +57,21 @@ def nearest(
         raise ValueError(f"the number of hits must be at least 1, not {k}")
     if not set(metrics) <= set(METRICS):
         raise ValueError(f"metrics must be among {METRICS}, not {metrics}")
-    query_side = [
-        F.col(query_key).alias("query"),
-        F.col("embedding"),
-        (F.lit(k) if isinstance(k, int) else F.col(k)).cast("long").alias("k"),
-        F.col("spaces") if by_space else F.array(F.lit(0).cast("long")).alias("spaces"),
-    ]
-    space = F.col("space") if by_space else F.lit(0)
-    item_side = [*item_key, "embedding", space.cast("long").alias("space")]
-    if by_time:
-        query_side.append(F.unix_micros("as_of").alias("as_of"))
-        item_side.append(F.nvl(F.unix_micros("valid_from"), F.lit(-_LATEST)).alias("valid_from"))
-        item_side.append(F.nvl(F.unix_micros("valid_to"), F.lit(_LATEST)).alias("valid_to"))
-
-    asking = queries.select(*query_side).where(F.col("k") > 0)
+    asking = _query_side(queries, query_key, k, by_space, by_time)
     asked = measure(asking, most=F.max("k"), width=F.avg(F.size("embedding")))
+    offered = _item_side(items, item_key, by_space, by_time)
+
     scored = T.StructType().add("k", "long").add("metric", "string").add("score", "double")
     key_fields = [items.schema[name] for name in item_key]
-    schema = T.StructType([asked.df.schema["query"], *scored, *key_fields]).toNullable()
+    schema = T.StructType([asking.schema["query"], *scored, *key_fields]).toNullable()
     kernel = partial(best_matches, item_key=list(item_key), metrics=list(metrics))
     if asked.small:
-        candidates = _search_by_broadcast(asked, items.select(*item_side), kernel, schema)
+        candidates = _search_by_broadcast(asked, offered, kernel, schema)
     else:
-        candidates = _search_by_tiles(asked, items.select(*item_side), item_key, kernel, schema)
+        candidates = _search_by_tiles(asked, offered, item_key, kernel, schema)
 
-    place = F.row_number().over(
-        Window.partitionBy("query", "metric").orderBy(F.desc("score"), *item_key)
-    )
-    # The constant bound lets Spark drop losers before the shuffle.
-    bound = min(asked.figures["most"] or 1, 2**31 - 1)
-    hits = (
-        candidates.withColumn("hit_rank", place)
-        .where((F.col("hit_rank") <= bound) & (F.col("hit_rank") <= F.col("k")))
-        .withColumn("hit_rank", F.col("hit_rank").cast("long"))
-        .select(F.col("query").alias(query_key), "metric", "hit_rank", *item_key, "score")
-    )
+    hits = _best_candidates(candidates, item_key, asked.figures["most"] or 1)
+    hits = hits.select(F.col("query").alias(query_key), "metric", "hit_rank", *item_key, "score")
     return with_item_columns(measure(hits), items, item_key, columns)
 
 
@@ -106,6 +86,42 @@ def with_item_columns(
     return lookup(hits, details, item_key).select(*hits.df.columns, *wanted)
 
 
+def _query_side(
+    queries: DataFrame, key: str, k: int | str, by_space: bool, by_time: bool
+) -> DataFrame:
+    """The queries with the columns that `scoring.best_matches` expects."""
+    columns = [
+        F.col(key).alias("query"),
+        F.col("embedding"),
+        (F.lit(k) if isinstance(k, int) else F.col(k)).cast("long").alias("k"),
+        F.col("spaces") if by_space else F.array(F.lit(0).cast("long")).alias("spaces"),
+    ]
+    if by_time:
+        columns.append(F.unix_micros("as_of").alias("as_of"))
+    return queries.select(*columns).where(F.col("k") > 0)
+
+
+def _item_side(items: DataFrame, key: Sequence[str], by_space: bool, by_time: bool) -> DataFrame:
+    """The items with the columns that `scoring.best_matches` expects."""
+    columns = [*key, "embedding", "space" if by_space else F.lit(0).cast("long").alias("space")]
+    if by_time:
+        columns.append(F.nvl(F.unix_micros("valid_from"), F.lit(-_LATEST)).alias("valid_from"))
+        columns.append(F.nvl(F.unix_micros("valid_to"), F.lit(_LATEST)).alias("valid_to"))
+    return items.select(*columns)
+
+
+def _best_candidates(candidates: DataFrame, item_key: Sequence[str], most: int) -> DataFrame:
+    """Keep each query's best k of all tasks' candidates, with hit_rank; no k exceeds `most`."""
+    search, order, rank = ["query", "metric"], [F.desc("score"), *item_key], F.col("hit_rank")
+    if most > limit(candidates.sparkSession, "hotKeyRows"):
+        counted = with_offsets(materialize(candidates), {"hit_rank": F.lit(1)}, order, search)
+        return counted.withColumn("hit_rank", rank + 1).where(rank <= F.col("k"))
+    place = F.row_number().over(Window.partitionBy(*search).orderBy(*order))
+    # The constant bound lets Spark drop losers before the shuffle.
+    best = candidates.withColumn("hit_rank", place).where((rank <= most) & (rank <= F.col("k")))
+    return best.withColumn("hit_rank", rank.cast("long"))
+
+
 def _search_by_broadcast(
     asked: Measured, items: DataFrame, kernel: Kernel, schema: T.StructType
 ) -> DataFrame:

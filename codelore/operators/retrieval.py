@@ -13,7 +13,7 @@ from codelore.models import Embedder
 from codelore.operators.approximate import CellIndex, Goal, retrieve_approx
 from codelore.operators.changes import visible_periods
 from codelore.operators.index import VectorIndex, embed_text, space_of
-from codelore.operators.materialize import materialize, measure
+from codelore.operators.materialize import gauge, materialize
 from codelore.operators.neighbours import nearest, with_item_columns
 from codelore.operators.skew import lookup
 from codelore.schemas import CHUNK_COLUMNS
@@ -117,7 +117,7 @@ def approximate_retriever(
         embedded = embed_text(questions, "question", index.embedder).withColumn("space", space)
         hits = retrieve_approx(embedded, cells, "text_key", k, goal, weight="askers")
         roles = [index.text, index.uri]
-        hits = with_item_columns(measure(hits), index.rows, index.key, roles)
+        hits = with_item_columns(gauge(hits), index.rows, index.key, roles)
         return as_passages(hits, index.key[0], *roles)
 
     return search

@@ -4,6 +4,7 @@ Adaptive execution splits a skewed join only if both sides come straight from a
 never splits a window. These operators count the keys first and use the plain form when none is hot.
 """
 
+import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +17,8 @@ from codelore.session import limit
 _MAX_HOT_KEYS = 1000
 # Keys are counted on a share of the rows, in which a barely hot key shows this often.
 _SIGHTINGS = 200
+# Pieces land in tasks by hash, so it takes several per task to even them out.
+_PIECES_PER_TASK = 4
 _MIN_SPREAD_BYTES_PER_TASK = 96 << 10
 _MAX_SPREAD_BYTES_PER_TASK = 32 << 20
 
@@ -44,19 +47,26 @@ def spread(df: DataFrame, *key: str) -> DataFrame:
     return df.repartition(tasks, *(key or df.columns[:1]))
 
 
-def hot_key_test(df: DataFrame, keys: Sequence[str]) -> Column | None:
-    """Return a condition that holds for the hot keys of `df`, or None if it has none.
+def hot_key_splits(df: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Return into how many pieces to split a row's key, or None if `df` has no hot key.
 
     The answer only picks a plan and never changes a result, so estimated counts are enough.
     """
-    if _input_bytes(df) < limit(df.sparkSession, "skewCheckBytes"):
+    spark = df.sparkSession
+    if _input_bytes(df) < limit(spark, "skewCheckBytes"):
         return None
-    most = limit(df.sparkSession, "hotKeyRows")
+    most = limit(spark, "hotKeyRows")
     share = _SIGHTINGS / max(most, _SIGHTINGS)
     fingerprint = F.xxhash64(*(F.col(key).cast("string") for key in keys))
     counts = df.select(*keys).sample(share, seed=0).groupBy(fingerprint.alias("key")).count()
     hot = counts.where(F.col("count") > share * most).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
-    return fingerprint.isin([row.key for row in hot]) if hot else None
+    if not hot:
+        return None
+    ceiling = _PIECES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pieces = [min(math.ceil(_PIECES_PER_TASK * seen / (share * most)), ceiling) for _, seen in hot]
+    hot_keys = [key for key, _ in hot]
+    by_key = F.map_from_arrays(F.lit(hot_keys).cast("array<long>"), F.lit(pieces))
+    return F.when(fingerprint.isin(hot_keys), by_key[fingerprint]).otherwise(1)
 
 
 def lookup(
@@ -80,13 +90,11 @@ def lookup(
         return rows.join(F.broadcast(table), list(keys), how)
     if few_rows:
         return F.broadcast(rows).join(table, list(keys))
-    is_hot = hot_key_test(rows if keys_like is None else keys_like, keys)
-    if is_hot is None:
+    splits = hot_key_splits(rows if keys_like is None else keys_like, keys)
+    if splits is None:
         return rows.join(table, list(keys), how)
-    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = F.when(is_hot, salts).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), spread))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), splits))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), splits - 1)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -134,11 +142,11 @@ def with_preceding(
     if not group:
         return _preceding_by_ranges(valued, aggregate, list(values), order, group)
     plain = _over_earlier(aggregate, values, order, group)
-    is_hot = hot_key_test(df if keys_like is None else keys_like, group)
-    if is_hot is None:
+    splits = hot_key_splits(df if keys_like is None else keys_like, group)
+    if splits is None:
         return valued.withColumns(plain)
-    split = _preceding_by_ranges(valued.where(is_hot), aggregate, list(values), order, group)
-    return valued.where(~is_hot).withColumns(plain).unionByName(split)
+    hot = _preceding_by_ranges(valued.where(splits > 1), aggregate, list(values), order, group)
+    return valued.where(splits == 1).withColumns(plain).unionByName(hot)
 
 
 def with_offsets(

@@ -94,19 +94,21 @@ def active_users(requests: DataFrame) -> DataFrame:
     return days.select("day", *estimates)
 
 
-def chat_sessions(requests: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Group each known user's distinct requests into sessions; a pause of `gap` starts a new one.
-
-    No session can end inside a time slot of that length, so requests are first summed per slot.
-    Even the busiest user then has only one row per slot in the window.
-    """
-    slot = period_start("received_at", gap)
-    slotted = requests.dropna(subset=["user_id"]).withColumn("slot", slot)
-    activity = slotted.groupBy("user_id", "slot", "conversation_id").agg(
+def slot_activity(requests: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """Sum known users' distinct requests per time slot of the length `gap` and conversation."""
+    slot = period_start("received_at", gap).alias("slot")
+    return requests.dropna(subset=["user_id"]).groupBy("user_id", slot, "conversation_id").agg(
         F.min("received_at").alias("first_at"),
         F.max("received_at").alias("last_at"),
         F.count("*").alias("requests"),
     )
+
+
+def chat_sessions(activity: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """Group one or more results of `slot_activity` into sessions, which a pause of `gap` ends.
+
+    No session can end inside a slot, so even the busiest user has one row per slot in the window.
+    """
     in_time = Window.partitionBy("user_id").orderBy("slot")
     goes_on = micros_between(F.lag("last_at").over(in_time), "first_at") < micros(gap)
     starts = (
@@ -115,8 +117,7 @@ def chat_sessions(requests: DataFrame, gap: timedelta = SESSION_GAP) -> DataFram
         .withColumn("opened_at", F.when(goes_on, None).otherwise(F.col("first_at")))
         .select("user_id", "slot", F.max("opened_at").over(in_time).alias("session_start"))
     )
-    placed = lookup(activity, starts, ["user_id", "slot"], keys_like=slotted)
-    return placed.groupBy("user_id", "session_start").agg(
+    return lookup(activity, starts, ["user_id", "slot"]).groupBy("user_id", "session_start").agg(
         F.max("last_at").alias("session_end"),
         F.sum("requests").alias("requests"),
         F.count_distinct("conversation_id").alias("conversations"),

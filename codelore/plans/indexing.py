@@ -7,12 +7,13 @@ set it and its vector_source: "kept" since the build, "reused" from a row with t
 
 from collections.abc import Sequence
 from functools import partial
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codelore.functions.text import text_hash
-from codelore.models import Embedder
+from codelore.models import Embedder, HostedEmbedder
 from codelore.operators.changes import is_delete, latest_changes
 from codelore.operators.index import VECTOR_COLUMNS, VectorIndex, build_index, embed_text
 from codelore.operators.materialize import materialize, measure
@@ -38,11 +39,12 @@ def create_index(
 ) -> VectorIndex:
     """Embed `chunks`, make them the index at `location` and return it reopened.
 
-    With `resumable`, which suits hosted models, each distinct text is embedded once and saved as
-    the build goes, and a later build at this location pays only for texts that are still missing.
+    With `resumable`, as always with a hosted embedder, each distinct text is embedded once and
+    saved as the build goes, and a later build at this location pays only for the missing texts.
     `feed_version` is the last commit of a change feed that `chunks` already reflects.
     """
-    saved = f"{location.rstrip('/')}/saved-vectors/{embedder.embedder_id.encode().hex()}"
+    saved = f"{location.rstrip('/')}/saved-vectors/{quote(embedder.embedder_id, safe='')}"
+    resumable = resumable or isinstance(embedder, HostedEmbedder)
     embed = partial(embed_resumably, location=saved) if resumable else embed_text
     rows = build_index(chunks, embedder, key, text, columns, embed)
     bookkeeping = {

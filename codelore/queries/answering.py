@@ -65,7 +65,7 @@ def answer_with_hosted_model(
     folder = folder or fresh_folder(spark, "hosted-answers")
     embedder, model = configured_embedder(spark), configured_chat_model(spark)
     index, requests = f"{folder}/index", _requests(spark, data_dir)
-    create_index(deployed_chunks(spark, data_dir), index, embedder, resumable=embedder != EMBEDDER)
+    create_index(deployed_chunks(spark, data_dir), index, embedder)
     answers = answering.answer_requests(
         requests, index, embedder, model, f"{folder}/answers", resumable=True
     )

@@ -17,7 +17,7 @@ LIMITS = {
     # The vectors of one side of a search that a task holds at once.
     "tileBytes": 64 << 20,
     # The most bytes of cell centres, which every task needs while vectors are put into cells.
-    "centreBytes": 512 << 20,
+    "centreBytes": 256 << 20,
     # The rows sent to a model between two saves of its results.
     "modelRowsPerSave": 1_000_000,
 }

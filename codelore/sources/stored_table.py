@@ -69,7 +69,10 @@ class StoredTable:
         return rows.join(held, self.key, "left_anti")
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), **properties) -> DataFrame:
-        """Make `rows` and `properties` the table's whole content, and return the stored rows."""
+        """Make `rows` and `properties` the table's whole content, and return the stored rows.
+
+        With `partition_by`, each value gets a subfolder. Such a table is only ever replaced.
+        """
         part = self._write(rows, partition_by)
         self._commit(schema=rows.schema.jsonValue(), parts=part, patches=[], properties=properties)
         return self.read()
@@ -167,7 +170,7 @@ class StoredTable:
         writer = rows.observe(observation, *figures).write.partitionBy(*partition_by)
         writer.parquet(self._paths([folder])[0])
         folder.update(observation.get)
-        return [folder] if folder.get("rows") else []
+        return [folder] if folder["rows"] else []
 
     def _commit(self, **changes) -> None:
         state = {**self._state, **changes, "key": self.key}

@@ -5,30 +5,38 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from codelore.functions.times import micros, micros_between
+from codelore.functions.times import micros
 from codelore.operators.feedback import RATING_KEY, rating_histories
-from codelore.operators.materialize import materialize, measure
+from codelore.operators.materialize import gauge, measure
 from codelore.operators.monitoring import (
     LATENESS,
+    add_up_hours,
     alert_reason,
     monitor_requests,
-    timely_figures,
-    with_lateness,
+    request_tallies,
 )
-from codelore.operators.skew import lookup
+from codelore.operators.skew import key_filter
 from codelore.operators.traces import summarize_traces
-from codelore.operators.usage import SESSION_GAP, chat_sessions
+from codelore.operators.usage import SESSION_GAP, chat_sessions, slot_activity
 from codelore.sources.stored_table import StoredTable
-from codelore.streaming.runner import keep_summaries, record_events, run_batches
+from codelore.streaming.runner import keep_summaries, run_batches, uncounted_events
 
 
 def monitor_request_stream(
     log: DataFrame, location: str, checkpoint: str, lateness: timedelta = LATENESS
 ) -> DataFrame:
     """Keep the figures of every hour, open ones included, and count late log rows apart."""
-    facts = with_lateness(log, lateness)
-    facts = facts.select("request_id", "hour_start", "late", "status_code", "latency_ms")
-    return keep_summaries(facts, ["hour_start"], timely_figures, location, checkpoint)
+
+    def merge(batch: DataFrame) -> None:
+        hours = StoredTable(batch.sparkSession, location, ["hour_start"])
+        uncounted, progress = uncounted_events(batch, "request_id", hours)
+        tallies = request_tallies(uncounted, lateness)
+        if hours.exists:
+            tallies = tallies.union(hours.read().select(*tallies.columns))
+        hours.replace(add_up_hours(tallies), **progress)
+
+    run_batches(log.drop("user_id", "chain_version", "reply"), checkpoint, merge)
+    return StoredTable(log.sparkSession, location).read().drop("total_latency_ms", "timed_requests")
 
 
 def closed_hours_stream(
@@ -93,21 +101,29 @@ def chat_session_stream(
 
     def merge(batch: DataFrame) -> None:
         sessions = StoredTable(batch.sparkSession, location, ["user_id", "session_start"])
-        events = record_events(batch, location).read()
-        if not sessions.exists:
-            sessions.replace(chat_sessions(events.distinct(), gap))
-            return
-        # Sessions that ended a whole gap before a user's earliest new request cannot change.
-        news = measure(batch.groupBy("user_id").agg(F.min("received_at").alias("since")))
-        reopened = lookup(sessions.read(), news, ["user_id"])
-        reopened = reopened.where(micros_between("session_end", "since") < micros(gap))
-        reopened = materialize(reopened.select(*sessions.key))
-        starts = news.df.union(reopened).groupBy("user_id").agg(F.min("since").alias("since"))
-        starts = measure(starts, earliest=F.min(F.unix_micros("since")))
-        earliest = F.timestamp_micros(F.lit(starts.figures["earliest"] or 0))
-        recent = lookup(events.where(F.col("received_at") >= earliest), starts, ["user_id"])
-        recent = recent.where(F.col("received_at") >= F.col("since")).distinct()
-        sessions.upsert(chat_sessions(recent, gap), remove=reopened)
+        activity = StoredTable(batch.sparkSession, f"{sessions.location}/activity")
+        uncounted, progress = uncounted_events(batch, "request_id", activity)
+        activity.append(slot_activity(uncounted, gap), **progress)
+        if sessions.exists:
+            _rebuild_sessions(sessions, activity.read(), batch, gap)
+        else:
+            sessions.replace(chat_sessions(activity.read(), gap))
 
     run_batches(requests.dropna(subset=["user_id"]).drop("body"), checkpoint, merge)
     return StoredTable(requests.sparkSession, location).read()
+
+
+def _rebuild_sessions(
+    sessions: StoredTable, activity: DataFrame, batch: DataFrame, gap: timedelta
+) -> None:
+    """Replace those sessions of the batch's users that its earliest request could still join."""
+    news = gauge(batch.select("user_id", "received_at"), first=F.min(F.unix_micros("received_at")))
+    if not news.rows:
+        return
+    of_users, first = key_filter(news.select("user_id")), news.figures["first"]
+    within_reach = F.col("session_end") > F.timestamp_micros(F.lit(first - micros(gap)))
+    reopened = of_users(sessions.read().where(within_reach)).select(*sessions.key)
+    reopened = measure(reopened, first=F.least(F.min(F.unix_micros("session_start")), F.lit(first)))
+    since = F.timestamp_micros(F.lit(reopened.figures["first"]))
+    rebuilt = chat_sessions(of_users(activity.where(F.col("last_at") >= since)), gap)
+    sessions.upsert(rebuilt.where(within_reach), remove=reopened.df)

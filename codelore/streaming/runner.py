@@ -4,6 +4,7 @@ import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from codelore.schemas import TABLES, ddl
 from codelore.session import fresh_folder
@@ -39,16 +40,6 @@ def run_batches(stream: DataFrame, checkpoint: str, merge: Callable[[DataFrame],
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def record_events(batch: DataFrame, location: str) -> StoredTable:
-    """Add a batch to the events that are kept beside the table at `location`.
-
-    They are kept as they come, so readers must drop redelivered and replayed copies.
-    """
-    events = StoredTable(batch.sparkSession, f"{location.rstrip('/')}/events")
-    events.append(batch)
-    return events
-
-
 def keep_summaries(
     events: DataFrame,
     group: Sequence[str],
@@ -58,12 +49,29 @@ def keep_summaries(
 ) -> DataFrame:
     """Keep one summary per `group` of a stream's distinct events, and return the stored table.
 
-    Each batch is recorded, and the groups that it touches are summarized anew.
+    Each batch is recorded as it comes, copies included, and the groups that it touches are
+    summarized anew. This suits small groups; for large ones add up `uncounted_events`.
     """
 
     def merge(batch: DataFrame) -> None:
-        touched = record_events(batch, location).rows_for(batch.select(*group))
-        StoredTable(batch.sparkSession, location, group).upsert(summarize(touched.distinct()))
+        summaries = StoredTable(batch.sparkSession, location, group)
+        recorded = StoredTable(batch.sparkSession, f"{summaries.location}/events")
+        recorded.append(batch)
+        touched = recorded.rows_for(batch.select(*group)) if summaries.exists else recorded.read()
+        summaries.upsert(summarize(touched.distinct()))
 
     run_batches(events, checkpoint, merge)
     return StoredTable(events.sparkSession, location).read()
+
+
+def uncounted_events(batch: DataFrame, key: str, totals: StoredTable) -> tuple[DataFrame, dict]:
+    """Record a batch's unseen events; return those that `totals` lacks, and a progress mark.
+
+    Store the mark as properties of `totals` in the write that adds the events. Each event is then
+    counted exactly once, wherever a run stops.
+    """
+    recorded = StoredTable(batch.sparkSession, f"{totals.location}/events", [key])
+    unseen = recorded.absent(batch).dropDuplicates([key])
+    recorded.append(unseen.withColumn("load", F.lit(recorded.version + 1)))
+    uncounted = recorded.read().where(F.col("load") > totals.properties.get("last_load", 0))
+    return uncounted.drop("load"), {"last_load": recorded.version}

@@ -114,6 +114,14 @@ def test_a_stopped_build_goes_on_with_the_missing_texts(spark, location, configu
     assert_same_rows(index.rows.drop(*SYNC_COLUMNS), build_index(chunks, EMBEDDER))
 
 
+def test_an_embedders_name_may_hold_any_characters(spark, chunks, location):
+    embedder = CountingEmbedder(spark)
+    embedder.embedder_id = "team/model:v2 [large]"
+    for _ in range(2):
+        assert create_index(chunks, location, embedder, resumable=True).rows.count() == 3
+    assert embedder.texts.value == 3
+
+
 def test_changes_turn_one_state_into_the_other(spark, chunks):
     new = frame(spark, "code_chunks", [chunk(1, "beta"), chunk(2, "gamma", "moved"), chunk(3, "")])
     changes = chunk_changes(chunks, new, 4)

@@ -57,13 +57,18 @@ def test_a_look_up_of_recent_keys_can_skip_older_files(spark, folder, location):
     assert "GreaterThanOrEqual(id,90)" in plan(recent)
 
 
-def test_a_search_forms_no_pairs_and_drops_losers_early(spark, folder, checkpointed, any_size):
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_a_search_forms_no_pairs_and_drops_losers_early(
+    spark, folder, checkpointed, configure, broadcast_bytes
+):
+    configure({"broadcastBytes": broadcast_bytes})
     search.retrieve_by_vector(spark, folder)
     steps = "\n".join(checkpointed)
     assert "row_number(), 3, Partial" in steps
     assert "CartesianProduct" not in steps and "NestedLoop" not in steps
 
 
-def test_nothing_large_is_broadcast(spark, folder, checkpointed, as_if_large):
+def test_nothing_large_is_broadcast(spark, folder, checkpointed, configure):
+    configure({"broadcastBytes": 0, "spark.sql.autoBroadcastJoinThreshold": -1})
     steps = "\n".join([plan(search.retrieve_passages(spark, folder)), *checkpointed])
     assert "FlatMapCoGroupsInArrow" in steps and "Broadcast" not in steps

@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from codelore.operators.materialize import gauge, measure
-from codelore.operators.skew import hot_key_test, key_filter, lookup, with_preceding
+from codelore.operators.skew import hot_key_splits, key_filter, lookup, with_preceding
 from tests.building import at, frame, tuples
 from tests.comparing import assert_same_rows
 
@@ -19,11 +19,9 @@ def rows(spark):
 
 
 def test_only_crowded_keys_are_hot(rows, as_if_large):
-    assert tuples(rows.where(hot_key_test(rows, ["key"])).select("key").distinct()) == [
-        (None,),
-        ("hot",),
-    ]
-    assert hot_key_test(rows, ["n"]) is None
+    hot = rows.where(hot_key_splits(rows, ["key"]) > 1)
+    assert tuples(hot.select("key").distinct()) == [(None,), ("hot",)]
+    assert hot_key_splits(rows, ["n"]) is None
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

@@ -1,9 +1,13 @@
 """Streams across restarts, replays and late rows. All chat turns and ratings are made up."""
 
+import random
+from datetime import timedelta
+
 import pyarrow.parquet as pq
 import pytest
 
 from codelore.models import HashEmbedder
+from codelore.operators.usage import chat_sessions, slot_activity
 from codelore.plans.indexing import create_index, sync_index
 from codelore.sources.stored_table import StoredTable
 from codelore.streaming import answers, knowledge, operations
@@ -114,7 +118,7 @@ def test_a_crash_inside_a_batch_counts_nothing_twice(deliver, places, monkeypatc
     operations.monitor_request_stream(deliver("serving_log", logged(1, 0)), *places)
     log = deliver("serving_log", logged(1, 0), logged(2, 59, 11, 500), logged(3, 59, 11.01))
     with monkeypatch.context() as patched:
-        patched.setattr(operations, "timely_figures", lambda _: 1 / 0)
+        patched.setattr(operations, "add_up_hours", lambda _: 1 / 0)
         with pytest.raises(Exception, match="division by zero"):
             operations.monitor_request_stream(log, *places)
     hours = operations.monitor_request_stream(log, *places)
@@ -155,6 +159,16 @@ def test_a_late_root_completes_its_trace(deliver, places, any_size):
     assert tuples(traces, "step_names", "complete") == [(["chain", "retry"], True)]
 
 
+def test_sessions_do_not_depend_on_the_order_of_arrival(spark, deliver, places):
+    chance = random.Random(3)
+    rows = [(n, chance.choice([None, 1, 2]), n % 3, at(chance.randrange(900))) for n in range(90)]
+    delayed = sorted(rows, key=lambda row: row[3] + timedelta(minutes=chance.randrange(200)))
+    for start in range(0, 90, 23):
+        requests = deliver("chat_requests", *delayed[start : start + 25])
+        sessions = operations.chat_session_stream(requests, *places)
+    assert_same_rows(sessions, chat_sessions(slot_activity(frame(spark, "chat_requests", rows))))
+
+
 def test_a_late_request_unites_two_sessions(deliver, places, replayed, any_size):
     def requests(*minutes):
         return deliver("chat_requests", *((n, n % 2, 1, at(n)) for n in minutes))
