@@ -19,9 +19,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codelore.functions.vectors import cosine, is_zero, squared_distance
-from codelore.operators.materialize import gauge, materialize, measure
+from codelore.operators.materialize import materialize, measure
 from codelore.operators.matrices import rows_by_value, squared_norms, to_lists, to_matrix, unit_rows
-from codelore.operators.skew import lookup, with_offsets
+from codelore.operators.running import table_offsets
+from codelore.operators.skew import lookup
 from codelore.session import limit
 
 _log = logging.getLogger(__name__)
@@ -171,11 +172,10 @@ def evenly_spaced_vectors(vectors: DataFrame, key: str, width: int) -> DataFrame
 
     c grows where that many centres would exceed the centreBytes limit.
     """
-    keys = gauge(vectors.select(key))
+    keys = table_offsets(vectors.select(key), {"place": F.lit(1)}, [key])
     most = max_cells(vectors.sparkSession, width)
     step = max(math.isqrt(max(keys.rows, 1) - 1) + 1, math.ceil(keys.rows / most))
-    placed = with_offsets(keys.df, {"place": F.lit(1)}, [key])
-    chosen = placed.where(F.col("place") % step == 0).select(key)
+    chosen = keys.df.where(F.col("place") % step == 0).select(key)
     return vectors.join(F.broadcast(chosen), key, "left_semi")
 
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from codelore.functions.text import text_hash, word_count
 from codelore.operators.materialize import materialize
-from codelore.operators.skew import latest, lookup, with_offsets, with_preceding
+from codelore.operators.running import table_offsets, with_offsets, with_preceding
+from codelore.operators.skew import latest, lookup
 
 _CHANGE_KEY = ["row_no", "commit_version"]
 
@@ -110,7 +111,7 @@ def embedding_work(chunks: DataFrame, feed: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("new_texts"), F.sum("words").alias("new_words"))
     )
     commits = volume.join(novelty, "commit_version", "left").fillna(0)
-    summed = with_offsets(commits, {"total_new_words": F.col("new_words")}, ["commit_version"])
+    summed = table_offsets(commits, {"total_new_words": F.col("new_words")}, ["commit_version"]).df
     return summed.withColumn("total_new_words", F.col("total_new_words") + F.col("new_words"))
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from codelore.functions.text import word_count, word_groups, words
 from codelore.functions.values import evaluated_once
-from codelore.operators.materialize import materialize, measure
-from codelore.operators.skew import lookup, with_offsets
+from codelore.operators.materialize import materialize
+from codelore.operators.running import table_offsets, with_offsets
+from codelore.operators.skew import lookup
 from codelore.schemas import CHUNK_COLUMNS
 
 MAX_WORDS = 100
@@ -63,13 +64,13 @@ def number_documents(
     """
     lengths = {"file_no": F.lit(1), **lengths}
     keys = documents.select(*order, *(length.alias(name) for name, length in lengths.items()))
-    numbers = with_offsets(keys, {name: F.col(name) for name in lengths}, order)
-    return lookup(documents.drop(*lengths), measure(numbers), order)
+    numbers = table_offsets(keys, {name: F.col(name) for name in lengths}, order)
+    return lookup(documents.drop(*lengths), numbers, order)
 
 
 def number_chunks(chunks: DataFrame, order: Sequence[str] = ("file_no", "chunk_no")) -> DataFrame:
     """Add row_no, which counts all chunks from 0 without gaps by `order`."""
-    return with_offsets(chunks, {"row_no": F.lit(1)}, order)
+    return table_offsets(chunks, {"row_no": F.lit(1)}, order).df
 
 
 def place_documents(cut: DataFrame) -> DataFrame:
@@ -95,8 +96,8 @@ def renumber_chunks(chunks: DataFrame) -> DataFrame:
     keys = materialize(chunks.select(F.col("row_no").alias("old_row_no"), "file_path", "chunk_no"))
     numbered = number_chunks(keys, ["file_path", "chunk_no", "old_row_no"])
     paths = keys.select("file_path").distinct()
-    documents = with_offsets(paths, {"file_no": F.lit(1)}, ["file_path"])
-    mapped = lookup(numbered, measure(documents), ["file_path"])
+    documents = table_offsets(paths, {"file_no": F.lit(1)}, ["file_path"])
+    mapped = lookup(numbered, documents, ["file_path"])
     return mapped.select("old_row_no", "row_no", "file_no", "file_path", "chunk_no")
 
 

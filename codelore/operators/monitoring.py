@@ -10,7 +10,8 @@ from codelore.functions.values import finite, ratio
 from codelore.operators.chain import parse_answer, validate_requests
 from codelore.operators.feedback import approval_rate, summarize_feedback
 from codelore.operators.materialize import materialize
-from codelore.operators.skew import lookup, spread, with_offsets
+from codelore.operators.running import with_offsets
+from codelore.operators.skew import lookup, spread
 
 LATENESS = timedelta(minutes=10)
 

@@ -16,8 +16,9 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from codelore.operators.materialize import Measured, materialize, measure
+from codelore.operators.running import with_offsets
 from codelore.operators.scoring import METRICS, best_matches
-from codelore.operators.skew import lookup, with_offsets
+from codelore.operators.skew import lookup
 from codelore.session import limit
 
 _ITEMS_PER_BATCH = 8192

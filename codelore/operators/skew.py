@@ -1,16 +1,16 @@
-"""Joins and windows that stay parallel when one key holds a large share of the rows.
+"""Joins and per-key choices that stay parallel when one key holds a large share of the rows.
 
-Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and it
-never splits a window. These operators count the keys first and use the plain form when none is hot.
+Adaptive execution splits a skewed join only if both sides come straight from a shuffle. These
+operators look for hot keys first, and use the plain form when there is none.
 """
 
 import math
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from codelore.operators.materialize import Measured, gauge, materialize, measure
+from codelore.operators.materialize import Measured, gauge, measure
 from codelore.session import limit
 
 # A key outside the most frequent thousand holds less than a thousandth of the rows.
@@ -22,16 +22,6 @@ _PIECES_PER_TASK = 4
 _MIN_SPREAD_BYTES_PER_TASK = 96 << 10
 _MAX_SPREAD_BYTES_PER_TASK = 32 << 20
 
-Order = Sequence[Column | str]
-
-
-def _add(left: Column, right: Column) -> Column:
-    return F.coalesce(left + right, left, right)
-
-
-# Each aggregate with the function that combines two of its partial results, skipping nulls.
-_AGGREGATES = {"sum": (F.sum, _add), "min": (F.min, F.least), "max": (F.max, F.greatest)}
-
 
 def spread(df: DataFrame, *key: str) -> DataFrame:
     """Deal a small table out to all cores ahead of work that costs much more than reading it.
@@ -125,70 +115,6 @@ def latest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFram
     return df.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
-def with_preceding(
-    df: DataFrame,
-    aggregate: str,
-    values: Mapping[str, Column],
-    order: Order,
-    group: Sequence[str] = (),
-    keys_like: DataFrame | None = None,
-) -> DataFrame:
-    """Add the "sum", "min" or "max" of each named value over the earlier rows of the row's group.
-
-    It is null for a group's first row. Rows that tie in `order` come in any order. Without `group`
-    the whole table is one group. `keys_like` is as in `lookup`.
-    """
-    valued = df.withColumns(dict(values))
-    if not group:
-        return _preceding_by_ranges(valued, aggregate, list(values), order, group)
-    plain = _over_earlier(aggregate, values, order, group)
-    splits = hot_key_splits(df if keys_like is None else keys_like, group)
-    if splits is None:
-        return valued.withColumns(plain)
-    hot = _preceding_by_ranges(valued.where(splits > 1), aggregate, list(values), order, group)
-    return valued.where(splits == 1).withColumns(plain).unionByName(hot)
-
-
-def with_offsets(
-    df: DataFrame,
-    lengths: Mapping[str, Column],
-    order: Order,
-    group: Sequence[str] = (),
-    keys_like: DataFrame | None = None,
-) -> DataFrame:
-    """Add each named length's sum over the group's earlier rows; a length of 1 numbers from 0."""
-    return with_preceding(df, "sum", lengths, order, group, keys_like).fillna(0, list(lengths))
-
-
-def _over_earlier(
-    aggregate: str, names: Iterable[str], order: Order, group: Sequence[str]
-) -> dict[str, Column]:
-    earlier = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return {name: _AGGREGATES[aggregate][0](name).over(earlier) for name in names}
-
-
-def _preceding_by_ranges(
-    df: DataFrame, aggregate: str, names: list[str], order: Order, group: Sequence[str]
-) -> DataFrame:
-    """Run the window inside ranges of the sort order, and carry totals from range to range."""
-    total, combine = _AGGREGATES[aggregate]
-    piece = ["_range", *group]
-    # Range bounds are sampled anew on each evaluation, so both uses must read one stored result.
-    ranged = df.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
-    ranged = materialize(ranged)
-    totals = ranged.groupBy(*piece).agg(*(total(name).alias(name) for name in names))
-    carries = totals.withColumns(_over_earlier(aggregate, names, ["_range"], group))
-    # Only a range's first group can have begun earlier: at most one row per partition remains.
-    carries = carries.dropna(how="all", subset=names).select(F.struct("*").alias("_carry"))
-    inside = ranged.withColumns(_over_earlier(aggregate, names, order, piece))
-    same_piece = [F.col(key).eqNullSafe(F.col("_carry")[key]) for key in piece]
-    return (
-        inside.join(F.broadcast(carries), same_piece, "left")
-        .withColumns({name: combine(F.col(name), F.col("_carry")[name]) for name in names})
-        .drop("_range", "_carry")
-    )
-
-
 def _input_bytes(df: DataFrame) -> int:
     """The size that Spark knows for the files and checkpoints behind `df`."""
     leaves = df._jdf.queryExecution().analyzed().collectLeaves()

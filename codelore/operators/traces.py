@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from codelore.functions.times import micros_between, utc_day
 from codelore.operators.materialize import Measured, measure
-from codelore.operators.skew import lookup, with_preceding
+from codelore.operators.running import with_preceding
+from codelore.operators.skew import lookup
 
 _SPAN_KEY = ["request_id", "span_id"]
 _PARENT_KEY = ["request_id", "parent_span_id"]

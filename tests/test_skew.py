@@ -5,7 +5,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from codelore.operators.materialize import gauge, measure
-from codelore.operators.skew import hot_key_splits, key_filter, lookup, with_preceding
+from codelore.operators.running import table_offsets, with_preceding
+from codelore.operators.skew import hot_key_splits, key_filter, lookup
 from tests.building import at, frame, tuples
 from tests.comparing import assert_same_rows
 
@@ -37,9 +38,8 @@ def test_a_hot_key_is_joined_in_several_tasks(spark, rows, as_if_large):
 
 
 @pytest.mark.parametrize("aggregate", ["sum", "min", "max"])
-@pytest.mark.parametrize("group", [[], ["key"]])
-def test_split_running_aggregates_equal_a_plain_window(rows, as_if_large, aggregate, group):
-    order = [F.desc("n")]
+def test_split_running_aggregates_equal_a_plain_window(rows, as_if_large, aggregate):
+    group, order = ["key"], [F.desc("n")]
     earlier = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     assert_same_rows(
         with_preceding(rows, aggregate, {"total": F.col("value")}, order, group),
@@ -47,6 +47,15 @@ def test_split_running_aggregates_equal_a_plain_window(rows, as_if_large, aggreg
     )
 
 
+@pytest.mark.parametrize("count", [0, 1, 300])
+def test_table_offsets_equal_a_window_over_the_whole_table(rows, any_size, count):
+    some, order = rows.where(F.col("n") < count), ["key", F.desc("n")]
+    lengths = {"number": F.lit(1), "start": F.zeroifnull("value") * 2**33}
+    earlier = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    sums = {name: F.zeroifnull(F.sum(length).over(earlier)) for name, length in lengths.items()}
+    assert_same_rows(table_offsets(some, lengths, order).df, some.withColumns(sums))
+
+
 def test_a_key_filter_keeps_exactly_the_wanted_rows(spark, any_size):
     rows = frame(spark, "time timestamp, n int", [(at(n % 5), n) for n in range(10)])
     wanted = frame(spark, "time timestamp", [(at(1),), (at(3),), (at(3),)])
