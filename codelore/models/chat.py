@@ -20,7 +20,8 @@ class Prompt(NamedTuple):
 class ChatModel(Protocol):
     """Any picklable object with these members. Set up heavy state on the first call.
 
-    An optional attribute `concurrency` lets each task make that many calls at once.
+    A slow model should also have the attribute `concurrency`. Its prompts are then dealt out to all
+    cores, and each core makes that many calls at once.
     """
 
     model_id: str

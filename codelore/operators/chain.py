@@ -90,8 +90,9 @@ def last_turns(conversations: DataFrame) -> DataFrame:
 
 def with_served_passages(requests: DataFrame, served: DataFrame, chunks: DataFrame) -> DataFrame:
     """Add the `passages` that the log shows for each request_id, leaving out unknown keys."""
-    hits = served.select("request_id", "hit_rank", "row_no", "score")
-    hits = lookup(hits, chunks.select("row_no", "chunk_text", "file_path"), ["row_no"])
+    hits = served.select("request_id", "hit_rank", "row_no", "score").distinct()
+    texts = chunks.select("row_no", "chunk_text", "file_path")
+    hits = lookup(hits, texts, ["row_no"], keys_like=served)
     return gather_passages(requests, as_passages(hits), "request_id")
 
 
@@ -141,6 +142,10 @@ def generate(
     Rows without messages get neither. The model is asked again whenever the result is computed
     again, so store it before reusing it.
     """
+    concurrency = getattr(model, "concurrency", None)
+    if concurrency:
+        # Spark sizes tasks by bytes, and would leave hours of slow calls to a single one.
+        prompts = prompts.repartition(prompts.sparkSession.sparkContext.defaultParallelism)
 
     def ask(roles: list[str] | None, contents: list[str], passages: list[str]) -> dict[str, str]:
         if roles is None:
@@ -156,9 +161,8 @@ def generate(
     @F.arrow_udf("struct<content: string, error: string>")
     def chat(roles: pa.Array, contents: pa.Array, passages: pa.Array) -> pa.Array:
         columns = roles.to_pylist(), contents.to_pylist(), passages.to_pylist()
-        concurrency = getattr(model, "concurrency", 1)
         with ThreadPoolExecutor(concurrency) as pool:
-            outcomes = list((pool.map if concurrency > 1 else map)(ask, *columns))
+            outcomes = list((pool.map if concurrency else map)(ask, *columns))
         return pa.array(outcomes, pa.struct({"content": pa.string(), "error": pa.string()}))
 
     quoted = F.col("passages.text") if "passages" in prompts.columns else F.array()

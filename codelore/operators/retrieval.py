@@ -88,7 +88,7 @@ def as_passages(
 
 
 def gather_passages(questions: DataFrame, hits: DataFrame, key: str) -> DataFrame:
-    """Add `passages` to each question: its distinct hits in rank order, or an empty list.
+    """Add `passages` to each question: its hits in rank order, or an empty list.
 
     Each item has the hit's hit_rank and score and the fields of its passage.
     """
@@ -203,8 +203,7 @@ def retrieve_by_vector(
 
 def _passage_lists(hits: DataFrame, key: str) -> DataFrame:
     item = F.struct("hit_rank", "score", "passage.*")
-    ranked = F.array_distinct(F.sort_array(F.collect_list(item)))
-    return hits.groupBy(key).agg(ranked.alias("passages"))
+    return hits.groupBy(key).agg(F.sort_array(F.collect_list(item)).alias("passages"))
 
 
 def _empty_if_null(rows: DataFrame) -> DataFrame:

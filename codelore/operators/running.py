@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from codelore.operators.materialize import Measured, materialize, measure
 from codelore.operators.skew import hot_key_splits
+from codelore.session import shuffle_tasks
 
 Order = Sequence[Column | str]
 
@@ -100,13 +101,16 @@ def _preceding_by_ranges(
 ) -> DataFrame:
     total, combine = _AGGREGATES[aggregate]
     piece = ["_range", *group]
-    ranged = df.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
-    ranged = materialize(ranged)
+    # The partition that a row comes from breaks ties, so that even a run of copies can be cut.
+    ranged = df.withColumn("_range", F.spark_partition_id())
+    ranged = ranged.repartitionByRange(*group, *order, "_range")
+    ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()))
     totals = ranged.groupBy(*piece).agg(*(total(name).alias(name) for name in names))
     carries = totals.withColumns(_over_earlier(aggregate, names, ["_range"], group))
     # Only a range's first group can have begun earlier: at most one row per partition remains.
     carries = carries.dropna(how="all", subset=names).select(F.struct("*").alias("_carry"))
-    inside = ranged.withColumns(_over_earlier(aggregate, names, order, piece))
+    inside = ranged.repartitionById(shuffle_tasks(df.sparkSession), "_range")
+    inside = inside.withColumns(_over_earlier(aggregate, names, order, piece))
     same_piece = [F.col(key).eqNullSafe(F.col("_carry")[key]) for key in piece]
     return (
         inside.join(F.broadcast(carries), same_piece, "left")

@@ -11,28 +11,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from codelore.operators.materialize import Measured, gauge, measure
-from codelore.session import limit
+from codelore.session import limit, shuffle_tasks
 
 # A key outside the most frequent thousand holds less than a thousandth of the rows.
 _MAX_HOT_KEYS = 1000
 # Keys are counted on a share of the rows, in which a barely hot key shows this often.
 _SIGHTINGS = 200
-# Pieces land in tasks by hash, so it takes several per task to even them out.
-_PIECES_PER_TASK = 4
 _MIN_SPREAD_BYTES_PER_TASK = 96 << 10
-_MAX_SPREAD_BYTES_PER_TASK = 32 << 20
+_MAX_SPREAD_BYTES = 256 << 20
 
 
 def spread(df: DataFrame, *key: str) -> DataFrame:
     """Deal a small table out to all cores ahead of work that costs much more than reading it.
 
     Parquet splits only between row groups and small shuffles are coalesced, so such a table may
-    keep a single core busy. One that fills a wave of tasks anyway is left as it is. `key`, by
-    default the first column, must be unique apart from copies.
+    keep a single core busy. A large one is left as it is. `key`, by default the first column, must
+    be unique apart from copies.
     """
     cores, size = df.sparkSession.sparkContext.defaultParallelism, _input_bytes(df)
     tasks = min(cores, size // _MIN_SPREAD_BYTES_PER_TASK)
-    if size > cores * _MAX_SPREAD_BYTES_PER_TASK or tasks <= max(len(df.inputFiles()), 1):
+    if size > _MAX_SPREAD_BYTES or tasks <= max(len(df.inputFiles()), 1):
         return df
     return df.repartition(tasks, *(key or df.columns[:1]))
 
@@ -47,13 +45,12 @@ def hot_key_splits(df: DataFrame, keys: Sequence[str]) -> Column | None:
         return None
     most = limit(spark, "hotKeyRows")
     share = _SIGHTINGS / max(most, _SIGHTINGS)
-    fingerprint = F.xxhash64(*(F.col(key).cast("string") for key in keys))
+    fingerprint = _fingerprint(keys)
     counts = df.select(*keys).sample(share, seed=0).groupBy(fingerprint.alias("key")).count()
     hot = counts.where(F.col("count") > share * most).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
     if not hot:
         return None
-    ceiling = _PIECES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pieces = [min(math.ceil(_PIECES_PER_TASK * seen / (share * most)), ceiling) for _, seen in hot]
+    pieces = [min(math.ceil(seen / (share * most)), shuffle_tasks(spark)) for _, seen in hot]
     hot_keys = [key for key, _ in hot]
     by_key = F.map_from_arrays(F.lit(hot_keys).cast("array<long>"), F.lit(pieces))
     return F.when(fingerprint.isin(hot_keys), by_key[fingerprint]).otherwise(1)
@@ -69,9 +66,9 @@ def lookup(
     """Join `rows`, whose keys may repeat without bound, to a `table` with few rows per key.
 
     A side that is measured to be small is broadcast. Otherwise the rows of a hot key are salted by
-    a hash of their content, which a retried task repeats, and their partners in `table` are copied
-    to every salt. `how` is "inner" or a left join. If `rows` is costly, `keys_like` is a cheaper
-    table in which the same keys are hot.
+    their content and their partition, which a retried task repeats, and their partners in `table`
+    are copied to every salt. `how` is "inner" or a left join. If `rows` is costly, `keys_like` is
+    a cheaper table in which the same keys are hot.
     """
     few_rows = isinstance(rows, Measured) and rows.small and how == "inner"
     small_table = isinstance(table, Measured) and table.small
@@ -83,9 +80,17 @@ def lookup(
     splits = hot_key_splits(rows if keys_like is None else keys_like, keys)
     if splits is None:
         return rows.join(table, list(keys), how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), splits))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), splits - 1)))
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    tasks = shuffle_tasks(rows.sparkSession)
+
+    def placed(side: DataFrame, salt: Column) -> DataFrame:
+        # A key's salts go to consecutive tasks; hashing them would let several meet in one.
+        task = (F.pmod(_fingerprint(keys), tasks) + F.col("_task")) % tasks
+        salted = side.withColumn("_task", salt).withColumn("_task", task.cast("int"))
+        return salted.repartitionById(tasks, "_task")
+
+    own_salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), splits)
+    copies = placed(table, F.explode(F.sequence(F.lit(0), splits - 1)))
+    return placed(rows, own_salt).join(copies, [*keys, "_task"], how).drop("_task")
 
 
 def key_filter(wanted: DataFrame | Measured) -> Callable[[DataFrame], DataFrame]:
@@ -115,6 +120,11 @@ def latest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFram
     return df.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
+def _fingerprint(keys: Sequence[str]) -> Column:
+    """A hash of the keys that does not depend on the width of their number types."""
+    return F.xxhash64(*(F.col(key).cast("string") for key in keys))
+
+
 def _input_bytes(df: DataFrame) -> int:
     """The size that Spark knows for the files and checkpoints behind `df`."""
     leaves = df._jdf.queryExecution().analyzed().collectLeaves()

@@ -42,6 +42,11 @@ def limit(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(f"spark.codelore.{name}", str(LIMITS[name])))
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """Return the number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors can reach, ready for `DataFrame.checkpoint`.
 

@@ -62,11 +62,12 @@ class StoredTable:
         return self._standing(key_filter(wanted))
 
     def absent(self, rows: DataFrame) -> DataFrame:
-        """Return those `rows` whose keys the table does not hold."""
+        """Return one of the `rows` for each key that the table does not hold."""
+        once = rows.dropDuplicates(self.key)
         if not self.exists:
-            return rows
+            return once
         held = self.rows_for(rows.select(*self.key)).select(*self.key)
-        return rows.join(held, self.key, "left_anti")
+        return once.join(held, self.key, "left_anti")
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), **properties) -> DataFrame:
         """Make `rows` and `properties` the table's whole content, and return the stored rows.

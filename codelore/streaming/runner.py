@@ -71,7 +71,6 @@ def uncounted_events(batch: DataFrame, key: str, totals: StoredTable) -> tuple[D
     counted exactly once, wherever a run stops.
     """
     recorded = StoredTable(batch.sparkSession, f"{totals.location}/events", [key])
-    unseen = recorded.absent(batch).dropDuplicates([key])
-    recorded.append(unseen.withColumn("load", F.lit(recorded.version + 1)))
+    recorded.append(recorded.absent(batch).withColumn("load", F.lit(recorded.version + 1)))
     uncounted = recorded.read().where(F.col("load") > totals.properties.get("last_load", 0))
     return uncounted.drop("load"), {"last_load": recorded.version}

@@ -16,7 +16,8 @@ cloudpickle.register_pickle_by_value(tests)
 def spark(tmp_path_factory):
     session = get_session(
         {
-            "spark.master": "local[4]",
+            # Two attempts per task, so that tests can lose one.
+            "spark.master": "local[4,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -4,6 +4,7 @@ import json
 from dataclasses import replace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from codelore.models import ExtractiveModel, HashEmbedder, OverlapJudge
@@ -26,6 +27,7 @@ from tests.building import (
     tuples,
     write_workspace,
 )
+from tests.comparing import assert_same_rows
 
 REQUESTS = "request_id long, body string"
 
@@ -100,6 +102,21 @@ def test_a_users_model_gets_the_prompt_and_the_settings(spark, chunks, tmp_path,
     assert [repeat.answer for repeat in repeats] == [good.answer] * 3
 
 
+def test_lost_tasks_change_no_answer(spark, chunks, any_size):
+    class LostOnce(HashEmbedder):
+        def embed(self, texts):
+            if TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError("the executor is gone")
+            return super().embed(texts)
+
+    def answers(embedder):
+        requests = frame(spark, REQUESTS, enumerate([body("stock"), *[body("items")] * 4, None]))
+        retriever = exact_retriever(unstored_index(chunks, embedder))
+        return chain.answer(requests, retriever, ExtractiveModel())
+
+    assert_same_rows(answers(LostOnce()), answers(HashEmbedder()))
+
+
 def test_tracing_asks_the_model_once_per_distinct_question(spark, chunks, location):
     requests = frame(spark, REQUESTS, enumerate([body("stock"), body("stock"), body("x"), None]))
     retriever, model = exact_retriever(unstored_index(chunks, HashEmbedder())), CountingModel(spark)

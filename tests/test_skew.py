@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from codelore.operators.materialize import gauge, measure
-from codelore.operators.running import table_offsets, with_preceding
+from codelore.operators.running import table_offsets, with_offsets, with_preceding
 from codelore.operators.skew import hot_key_splits, key_filter, lookup
 from tests.building import at, frame, tuples
 from tests.comparing import assert_same_rows
@@ -37,6 +37,14 @@ def test_a_hot_key_is_joined_in_several_tasks(spark, rows, as_if_large):
     assert max(count for _, count in per_task) < 60
 
 
+def test_even_a_run_of_copies_is_split(spark, as_if_large):
+    copies = spark.range(0, 400, numPartitions=16).select(F.lit("hot").alias("key"))
+    joined = lookup(copies, frame(spark, "key string", [("hot",)]), ["key"])
+    assert joined.select(F.spark_partition_id()).distinct().count() > 1
+    numbered = with_offsets(copies, {"n": F.lit(1)}, ["key"], ["key"])
+    assert tuples(numbered, "n") == list(zip(range(400)))
+
+
 @pytest.mark.parametrize("aggregate", ["sum", "min", "max"])
 def test_split_running_aggregates_equal_a_plain_window(rows, as_if_large, aggregate):
     group, order = ["key"], [F.desc("n")]
