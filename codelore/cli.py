@@ -105,7 +105,7 @@ def _search(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _answer(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Answer a folder of chat requests; with --checkpoint only those not yet answered."""
     set_up = options.index, configured_embedder(spark), configured_chat_model(spark), options.output
-    chain = {"template": options.template, "k": options.hits}
+    chain = {"template": options.template, "k": options.hits, "approximate": options.approximate}
     if options.checkpoint:
         requests = read_stream(spark, options.requests, "chat_requests")
         return answer_stream(requests, *set_up, options.checkpoint, **chain)
@@ -149,6 +149,7 @@ def _parser() -> argparse.ArgumentParser:
     search.add_argument("text")
     answer = command("answer", _answer, "requests", "index", "output")
     answer.add_argument("--checkpoint")
+    answer.add_argument("--approximate", action="store_true")
     answer.add_argument("--template", default=TEMPLATE)
     for searching in (search, answer):
         searching.add_argument("--hits", type=int, default=HITS)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from codelore.functions.json_fields import json_array, json_integer, json_string, with_json_object
+from codelore.functions.values import evaluated_once
 from codelore.models import ChatModel, Prompt
 from codelore.operators.materialize import materialize
 from codelore.operators.retrieval import (
@@ -56,7 +57,7 @@ def validate_requests(requests: DataFrame, body: str = "body") -> DataFrame:
     valid = F.isnotnull("question")
     return (
         parsed.withColumn("_messages", json_array("_request", "$.messages"))
-        .withColumn("question", json_string(last, "$.content"))
+        .withColumn("question", evaluated_once(json_string(last, "$.content")))
         .select(
             *requests.columns,
             F.when(valid, count).alias("message_count"),
@@ -198,7 +199,7 @@ def parse_answer(rows: DataFrame, reply: str = "reply") -> DataFrame:
     answered = F.isnotnull("answer")
     return (
         with_json_object(rows, reply, "_reply")
-        .withColumn("answer", json_string("_reply", "$.content"))
+        .withColumn("answer", evaluated_once(json_string("_reply", "$.content")))
         .withColumns({name: F.when(answered, value) for name, value in details.items()})
         .withColumn("error", error)
         .drop(reply, "_reply")

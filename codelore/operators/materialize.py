@@ -1,15 +1,17 @@
 """Reliable checkpoints that also measure their rows, so that joins can be chosen by real size."""
 
+import math
 from collections.abc import Callable
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from codelore.session import fresh_folder, limit, shared_folder
+from codelore.session import folder_bytes, fresh_folder, limit, shared_folder
 
 _FIELD_BYTES = 8
+_MAX_FILES_TO_LIST = 1000
 
 
 class Measured(NamedTuple):
@@ -62,11 +64,26 @@ def gauge(df: DataFrame, **figures: Column) -> Measured:
     return _observed(df, figures, read_through)
 
 
+def input_bytes(df: DataFrame) -> float:
+    """The stored size of the files and checkpoints behind `df`, found without running a job."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(_leaf_bytes(df.sparkSession, leaves.apply(n)) for n in range(leaves.size()))
+
+
 def row_bytes(schema: T.StructType) -> Column:
     """The memory that the columns of `schema` take in one row."""
     return sum((_bytes(F.col(field.name), field.dataType) for field in schema), F.lit(_FIELD_BYTES))
 
 
+def _leaf_bytes(spark: SparkSession, leaf) -> float:
+    if leaf.nodeName() != "LogicalRDD" or not leaf.rdd().isCheckpointed():
+        return leaf.stats().sizeInBytes()
+    # A checkpoint inherits the estimate of its plan, which each join in a loop multiplies.
+    if leaf.rdd().getNumPartitions() > _MAX_FILES_TO_LIST:
+        return math.inf
+    return folder_bytes(spark, leaf.rdd().getCheckpointFile().get())
+
+
 def _observed(
     df: DataFrame, figures: dict[str, Column], action: Callable[[DataFrame], DataFrame]
 ) -> Measured:

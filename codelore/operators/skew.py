@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from codelore.operators.materialize import Measured, gauge, measure
+from codelore.operators.materialize import Measured, gauge, input_bytes, measure
 from codelore.session import limit, shuffle_tasks
 
 # A key outside the most frequent thousand holds less than a thousandth of the rows.
@@ -28,7 +28,7 @@ def spread(df: DataFrame, *key: str) -> DataFrame:
     keep a single core busy. A large one is left as it is. `key`, by default the first column, must
     be unique apart from copies.
     """
-    cores, size = df.sparkSession.sparkContext.defaultParallelism, _input_bytes(df)
+    cores, size = df.sparkSession.sparkContext.defaultParallelism, input_bytes(df)
     tasks = min(cores, size // _MIN_SPREAD_BYTES_PER_TASK)
     if size > _MAX_SPREAD_BYTES or tasks <= max(len(df.inputFiles()), 1):
         return df
@@ -41,7 +41,7 @@ def hot_key_splits(df: DataFrame, keys: Sequence[str]) -> Column | None:
     The answer only picks a plan and never changes a result, so estimated counts are enough.
     """
     spark = df.sparkSession
-    if _input_bytes(df) < limit(spark, "skewCheckBytes"):
+    if input_bytes(df) < limit(spark, "skewCheckBytes"):
         return None
     most = limit(spark, "hotKeyRows")
     share = _SIGHTINGS / max(most, _SIGHTINGS)
@@ -123,9 +123,3 @@ def latest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFram
 def _fingerprint(keys: Sequence[str]) -> Column:
     """A hash of the keys that does not depend on the width of their number types."""
     return F.xxhash64(*(F.col(key).cast("string") for key in keys))
-
-
-def _input_bytes(df: DataFrame) -> int:
-    """The size that Spark knows for the files and checkpoints behind `df`."""
-    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(leaves.apply(place).stats().sizeInBytes() for place in range(leaves.size()))

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codelore.functions.text import has_words
@@ -12,9 +12,8 @@ from codelore.operators.approximate import Goal
 from codelore.operators.grading import grading_prompts, parse_grades
 from codelore.operators.monitoring import logged_answers
 from codelore.operators.retrieval import HITS, Retriever, approximate_retriever, exact_retriever
-from codelore.plans.indexing import open_index
+from codelore.plans.indexing import index_cells, open_index
 from codelore.plans.model_calls import generate_resumably
-from codelore.plans.vector_stores import open_cell_index
 from codelore.sources.stored_table import StoredTable
 
 ANSWER_COLUMNS = ("request_id", "question", "passages", "answer", "error")
@@ -24,6 +23,16 @@ GRADE_COLUMNS = ("request_id", "judge_id", "correctness", "passage_use", "reason
 PASSAGE_GOAL = Goal(recall=0.0, score_share=0.94)
 
 
+def open_retriever(
+    spark: SparkSession, location: str, embedder: Embedder, k: int = HITS, approximate: bool = False
+) -> Retriever:
+    """Return a retriever of `k` passages from the newest finished state of a stored index."""
+    index = open_index(spark, location, embedder)
+    if not approximate:
+        return exact_retriever(index, k)
+    return approximate_retriever(index, index_cells(spark, location, embedder), k, PASSAGE_GOAL)
+
+
 def answer_requests(
     requests: DataFrame,
     index_location: str,
@@ -33,22 +42,17 @@ def answer_requests(
     *,
     template: str = chain.TEMPLATE,
     k: int = HITS,
-    cells_location: str | None = None,
+    approximate: bool = False,
     resumable: bool = False,
 ) -> DataFrame:
     """Answer raw requests from the stored index; replace the table at `output` and return it.
 
-    `cells_location` names a cell index of the same vectors, for approximate retrieval. With
-    `resumable`, which suits hosted models, replies are saved as the job goes, and a later run asks
-    only for the prompts that have none or had failed.
+    `approximate` retrieval is for when both the requests and the index are large. With `resumable`,
+    which suits hosted models, replies are saved as the job goes, and a later run asks only for the
+    prompts that have none or had failed.
     """
     spark = requests.sparkSession
-    index = open_index(spark, index_location, embedder)
-    if cells_location is None:
-        retriever = exact_retriever(index, k)
-    else:
-        cells = open_cell_index(spark, cells_location)
-        retriever = approximate_retriever(index, cells, k, PASSAGE_GOAL)
+    retriever = open_retriever(spark, index_location, embedder, k, approximate)
     generator = _saving_generator(output) if resumable else chain.generate
     answers = chain.answer(requests, retriever, model, template, generator)
     table = StoredTable(spark, output, ["request_id"])

@@ -9,9 +9,10 @@ from codelore.models import ChatModel, Embedder, ExtractiveModel, HashEmbedder
 from codelore.operators import chain
 from codelore.operators.chunking import MAX_WORDS
 from codelore.operators.notebooks import EXCLUDED_NAMES
-from codelore.operators.retrieval import HITS, exact_retriever
+from codelore.operators.retrieval import HITS
 from codelore.operators.skew import spread
-from codelore.plans.indexing import create_index, open_index
+from codelore.plans.answering import open_retriever
+from codelore.plans.indexing import create_index
 from codelore.plans.ingest import ingest_codebase
 from codelore.schemas import conform
 from codelore.sources.records import RecordLog
@@ -36,6 +37,7 @@ class AssistantSettings:
     excluded: tuple[str, ...] = EXCLUDED_NAMES
     max_words: int = MAX_WORDS
     k: int = HITS
+    approximate: bool = False
 
     def describe(self) -> dict[str, str]:
         """The settings as text, with each model given by its identity."""
@@ -80,10 +82,10 @@ def _index(spark: SparkSession, settings: AssistantSettings) -> None:
 
 def _answer(spark: SparkSession, settings: AssistantSettings) -> None:
     questions = conform(spark.read.parquet(settings.questions_path), _QUESTION_COLUMNS, "questions")
-    index = open_index(spark, settings.index_location, settings.embedder)
-    answers = chain.answer_questions(
-        questions, exact_retriever(index, settings.k), settings.model, settings.template
+    retriever = open_retriever(
+        spark, settings.index_location, settings.embedder, settings.k, settings.approximate
     )
+    answers = chain.answer_questions(questions, retriever, settings.model, settings.template)
     table = StoredTable(spark, settings.answers_location, ["question_id"])
     table.replace(answers.drop("context", "messages"), model_id=settings.model.model_id)
 

@@ -14,12 +14,20 @@ from pyspark.sql import functions as F
 
 from codelore.functions.text import text_hash
 from codelore.models import Embedder, HostedEmbedder
+from codelore.operators.approximate import CellIndex
 from codelore.operators.changes import is_delete, latest_changes
-from codelore.operators.index import VECTOR_COLUMNS, VectorIndex, build_index, embed_text
+from codelore.operators.index import (
+    VECTOR_COLUMNS,
+    VectorIndex,
+    build_index,
+    embed_text,
+    usable_vectors,
+)
 from codelore.operators.materialize import materialize, measure
 from codelore.operators.retrieval import HITS, preview_hits, similarity_search
 from codelore.operators.skew import lookup
 from codelore.plans.model_calls import embed_resumably
+from codelore.plans.vector_stores import create_cell_index, open_cell_index
 from codelore.sources.stored_table import StoredTable
 
 SYNC_COLUMNS = ("commit_version", "vector_source")
@@ -46,7 +54,7 @@ def create_index(
     saved = f"{location.rstrip('/')}/saved-vectors/{quote(embedder.embedder_id, safe='')}"
     resumable = resumable or isinstance(embedder, HostedEmbedder)
     embed = partial(embed_resumably, location=saved) if resumable else embed_text
-    rows = build_index(chunks, embedder, key, text, columns, embed)
+    rows = build_index(chunks.drop(*SYNC_COLUMNS), embedder, key, text, columns, embed)
     bookkeeping = {
         "commit_version": F.lit(None).cast("long"),
         "vector_source": F.lit("kept"),
@@ -77,6 +85,15 @@ def open_index(spark: SparkSession, location: str, embedder: Embedder) -> Vector
     )
 
 
+def index_cells(spark: SparkSession, location: str, embedder: Embedder) -> CellIndex:
+    """Return the cells of an index for approximate search, building them once for each state."""
+    table = index_table(spark, location, embedder)
+    cells = f"{table.location}/cells-{table.version}"
+    if StoredTable(spark, cells).exists:
+        return open_cell_index(spark, cells)
+    return create_cell_index(usable_vectors(table.read(), *table.key), cells, *table.key)
+
+
 def search_index(
     spark: SparkSession, location: str, embedder: Embedder, text: str, k: int = HITS
 ) -> tuple[str, DataFrame]:

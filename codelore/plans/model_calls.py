@@ -15,6 +15,8 @@ from codelore.operators.skew import lookup
 from codelore.session import fresh_folder, limit
 from codelore.sources.stored_table import StoredTable
 
+_MAX_PORTIONS = 256
+
 
 def embed_resumably(rows: DataFrame, text: str, embedder: Embedder, *, location: str) -> DataFrame:
     """Do what `embed_text` does, keeping each distinct text's vector in the table at `location`."""
@@ -63,7 +65,7 @@ def _fill_in(
         done = results.read() if final is None else results.read().where(final)
         work = work.join(done, results.key, "left_anti")
     pending = measure(work)
-    count = math.ceil(pending.rows / limit(spark, "modelRowsPerSave"))
+    count = min(math.ceil(pending.rows / limit(spark, "modelRowsPerSave")), _MAX_PORTIONS)
     save = results.append if final is None else results.upsert
     for portion in _portions(pending.df, results.key, count):
         # Calls cost time out of all proportion to their bytes, so every core gets a share.
@@ -78,6 +80,6 @@ def _portions(rows: DataFrame, key: list[str], count: int) -> list[DataFrame]:
         return [rows]
     folder = fresh_folder(rows.sparkSession, "portions")
     numbered = rows.withColumn("portion", F.pmod(F.xxhash64(*key), count))
-    numbered.repartition("portion").write.partitionBy("portion").parquet(folder)
+    numbered.hint("rebalance", "portion").write.partitionBy("portion").parquet(folder)
     stored = rows.sparkSession.read.schema(numbered.schema).parquet(folder)
     return [stored.where(F.col("portion") == number).drop("portion") for number in range(count)]

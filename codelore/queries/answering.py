@@ -6,14 +6,12 @@ from pyspark.sql import functions as F
 from codelore.models import ExtractiveModel
 from codelore.models.configured import configured_chat_model, configured_embedder
 from codelore.operators import chain
-from codelore.operators.index import usable_vectors
 from codelore.operators.monitoring import logged_answers
 from codelore.operators.retrieval import exact_retriever
 from codelore.plans import answering
 from codelore.plans.assistant import AssistantSettings, run_assistant
-from codelore.plans.indexing import create_index, open_index
+from codelore.plans.indexing import create_index
 from codelore.plans.model_calls import generate_resumably
-from codelore.plans.vector_stores import create_cell_index
 from codelore.queries.defaults import (
     CHAT_MODEL,
     EMBEDDER,
@@ -40,16 +38,9 @@ def answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def answer_requests_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every chat request from three near chunks that a cell index finds."""
-    index, folder = store_deployed_index(spark, data_dir), fresh_folder(spark, "approximate")
-    vectors = usable_vectors(open_index(spark, index, EMBEDDER).rows, "row_no")
-    create_cell_index(vectors, f"{folder}/cells")
+    index, output = store_deployed_index(spark, data_dir), fresh_folder(spark, "answers")
     answers = answering.answer_requests(
-        _requests(spark, data_dir),
-        index,
-        EMBEDDER,
-        CHAT_MODEL,
-        f"{folder}/answers",
-        cells_location=f"{folder}/cells",
+        _requests(spark, data_dir), index, EMBEDDER, CHAT_MODEL, output, approximate=True
     )
     scores = F.col("passages.score").alias("scores")
     return answers.select("request_id", row_nos(), scores, "answer", "error")

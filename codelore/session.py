@@ -68,3 +68,11 @@ def shared_folder(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """Return a path below the shared folder that no other run uses."""
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """Return the size of all files below a folder on any storage that Spark can reach."""
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(folder)
+    storage = path.getFileSystem(context._jsc.hadoopConfiguration())
+    return storage.getContentSummary(path).getLength()

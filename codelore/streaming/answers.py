@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 
 from codelore.models import ChatModel, Embedder
 from codelore.operators import chain
-from codelore.operators.retrieval import HITS, exact_retriever
-from codelore.plans.answering import ANSWER_COLUMNS
-from codelore.plans.indexing import open_index
+from codelore.operators.retrieval import HITS
+from codelore.plans.answering import ANSWER_COLUMNS, open_retriever
 from codelore.sources.stored_table import StoredTable
 from codelore.streaming.runner import run_batches
 
@@ -20,6 +19,7 @@ def answer_stream(
     checkpoint: str,
     template: str = chain.TEMPLATE,
     k: int = HITS,
+    approximate: bool = False,
 ) -> DataFrame:
     """Append an answer for each request that has none to the table at `location`; return it.
 
@@ -29,7 +29,7 @@ def answer_stream(
 
     def merge(batch: DataFrame) -> None:
         answers = StoredTable(batch.sparkSession, location, ["request_id"])
-        retriever = exact_retriever(open_index(batch.sparkSession, index_location, embedder), k)
+        retriever = open_retriever(batch.sparkSession, index_location, embedder, k, approximate)
         unanswered = answers.absent(batch.select("request_id", "body"))
         answers.append(chain.answer(unanswered, retriever, model, template).select(*ANSWER_COLUMNS))
 

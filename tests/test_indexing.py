@@ -9,10 +9,24 @@ from codelore.models import HashEmbedder
 from codelore.operators.changes import apply_changes, chunk_changes
 from codelore.operators.index import build_index, embed_text
 from codelore.operators.retrieval import similarity_search
-from codelore.plans.indexing import SYNC_COLUMNS, create_index, open_index, sync_index
-from codelore.plans.refresh import open_feed, record_commit, refresh_codebase_index
+from codelore.plans.indexing import SYNC_COLUMNS, create_index, index_cells, open_index, sync_index
+from codelore.plans.refresh import (
+    open_feed,
+    record_commit,
+    refresh_codebase_index,
+    restore_chunk_table,
+)
 from codelore.sources.stored_table import StoredTable
-from tests.building import CountingEmbedder, change, chunk, frame, payload, tuples, write_workspace
+from tests.building import (
+    CountingEmbedder,
+    at,
+    change,
+    chunk,
+    frame,
+    payload,
+    tuples,
+    write_workspace,
+)
 from tests.comparing import assert_same_rows
 
 EMBEDDER = HashEmbedder()
@@ -95,6 +109,20 @@ def test_a_sync_equals_a_rebuild_and_embeds_only_unseen_text(spark, chunks, loca
     assert StoredTable(spark, location).version == version and embedder.texts.value == 1
 
 
+def test_cells_are_reused_until_the_index_changes(spark, chunks, location):
+    create_index(chunks, location, EMBEDDER)
+    first, again = (index_cells(spark, location, EMBEDDER).vectors for _ in range(2))
+    assert first.inputFiles() == again.inputFiles()
+    sync_index(frame(spark, "chunk_feed", [change(1, "delete", 0)]), location, EMBEDDER)
+    assert tuples(index_cells(spark, location, EMBEDDER).vectors, "row_no") == [(1,), (2,)]
+
+
+def test_a_restored_table_can_be_indexed_and_synced(spark, chunks, location, table):
+    feed = frame(spark, "chunk_feed", [change(1, "delete", 0), change(9, "delete", 1)])
+    create_index(restore_chunk_table(chunks, feed, at(5), table), location, EMBEDDER)
+    assert tuples(sync_index(feed, location, EMBEDDER).rows, "row_no") == [(2,)]
+
+
 def test_a_failed_sync_leaves_the_index_readable(spark, chunks, location):
     before = create_index(chunks, location, EMBEDDER).rows
     feed = frame(spark, "chunk_feed", [change(1, "delete", 0), change(1, "update", 1, "new")])
