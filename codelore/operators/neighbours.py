@@ -10,13 +10,13 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from codelore.operators.materialize import Measured, materialize, measure
-from codelore.operators.running import with_offsets
+from codelore.operators.running import table_offsets, with_offsets
 from codelore.operators.scoring import METRICS, best_matches
 from codelore.operators.skew import lookup
 from codelore.session import limit
@@ -123,6 +123,15 @@ def _best_candidates(candidates: DataFrame, item_key: Sequence[str], most: int)
     return best.withColumn("hit_rank", rank.cast("long"))
 
 
+def _first_copies(items: DataFrame, item_key: Sequence[str], k: int) -> DataFrame:
+    """Of items that differ only in their keys, keep the first `k`; the others lose every tie."""
+    # Sorting by whole vectors is slow, so 128 bits of hash stand in for them.
+    content = [F.xxhash64(F.lit(seed), *items.drop(*item_key).columns) for seed in (0, 1)]
+    copies = Window.partitionBy(*content).orderBy(*item_key)
+    numbered = items.withColumn("_copy", F.row_number().over(copies))
+    return numbered.where(F.col("_copy") <= k).drop("_copy")
+
+
 def _search_by_broadcast(
     asked: Measured, items: DataFrame, kernel: Kernel, schema: T.StructType
 ) -> DataFrame:
@@ -135,46 +144,59 @@ def _search_by_broadcast(
 def _search_by_tiles(
     asked: Measured, items: DataFrame, item_key: Sequence[str], kernel: Kernel, schema: T.StructType
 ) -> DataFrame:
-    """Cut the items into blocks, and the queries that need a block into stripes of that block.
+    """Cut the items into blocks, and each block's queries into stripes: one of each is a tile."""
+    items = materialize(_first_copies(items, item_key, asked.figures["most"]))
+    blocks, routes = _cut_into_blocks(asked, items, item_key)
 
-    Small spaces share a block and a large space spans several, so neither a crowded space nor a
-    much-asked one makes a large tile.
-    """
     spark = items.sparkSession
-    tile_bytes = limit(spark, "tileBytes")
-    block_rows = math.ceil(tile_bytes / (4 * asked.figures["width"] + _ITEM_KEY_BYTES))
+    fitting = limit(spark, "tileBytes") * asked.rows // asked.size
+    fair_share = routes.rows // (_TILES_PER_CORE * spark.sparkContext.defaultParallelism)
+    stripes = F.ceil(F.count("*") / max(1, min(fitting, fair_share))).alias("stripes")
+    stripes = measure(routes.df.groupBy("block").agg(stripes), tiles=F.sum("stripes"))
+    tiles = table_offsets(stripes.df, {"first_tile": F.col("stripes")}, ["block"])
+    tasks = min(stripes.figures["tiles"] or 1, _MAX_TILE_TASKS)
+
+    def by_tile(side: DataFrame, stripe: Column) -> GroupedData:
+        tile = F.col("first_tile") + F.col("stripe")
+        return (
+            lookup(side, tiles, ["block"])
+            .withColumn("stripe", stripe)
+            .select(*side.columns, tile.alias("tile"), (tile % tasks).cast("int").alias("task"))
+            .repartitionById(tasks, "task")
+            .groupBy("task", "tile")
+        )
+
+    arrow_schema = to_arrow_schema(schema)
+
+    def search_tile(queries: pa.Table, block: pa.Table) -> pa.Table:
+        found = kernel(queries, block.sort_by("space").to_batches(_ITEMS_PER_BATCH))
+        return pa.Table.from_batches([batch.cast(arrow_schema) for batch in found], arrow_schema)
+
+    routed = routes.df.join(asked.df.drop("spaces"), "query")
+    query_tiles = by_tile(routed, F.pmod(F.xxhash64("query"), "stripes"))
+    item_tiles = by_tile(blocks, F.explode(F.sequence(F.lit(0), F.col("stripes") - 1)))
+    return query_tiles.cogroup(item_tiles).applyInArrow(search_tile, schema)
+
+
+def _cut_into_blocks(
+    asked: Measured, items: DataFrame, item_key: Sequence[str]
+) -> tuple[DataFrame, Measured]:
+    """Return the items with their `block`, and for each query the spaces it needs in each block.
+
+    Small spaces share a block and a large space spans several, so no block outgrows a task.
+    """
+    item_bytes = 4 * asked.figures["width"] + _ITEM_KEY_BYTES
+    block_rows = math.ceil(limit(items.sparkSession, "tileBytes") / item_bytes)
     spaces = measure(items.groupBy("space").count(), items=F.sum("count"))
     blocks = math.ceil((spaces.figures["items"] or 1) / block_rows)
     first_block, spanned = F.pmod(F.xxhash64("space"), blocks), F.ceil(F.col("count") / block_rows)
 
     own_block = (first_block + F.pmod(F.xxhash64(*item_key), spanned)) % blocks
     placed = lookup(items, spaces, ["space"]).withColumn("block", own_block).drop("count")
-    needs = (
+    routes = (
         lookup(asked.df.select("query", F.explode("spaces").alias("space")), spaces, ["space"])
         .withColumn("nth", F.explode(F.sequence(F.lit(0), spanned - 1)))
         .groupBy("query", ((first_block + F.col("nth")) % blocks).alias("block"))
+        .agg(F.collect_list("space").alias("spaces"))
     )
-    routes = measure(needs.agg(F.collect_list("space").alias("spaces")))
-
-    wanted_tiles = _TILES_PER_CORE * spark.sparkContext.defaultParallelism
-    stripe_rows = max(1, min(tile_bytes * asked.rows // asked.size, routes.rows // wanted_tiles))
-    stripes = routes.df.groupBy("block").agg(F.ceil(F.count("*") / stripe_rows).alias("stripes"))
-    stripes = measure(stripes, tiles=F.sum("stripes"))
-    query_tiles = lookup(routes.df, stripes, ["block"]).join(asked.df.drop("spaces"), "query")
-    query_tiles = query_tiles.withColumn("stripe", F.pmod(F.xxhash64("query"), "stripes") + 1)
-    item_tiles = lookup(placed, stripes, ["block"])
-    item_tiles = item_tiles.withColumn("stripe", F.explode(F.sequence(F.lit(1), "stripes")))
-
-    arrow_schema = to_arrow_schema(schema)
-
-    def search_tile(queries: pa.Table, block: pa.Table) -> pa.Table:
-        found = kernel(queries, block.combine_chunks().to_batches(_ITEMS_PER_BATCH))
-        return pa.Table.from_batches([batch.cast(arrow_schema) for batch in found], arrow_schema)
-
-    # A tile costs far more than its bytes suggest, so the task count is fixed against coalescing.
-    tasks = min(2 * (stripes.figures["tiles"] or 1), _MAX_TILE_TASKS)
-    left, right = (
-        side.drop("stripes").repartition(tasks, "block", "stripe").groupBy("block", "stripe")
-        for side in (query_tiles, item_tiles)
-    )
-    return left.cogroup(right).applyInArrow(search_tile, schema)
+    return placed, measure(routes)

@@ -7,7 +7,7 @@ from codelore.operators import chain
 from codelore.operators.retrieval import HITS
 from codelore.plans.answering import ANSWER_COLUMNS, open_retriever
 from codelore.sources.stored_table import StoredTable
-from codelore.streaming.runner import run_batches
+from codelore.streaming.runner import keep_table
 
 
 def answer_stream(
@@ -33,5 +33,4 @@ def answer_stream(
         unanswered = answers.absent(batch.select("request_id", "body"))
         answers.append(chain.answer(unanswered, retriever, model, template).select(*ANSWER_COLUMNS))
 
-    run_batches(requests, checkpoint, merge)
-    return StoredTable(requests.sparkSession, location).read()
+    return keep_table(requests, merge, location, checkpoint)

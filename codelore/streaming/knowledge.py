@@ -18,7 +18,7 @@ from codelore.operators.notebooks import (
 from codelore.operators.skew import latest, lookup
 from codelore.plans.indexing import index_table, open_index, sync_index
 from codelore.sources.stored_table import StoredTable
-from codelore.streaming.runner import run_batches
+from codelore.streaming.runner import keep_table, run_batches
 
 
 def sync_index_stream(
@@ -64,7 +64,7 @@ def ingest_export_stream(
         cut = chunk_words(winners, "file_text", max_words)
         notebooks.upsert(cut.select("file_path", *EXPORT_ORDER, "chunks"))
 
-    run_batches(exports, checkpoint, merge)
+    keep_table(exports, merge, location, checkpoint)
     return read_notebook_chunks(exports.sparkSession, location)
 
 

@@ -19,7 +19,7 @@ from codelore.operators.skew import key_filter
 from codelore.operators.traces import summarize_traces
 from codelore.operators.usage import SESSION_GAP, chat_sessions, slot_activity
 from codelore.sources.stored_table import StoredTable
-from codelore.streaming.runner import keep_summaries, run_batches, uncounted_events
+from codelore.streaming.runner import keep_summaries, keep_table, uncounted_events
 
 
 def monitor_request_stream(
@@ -35,8 +35,8 @@ def monitor_request_stream(
             tallies = tallies.union(hours.read().select(*tallies.columns))
         hours.replace(add_up_hours(tallies), **progress)
 
-    run_batches(log.drop("user_id", "chain_version", "reply"), checkpoint, merge)
-    return StoredTable(log.sparkSession, location).read().drop("total_latency_ms", "timed_requests")
+    stored = keep_table(log.drop("user_id", "chain_version", "reply"), merge, location, checkpoint)
+    return stored.drop("total_latency_ms", "timed_requests")
 
 
 def closed_hours_stream(
@@ -89,8 +89,7 @@ def unanswered_request_stream(
         reason = F.when(F.isnotnull("received_at"), alert_reason(patience))
         matches.upsert(both.withColumn("reason", reason))
 
-    run_batches(sides, checkpoint, merge)
-    alerts = StoredTable(requests.sparkSession, location).read().dropna(subset=["reason"])
+    alerts = keep_table(sides, merge, location, checkpoint).dropna(subset=["reason"])
     return alerts.select(*asked.columns, "reason", "logged_at", "status_code")
 
 
@@ -109,8 +108,7 @@ def chat_session_stream(
         else:
             sessions.replace(chat_sessions(activity.read(), gap))
 
-    run_batches(requests.dropna(subset=["user_id"]).drop("body"), checkpoint, merge)
-    return StoredTable(requests.sparkSession, location).read()
+    return keep_table(requests.dropna(subset=["user_id"]).drop("body"), merge, location, checkpoint)
 
 
 def _rebuild_sessions(

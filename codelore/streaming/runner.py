@@ -40,6 +40,17 @@ def run_batches(stream: DataFrame, checkpoint: str, merge: Callable[[DataFrame],
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
+def keep_table(
+    stream: DataFrame, merge: Callable[[DataFrame], object], location: str, checkpoint: str
+) -> DataFrame:
+    """Run the batches through a `merge` that writes the table at `location`; return its rows."""
+    spark = stream.sparkSession
+    run_batches(stream, checkpoint, merge)
+    if not StoredTable(spark, location).exists:
+        merge(spark.createDataFrame([], stream.schema).limit(0))
+    return StoredTable(spark, location).read()
+
+
 def keep_summaries(
     events: DataFrame,
     group: Sequence[str],
@@ -60,8 +71,7 @@ def keep_summaries(
         touched = recorded.rows_for(batch.select(*group)) if summaries.exists else recorded.read()
         summaries.upsert(summarize(touched.distinct()))
 
-    run_batches(events, checkpoint, merge)
-    return StoredTable(events.sparkSession, location).read()
+    return keep_table(events, merge, location, checkpoint)
 
 
 def uncounted_events(batch: DataFrame, key: str, totals: StoredTable) -> tuple[DataFrame, dict]:

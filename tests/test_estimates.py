@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from codelore.operators import approximate
 from codelore.operators.cells import Centres
 from codelore.operators.index import usable_vectors, vectors_of
+from codelore.operators.matrices import unit_rows
 from codelore.operators.retrieval import retrieve_by_vector
 from codelore.plans import learning, vector_stores
 from codelore.queries import answering, evaluation, feedback, indexing, monitoring, search, traces
@@ -88,6 +89,24 @@ def test_a_learned_embedder_survives_storage_and_unseen_words(spark, location):
     assert np.array_equal(rare, dotted) and not unseen.any() and not loaded.embed([""]).any()
 
 
+def test_learned_hits_are_the_nearest_by_brute_force(spark, odd_tables, location):
+    chunks, questions = read_tables(spark, odd_tables, "code_chunks", "eval_questions")
+    embedder = learning.fit_embedder(chunks, location)
+
+    def directions(rows, key: str, text: str) -> tuple:
+        keys, texts = zip(*tuples(rows, key, text))
+        return keys, unit_rows(embedder.embed(list(texts)).astype(np.float32))
+
+    row_nos, items = directions(chunks, "row_no", "chunk_text")
+    expected = [
+        (question_id, rank, key, -lead)
+        for question_id, query in zip(*directions(questions, "question_id", "question"))
+        for rank, (lead, key) in enumerate(sorted(zip(-(items @ query).round(6), row_nos))[:3], 1)
+    ]
+    hits = evaluation.fit_embedder(spark, odd_tables)
+    assert tuples(hits, "question_id", "hit_rank", "row_no", "score") == expected
+
+
 @pytest.mark.parametrize("labels, chance", [([], 1 / 2), ([True, True], 3 / 4)])
 def test_without_both_classes_a_model_predicts_their_share(spark, location, labels, chance):
     schema = "features array<double>, label boolean"

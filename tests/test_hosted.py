@@ -18,7 +18,14 @@ from codelore.models import (
     Prompt,
     configured,
 )
-from codelore.queries import answering, answering_sql, evaluation, indexing, indexing_sql
+from codelore.queries import (
+    answering,
+    answering_sql,
+    common_sql,
+    evaluation,
+    indexing,
+    indexing_sql,
+)
 from tests.building import tuples
 from tests.comparing import assert_same_rows, data_dir, run_sql
 
@@ -56,6 +63,11 @@ def hosted(configure, monkeypatch):
     monkeypatch.setattr(configured, "Endpoint", partial(Endpoint, opener=FakeService()))
 
 
+@pytest.fixture(params=["usual", "odd"])
+def folder(request, odd_tables):
+    return odd_tables if request.param == "odd" else data_dir("sf0.001")
+
+
 def test_a_chat_call_carries_the_settings_and_the_token(monkeypatch):
     monkeypatch.setenv("MODEL_TOKEN", "made-up")
     service = FakeService()
@@ -86,25 +98,27 @@ def test_texts_are_embedded_in_small_calls_and_in_order():
     assert (vectors == HashEmbedder().embed(texts)).all() and len(service.requests) == 2
 
 
-def test_the_configured_embedder_builds_the_index(spark, hosted):
-    folder = data_dir("sf0.001")
+def test_the_configured_embedder_builds_the_index(spark, hosted, folder):
     index = indexing.index_with_hosted_embedder(spark, folder)
     assert tuples(index.select("embedder_id").distinct()) == [("far",)]
     expected = run_sql(indexing_sql.BUILT_INDEX_SQL, folder).drop_columns("embedder_id")
     assert_same_rows(index.drop("embedder_id"), expected)
 
 
-def test_the_configured_models_answer_all_requests(spark, hosted):
-    folder = data_dir("sf0.001")
+def test_the_configured_models_answer_all_requests(spark, hosted, folder):
     expected = f"""SELECT request_id, question, row_nos, 'far' AS model_id, error,
                           if(error IS NULL, '{VERDICT}', NULL) AS answer
                    FROM ({answering_sql.REQUEST_ANSWERS_SQL})"""
     assert_same_rows(answering.answer_with_hosted_model(spark, folder), run_sql(expected, folder))
 
 
-def test_the_configured_judge_grades_the_logged_answers(spark, hosted):
-    grades = evaluation.judge_answers(spark, data_dir("sf0.001"))
-    assert tuples(grades.drop("request_id").distinct()) == [("far", 4, 2, "fine", None)]
+def test_the_configured_judge_grades_every_answer_to_a_valid_request(spark, hosted, folder):
+    expected = f"""SELECT request_id, 'far' AS judge_id, 4 AS correctness, 2 AS passage_use,
+                          'fine' AS reason, NULL AS error
+                   FROM ({common_sql.CHECKED_REQUESTS})
+                   JOIN ({common_sql.PARSED_LOG}) USING (request_id)
+                   WHERE question IS NOT NULL AND len({common_sql.words("answer")}) > 0"""
+    assert_same_rows(evaluation.judge_answers(spark, folder), run_sql(expected, folder))
 
 
 def test_a_stand_in_is_announced(spark, caplog):

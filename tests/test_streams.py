@@ -62,6 +62,14 @@ def test_a_replay_has_several_batches_and_a_rerun_has_none(spark, places):
     assert len(sizes) == 3 and sum(sizes) == 30
 
 
+def test_a_run_before_any_arrival_gives_an_empty_table(spark, tmp_path, deliver, places):
+    (tmp_path / "serving_log").mkdir()
+    nothing = read_stream(spark, str(tmp_path / "serving_log"), "serving_log")
+    assert operations.monitor_request_stream(nothing, *places).isEmpty()
+    hours = operations.monitor_request_stream(deliver("serving_log", logged(1, 0)), *places)
+    assert tuples(hours, "requests") == [(1,)]
+
+
 def test_a_late_change_neither_overwrites_nor_revives(spark, deliver, places, replayed):
     location, embedder = places[0], CountingEmbedder(spark)
     create_index(frame(spark, "code_chunks", [chunk(0, "a"), chunk(1, "b")]), location, embedder)
