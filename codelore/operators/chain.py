@@ -153,9 +153,9 @@ def generate(
             return {}
         messages = [{"role": role, "content": content} for role, content in zip(roles, contents)]
         try:
-            content = model.reply(Prompt(messages, passages), temperature, max_tokens)
+            said = model.reply(Prompt(messages, passages), temperature, max_tokens)
             # A lone surrogate in one reply must not fail the conversion of the whole batch.
-            return {"content": content.encode(errors="replace").decode()}
+            return {"content": said.encode(errors="replace").decode()}
         except Exception as failure:
             return {"error": str(failure) or type(failure).__name__}
 
@@ -170,7 +170,8 @@ def generate(
     outcome = chat.asNondeterministic()(
         "messages.role", "messages.content", quoted.cast("array<string>")
     )
-    reply = F.when(F.isnull("_outcome.error"), message("assistant", F.col("_outcome.content")))
+    content = F.col("_outcome.content")
+    reply = F.when(content.isNotNull(), message("assistant", content))
     return (
         prompts.withColumn("_outcome", outcome)
         .withColumns({"reply": reply, "error": F.col("_outcome.error")})

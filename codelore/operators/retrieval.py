@@ -1,6 +1,6 @@
 """Searching an index by text or by vector, and shaping the hits.
 
-Hits have hit_rank (from 1), score and the index's key. Equal texts are embedded and searched once.
+Hits have hit_rank (from 1), score and the index's key. Equal questions are searched once.
 """
 
 from collections.abc import Callable, Sequence

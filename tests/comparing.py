@@ -17,7 +17,7 @@ def data_dir(name: str) -> str:
 
 
 def run_sql(sql: str, folder: str) -> pa.Table:
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "8GB"}) as connection:
         for name in TABLES:
             path = Path(folder, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path

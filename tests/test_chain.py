@@ -84,6 +84,11 @@ def test_the_template_is_filled_once(spark):
         chain.render_prompt(rows, "no place for it")
 
 
+def test_a_row_without_a_question_gets_neither_reply_nor_error(spark):
+    replies = chain.generate(prompts(spark, None), EchoModel())
+    assert tuples(replies, "messages", "reply", "error") == [(None, None, None)]
+
+
 def test_a_users_model_gets_the_prompt_and_the_settings(spark, chunks, tmp_path, any_size):
     bodies = [body("old", "stock"), "{", body("fail"), *[body("stock")] * 3]
     index, output = str(tmp_path / "index"), str(tmp_path / "answers")
