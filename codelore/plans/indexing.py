@@ -3,6 +3,7 @@
 Besides the synced columns and the vector, a stored row has the commit_version of the change that
 set it and its vector_source: "kept" since the build, "reused" from a row with the same text, or
 "embedded" by a sync. A deleted key leaves a hidden row, so that no late, older change revives it.
+Versions are compared per key, so an index must follow a single feed.
 """
 
 from collections.abc import Sequence

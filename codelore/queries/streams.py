@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from codelore.queries.defaults import CHAT_MODEL, EMBEDDER, row_nos, store_deployed_index
 from codelore.session import fresh_folder
-from codelore.sources.tables import read_table
+from codelore.sources.tables import read_table, table_path
 from codelore.streaming import answers, knowledge, operations
 from codelore.streaming.runner import replay
 
@@ -42,7 +42,7 @@ def closed_hours_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The stored log comes as one batch, because a watermark would drop rows replayed out of order.
     """
-    log = replay(read_table(spark, data_dir, "serving_log"), "serving_log", batches=1)
+    log = replay(spark, table_path(data_dir, "serving_log"), "serving_log", batches=1)
     return operations.closed_hours_stream(log, *_places(spark, "closed-hours"))
 
 
@@ -71,7 +71,7 @@ def chat_session_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return replay(read_table(spark, data_dir, name), name)
+    return replay(spark, table_path(data_dir, name), name)
 
 
 def _places(spark: SparkSession, label: str) -> tuple[str, str]:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from codelore.schemas import TABLES, ddl
 from codelore.session import fresh_folder
 from codelore.sources.stored_table import StoredTable
+from codelore.sources.tables import read_checked
 
 
 def read_stream(
@@ -21,13 +22,18 @@ def read_stream(
     return reader.parquet(folder)
 
 
-def replay(rows: DataFrame, name: str, batches: int = 3) -> DataFrame:
-    """Return the stored rows of the table `name` as a stream of several batches, for a backfill."""
-    spark = rows.sparkSession
-    folder = fresh_folder(spark, f"replay-{name}")
-    files_per_batch = math.ceil(max(rows.rdd.getNumPartitions(), 1) / batches)
-    rows.repartition(batches * files_per_batch).write.parquet(folder)
-    return read_stream(spark, folder, name, files_per_batch)
+def replay(spark: SparkSession, path: str, name: str, batches: int = 3) -> DataFrame:
+    """Return the stored table `name` at `path` as a stream of several batches, for a backfill.
+
+    A stream advances file by file, so a table of too few files is first dealt out to more.
+    """
+    rows = read_checked(spark, path, name)
+    files = len(rows.inputFiles())
+    if files <= batches:
+        files = batches * math.ceil(max(rows.rdd.getNumPartitions(), 1) / batches)
+        path = fresh_folder(spark, f"replay-{name}")
+        rows.repartition(files).write.parquet(path)
+    return read_stream(spark, path, name, math.ceil(files / batches))
 
 
 def run_batches(stream: DataFrame, checkpoint: str, merge: Callable[[DataFrame], object]) -> None:

@@ -55,8 +55,10 @@ def logged(request_id: int, minute: float, delay: float = 0, status: int = 200)
     return request_id, None, at(minute), at(minute + delay), 1, status, 10.0 * request_id
 
 
-def test_a_replay_has_several_batches_and_a_rerun_has_none(spark, places):
-    stream, sizes = replay(frame(spark, "documents", zip(range(30))), "documents"), []
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_replay_has_several_batches_and_a_rerun_has_none(spark, location, places, files):
+    frame(spark, "documents", zip(range(30))).repartition(files).write.parquet(location)
+    stream, sizes = replay(spark, location, "documents"), []
     for _ in range(2):
         run_batches(stream, places[1], lambda batch: sizes.append(batch.count()))
     assert len(sizes) == 3 and sum(sizes) == 30
