@@ -194,7 +194,7 @@ def _assert_ranked(keys: list[int], scores: list[float], candidates: int) -> Non
 
 def _means(points: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each point's place among the groups and the groups' means; equal points must share one."""
-    assert len({(p.tobytes(), g) for p, g in zip(points, groups)}) == len(np.unique(points, axis=0))
+    assert len({(*p, g) for p, g in zip(points.tolist(), groups)}) == len(np.unique(points, axis=0))
     names, own = np.unique(groups, return_inverse=True)
     return own, np.array([points[groups == name].mean(axis=0) for name in names])
 
