@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from codelore.session import folder_bytes, fresh_folder, limit, shared_folder
+from codelore.session import changed_setting, folder_bytes, fresh_folder, limit, shared_folder
 
 _FIELD_BYTES = 8
 _MAX_FILES_TO_LIST = 1000
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class Measured(NamedTuple):
@@ -43,9 +44,13 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def stage(df: DataFrame) -> DataFrame:
-    """Materialize `df` as Parquet, for wide rows of which most readers need only a few columns."""
+    """Materialize `df` as Parquet, for many rows or rows of which readers need few columns.
+
+    Spark frees the shuffle files behind the rows as soon as these are stored.
+    """
     folder = fresh_folder(df.sparkSession, "stage")
-    df.write.parquet(folder)
+    with changed_setting(df.sparkSession, _FREE_SHUFFLE_FILES, "true"):
+        df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
@@ -54,6 +59,11 @@ def measure(df: DataFrame, **figures: Column) -> Measured:
     return _observed(df, figures, materialize)
 
 
+def measure_staged(df: DataFrame, **figures: Column) -> Measured:
+    """Do what `measure` does, but store the rows as `stage` does."""
+    return _observed(df, figures, stage)
+
+
 def gauge(df: DataFrame, **figures: Column) -> Measured:
     """Do what `measure` does without storing anything, for rows that are cheap to read again."""
 
