@@ -3,7 +3,8 @@
 Let N(g) be the number of open sequences with room for exactly g more tokens. Each piece goes where
 the sum of all N(g) squared becomes smallest (Csirik et al., JACM 2006). That keeps gaps of every
 size in stock, so that most later pieces fill one exactly. Pieces are dealt into shards at random,
-and each shard is packed on its own, longest piece first.
+and each shard is packed on its own, longest piece first. A new sequence is begun only if no open
+one has room, since a shard, unlike an endless stream, could not use up gaps made for stock.
 """
 
 import math
@@ -35,9 +36,9 @@ class SumOfSquaresPacker:
         self._open: list[list[int]] = [[] for _ in range(capacity)]
         self._n_sequences = 0
         # What the sum of squares gains when a sequence comes to have, or ceases to have, each gap.
-        # Full and new sequences are not counted, and no sequence can leave a gap that none has.
+        # Full sequences are not counted, none can leave a gap that none has, and new ones come last.
         self._joining = np.r_[0, np.ones(capacity)]
-        self._leaving = np.r_[np.full(capacity, np.inf), 0]
+        self._leaving = np.r_[np.full(capacity, np.inf), np.finfo(float).max]
 
     def place(self, length: int) -> tuple[int, int]:
         """Return a piece's sequence and its offset there. Ties go to the tightest gap."""
