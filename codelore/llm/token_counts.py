@@ -14,13 +14,12 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from codelore.llm.batches import text_slices
-from codelore.llm.vocabularies import load_ranks
+from codelore.llm.vocabularies import TokenCounter
 from codelore.operators.materialize import measure
 from codelore.operators.skew import latest, lookup
 
@@ -105,12 +104,12 @@ def build_count_trees(
     it encoded. `ranks_file` is a vocabulary in tiktoken's format. A null text becomes empty and has
     no tokens. Null ids and repeated rows stay.
     """
-    encoding = docs.sparkSession.sparkContext.broadcast(load_ranks(ranks_file))
+    counter = docs.sparkSession.sparkContext.broadcast(TokenCounter(ranks_file))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             texts = batch["text"].fill_null("").to_pylist()
-            counted = (_count_document(text, segment_chars, encoding.value) for text in texts)
+            counted = (_count_document(text, segment_chars, counter.value) for text in texts)
             yield _tree_rows(batch["doc_id"], counted)
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
@@ -137,12 +136,12 @@ def apply_edits(trees: DataFrame, ranks_file: str, segment_chars: int = SEGMENT_
     the call. Edits apply in order of start and are clipped to the text that earlier ones left. A
     null length or replacement is empty, and an edit without a start is ignored.
     """
-    encoding = trees.sparkSession.sparkContext.broadcast(load_ranks(ranks_file))
+    counter = trees.sparkSession.sparkContext.broadcast(TokenCounter(ranks_file))
 
     def edit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             rows = batch.to_pylist()
-            edited = (_edit_document(row, segment_chars, encoding.value) for row in rows)
+            edited = (_edit_document(row, segment_chars, counter.value) for row in rows)
             yield _tree_rows(batch["doc_id"], edited)
 
     edits = F.col("edits").cast(EDITS_TYPE)
@@ -150,10 +149,10 @@ def apply_edits(trees: DataFrame, ranks_file: str, segment_chars: int = SEGMENT_
     return rows.mapInArrow(edit, from_arrow_schema(_TREE_SCHEMA))
 
 
-def _leaves(text: str, least_chars: int, encoding: tiktoken.Encoding) -> list[Leaf]:
+def _leaves(text: str, least_chars: int, counter: TokenCounter) -> list[Leaf]:
     """Cut a text between pre-tokens into segments of `least_chars` or more, and encode them."""
     segments = re.findall(rf"(?s).{{{least_chars - 1}}}.*?\S(?=[ \t\r\n])|.+", text)
-    return [(len(segment), len(encoding.encode_ordinary(segment))) for segment in segments]
+    return [(len(segment), counter(segment)) for segment in segments]
 
 
 def _regions(tree: SegmentTree, edits: list[dict | None]) -> list[_Region]:
@@ -187,12 +186,12 @@ def _patched(text: str, begin: int, end: int, edits: Iterable[tuple[int, int, st
     return "".join([*parts, text[begin:end]])
 
 
-def _count_document(text: str, segment_chars: int, encoding: tiktoken.Encoding) -> _Counted:
-    tree = SegmentTree.over(_leaves(text, segment_chars, encoding))
+def _count_document(text: str, segment_chars: int, counter: TokenCounter) -> _Counted:
+    tree = SegmentTree.over(_leaves(text, segment_chars, counter))
     return _Counted(text, tree.tokens[1], tree.tokens[1], len(text), tree.chars, tree.tokens)
 
 
-def _edit_document(row: dict, segment_chars: int, encoding: tiktoken.Encoding) -> _Counted:
+def _edit_document(row: dict, segment_chars: int, counter: TokenCounter) -> _Counted:
     text, tree = row["text"], SegmentTree(row["char_sums"], row["token_sums"])
     tokens_before, rewritten, surplus = tree.tokens[1], [], {}
     for region in _regions(tree, row["edits"] or []):
@@ -202,7 +201,7 @@ def _edit_document(row: dict, segment_chars: int, encoding: tiktoken.Encoding) -
         # Segments may grow to twice their size before they need further leaves.
         fitting = max(math.ceil(len(new_text) / len(nodes)), segment_chars)
         size = fitting if fitting <= 2 * segment_chars else segment_chars
-        leaves = iter(_leaves(new_text, size, encoding))
+        leaves = iter(_leaves(new_text, size, counter))
         for node in nodes:
             tree.set(node, next(leaves, (0, 0)))
         surplus[region.last] = list(leaves)

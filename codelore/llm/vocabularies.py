@@ -7,13 +7,16 @@ from itertools import batched
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 import tiktoken
 from tokenizers import Tokenizer
 
 from codelore.llm.batches import Ragged, offsets
 
 # How byte-level BPE in the manner of GPT-2 cuts a text into pre-tokens.
-PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The matcher inside tiktoken gives up on runs of white space some times longer than this.
+_MAX_MATCHED_CHARS = 100_000
 
 _MAX_REMEMBERED_WORDS = 1 << 20
 _WORDS_PER_CALL = 256
@@ -29,11 +32,27 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def load_ranks(path: str) -> tiktoken.Encoding:
-    """Read a byte-level BPE vocabulary with a token in base64 and its rank on each line."""
-    with open(path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(path, pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens={})
+class TokenCounter:
+    """Counts tokens by a byte-level BPE file with a token in base64 and its rank on each line."""
+
+    def __init__(self, path: str):
+        with open(path, "rb") as lines:
+            pairs = map(bytes.split, lines)
+            self._ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
+        self._encodings: dict[str, tiktoken.Encoding] = {}
+
+    def __call__(self, text: str) -> int:
+        if len(text) <= _MAX_MATCHED_CHARS:
+            return len(self._encoding(_PRE_TOKEN).encode_ordinary(text))
+        uncut = self._encoding("(?s).+")
+        return sum(len(uncut.encode_ordinary(piece)) for piece in regex.findall(_PRE_TOKEN, text))
+
+    def _encoding(self, pattern: str) -> tiktoken.Encoding:
+        if pattern not in self._encodings:
+            self._encodings[pattern] = tiktoken.Encoding(
+                "ranks", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={}
+            )
+        return self._encodings[pattern]
 
 
 class TextEncoder:
