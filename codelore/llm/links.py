@@ -5,6 +5,8 @@ Rows with equal content form a class with a `digest`, its smallest id `first_id`
 class, so that the pairs within a large group never become rows.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,6 +16,8 @@ from codelore.operators.materialize import measure_staged, stage
 from codelore.operators.skew import lookup
 
 TALLY_SCHEMA = "digest binary, first_id long, root long, n_links long"
+# As many edges as one task connects in about 100 MB of memory.
+EDGES_PER_TASK = 1_000_000
 
 
 class LinkTally:
@@ -29,12 +33,7 @@ class LinkTally:
         """Record links, each given once, between the classes at these positions."""
         np.add.at(self._n_links, left, self._copies[right])
         np.add.at(self._n_links, right, self._copies[left])
-        roots = self._roots
-        while (apart := roots[left] != roots[right]).any():
-            left, right = roots[left[apart]], roots[right[apart]]
-            np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-            while (roots != roots[roots]).any():
-                roots[:] = roots[roots]
+        _unite(self._roots, left, right)
 
     def rows(self) -> pa.Table:
         """For each linked class, the rows that it is linked with and a class that it can reach."""
@@ -63,24 +62,43 @@ def label_rows(rows: DataFrame, classes: DataFrame, tallies: DataFrame) -> DataF
     )
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Return (id, component_id) for each node that can reach a smaller one, with the smallest.
 
     `edges` has two integer columns. Large-star and small-star steps alternate until only stars are
     left (Kiveris et al., SoCC 2014). Neither step gathers a node's neighbours, and the edges are
-    stored after each pair of steps.
+    stored after each. Once they are counted to be no more than `edges_per_task`, one task finishes.
     """
     while True:
-        edges = stage(_downwards(edges).distinct())
-        both_ways = edges.union(edges.select("other", "id"))
+        edges = measure_staged(_downwards(edges).distinct())
+        if edges.rows <= edges_per_task:
+            return edges.df.coalesce(1).mapInArrow(_stars, "id long, component_id long")
+        both_ways = edges.df.union(edges.df.select("other", "id"))
         nodes = both_ways.groupBy("id").agg(
             F.min(F.least("id", "other")).alias("least"), F.count("*").alias("degree")
         )
         in_no_star = (F.col("least") < F.col("id")) & (F.col("degree") > 1)
         nodes = measure_staged(nodes.where(in_no_star).drop("degree"))
         if not nodes.rows:
-            return edges.withColumnRenamed("other", "component_id")
-        edges = _small_star(_large_star(edges, nodes.df))
+            return edges.df.withColumnRenamed("other", "component_id")
+        edges = _small_star(_large_star(edges.df, nodes.df))
+
+
+def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+    """Merge the sets that edges connect. `roots` holds the least position in each one's set."""
+    while (apart := roots[left] != roots[right]).any():
+        left, right = roots[left[apart]], roots[right[apart]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while (roots != roots[roots]).any():
+            roots[:] = roots[roots]
+
+
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ends = np.hstack([np.empty((2, 0), np.int64), *(np.stack(batch.columns) for batch in batches)])
+    ids, positions = np.unique(ends, return_inverse=True)
+    roots = np.arange(len(ids))
+    _unite(roots, *positions.reshape(2, -1))
+    yield pa.record_batch({"id": ids, "component_id": ids[roots]}).filter(ids != ids[roots])
 
 
 def _downwards(edges: DataFrame) -> DataFrame:
