@@ -15,14 +15,15 @@ import regex
 from codelore.llm.batches import Ragged, offsets, ranges
 from codelore.llm.hashing import text_bytes
 
+# Of equally good features a tree takes the first, so those that a long text cannot dilute lead.
 FEATURES = (
-    "listed_density",
-    "weak_density",
-    "strong_density",
-    "strong_words",
     "top_strength",
     "second_strength",
     "third_strength",
+    "strong_words",
+    "listed_density",
+    "weak_density",
+    "strong_density",
     "second_person_rate",
     "second_person_proximity",
     "capitals_rate",
@@ -117,11 +118,11 @@ def dense_features(texts: pa.Array, lexicon: Lexicon, variants: np.ndarray) -> n
     hit_strengths = token_strengths[hit_tokens, variants[hit_owners]]
     return np.column_stack(
         [
+            _greatest_three(hit_owners, hit_strengths, n_texts),
+            np.bincount(hit_owners[hit_strengths >= _STRONG], minlength=n_texts),
             rate(among(givers[lexicon.listed[entries]])),
             rate(weak),
             rate(strong),
-            np.bincount(hit_owners[hit_strengths >= _STRONG], minlength=n_texts),
-            _greatest_three(hit_owners, hit_strengths, n_texts),
             rate(pronouns),
             _proximity(owners, weak, pronouns, n_texts),
             rate(where(pc.and_(pc.utf8_is_upper(reading.tokens), pc.greater(bare, 1)))),
