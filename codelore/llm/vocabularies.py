@@ -2,7 +2,7 @@
 
 import base64
 import os
-from itertools import batched
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +19,11 @@ _PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(
 _MAX_MATCHED_CHARS = 100_000
 
 _MAX_REMEMBERED_WORDS = 1 << 20
-_WORDS_PER_CALL = 256
-# Comes out the same whole and word by word only if a tokenizer drops white space.
-_PROBE = " It's 42,  of\tthe\n\nwords. "
+# Latin-1 letters, which Unicode normalization leaves alone, and perhaps a full stop or a comma.
+_PLAIN_WORD = r"^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
+# Comes out the same whole and word by word only if a tokenizer drops white space, puts letters in
+# lower case and parts them from punctuation.
+_PROBE = " It's 42,  of\tthe\n\nÉtude, Words. "
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -58,44 +60,64 @@ class TokenCounter:
 class TextEncoder:
     """Turns texts into the ids that a file of the `tokenizers` library gives, without added ones.
 
-    If the tokenizer drops white space, a word's ids do not depend on its neighbours. Each distinct
-    word is then encoded once and remembered, which is several times faster.
+    If the tokenizer drops white space and case, a word's ids do not depend on its neighbours. Each
+    distinct word is then encoded once and remembered, which is several times faster.
     """
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = pa.array([], pa.string())
+        self._numbers: dict[str, int] = {}
         self._word_ids = pa.array([], pa.list_(pa.uint32()))
-        whole, by_words = self._encode_texts([_PROBE]), self._encode_words(_PROBE.split())
-        self._drops_spaces = np.array_equal(whole.values, by_words.values)
+        probes = [_PROBE, *map(str, self._tokenizer.get_added_tokens_decoder().values())]
+        whole, by_words = self._encode_texts(probes), self._encode_by_words(pa.array(probes))
+        self._goes_by_words = np.array_equal(whole.values, by_words.values)
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text; a null text has none."""
         texts = texts.cast(pa.string()).fill_null("")
-        if not self._drops_spaces:
-            return self._encode_texts(texts.to_pylist())
+        if self._goes_by_words:
+            return self._encode_by_words(texts)
+        return self._encode_texts(texts.to_pylist())
+
+    def _encode_by_words(self, texts: pa.Array) -> Ragged:
+        """Encode each distinct word as two parts, so that "Word" and "word," share their work."""
         words = pc.ascii_split_whitespace(texts)
-        ids = Ragged.from_arrow(self._recall(words.flatten()))
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary
+        is_plain = pc.match_substring_regex(distinct, _PLAIN_WORD)
+        heads = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(distinct, ".,")), distinct)
+        last = pc.utf8_slice_codeunits(distinct, -1)
+        tails = pc.if_else(pc.and_(is_plain, pc.is_in(last, pa.array([".", ","]))), last, "")
+        parts = pa.concat_arrays([heads, tails]).dictionary_encode()
+        in_pairs = parts.indices.to_numpy().reshape(2, -1).T.ravel()
+        ids = Ragged.from_arrow(self._recall(parts.dictionary).take(in_pairs))
+        by_word = Ragged(ids.values, ids.counts.reshape(-1, 2).sum(axis=1)).to_arrow()
+        ids = Ragged.from_arrow(by_word.take(coded.indices))
         return Ragged(ids.values, np.diff(offsets(ids.counts)[words.offsets.to_numpy()]))
 
-    def _recall(self, words: pa.Array) -> pa.Array:
+    def _recall(self, distinct: pa.Array) -> pa.Array:
         """The ids of each word. The words met first, mostly the frequent ones, stay in memory."""
-        n_known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new = self._encode_words(coded.dictionary[n_known:].to_numpy(zero_copy_only=False).tolist())
-        word_ids = pa.concat_arrays([self._word_ids, new.to_arrow()])
-        self._words = coded.dictionary[:_MAX_REMEMBERED_WORDS]
+        words, n_known = distinct.to_numpy(zero_copy_only=False), len(self._numbers)
+        numbers = np.fromiter(map(self._numbers.get, words, repeat(-1)), np.int64, len(words))
+        new = words[numbers < 0].tolist()
+        numbers[numbers < 0] = n_known + np.arange(len(new))
+        word_ids = pa.concat_arrays([self._word_ids, self._encode_words(new).to_arrow()])
+        self._numbers.update(zip(new, range(n_known, _MAX_REMEMBERED_WORDS)))
         self._word_ids = word_ids[:_MAX_REMEMBERED_WORDS]
-        return word_ids.take(coded.indices[n_known:])
+        return word_ids.take(numbers)
 
     def _encode_words(self, words: list[str]) -> Ragged:
-        ids, counts = [], []
-        for some in batched(words, _WORDS_PER_CALL):
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoded.ids
-            counts += np.bincount(np.array(encoded.word_ids, int), minlength=len(some)).tolist()
+        ids, counts, merge = [], [], self._tokenizer.model.tokenize
+        for word in words:
+            if word.isascii() and word.isalpha():
+                # It is in lower case by now, and so a finished pre-token.
+                own = [token.id for token in merge(word)]
+            else:
+                own = self._tokenizer.encode(word, add_special_tokens=False).ids
+            ids += own
+            counts.append(len(own))
         return Ragged(np.array(ids, np.uint32), np.array(counts, np.int64))
 
     def _encode_texts(self, texts: list[str]) -> Ragged:
