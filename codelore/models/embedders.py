@@ -15,7 +15,11 @@ TERM = r"[A-Za-z0-9_\u00C0-\u1FFF\u3040-\uD7FF]+"
 
 
 class Embedder(Protocol):
-    """Any picklable object with these members. Set up heavy state on the first call."""
+    """Any picklable object with these members. Set up heavy state on the first call.
+
+    An embedder that may refuse single texts should also have `embed_or_refuse`, which returns the
+    matrix, with zeros for those texts, and for each text the reason or None.
+    """
 
     embedder_id: str
     width: int

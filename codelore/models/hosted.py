@@ -6,7 +6,9 @@ import random
 import time
 import urllib.request
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from itertools import batched, chain
 from typing import Any
 from urllib.error import HTTPError
 
@@ -16,6 +18,10 @@ from codelore.models.chat import Prompt
 
 # Time-out, rate limit and passing server faults.
 _PASSING_STATUSES = (408, 429, 500, 502, 503, 504)
+# Bad request, content too large and unprocessable content: faults that may lie in one text.
+_REFUSING_STATUSES = (400, 413, 422)
+# A service that refuses even this text is set up wrongly.
+_HARMLESS_TEXT = "hello"
 
 
 @dataclass(frozen=True)
@@ -34,7 +40,10 @@ class Endpoint:
     opener: Callable = urllib.request.urlopen
 
     def post(self, route: str, body: dict[str, Any]) -> dict[str, Any]:
-        """Send one JSON request, waiting ever longer and trying again after passing faults."""
+        """Send one JSON request, and try again after passing faults.
+
+        The waits grow, and are never shorter than the seconds that a Retry-After header asks for.
+        """
         request = urllib.request.Request(
             f"{self.url.rstrip('/')}/{route}",
             json.dumps(body).encode(),
@@ -49,7 +58,9 @@ class Endpoint:
             except OSError as fault:
                 if isinstance(fault, HTTPError) and fault.code not in _PASSING_STATUSES:
                     raise
-                time.sleep(self.first_wait_seconds * 2**attempt * random.uniform(0.5, 1.5))
+                wait = self.first_wait_seconds * 2**attempt * random.uniform(0.5, 1.5)
+                asked = (getattr(fault, "headers", None) or {}).get("Retry-After", "")
+                time.sleep(max(wait, int(asked) if asked.isdecimal() else 0))
         return self._send(request)
 
     def _send(self, request: urllib.request.Request) -> dict[str, Any]:
@@ -65,20 +76,43 @@ class HostedEmbedder:
     embedder_id: str
     width: int
     texts_per_call: int = 64
+    concurrency: int = 4
 
     def embed(self, texts: list[str]) -> np.ndarray:
-        """Embed the texts in small calls. Blank ones, which services refuse, get zeros."""
-        vectors = np.zeros((len(texts), self.width), np.float32)
+        """Embed the texts in small calls. Blank and refused ones get zeros."""
+        return self.embed_or_refuse(texts)[0]
+
+    def embed_or_refuse(self, texts: list[str]) -> tuple[np.ndarray, list[str | None]]:
+        """Do what `embed` does, and also return for each text why it was refused, or None."""
+        vectors, refusals = np.zeros((len(texts), self.width), np.float32), [None] * len(texts)
         filled = [row for row, text in enumerate(texts) if text.strip()]
-        for start in range(0, len(filled), self.texts_per_call):
-            rows = filled[start : start + self.texts_per_call]
-            body = {"model": self.embedder_id, "input": [texts[row] for row in rows]}
-            items = sorted(self.endpoint.post("embeddings", body)["data"], key=lambda x: x["index"])
-            returned = np.array([item["embedding"] for item in items], np.float32)
-            if returned.shape != (len(rows), self.width):
-                raise ValueError(f"{self.embedder_id} returned vectors of shape {returned.shape}")
-            vectors[rows] = returned
-        return vectors
+        calls = batched((texts[row] for row in filled), self.texts_per_call)
+        with ThreadPoolExecutor(self.concurrency) as pool:
+            for row, outcome in zip(filled, chain.from_iterable(pool.map(self._outcomes, calls))):
+                vectors[row], refusals[row] = outcome
+        if any(refusals):
+            self._call((_HARMLESS_TEXT,))
+        return vectors, refusals
+
+    def _outcomes(self, texts: tuple[str, ...]) -> list[tuple[np.ndarray, str | None]]:
+        """Each text's vector and refusal. A refused call is halved to find the texts at fault."""
+        try:
+            return [(vector, None) for vector in self._call(texts)]
+        except HTTPError as fault:
+            if fault.code not in _REFUSING_STATUSES:
+                raise
+            if len(texts) == 1:
+                return [(np.zeros(self.width), str(fault))]
+        half = len(texts) // 2
+        return self._outcomes(texts[:half]) + self._outcomes(texts[half:])
+
+    def _call(self, texts: tuple[str, ...]) -> np.ndarray:
+        body = {"model": self.embedder_id, "input": texts}
+        items = sorted(self.endpoint.post("embeddings", body)["data"], key=lambda x: x["index"])
+        returned = np.array([item["embedding"] for item in items], np.float32)
+        if returned.shape != (len(texts), self.width):
+            raise ValueError(f"{self.embedder_id} returned vectors of shape {returned.shape}")
+        return returned
 
 
 @dataclass(frozen=True)

@@ -32,23 +32,37 @@ class VectorIndex:
     name: str = "unstored"
 
 
-def embed_text(df: DataFrame, text: str, embedder: Embedder) -> DataFrame:
-    """Add the `embedding` of a text column, computed in Arrow batches. Null counts as empty."""
+def embed_text(
+    df: DataFrame, text: str, embedder: Embedder, with_refusal: bool = False
+) -> DataFrame:
+    """Add the `embedding` of a text column, computed in Arrow batches. Null counts as empty.
+
+    A text that the embedder refuses gets a vector of zeros, and `with_refusal` adds the reason.
+    """
+
+    def embed(texts: list[str]) -> tuple[np.ndarray, list[str | None]]:
+        if hasattr(embedder, "embed_or_refuse"):
+            return embedder.embed_or_refuse(texts)
+        return embedder.embed(texts), [None] * len(texts)
 
-    @F.arrow_udf("array<float>")
-    def embedding(texts: pa.Array) -> pa.Array:
+    @F.arrow_udf("embedding array<float>, refusal string")
+    def embedded(texts: pa.Array) -> pa.Array:
         encoded = pc.fill_null(texts, "").dictionary_encode()
         distinct = encoded.dictionary.to_pylist()
-        vectors = np.empty((len(distinct), embedder.width), np.float32)
+        vectors, refusals = np.empty((len(distinct), embedder.width), np.float32), []
         for start in range(0, len(distinct), _TEXTS_AT_ONCE):
             piece = slice(start, start + _TEXTS_AT_ONCE)
-            made = np.asarray(embedder.embed(distinct[piece]), np.float32)
+            made, refusals[piece] = embed(distinct[piece])
+            made = np.asarray(made, np.float32)
             if made.shape != vectors[piece].shape or not np.isfinite(made).all():
                 raise ValueError(f"each vector must be {embedder.width} finite numbers")
             vectors[piece] = made
-        return to_lists(vectors[encoded.indices.to_numpy()])
+        fields = [to_lists(vectors), pa.array(refusals, pa.string())]
+        return pa.StructArray.from_arrays(fields, ["embedding", "refusal"]).take(encoded.indices)
 
-    return df.withColumn("embedding", embedding(text))
+    added = ("embedding", "refusal") if with_refusal else ("embedding",)
+    outcome = df.withColumn("_embedded", embedded(text))
+    return outcome.withColumns({name: F.col("_embedded")[name] for name in added}).drop("_embedded")
 
 
 def build_index(

@@ -1,7 +1,7 @@
 """Reliable checkpoints that also measure their rows, so that joins can be chosen by real size."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -48,10 +48,28 @@ def stage(df: DataFrame) -> DataFrame:
 
     Spark frees the shuffle files behind the rows as soon as these are stored.
     """
-    folder = fresh_folder(df.sparkSession, "stage")
-    with changed_setting(df.sparkSession, _FREE_SHUFFLE_FILES, "true"):
-        df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    return stage_all([df])
+
+
+def stage_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """Stage at least one part, each before the next is asked for, and return all their rows."""
+    folder = None
+    for part in parts:
+        folder = folder or fresh_folder(part.sparkSession, "stage")
+        with changed_setting(part.sparkSession, _FREE_SHUFFLE_FILES, "true"):
+            part.write.mode("append").parquet(folder)
+    return part.sparkSession.read.schema(part.schema).parquet(folder)
+
+
+def portions(rows: DataFrame, key: Sequence[str], count: int) -> Iterable[DataFrame]:
+    """Split rows by their key into `count` portions that can each be read without the others."""
+    if count <= 1:
+        return [rows]
+    folder = fresh_folder(rows.sparkSession, "portions")
+    numbered = rows.withColumn("portion", F.pmod(F.xxhash64(*key), count))
+    numbered.hint("rebalance", "portion").write.partitionBy("portion").parquet(folder)
+    stored = rows.sparkSession.read.schema(numbered.schema).parquet(folder)
+    return (stored.where(F.col("portion") == number).drop("portion") for number in range(count))
 
 
 def measure(df: DataFrame, **figures: Column) -> Measured:

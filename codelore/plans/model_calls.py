@@ -10,21 +10,22 @@ from codelore.functions.text import text_hash
 from codelore.models import ChatModel, Embedder
 from codelore.operators.chain import generate
 from codelore.operators.index import embed_text
-from codelore.operators.materialize import materialize, measure
+from codelore.operators.materialize import materialize, measure, portions
 from codelore.operators.skew import lookup
-from codelore.session import fresh_folder, limit
+from codelore.session import limit
 from codelore.sources.stored_table import StoredTable
 
-_MAX_PORTIONS = 256
-
 
 def embed_resumably(rows: DataFrame, text: str, embedder: Embedder, *, location: str) -> DataFrame:
-    """Do what `embed_text` does, keeping each distinct text's vector in the table at `location`."""
+    """Do what `embed_text` does, keeping each distinct text's vector in the table at `location`.
+
+    That table also keeps the `refusal` of each text that the embedder would not take.
+    """
     keyed = rows.withColumn("text_hash", text_hash(F.coalesce(text, F.lit(""))))
     vectors = _fill_in(
         StoredTable(rows.sparkSession, location, ["text_hash"]),
         keyed.select("text_hash", text),
-        lambda texts: embed_text(texts, text, embedder).drop(text),
+        lambda texts: embed_text(texts, text, embedder, with_refusal=True).drop(text),
         embedder.embedder_id,
     )
     return lookup(keyed, vectors, ["text_hash"]).select(*rows.columns, "embedding")
@@ -65,21 +66,10 @@ def _fill_in(
         done = results.read() if final is None else results.read().where(final)
         work = work.join(done, results.key, "left_anti")
     pending = measure(work)
-    count = min(math.ceil(pending.rows / limit(spark, "modelRowsPerSave")), _MAX_PORTIONS)
+    count = math.ceil(pending.rows / limit(spark, "modelRowsPerSave"))
     save = results.append if final is None else results.upsert
-    for portion in _portions(pending.df, results.key, count):
+    for portion in portions(pending.df, results.key, count):
         # Calls cost time out of all proportion to their bytes, so every core gets a share.
         shares = portion.repartition(spark.sparkContext.defaultParallelism, *results.key)
         save(call(shares), model_id=model_id)
     return results.read()
-
-
-def _portions(rows: DataFrame, key: list[str], count: int) -> list[DataFrame]:
-    """Split rows into portions that can each be read without the others."""
-    if count <= 1:
-        return [rows]
-    folder = fresh_folder(rows.sparkSession, "portions")
-    numbered = rows.withColumn("portion", F.pmod(F.xxhash64(*key), count))
-    numbered.hint("rebalance", "portion").write.partitionBy("portion").parquet(folder)
-    stored = rows.sparkSession.read.schema(numbered.schema).parquet(folder)
-    return [stored.where(F.col("portion") == number).drop("portion") for number in range(count)]
