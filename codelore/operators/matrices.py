@@ -1,14 +1,18 @@
 """Conversions between Arrow columns of vectors and NumPy matrices, for use inside tasks.
 
 A vector is a list of numbers, or is packed: its least element and its step as two 32-bit floats,
-then one byte per element that counts steps above the least.
+then one byte per element that counts steps above the least. The elements are packed after a fixed
+rotation that evens them out, so that a few large ones cannot make the step coarse for all others.
 """
 
+import hashlib
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 _HEADER_BYTES = 8
+_ROTATION_STEPS = 2
 
 
 def widths(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -24,7 +28,10 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
         return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
     packed = np.frombuffer(b"".join(vectors.to_pylist()), np.uint8).reshape(len(vectors), -1)
     header = packed[:, :_HEADER_BYTES].copy().view("<f4").astype(np.float64)
-    return header[:, :1] + header[:, 1:] * packed[:, _HEADER_BYTES:]
+    matrix = header[:, :1] + header[:, 1:] * packed[:, _HEADER_BYTES:]
+    for signs in reversed(_fixed_signs(matrix.shape[1])):
+        matrix = _hartley(matrix) * signs
+    return matrix
 
 
 def to_lists(matrix: np.ndarray) -> pa.Array:
@@ -36,6 +43,8 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
 def to_packed(matrix: np.ndarray) -> list[bytes]:
     """The directions of a matrix's rows in packed form, which serves searches by cosine."""
     directions = unit_rows(matrix)
+    for signs in _fixed_signs(matrix.shape[1]):
+        directions = _hartley(directions * signs)
     least = directions.min(axis=1, keepdims=True)
     step = (directions.max(axis=1, keepdims=True) - least) / 255
     codes = np.rint((directions - least) / np.where(step > 0, step, 1)).astype(np.uint8)
@@ -61,5 +70,17 @@ def rows_by_value(values: np.ndarray) -> dict[int, np.ndarray]:
     return dict(zip(distinct.tolist(), np.split(order, starts[1:])))
 
 
+def _fixed_signs(width: int) -> np.ndarray:
+    """Rows of +1 and -1 that look random and are the same on every machine."""
+    drawn = np.frombuffer(hashlib.shake_128().digest(_ROTATION_STEPS * width), np.uint8)
+    return np.where(drawn % 2, -1.0, 1.0).reshape(_ROTATION_STEPS, width)
+
+
+def _hartley(matrix: np.ndarray) -> np.ndarray:
+    """The Hartley transform of each row, which keeps lengths and is its own inverse."""
+    spectrum = np.fft.fft(matrix, norm="ortho")
+    return spectrum.real - spectrum.imag
+
+
 def _is_packed(vectors: pa.Array | pa.ChunkedArray) -> bool:
     return pa.types.is_binary(vectors.type) or pa.types.is_large_binary(vectors.type)
