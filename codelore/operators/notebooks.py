@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from codelore.functions.values import evaluated_once
-from codelore.operators.skew import latest
+from codelore.operators.materialize import measure
+from codelore.operators.skew import latest, lookup
 
 # Folders that hold no production notebooks.
 EXCLUDED_NAMES = ("archive", "sandbox", "scratch", "templates")
@@ -95,10 +96,14 @@ def fetch_notebooks(
 ) -> DataFrame:
     """Return file_name, file_path, file_text and error of each wanted source's newest export.
 
-    A source without any export has the error "no_export". Older exports are never decoded.
+    A source without any export has the error "no_export". The winning exports are picked without
+    their payloads, so older and unwanted ones are neither shuffled nor decoded.
     """
     exports = exports.select(F.col("notebook_path").alias("file_path"), *EXPORT_ORDER, "content")
-    newest = latest(exports, ["file_path"], EXPORT_ORDER)
-    decoded = decode_payloads(wanted_sources(entries, excluded).join(newest, "file_path", "left"))
+    newest = latest(exports.drop("content"), ["file_path"], EXPORT_ORDER)
+    sources = measure(wanted_sources(entries, excluded).join(newest, "file_path", "left"))
+    fetched = lookup(exports, sources, newest.columns).dropDuplicates(["file_path", "file_name"])
+    never_exported = sources.df.where(F.isnull("export_id"))
+    decoded = decode_payloads(fetched.unionByName(never_exported, allowMissingColumns=True))
     error = F.when(F.isnull("export_id"), "no_export").otherwise(F.col("error"))
     return decoded.select("file_name", "file_path", "file_text", error.alias("error"))

@@ -17,7 +17,7 @@ LIMITS = {
     "skewCheckBytes": 4 << 20,
     # The vectors of one side of a search that a task holds at once.
     "tileBytes": 64 << 20,
-    # The most bytes of cell centres, which every task needs while vectors are put into cells.
+    # The most bytes of cell centres, or of an embedder's weights, that a task holds at once.
     "centreBytes": 256 << 20,
     # The rows sent to a model between two saves of its results.
     "modelRowsPerSave": 1_000_000,
@@ -85,9 +85,14 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def folder_bytes(spark: SparkSession, folder: str) -> int:
-    """Return the size of all files below a folder on any storage that Spark can reach."""
+def hadoop_path(spark: SparkSession, place: str) -> tuple:
+    """Return Hadoop's file system and path for a place on any storage that Spark can reach."""
     context = spark.sparkContext
-    path = context._jvm.org.apache.hadoop.fs.Path(folder)
-    storage = path.getFileSystem(context._jsc.hadoopConfiguration())
+    path = context._jvm.org.apache.hadoop.fs.Path(place)
+    return path.getFileSystem(context._jsc.hadoopConfiguration()), path
+
+
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """Return the size of all files below a folder."""
+    storage, path = hadoop_path(spark, folder)
     return storage.getContentSummary(path).getLength()

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from codelore.schemas import CHUNK, TABLES, conform
 from codelore.session import fresh_folder
 
+# Marks the name of a finished table that is about to take the place of another.
+_SUCCESSOR = "__codelore_next"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """The place of a named input table in a data folder."""
@@ -41,15 +44,23 @@ def write_chunk_table(chunks: DataFrame, table: str) -> DataFrame:
 def replace_table(rows: DataFrame, table: str) -> DataFrame:
     """Replace the rows and the schema of a catalog table and return the stored rows.
 
-    Spark's own overwrite drops the table before it writes. Here the name moves only once the new
-    rows lie in a folder of their own, so a failed job leaves the old table, and `rows` may read it.
+    Spark's own overwrite drops the table before it writes. Here the new rows first become a table
+    of their own, so a failed job leaves the old table, and `rows` may read it. If a job stops while
+    the name is being moved, `open_table` and the next replacement finish the move.
     """
     spark, (database, _, name) = rows.sparkSession, table.rpartition(".")
     home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
     folder = f"{home}/{name}-{uuid.uuid4().hex}"
     rows.write.parquet(folder)
-    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:table)", {"table": table})
-    return spark.catalog.createTable(table, folder, "parquet", rows.schema)
+    _adopt_successor(spark, table)
+    spark.catalog.createTable(f"{table}{_SUCCESSOR}", folder, "parquet", rows.schema)
+    return open_table(spark, table)
+
+
+def open_table(spark: SparkSession, table: str) -> DataFrame:
+    """Return the newest finished rows of a catalog table."""
+    _adopt_successor(spark, table)
+    return spark.table(table)
 
 
 def fresh_table(spark: SparkSession, name: str) -> str:
@@ -58,3 +69,10 @@ def fresh_table(spark: SparkSession, name: str) -> str:
     location = fresh_folder(spark, "tables").replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(f"CREATE DATABASE {database} LOCATION '{location}'")
     return f"{database}.{name}"
+
+
+def _adopt_successor(spark: SparkSession, table: str) -> None:
+    names = {"table": table, "successor": f"{table}{_SUCCESSOR}"}
+    if spark.catalog.tableExists(names["successor"]):
+        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:table)", {"table": table})
+        spark.sql("ALTER TABLE IDENTIFIER(:successor) RENAME TO IDENTIFIER(:table)", names)

@@ -5,8 +5,9 @@ import pytest
 from codelore.operators.notebooks import decode_payloads, derive_source_paths, exclude_sources
 from codelore.plans import ingest
 from codelore.schemas import CHUNK
+from codelore.sources import files as file_sources
 from codelore.sources.files import read_documents
-from codelore.sources.tables import replace_table
+from codelore.sources.tables import open_table, replace_table
 from tests.building import frame, payload, tuples, write_workspace
 
 WORKSPACE = {
@@ -99,6 +100,18 @@ def test_a_table_outlives_a_failed_replacement_and_can_replace_itself(spark, tab
     assert tuples(replace_table(spark.table(table).where("id > 0"), table)) == [(1,), (2,)]
 
 
+def test_a_replacement_that_stops_after_the_drop_is_finished_later(spark, table, monkeypatch):
+    def unless_renaming(sql: str, names: dict, run=spark.sql):
+        return 1 / 0 if "RENAME" in sql else run(sql, names)
+
+    replace_table(spark.range(1), table)
+    with monkeypatch.context() as patched:
+        patched.setattr(spark, "sql", unless_renaming)
+        with pytest.raises(ZeroDivisionError):
+            replace_table(spark.range(2), table)
+    assert tuples(open_table(spark, table)) == [(0,), (1,)]
+
+
 def test_inputs_of_the_wrong_shape_are_refused(spark, tmp_path, table):
     entries, exports = write_workspace(spark, tmp_path, WORKSPACE)
     with pytest.raises(ValueError, match="entry_path must be string but is missing"):
@@ -134,3 +147,17 @@ def test_text_files_come_back_unchanged(spark, tmp_path, table):
 def test_a_listed_file_that_is_gone_is_reported(spark, tmp_path):
     manifest = frame(spark, "file_name string, file_path string", [("gone", "/gone")])
     assert tuples(read_documents(manifest, str(tmp_path))) == [("gone", "/gone", None, "missing")]
+
+
+@pytest.mark.parametrize("storage", ["mounted", "hadoop"])
+def test_a_folder_is_listed_in_pages_with_empty_and_hidden_files(
+    spark, tmp_path, monkeypatch, storage
+):
+    monkeypatch.setattr(file_sources, "_NAMES_PER_PAGE", 2)
+    names = [".a.txt", "_b.txt", "c.txt", "d.txt", "e.txt"]
+    folder = write_files(tmp_path, dict.fromkeys([*names, "f.bak", "g.txt/h.txt"], b""))
+    if storage == "hadoop":
+        mounts = spark.sparkContext._jsc.hadoopConfiguration()
+        mounts.set("fs.viewfs.mounttable.listing.link./in", f"file://{folder}")
+        folder = "viewfs://listing/in"
+    assert tuples(file_sources._children(spark, folder, "*.txt", folders=False)) == list(zip(names))
