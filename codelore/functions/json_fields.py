@@ -1,45 +1,105 @@
-"""Strict, typed access to JSON through Spark's variant type.
+"""Strict, typed access to the fields of JSON objects.
 
 `from_json` and `get_json_object` turn numbers into strings and accept some broken documents, so
-they cannot tell a valid message from one of the wrong shape.
+they cannot tell a valid message from one of the wrong shape. Spark's variant parser can, but it
+also rejects some valid ones: those with repeated keys, or with very deep or very long parts. The
+few texts that it rejects therefore get a second reading in Python.
 """
 
+import json
+from collections.abc import Mapping
+from typing import Any, Literal, NamedTuple
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from codelore.functions.values import evaluated_once
 
+_MAX_INTEGER_CHARS = len(str(-(2**63)))
+
 
-def with_json_object(df: DataFrame, text: str, name: str) -> DataFrame:
-    """Add the variant column `name`: the parsed text, or null unless it is one JSON object.
+class JsonField(NamedTuple):
+    """The string, the 64-bit integer or the length of the array at a path; null for anything else.
 
-    Repeated keys are valid JSON, so the session is told to accept them; the last one counts.
+    Each step of the path is a key or the place in an array, counted from the end if negative.
     """
-    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # Spark's parser ignores whatever follows the first value. The text is therefore parsed as the
-    # first item of an array, and is one value only if the second item is the text's own hash.
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
-    parsed = df.withColumn(name, evaluated_once(sealed))
-    is_object = F.col(text).rlike(r"\A\s*\{") & (F.try_variant_get(name, "$[1]", "string") == seal)
-    return parsed.withColumn(name, F.when(is_object, F.try_variant_get(name, "$[0]", "variant")))
 
+    kind: Literal["string", "integer", "length"]
+    path: tuple[str | int, ...]
+
+    def of_variant(self, value: Column) -> Column:
+        for step in self.path:
+            if isinstance(step, str):
+                value = F.try_variant_get(value, f"$.{step}", "variant")
+            else:
+                place = F.lit(step if step < 0 else step + 1)
+                value = F.try_element_at(value.try_cast("array<variant>"), place)
+        if self.kind == "length":
+            return F.array_size(value.try_cast("array<variant>")).cast("long")
+        name = "STRING" if self.kind == "string" else "BIGINT"
+        return F.when(F.schema_of_variant(value) == name, value.try_cast(name))
+
+    def of_object(self, value: Any) -> str | int | None:
+        for step in self.path:
+            if isinstance(step, str):
+                value = value.get(step) if isinstance(value, dict) else None
+            else:
+                is_there = isinstance(value, list) and -len(value) <= step < len(value)
+                value = value[step] if is_there else None
+        if self.kind == "length":
+            return len(value) if isinstance(value, list) else None
+        if self.kind == "string":
+            return value.encode(errors="replace").decode() if isinstance(value, str) else None
+        return value if type(value) is int and -(2**63) <= value < 2**63 else None
 
-def json_array(value: Column | str, path: str) -> Column:
-    """The items at `path` as variants, or null unless an array is there."""
-    return F.try_variant_get(value, path, "array<variant>")
 
+def with_json_fields(
+    df: DataFrame, text: str, name: str, fields: Mapping[str, JsonField]
+) -> DataFrame:
+    """Add the struct `name` of these fields, which is null unless the text is one JSON object.
 
-def json_string(value: Column | str, path: str) -> Column:
-    """The text at `path`, or null unless a JSON string is there."""
-    return _typed(value, path, "STRING")
+    Of repeated keys the last counts. Nesting deeper than Python can follow, some thousands of
+    levels, counts as broken.
+    """
+    kinds = {key: pa.string() if f.kind == "string" else pa.int64() for key, f in fields.items()}
+    struct_type = pa.struct(kinds)
+
+    @F.arrow_udf(from_arrow_type(struct_type))
+    def second_reading(texts: pa.Array) -> pa.Array:
+        found = (_parse_object(one) for one in texts.drop_null().to_pylist())
+        rows = [
+            None if one is None else {key: field.of_object(one) for key, field in fields.items()}
+            for one in found
+        ]
+        given = texts.is_valid().to_numpy(zero_copy_only=False)
+        return pa.array(rows, struct_type).take(pa.array(given.cumsum() - 1, mask=~given))
+
+    # Spark's parser ignores whatever follows the first value. The text is therefore parsed as the
+    # first item of an array, and is one value only if the second item is the text's own hash.
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
+    in_braces = F.col(text).rlike(r"\A\s*\{") & F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
+    is_object = in_braces & (F.try_variant_get(name, "$[1]", "string") == seal)
+    value = F.try_variant_get(name, "$[0]", "variant")
+    values = F.struct(*(field.of_variant(value).alias(key) for key, field in fields.items()))
+    rejected = F.when(F.isnull(name) & in_braces, F.col(text))
+    return (
+        df.withColumn(name, evaluated_once(sealed))
+        .withColumn(name, evaluated_once(F.when(is_object, values)))
+        .withColumn(name, evaluated_once(F.coalesce(name, second_reading(rejected))))
+    )
 
 
-def json_integer(value: Column | str, path: str) -> Column:
-    """The number at `path`, or null unless a JSON integer of at most 64 bits is there."""
-    return _typed(value, path, "BIGINT")
+def _parse_object(text: str) -> dict | None:
+    def integer(digits: str) -> int | None:
+        return int(digits) if len(digits) <= _MAX_INTEGER_CHARS else None
 
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")
 
-def _typed(value: Column | str, path: str, kind: str) -> Column:
-    field = F.try_variant_get(value, path, "variant")
-    return F.when(F.schema_of_variant(field) == kind, field.try_cast(kind))
+    try:
+        return json.loads(text, parse_int=integer, parse_constant=refuse)
+    except (ValueError, RecursionError):
+        return None

@@ -1,4 +1,4 @@
-"""Chat models reply to one prompt at a time, inside Spark tasks."""
+"""Chat models reply to prompts inside Spark tasks."""
 
 import json
 from dataclasses import dataclass
@@ -21,7 +21,9 @@ class ChatModel(Protocol):
     """Any picklable object with these members. Set up heavy state on the first call.
 
     A slow model should also have the attribute `concurrency`. Its prompts are then dealt out to all
-    cores, and each core makes that many calls at once.
+    cores, and each core makes that many calls at once. A model that works on batches should have
+    `prompts_per_call` and the method `replies`, which does for a list what `reply` does for one.
+    The prompts of a batch that fails are asked again one by one.
     """
 
     model_id: str

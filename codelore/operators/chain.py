@@ -4,6 +4,7 @@ Each step adds columns to a DataFrame, so any function can be put between two st
 `DataFrame.transform`. A row that fails a step keeps an `error` and never stops the others.
 """
 
+import itertools
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -12,8 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from codelore.functions.json_fields import json_array, json_integer, json_string, with_json_object
-from codelore.functions.values import evaluated_once
+from codelore.functions.json_fields import JsonField, with_json_fields
 from codelore.models import ChatModel, Prompt
 from codelore.operators.materialize import materialize
 from codelore.operators.retrieval import (
@@ -35,37 +35,53 @@ MAX_TOKENS = 500
 
 _PLACEHOLDER = "{context}"
 
+_REQUEST_FIELDS = {
+    "message_count": JsonField("length", ("messages",)),
+    "last_role": JsonField("string", ("messages", -1, "role")),
+    "question": JsonField("string", ("messages", -1, "content")),
+}
+_REPLY_FIELDS = {
+    "answer": JsonField("string", ("content",)),
+    "finish_reason": JsonField("string", ("finish_reason",)),
+    "prompt_tokens": JsonField("integer", ("usage", "prompt_tokens")),
+    "completion_tokens": JsonField("integer", ("usage", "completion_tokens")),
+}
+
 # Takes prompts and a model and adds reply and error, as `generate` does.
 Generator = Callable[[DataFrame, ChatModel], DataFrame]
 
 
-def validate_requests(requests: DataFrame, body: str = "body") -> DataFrame:
+def request_column(requests: DataFrame) -> str:
+    """The column that holds the requests: a JSON `body`, or else an array of typed `messages`."""
+    return "body" if "body" in requests.columns else "messages"
+
+
+def validate_requests(requests: DataFrame, body: str | None = None) -> DataFrame:
     """Keep one row per request_id and add message_count, last_role, question and error.
 
-    The question is the content of the last message, whatever its role. With an error, which is
+    `body`, by default the `request_column`, holds JSON or an array of (role, content) structs. The
+    question is the content of the last message, whatever its role. With an error, which is
     "malformed", "no_messages" or "no_content", the other three columns are null.
     """
+    body = body or request_column(requests)
     once = spread(requests, "request_id").dropDuplicates(["request_id"])
-    parsed = with_json_object(once, body, "_request")
-    last = F.try_element_at("_messages", F.lit(-1))
-    count = F.array_size("_messages").cast("long")
-    error = (
-        F.when(F.isnull("_request"), "malformed")
-        .when(F.coalesce(count, F.lit(0)) == 0, "no_messages")
-        .when(F.isnull("question"), "no_content")
-    )
-    valid = F.isnotnull("question")
-    return (
-        parsed.withColumn("_messages", json_array("_request", "$.messages"))
-        .withColumn("question", evaluated_once(json_string(last, "$.content")))
-        .select(
-            *requests.columns,
-            F.when(valid, count).alias("message_count"),
-            F.when(valid, json_string(last, "$.role")).alias("last_role"),
+    if isinstance(requests.schema[body].dataType, T.ArrayType):
+        fields = F.struct(
+            F.array_size(body).cast("long").alias("message_count"),
+            F.try_element_at(body, F.lit(-1))["role"].alias("last_role"),
             "question",
-            error.alias("error"),
         )
+        parsed = extract_question(once, body).withColumn("_request", fields)
+    else:
+        parsed = with_json_fields(once, body, "_request", _REQUEST_FIELDS)
+    request = F.col("_request")
+    error = (
+        F.when(request.isNull(), "malformed")
+        .when(F.coalesce(request["message_count"], F.lit(0)) == 0, "no_messages")
+        .when(request["question"].isNull(), "no_content")
     )
+    details = (F.when(error.isNull(), request[name]).alias(name) for name in _REQUEST_FIELDS)
+    return parsed.select(*requests.columns, *details, error.alias("error"))
 
 
 def valid_questions(requests: DataFrame, *columns: str) -> DataFrame:
@@ -148,23 +164,33 @@ def generate(
         # Spark sizes tasks by bytes, and would leave hours of slow calls to a single one.
         prompts = prompts.repartition(prompts.sparkSession.sparkContext.defaultParallelism)
 
-    def ask(roles: list[str] | None, contents: list[str], passages: list[str]) -> dict[str, str]:
-        if roles is None:
-            return {}
-        messages = [{"role": role, "content": content} for role, content in zip(roles, contents)]
+    def ask(some: Sequence[Prompt]) -> list[dict[str, str]]:
         try:
-            said = model.reply(Prompt(messages, passages), temperature, max_tokens)
+            if len(some) == 1:
+                said = [model.reply(some[0], temperature, max_tokens)]
+            else:
+                said = model.replies(list(some), temperature, max_tokens)
             # A lone surrogate in one reply must not fail the conversion of the whole batch.
-            return {"content": said.encode(errors="replace").decode()}
+            texts = (text.encode(errors="replace").decode() for text in said)
+            return [{"content": text} for _, text in zip(some, texts, strict=True)]
         except Exception as failure:
-            return {"error": str(failure) or type(failure).__name__}
+            if len(some) > 1:
+                return [outcome for prompt in some for outcome in ask([prompt])]
+            return [{"error": str(failure) or type(failure).__name__}]
 
     @F.arrow_udf("struct<content: string, error: string>")
     def chat(roles: pa.Array, contents: pa.Array, passages: pa.Array) -> pa.Array:
-        columns = roles.to_pylist(), contents.to_pylist(), passages.to_pylist()
+        rows = list(zip(roles.to_pylist(), contents.to_pylist(), passages.to_pylist()))
+        asked = (
+            Prompt([{"role": role, "content": text} for role, text in zip(*turns)], quotes)
+            for *turns, quotes in rows
+            if turns[0] is not None
+        )
         with ThreadPoolExecutor(concurrency) as pool:
-            outcomes = list((pool.map if concurrency else map)(ask, *columns))
-        return pa.array(outcomes, pa.struct({"content": pa.string(), "error": pa.string()}))
+            calls = itertools.batched(asked, getattr(model, "prompts_per_call", 1))
+            outcomes = itertools.chain.from_iterable((pool.map if concurrency else map)(ask, calls))
+            placed = [{} if row[0] is None else next(outcomes) for row in rows]
+        return pa.array(placed, pa.struct({"content": pa.string(), "error": pa.string()}))
 
     quoted = F.col("passages.text") if "passages" in prompts.columns else F.array()
     outcome = chat.asNondeterministic()(
@@ -187,21 +213,15 @@ def parse_answer(rows: DataFrame, reply: str = "reply") -> DataFrame:
     """
     if isinstance(rows.schema[reply].dataType, T.StructType):
         return rows.withColumn("answer", F.col(reply)["content"]).drop(reply)
-    details = {
-        "finish_reason": json_string("_reply", "$.finish_reason"),
-        "prompt_tokens": json_integer("_reply", "$.usage.prompt_tokens"),
-        "completion_tokens": json_integer("_reply", "$.usage.completion_tokens"),
-    }
+    answered = F.isnotnull("_reply.answer")
     error = (
         F.when(F.isnull(reply), "no_reply")
         .when(F.isnull("_reply"), "malformed")
-        .when(F.isnull("answer"), "no_content")
+        .when(~answered, "no_content")
     )
-    answered = F.isnotnull("answer")
     return (
-        with_json_object(rows, reply, "_reply")
-        .withColumn("answer", evaluated_once(json_string("_reply", "$.content")))
-        .withColumns({name: F.when(answered, value) for name, value in details.items()})
+        with_json_fields(rows, reply, "_reply", _REPLY_FIELDS)
+        .withColumns({name: F.when(answered, F.col("_reply")[name]) for name in _REPLY_FIELDS})
         .withColumn("error", error)
         .drop(reply, "_reply")
     )
@@ -220,7 +240,7 @@ def answer_questions(
     """
     check_template(template)
     questions = distinct_questions(rows)
-    searched = gather_passages(questions, retriever(questions), "text_key").drop("askers")
+    searched = gather_passages(questions, retriever(questions), "text_key")
     answers = parse_answer(generator(render_prompt(format_context(searched), template), model))
     # Context and messages only repeat the passages, so they are rebuilt and not shuffled.
     shared = share_by_question(rows, answers.drop("context", "messages"))
@@ -235,7 +255,7 @@ def answer(
     generator: Generator = generate,
     keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Run the whole chain on raw requests: one row per request_id, bad requests included.
+    """Run the whole chain on JSON or typed requests: one row per request_id, bad requests included.
 
     The result has request_id, the request columns in `keep` and those of `answer_questions`.
     """
@@ -248,10 +268,19 @@ def answer(
 def answer_without_context(
     requests: DataFrame, model: ChatModel, template: str = TEMPLATE
 ) -> DataFrame:
-    """Run the chain with an empty context: the baseline that shows what retrieval adds."""
-    checked = validate_requests(requests).withColumnRenamed("error", "_refusal")
-    replies = generate(render_prompt(checked.withColumn("context", F.lit("")), template), model)
-    return _with_first_error(parse_answer(replies))
+    """Run the chain with an empty context: the baseline that shows what retrieval adds.
+
+    Each distinct question is put to the model once.
+    """
+
+    def with_messages(rows: DataFrame) -> DataFrame:
+        return render_prompt(rows.withColumn("context", F.lit("")), template)
+
+    refusal = F.col("error").alias("_refusal")
+    checked = materialize(validate_requests(requests).select("request_id", "question", refusal))
+    answers = parse_answer(generate(with_messages(distinct_questions(checked)), model))
+    shared = share_by_question(checked, answers.drop("context", "messages"))
+    return _with_first_error(with_messages(shared))
 
 
 def trace_answers(answered: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """Having a chat model grade logged answers, of which people can rate only a few."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from codelore.functions.json_fields import json_integer, json_string, with_json_object
+from codelore.functions.json_fields import JsonField, with_json_fields
 from codelore.operators.chain import format_context, message, render_prompt
 
 _BRIEFING = (
@@ -16,6 +16,11 @@ _REQUEST = (
     ' "correctness" (1 = wrong, 5 = right and complete), "passage_use" (1 = not backed by the'
     ' passages, 5 = fully backed) and "reason" (one sentence).'
 )
+_VERDICT_FIELDS = {
+    "correctness": JsonField("integer", ("correctness",)),
+    "passage_use": JsonField("integer", ("passage_use",)),
+    "reason": JsonField("string", ("reason",)),
+}
 
 
 def grading_prompts(exchanges: DataFrame) -> DataFrame:
@@ -31,17 +36,13 @@ def parse_grades(replies: DataFrame) -> DataFrame:
     Text around the JSON object is ignored. Unless both grades are whole numbers from 1 to 5, the
     row keeps the model's error or gets "bad_verdict".
     """
-
-    def grade(name: str) -> Column:
-        return json_integer("_verdict", f"$.{name}")
-
     braced = replies.withColumn("reply", F.regexp_extract("reply.content", r"(?s)\{.*\}", 0))
-    sound = grade("correctness").between(1, 5) & grade("passage_use").between(1, 5)
-    columns = {
-        "correctness": F.when(sound, grade("correctness")),
-        "passage_use": F.when(sound, grade("passage_use")),
-        "reason": F.when(sound, json_string("_verdict", "$.reason")),
-        "error": F.when(sound, None).otherwise(F.coalesce("error", F.lit("bad_verdict"))),
-    }
-    parsed = with_json_object(braced, "reply", "_verdict")
-    return parsed.withColumns(columns).drop("reply", "_verdict")
+    verdict = F.col("_verdict")
+    sound = verdict["correctness"].between(1, 5) & verdict["passage_use"].between(1, 5)
+    error = F.when(sound, None).otherwise(F.coalesce("error", F.lit("bad_verdict")))
+    return (
+        with_json_fields(braced, "reply", "_verdict", _VERDICT_FIELDS)
+        .withColumns({name: F.when(sound, verdict[name]) for name in _VERDICT_FIELDS})
+        .withColumn("error", error)
+        .drop("reply", "_verdict")
+    )
