@@ -1,49 +1,47 @@
 """Searches that trade a little precision for less work or less space.
 
 The cell index is an inverted file (Jégou et al., TPAMI 2011): a query scores only the vectors in
-the cells with the nearest centres. How many cells it reads is measured, not guessed: a few of the
-queries are tried at every effort, and the least effort that meets the goal is used for all.
+the cells with the nearest centres. One rule, `Effort`, picks those cells from the query's own gaps
+to the centres, so its hits do not depend on what else is searched with it.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from codelore.functions.values import ratio
-from codelore.operators.cells import Centres, assign_cells, lloyd_pass, max_cells, nearest_cells
+from codelore.operators.cells import Centres, lloyd_pass, seed_centres
 from codelore.operators.materialize import materialize, measure
 from codelore.operators.matrices import rows_by_value, to_matrix, to_packed, widths
 from codelore.operators.neighbours import nearest
+from codelore.operators.skew import key_filter, lookup
 
 _CELLS_PER_ROOT = 4
-# Smaller spaces, and any beyond the largest few, stay one cell each and are searched exactly.
-_MIN_DIVIDED_VECTORS = 512
-_MAX_DIVIDED_SPACES = 16
-_TRIAL_QUERIES = 256
-# A query that stands for this share of all requests weighs too much to be answered roughly.
-_EXACT_SHARE = 0.02
 
 
 @dataclass(frozen=True)
-class Goal:
-    """How close approximate hits must come to the exact ones.
+class Effort:
+    """Which cells a query for k hits reads.
 
-    `recall` is the share of hits that score no less than their query's last exact hit, and
-    `score_share` the share of the exact hits' total score that is reached.
+    It reads its k nearest cells, and further ones whose gap exceeds the k-th's by no more than the
+    share `margin` (Chen et al., NeurIPS 2021). A query with no clear home thus reads more of them,
+    up to `breadth` times the root of the index's number of cells.
     """
 
-    recall: float = 0.96
-    score_share: float = 0.95
+    margin: float = 0.5
+    breadth: float = 2.0
 
 
 @dataclass(frozen=True)
 class CellIndex:
-    """Rows of key, embedding, space and cell, with the centres of the cells that are not empty."""
+    """Rows of key, embedding, space and cell, with the centres of the cells that are not empty.
+
+    No two spaces share a cell number.
+    """
 
     vectors: DataFrame
     centres: Centres
@@ -55,73 +53,35 @@ def train_centres(vectors: DataFrame, key: str) -> Centres:
 
     Seeds drawn by lot get one pass; with cells this small, further passes add little recall.
     """
-    sizes = vectors.groupBy("space").agg(F.count("*").alias("n"), F.max(F.size("embedding")))
-    large = sizes.where(F.col("n") >= _MIN_DIVIDED_VECTORS).orderBy(F.desc("n"), "space")
-    spaces = large.take(_MAX_DIVIDED_SPACES)
-    if not spaces:
-        return Centres({}, spherical=True)
-    width = max(width for _, _, width in spaces)
-    most = max_cells(vectors.sparkSession, width)
-    chance = F.lit(0.0)
-    for space, n, _ in spaces:
-        cells = min(_CELLS_PER_ROOT * math.sqrt(n), 0.9 * most / len(spaces))
-        chance = F.when(F.col("space") == space, cells / n).otherwise(chance)
-    seeds = vectors.where(_uniform(key) < chance).select("space", "embedding").limit(most)
-    centres = Centres.read(seeds.toDF("space", "centre"), width, spherical=True)
-    return lloyd_pass(vectors, centres).means
+    sizes = vectors.groupBy("space").agg(F.count("*").alias("n"), F.min(key).alias("first"))
+    lot = F.xxhash64(key)
+    is_drawn = lot / 2.0**64 + 0.5 < _CELLS_PER_ROOT / F.sqrt("n")
+    is_first = F.col(key) == F.col("first")
+    seeds = lookup(vectors, measure(sizes), ["space"]).where(is_drawn | is_first)
+    return lloyd_pass(vectors, seed_centres(seeds, lot, spherical=True)).means
+
+
+def choose_cells(queries: DataFrame, centres: Centres, k: int, effort: Effort) -> DataFrame:
+    """Add the `cells` that each query reads, nearest first."""
+    most = max(math.ceil(effort.breadth * math.sqrt(centres.table.rows)), k)
+    widest = F.get("nearby.gap", k - 1) * (1 + effort.margin)
+    read = F.filter("nearby", lambda centre, place: (place < k) | (centre["gap"] <= widest))
+    return centres.with_nearby(queries, most).withColumn("cells", read["cell"]).drop("nearby")
 
 
 def retrieve_approx(
-    queries: DataFrame,
-    index: CellIndex,
-    query_key: str,
-    k: int = 3,
-    goal: Goal = Goal(),
-    n_probe: int | None = None,
-    weight: str | None = None,
+    queries: DataFrame, index: CellIndex, query_key: str, k: int = 3, effort: Effort = Effort()
 ) -> DataFrame:
     """Find `k` near items, with their true cosines, for queries with an embedding and a space.
 
-    Each query reads `n_probe` cells, by default as few as meet `goal`, and at least `k`, so that
-    it gets `k` hits if its space has as many. `weight` names a column with the number of requests
-    that a query stands for. The result has the columns of `neighbours.nearest`.
+    A query gets `k` hits if its space has as many. Only the cells that some query needs are read
+    from storage. The result has the columns of `neighbours.nearest`.
     """
-    requests = F.col(weight) if weight else F.lit(1)
-    asked = queries.select(query_key, "embedding", "space", requests.alias("weight"))
-    asked = measure(asked, requests=F.sum("weight"))
-    if n_probe is None:
-        n_probe = choose_probes(asked.df, index, query_key, k, goal)
-    heavy = F.col("weight") > max(1, _EXACT_SHARE * (asked.figures["requests"] or 0))
-    probes = F.when(heavy, _all_cells(index)).otherwise(max(n_probe, k))
-    return _search_cells(asked.df, index, query_key, k, probes)
-
-
-def choose_probes(queries: DataFrame, index: CellIndex, query_key: str, k: int, goal: Goal) -> int:
-    """Return the fewest cells with which trial queries meet `goal`, trying k, 2k, 4k and so on."""
-    every = _all_cells(index)
-    efforts = [k << doubling for doubling in range(every.bit_length()) if k << doubling < every]
-    if not efforts:
-        return every
-    trials = (
-        queries.orderBy(_uniform(query_key), query_key)
-        .limit(_TRIAL_QUERIES)
-        .withColumn("probes", F.explode(F.lit([*efforts, every])))
-        .withColumn("trial", F.struct(F.col(query_key).alias("query"), "probes"))
-    )
-    hits = _search_cells(trials, index, "trial", k, F.col("probes")).select("trial.*", "score")
-    exact_score = F.when(F.col("probes") == every, F.col("score"))
-    as_good = F.col("score") >= F.min(exact_score).over(Window.partitionBy("query"))
-    outcomes = (
-        hits.withColumn("as_good", as_good.cast("double"))
-        .groupBy("probes")
-        .agg(F.avg("as_good").alias("recall"), F.sum("score").alias("total"))
-    )
-    outcomes = sorted(outcomes.collect())
-    if not outcomes:
-        return every
-    probes, recalls, totals = zip(*outcomes)
-    wanted_total = totals[-1] - (1 - goal.score_share) * abs(totals[-1])
-    return max(_effort_for(goal.recall, probes, recalls), _effort_for(wanted_total, probes, totals))
+    routed = choose_cells(queries.select(query_key, "embedding", "space"), index.centres, k, effort)
+    routed = materialize(routed.select(query_key, "embedding", F.col("cells").alias("spaces")))
+    needed = key_filter(routed.select(F.explode("spaces").alias("cell")))(index.vectors)
+    items = needed.withColumn("space", F.col("cell"))
+    return nearest(routed, items, query_key, [index.key], k=k, by_space=True, spaces_are_cells=True)
 
 
 def probe_recall_curve(
@@ -137,9 +97,9 @@ def probe_recall_curve(
     Both sides have an embedding and the space of `centres`; items are keyed by row_no. The pairs
     are counted from the sizes of the cells and never formed.
     """
-    cells = nearest_cells(queries.sparkSession, centres, F.lit(max(efforts)))
-    queries = materialize(queries.withColumn("cells", cells))
-    items = materialize(assign_cells(items, centres))
+    queries = centres.with_nearby(queries, max(efforts))
+    queries = materialize(queries.withColumn("cells", F.col("nearby.cell")).drop("nearby"))
+    items = materialize(centres.assign(items))
     visits = queries.select(F.posexplode("cells").alias("turn", "cell"))
     visits = visits.groupBy("turn", "cell").agg(F.count("*").alias("visitors"))
     scored = visits.join(items.groupBy("cell").count(), "cell").select(
@@ -181,35 +141,3 @@ def pack_vectors(vectors: DataFrame) -> DataFrame:
         return pa.array(result, pa.binary())
 
     return vectors.withColumn("embedding", packed("embedding"))
-
-
-def _search_cells(
-    queries: DataFrame, index: CellIndex, query_key: str, k: int, probes: Column
-) -> DataFrame:
-    """Search with every cell as a space of its own."""
-    space = F.col("space")
-    cells = nearest_cells(queries.sparkSession, index.centres, probes)
-    routed = queries.withColumn("spaces", F.transform(cells, lambda cell: space.bitwiseXOR(cell)))
-    items = index.vectors.withColumn("space", space.bitwiseXOR(F.col("cell")))
-    return nearest(routed, items, query_key, [index.key], k=k, by_space=True)
-
-
-def _effort_for(wanted: float, efforts: Sequence[int], reached: Sequence[float]) -> int:
-    """The effort at which a rising curve reaches a value, read off linearly between its points.
-
-    Further cells add ever less, so the true curve lies above the straight line.
-    """
-    enough = next((place for place, value in enumerate(reached) if value >= wanted), None)
-    if enough is None:
-        return efforts[-1]
-    around = slice(max(enough - 1, 0), enough + 1)
-    return math.ceil(np.interp(wanted, reached[around], efforts[around]))
-
-
-def _all_cells(index: CellIndex) -> int:
-    return max((len(cells) for cells, _ in index.centres.by_space.values()), default=1)
-
-
-def _uniform(key: str) -> Column:
-    """A number from 0 to 1 that looks random but depends only on the key."""
-    return F.xxhash64(key) / 2.0**64 + 0.5

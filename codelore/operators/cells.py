@@ -2,12 +2,13 @@
 
 Spark ML's KMeans takes no starting centres and fits one model at a time. Here one pass serves the
 vectors of all embedders: each task sums its vectors per cell, and only those sums are shuffled.
+The centres are a table of any size, which tasks see in slabs of at most `centreBytes`.
 """
 
-import logging
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -15,73 +16,82 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from codelore.functions.vectors import cosine, is_zero, squared_distance
-from codelore.operators.materialize import materialize, measure
+from codelore.operators.materialize import Measured, materialize, measure, portions
 from codelore.operators.matrices import rows_by_value, squared_norms, to_lists, to_matrix, unit_rows
 from codelore.operators.running import table_offsets
 from codelore.operators.skew import lookup
 from codelore.session import limit
 
-_log = logging.getLogger(__name__)
-
-_MAX_PASSES = 100
+# Passes that go on this long are caught in a cycle of rounding.
+_HOPELESS_PASSES = 1000
 _SCORES_AT_ONCE = 1 << 21
 
-_CENTRE_SCHEMA = pa.schema(
-    {"space": pa.int64(), "cell": pa.int64(), "centre": pa.list_(pa.float64())}
-)
+_NEARBY_TYPE = pa.list_(pa.struct({"gap": pa.float64(), "cell": pa.int64()}))
 
 
 @dataclass(frozen=True)
 class Centres:
-    """The cell numbers and the matrix of centres for each space.
+    """Measured rows of space, cell and centre.
 
-    Spherical centres are near as in a search: by the cosine rounded to 6 decimals, with ties going
-    to the lower cell. Others are near by Euclidean distance.
+    The gap to a spherical centre is 1 minus the cosine, rounded to 6 decimals as in a search. The
+    gap to any other is the squared Euclidean distance. Ties go to the lower cell.
     """
 
-    by_space: dict[int, tuple[np.ndarray, np.ndarray]]
+    table: Measured
     spherical: bool
 
-    @classmethod
-    def read(cls, rows: DataFrame, width: int, spherical: bool) -> "Centres":
-        """Load rows of space, centre and perhaps cell, no more than the centreBytes limit holds."""
-        most = max_cells(rows.sparkSession, width)
-        table = rows.limit(most + 1).toArrow()
-        if len(table) > most:
-            raise ValueError(f"more than {most} centres; raise spark.codelore.centreBytes")
-        return cls.from_arrow(table, spherical)
-
-    @classmethod
-    def from_arrow(cls, table: pa.Table, spherical: bool) -> "Centres":
-        """Take centres from a table. Without a cell column, the distinct ones are numbered."""
-        by_space = {}
-        for space, rows in rows_by_value(table["space"].to_numpy()).items():
-            own = table.take(rows)
-            if "cell" in own.column_names:
-                own = own.sort_by("cell")
-                by_space[space] = own["cell"].to_numpy(), to_matrix(own["centre"])
-            else:
-                distinct = np.unique(to_matrix(own["centre"]).astype(np.float64), axis=0)
-                by_space[space] = np.arange(len(distinct)), distinct
-        return cls(by_space, spherical)
-
-    def to_frame(self, spark: SparkSession) -> DataFrame:
-        """Return the rows of space, cell and centre."""
-        tables = [
-            pa.table([np.full(len(cells), space), cells, to_lists(matrix)], schema=_CENTRE_SCHEMA)
-            for space, (cells, matrix) in self.by_space.items()
-        ]
-        return spark.createDataFrame(pa.concat_tables(tables or [_CENTRE_SCHEMA.empty_table()]))
-
-    def share(self, spark: SparkSession) -> Broadcast:
-        """Broadcast the centres, spherical ones scaled to unit length."""
-        scale = unit_rows if self.spherical else np.asarray
-        scaled = {space: (cells, scale(matrix)) for space, (cells, matrix) in self.by_space.items()}
-        return spark.sparkContext.broadcast(scaled)
+    def with_nearby(self, rows: DataFrame, count: int) -> DataFrame:
+        """Add `nearby`: the gap and cell of the `count` nearest centres in each row's space."""
+        slabs = math.ceil(self.table.size / limit(rows.sparkSession, "centreBytes"))
+        if slabs <= 1:
+            return rows.withColumn("nearby", self._nearest_of(self._all_at_once, count))
+        rows = rows.withColumn("nearby", F.array())
+        for slab in portions(self.table.df, ["space", "cell"], slabs):
+            shared = self._share(slab)
+            merged = F.sort_array(F.concat("nearby", self._nearest_of(shared, count)))
+            rows = materialize(rows.withColumn("nearby", F.slice(merged, 1, count)))
+            shared.destroy()
+        return rows
+
+    def assign(self, vectors: DataFrame) -> DataFrame:
+        """Add the `cell` of each row's nearest centre; null if its space has none."""
+        cell = F.get("nearby.cell", 0)
+        return self.with_nearby(vectors, 1).withColumn("cell", cell).drop("nearby")
+
+    @cached_property
+    def _all_at_once(self) -> Broadcast:
+        return self._share(self.table.df)
+
+    def _share(self, slab: DataFrame) -> Broadcast:
+        """Broadcast the cell numbers and the matrix of centres of each space."""
+        table = slab.select("space", "cell", "centre").toArrow().sort_by("cell")
+        cells, centres = table["cell"].to_numpy(), table["centre"]
+        by_space = {
+            space: (cells[rows], _points(centres.take(rows), self.spherical))
+            for space, rows in rows_by_value(table["space"].to_numpy()).items()
+        }
+        return slab.sparkSession.sparkContext.broadcast(by_space)
+
+    def _nearest_of(self, shared: Broadcast, count: int) -> Column:
+        spherical = self.spherical
+
+        @F.arrow_udf("array<struct<gap: double, cell: long>>")
+        def nearest_centres(spaces: pa.Array, vectors: pa.Array) -> pa.Array:
+            rows, lists = [np.empty(0, np.int64)], [pa.array([], _NEARBY_TYPE)]
+            for space, members in rows_by_value(spaces.to_numpy()).items():
+                rows.append(members)
+                if space in shared.value:
+                    points = _points(vectors.take(members), spherical)
+                    lists += _closest(points, *shared.value[space], spherical, count)
+                else:
+                    lists.append(pa.array([[]] * len(members), _NEARBY_TYPE))
+            return pa.concat_arrays(lists).take(np.argsort(np.concatenate(rows)))
+
+        return nearest_centres("space", "embedding")
 
 
 class Pass(NamedTuple):
@@ -94,38 +104,11 @@ class Pass(NamedTuple):
     distance_to_means: float
 
 
-def max_cells(spark: SparkSession, width: int) -> int:
-    """The number of centres of the given width that the centreBytes limit holds."""
-    return max(1, limit(spark, "centreBytes") // (8 * width))
-
-
-def nearest_cells(spark: SparkSession, centres: Centres, count: Column) -> Column:
-    """The `count` cells nearest to each row's embedding within its space, nearest first.
-
-    A space without centres has the single cell 0.
-    """
-    shared, spherical = centres.share(spark), centres.spherical
-
-    @F.arrow_udf("array<long>")
-    def cells_by_nearness(spaces: pa.Array, vectors: pa.Array, counts: pa.Array) -> pa.Array:
-        rows, lists = [np.empty(0, np.int64)], [pa.array([], pa.list_(pa.int64()))]
-        for space, members in rows_by_value(spaces.to_numpy()).items():
-            for wanted, alike in rows_by_value(counts.to_numpy()[members]).items():
-                rows.append(members[alike])
-                if space not in shared.value:
-                    lists.append(to_lists(np.zeros((len(alike), 1), np.int64)))
-                    continue
-                cells, matrix = shared.value[space]
-                points = _points(vectors.take(rows[-1]), spherical)
-                lists.append(to_lists(cells[_closest(points, matrix, spherical, wanted)]))
-        return pa.concat_arrays(lists).take(np.argsort(np.concatenate(rows)))
-
-    return cells_by_nearness("space", "embedding", count)
-
-
-def assign_cells(vectors: DataFrame, centres: Centres) -> DataFrame:
-    """Add the `cell` of each row's nearest centre."""
-    return vectors.withColumn("cell", nearest_cells(vectors.sparkSession, centres, F.lit(1))[0])
+def seed_centres(seeds: DataFrame, cell: Column | str, spherical: bool) -> Centres:
+    """Make centres of vectors, numbered by `cell`. Equal vectors give one centre, the lowest."""
+    numbered = seeds.select("space", cell, "embedding").toDF("space", "cell", "centre")
+    distinct = numbered.groupBy("space", "centre").agg(F.min("cell").alias("cell"))
+    return Centres(measure(distinct), spherical)
 
 
 def lloyd_pass(vectors: DataFrame, centres: Centres, earlier: Centres | None = None) -> Pass:
@@ -133,54 +116,51 @@ def lloyd_pass(vectors: DataFrame, centres: Centres, earlier: Centres | None = N
 
     `moved` counts the vectors that the `earlier` centres had put into another cell.
     """
-    spark, spherical = vectors.sparkSession, centres.spherical
-    now, before = centres.share(spark), earlier and earlier.share(spark)
+    spherical = centres.spherical
 
     def sums_per_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for space, rows in rows_by_value(batch["space"].to_numpy()).items():
-                if space in now.value:
-                    points = _points(batch["embedding"].take(rows), spherical)
-                    former = before and before.value[space]
-                    yield _cell_sums(space, points, spherical, now.value[space], former)
-
-    schema = "space long, cell long, members long, moved long, distance double, total array<double>"
-    cells = (
-        vectors.select("space", "embedding")
-        .mapInArrow(sums_per_cell, schema)
-        .groupBy("space", "cell")
-        .agg(
-            *(F.sum(name).alias(name) for name in ("members", "moved", "distance")),
-            vector_to_array(Summarizer.sum(array_to_vector("total"))).alias("centre"),
-        )
-        .withColumn("centre", F.transform("centre", lambda total: total / F.col("members")))
-        .toArrow()
-        .sort_by([("space", "ascending"), ("cell", "ascending")])
+            for rows in rows_by_value(batch["space"].to_numpy()).values():
+                yield _cell_sums(batch.take(rows).sort_by("cell"), spherical)
+
+    placed = centres.with_nearby(earlier.assign(vectors) if earlier else vectors, 1)
+    placed = placed.withColumn("own", F.col("nearby")[0])
+    moved = F.col("cell") != F.col("own.cell") if earlier else F.lit(False)
+    sums = placed.select("space", "embedding", "own.*", moved.alias("moved")).mapInArrow(
+        sums_per_cell,
+        "space long, cell long, members long, moved long, gap double, scatter double,"
+        " mean array<double>",
+    )
+    # The weighted variance of the partial means, undone, is the scatter that lies between them.
+    members, mean = F.col("members").cast("double"), array_to_vector("mean")
+    variances = vector_to_array(Summarizer.variance(mean, members))
+    freedom = F.sum(members) - F.sum(members * members) / F.sum(members)
+    between = F.aggregate(variances, F.lit(0.0), lambda total, part: total + part) * freedom
+    cells = sums.groupBy("space", "cell").agg(
+        vector_to_array(Summarizer.mean(mean, members)).alias("centre"),
+        *(F.sum(name).alias(name) for name in ("members", "moved", "gap")),
+        (F.sum("scatter") + between).alias("scatter"),
     )
-    means, members = Centres.from_arrow(cells, spherical), cells["members"].to_numpy()
-    shifts = [np.empty(0)]
-    for space, (kept, matrix) in means.by_space.items():
-        numbers, used = centres.by_space[space]
-        shifts.append(squared_norms(matrix - used[np.searchsorted(numbers, kept)]))
-    distance = cells["distance"].to_numpy().sum()
-    gain = members @ np.concatenate(shifts)
-    return Pass(means, members.sum(), cells["moved"].to_numpy().sum(), distance, distance - gain)
+    totals = ("members", "moved", "gap", "scatter")
+    cells = measure(cells, **{name: F.sum(name) for name in totals})
+    means = Centres(cells.select("space", "cell", "centre"), spherical)
+    return Pass(means, *(cells.figures[name] or 0 for name in totals))
 
 
-def evenly_spaced_vectors(vectors: DataFrame, key: str, width: int) -> DataFrame:
+def evenly_spaced_vectors(vectors: DataFrame, key: str) -> DataFrame:
     """Return the first and then every c-th of n vectors by key, c being sqrt(n) rounded up.
 
-    c grows where that many centres would exceed the centreBytes limit.
+    `turn` numbers them from 0.
     """
     keys = table_offsets(vectors.select(key), {"place": F.lit(1)}, [key])
-    most = max_cells(vectors.sparkSession, width)
-    step = max(math.isqrt(max(keys.rows, 1) - 1) + 1, math.ceil(keys.rows / most))
-    chosen = keys.df.where(F.col("place") % step == 0).select(key)
-    return vectors.join(F.broadcast(chosen), key, "left_semi")
+    step = math.isqrt(max(keys.rows, 1) - 1) + 1
+    turn = (F.col("place") / step).cast("long").alias("turn")
+    chosen = keys.df.where(F.col("place") % step == 0).select(key, turn)
+    return lookup(vectors, keys._replace(df=chosen, size=keys.size // step + 1), [key])
 
 
 def settle_cells(
-    vectors: DataFrame, key: str, width: int, tolerance: float = 0.009
+    vectors: DataFrame, key: str, tolerance: float = 0.009
 ) -> tuple[DataFrame, DataFrame]:
     """Divide n vectors of one embedder into about sqrt(n) cells by Euclidean distance.
 
@@ -192,14 +172,14 @@ def settle_cells(
         return following.distance_to_centres >= (1 - tolerance) * done.distance_to_means
 
     vectors = materialize(vectors)
-    seeds = evenly_spaced_vectors(vectors, key, width)
-    assigned, centres = _settle(vectors, seeds, width, False, is_settled)
+    seeds = seed_centres(evenly_spaced_vectors(vectors, key), "turn", spherical=False)
+    assigned, centres = _settle(vectors, seeds, is_settled)
     distance = squared_distance("embedding", "centre")
     return assigned.withColumn("distance", distance).drop("centre"), centres
 
 
 def find_topics(
-    vectors: DataFrame, key: str, width: int, topics: int = 20, tolerance: float = 0.03
+    vectors: DataFrame, key: str, topics: int = 20, tolerance: float = 0.03
 ) -> tuple[DataFrame, DataFrame]:
     """Group the non-zero vectors of one embedder by direction.
 
@@ -212,8 +192,9 @@ def find_topics(
         return following.moved <= tolerance * following.vectors
 
     vectors = materialize(vectors.where(~is_zero("embedding")))
-    seeds = vectors.orderBy(key).limit(topics)
-    assigned, centres = _settle(vectors, seeds, width, True, is_settled)
+    number = F.row_number().over(Window.orderBy(key)).cast("long") - 1
+    seeds = seed_centres(vectors.orderBy(key).limit(topics), number, spherical=True)
+    assigned, centres = _settle(vectors, seeds, is_settled)
     similarity = cosine("embedding", "centre").alias("similarity")
     scored = materialize(assigned.select(key, F.col("cell").alias("topic"), similarity))
     typical = F.min_by(key, F.struct(-F.col("similarity"), key)).alias("example")
@@ -226,66 +207,61 @@ def find_topics(
 
 
 def _settle(
-    vectors: DataFrame,
-    seeds: DataFrame,
-    width: int,
-    spherical: bool,
-    is_settled: Callable[[Pass, Pass], bool],
+    vectors: DataFrame, centres: Centres, is_settled: Callable[[Pass, Pass], bool]
 ) -> tuple[DataFrame, DataFrame]:
     """Run passes from the seeds; return the vectors with cell and centre, and the centres."""
-    seeds = seeds.select("space", F.col("embedding").alias("centre"))
-    centres = Centres.read(seeds, width, spherical)
     done = lloyd_pass(vectors, centres)
-    for _ in range(_MAX_PASSES):
-        following = lloyd_pass(vectors, done.means, centres if spherical else None)
+    for _ in range(_HOPELESS_PASSES):
+        following = lloyd_pass(vectors, done.means, centres if centres.spherical else None)
         if is_settled(done, following):
-            break
+            means = done.means.table
+            return lookup(centres.assign(vectors), means, ["space", "cell"]), means.df
         centres, done = done.means, following
-    else:
-        _log.warning("the cells have not settled after %d passes", _MAX_PASSES)
-    means = measure(done.means.to_frame(vectors.sparkSession).coalesce(1))
-    return lookup(assign_cells(vectors, centres), means, ["space", "cell"]), means.df
+    raise RuntimeError(f"the cells have not settled in {_HOPELESS_PASSES} passes")
 
 
-def _points(vectors: pa.Array, spherical: bool) -> np.ndarray:
+def _points(vectors: pa.Array | pa.ChunkedArray, spherical: bool) -> np.ndarray:
     matrix = to_matrix(vectors)
     return unit_rows(matrix) if spherical else matrix.astype(np.float64)
 
 
-def _closest(points: np.ndarray, matrix: np.ndarray, spherical: bool, count: int = 1) -> np.ndarray:
-    """For each point the `count` nearest rows of `matrix`, nearest first."""
+def _closest(
+    points: np.ndarray, cells: np.ndarray, matrix: np.ndarray, spherical: bool, count: int
+) -> Iterator[pa.Array]:
+    """Yield, for some points at a time, the gaps and cells of their nearest rows of `matrix`."""
     count, step = min(count, len(matrix)), max(1, _SCORES_AT_ONCE // len(matrix))
     # Cosines become whole millionths, from which a fraction that grows with the row breaks ties.
     handicap = np.arange(len(matrix)) / len(matrix) if spherical else squared_norms(matrix) / 2
-    best = []
     for start in range(0, len(points), step):
         some = points[start : start + step]
         scores = np.rint((1e6 * some) @ matrix.T) if spherical else some @ matrix.T
         scores -= handicap
         if count == 1:
-            best.append(scores.argmax(axis=1)[:, None])
-            continue
-        top = np.argpartition(scores, -count, axis=1)[:, -count:]
-        order = np.argsort(-np.take_along_axis(scores, top, axis=1), axis=1)
-        best.append(np.take_along_axis(top, order, axis=1))
-    return np.vstack(best)
-
-
-def _cell_sums(
-    space: int, points: np.ndarray, spherical: bool, now: tuple, before: tuple | None
-) -> pa.RecordBatch:
-    cells, matrix = now
-    own = _closest(points, matrix, spherical)[:, 0]
-    earlier = before[0][_closest(points, before[1], spherical)[:, 0]] if before else cells[own]
-    order = np.argsort(own, kind="stable")
-    used, starts, members = np.unique(own[order], return_index=True, return_counts=True)
+            best = scores.argmax(axis=1)[:, None]
+        else:
+            best = np.argpartition(scores, -count, axis=1)[:, -count:]
+            best = np.take_along_axis(best, np.argsort(-np.take_along_axis(scores, best, 1)), 1)
+        if spherical:
+            gaps = 1 - np.ceil(np.take_along_axis(scores, best, 1)) / 1e6
+        else:
+            gaps = np.column_stack([squared_norms(some - matrix[rows]) for rows in best.T])
+        nearby = pa.StructArray.from_arrays([gaps.ravel(), cells[best].ravel()], ["gap", "cell"])
+        yield pa.FixedSizeListArray.from_arrays(nearby, count).cast(_NEARBY_TYPE)
+
+
+def _cell_sums(placed: pa.RecordBatch, spherical: bool) -> pa.RecordBatch:
+    """Reduce vectors of one space, sorted by cell, to a row for each cell."""
+    points = _points(placed["embedding"], spherical)
+    _, starts, members = np.unique(placed["cell"], return_index=True, return_counts=True)
+    means = np.add.reduceat(points, starts) / members[:, None]
     return pa.record_batch(
         {
-            "space": np.full(len(used), space),
-            "cell": cells[used],
+            "space": placed["space"].take(starts),
+            "cell": placed["cell"].take(starts),
             "members": members,
-            "moved": np.add.reduceat((cells[own] != earlier)[order], starts, dtype=np.int64),
-            "distance": np.add.reduceat(squared_norms(points - matrix[own])[order], starts),
-            "total": to_lists(np.add.reduceat(points[order], starts)),
+            "moved": np.add.reduceat(np.asarray(placed["moved"]), starts, dtype=np.int64),
+            "gap": np.add.reduceat(placed["gap"].to_numpy(), starts),
+            "scatter": np.add.reduceat(squared_norms(points - means.repeat(members, 0)), starts),
+            "mean": to_lists(means),
         }
     )

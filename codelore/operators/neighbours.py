@@ -1,8 +1,9 @@
 """The nearest-neighbour join behind every search.
 
 Pairs never become rows: a task multiplies a block of queries with a batch of items and emits only
-each query's best few. Queries that are measured to be small are broadcast, and the items are then
-read once and not shuffled. Otherwise both sides are cut into tiles of bounded size.
+each query's best few. The queries are broadcast, in blocks of bounded size if they are many, and
+each block passes over items that are never shuffled. Only where many queries each need a few small
+cells are both sides shuffled, into tiles of bounded size.
 """
 
 import math
@@ -10,12 +11,13 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from codelore.operators.materialize import Measured, materialize, measure
+from codelore.operators.materialize import Measured, measure, portions, stage, stage_all
 from codelore.operators.running import table_offsets, with_offsets
 from codelore.operators.scoring import METRICS, best_matches
 from codelore.operators.skew import lookup
@@ -41,6 +43,7 @@ def nearest(
     metrics: Sequence[str] = ("cosine",),
     by_space: bool = False,
     by_time: bool = False,
+    spaces_are_cells: bool = False,
 ) -> DataFrame:
     """Find exactly the best `k` items for every query, among those of the same width.
 
@@ -50,7 +53,8 @@ def nearest(
 
     With `by_space`, a query sees only the items whose bigint `space` is among its distinct
     `spaces`. With `by_time`, it sees only those with `valid_from <= as_of < valid_to`, where null
-    leaves an end open.
+    leaves an end open. `spaces_are_cells` says that each query sees a small share of the items,
+    and changes only the plan.
 
     Returns the query key, metric, hit_rank (from 1), the item key, score and the item `columns`.
     """
@@ -66,12 +70,16 @@ def nearest(
     key_fields = [items.schema[name] for name in item_key]
     schema = T.StructType([asking.schema["query"], *scored, *key_fields]).toNullable()
     kernel = partial(best_matches, item_key=list(item_key), metrics=list(metrics))
-    if asked.small:
-        candidates = _search_by_broadcast(asked, offered, kernel, schema)
+    best = partial(_best_candidates, item_key=item_key, most=asked.figures["most"] or 1)
+    if not asked.rows:
+        hits = best(items.sparkSession.createDataFrame([], schema).limit(0))
+    elif asked.small:
+        hits = best(_pass_over(offered, _share(asked.df), kernel, schema))
+    elif spaces_are_cells:
+        hits = best(_search_by_tiles(asked, offered, item_key, kernel, schema))
     else:
-        candidates = _search_by_tiles(asked, offered, item_key, kernel, schema)
+        hits = stage_all(map(best, _search_by_blocks(asked, offered, kernel, schema)))
 
-    hits = _best_candidates(candidates, item_key, asked.figures["most"] or 1)
     hits = hits.select(F.col("query").alias(query_key), "metric", "hit_rank", *item_key, "score")
     return with_item_columns(measure(hits), items, item_key, columns)
 
@@ -115,7 +123,7 @@ def _best_candidates(candidates: DataFrame, item_key: Sequence[str], most: int)
     """Keep each query's best k of all tasks' candidates, with hit_rank; no k exceeds `most`."""
     search, order, rank = ["query", "metric"], [F.desc("score"), *item_key], F.col("hit_rank")
     if most > limit(candidates.sparkSession, "hotKeyRows"):
-        counted = with_offsets(materialize(candidates), {"hit_rank": F.lit(1)}, order, search)
+        counted = with_offsets(stage(candidates), {"hit_rank": F.lit(1)}, order, search)
         return counted.withColumn("hit_rank", rank + 1).where(rank <= F.col("k"))
     place = F.row_number().over(Window.partitionBy(*search).orderBy(*order))
     # The constant bound lets Spark drop losers before the shuffle.
@@ -132,20 +140,34 @@ def _first_copies(items: DataFrame, item_key: Sequence[str], k: int) -> DataFram
     return numbered.where(F.col("_copy") <= k).drop("_copy")
 
 
-def _search_by_broadcast(
-    asked: Measured, items: DataFrame, kernel: Kernel, schema: T.StructType
+def _share(queries: DataFrame) -> Broadcast:
+    return queries.sparkSession.sparkContext.broadcast(queries.toArrow())
+
+
+def _pass_over(
+    items: DataFrame, queries: Broadcast, kernel: Kernel, schema: T.StructType
 ) -> DataFrame:
-    if not asked.rows:
-        return items.sparkSession.createDataFrame([], schema).limit(0)
-    queries = items.sparkSession.sparkContext.broadcast(asked.df.toArrow())
     return items.mapInArrow(lambda batches: kernel(queries.value, batches), schema)
 
 
+def _search_by_blocks(
+    asked: Measured, items: DataFrame, kernel: Kernel, schema: T.StructType
+) -> Iterator[DataFrame]:
+    """Yield the candidates of one block of queries after another, releasing each in turn."""
+    count = math.ceil(asked.size / limit(items.sparkSession, "tileBytes"))
+    if count > 1:
+        items = stage(items)
+    for block in portions(asked.df, ["query"], count):
+        queries = _share(block)
+        yield _pass_over(items, queries, kernel, schema)
+        queries.destroy()
+
+
 def _search_by_tiles(
     asked: Measured, items: DataFrame, item_key: Sequence[str], kernel: Kernel, schema: T.StructType
 ) -> DataFrame:
     """Cut the items into blocks, and each block's queries into stripes: one of each is a tile."""
-    items = materialize(_first_copies(items, item_key, asked.figures["most"]))
+    items = stage(_first_copies(items, item_key, asked.figures["most"]))
     blocks, routes = _cut_into_blocks(asked, items, item_key)
 
     spark = items.sparkSession

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from codelore.functions.text import text_hash
 from codelore.models import Embedder
-from codelore.operators.approximate import CellIndex, Goal, retrieve_approx
+from codelore.operators.approximate import CellIndex, Effort, retrieve_approx
 from codelore.operators.changes import visible_periods
 from codelore.operators.index import VectorIndex, embed_text, space_of
 from codelore.operators.materialize import gauge, materialize
@@ -21,7 +21,7 @@ from codelore.schemas import CHUNK_COLUMNS
 HITS = 3
 RETRIEVED_COLUMNS = ("file_name", "file_path", "chunk_no", "chunk_text")
 
-# Takes distinct rows of text_key, question and askers; gives text_key, hit_rank, score and passage.
+# Takes distinct rows of text_key and question; gives text_key, hit_rank, score and passage.
 Retriever = Callable[[DataFrame], DataFrame]
 
 
@@ -100,33 +100,30 @@ def exact_retriever(index: VectorIndex, k: int = HITS) -> Retriever:
 
     def search(questions: DataFrame) -> DataFrame:
         embedded = embed_text(questions, "question", index.embedder)
-        roles = [index.text, index.uri]
-        hits = nearest(embedded, index.rows, "text_key", index.key, k=k, columns=roles)
-        return as_passages(hits, index.key[0], *roles)
+        hits = nearest(embedded, index.rows, "text_key", index.key, k=k, columns=_cited(index))
+        return _passages_of(hits, index)
 
     return search
 
 
 def approximate_retriever(
-    index: VectorIndex, cells: CellIndex, k: int = HITS, goal: Goal = Goal()
+    index: VectorIndex, cells: CellIndex, k: int = HITS, effort: Effort = Effort()
 ) -> Retriever:
-    """Return a retriever that reads only as many of the index's `cells` as `goal` requires."""
+    """Return a retriever that reads only those of the index's `cells` that `effort` picks."""
 
     def search(questions: DataFrame) -> DataFrame:
         space = space_of(F.lit(index.embedder.embedder_id), F.lit(index.embedder.width))
         embedded = embed_text(questions, "question", index.embedder).withColumn("space", space)
-        hits = retrieve_approx(embedded, cells, "text_key", k, goal, weight="askers")
-        roles = [index.text, index.uri]
-        hits = with_item_columns(gauge(hits), index.rows, index.key, roles)
-        return as_passages(hits, index.key[0], *roles)
+        hits = retrieve_approx(embedded, cells, "text_key", k, effort)
+        hits = with_item_columns(gauge(hits), index.rows, index.key, _cited(index))
+        return _passages_of(hits, index)
 
     return search
 
 
 def distinct_questions(rows: DataFrame) -> DataFrame:
-    """Return each non-null question of `rows` once, with its text_key and number of askers."""
-    texts = rows.dropna(subset=["question"]).groupBy("question").agg(F.count("*").alias("askers"))
-    return texts.withColumn("text_key", text_key("question"))
+    """Return each non-null question of `rows` once, with its text_key."""
+    return rows.select("question").dropna().distinct().withColumn("text_key", text_key("question"))
 
 
 def share_by_question(rows: DataFrame, results: DataFrame) -> DataFrame:
@@ -201,6 +198,16 @@ def retrieve_by_vector(
     return nearest(queries, items, query_key, k=k, metrics=metrics, by_space=True)
 
 
+def _cited(index: VectorIndex) -> list[str]:
+    """The columns of a passage: text, source, and the other retrieved ones that the index has."""
+    held = (name for name in RETRIEVED_COLUMNS if name in index.rows.columns)
+    return list(dict.fromkeys([index.text, index.uri, *held]))
+
+
+def _passages_of(hits: DataFrame, index: VectorIndex) -> DataFrame:
+    return as_passages(hits, index.key[0], index.text, index.uri, _cited(index)[2:])
+
+
 def _passage_lists(hits: DataFrame, key: str) -> DataFrame:
     item = F.struct("hit_rank", "score", "passage.*")
     return hits.groupBy(key).agg(F.sort_array(F.collect_list(item)).alias("passages"))

@@ -6,6 +6,7 @@ operators look for hot keys first, and use the plain form when there is none.
 
 import math
 from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ _MAX_HOT_KEYS = 1000
 _SIGHTINGS = 200
 _MIN_SPREAD_BYTES_PER_TASK = 96 << 10
 _MAX_SPREAD_BYTES = 256 << 20
+# Wanted keys reach a scan as at most this many ranges.
+_KEY_RANGES = 128
 
 
 def spread(df: DataFrame, *key: str) -> DataFrame:
@@ -88,27 +91,44 @@ def lookup(
         salted = side.withColumn("_task", salt).withColumn("_task", task.cast("int"))
         return salted.repartitionById(tasks, "_task")
 
-    own_salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), splits)
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    own_salt = F.pmod(F.hash(F.spark_partition_id(), *hashable), splits)
     copies = placed(table, F.explode(F.sequence(F.lit(0), splits - 1)))
     return placed(rows, own_salt).join(copies, [*keys, "_task"], how).drop("_task")
 
 
-def key_filter(wanted: DataFrame | Measured) -> Callable[[DataFrame], DataFrame]:
+def key_filter(wanted: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """Return a function that keeps the rows of a large table which match some row of `wanted`.
 
-    Unless `wanted` comes measured, the span of its leading id or time column is taken too. It
-    reaches the scan as a filter, so that a look-up of recent keys skips the older files.
+    If its leading column is an id or a time, ranges that cover its values reach the scan as a
+    filter. A look-up then skips all pages but those near its keys, even if a few keys lie far off.
     """
-    in_span = F.lit(True)
-    if not isinstance(wanted, Measured):
-        leading, is_time = F.col(wanted.columns[0]), wanted.dtypes[0][1] == "timestamp"
-        position = F.unix_micros(leading) if is_time else leading
-        wanted = gauge(wanted, low=F.min(position), high=F.max(position))
-        if wanted.figures["low"] is not None:
-            ends = (F.lit(wanted.figures[end]) for end in ("low", "high"))
-            in_span = leading.between(*(map(F.timestamp_micros, ends) if is_time else ends))
-    keys = wanted if wanted.small else measure(wanted.df.distinct())
-    return lambda rows: lookup(rows.where(in_span), keys, keys.df.columns, "left_semi")
+    name, kind = wanted.dtypes[0]
+    is_ordinal = kind in ("int", "bigint", "timestamp")
+    position = F.unix_micros(name) if kind == "timestamp" else F.col(name)
+    span = {"low": F.min(position), "high": F.max(position)} if is_ordinal else {}
+    gauged = gauge(wanted, **span)
+    keys = gauged if gauged.small else measure(wanted.distinct())
+    low, high = gauged.figures.get("low"), gauged.figures.get("high")
+
+    @cache
+    def in_ranges(count: int) -> Column:
+        ranges = [(low, high)]
+        if count > 1:
+            stretch = F.floor((position - float(low)) / (float(high - low + 1) / count))
+            found = wanted.dropna(subset=name).groupBy(stretch).agg(*span.values()).collect()
+            ranges = sorted(row[1:] for row in found)
+        literal = "timestamp_micros({})" if kind == "timestamp" else "{}"
+        between = f"`{name}` BETWEEN {literal} AND {literal}"
+        return F.expr(" OR ".join(between.format(*ends) for ends in ranges))
+
+    def keep(rows: DataFrame) -> DataFrame:
+        if low is not None:
+            is_small = input_bytes(rows) < limit(rows.sparkSession, "skewCheckBytes")
+            rows = rows.where(in_ranges(1 if is_small else _KEY_RANGES))
+        return lookup(rows, keys, wanted.columns, "left_semi")
+
+    return keep
 
 
 def latest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

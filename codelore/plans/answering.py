@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from codelore.functions.text import has_words
 from codelore.models import ChatModel, Embedder
 from codelore.operators import chain
-from codelore.operators.approximate import Goal
 from codelore.operators.grading import grading_prompts, parse_grades
 from codelore.operators.monitoring import logged_answers
 from codelore.operators.retrieval import HITS, Retriever, approximate_retriever, exact_retriever
@@ -19,9 +18,6 @@ from codelore.sources.stored_table import StoredTable
 ANSWER_COLUMNS = ("request_id", "question", "passages", "answer", "error")
 GRADE_COLUMNS = ("request_id", "judge_id", "correctness", "passage_use", "reason", "error")
 
-# A chat model needs good passages, not the very best, so only the scores are held to a goal.
-PASSAGE_GOAL = Goal(recall=0.0, score_share=0.94)
-
 
 def open_retriever(
     spark: SparkSession, location: str, embedder: Embedder, k: int = HITS, approximate: bool = False
@@ -30,7 +26,7 @@ def open_retriever(
     index = open_index(spark, location, embedder)
     if not approximate:
         return exact_retriever(index, k)
-    return approximate_retriever(index, index_cells(spark, location, embedder), k, PASSAGE_GOAL)
+    return approximate_retriever(index, index_cells(spark, location, embedder), k)
 
 
 def answer_requests(
@@ -53,7 +49,7 @@ def answer_requests(
     """
     spark = requests.sparkSession
     retriever = open_retriever(spark, index_location, embedder, k, approximate)
-    generator = _saving_generator(output) if resumable else chain.generate
+    generator = saving_generator(output) if resumable else chain.generate
     answers = chain.answer(requests, retriever, model, template, generator)
     table = StoredTable(spark, output, ["request_id"])
     return table.replace(answers.select(*ANSWER_COLUMNS), model_id=model.model_id)
@@ -95,12 +91,13 @@ def judge_answers(
     answers = logged_answers(log).select("request_id", "answer").where(has_words("answer"))
     exchanges = chain.valid_questions(requests).join(answers, "request_id")
     prompts = grading_prompts(chain.with_served_passages(exchanges, served, chunks))
-    replies = _saving_generator(output)(prompts.select("request_id", "passages", "messages"), judge)
+    replies = saving_generator(output)(prompts.select("request_id", "passages", "messages"), judge)
     grades = parse_grades(replies).withColumn("judge_id", F.lit(judge.model_id))
     table = StoredTable(requests.sparkSession, output, ["request_id"])
     return table.replace(grades.select(*GRADE_COLUMNS))
 
 
-def _saving_generator(output: str) -> chain.Generator:
+def saving_generator(output: str) -> chain.Generator:
+    """Return a generator that saves replies below `output`, and asks again where it failed."""
     location = f"{output.rstrip('/')}/saved-replies"
     return partial(generate_resumably, location=location, retry_failed=True)

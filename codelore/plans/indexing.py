@@ -3,10 +3,11 @@
 Besides the synced columns and the vector, a stored row has the commit_version of the change that
 set it and its vector_source: "kept" since the build, "reused" from a row with the same text, or
 "embedded" by a sync. A deleted key leaves a hidden row, so that no late, older change revives it.
-Versions are compared per key, so an index must follow a single feed.
+Versions are compared per key, so an index must follow a single feed. The hidden column `load` tells
+which write of the table stored a row, so that the cells can catch up with just the later ones.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 from urllib.parse import quote
 
@@ -28,11 +29,14 @@ from codelore.operators.materialize import materialize, measure
 from codelore.operators.retrieval import HITS, preview_hits, similarity_search
 from codelore.operators.skew import lookup
 from codelore.plans.model_calls import embed_resumably
-from codelore.plans.vector_stores import create_cell_index, open_cell_index
+from codelore.plans.vector_stores import create_cell_index, open_cell_index, update_cell_index
 from codelore.sources.stored_table import StoredTable
 
 SYNC_COLUMNS = ("commit_version", "vector_source")
 
+# Cells are trained anew once the index has grown to this many times its size at their training.
+_RETRAINING_GROWTH = 2
+
 
 def create_index(
     chunks: DataFrame,
@@ -49,19 +53,19 @@ def create_index(
     """Embed `chunks`, make them the index at `location` and return it reopened.
 
     With `resumable`, as always with a hosted embedder, each distinct text is embedded once and
-    saved as the build goes, and a later build at this location pays only for the missing texts.
+    saved as the build goes. A later build or sync there then pays only for the missing texts.
     `feed_version` is the last commit of a change feed that `chunks` already reflects.
     """
-    saved = f"{location.rstrip('/')}/saved-vectors/{quote(embedder.embedder_id, safe='')}"
-    resumable = resumable or isinstance(embedder, HostedEmbedder)
-    embed = partial(embed_resumably, location=saved) if resumable else embed_text
+    table = StoredTable(chunks.sparkSession, location, [key])
+    embed = _embedding_step(table, embedder, resumable)
     rows = build_index(chunks.drop(*SYNC_COLUMNS), embedder, key, text, columns, embed)
     bookkeeping = {
         "commit_version": F.lit(None).cast("long"),
         "vector_source": F.lit("kept"),
         "deleted": F.lit(False),
+        "load": F.lit(table.version + 1),
     }
-    StoredTable(chunks.sparkSession, location, [key]).replace(
+    table.replace(
         rows.withColumns(bookkeeping),
         embedder_id=embedder.embedder_id,
         width=embedder.width,
@@ -69,6 +73,8 @@ def create_index(
         uri=uri,
         columns=rows.drop(*VECTOR_COLUMNS).columns,
         feed_version=feed_version,
+        resumable=resumable,
+        first_load=table.version + 1,
     )
     return open_index(chunks.sparkSession, location, embedder)
 
@@ -77,7 +83,7 @@ def open_index(spark: SparkSession, location: str, embedder: Embedder) -> Vector
     """Return the newest finished state of an index, which `embedder` must have made."""
     table = index_table(spark, location, embedder)
     return VectorIndex(
-        table.read().where(~F.col("deleted")).drop("deleted"),
+        table.read().where(~F.col("deleted")).drop("deleted", "load"),
         embedder,
         tuple(table.key),
         table.properties["text"],
@@ -87,12 +93,33 @@ def open_index(spark: SparkSession, location: str, embedder: Embedder) -> Vector
 
 
 def index_cells(spark: SparkSession, location: str, embedder: Embedder) -> CellIndex:
-    """Return the cells of an index for approximate search, building them once for each state."""
+    """Return the cells of an index for approximate search, level with its newest state.
+
+    They are trained on first use. After a sync, only the changed vectors are put into them.
+    """
     table = index_table(spark, location, embedder)
-    cells = f"{table.location}/cells-{table.version}"
-    if StoredTable(spark, cells).exists:
-        return open_cell_index(spark, cells)
-    return create_cell_index(usable_vectors(table.read(), *table.key), cells, *table.key)
+    cells, (key,) = StoredTable(spark, f"{table.location}/cells"), table.key
+    last_load = cells.properties.get("last_load", 0)
+    if last_load == table.version:
+        return open_cell_index(spark, cells.location)
+    is_of_this_build = cells.stored_rows and last_load >= table.properties["first_load"]
+    if is_of_this_build and table.stored_rows < cells.properties["outgrown_at"]:
+        news = table.read().where(F.col("load") > last_load)
+        changed, removed = usable_vectors(news, key), news.where("deleted")
+        return update_cell_index(changed, removed, cells.location, last_load=table.version)
+    progress = {"last_load": table.version, "outgrown_at": _RETRAINING_GROWTH * table.stored_rows}
+    return create_cell_index(usable_vectors(table.read(), key), cells.location, key, **progress)
+
+
+def refused_chunks(spark: SparkSession, location: str, embedder: Embedder) -> DataFrame:
+    """List the key and `refusal` of the rows whose text a resumable index's embedder refused.
+
+    Such rows are stored with a vector of zeros, which matches nothing.
+    """
+    index = open_index(spark, location, embedder)
+    saved = StoredTable(spark, _saved_vectors(index_table(spark, location, embedder), embedder))
+    refusals = measure(saved.read().select("text_hash", "refusal").dropna())
+    return lookup(index.rows, refusals, ["text_hash"]).select(*index.key, "refusal")
 
 
 def search_index(
@@ -124,7 +151,7 @@ def sync_index(
     """
     table = index_table(feed.sparkSession, location, embedder)
     (key,), text, columns = table.key, table.properties["text"], table.properties["columns"]
-    offered = measure(
+    offered = materialize(
         latest_changes(feed, key).select(
             *dict.fromkeys([*columns, text]),
             F.col("commit_version").cast("long"),
@@ -134,24 +161,44 @@ def sync_index(
     )
     held = table.rows_for(offered.select(key)).select(key, F.col("commit_version").alias("_held"))
     is_newer = F.isnull("_held") | (F.col("commit_version") > F.col("_held"))
-    changes = materialize(offered.df.join(held.dropna(), key, "left").where(is_newer))
+    changes = materialize(offered.join(held.dropna(), key, "left").where(is_newer))
 
     upserts = changes.where(~F.col("deleted"))
-    vectors = _vectors_for(upserts, text, table.rows_for(offered.select("text_hash")), embedder)
-    rows = lookup(upserts, vectors, ["text_hash"], keys_like=offered.df)
+    vectors = _vectors_for(upserts, table, embedder)
+    rows = lookup(upserts, vectors, ["text_hash"], keys_like=offered)
     rows = rows.withColumn("embedder_id", F.lit(embedder.embedder_id))
     rows = rows.select(*columns, *VECTOR_COLUMNS, *SYNC_COLUMNS, "deleted")
     deletions = changes.where("deleted").select(key, "commit_version", "deleted")
     progress = {} if feed_version is None else {"feed_version": feed_version}
-    table.upsert(rows.unionByName(deletions, allowMissingColumns=True), **progress)
+    patch = rows.unionByName(deletions, allowMissingColumns=True)
+    table.upsert(patch.withColumn("load", F.lit(table.version + 1)), **progress)
     return open_index(feed.sparkSession, location, embedder)
 
 
-def _vectors_for(rows: DataFrame, text: str, stored: DataFrame, embedder: Embedder) -> DataFrame:
-    """Return text_hash, embedding and vector_source once for each text of `rows`."""
-    known = materialize(stored.select("text_hash", "embedding").dropDuplicates(["text_hash"]))
+def _vectors_for(rows: DataFrame, table: StoredTable, embedder: Embedder) -> DataFrame:
+    """Return text_hash, embedding and vector_source once for each text of `rows`.
+
+    Stored texts are found by their hashes alone, and one vector for each is then fetched by key.
+    """
+    (key,), text = table.key, table.properties["text"]
+    same_text = table.rows_for(rows.select("text_hash"))
+    holders = materialize(same_text.groupBy("text_hash").agg(F.min(key).alias(key)))
+    known = table.rows_for(holders.select(key)).select("text_hash", "embedding")
     texts = rows.select("text_hash", text).dropDuplicates(["text_hash"])
-    embedded = embed_text(texts.join(known, "text_hash", "left_anti"), text, embedder).drop(text)
+    embed = _embedding_step(table, embedder, table.properties["resumable"])
+    embedded = embed(texts.join(holders, "text_hash", "left_anti"), text, embedder).drop(text)
     return known.withColumn("vector_source", F.lit("reused")).unionByName(
         embedded.withColumn("vector_source", F.lit("embedded"))
     )
+
+
+def _embedding_step(
+    table: StoredTable, embedder: Embedder, resumable: bool
+) -> Callable[[DataFrame, str, Embedder], DataFrame]:
+    if resumable or isinstance(embedder, HostedEmbedder):
+        return partial(embed_resumably, location=_saved_vectors(table, embedder))
+    return embed_text
+
+
+def _saved_vectors(table: StoredTable, embedder: Embedder) -> str:
+    return f"{table.location}/saved-vectors/{quote(embedder.embedder_id, safe='')}"

@@ -13,25 +13,35 @@ from codelore.models.embedders import TERM, TermEmbedder
 from codelore.operators.features import answer_features, passage_features
 from codelore.operators.feedback import PASSAGE_KEY, passage_verdicts, summarize_feedback
 from codelore.operators.materialize import materialize, measure
+from codelore.session import limit
 from codelore.sources.records import RecordLog
 from codelore.sources.stored_table import StoredTable
 
+_SLOTS_PER_TERM = 32
+_MIN_SLOTS = 1 << 20
+_WEIGHT_TYPE = np.float16
 _REGULARIZATION = 0.01
 # Log odds are held within this bound, so that no probability is exactly 0 or 1.
 _MAX_LOG_ODDS = 7.0
 
 
 def fit_embedder(
-    chunks: DataFrame, location: str, width: int = 1024, slots: int = 1 << 22
+    chunks: DataFrame, location: str, width: int = 1024, slots: int | None = None
 ) -> TermEmbedder:
     """Learn how telling each term of the chunks is; store the embedder and return it reloaded.
 
-    A term's weight is its inverse document frequency. Terms are counted in a fixed number of
-    hash `slots`, which bounds the model whatever the vocabulary; unseen terms weigh nothing.
+    A term's weight is its inverse document frequency, and unseen terms weigh nothing. Terms are
+    counted in hash `slots`, by default so many that at most one term in thirty shares its slot.
+    Every task needs the weights, so they must fit into the limit `centreBytes`.
     """
     terms = F.array_distinct(F.regexp_extract_all("chunk_text", F.lit(TERM), 0))
-    slot = (F.crc32(F.col("term").cast("binary")) % slots).alias("slot")
-    counts = chunks.select(F.explode(terms).alias("term")).groupBy(slot).count()
+    terms = chunks.select(F.explode(terms).alias("term"))
+    vocabulary = measure(terms.groupBy(F.crc32("term").alias("hash")).count())
+    slots = slots or max(_SLOTS_PER_TERM * vocabulary.rows, _MIN_SLOTS)
+    if slots * np.dtype(_WEIGHT_TYPE).itemsize > limit(chunks.sparkSession, "centreBytes"):
+        raise ValueError(f"{slots} weights do not fit; give fewer slots or raise centreBytes")
+    counts = vocabulary.df.groupBy((F.col("hash") % slots).alias("slot"))
+    counts = counts.agg(F.sum("count").alias("count"))
     weight = F.log1p(chunks.count() / F.col("count")).cast("float").alias("weight")
     learned = counts.select("slot", weight)
     learned = measure(learned, digest=F.hex(F.bit_xor(F.xxhash64("slot", "weight"))))
@@ -45,7 +55,7 @@ def load_embedder(spark: SparkSession, location: str) -> TermEmbedder:
     """Load a learned embedder, whose identity holds a digest of its weights."""
     table = StoredTable(spark, location)
     stored, about = table.read().toArrow(), table.properties
-    weights = np.zeros(about["slots"], np.float16)
+    weights = np.zeros(about["slots"], _WEIGHT_TYPE)
     weights[stored["slot"].to_numpy()] = stored["weight"].to_numpy()
     return TermEmbedder(about["embedder_id"], about["width"], weights)
 

@@ -13,7 +13,7 @@ from codelore.plans.indexing import create_index, index_table, open_index, sync_
 from codelore.plans.ingest import ingest_codebase
 from codelore.schemas import CHUNK_COLUMNS
 from codelore.sources.stored_table import StoredTable
-from codelore.sources.tables import replace_table
+from codelore.sources.tables import conform_chunks, open_table, replace_table
 
 
 def open_feed(spark: SparkSession, location: str) -> StoredTable:
@@ -45,7 +45,17 @@ def refresh_codebase_index(
     embedder: Embedder,
     **ingest_options,
 ) -> VectorIndex:
-    """Ingest the code base, then build the index or, if there is one, record and merge the changes.
+    """Ingest the code base into `table`, and bring the index level with it."""
+    if StoredTable(spark, index_location).exists:
+        index_table(spark, index_location, embedder)
+    ingest_codebase(spark, entries_path, exports_path, table, **ingest_options)
+    return sync_from_table(spark, table, feed_location, index_location, embedder)
+
+
+def sync_from_table(
+    spark: SparkSession, table: str, feed_location: str, index_location: str, embedder: Embedder
+) -> VectorIndex:
+    """Build the index of any named chunk table or, if there is one, record and merge the changes.
 
     The changes are taken against the index after it has caught up with the feed, so a run may stop
     at any point and the next one still ends with the index equal to the chunk table.
@@ -53,7 +63,7 @@ def refresh_codebase_index(
     feed = open_feed(spark, feed_location)
     indexed = StoredTable(spark, index_location).exists
     index = _catch_up(feed, index_location, embedder) if indexed else None
-    chunks = ingest_codebase(spark, entries_path, exports_path, table, **ingest_options)
+    chunks = conform_chunks(open_table(spark, table))
     if index is None:
         current = last_version(feed)
         return create_index(spread(chunks), index_location, embedder, feed_version=current)

@@ -72,5 +72,5 @@ def train_index_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divide the deployed vectors into settled cells, and store them cell by cell."""
     stored = spread(read_table(spark, data_dir, "chunk_vectors"))
     vectors = vectors_of(stored, "row_no", DEPLOYED_EMBEDDER, DEPLOYED_WIDTH)
-    cells = store_settled_cells(vectors, DEPLOYED_WIDTH, fresh_folder(spark, "cells"))
+    cells = store_settled_cells(vectors, fresh_folder(spark, "cells"))
     return cells.select("row_no", "cell", "distance")

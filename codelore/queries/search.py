@@ -9,7 +9,7 @@ from codelore.operators import approximate, chain, retrieval
 from codelore.operators.cells import Centres, evenly_spaced_vectors
 from codelore.operators.chunking import chunk_documents
 from codelore.operators.index import unstored_index, usable_vectors, vectors_of
-from codelore.operators.materialize import materialize
+from codelore.operators.materialize import materialize, measure
 from codelore.operators.skew import spread
 from codelore.plans import indexing, vector_stores
 from codelore.queries.defaults import (
@@ -99,9 +99,9 @@ def probe_recall_curve(
     stored = spread(read_table(spark, data_dir, "chunk_vectors"))
     vectors = materialize(vectors_of(stored, "row_no", DEPLOYED_EMBEDDER, DEPLOYED_WIDTH))
     if centres is None:
-        centres = evenly_spaced_vectors(vectors, "row_no", DEPLOYED_WIDTH)
+        centres = evenly_spaced_vectors(vectors, "row_no")
         centres = centres.withColumnsRenamed({"row_no": "cell", "embedding": "centre"})
-    cells = Centres.read(centres, DEPLOYED_WIDTH, spherical=True)
+    cells = Centres(measure(centres), spherical=True)
     calls = _deployed_calls(spark, data_dir)
     return approximate.probe_recall_curve(calls, vectors, cells, "call_id")
 
@@ -109,7 +109,7 @@ def probe_recall_curve(
 def question_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the logged searches into twenty topics and mark a typical search of each."""
     calls, location = _deployed_calls(spark, data_dir), fresh_folder(spark, "topics")
-    return vector_stores.store_topics(calls, "call_id", DEPLOYED_WIDTH, location)
+    return vector_stores.store_topics(calls, "call_id", location)
 
 
 def _vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -3,6 +3,9 @@
 Stock Spark has no MERGE for Parquet. Here every write goes to a new folder, and a small record
 then names the folders that make up the table, so readers see only finished states. An upsert
 writes just the changed rows as a patch. Each table has one writer at a time. Nothing is deleted.
+
+Files have short pages, and folders that are merged are sorted. A look-up then reads only the pages
+near its keys, by Parquet's own statistics, however long the table's history is.
 """
 
 import uuid
@@ -14,7 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from codelore.operators.materialize import Measured, row_bytes
+from codelore.operators.materialize import row_bytes
 from codelore.operators.skew import key_filter, latest
 from codelore.session import limit
 from codelore.sources.records import RecordLog
@@ -23,20 +26,28 @@ _MAX_PATCHES = 8
 _MAX_PARTS = 32
 # The table itself is rewritten only once its patches hold this share of its rows.
 _MAX_PATCH_SHARE = 0.1
+_PAGE_ROWS = 256
 
 Folder = dict[str, Any]
 
 
 class StoredTable:
-    """The newest finished state of the table at `location`, with one row per `key`."""
+    """The newest finished state of the table at `location`, with one row per `key`.
+
+    Files are sorted by the columns in `order`, if there are any, and else only when they are
+    merged, by the key.
+    """
 
-    def __init__(self, spark: SparkSession, location: str, key: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, location: str, key: Sequence[str] = (), order: Sequence[str] = ()
+    ):
         self.spark = spark
         self.location = location.rstrip("/")
         self._log = RecordLog(spark, f"{self.location}/states")
         self.version, state = self._log.newest()
         self._state = state or {"key": [], "parts": [], "patches": [], "properties": {}}
         self.key = list(key) or self._state["key"]
+        self._order = list(order) or self._state.get("order", [])
 
     @property
     def exists(self) -> bool:
@@ -48,6 +59,11 @@ class StoredTable:
         """The values that writers stored together with the rows."""
         return self._state["properties"]
 
+    @property
+    def stored_rows(self) -> int:
+        """The rows in the table's files, which include those that a patch has replaced."""
+        return _total(self._state["parts"] + self._state["patches"], "rows")
+
     @property
     def folders(self) -> list[str]:
         """The data folders in use. Others may be cleared away once no reader has them open."""
@@ -57,9 +73,9 @@ class StoredTable:
         """Return the table's rows."""
         return self._standing(lambda rows: rows)
 
-    def rows_for(self, wanted: DataFrame | Measured) -> DataFrame:
+    def rows_for(self, wanted: DataFrame) -> DataFrame:
         """Return the rows that match a row of `wanted` in all of its columns; see `key_filter`."""
-        return self._standing(key_filter(wanted))
+        return self._standing(key_filter(wanted), set(wanted.columns) <= set(self.key))
 
     def absent(self, rows: DataFrame) -> DataFrame:
         """Return one of the `rows` for each key that the table does not hold."""
@@ -92,7 +108,8 @@ class StoredTable:
         parts = self._state["parts"] + added
         if len(parts) > _MAX_PARTS:
             parts.sort(key=lambda part: -part["rows"])
-            parts[_MAX_PARTS // 2 :] = self._write(self._scan(parts[_MAX_PARTS // 2 :]))
+            smaller = self._scan(parts[_MAX_PARTS // 2 :])
+            parts[_MAX_PARTS // 2 :] = self._write(self._in_order(smaller))
         self._commit(parts=parts, properties={**self.properties, **properties})
 
     def upsert(self, rows: DataFrame, remove: DataFrame | None = None, **properties) -> None:
@@ -114,22 +131,31 @@ class StoredTable:
             self.compact()
         elif too_many:
             folded = latest(self._scan_patches(), self.key, ["_patch"]).drop("_patch")
-            self._commit(patches=self._write(folded))
+            self._commit(patches=self._write(self._in_order(folded)))
 
     def compact(self) -> None:
         """Rewrite the table without patches, which makes later reads plain scans."""
-        self.replace(self.read(), **self.properties)
+        self.replace(self._in_order(self.read()), **self.properties)
 
-    def _standing(self, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The rows that no later patch replaces; `keep` thins them out as early as it can."""
+    def _in_order(self, rows: DataFrame) -> DataFrame:
+        order = self._order or self.key
+        return rows.orderBy(*order) if order else rows
+
+    def _standing(self, keep: Callable[[DataFrame], DataFrame], by_key: bool = True) -> DataFrame:
+        """The rows that no later patch replaces; `keep` thins them out as early as it can.
+
+        Unless it goes `by_key`, it must wait until it is known which rows the patches replace.
+        """
         rows, patches = keep(self._scan(self._state["parts"])), self._scan_patches()
         if patches is not None:
+            patches = keep(patches) if by_key else patches
             keys = patches.select(*self.key)
             keys = F.broadcast(keys) if self._patch_keys_are_small() else keys
             if len(self._state["patches"]) > 1:
                 patches = latest(patches, self.key, ["_patch"])
             patched = patches.where(F.isnull("_removed")).drop("_removed", "_patch")
-            rows = rows.join(keys, self.key, "left_anti").unionByName(keep(patched))
+            patched = patched if by_key else keep(patched)
+            rows = rows.join(keys, self.key, "left_anti").unionByName(patched)
         return rows.select(*self._schema().names)
 
     def _patch_keys_are_small(self) -> bool:
@@ -168,13 +194,14 @@ class StoredTable:
         folder, observation = {"name": uuid.uuid4().hex}, Observation()
         key_bytes = row_bytes(T.StructType([rows.schema[name] for name in self.key]))
         figures = F.count("*").alias("rows"), F.sum(key_bytes).alias("key_bytes")
+        rows = rows.sortWithinPartitions(*self._order) if self._order else rows
         writer = rows.observe(observation, *figures).write.partitionBy(*partition_by)
-        writer.parquet(self._paths([folder])[0])
+        writer.option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(self._paths([folder])[0])
         folder.update(observation.get)
         return [folder] if folder["rows"] else []
 
     def _commit(self, **changes) -> None:
-        state = {**self._state, **changes, "key": self.key}
+        state = {**self._state, **changes, "key": self.key, "order": self._order}
         if state != self._state:
             self._log.write(self.version + 1, state)
             self.version, self._state = self.version + 1, state

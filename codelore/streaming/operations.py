@@ -1,5 +1,6 @@
 """Streams that watch the deployed assistant. Each returns the table that it keeps at `location`."""
 
+import logging
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,8 @@ from codelore.operators.usage import SESSION_GAP, chat_sessions, slot_activity
 from codelore.sources.stored_table import StoredTable
 from codelore.streaming.runner import keep_summaries, keep_table, uncounted_events
 
+_log = logging.getLogger(__name__)
+
 
 def monitor_request_stream(
     log: DataFrame, location: str, checkpoint: str, lateness: timedelta = LATENESS
@@ -44,12 +47,19 @@ def closed_hours_stream(
 ) -> DataFrame:
     """Append each hour's final figures once the watermark has passed it.
 
-    This is the cheap form of `monitor_request_stream`: it keeps no events, and in return drops
-    those that reach it after their hour was closed.
+    This is the cheap form of `monitor_request_stream`: it keeps only the requests of open hours,
+    and never corrects a closed one. A row that is delivered out of the order of logged_at, after
+    its hour was closed, is dropped; a warning tells how many were.
     """
     hours = monitor_requests(log, lateness)
     writer = hours.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-    writer.trigger(availableNow=True).start(location).awaitTermination()
+    run = writer.trigger(availableNow=True).start(location)
+    run.awaitTermination()
+    for batch in run.recentProgress:
+        held = sum(state.numRowsTotal for state in batch.stateOperators)
+        dropped = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
+        level = logging.WARNING if dropped else logging.INFO
+        _log.log(level, "batch %d: %d rows of state, %d rows dropped", batch.batchId, held, dropped)
     return log.sparkSession.read.schema(hours.schema).parquet(location)
 
 
@@ -118,7 +128,7 @@ def _rebuild_sessions(
     news = gauge(batch.select("user_id", "received_at"), first=F.min(F.unix_micros("received_at")))
     if not news.rows:
         return
-    of_users, first = key_filter(news.select("user_id")), news.figures["first"]
+    of_users, first = key_filter(batch.select("user_id")), news.figures["first"]
     within_reach = F.col("session_end") > F.timestamp_micros(F.lit(first - micros(gap)))
     reopened = of_users(sessions.read().where(within_reach)).select(*sessions.key)
     reopened = measure(reopened, first=F.least(F.min(F.unix_micros("session_start")), F.lit(first)))

@@ -68,6 +68,49 @@ def test_each_fault_of_a_request_gets_its_error(spark):
     assert [error for _, error in tuples(checked, "request_id", "error")] == list(expected.values())
 
 
+def test_bodies_beyond_the_limits_of_sparks_parser_are_valid(spark):
+    extras = ['"n": ' + "[" * 1001 + "]" * 1001, '"n": ' + "9" * 1200, f'"{"n" * 60_000}": 1']
+    bodies = [f'{{{extra}, {body("first", "hi")[1:]}' for extra in [*extras, '"messages": 1']]
+    requests = frame(spark, REQUESTS, enumerate([*bodies, body("x" * 21_000_000)]))
+    settings = spark.conf.getAll
+    checked = chain.validate_requests(requests).withColumn("question", F.length("question"))
+    assert tuples(checked, "question", "message_count", "last_role", "error") == [
+        *[(2, 2, "user", None)] * 4,
+        (21_000_000, 1, "user", None),
+    ]
+    assert spark.conf.getAll == settings
+
+
+def test_typed_requests_are_answered_with_all_retrieved_columns(spark, chunks):
+    schema = "request_id long, messages array<struct<role string, content string>>"
+    turns = [[("user", "orders"), ("user", "stock")], [], None, [("user", None)]]
+    retriever = exact_retriever(unstored_index(chunks, HashEmbedder()), k=1)
+    answers = chain.answer(frame(spark, schema, enumerate(turns)), retriever, ExtractiveModel())
+    good, *bad = answers.orderBy("request_id").collect()
+    assert good.answer == "stock levels"
+    assert good.passages[0][2:] == (1, "stock levels", "/ws/orders", ("orders", 1))
+    assert [row.error for row in bad] == ["no_messages", "no_messages", "no_content"]
+
+
+def test_a_model_can_take_batches_and_one_bad_prompt_spoils_none(spark):
+    class BatchModel(EchoModel):
+        concurrency, prompts_per_call = None, 2
+
+        def replies(self, some, *settings):
+            return [f"batched {self.reply(prompt, *settings)}" for prompt in some]
+
+    asked = prompts(spark, "a", None, "b", "c", "fail").coalesce(1)
+    replies = chain.parse_answer(chain.generate(asked, BatchModel())).orderBy("n").collect()
+    outcomes = [row.error or (row.answer and row.answer.startswith("batched")) for row in replies]
+    assert outcomes == [True, None, True, False, "TimeoutError"]
+
+
+def test_the_baseline_asks_each_question_once(spark):
+    model, requests = CountingModel(spark), frame(spark, REQUESTS, enumerate([body("a")] * 3))
+    assert len(chain.answer_without_context(requests, model).collect()) == 3
+    assert model.calls.value == 1
+
+
 def test_the_last_message_is_the_question_whatever_its_role(spark):
     turns = [{"role": "user", "content": "first"}, {"role": "assistant", "content": "last"}]
     schema = "messages array<struct<role string, content string>>"

@@ -1,22 +1,27 @@
 """Approximate and learned results stay within their bounds."""
 
+from collections import Counter
+from pathlib import Path
+
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from codelore.operators import approximate
-from codelore.operators.cells import Centres
+from codelore.operators import approximate, cells, chain
 from codelore.operators.index import usable_vectors, vectors_of
 from codelore.operators.matrices import unit_rows
 from codelore.operators.retrieval import retrieve_by_vector
 from codelore.plans import learning, vector_stores
 from codelore.queries import answering, evaluation, feedback, indexing, monitoring, search, traces
 from codelore.queries.defaults import CUTOFF
+from codelore.queries.search_sql import RECALL_CURVE_SQL
 from codelore.sources.stored_table import StoredTable
 from codelore.sources.tables import read_table, read_tables
 from tests import bounds
-from tests.building import chunk, frame, tuples
-from tests.comparing import assert_same_rows, data_dir
+from tests.building import arrow_table, at, body, chunk, frame, tuples
+from tests.comparing import assert_same_rows, data_dir, run_sql
+from tests.measuring import work_done
 
 CHECKS = [
     (search.retrieve_approx, bounds.check_approximate_hits),
@@ -45,24 +50,76 @@ def test_on_odd_tables(spark, odd_tables, query, check):
     check(query(spark, odd_tables), odd_tables)
 
 
-def test_few_cells_meet_the_goal_and_all_cells_give_exact_hits(spark, location):
+@pytest.fixture(scope="module")
+def searchable(spark, tmp_path_factory):
+    """The usual calls and vectors, and the reopened cell index of the latter."""
     calls, stored = read_tables(spark, data_dir("sf0.1"), "search_calls", "chunk_vectors")
-    calls = usable_vectors(calls, "call_id", "query_vector")
-    items = usable_vectors(stored, "row_no")
+    items, location = usable_vectors(stored, "row_no"), str(tmp_path_factory.mktemp("cells"))
     vector_stores.create_cell_index(items, location)
     index = vector_stores.open_cell_index(spark, location)
-    cells = index.vectors.select("cell").distinct().count()
-    assert approximate.choose_probes(calls, index, "call_id", 3, approximate.Goal()) < cells / 10
+    return usable_vectors(calls, "call_id", "query_vector"), items, index
+
+
+def test_all_cells_give_exact_hits(searchable):
+    calls, items, index = searchable
     assert_same_rows(
-        approximate.retrieve_approx(calls, index, "call_id", n_probe=cells),
+        approximate.retrieve_approx(calls, index, "call_id", effort=approximate.Effort(1e9, 100)),
         retrieve_by_vector(calls, items, "call_id"),
     )
 
 
+def test_every_call_scores_a_small_share_of_the_vectors(searchable):
+    calls, _, index = searchable
+    sizes = Counter(dict(index.vectors.groupBy("cell").count().collect()))
+    routed = approximate.choose_cells(calls, index.centres, 3, approximate.Effort())
+    shares = [sum(sizes[cell] for cell in call.cells) / sizes.total() for call in routed.collect()]
+    assert np.mean(shares) < 0.1 and max(shares) < 0.3
+
+
+def test_a_call_gets_the_same_hits_alone_and_in_a_batch(searchable, configure):
+    calls, _, index = searchable
+    one = F.col("call_id") == calls.first().call_id
+    alone = tuples(approximate.retrieve_approx(calls.where(one), index, "call_id"))
+    configure({"broadcastBytes": 0})
+    in_batch = tuples(approximate.retrieve_approx(calls, index, "call_id").where(one))
+    assert alone == in_batch and len(alone) == 3
+
+
+def test_all_of_many_spaces_get_cells_and_one_call_reads_few_rows(spark, location):
+    numbers = F.transform(F.sequence(F.lit(1), F.lit(32)), lambda n: F.hash("id", n) / 2**31)
+    vectors = spark.range(54_000).select(
+        F.col("id").alias("row_no"),
+        numbers.cast("array<float>").alias("embedding"),
+        (F.col("id") % 18).alias("space"),
+    )
+    index = vector_stores.create_cell_index(vectors, location)
+    by_space = index.vectors.groupBy("space").agg(F.count_distinct("cell")).collect()
+    assert len(by_space) == 18 and all(count > 100 for _, count in by_space)
+    call = frame(spark, "call_id long, embedding array<float>, space long", [vectors.first()])
+    with work_done(spark) as work:
+        hits = approximate.retrieve_approx(call, index, "call_id", effort=approximate.Effort(0))
+    assert tuples(hits, "hit_rank", "row_no")[0] == (1, 0)
+    assert work["inputRecords"] - index.centres.table.rows < 54_000 / 10
+
+
+def test_popular_short_questions_stay_within_the_bound(spark, tmp_path):
+    usual = Path(data_dir("sf0.1"))
+    for source in usual.glob("*.parquet"):
+        if source.stem != "chat_requests":
+            (tmp_path / source.name).symlink_to(source)
+    logged, chunks = read_tables(spark, str(usual), "chat_requests", "code_chunks")
+    asked = sorted({row.question for row in chain.valid_questions(logged).collect()})
+    short, one_off = sorted(asked, key=len)[:50], [row.chunk_text for row in chunks.take(300)]
+    requests = [(n, None, None, at(0), body(text)) for n, text in enumerate(short * 60 + one_off)]
+    pq.write_table(arrow_table("chat_requests", requests), tmp_path / "chat_requests.parquet")
+    answers = answering.answer_requests_approx(spark, str(tmp_path))
+    bounds.check_approximate_answers(answers, str(tmp_path))
+
+
 def test_trained_cells_are_read_one_by_one_and_raise_the_recall(spark, location):
     folder = data_dir("sf0.01")
     vectors = vectors_of(read_table(spark, folder, "chunk_vectors"), "row_no", "dense-v2", 64)
-    stored = vector_stores.store_settled_cells(vectors, 64, location)
+    stored = vector_stores.store_settled_cells(vectors, location)
     files = stored.where("cell = 3").select(F.input_file_name().alias("file"))
     assert {name.split("/")[-2] for name, in tuples(files)} == {"cell=3"}
     centres = StoredTable(spark, f"{location}/centres").read()
@@ -70,11 +127,17 @@ def test_trained_cells_are_read_one_by_one_and_raise_the_recall(spark, location)
     assert trained.recall > plain.recall
 
 
-def test_too_many_centres_are_not_loaded(spark, configure):
-    configure({"centreBytes": 16})
-    rows = frame(spark, "space long, centre array<double>", [(0, [float(n)]) for n in range(3)])
-    with pytest.raises(ValueError, match="more than 2 centres"):
-        Centres.read(rows, 1, spherical=False)
+def test_centres_that_do_not_fit_at_once_give_the_same_curve(spark, configure):
+    configure({"centreBytes": 3000})
+    folder = data_dir("sf0.01")
+    assert_same_rows(search.probe_recall_curve(spark, folder), run_sql(RECALL_CURVE_SQL, folder))
+
+
+def test_unsettled_cells_are_never_returned(searchable, monkeypatch):
+    monkeypatch.setattr(cells, "_HOPELESS_PASSES", 1)
+    vectors = searchable[1].where("size(embedding) = 64")
+    with pytest.raises(RuntimeError, match="not settled"):
+        cells.settle_cells(vectors, "row_no")
 
 
 def test_a_learned_embedder_survives_storage_and_unseen_words(spark, location):

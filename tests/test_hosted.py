@@ -18,6 +18,7 @@ from codelore.models import (
     Prompt,
     configured,
 )
+from codelore.plans.indexing import create_index, refused_chunks
 from codelore.queries import (
     answering,
     answering_sql,
@@ -26,25 +27,28 @@ from codelore.queries import (
     indexing,
     indexing_sql,
 )
-from tests.building import tuples
+from tests.building import chunk, frame, tuples
 from tests.comparing import assert_same_rows, data_dir, run_sql
 
 URL = "https://models.invalid/v1"
 PROMPT = Prompt([{"role": "user", "content": "hello"}], [])
 VERDICT = '{"correctness": 4, "passage_use": 2, "reason": "fine"}'
+REFUSED = "a text that the service refuses"
 
 
 class FakeService:
     """Answers like a model service, after failing with each of the given statuses."""
 
-    def __init__(self, *statuses: int):
-        self.statuses, self.requests = list(statuses), []
+    def __init__(self, *statuses: int, headers: dict | None = None):
+        self.statuses, self.headers, self.requests = list(statuses), headers, []
 
     def __call__(self, request, timeout):
         self.requests.append(request)
         if self.statuses:
-            raise HTTPError(request.full_url, self.statuses.pop(0), "failed", None, None)
+            raise HTTPError(request.full_url, self.statuses.pop(0), "failed", self.headers, None)
         if request.full_url == f"{URL}/embeddings":
+            if REFUSED in json.loads(request.data)["input"]:
+                raise HTTPError(request.full_url, 400, "too long", None, None)
             vectors = HashEmbedder().embed(json.loads(request.data)["input"]).tolist()
             reply = {"data": [{"index": n, "embedding": v} for n, v in enumerate(vectors)][::-1]}
         else:
@@ -98,6 +102,26 @@ def test_texts_are_embedded_in_small_calls_and_in_order():
     assert (vectors == HashEmbedder().embed(texts)).all() and len(service.requests) == 2
 
 
+def test_a_service_is_given_the_pause_that_it_asks_for(monkeypatch):
+    pauses = []
+    monkeypatch.setattr("time.sleep", pauses.append)
+    endpoint(FakeService(429, headers={"Retry-After": "7"})).post("chat/completions", {})
+    assert pauses == [7]
+
+
+def test_one_refused_text_does_not_block_a_build(spark, location):
+    embedder = HostedEmbedder(endpoint(FakeService()), "far", 256)
+    chunks = frame(spark, "code_chunks", [chunk(*row) for row in enumerate([*"abcdefgh", REFUSED])])
+    index = create_index(chunks, location, embedder)
+    assert [any(vector) for _, vector in tuples(index.rows, "row_no", "embedding")] == [1] * 8 + [0]
+    assert tuples(refused_chunks(spark, location, embedder)) == [(8, "HTTP Error 400: too long")]
+
+
+def test_a_service_that_refuses_everything_fails_the_build():
+    with pytest.raises(HTTPError):
+        HostedEmbedder(endpoint(FakeService(*[400] * 9)), "far", 256).embed(["a", "b"])
+
+
 def test_the_configured_embedder_builds_the_index(spark, hosted, folder):
     index = indexing.index_with_hosted_embedder(spark, folder)
     assert tuples(index.select("embedder_id").distinct()) == [("far",)]

@@ -15,8 +15,10 @@ from codelore.plans.refresh import (
     record_commit,
     refresh_codebase_index,
     restore_chunk_table,
+    sync_from_table,
 )
 from codelore.sources.stored_table import StoredTable
+from codelore.sources.tables import write_chunk_table
 from tests.building import (
     CountingEmbedder,
     at,
@@ -28,6 +30,7 @@ from tests.building import (
     write_workspace,
 )
 from tests.comparing import assert_same_rows
+from tests.measuring import work_done
 
 EMBEDDER = HashEmbedder()
 
@@ -117,6 +120,46 @@ def test_cells_are_reused_until_the_index_changes(spark, chunks, location):
     assert tuples(index_cells(spark, location, EMBEDDER).vectors, "row_no") == [(1,), (2,)]
 
 
+def test_a_sync_puts_only_the_changed_vectors_into_cells(spark, chunks, location):
+    create_index(chunks, location, EMBEDDER)
+    before = index_cells(spark, location, EMBEDDER).vectors.inputFiles()
+    feed = frame(spark, "chunk_feed", [change(1, "update", 0, "beta beta")])
+    sync_index(feed, location, EMBEDDER)
+    cells = index_cells(spark, location, EMBEDDER)
+    added = set(cells.vectors.inputFiles()) - set(before)
+    assert tuples(spark.read.parquet(*added), "row_no") == [(0,)]
+    cell_of = dict(tuples(cells.vectors, "row_no", "cell"))
+    assert cell_of[0] == cell_of[1] != cell_of[2] and cells.centres.table.rows == 2
+
+
+def test_a_small_sync_reads_the_hashes_and_few_whole_rows(spark, location):
+    notes, embedder = spark.range(40_000).selectExpr("id", "string(id) as note"), HashEmbedder(4)
+    create_index(notes, location, embedder, key="id", text="note")
+    schema = "id long, note string, change_type string, commit_version long"
+    with work_done(spark) as work:
+        index = sync_index(frame(spark, schema, [(5, "31000", "update", 1)]), location, embedder)
+    assert tuples(index.rows.where("id = 5"), "vector_source") == [("reused",)]
+    assert work["inputRecords"] < 1.1 * 40_000
+
+
+def test_an_index_follows_any_named_chunk_table(spark, chunks, table, tmp_path):
+    embedder, places = CountingEmbedder(spark), (str(tmp_path / "feed"), str(tmp_path / "index"))
+    for rows in (chunks, frame(spark, "code_chunks", [chunk(0, "gamma"), chunk(1, "new")])):
+        write_chunk_table(rows, table)
+        index = sync_from_table(spark, table, *places, embedder)
+    assert tuples(index.rows, "chunk_text") == [("gamma",), ("new",)] and embedder.texts.value == 4
+
+
+def test_a_stopped_sync_goes_on_with_the_missing_texts(spark, chunks, location, configure):
+    configure({"modelRowsPerSave": 10})
+    create_index(chunks, location, EMBEDDER, resumable=True)
+    feed = frame(spark, "chunk_feed", [change(1, "insert", n, f"text {n}") for n in range(30)])
+    with pytest.raises(Exception, match="embedder is down"):
+        sync_index(feed, location, CountingEmbedder(spark, poison="text 7"))
+    embedder = CountingEmbedder(spark)
+    assert sync_index(feed, location, embedder).rows.count() == 30 > embedder.texts.value > 0
+
+
 def test_a_restored_table_can_be_indexed_and_synced(spark, chunks, location, table):
     feed = frame(spark, "chunk_feed", [change(1, "delete", 0), change(9, "delete", 1)])
     create_index(restore_chunk_table(chunks, feed, at(5), table), location, EMBEDDER)

@@ -15,6 +15,7 @@ from codelore.operators.matrices import to_matrix, to_packed, unit_rows
 from codelore.operators.neighbours import nearest
 from codelore.operators.scoring import METRICS, best_matches
 from tests.building import at, frame, tuples
+from tests.measuring import work_done
 
 
 def score(left: list[float], right: list[float], metric: str) -> float:
@@ -107,7 +108,8 @@ def test_a_score_on_an_exact_half_goes_away_from_zero():
     assert scoring.exact_scores(left, right, "dot").tolist() == [0.007813, -0.007813]
 
 
-def test_the_join_equals_brute_force(spark, any_size, configure):
+@pytest.mark.parametrize("spaces_are_cells", [False, True])
+def test_the_join_equals_brute_force(spark, any_size, configure, spaces_are_cells):
     configure({"tileBytes": 4000})
     queries, items = random_sides(7, 60, 300)
     ends = "valid_from", "valid_to"
@@ -130,12 +132,24 @@ def test_the_join_equals_brute_force(spark, any_size, configure):
         metrics=METRICS,
         by_space=True,
         by_time=True,
+        spaces_are_cells=spaces_are_cells,
     )
     found = tuples(hits, "metric", "query", "hit_rank", "row_no", "score")
     expected = [(metric, *hit) for metric in METRICS for hit in brute_force(queries, items, metric)]
     assert [(metric, query, row_no, value) for metric, query, _, row_no, value in found] == expected
 
 
+def test_many_blocks_of_queries_shuffle_no_item(spark, configure):
+    vectors = np.random.default_rng(0).normal(size=(4000, 256)).astype(np.float32)
+    items = frame(spark, "row_no long, embedding array<float>", enumerate(vectors))
+    queries = items.where("row_no < 40").withColumnRenamed("row_no", "id")
+    at_once = tuples(nearest(queries, items, "id"))
+    configure({"broadcastBytes": 0, "tileBytes": 10_000})
+    with work_done(spark) as work:
+        assert tuples(nearest(queries, items, "id")) == at_once
+    assert work["shuffleWriteBytes"] < vectors.nbytes / 20
+
+
 def test_an_empty_side_gives_no_hits(spark, any_size):
     rows = frame(spark, "row_no long, id long, embedding array<float>", [(1, 1, [1.0])])
     assert nearest(rows, rows.limit(0), "id").isEmpty()
@@ -157,3 +171,10 @@ def test_packed_vectors_keep_their_direction():
     assert {len(vector) for vector in packed} == {64 + 8}
     restored = to_matrix(pa.array(packed))
     assert np.abs(restored - unit_rows(vectors)).max() < 0.003 and not restored[50].any()
+
+
+@pytest.mark.parametrize("width", [3, 48, 64, 1024])
+def test_no_query_sees_a_packed_spiky_vector_off_by_a_hundredth(width):
+    vectors = np.vstack([np.eye(width) + floor for floor in (0, 0.0019, -0.0019, 0.01)])
+    restored = unit_rows(to_matrix(pa.array(to_packed(vectors))))
+    assert np.linalg.norm(restored - unit_rows(vectors), axis=1).max() < 0.01

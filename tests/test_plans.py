@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import DataFrame
 
-from codelore.operators import chunking, materialize
+from codelore.operators import chunking, materialize, neighbours
 from codelore.queries import answering, feedback, ingest, search
 from codelore.sources.stored_table import StoredTable
 from codelore.sources.tables import read_table
@@ -23,9 +23,15 @@ def folder(configure):
 
 @pytest.fixture
 def checkpointed(monkeypatch):
-    """The plans of everything that is measured during a test."""
+    """The plans of everything that is measured, or staged by a search, during a test."""
     plans, store = [], materialize.materialize
-    monkeypatch.setattr(materialize, "materialize", lambda df: plans.append(plan(df)) or store(df))
+
+    def noted(df: DataFrame) -> DataFrame:
+        plans.append(plan(df))
+        return df
+
+    monkeypatch.setattr(materialize, "materialize", lambda df: store(noted(df)))
+    monkeypatch.setattr(neighbours, "stage_all", lambda dfs: materialize.stage_all(map(noted, dfs)))
     return plans
 
 
@@ -71,4 +77,4 @@ def test_a_search_forms_no_pairs_and_drops_losers_early(
 def test_nothing_large_is_broadcast(spark, folder, checkpointed, configure):
     configure({"broadcastBytes": 0, "spark.sql.autoBroadcastJoinThreshold": -1})
     steps = "\n".join([plan(search.retrieve_passages(spark, folder)), *checkpointed])
-    assert "FlatMapCoGroupsInArrow" in steps and "Broadcast" not in steps
+    assert "MapInArrow" in steps and "Broadcast" not in steps
