@@ -13,9 +13,9 @@ from codelore.operators.chunking import MAX_WORDS
 from codelore.operators.notebooks import EXCLUDED_NAMES
 from codelore.operators.retrieval import HITS
 from codelore.plans.answering import answer_requests
-from codelore.plans.indexing import create_index, search_index
+from codelore.plans.indexing import search_index
 from codelore.plans.ingest import ingest_folder_tree, ingest_text_folder
-from codelore.plans.refresh import refresh_codebase_index
+from codelore.plans.refresh import refresh_codebase_index, sync_from_table
 from codelore.session import get_session
 from codelore.sources.tables import read_checked
 from codelore.streaming.answers import answer_stream
@@ -76,15 +76,21 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _index_files(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Ingest a folder tree, or a flat folder if --pattern is given, and build the index."""
+    """Ingest a folder tree, or a flat folder if --pattern is given, and build or sync the index."""
     places = options.folder, options.table
     cutting = {"max_words": options.max_words, "strict": options.strict}
     if options.pattern:
         ingest_text_folder(spark, *places, pattern=options.pattern, **cutting)
     else:
         ingest_folder_tree(spark, *places, excluded=options.exclude, **cutting)
-    index = create_index(spark.table(options.table), options.index, configured_embedder(spark))
-    return index.rows.groupBy("embedder_id").count()
+    return _sync_table(spark, options)
+
+
+def _sync_table(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Build the index of a named chunk table, or bring it level with that table."""
+    places = options.table, options.feed or f"{options.index}/feed", options.index
+    index = sync_from_table(spark, *places, configured_embedder(spark))
+    return index.rows.groupBy("embedder_id", "vector_source").count()
 
 
 def _sync(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -108,7 +114,7 @@ def _answer(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     chain = {"template": options.template, "k": options.hits, "approximate": options.approximate}
     if options.checkpoint:
         requests = read_stream(spark, options.requests, "chat_requests")
-        return answer_stream(requests, *set_up, options.checkpoint, **chain)
+        return answer_stream(requests, *set_up, options.checkpoint, resumable=True, **chain)
     requests = read_checked(spark, options.requests, "chat_requests")
     return answer_requests(requests, *set_up, resumable=True, **chain)
 
@@ -143,6 +149,8 @@ def _parser() -> argparse.ArgumentParser:
         ingest.add_argument("--max-words", type=int, default=MAX_WORDS)
         ingest.add_argument("--strict", action="store_true")
 
+    for syncing in (files, command("sync-table", _sync_table, "table", "index")):
+        syncing.add_argument("--feed", help="where changes are recorded; INDEX/feed by default")
     command("sync", _sync, "feed", "index", "checkpoint")
 
     search = command("search", _search, "index")

@@ -30,20 +30,29 @@ def monitor_requests(log: DataFrame, lateness: timedelta = LATENESS) -> DataFram
     """Report requests, failures, error rate and latency for each UTC hour of requested_at.
 
     On a table every request counts. On a stream a watermark of `lateness` closes each hour and
-    bounds the state, and rows that arrive after that are dropped.
+    bounds the state. A row logged after that counts only among the `late_requests` of the hour that
+    was then the next to close, so a stream in the order of logged_at loses no row.
     """
-    rows = log.select("request_id", "requested_at", "status_code", "latency_ms")
+    rows, counts = log.withColumn("at", F.col("requested_at")), F.lit(True)
     if log.isStreaming:
-        rows = rows.withWatermark("requested_at", f"{micros(lateness)} microseconds")
-    once = rows.dropDuplicates(["request_id", "requested_at"])
-    requests, failures, latency = F.count("*"), F.count_if(has_failed()), finite("latency_ms")
-    hours = once.groupBy(F.window("requested_at", "1 hour")).agg(
+        closing = F.timestamp_micros(F.unix_micros("logged_at") - micros(lateness))
+        rows = log.withColumn("at", F.greatest("requested_at", closing))
+        rows = rows.withWatermark("at", f"{micros(lateness)} microseconds")
+        counts = period_start("requested_at", HOUR) == period_start("at", HOUR)
+    rows = rows.select("request_id", "at", "requested_at", "status_code", "latency_ms")
+    requests, failures = F.count_if(counts), F.count_if(counts & has_failed())
+    latency = F.when(counts, finite("latency_ms"))
+    figures = [
         requests.alias("requests"),
         failures.alias("failures"),
-        (failures / requests).alias("error_rate"),
+        ratio(failures, requests).alias("error_rate"),
         F.avg(latency).alias("mean_latency_ms"),
         F.max(latency).alias("max_latency_ms"),
-    )
+    ]
+    if log.isStreaming:
+        figures.append(F.count_if(~counts).alias("late_requests"))
+    once = rows.dropDuplicates(["request_id", "at"])
+    hours = once.groupBy(F.window("at", "1 hour")).agg(*figures)
     return hours.select(F.col("window.start").alias("hour_start"), *hours.columns[1:])
 
 

@@ -1,12 +1,13 @@
 """Backfills: each query replays a stored table through a streaming job and returns its table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from codelore.queries.defaults import CHAT_MODEL, EMBEDDER, row_nos, store_deployed_index
 from codelore.session import fresh_folder
 from codelore.sources.tables import read_table, table_path
 from codelore.streaming import answers, knowledge, operations
-from codelore.streaming.runner import replay
+from codelore.streaming.runner import replay, replay_in_order
 
 
 def sync_index_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,10 +41,12 @@ def monitor_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def closed_hours_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the final figures of each hour that a ten-minute watermark has closed.
 
-    The stored log comes as one batch, because a watermark would drop rows replayed out of order.
+    The stored log comes in several batches, in the order in which it was written.
     """
-    log = replay(spark, table_path(data_dir, "serving_log"), "serving_log", batches=1)
-    return operations.closed_hours_stream(log, *_places(spark, "closed-hours"))
+    path, places = table_path(data_dir, "serving_log"), _places(spark, "closed-hours")
+    for log in replay_in_order(spark, path, "serving_log", F.greatest("logged_at", "requested_at")):
+        hours = operations.closed_hours_stream(log, *places)
+    return hours
 
 
 def merge_feedback_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from codelore.queries.answering_sql import REQUEST_ANSWERS_SQL
 from codelore.queries.common_sql import cut, index_rows, table_after, utc_hour
 from codelore.queries.feedback_sql import STANDING_RATINGS
 from codelore.queries.ingest_sql import DECODED_EXPORTS, IS_NEWEST, WANTED_SOURCES
-from codelore.queries.monitoring_sql import HOURLY_HEALTH_SQL, hourly_figures
+from codelore.queries.monitoring_sql import hourly_figures
 
 VERSIONED_INDEX_SQL = index_rows(table_after())
 
@@ -22,8 +22,14 @@ FROM (SELECT DISTINCT *, {utc_hour("requested_at")} AS hour_start,
 GROUP BY hour_start"""
 
 CLOSED_HOURS_SQL = f"""
-FROM ({HOURLY_HEALTH_SQL})
-WHERE hour_start + INTERVAL 70 MINUTES <= (SELECT max(requested_at) FROM serving_log)"""
+WITH timed AS (
+    SELECT DISTINCT *, greatest(requested_at, logged_at - INTERVAL 10 MINUTES) AS counted_at,
+           {utc_hour("counted_at")} AS hour_start, hour_start > requested_at AS late
+    FROM serving_log)
+SELECT hour_start, {hourly_figures("NOT late")}, count(*) FILTER (late) AS late_requests
+FROM timed
+WHERE hour_start + INTERVAL 70 MINUTES <= (SELECT max(counted_at) FROM timed)
+GROUP BY hour_start"""
 
 RATING_HISTORIES_SQL = f"""
 SELECT request_id, reviewer_id, feedback_id, rated_at, approved, correction, submissions,

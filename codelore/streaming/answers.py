@@ -1,11 +1,11 @@
 """Answering chat requests as they arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from codelore.models import ChatModel, Embedder
 from codelore.operators import chain
-from codelore.operators.retrieval import HITS
-from codelore.plans.answering import ANSWER_COLUMNS, open_retriever
+from codelore.operators.retrieval import HITS, Retriever
+from codelore.plans.answering import ANSWER_COLUMNS, open_retriever, saving_generator
 from codelore.sources.stored_table import StoredTable
 from codelore.streaming.runner import keep_table
 
@@ -20,17 +20,30 @@ def answer_stream(
     template: str = chain.TEMPLATE,
     k: int = HITS,
     approximate: bool = False,
+    resumable: bool = False,
 ) -> DataFrame:
     """Append an answer for each request that has none to the table at `location`; return it.
 
-    Every batch is answered from the newest finished state of the index.
+    Every batch is answered from the newest finished state of the index. A request on which the
+    model fails keeps that error only until a later run, which asks again and replaces its row. With
+    `resumable`, replies are saved as they come, so that a stopped batch pays only for the rest.
     """
     chain.check_template(template)
+    steps = model, template, saving_generator(location) if resumable else chain.generate
+
+    def retriever(spark: SparkSession) -> Retriever:
+        return open_retriever(spark, index_location, embedder, k, approximate)
 
     def merge(batch: DataFrame) -> None:
         answers = StoredTable(batch.sparkSession, location, ["request_id"])
-        retriever = open_retriever(batch.sparkSession, index_location, embedder, k, approximate)
-        unanswered = answers.absent(batch.select("request_id", "body"))
-        answers.append(chain.answer(unanswered, retriever, model, template).select(*ANSWER_COLUMNS))
+        unanswered = answers.absent(batch.select("request_id", chain.request_column(batch)))
+        answered = chain.answer(unanswered, retriever(batch.sparkSession), *steps)
+        answers.append(answered.select(*ANSWER_COLUMNS))
 
+    earlier = StoredTable(requests.sparkSession, location)
+    if earlier.exists:
+        failed = earlier.read().select("request_id", "question", "error").dropna().drop("error")
+        if not failed.isEmpty():
+            retried = chain.answer_questions(failed, retriever(earlier.spark), *steps)
+            earlier.upsert(retried.select(*ANSWER_COLUMNS))
     return keep_table(requests, merge, location, checkpoint)

@@ -1,9 +1,10 @@
 """Reading folders as streams and working off their batches."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codelore.schemas import TABLES, ddl
@@ -36,6 +37,21 @@ def replay(spark: SparkSession, path: str, name: str, batches: int = 3) -> DataF
     return read_stream(spark, path, name, math.ceil(files / batches))
 
 
+def replay_in_order(
+    spark: SparkSession, path: str, name: str, arrival: Column, batches: int = 3
+) -> Iterator[DataFrame]:
+    """Deliver a stored table in the order of its rows' time of `arrival`, part by part.
+
+    The same stream is yielded after each part; run the job on it before asking for the next.
+    """
+    rows, folder = read_checked(spark, path, name), fresh_folder(spark, f"replay-{name}")
+    instant, shares = F.unix_micros(arrival), [n / batches for n in range(batches + 1)]
+    bounds = rows.agg(F.percentile_approx(instant, shares)).first()[0] or []
+    for after, until in pairwise([-math.inf, *bounds[1:-1], math.inf]):
+        rows.where((instant > after) & (instant <= until)).write.mode("append").parquet(folder)
+        yield read_stream(spark, folder, name)
+
+
 def run_batches(stream: DataFrame, checkpoint: str, merge: Callable[[DataFrame], object]) -> None:
     """Pass each unread batch of `stream` to `merge`, and return when none is left."""
 
@@ -72,7 +88,7 @@ def keep_summaries(
 
     def merge(batch: DataFrame) -> None:
         summaries = StoredTable(batch.sparkSession, location, group)
-        recorded = StoredTable(batch.sparkSession, f"{summaries.location}/events")
+        recorded = StoredTable(batch.sparkSession, f"{summaries.location}/events", order=group)
         recorded.append(batch)
         touched = recorded.rows_for(batch.select(*group)) if summaries.exists else recorded.read()
         summaries.upsert(summarize(touched.distinct()))

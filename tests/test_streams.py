@@ -9,6 +9,8 @@ import pytest
 from codelore.models import HashEmbedder
 from codelore.operators.usage import chat_sessions, slot_activity
 from codelore.plans.indexing import create_index, sync_index
+from codelore.queries import streams
+from codelore.sources import stored_table
 from codelore.sources.stored_table import StoredTable
 from codelore.streaming import answers, knowledge, operations
 from codelore.streaming.runner import read_stream, replay, run_batches
@@ -24,7 +26,8 @@ from tests.building import (
     payload,
     tuples,
 )
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, data_dir
+from tests.measuring import work_done
 
 
 @pytest.fixture
@@ -102,6 +105,20 @@ def test_each_request_is_answered_once_from_the_newest_index(
     assert models[1].calls.value == 2
 
 
+def test_a_request_that_met_an_outage_is_answered_on_the_next_run(spark, deliver, location, places):
+    class Unreachable(CountingModel):
+        def reply(self, *_):
+            raise ConnectionError("503")
+
+    create_index(frame(spark, "code_chunks", [chunk(0, "text")]), location, HashEmbedder())
+    requests = deliver("chat_requests", (1, None, None, at(0), body("text")), (2,))
+    for model, outcome in (Unreachable, (None, "503")), (CountingModel, ("text", None)):
+        set_up = location, HashEmbedder(), model(spark), *places
+        stored = answers.answer_stream(requests, *set_up, resumable=True)
+        rows = tuples(stored, "request_id", "answer", "error")
+        assert rows == [(1, *outcome), (2, None, "malformed")]
+
+
 def test_only_a_newer_sound_export_replaces_a_notebook(spark, deliver, places, replayed):
     def export(number: int, name: str, minute: int, content: str) -> tuple:
         return number, f"/ws/{name}/tables/{name}", at(minute), "py", content
@@ -142,6 +159,37 @@ def test_a_watermark_closes_hours_and_drops_later_rows(deliver, places):
     assert tuples(operations.closed_hours_stream(log, *places), "requests") == [(1,), (2,)]
 
 
+def test_a_row_logged_after_its_hour_closed_is_counted_as_late(deliver, places):
+    log = deliver("serving_log", logged(1, 59, 10), logged(2, 59, 12), logged(3, 200))
+    hours = operations.closed_hours_stream(log, *places)
+    assert tuples(hours, "late_requests", "requests") == [(0, 1), (1, 0)]
+
+
+def test_a_replayed_log_loses_no_row_and_keeps_little_state(spark, caplog):
+    with caplog.at_level("INFO", operations.__name__):
+        hours = streams.closed_hours_stream(spark, data_dir("sf0.01")).collect()
+    batches = [record.args for record in caplog.records if record.name == operations.__name__]
+    counted = sum(hour.requests + hour.late_requests for hour in hours)
+    assert len(batches) > 3 and not any(dropped for *_, dropped in batches)
+    assert batches[-1][1] < counted / 50 and max(held for _, held, _ in batches) < 0.6 * counted
+
+
+def test_a_batch_with_a_late_row_reads_little_of_a_long_history(
+    spark, deliver, places, configure, monkeypatch
+):
+    def ratings(*request_ids: int) -> list[tuple]:
+        return [(n, n, 1, at(0), True) for n in request_ids]
+
+    monkeypatch.setattr(stored_table, "_MAX_PARTS", 4)
+    for batch in range(5):
+        arrived = deliver("review_feedback", *ratings(*range(batch * 6000, (batch + 1) * 6000)))
+        operations.merge_feedback_stream(arrived, *places)
+    configure({"skewCheckBytes": 0})
+    with work_done(spark) as work:
+        operations.merge_feedback_stream(deliver("review_feedback", *ratings(7, 30_000)), *places)
+    assert work["inputRecords"] < 30_000 / 20
+
+
 def test_an_older_rating_is_counted_but_does_not_stand(deliver, places, replayed):
     newer, older = (1, 7, 3, at(9), None, None), (2, 7, 3, at(0), True, "fix it")
     operations.merge_feedback_stream(deliver("review_feedback", newer), *places)
