@@ -113,3 +113,9 @@ def test_on_usual_tables(spark, query, sql):
 @each_check
 def test_on_odd_tables(spark, odd_tables, query, sql):
     assert_same_rows(query(spark, odd_tables), run_sql(sql, odd_tables))
+
+
+@each_check
+def test_on_the_paths_for_large_tables(spark, as_if_large, query, sql):
+    folder = data_dir("sf0.001")
+    assert_same_rows(query(spark, folder), run_sql(sql, folder))
