@@ -121,12 +121,13 @@ def near_duplicate_vectors(embeddings: DataFrame, rule: CosineRule = CosineRule(
     classes = stage(classes.agg(F.min("id").alias("first_id"), F.count("*").alias("copies")))
 
     width = F.size("embedding")
-    tallies = (
+    by_width = (
         _tallies(classes.where(width == n_numbers), n_numbers, n_vectors, rule)
         for n_numbers, n_vectors in classes.groupBy(width).count().where("count > 1").collect()
     )
     no_links = embeddings.sparkSession.createDataFrame([], TALLY_SCHEMA).limit(0)
-    labelled = label_rows(rows.drop("embedding"), classes, reduce(DataFrame.union, tallies, no_links))
+    tallies = reduce(DataFrame.union, by_width, no_links)
+    labelled = label_rows(rows.drop("embedding"), classes, tallies)
     kept = F.col("id").eqNullSafe(F.col("component_id")).alias("kept")
     return labelled.select(F.col("id").alias("vec_id"), "n_links", "component_id", kept)
 
@@ -213,7 +214,7 @@ def _visits(classes: DataFrame, grid: Broadcast, reach: float, carried: list[str
 def _join_tile(
     batches: Iterator[pa.RecordBatch], grid: _Grid, block: int, threshold: float
 ) -> Iterator[LinkTally]:
-    """Join a tile's residents, which come first, with each other and with each batch of visitors."""
+    """Join a tile's residents, which come first, with each other and then with its visitors."""
     residents = None
     for are_residents, runs in key_groups(batches, "resident"):
         if are_residents:
@@ -236,7 +237,8 @@ def _links(
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Yield the positions of the linked pairs that are closest in this block."""
     step = max(_STEP_NUMBERS // some.vectors.shape[1], 1)
-    for in_range in _range_join(some.blocks[:, block], others.blocks[:, block], budget, some is others):
+    in_block = some.blocks[:, block], others.blocks[:, block]
+    for in_range in _range_join(*in_block, budget, same=some is others):
         for start in range(0, in_range.shape[1], step):
             left, right = in_range[:, start : start + step]
             products = np.einsum("ij,ij->i", some.vectors[left], others.vectors[right])

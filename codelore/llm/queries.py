@@ -50,8 +50,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = _documents(spark, data_dir), in_fold(4, 2)
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
     scores = toxicity.fit_toxicity(docs, labels).score(docs)
-    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int")
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,8 @@ def _connect(vectors: np.ndarray, links: int, max_links: int, candidates: int) -
         distances[:, start:][nodes[:, None] <= nodes[:-1]] = np.inf
         width = min(candidates, nodes[-1])
         nearest = np.argpartition(distances, width - 1, axis=1)[:, :width]
-        chosen[nodes] = _diverse(vectors, nodes, np.where(nearest < nodes[:, None], nearest, -1), links)
+        earlier = np.where(nearest < nodes[:, None], nearest, -1)
+        chosen[nodes] = _diverse(vectors, nodes, earlier, links)
 
     source, slot = np.nonzero(chosen >= 0)
     target = chosen[source, slot]

@@ -161,8 +161,11 @@ def _regions(tree: SegmentTree, edits: list[dict | None]) -> list[_Region]:
     The cut between two segments depends on the two characters around it. Those at the ends of a
     region are therefore untouched, and its ends still lie between pre-tokens afterwards.
     """
-    placed = (edit for edit in edits if edit and edit["start"] is not None)
-    plain = sorted((edit["start"], edit["length"] or 0, edit["replacement"] or "") for edit in placed)
+    plain = sorted(
+        (edit["start"], edit["length"] or 0, edit["replacement"] or "")
+        for edit in edits
+        if edit and edit["start"] is not None
+    )
     regions, end, n_chars = [], 0, tree.chars[1]
     for wanted_start, length, replacement in plain:
         start = min(max(wanted_start, end), n_chars)

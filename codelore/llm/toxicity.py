@@ -109,7 +109,8 @@ def fit_toxicity(
     ends = spark.range(2).selectExpr("double(id) as raw", "double(id) as label")
     unseen = _with_raw_score(featured.where(calibrating), trees).select("raw", "label")
     isotonic = IsotonicRegression(featuresCol="raw", predictionCol="calibrated")
-    return ToxicityModel(base_rate, lexicon, trees, isotonic.fit(unseen.union(ends).coalesce(tasks)))
+    calibration = isotonic.fit(unseen.union(ends).coalesce(tasks))
+    return ToxicityModel(base_rate, lexicon, trees, calibration)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, most: int) -> Measured:
@@ -120,7 +121,8 @@ def _examples(docs: DataFrame, labels: DataFrame, most: int) -> Measured:
         smallest = np.zeros(len(texts), np.int64)
         for span in text_spans(texts):
             sets = shingle_sets(texts[span], _FAMILY_SHINGLE_WORDS)
-            smallest[span][sets.counts > 0] = sets.values[offsets(sets.counts)[:-1][sets.counts > 0]]
+            filled = np.flatnonzero(sets.counts)
+            smallest[span][filled] = sets.values[offsets(sets.counts)[filled]]
         return pa.array(smallest)
 
     label = F.col("label")

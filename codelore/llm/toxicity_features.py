@@ -151,8 +151,8 @@ def _read(texts: pa.Array) -> _Reading:
 
     lengths = pc.utf8_length(words).to_numpy()
     for length in _STEM_LENGTHS:
-        longer = words.filter(lengths > length)
-        terms.append(pc.binary_join_element_wise(pc.utf8_slice_codeunits(longer, 0, length), "*", ""))
+        stems = pc.utf8_slice_codeunits(words.filter(lengths > length), 0, length)
+        terms.append(pc.binary_join_element_wise(stems, "*", ""))
         givers.append(givers[0][lengths > length])
     by_text = Ragged(coded.indices.to_numpy(), pc.list_value_length(split).to_numpy())
     return _Reading(by_text, tokens, obfuscated, pa.concat_arrays(terms), np.concatenate(givers))
