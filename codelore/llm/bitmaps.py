@@ -11,8 +11,10 @@ _PAGE_BYTES = 4096
 _PAGE_BITS = 8 * _PAGE_BYTES
 
 _SIEVE_BITS_PER_HASH = 32
-# A sieve takes 2**28 bits, or 32 MB, at most.
-_MAX_SIEVE_ADDRESS_BITS = 28
+# A sieve takes 2**22 words of 64 bits, or 32 MB, at most.
+_MAX_SIEVE_ADDRESS_BITS = 22
+# The top bits of a hash pick a word of the sieve, and six bits from each of these a bit in it.
+_BIT_PICKERS = (24, 30)
 
 
 def gather_bits(df: DataFrame, position: Column, size: int) -> bytes:
@@ -36,17 +38,20 @@ class Sieve(NamedTuple):
     shuffled rows and changes no result.
     """
 
-    bits: np.ndarray
+    words: np.ndarray
     shift: int
 
     @classmethod
     def of(cls, df: DataFrame, column: str, expected_rows: int) -> "Sieve":
-        wanted = max(expected_rows * _SIEVE_BITS_PER_HASH, _PAGE_BITS)
-        address_bits = min(wanted.bit_length() - 1, _MAX_SIEVE_ADDRESS_BITS)
-        shift = 64 - address_bits
-        bits = gather_bits(df, F.shiftrightunsigned(column, shift), 1 << address_bits - 3)
-        return cls(np.frombuffer(bits, np.uint8), shift)
+        wanted_words = expected_rows * _SIEVE_BITS_PER_HASH // 64 + 1
+        address_bits = min(wanted_words.bit_length(), _MAX_SIEVE_ADDRESS_BITS)
+        word = F.shiftrightunsigned(column, 64 - address_bits)
+        places = (word * 64 + F.shiftrightunsigned(column, picker) % 64 for picker in _BIT_PICKERS)
+        bits = gather_bits(df, F.explode(F.array(*places)), 8 << address_bits)
+        return cls(np.frombuffer(bits, "<u8"), 64 - address_bits)
 
     def passes(self, hashes: np.ndarray) -> np.ndarray:
-        positions = (hashes.view(np.uint64) >> self.shift).view(np.int64)
-        return (self.bits[positions >> 3] >> (positions.astype(np.uint8) & 7) & 1).view(bool)
+        hashes = hashes.view(np.uint64)
+        words = self.words[(hashes >> self.shift).view(np.int64)]
+        one, other = (words >> (hashes >> picker & 63) for picker in _BIT_PICKERS)
+        return (one & other & 1).astype(bool)

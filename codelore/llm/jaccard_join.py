@@ -230,7 +230,8 @@ def _index_entries(sets: DataFrame, n_shingles: int, rule: JaccardRule) -> DataF
 
         return sets.select("set_no", "tile", "shingles").mapInArrow(sign, _ENTRY_SCHEMA)
 
-    whole = sets.sparkSession.sparkContext.broadcast(Sieve.of(entries(), "signature", n_shingles))
+    n_segments = rule.max_difference(n_shingles, n_shingles)
+    whole = sets.sparkSession.sparkContext.broadcast(Sieve.of(entries(), "signature", n_segments))
     stored = stage(entries(whole))
     whole.destroy()
     return stored

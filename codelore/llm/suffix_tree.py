@@ -20,7 +20,8 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from codelore.llm.batches import offsets, ranges, text_slices
@@ -31,6 +32,7 @@ from codelore.operators.skew import lookup
 
 # Stands in for the hash of the end mark; any bits that look random would do.
 _END = np.uint64(0xD1B54A32D192ED03)
+_NO_CONTEXT = 0
 # Counting works on larger slices than usual, so that fewer rows leave Python.
 _COUNTING_BYTES = 8 << 20
 _SUMS = ("known", "base", "gain")
@@ -55,10 +57,15 @@ class SuffixTree:
 
 
 class _Grams(NamedTuple):
-    """The n-grams of one order, one ending at each token; `fits` marks those inside their text."""
+    """The n-grams of one order, one ending at each token.
+
+    `contexts` are they without their last token, `shorter` without their first, and `fits` marks
+    those that lie inside their text.
+    """
 
     hashes: np.ndarray
     contexts: np.ndarray
+    shorter: np.ndarray
     fits: np.ndarray
 
 
@@ -78,21 +85,28 @@ def fit_suffix_tree(
     """
     if max_depth < 1 or min_count < 1 or not 0 < discount < 1:
         raise ValueError("max_depth and min_count must be positive, and discount lie in (0, 1)")
-    texts, count = docs.select("text"), F.col("count")
-    tokens = measure_staged(_count_tokens(texts), total=F.sum(count))
-    train_tokens = tokens.figures["total"] or 0
-    probability = (count + 1) / (train_tokens + tokens.rows + 1)
-    frequent = tokens.df.where(count >= min_count)
-    frequent = frequent.select("*", F.lit(0).cast("long").alias("shorter"), probability.alias("p"))
-
-    levels = [measure_staged(frequent)]
-    for depth in range(1, max_depth + 1):
-        levels.append(_next_level(texts, levels[-1], depth, min_count, discount))
-    followers = reduce(DataFrame.unionByName, (level.df for level in levels[1:]))
+    texts, count, is_token = docs.select("text"), F.col("count"), F.col("context") == _NO_CONTEXT
+    # Few pairs could be ruled out by their tokens' counts, so both are counted in the first pass.
+    first = _count_grams(texts, range(2)).where(is_token | (count >= min_count))
+    first = measure_staged(first, total=F.sum(F.when(is_token, count)), kinds=F.count_if(is_token))
+    train_tokens, vocabulary = first.figures["total"] or 0, first.figures["kinds"]
+    tokens = first.df.where(is_token).selectExpr("shorter as gram", "context as shorter", "count")
+    probability = (count + 1) / (train_tokens + vocabulary + 1)
+    in_root = tokens.where(count >= min_count).withColumn("p", probability)
+
+    levels = [_smoothed(first.df.where(~is_token), in_root, 1, discount)]
+    for depth in range(2, max_depth + 1):
+        sieve = Sieve.of(levels[-1].df, "gram", levels[-1].rows)
+        sieve = docs.sparkSession.sparkContext.broadcast(sieve)
+        counted = _count_grams(texts, range(depth, depth + 1), sieve)
+        frequent = stage(counted.where(count >= min_count))
+        sieve.destroy()
+        levels.append(_smoothed(frequent, levels[-1].df, depth, discount))
+    followers = reduce(DataFrame.unionByName, (level.df for level in levels))
     price = strictness * math.log(max(train_tokens, 1)) / 2
     states = _retained_states(followers, price, max_depth)
-    weights = _weights(tokens.df, followers, states)
-    return SuffixTree(states, weights, max_depth, train_tokens, tokens.rows)
+    weights = _weights(tokens, followers, states)
+    return SuffixTree(states, weights, max_depth, train_tokens, vocabulary)
 
 
 def score_texts(docs: DataFrame, tree: SuffixTree, common_grams: int = 1 << 19) -> DataFrame:
@@ -113,14 +127,19 @@ def score_texts(docs: DataFrame, tree: SuffixTree, common_grams: int = 1 << 19)
             yield from _sum_common_grams(batch, orders, *known.value)
 
     rows = docs.select(F.col("doc_id").cast("long"), "text")
-    parts = rows.withColumn("key", F.xxhash64("doc_id", "text")).mapInArrow(
+    # Equal rows share a key only within a partition, so their number stays bounded.
+    key = F.xxhash64(F.spark_partition_id(), "doc_id", "text")
+    parts = rows.withColumn("key", key).mapInArrow(
         look_up,
         "gram long, key long,"
         " text struct<doc_id long, n_tokens long, known double, base double, gain double>",
     )
     # A text's own row has its key as a made-up gram, which spreads these rows and must not match.
     is_rare_gram = F.col("text").isNull()
-    sums = (F.sum(F.when(is_rare_gram, F.col(n)).otherwise(F.col("text")[n])).alias(n) for n in _SUMS)
+    sums = (
+        F.sum(F.when(is_rare_gram, F.col(name)).otherwise(F.col("text")[name])).alias(name)
+        for name in _SUMS
+    )
     totals = (
         parts.join(tree.weights.drop("count"), "gram", "left")
         .groupBy("key")
@@ -150,69 +169,54 @@ def _tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _grams_by_order(tokens: np.ndarray, counts: np.ndarray) -> Iterator[_Grams]:
     """Yield the n-grams of order 1, 2 and so on. One text's end mark opens the next text."""
-    grams = _Grams(tokens, np.zeros_like(tokens), np.ones(len(tokens), bool))
+    grams = _Grams(tokens, np.full_like(tokens, _NO_CONTEXT), tokens, np.ones(len(tokens), bool))
     tokens_before, depth = ranges(1, counts), 0
     while True:
         yield grams
-        contexts, depth = np.roll(grams.hashes, 1), depth + 1
-        grams = _Grams((contexts << 1 | contexts >> 63) ^ tokens, contexts, tokens_before >= depth)
-
-
-def _extended(context: str, token: str) -> Column:
-    """The hash of a context followed by a token, as `_grams_by_order` computes it."""
-    rotated = F.shiftleft(context, 1).bitwiseOR(F.shiftrightunsigned(context, 63))
-    return rotated.bitwiseXOR(F.col(token))
-
-
-def _count_tokens(texts: DataFrame) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, _COUNTING_BYTES):
-            tokens, counts = np.unique(_tokenize(batch["text"])[0], return_counts=True)
-            yield pa.record_batch({"gram": tokens.view(np.int64), "count": counts})
-
-    counted = texts.mapInArrow(count, "gram long, count long")
-    return counted.groupBy("gram").agg(F.sum("count").alias("count"))
+        contexts, shorter, depth = np.roll(grams.hashes, 1), grams.hashes, depth + 1
+        hashes = (contexts << depth | contexts >> 64 - depth) ^ shorter
+        grams = _Grams(hashes, contexts, shorter, tokens_before >= depth)
 
 
-def _next_level(
-    texts: DataFrame, below: Measured, depth: int, min_count: int, discount: float
-) -> Measured:
-    """Store the frequent n-grams that are one token longer than those `below`.
+def _count_grams(texts: DataFrame, depths: range, frequent: Broadcast | None = None) -> DataFrame:
+    """Return (context, shorter, count) for the n-grams whose contexts have these depths.
 
-    Each gets its smoothed probability `p` in its context and `parent_p` in the parent's. An n-gram
-    can be frequent only if it is so without its first and without its last token, so no other is
-    shuffled.
+    An n-gram can be frequent only if it is so without its first and without its last token. Given
+    a sieve of those `frequent` shorter ones, no other n-gram is shuffled.
     """
-    sieve = texts.sparkSession.sparkContext.broadcast(Sieve.of(below.df, "gram", below.rows))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, _COUNTING_BYTES):
-            tokens, lengths = _tokenize(batch["text"])
-            shorter, grams = islice(_grams_by_order(tokens, lengths), depth - 1, depth + 1)
-            passes = sieve.value.passes(shorter.hashes)
-            places = np.flatnonzero(grams.fits & passes & np.roll(passes, 1))
-            codes, distinct = pd.factorize(grams.hashes[places])
-            example = np.empty(len(distinct), np.int64)
-            example[codes] = places
-            context, token = grams.contexts[example].view(np.int64), tokens[example].view(np.int64)
-            yield pa.record_batch({"context": context, "token": token, "count": np.bincount(codes)})
-
-    counted = texts.mapInArrow(count, "context long, token long, count long")
-    counted = counted.groupBy("context", "token").agg(F.sum("count").alias("count"))
-    frequent = stage(counted.where(F.col("count") >= min_count))
-    sieve.destroy()
-
-    contexts = below.df.selectExpr("gram as context", "shorter as parent", "count as context_count")
-    grams = lookup(frequent, contexts, ["context"]).withColumns(
+            orders = _grams_by_order(*_tokenize(batch["text"]))
+            for grams in islice(orders, depths.start, depths.stop):
+                wanted = grams.fits
+                if frequent:
+                    passes = frequent.value.passes(grams.shorter)
+                    wanted = wanted & passes & np.roll(passes, 1)
+                codes, distinct = pd.factorize(grams.hashes[wanted])
+                example = np.empty(len(distinct), np.int64)
+                example[codes] = np.flatnonzero(wanted)
+                parts = (part[example].view(np.int64) for part in (grams.contexts, grams.shorter))
+                yield pa.record_batch([*parts, np.bincount(codes)], ["context", "shorter", "count"])
+
+    counted = texts.mapInArrow(count, "context long, shorter long, count long")
+    return counted.groupBy("context", "shorter").agg(F.sum("count").alias("count"))
+
+
+def _smoothed(frequent: DataFrame, below: DataFrame, depth: int, discount: float) -> Measured:
+    """Store frequent n-grams with their probability `p` in their context, and `parent_p`."""
+    rotated = F.shiftleft("context", depth).bitwiseOR(F.shiftrightunsigned("context", 64 - depth))
+    contexts = below.selectExpr("gram as context", "shorter as parent", "count as context_count")
+    in_parent = below.selectExpr("gram as shorter", "p as parent_p")
+    grams = lookup(frequent, contexts, ["context"])
+    grams = lookup(grams, in_parent, ["shorter"], keys_like=frequent).withColumns(
         {
-            "gram": _extended("context", "token"),
-            "shorter": _extended("parent", "token"),
+            "gram": rotated.bitwiseXOR(F.col("shorter")),
             "p": (F.col("count") - discount) / F.col("context_count"),
             "depth": F.lit(depth),
         }
     )
-    in_parent = below.df.selectExpr("gram as shorter", "p as parent_p")
-    return measure_staged(lookup(grams.drop("token"), in_parent, ["shorter"]))
+    return measure_staged(grams)
 
 
 def _retained_states(followers: DataFrame, price: float, max_depth: int) -> DataFrame:
@@ -253,7 +257,7 @@ def _weights(tokens: DataFrame, followers: DataFrame, states: DataFrame) -> Data
 
 def _weights_in_memory(weights: DataFrame, most: int) -> tuple[Sieve, pd.DataFrame]:
     """Return a sieve of all n-grams that have a weight, and up to `most` of the most frequent."""
-    magnitude = F.floor(F.log2("count"))
+    magnitude = F.floor(8 * F.log2("count"))
     sizes = sorted(weights.groupBy(magnitude).count().collect(), reverse=True)
     totals = np.cumsum([rows for _, rows in sizes], dtype=np.int64)
     fitting = [size[0] for size, total in zip(sizes, totals) if total <= most]
@@ -264,12 +268,13 @@ def _weights_in_memory(weights: DataFrame, most: int) -> tuple[Sieve, pd.DataFra
 def _sum_common_grams(
     batch: pa.RecordBatch, orders: int, sieve: Sieve, common: pd.DataFrame
 ) -> Iterator[pa.RecordBatch]:
-    """Yield a row with the sums over common n-grams for each text, and one for each other n-gram."""
+    """Yield a row with each text's sums over common n-grams, and one for each other n-gram."""
     tokens, lengths = _tokenize(batch["text"])
     keys, owners = batch["key"].to_numpy(), np.repeat(np.arange(len(batch)), lengths)
-    found, found_in = [], []
+    found, found_in, places = [], [], np.arange(len(tokens))
     for grams in islice(_grams_by_order(tokens, lengths), orders):
-        places = np.flatnonzero(grams.fits & sieve.passes(grams.hashes))
+        # An n-gram can have a weight only if it has one without its first token.
+        places = places[grams.fits[places] & sieve.passes(grams.hashes[places])]
         found.append(grams.hashes[places].view(np.int64))
         found_in.append(owners[places])
     found, found_in = np.concatenate(found), np.concatenate(found_in)
