@@ -101,7 +101,8 @@ def _with_copies(sized: DataFrame, plan: Measured, rule: MixRule) -> DataFrame:
 
 def _plan(sized: DataFrame, weights: DataFrame, rule: MixRule) -> Measured:
     """For each source: its target, whole copies, `scale` of inclusion and `cutoff` of ranks."""
-    by_size = stage(sized.groupBy("group", "size").agg(F.sum("size").alias("words")))
+    totals = F.sum("size").alias("words"), F.count("*").alias("documents")
+    by_size = stage(sized.groupBy("group", "size").agg(*totals))
     targets = _targets(by_size, weights, rule)
     scaled = measure(targets.join(_scales(by_size, targets, rule), "group", "left").fillna(0))
     return measure(scaled.df.join(_cutoffs(sized, scaled, rule), "group", "left"))
@@ -112,7 +113,9 @@ def _targets(by_size: DataFrame, weights: DataFrame, rule: MixRule) -> DataFrame
     size, weight = F.col("source_size"), F.col("weight")
     given = weights.where((weight > 0) & (weight < float("inf")))
     given = given.groupBy(F.struct("source").alias("group")).agg(F.max(weight).alias("weight"))
-    sources = by_size.groupBy("group").agg(F.sum("words").alias("source_size"))
+    sources = by_size.groupBy("group").agg(
+        F.sum("words").alias("source_size"), F.ceil(F.sqrt(F.sum("documents"))).alias("n_buckets")
+    )
     sources = sources.join(given, "group", "left").withColumn("weight", weight.cast("double"))
     sources = measure(sources.fillna(0), words=F.sum(size))
     budget, cap = rule.share * (sources.figures["words"] or 0), size * rule.max_copies
@@ -159,10 +162,9 @@ def _cutoffs(sized: DataFrame, plan: Measured, rule: MixRule) -> DataFrame:
     remainder is put in order. Both steps see about the root of a source's documents.
     """
     remainder, words, upto = F.col("remainder"), F.col("words"), F.col("upto")
-    n_buckets = F.ceil(F.cbrt("source_size"))
     ranked = lookup(sized.where(F.col("size") > 0), plan.where(remainder > 0), ["group"])
     ranked = ranked.withColumn("rank", _rank(rule))
-    ranked = ranked.withColumn("bucket", F.floor(F.col("rank") * n_buckets))
+    ranked = ranked.withColumn("bucket", F.floor(F.col("rank") * F.col("n_buckets")))
 
     def reaching(rows: DataFrame, step: str) -> DataFrame:
         """The step of each source at which its words reach the remainder."""
