@@ -2,8 +2,12 @@
 
 Each stage is a function of a session, the documents that the stage before it kept, and the data
 folder. All but the last return rows of `documents`, unchanged.
+
+Run it with `python corpus_pipeline.py DATA OUTPUT`, or the same through spark-submit.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from codelore.llm.jaccard_join import drop_near_duplicates
@@ -15,6 +19,7 @@ from codelore.llm.toxicity import fit_toxicity
 from codelore.llm.vocabularies import vocabulary_file
 from codelore.operators.materialize import stage
 from codelore.operators.skew import spread
+from codelore.session import get_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,3 +80,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply_stage in STAGES:
         docs = stage(apply_stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(get_session(), options.data).write.parquet(options.output)
