@@ -115,7 +115,24 @@ def test_on_odd_tables(spark, odd_tables, query, sql):
     assert_same_rows(query(spark, odd_tables), run_sql(sql, odd_tables))
 
 
-@each_check
+# Between them these queries take the main paths for large tables; the others run on request.
+_ALWAYS_AS_IF_LARGE = {
+    "ingest_codebase",
+    "sync_vector_index",
+    "answer_requests",
+    "stale_citations",
+    "step_self_time",
+    "feedback_by_document",
+    "monitor_request_stream",
+}
+
+
+def _as_if_large_case(query, sql):
+    marks = () if query.__name__ in _ALWAYS_AS_IF_LARGE else pytest.mark.exhaustive
+    return pytest.param(query, sql, id=query.__name__, marks=marks)
+
+
+@pytest.mark.parametrize("query, sql", [_as_if_large_case(*check) for check in CHECKS])
 def test_on_the_paths_for_large_tables(spark, as_if_large, query, sql):
     folder = data_dir("sf0.001")
     assert_same_rows(query(spark, folder), run_sql(sql, folder))
