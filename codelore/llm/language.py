@@ -29,7 +29,7 @@ _GRAM_LETTERS = 3
 _CODE_POINT_BITS = 21
 _SPACE = ord(" ")
 # Texts are profiled a few dozen at a time, since they share one matrix of texts by trigrams.
-_SLICE_BYTES, _ROW_BYTES = 1 << 17, 1 << 11
+_SLICE_BYTES, _ROW_BYTES = 1 << 18, 1 << 11
 _GRAMS_PER_PRODUCT = 256
 
 
@@ -64,7 +64,7 @@ class LanguageProfiles:
 
 
 def learn_languages(docs: DataFrame, dimensions: int = DIMENSIONS) -> LanguageProfiles:
-    """Learn a prototype for each `lang` from all its texts, which count equally whatever their size.
+    """Learn a prototype for each `lang` from all its texts, long and short counting alike.
 
     Rows with a null `lang` or without a letter teach nothing. Repeated rows count again.
     """
@@ -150,7 +150,8 @@ def _bundle(weights: np.ndarray, grams: np.ndarray, dimensions: int) -> np.ndarr
     A vector is held as bits, a set bit meaning -1, so that binding is an exclusive or.
     """
     shifts = _CODE_POINT_BITS * np.arange(_GRAM_LETTERS)[:, None]
-    alphabet, letters = np.unique(grams >> shifts & (1 << _CODE_POINT_BITS) - 1, return_inverse=True)
+    points = (grams >> shifts) % (1 << _CODE_POINT_BITS)
+    alphabet, letters = np.unique(points, return_inverse=True)
     words = dimensions // 64
     letter_bits = scramble(alphabet[:, None] * words + np.arange(words)).view(np.uint8)
     permuted = [np.roll(letter_bits, place, axis=1) for place in range(_GRAM_LETTERS)]
