@@ -56,7 +56,11 @@ def spans(sizes: np.ndarray, most: int) -> Iterator[slice]:
 
 
 def text_spans(texts: pa.Array, most: int = SLICE_BYTES, row_bytes: int = 16) -> Iterator[slice]:
-    """Cut whole texts into runs of `most` bytes, counting `row_bytes` extra for each text."""
+    """Cut whole texts into runs of `most` bytes, counting `row_bytes` extra for each text.
+
+    Python workers outlive their tasks, so the memory that Arrow has freed is first given back.
+    """
+    pa.default_memory_pool().release_unused()
     return spans(pc.binary_length(texts).fill_null(0).to_numpy() + row_bytes, most)
 
 

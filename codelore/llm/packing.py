@@ -24,7 +24,6 @@ SEQUENCE_TOKENS = 2048
 SHARD_DOCUMENTS = 50_000
 
 _ID_TYPE = np.dtype("<u4")
-_ENCODING_BYTES = 8 << 20
 _SEQUENCE_BITS = 36
 
 
@@ -36,7 +35,7 @@ class SumOfSquaresPacker:
         self._open: list[list[int]] = [[] for _ in range(capacity)]
         self._n_sequences = 0
         # What the sum of squares gains when a sequence comes to have, or ceases to have, each gap.
-        # Full sequences are not counted, none can leave a gap that none has, and new ones come last.
+        # Full sequences do not count, a gap that none has cannot be left, and a new one comes last.
         self._joining = np.r_[0, np.ones(capacity)]
         self._leaving = np.r_[np.full(capacity, np.inf), np.finfo(float).max]
 
@@ -88,7 +87,7 @@ def cut_pieces(
     encoder = docs.sparkSession.sparkContext.broadcast(TextEncoder(tokenizer_file))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, _ENCODING_BYTES):
+        for batch in text_slices(batches):
             encoded = encoder.value.encode(batch["text"])
             ids = np.insert(encoded.values, offsets(encoded.counts)[1:], end_id)
             n_pieces = encoded.counts // capacity + 1
@@ -140,14 +139,15 @@ def pack_pieces(pieces: DataFrame, shards: int, capacity: int = SEQUENCE_TOKENS)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Return (sequence_id, ids, doc_ids, lengths): each sequence's tokens, and its pieces in order."""
+    """Return (sequence_id, ids, doc_ids, lengths): each sequence's tokens and its pieces."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
+    joined = F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         packed.groupBy("sequence_id")
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            joined.alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.length").alias("lengths"),
         )

@@ -2,13 +2,13 @@
 
 import base64
 import os
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 import tiktoken
+import xxhash
 from tokenizers import Tokenizer
 
 from codelore.llm.batches import Ragged, offsets
@@ -18,7 +18,7 @@ _PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(
 # The matcher inside tiktoken gives up on runs of white space some times longer than this.
 _MAX_MATCHED_CHARS = 100_000
 
-_MAX_REMEMBERED_WORDS = 1 << 20
+_MAX_REMEMBERED_WORDS = 1 << 19
 # Latin-1 letters, which Unicode normalization leaves alone, and perhaps a full stop or a comma.
 _PLAIN_WORD = r"^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
 # Comes out the same whole and word by word only if a tokenizer drops white space, puts letters in
@@ -68,8 +68,9 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._numbers: dict[str, int] = {}
-        self._word_ids = pa.array([], pa.list_(pa.uint32()))
+        # The remembered words and their ids, and their hashes in order with each one's number.
+        self._words, self._word_ids = pa.array([""]), pa.array([[]], pa.list_(pa.uint32()))
+        self._hashes, self._numbers = np.zeros(1, np.uint64), np.zeros(1, np.int32)
         probes = [_PROBE, *map(str, self._tokenizer.get_added_tokens_decoder().values())]
         whole, by_words = self._encode_texts(probes), self._encode_by_words(pa.array(probes))
         self._goes_by_words = np.array_equal(whole.values, by_words.values)
@@ -99,14 +100,23 @@ class TextEncoder:
 
     def _recall(self, distinct: pa.Array) -> pa.Array:
         """The ids of each word. The words met first, mostly the frequent ones, stay in memory."""
-        words, n_known = distinct.to_numpy(zero_copy_only=False), len(self._numbers)
-        numbers = np.fromiter(map(self._numbers.get, words, repeat(-1)), np.int64, len(words))
-        new = words[numbers < 0].tolist()
-        numbers[numbers < 0] = n_known + np.arange(len(new))
-        word_ids = pa.concat_arrays([self._word_ids, self._encode_words(new).to_arrow()])
-        self._numbers.update(zip(new, range(n_known, _MAX_REMEMBERED_WORDS)))
-        self._word_ids = word_ids[:_MAX_REMEMBERED_WORDS]
-        return word_ids.take(numbers)
+        words = distinct.to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+        numbers = self._numbers[np.searchsorted(self._hashes, hashes, "right") - 1]
+        is_new = pc.not_equal(self._words.take(numbers), distinct).to_numpy(zero_copy_only=False)
+        new_ids = self._encode_words(words[is_new].tolist()).to_arrow()
+        ids = pa.concat_arrays([self._word_ids.take(numbers), new_ids])
+        if len(self._words) < _MAX_REMEMBERED_WORDS:
+            self._remember(distinct.filter(is_new), hashes[is_new], new_ids)
+        return ids.take(np.where(is_new, len(words) + offsets(is_new)[:-1], np.arange(len(words))))
+
+    def _remember(self, words: pa.Array, hashes: np.ndarray, ids: pa.Array) -> None:
+        order = np.argsort(hashes)
+        places = np.searchsorted(self._hashes, hashes[order], "right")
+        self._hashes = np.insert(self._hashes, places, hashes[order])
+        self._numbers = np.insert(self._numbers, places, len(self._words) + order)
+        self._words = pa.concat_arrays([self._words, words])
+        self._word_ids = pa.concat_arrays([self._word_ids, ids])
 
     def _encode_words(self, words: list[str]) -> Ragged:
         ids, counts, merge = [], [], self._tokenizer.model.tokenize
