@@ -133,6 +133,7 @@ def _as_if_large_case(query, sql):
 
 
 @pytest.mark.parametrize("query, sql", [_as_if_large_case(*check) for check in CHECKS])
-def test_on_the_paths_for_large_tables(spark, as_if_large, query, sql):
+def test_on_the_paths_for_large_tables(spark, as_if_large, configure, query, sql):
+    configure({"tileBytes": 250_000})
     folder = data_dir("sf0.001")
     assert_same_rows(query(spark, folder), run_sql(sql, folder))
