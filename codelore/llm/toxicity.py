@@ -31,9 +31,9 @@ THRESHOLD = 0.3
 # Lexicon variant n is learned without fold n, and one more variant with all folds.
 _FOLDS = 5
 _CALIBRATION_FOLD = 0
-# A listed insult starts out as if it had been seen in so many toxic texts.
+# A listed insult starts out as if it had been sighted so often in toxic texts.
 _LISTED_SIGHTINGS = 20
-# The standard deviations by which a term's share of toxic texts is marked down.
+# The standard deviations by which a term's share of toxic sightings is marked down.
 _CAUTION = 2.0
 # Learned terms travel to every task; longer ones are not words.
 _MAX_TERM_CHARS = 64
@@ -147,7 +147,7 @@ def _examples(docs: DataFrame, labels: DataFrame, most: int) -> Measured:
 def _learn_lexicon(
     examples: DataFrame, base_rate: float, most: int, insults: Sequence[str]
 ) -> Lexicon:
-    """Count the texts and the toxic texts with each term by fold, and keep the strongest terms."""
+    """Count each term's sightings in all and in toxic texts by fold; keep the strongest terms."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -199,7 +199,7 @@ def _sums_by_fold(counts: str) -> Column:
 
 
 def _cautious_share(toxic: Column, seen: Column) -> Column:
-    """The lower end of Wilson's interval for the share of toxic texts."""
+    """The lower end of Wilson's interval for the share of toxic sightings."""
     margin = _CAUTION * F.sqrt(toxic * (seen - toxic) / seen + _CAUTION**2 / 4)
     return (toxic + _CAUTION**2 / 2 - margin) / (seen + _CAUTION**2)
 

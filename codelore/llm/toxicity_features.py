@@ -76,15 +76,17 @@ class _Reading(NamedTuple):
 
 
 def terms_by_text(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
-    """Return each distinct pair of a text, by its position, and one of its terms."""
+    """Return the position of a text and a term, once for each distinct token that gives the term.
+
+    A stem under which a text has several words is thus sighted several times.
+    """
     reading = _read(texts)
     terms = reading.terms.dictionary_encode()
     codes = terms.indices.to_numpy()[np.argsort(reading.givers, kind="stable")]
     n_terms = np.bincount(reading.givers, minlength=len(reading.tokens))
     owners, tokens = _distinct_pairs(reading.texts.owners(), reading.texts.values)
     codes = codes[ranges(offsets(n_terms)[tokens], n_terms[tokens])]
-    owners, codes = _distinct_pairs(np.repeat(owners, n_terms[tokens]), codes)
-    return owners, pa.DictionaryArray.from_arrays(codes, terms.dictionary)
+    return owners.repeat(n_terms[tokens]), pa.DictionaryArray.from_arrays(codes, terms.dictionary)
 
 
 def dense_features(texts: pa.Array, lexicon: Lexicon, variants: np.ndarray) -> np.ndarray:

@@ -44,11 +44,13 @@ def test_nearest_embeddings_reach_the_recall(spark, folder):
     assert len(found) == len(exact) and len(found & exact) >= 0.9 * len(exact)
 
 
-def test_held_out_toxicity(spark, folder):
+def test_held_out_toxicity(spark):
+    # The smaller tables hold out only about a dozen toxic texts, too few to measure a rate.
+    folder = data_dir("sf0.1")
     labels = queries.read_corpus_table(spark, folder, "labels")
     scored = queries.toxicity_scores(spark, folder).where("held_out").join(labels, "doc_id")
     flagged = dict(scored.groupBy("toxic").avg("predicted").collect())
-    assert flagged[0] < 0.05 and flagged[1] > 0.6
+    assert flagged[0] < 0.01 and flagged[1] > 0.9
 
 
 def test_held_out_languages(spark, folder):

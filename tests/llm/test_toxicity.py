@@ -62,9 +62,10 @@ def test_disguises_are_undone(disguise):
     assert features_of(disguise)["obfuscated_hits"] == 1
 
 
-def test_a_text_gives_each_word_and_stem_once():
-    owners, terms = terms_by_text(pa.array(["Hello, hello/ok", None, "ok"]))
-    expected = [(0, "hel*"), (0, "hell*"), (0, "hello"), (0, "ok"), (2, "ok")]
+def test_each_distinct_token_gives_its_words_and_stems():
+    owners, terms = terms_by_text(pa.array(["Hello, help/ok Hello,", None, "ok"]))
+    expected = [(0, term) for term in ("hel*", "hel*", "hell*", "hello", "help", "ok")]
+    expected += [(2, "ok")]
     assert sorted(zip(owners, terms.to_pylist())) == expected
 
 
