@@ -14,7 +14,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import islice
+from itertools import accumulate, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -52,6 +52,7 @@ class SuffixTree:
     states: DataFrame
     weights: DataFrame
     max_depth: int
+    min_count: int
     train_tokens: int
     vocabulary: int
 
@@ -106,7 +107,7 @@ def fit_suffix_tree(
     price = strictness * math.log(max(train_tokens, 1)) / 2
     states = _retained_states(followers, price, max_depth)
     weights = _weights(tokens, followers, states)
-    return SuffixTree(states, weights, max_depth, train_tokens, vocabulary)
+    return SuffixTree(states, weights, max_depth, min_count, train_tokens, vocabulary)
 
 
 def score_texts(docs: DataFrame, tree: SuffixTree, common_grams: int = 1 << 19) -> DataFrame:
@@ -116,10 +117,10 @@ def score_texts(docs: DataFrame, tree: SuffixTree, common_grams: int = 1 << 19)
     root alone, and `n_known` counts the tokens seen in training. A null text is empty and has one
     token, its end. Null ids and repeated rows are scored like any other.
 
-    The weights of at most `common_grams` most frequent n-grams are broadcast and summed in place,
-    which leaves no hot key; all other n-grams are joined with the table.
+    The weights of the frequent n-grams, `common_grams` of them at most, are broadcast and summed in
+    place, which leaves no hot key. All other n-grams are joined with the table.
     """
-    known = docs.sparkSession.sparkContext.broadcast(_weights_in_memory(tree.weights, common_grams))
+    known = docs.sparkSession.sparkContext.broadcast(_weights_in_memory(tree, common_grams))
     orders = tree.max_depth + 1
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -255,14 +256,16 @@ def _weights(tokens: DataFrame, followers: DataFrame, states: DataFrame) -> Data
     return stage(merged.agg(F.max("count").alias("count"), *sums))
 
 
-def _weights_in_memory(weights: DataFrame, most: int) -> tuple[Sieve, pd.DataFrame]:
-    """Return a sieve of all n-grams that have a weight, and up to `most` of the most frequent."""
-    magnitude = F.floor(8 * F.log2("count"))
-    sizes = sorted(weights.groupBy(magnitude).count().collect(), reverse=True)
-    totals = np.cumsum([rows for _, rows in sizes], dtype=np.int64)
-    fitting = [size[0] for size, total in zip(sizes, totals) if total <= most]
+def _weights_in_memory(tree: SuffixTree, most: int) -> tuple[Sieve, pd.DataFrame]:
+    """Return a sieve of all n-grams that have a weight, and up to `most` of the frequent ones."""
+    weights = tree.weights
+    magnitude = F.when(F.col("count") >= tree.min_count, F.floor(8 * F.log2("count")))
+    sizes = dict(weights.groupBy(magnitude).count().collect())
+    falling = sorted(sizes.keys() - {None}, reverse=True)
+    totals = accumulate(sizes[step] for step in falling)
+    fitting = [step for step, total in zip(falling, totals) if total <= most]
     common = weights.where(magnitude.isin(fitting)).drop("count").toArrow().to_pandas()
-    return Sieve.of(weights, "gram", int(totals.max(initial=0))), common.set_index("gram")
+    return Sieve.of(weights, "gram", sum(sizes.values())), common.set_index("gram")
 
 
 def _sum_common_grams(
