@@ -73,6 +73,12 @@ def text_slices(
             yield batch[span]
 
 
+def row_slices(batches: Iterable[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """Cut batches to at most so many rows, giving back freed memory as `text_spans` does."""
+    pa.default_memory_pool().release_unused()
+    return (batch[n : n + most] for batch in batches for n in range(0, len(batch), most))
+
+
 def key_groups(
     batches: Iterable[pa.RecordBatch], key: str
 ) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:

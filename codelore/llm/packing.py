@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from codelore.llm.batches import key_groups, offsets, ranges, text_slices
+from codelore.llm.batches import key_groups, offsets, ranges, row_slices, text_slices
 from codelore.llm.vocabularies import TextEncoder
 
 SEQUENCE_TOKENS = 2048
@@ -25,6 +25,7 @@ SHARD_DOCUMENTS = 50_000
 
 _ID_TYPE = np.dtype("<u4")
 _SEQUENCE_BITS = 36
+_PIECES_PER_BATCH = 1024
 
 
 class SumOfSquaresPacker:
@@ -126,7 +127,7 @@ def pack_pieces(pieces: DataFrame, shards: int, capacity: int = SEQUENCE_TOKENS)
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, runs in key_groups(batches, "shard"):
             packer = SumOfSquaresPacker(capacity)
-            for batch in runs:
+            for batch in row_slices(runs, _PIECES_PER_BATCH):
                 lengths = batch["row"].field("length").fill_null(0).to_pylist()
                 sequence, offset = np.array([packer.place(length) for length in lengths]).T
                 sequence_id = number << _SEQUENCE_BITS | sequence
