@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from codelore.llm.batches import key_groups
+from codelore.llm.batches import key_groups, row_slices
 from codelore.llm.columns import digest, is_usable
 from codelore.llm.links import TALLY_SCHEMA, LinkTally, label_rows
 from codelore.operators.materialize import measure, stage
@@ -252,22 +252,29 @@ def _links(
 def _range_join(
     some: np.ndarray, others: np.ndarray, budget: float, same: bool
 ) -> Iterator[np.ndarray]:
-    """Yield the positions of pairs within the squared distance `budget`; once each if `same`."""
+    """Yield the positions of pairs within the squared distance `budget`; once each if `same`.
+
+    Both sides are swept along the last axis, which the grid cuts least.
+    """
+    order, other_order = (np.argsort(side[:, -1], kind="stable") for side in (some, others))
+    some, others, radius = some[order], others[other_order], math.sqrt(budget)
+    firsts = np.searchsorted(others[:, -1], some[:, -1] - radius)
+    ends = np.searchsorted(others[:, -1], some[:, -1] + radius)
     # |x - y|^2 <= budget exactly if (x, 1) . (y, -|y|^2 / 2) >= (|x|^2 - budget) / 2.
     lifted = np.c_[some, np.ones(len(some))].astype(np.float32)
     lifted_others = np.c_[others, -squared_norms(others) / 2].astype(np.float32).T.copy()
     least = ((squared_norms(some) - budget) / 2).astype(np.float32)
     step = max(_STEP_NUMBERS // len(others), 1)
     for start in range(0, len(some), step):
-        rows, skipped = slice(start, start + step), start if same else 0
-        within = lifted[rows] @ lifted_others[:, skipped:] >= least[rows, None]
-        pairs = np.stack(np.divmod(np.flatnonzero(within), within.shape[1])) + [[start], [skipped]]
-        yield pairs[:, pairs[0] < pairs[1]] if same else pairs
+        rows, first = slice(start, start + step), start if same else firsts[start]
+        within = lifted[rows] @ lifted_others[:, first : ends[rows][-1]] >= least[rows, None]
+        left, right = np.divmod(np.flatnonzero(within), within.shape[1])
+        pairs = np.stack([order[start + left], other_order[first + right]])
+        yield pairs[:, left < right] if same else pairs
 
 
 def _steps(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    rows = max(_STEP_NUMBERS // width, 1)
-    return (batch[n : n + rows] for batch in batches for n in range(0, len(batch), rows))
+    return row_slices(batches, max(_STEP_NUMBERS // width, 1))
 
 
 def _rounded(numbers: np.ndarray) -> np.ndarray:
