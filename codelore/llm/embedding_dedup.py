@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from codelore.llm.batches import key_groups, row_slices
 from codelore.llm.columns import digest, is_usable
 from codelore.llm.links import TALLY_SCHEMA, LinkTally, label_rows
+from codelore.llm.sharing import share
 from codelore.operators.materialize import measure, stage
 from codelore.operators.matrices import squared_norms, to_lists, to_matrix
 from codelore.operators.skew import lookup
@@ -136,7 +137,7 @@ def _tallies(classes: DataFrame, width: int, n_vectors: int, rule: CosineRule) -
     """Find the links among distinct vectors of one width."""
     cell_rows = max(rule.cell_numbers // width, 1)
     grid = _fit_grid(classes, width, n_vectors, cell_rows, rule)
-    grid = classes.sparkSession.sparkContext.broadcast(grid)
+    grid = share(classes.sparkSession, grid)
 
     residents = _visits(classes, grid, 0.0, []).where("resident").groupBy("cell").count()
     n_tiles = F.least(F.round(F.col("count") / cell_rows), F.lit(1 << _TILE_BITS)).cast("long")

@@ -22,7 +22,8 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from codelore.llm.batches import Ragged, codes_of, offsets, ranges, spans, text_slices
@@ -30,6 +31,7 @@ from codelore.llm.bitmaps import Sieve
 from codelore.llm.columns import digest
 from codelore.llm.hashing import scramble, shingle_sets
 from codelore.llm.links import TALLY_SCHEMA, LinkTally, label_rows
+from codelore.llm.sharing import share
 from codelore.operators.materialize import Measured, measure, measure_staged, stage
 from codelore.operators.running import table_offsets
 from codelore.operators.skew import latest, lookup
@@ -156,7 +158,8 @@ def _profiles(texts: DataFrame, rule: JaccardRule) -> DataFrame:
             batch = batch.drop_columns("text").append_column("n_shingles", pa.array(sets.counts))
             yield batch.append_column("searched", sets.where(sets.values <= highest).to_arrow())
 
-    rows = texts.mapInArrow(profile, "id long, digest binary, n_shingles long, searched array<long>")
+    schema = "id long, digest binary, n_shingles long, searched array<long>"
+    rows = texts.mapInArrow(profile, schema)
     takes_part = F.col("id").isNotNull() & (F.col("n_shingles") > 0)
     return stage(rows.withColumn("digest", F.when(takes_part, F.col("digest"))))
 
@@ -221,7 +224,7 @@ def _tiles(sets: DataFrame, rule: JaccardRule) -> DataFrame:
 def _index_entries(sets: DataFrame, n_shingles: int, rule: JaccardRule) -> DataFrame:
     """Store the signatures of all segments, and of the one-deletion neighbours that may match."""
 
-    def entries(sieve=None) -> DataFrame:
+    def entries(sieve: Broadcast | None = None) -> DataFrame:
         def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 sizes = pc.list_value_length(batch["shingles"]).to_numpy()
@@ -231,7 +234,7 @@ def _index_entries(sets: DataFrame, n_shingles: int, rule: JaccardRule) -> DataF
         return sets.select("set_no", "tile", "shingles").mapInArrow(sign, _ENTRY_SCHEMA)
 
     n_segments = rule.max_difference(n_shingles, n_shingles)
-    whole = sets.sparkSession.sparkContext.broadcast(Sieve.of(entries(), "signature", n_segments))
+    whole = share(sets.sparkSession, Sieve.of(entries(), "signature", n_segments))
     stored = stage(entries(whole))
     whole.destroy()
     return stored
@@ -302,8 +305,9 @@ def _allocate(entries: DataFrame, postings: DataFrame) -> DataFrame:
     )
     lists = stage(lists.where(F.col("whole_sets") + F.col("shortened_tiles") > 1))
 
-    def probe(unit: int, in_whole: bool, cost):
-        return F.struct(F.lit(unit).alias("unit"), F.lit(in_whole).alias("whole"), cost.alias("cost"))
+    def probe(unit: int, in_whole: bool, cost: Column) -> Column:
+        target = F.lit(unit).alias("unit"), F.lit(in_whole).alias("whole")
+        return F.struct(*target, cost.alias("cost"))
 
     equal = probe(1, True, F.when(F.col("whole_sets") > 1, F.col("whole_tiles")).otherwise(0))
     one_more = probe(2, False, F.col("shortened_tiles"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from codelore.llm.batches import key_groups, offsets, ranges, row_slices, text_slices
+from codelore.llm.sharing import share
 from codelore.llm.vocabularies import TextEncoder
 
 SEQUENCE_TOKENS = 2048
@@ -85,7 +86,7 @@ def cut_pieces(
     unsigned 32-bit little-endian integers. A null text is empty and keeps its `end_id`. Repeated
     rows give their pieces again, and null ids stay null.
     """
-    encoder = docs.sparkSession.sparkContext.broadcast(TextEncoder(tokenizer_file))
+    encoder = share(docs.sparkSession, TextEncoder(tokenizer_file))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from codelore.llm.batches import offsets, ranges, text_slices
 from codelore.llm.bitmaps import Sieve
 from codelore.llm.hashing import word_hashes
+from codelore.llm.sharing import share
 from codelore.operators.materialize import Measured, measure_staged, stage
 from codelore.operators.skew import lookup
 
@@ -98,7 +99,7 @@ def fit_suffix_tree(
     levels = [_smoothed(first.df.where(~is_token), in_root, 1, discount)]
     for depth in range(2, max_depth + 1):
         sieve = Sieve.of(levels[-1].df, "gram", levels[-1].rows)
-        sieve = docs.sparkSession.sparkContext.broadcast(sieve)
+        sieve = share(docs.sparkSession, sieve)
         counted = _count_grams(texts, range(depth, depth + 1), sieve)
         frequent = stage(counted.where(count >= min_count))
         sieve.destroy()
@@ -120,7 +121,7 @@ def score_texts(docs: DataFrame, tree: SuffixTree, common_grams: int = 1 << 19)
     The weights of the frequent n-grams, `common_grams` of them at most, are broadcast and summed in
     place, which leaves no hot key. All other n-grams are joined with the table.
     """
-    known = docs.sparkSession.sparkContext.broadcast(_weights_in_memory(tree, common_grams))
+    known = share(docs.sparkSession, _weights_in_memory(tree, common_grams))
     orders = tree.max_depth + 1
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

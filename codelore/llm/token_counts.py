@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from codelore.llm.batches import text_slices
+from codelore.llm.sharing import share
 from codelore.llm.vocabularies import TokenCounter
 from codelore.operators.materialize import measure
 from codelore.operators.skew import latest, lookup
@@ -104,7 +105,7 @@ def build_count_trees(
     it encoded. `ranks_file` is a vocabulary in tiktoken's format. A null text becomes empty and has
     no tokens. Null ids and repeated rows stay.
     """
-    counter = docs.sparkSession.sparkContext.broadcast(TokenCounter(ranks_file))
+    counter = share(docs.sparkSession, TokenCounter(ranks_file))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -136,7 +137,7 @@ def apply_edits(trees: DataFrame, ranks_file: str, segment_chars: int = SEGMENT_
     the call. Edits apply in order of start and are clipped to the text that earlier ones left. A
     null length or replacement is empty, and an edit without a start is ignored.
     """
-    counter = trees.sparkSession.sparkContext.broadcast(TokenCounter(ranks_file))
+    counter = share(trees.sparkSession, TokenCounter(ranks_file))
 
     def edit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from codelore.llm.batches import offsets, text_slices, text_spans
 from codelore.llm.hashing import shingle_sets
+from codelore.llm.sharing import share
 from codelore.llm.toxicity_features import FEATURES, INSULTS, Lexicon, dense_features, terms_by_text
 from codelore.operators.materialize import Measured, measure_staged, stage
 from codelore.operators.matrices import to_lists
@@ -93,7 +94,7 @@ def fit_toxicity(
         return ToxicityModel(base_rate)
     spark = docs.sparkSession
     lexicon = _learn_lexicon(examples.df, base_rate, max_terms, insults)
-    lexicon = spark.sparkContext.broadcast(lexicon)
+    lexicon = share(spark, lexicon)
     featured = examples.df.withColumn("numbers", _features(lexicon, F.col("fold")))
     featured = stage(featured.drop("text"))
 

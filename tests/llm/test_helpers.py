@@ -1,5 +1,8 @@
 """Word hashes, sieves and connected components."""
 
+import subprocess
+import sys
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -11,6 +14,7 @@ from codelore.llm.batches import key_groups, text_slices
 from codelore.llm.bitmaps import Sieve
 from codelore.llm.hashing import shingle_sets, word_hashes
 from codelore.llm.links import connected_components
+from codelore.llm.sharing import share
 from tests.building import frame, tuples
 from tests.llm.corpus import words_of
 
@@ -66,3 +70,10 @@ def test_components_of_a_long_shuffled_chain_and_a_hub(spark, edges_per_task):
     edges = [*zip(chain, chain[1:]), *((-1, -n) for n in range(2, 40)), (70, 70), (None, 3)]
     found = tuples(connected_components(frame(spark, "a long, b long", edges * 2), edges_per_task))
     assert found == [(n, -39) for n in range(-38, 0)] + [(n, 0) for n in range(1, 60)]
+
+
+def test_a_shared_object_loads_where_the_library_is_missing(spark, tmp_path):
+    shared = share(spark, Sieve(np.zeros(2, np.uint64), 63))
+    script = "import pickle, sys; print(pickle.load(open(sys.argv[1], 'rb')).shift)"
+    command = [sys.executable, "-E", "-c", script, shared._path]
+    assert subprocess.check_output(command, cwd=tmp_path, text=True).strip() == "63"
