@@ -35,7 +35,7 @@ from codelore.operators.skew import lookup
 _END = np.uint64(0xD1B54A32D192ED03)
 _NO_CONTEXT = 0
 # Counting works on larger slices than usual, so that fewer rows leave Python.
-_COUNTING_BYTES = 8 << 20
+_COUNTING_BYTES = 4 << 20
 _SUMS = ("known", "base", "gain")
 
 
