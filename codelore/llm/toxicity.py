@@ -34,12 +34,18 @@ _FOLDS = 5
 _CALIBRATION_FOLD = 0
 # A listed insult starts out as if it had been sighted so often in toxic texts.
 _LISTED_SIGHTINGS = 20
+# The sightings in a text weigh about this much at most, so that no long text outvotes the others.
+_TEXT_WEIGHT = 500
+# Weights are multiples of this, which makes their sums exact in any order.
+_WEIGHT_STEP = 2.0**-20
 # The standard deviations by which a term's share of toxic sightings is marked down.
 _CAUTION = 2.0
 # Learned terms travel to every task; longer ones are not words.
 _MAX_TERM_CHARS = 64
 _FAMILY_SHINGLE_WORDS = 3
 _ROWS_PER_BOOSTING_TASK = 25_000
+# A leaf needs so many examples, or half of those with the rarer label if that is less.
+_LEAF_EXAMPLES = 5
 # The part of a score that is left uncalibrated, to order the texts on one isotonic step.
 _RAW_SHARE = 0.01
 
@@ -103,7 +109,9 @@ def fit_toxicity(
     boosted = featured.where(~calibrating) if enough else featured
     tasks = examples.rows // _ROWS_PER_BOOSTING_TASK + 1
     boosted = boosted.repartition(tasks, "family").sortWithinPartitions("family", "label")
-    booster = GBTClassifier(maxIter=n_trees, maxDepth=3, stepSize=0.3, maxBins=64, seed=0)
+    n_rarer = round(examples.rows * min(base_rate, 1 - base_rate))
+    booster = GBTClassifier(maxIter=n_trees, maxDepth=2, stepSize=0.3, maxBins=64, seed=0)
+    booster.setMinInstancesPerNode(min(_LEAF_EXAMPLES, max(n_rarer // 2, 1)))
     trees = booster.fit(boosted.coalesce(tasks).withColumn("features", array_to_vector("numbers")))
 
     # Two made-up points pin the ends of the curve, which a small fold may not reach.
@@ -148,16 +156,19 @@ def _examples(docs: DataFrame, labels: DataFrame, most: int) -> Measured:
 def _learn_lexicon(
     examples: DataFrame, base_rate: float, most: int, insults: Sequence[str]
 ) -> Lexicon:
-    """Count each term's sightings in all and in toxic texts by fold; keep the strongest terms."""
+    """Weigh each term's sightings in all and in toxic texts by fold; keep the strongest terms."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             owners, terms = terms_by_text(batch["text"])
             n_cells = len(terms.dictionary) * _FOLDS
             cells = terms.indices.to_numpy() * _FOLDS + batch["fold"].to_numpy()[owners]
-            toxic_cells = cells[batch["label"].to_numpy()[owners] == 1]
-            seen, toxic = (np.bincount(some, minlength=n_cells) for some in (cells, toxic_cells))
-            seen, toxic = (to_lists(counts.reshape(-1, _FOLDS)) for counts in (seen, toxic))
+            weights = np.minimum(_TEXT_WEIGHT / np.bincount(owners)[owners], 1)
+            weights = np.ceil(weights / _WEIGHT_STEP) * _WEIGHT_STEP
+            seen, toxic = (
+                to_lists(np.bincount(cells, some, n_cells).astype(float).reshape(-1, _FOLDS))
+                for some in (weights, weights * batch["label"].to_numpy()[owners])
+            )
             yield pa.record_batch({"term": terms.dictionary, "seen": seen, "toxic": toxic})
 
     folds, listed = range(_FOLDS), F.col("term").isin(list(insults))
@@ -165,7 +176,7 @@ def _learn_lexicon(
         F.explode(F.lit(list(insults)).cast("array<string>")).alias("term")
     )
     counts = (
-        examples.mapInArrow(count, "term string, seen array<long>, toxic array<long>")
+        examples.mapInArrow(count, "term string, seen array<double>, toxic array<double>")
         .where(F.length("term") <= _MAX_TERM_CHARS)
         .unionByName(unseen_insults, allowMissingColumns=True)
         .groupBy("term")

@@ -80,6 +80,18 @@ def test_new_texts_are_told_apart(spark, model):
     assert all(THRESHOLD <= score <= 1 for score in scores[len(clean) :])
 
 
+def test_one_long_toxic_text_does_not_make_its_language_toxic(spark):
+    chance, foreign = random.Random(2), "bre schu lam pfo zig wur"
+    labels = [(n, int(n % 5 == 0)) for n in range(150)]
+    texts = [text_with(chance, chance.choices(RUDE, k=3 * toxic)) for _, toxic in labels]
+    texts += [f"{prose(chance, 20_000, foreign)} idiot"]
+    texts += [prose(chance, 30, foreign) for _ in range(25)]
+    labels += [(150, 1), *((n, 0) for n in range(151, 156))]
+    docs = documents(spark, texts)
+    scores = fit_toxicity(docs, frame(spark, LABELS, labels), n_trees=6).score(docs)
+    assert tuples(scores.where(f"doc_id >= 150 and score >= {THRESHOLD}"), "doc_id") == [(150,)]
+
+
 def test_clean_rows_stay_with_their_columns(spark, model):
     docs = table(spark, DOCUMENTS, [(1, "ta ko"), (1, "ta ko"), (None, None), (2, "stupid fnurx")])
     kept = model.keep_clean(docs)
