@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from codelore.functions.text import identifiers
 from codelore.operators.materialize import measure
-from codelore.operators.skew import lookup
+from codelore.operators.skew import join_many, lookup
 
 _PAIR = ["table_name", "source_name"]
 # Known routes serve as single steps while there are at most this many per direct read.
@@ -50,25 +50,29 @@ def shortest_routes(reads: DataFrame) -> DataFrame:
 
     The search is breadth-first from all tables at once, and extends only the longest routes found
     so far. While known routes are few they are used as steps, which doubles the reach of a pass.
+    The routes through a hub table are spread over many tasks. Once few routes are still growing,
+    those of finished tables are no longer shuffled.
     """
     direct = measure(reads.select(*_PAIR).distinct().withColumn("hops", F.lit(1).cast("long")))
     found, total = [direct.df], direct.rows
-    frontier, frontier_rows, steps, reach, stride = direct.df, direct.rows, direct.df, 1, 1
+    frontier, frontier_rows, steps, reach, stride = direct, direct.rows, direct.df, 1, 1
     while frontier_rows:
         reach += stride
         onward = steps.toDF("via", "source_name", "more")
         longer = (
-            lookup(frontier.withColumnRenamed("source_name", "via"), onward, ["via"])
+            join_many(frontier.df.withColumnRenamed("source_name", "via"), onward, ["via"])
             .where(F.col("table_name") != F.col("source_name"))
             .select(*_PAIR, (F.col("hops") + F.col("more")).alias("hops"))
         )
-        shortest = reduce(DataFrame.union, found, longer).groupBy(*_PAIR)
-        shortest = shortest.agg(F.min("hops").alias("hops"))
+        known = reduce(DataFrame.union, found)
+        if frontier.small:
+            known = lookup(known, frontier.select("table_name"), ["table_name"], "left_semi")
+        shortest = longer.union(known).groupBy(*_PAIR).agg(F.min("hops").alias("hops"))
         is_new, is_longest = F.col("hops") > reach - stride, F.col("hops") == reach
         new = measure(shortest.where(is_new), longest=F.count_if(is_longest))
         found.append(new.df)
         total += new.rows
-        frontier, frontier_rows = new.df.where(is_longest), new.figures["longest"]
+        frontier, frontier_rows = new.where(is_longest), new.figures["longest"]
         if total <= _MAX_STEPS_PER_READ * direct.rows:
             steps, stride = reduce(DataFrame.union, found), reach
     return reduce(DataFrame.union, found)

@@ -83,18 +83,39 @@ def lookup(
     splits = hot_key_splits(rows if keys_like is None else keys_like, keys)
     if splits is None:
         return rows.join(table, list(keys), how)
-    tasks = shuffle_tasks(rows.sparkSession)
+    salted = _placed(rows, keys, _own_salt(rows, splits))
+    copies = _placed(table, keys, F.explode(_all_salts(splits)))
+    return salted.join(copies, [*keys, "_task"], how).drop("_task")
 
-    def placed(side: DataFrame, salt: Column) -> DataFrame:
-        # A key's salts go to consecutive tasks; hashing them would let several meet in one.
-        task = (F.pmod(_fingerprint(keys), tasks) + F.col("_task")) % tasks
-        salted = side.withColumn("_task", salt).withColumn("_task", task.cast("int"))
-        return salted.repartitionById(tasks, "_task")
 
-    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
-    own_salt = F.pmod(F.hash(F.spark_partition_id(), *hashable), splits)
-    copies = placed(table, F.explode(F.sequence(F.lit(0), splits - 1)))
-    return placed(rows, own_salt).join(copies, [*keys, "_task"], how).drop("_task")
+def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner-join two stored tables in both of which a key may repeat without bound.
+
+    Here a key is hot by the pairs that it makes, however few its rows are. Its more numerous side
+    is dealt out to several tasks, and its other side is copied to each of them.
+    """
+    spark, n_left, n_right = left.sparkSession, F.col("_n_left"), F.col("_n_right")
+    sides = left.select(*keys, F.lit(True).alias("_is_left"))
+    sides = sides.union(right.select(*keys, F.lit(False)))
+    counts = sides.groupBy(*keys).agg(
+        F.count_if("_is_left").alias("_n_left"), F.count_if(~F.col("_is_left")).alias("_n_right")
+    )
+    work = n_left.cast("double") * n_right + n_left + n_right
+    most = F.least(F.greatest(n_left, n_right), F.lit(shuffle_tasks(spark)))
+    pieces = F.least(F.ceil(work / limit(spark, "hotKeyRows")), most).cast("int")
+    plan = pieces.alias("_pieces"), (n_left >= n_right).alias("_deals_left")
+    hot = measure(counts.where(pieces > 1).select(*keys, *plan))
+    if not hot.rows:
+        return left.join(right, list(keys))
+
+    def placed(side: DataFrame, is_dealt: Column) -> DataFrame:
+        splits = F.coalesce("_pieces", F.lit(1))
+        salts = F.when(is_dealt, F.array(_own_salt(side, splits))).otherwise(_all_salts(splits))
+        salted = lookup(side, hot, keys, "left").withColumn("_salts", salts)
+        return _placed(salted, keys, F.explode("_salts")).select(*side.columns, "_task")
+
+    left, right = placed(left, F.col("_deals_left")), placed(right, ~F.col("_deals_left"))
+    return left.join(right, [*keys, "_task"]).drop("_task")
 
 
 def key_filter(wanted: DataFrame) -> Callable[[DataFrame], DataFrame]:
@@ -140,6 +161,23 @@ def latest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFram
     return df.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
+def _own_salt(rows: DataFrame, splits: Column) -> Column:
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    return F.pmod(F.hash(F.spark_partition_id(), *hashable), splits)
+
+
+def _all_salts(splits: Column) -> Column:
+    return F.sequence(F.lit(0), splits - 1)
+
+
+def _placed(side: DataFrame, keys: Sequence[str], salt: Column) -> DataFrame:
+    """Send a key's salts to consecutive tasks; hashing them would let several meet in one."""
+    tasks = shuffle_tasks(side.sparkSession)
+    task = (F.pmod(_fingerprint(keys), tasks) + F.col("_task")) % tasks
+    salted = side.withColumn("_task", salt).withColumn("_task", task.cast("int"))
+    return salted.repartitionById(tasks, "_task")
+
+
 def _fingerprint(keys: Sequence[str]) -> Column:
     """A hash of the keys that does not depend on the width of their number types."""
     return F.xxhash64(*(F.col(key).cast("string") for key in keys))

@@ -35,6 +35,12 @@ def test_routes_are_shortest_at_any_stride(spark, monkeypatch, steps_per_read):
     assert tuples(lineage.shortest_routes(frame(spark, READS, reads))) == breadth_first(reads)
 
 
+def test_routes_through_a_hub_are_all_found(spark, configure):
+    configure({"hotKeyRows": 50})
+    reads = [(n, 0) for n in range(1, 30)] + [(0, n) for n in range(25, 60)] + [(59, 60), (3, 60)]
+    assert tuples(lineage.shortest_routes(frame(spark, READS, reads))) == breadth_first(reads)
+
+
 def test_a_long_chain_of_reads_is_followed_to_its_end(spark):
     reads = [(n, n + 1) for n in range(1100)] + [(-n, 1100) for n in range(1, 20_000)]
     routes = lineage.shortest_routes(frame(spark, READS, reads)).where("table_name >= 0")

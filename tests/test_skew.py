@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from codelore.operators.materialize import gauge, measure
 from codelore.operators.running import table_offsets, with_offsets, with_preceding
-from codelore.operators.skew import hot_key_splits, key_filter, lookup
+from codelore.operators.skew import hot_key_splits, join_many, key_filter, lookup
 from tests.building import at, frame, tuples
 from tests.comparing import assert_same_rows
 
@@ -37,6 +37,23 @@ def test_a_hot_key_is_joined_in_several_tasks(spark, rows, as_if_large):
     assert max(count for _, count in per_task) < 60
 
 
+def test_a_join_of_many_with_many_equals_a_plain_one(spark, rows, any_size):
+    keys = ["hot"] * 3 + ["cold3"] * 40 + ["cold4", "unmatched", None]
+    table = frame(spark, "key string, label int", [(key, n // 2) for n, key in enumerate(keys)])
+    assert_same_rows(join_many(rows, table, ["key"]), rows.join(table, "key"))
+    assert not join_many(rows, table.limit(0), ["key"]).collect()
+
+
+@pytest.mark.parametrize("n_left, n_right", [(200, 200), (40, 1000), (1000, 40)])
+def test_the_pairs_of_a_hub_are_made_in_several_tasks(spark, configure, n_left, n_right):
+    configure({"hotKeyRows": 2000})
+    left = spark.range(n_left).selectExpr("'hub' as key", "id as reader")
+    right = spark.range(n_right).selectExpr("'hub' as key", "id as source")
+    pairs = join_many(left, right, ["key"]).withColumn("task", F.spark_partition_id())
+    per_task = [count for _, count in tuples(pairs.groupBy("task").count())]
+    assert sum(per_task) == 40_000 and max(per_task) < 15_000
+
+
 def test_even_a_run_of_copies_is_split(spark, as_if_large):
     copies = spark.range(0, 400, numPartitions=16).select(F.lit("hot").alias("key"))
     joined = lookup(copies, frame(spark, "key string", [("hot",)]), ["key"])
