@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage is a function of a session, the documents that the stage before it kept, and the data
-folder. All but the last return rows of `documents`, unchanged.
+folder. All but the last return rows of `documents`, unchanged. Unless the session has its own value for
+`BATCH_SETTING`, a stage sets it to `BATCH_BYTES`, and leaves it so for whoever writes the result.
 
 Run it with `python corpus_pipeline.py DATA OUTPUT`, or the same through spark-submit.
 """
@@ -21,13 +22,17 @@ from codelore.operators.materialize import stage
 from codelore.operators.skew import spread
 from codelore.session import get_session
 
+# A task holds several copies of each Arrow batch outside the heap, and Spark's default batch of
+# long texts or token ids is tens of megabytes. A longer row still passes, whole.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from `lang`, and drop the texts that are in none of them.
 
     Texts that are null or have no letter go. Rows with a null `lang` are judged like the others.
     """
-    docs = spread(docs, "doc_id")
+    docs = _prepared(spark, docs)
     return keep_languages(docs, learn_languages(docs))
 
 
@@ -36,7 +41,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null texts are judged as empty ones. If no document has a label, all stay.
     """
-    docs = spread(docs, "doc_id")
+    docs = _prepared(spark, docs)
     return fit_toxicity(docs, read_corpus_table(spark, sf_dir, "labels")).keep_clean(docs)
 
 
@@ -45,7 +50,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Texts without words and rows with a null id are in no group. Of a repeated id, one row stays.
     """
-    return drop_near_duplicates(spread(docs, "doc_id"))
+    return drop_near_duplicates(_prepared(spark, docs))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +58,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null source is a source of its own. Texts without words go.
     """
-    docs = spread(docs, "doc_id")
+    docs = _prepared(spark, docs)
     return mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHTS))
 
 
@@ -62,7 +67,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Repeated rows are packed as often as they occur, and a null text is an empty one.
     """
-    return pack_documents(spread(docs, "doc_id"), vocabulary_file(PACKING_VOCABULARY))
+    return pack_documents(_prepared(spark, docs), vocabulary_file(PACKING_VOCABULARY))
 
 
 STAGES = [
@@ -82,6 +87,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _prepared(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Bound the batches that reach Python, and deal a small table out to all cores."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    return spread(docs, "doc_id")
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="the folder with documents.parquet and labels.parquet")
