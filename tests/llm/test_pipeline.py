@@ -3,12 +3,21 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
+import pytest
+
 import corpus_pipeline
 from codelore.operators.materialize import stage
 from tests.building import frame
 from tests.llm.corpus import DOCUMENTS, prose, table
 
 
+@pytest.fixture(autouse=True)
+def default_batches(spark):
+    yield
+    spark.conf.unset(corpus_pipeline.BATCH_SETTING)
+
+
 def write_corpus(spark, folder, rows, labels) -> str:
     table(spark, DOCUMENTS, rows).write.parquet(f"{folder}/documents.parquet")
     frame(spark, "doc_id long, toxic int", labels).write.parquet(f"{folder}/labels.parquet")
@@ -44,3 +53,21 @@ def test_each_stage_takes_out_what_it_should_and_nothing_else(spark, tmp_path):
 
 def test_an_empty_corpus_passes_all_stages(spark, tmp_path):
     assert not corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).collect()
+
+
+def test_a_stage_bounds_batches_and_keeps_longer_rows_whole(spark):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    corpus_pipeline.pack_sequences(spark, table(spark, DOCUMENTS, []), "")
+    most = corpus_pipeline.BATCH_BYTES
+    length = f"if(id = 2000, {3 * most}, 8000)"
+    texts = spark.range(0, 2001, numPartitions=1).selectExpr(f"repeat('a', {length})")
+    *usual, last = (row.size for row in texts.mapInArrow(sizes, "size long").collect())
+    assert max(usual) < 1.1 * most and last >= 3 * most
+
+
+def test_a_batch_size_of_the_session_is_kept(spark):
+    spark.conf.set(corpus_pipeline.BATCH_SETTING, "32m")
+    corpus_pipeline.pack_sequences(spark, table(spark, DOCUMENTS, []), "")
+    assert spark.conf.get(corpus_pipeline.BATCH_SETTING) == "32m"
