@@ -1,21 +1,56 @@
-"""What Spark reads and shuffles while a block of a test runs."""
+"""What Spark reads and shuffles while a block of a test runs, taken from an event log."""
 
+import json
+import tempfile
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-_FIGURES = ("inputRecords", "shuffleWriteBytes")
+# The group and the name of each figure among the metrics of a task.
+_FIGURES = {
+    "inputRecords": ("Input Metrics", "Records Read"),
+    "outputRecords": ("Output Metrics", "Records Written"),
+    "shuffleWriteBytes": ("Shuffle Write Metrics", "Shuffle Bytes Written"),
+    "shuffleWriteRecords": ("Shuffle Write Metrics", "Shuffle Records Written"),
+}
 
 
 @contextmanager
 def work_done(spark: SparkSession) -> Iterator[Counter]:
-    """Yield a counter that holds the `_FIGURES` of all stages of the block once it has ended."""
-    context, work = spark.sparkContext._jsc.sc(), Counter()
-    first_stage = context.dagScheduler().nextStageId()
-    yield work
-    context.listenerBus().waitUntilEmpty()
-    for number in range(first_stage, context.dagScheduler().nextStageId()):
-        stage = context.statusStore().lastStageAttempt(number)
-        work.update({name: getattr(stage, name)() for name in _FIGURES})
+    """Yield a counter that holds the `_FIGURES` of all tasks of the block once it has ended.
+
+    Its "mostShuffledToATask" is the largest number of shuffled rows that one task read.
+    """
+    work = Counter()
+    with _logged_events(spark) as events:
+        yield work
+    for task in (event["Task Metrics"] for event in events if "Task Metrics" in event):
+        work.update({figure: task[group][name] for figure, (group, name) in _FIGURES.items()})
+        received = task["Shuffle Read Metrics"]["Total Records Read"]
+        work["mostShuffledToATask"] = max(work["mostShuffledToATask"], received)
+
+
+@contextmanager
+def _logged_events(spark: SparkSession) -> Iterator[list[dict]]:
+    """Log the events of the block alone; the plans of a whole session would take gigabytes."""
+    jvm, context, events = spark.sparkContext._jvm, spark.sparkContext._jsc.sc(), []
+    plain = context.getConf().set("spark.eventLog.compress", "false")
+    plain = plain.set("spark.eventLog.rolling.enabled", "false")
+    with tempfile.TemporaryDirectory() as folder:
+        place, storage = jvm.java.net.URI(Path(folder).as_uri()), context.hadoopConfiguration()
+        logger = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "events", jvm.scala.Option.empty(), place, plain, storage
+        )
+        logger.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(logger)
+        try:
+            yield events
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(logger)
+            logger.stop()
+        events += map(json.loads, Path(folder, "events").read_bytes().splitlines())
