@@ -12,11 +12,14 @@ from codelore.llm.columns import in_fold
 from codelore.llm.embedding_dedup import near_duplicate_vectors
 from codelore.llm.jaccard_join import near_duplicate_groups
 from codelore.llm.language import learn_languages
+from codelore.llm.line_dedup import dedup_lines
 from codelore.llm.mixing import cyclic_weights, draw_mix
 from codelore.llm.nearest_neighbours import build_graph_index, search_graph_index
+from codelore.llm.spelling import count_words, group_variants, letter_runs
 from codelore.llm.suffix_tree import fit_suffix_tree, score_texts
 from codelore.llm.url_filter import ALLOW, BLOCK, compile_url_filter
 from codelore.llm.vocabularies import vocabulary_file
+from codelore.llm.whitening import fit_whitening
 from codelore.operators.skew import spread
 from codelore.sources.tables import table_path
 
@@ -111,5 +114,26 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return drawn.select("doc_id", "size", "source_size", "target", taken, "copies", "inclusion")
 
 
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each repeated word of seven letters or more, with its usual spelling."""
+    return group_variants(count_words(letter_runs(_documents(spark, data_dir))))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many common lines each document loses, with a checksum of the text that is left."""
+    return dedup_lines(_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_lines",
+        F.size("dropped").cast("long").alias("n_dropped"),
+        F.sha2("text", 256).alias("kept_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's coordinates on the 32 leading components, scaled to a variance of 1."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return embeddings.select("vec_id", fit_whitening(embeddings).whiten().alias("whitened"))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_corpus_table(spark, data_dir, "documents"), "doc_id")

@@ -63,3 +63,55 @@ links AS (
 SELECT vec_id, coalesce(n_links, 0) AS n_links, coalesce(smallest, vec_id) AS component_id,
        coalesce(smallest, vec_id) = vec_id AS kept
 FROM embeddings LEFT JOIN linked ON one = vec_id"""
+
+LETTER_RUNS_SQL = r"""
+SELECT doc_id, unnest(regexp_extract_all(
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[a-z\x{C0}-\x{FF}]+')) AS word
+FROM documents"""
+
+# Follows a table `runs` with one row for each occurrence of a word. Near words are those that are
+# equal but for the letter at one place, or that a deletion turns into each other.
+VARIANTS_OF_RUNS_SQL = """
+words AS MATERIALIZED (
+    SELECT word, count(*) AS n FROM runs WHERE length(word) >= 7 GROUP BY word HAVING n >= 2),
+shortened AS MATERIALIZED (
+    SELECT word, place, word[:place - 1] || word[place + 1:] AS rest
+    FROM (SELECT word, unnest(range(1, length(word) + 1)) AS place FROM words)),
+near(word, other) AS (
+    SELECT a.word, b.word FROM shortened a JOIN shortened b USING (place, rest)
+    WHERE a.word <> b.word
+    UNION SELECT word, rest FROM shortened
+    UNION SELECT rest, word FROM shortened),
+formed AS MATERIALIZED (
+    SELECT word, n, coalesce(n_near, 0) AS n_near,
+           if(best_n >= 10 * n, best, NULL) AS form, if(best_n >= 10 * n, best_n, NULL) AS form_n
+    FROM words LEFT JOIN (
+        SELECT near.word, count(*) AS n_near, first(other ORDER BY n DESC, other) AS best,
+               max(n) AS best_n
+        FROM near JOIN words ON words.word = other GROUP BY near.word) USING (word)),
+walks(word, root, onward) AS (
+    SELECT word, word, form FROM formed
+    UNION ALL
+    SELECT walks.word, onward, form FROM walks JOIN formed ON formed.word = onward)
+SELECT word, form, root, n, n_near, form_n
+FROM formed JOIN walks USING (word) WHERE onward IS NULL"""
+
+SPELLING_VARIANTS_SQL = f"WITH RECURSIVE runs AS ({LETTER_RUNS_SQL}), {VARIANTS_OF_RUNS_SQL}"
+
+DEDUPLICATED_LINES_SQL = r"""
+WITH lines AS (
+    SELECT doc_id, line, line_no,
+           translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
+    FROM (SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS line_no
+          FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents))),
+common AS (
+    SELECT key, max(doc_id) AS keeper FROM lines WHERE length(key) >= 40
+    GROUP BY key HAVING count(DISTINCT doc_id) >= 5)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (NOT dropped), ''))
+           AS kept_sha256
+FROM (SELECT *, coalesce(doc_id <> keeper, false) AS dropped
+      FROM lines LEFT JOIN common USING (key))
+GROUP BY doc_id"""

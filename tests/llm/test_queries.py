@@ -14,6 +14,8 @@ CHECKS = [
     (queries.url_verdicts, queries_sql.URL_VERDICTS_SQL),
     (queries.duplicate_documents, queries_sql.DUPLICATE_DOCUMENTS_SQL),
     (queries.duplicate_embeddings, queries_sql.DUPLICATE_EMBEDDINGS_SQL),
+    (queries.spelling_variants, queries_sql.SPELLING_VARIANTS_SQL),
+    (queries.deduplicated_lines, queries_sql.DEDUPLICATED_LINES_SQL),
 ]
 
 
@@ -76,3 +78,9 @@ def test_each_source_comes_within_half_a_document_of_its_target(spark, folder):
     sources = by_source.agg(F.sum("taken"), F.max("size")).collect()
     assert all(abs(taken - target) <= longest / 2 for _, target, taken, longest in sources)
     assert sum(row.target for row in sources) == pytest.approx(sum(row[0] for row in sources))
+
+
+def test_whitened_embeddings_have_the_identity_as_covariance(spark, folder):
+    rows = queries.whitened_embeddings(spark, folder).collect()
+    whitened = np.array([row.whitened for row in rows])
+    assert np.abs(np.cov(whitened.T, bias=True) - np.eye(32)).max() < 1e-10
