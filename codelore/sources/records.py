@@ -25,11 +25,15 @@ class RecordLog:
                 number, step = number + step, step * 2
             else:
                 step //= 2
+        return number, self.read(number)
+
+    def read(self, number: int) -> dict[str, Any] | None:
+        """Return the content of a record, or None for the number 0."""
         if not number:
-            return 0, None
+            return None
         stream = self._storage.open(self._path(f"{number}.json"))
         try:
-            return number, json.loads(bytes(stream.readAllBytes()))
+            return json.loads(bytes(stream.readAllBytes()))
         finally:
             stream.close()
 

@@ -35,16 +35,28 @@ class StoredTable:
     """The newest finished state of the table at `location`, with one row per `key`.
 
     Files are sorted by the columns in `order`, if there are any, and else only when they are
-    merged, by the key.
+    merged, by the key. If `ranged`, the files of a write also hold disjoint ranges of `order`, so
+    that a look-up meets just one. Such a write reads its rows twice.
+
+    Given a `version`, reads and writes go on from that state. Several tables thus change as one if
+    the last to be written names the versions of the others.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, key: Sequence[str] = (), order: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        location: str,
+        key: Sequence[str] = (),
+        order: Sequence[str] = (),
+        version: int | None = None,
+        ranged: bool = False,
     ):
-        self.spark = spark
+        self.spark, self._ranged = spark, ranged
         self.location = location.rstrip("/")
         self._log = RecordLog(spark, f"{self.location}/states")
-        self.version, state = self._log.newest()
+        self._newest, state = self._log.newest()
+        self.version = self._newest if version is None else version
+        state = state if self.version == self._newest else self._log.read(self.version)
         self._state = state or {"key": [], "parts": [], "patches": [], "properties": {}}
         self.key = list(key) or self._state["key"]
         self._order = list(order) or self._state.get("order", [])
@@ -133,6 +145,10 @@ class StoredTable:
             folded = latest(self._scan_patches(), self.key, ["_patch"]).drop("_patch")
             self._commit(patches=self._write(self._in_order(folded)))
 
+    def annotate(self, **properties) -> None:
+        """Set properties and leave the rows as they are."""
+        self._commit(properties={**self.properties, **properties})
+
     def compact(self) -> None:
         """Rewrite the table without patches, which makes later reads plain scans."""
         self.replace(self._in_order(self.read()), **self.properties)
@@ -194,6 +210,8 @@ class StoredTable:
         folder, observation = {"name": uuid.uuid4().hex}, Observation()
         key_bytes = row_bytes(T.StructType([rows.schema[name] for name in self.key]))
         figures = F.count("*").alias("rows"), F.sum(key_bytes).alias("key_bytes")
+        if self._ranged:
+            rows = rows.repartitionByRange(*dict.fromkeys([*self._order, *self.key]))
         rows = rows.sortWithinPartitions(*self._order) if self._order else rows
         writer = rows.observe(observation, *figures).write.partitionBy(*partition_by)
         writer.option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(self._paths([folder])[0])
@@ -203,8 +221,9 @@ class StoredTable:
     def _commit(self, **changes) -> None:
         state = {**self._state, **changes, "key": self.key, "order": self._order}
         if state != self._state:
-            self._log.write(self.version + 1, state)
-            self.version, self._state = self.version + 1, state
+            self._log.write(self._newest + 1, state)
+            self._newest += 1
+            self.version, self._state = self._newest, state
 
 
 def _total(folders: list[Folder], figure: str) -> int:
