@@ -3,6 +3,7 @@
 A vector is a list of numbers, or is packed: its least element and its step as two 32-bit floats,
 then one byte per element that counts steps above the least. The elements are packed after a fixed
 rotation that evens them out, so that a few large ones cannot make the step coarse for all others.
+A vector may also be sparse: a struct of its width and the positions and values that are not zero.
 """
 
 import hashlib
@@ -17,6 +18,8 @@ _ROTATION_STEPS = 2
 
 def widths(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The number of elements of each vector."""
+    if pa.types.is_struct(vectors.type):
+        return pc.struct_field(vectors, "width").to_numpy()
     if _is_packed(vectors):
         return pc.binary_length(vectors).to_numpy() - _HEADER_BYTES
     return pc.list_value_length(vectors).to_numpy()
@@ -24,6 +27,12 @@ def widths(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """One row for each of at least one vector, all of the same width."""
+    if pa.types.is_struct(vectors.type):
+        width, positions, values = vectors.flatten()
+        matrix = np.zeros((len(vectors), width[0].as_py()), np.float32)
+        rows = pc.list_parent_indices(positions).to_numpy()
+        matrix[rows, pc.list_flatten(positions).to_numpy()] = pc.list_flatten(values).to_numpy()
+        return matrix
     if not _is_packed(vectors):
         return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
     packed = np.frombuffer(b"".join(vectors.to_pylist()), np.uint8).reshape(len(vectors), -1)
@@ -40,6 +49,22 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), matrix.ravel())
 
 
+def to_ragged_lists(values: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """Consecutive lists of values, of the given lengths."""
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), values)
+
+
+def to_sparse(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix in sparse form, which loses nothing."""
+    (rows, positions), counts = matrix.nonzero(), np.count_nonzero(matrix, axis=1)
+    fields = {
+        "width": np.full(len(matrix), matrix.shape[1], np.int32),
+        "positions": to_ragged_lists(positions.astype(np.int32), counts),
+        "values": to_ragged_lists(matrix[rows, positions], counts),
+    }
+    return pa.record_batch(fields).to_struct_array()
+
+
 def to_packed(matrix: np.ndarray) -> list[bytes]:
     """The directions of a matrix's rows in packed form, which serves searches by cosine."""
     directions = unit_rows(matrix)

@@ -44,6 +44,7 @@ def nearest(
     by_space: bool = False,
     by_time: bool = False,
     spaces_are_cells: bool = False,
+    spaces_overlap: bool = False,
 ) -> DataFrame:
     """Find exactly the best `k` items for every query, among those of the same width.
 
@@ -54,7 +55,8 @@ def nearest(
     With `by_space`, a query sees only the items whose bigint `space` is among its distinct
     `spaces`. With `by_time`, it sees only those with `valid_from <= as_of < valid_to`, where null
     leaves an end open. `spaces_are_cells` says that each query sees a small share of the items,
-    and changes only the plan.
+    and changes only the plan. If `spaces_overlap`, an item has a row for each of its spaces, and
+    is still a query's hit at most once.
 
     Returns the query key, metric, hit_rank (from 1), the item key, score and the item `columns`.
     """
@@ -66,11 +68,10 @@ def nearest(
     asked = measure(asking, most=F.max("k"), width=F.avg(F.size("embedding")))
     offered = _item_side(items, item_key, by_space, by_time)
 
-    scored = T.StructType().add("k", "long").add("metric", "string").add("score", "double")
-    key_fields = [items.schema[name] for name in item_key]
-    schema = T.StructType([asking.schema["query"], *scored, *key_fields]).toNullable()
-    kernel = partial(best_matches, item_key=list(item_key), metrics=list(metrics))
-    best = partial(_best_candidates, item_key=item_key, most=asked.figures["most"] or 1)
+    schema = candidate_schema(asking, items, item_key)
+    identity = {"item_key": list(item_key), "spaces_overlap": spaces_overlap}
+    kernel = partial(best_matches, metrics=list(metrics), **identity)
+    best = partial(best_candidates, most=asked.figures["most"] or 1, **identity)
     if not asked.rows:
         hits = best(items.sparkSession.createDataFrame([], schema).limit(0))
     elif asked.small:
@@ -95,6 +96,29 @@ def with_item_columns(
     return lookup(hits, details, item_key).select(*hits.df.columns, *wanted)
 
 
+def candidate_schema(queries: DataFrame, items: DataFrame, item_key: Sequence[str]) -> T.StructType:
+    """The columns that `scoring.best_matches` gives for queries whose key is `query`."""
+    scored = T.StructType().add("k", "long").add("metric", "string").add("score", "double")
+    key_fields = [items.schema[name] for name in item_key]
+    return T.StructType([queries.schema["query"], *scored, *key_fields]).toNullable()
+
+
+def best_candidates(
+    candidates: DataFrame, item_key: Sequence[str], most: int, spaces_overlap: bool = False
+) -> DataFrame:
+    """Keep each query's best k of all tasks' candidates, with hit_rank; no k exceeds `most`."""
+    search, order, rank = ["query", "metric"], [F.desc("score"), *item_key], F.col("hit_rank")
+    if most > limit(candidates.sparkSession, "hotKeyRows"):
+        candidates = stage(candidates.distinct() if spaces_overlap else candidates)
+        counted = with_offsets(candidates, {"hit_rank": F.lit(1)}, order, search)
+        return counted.withColumn("hit_rank", rank + 1).where(rank <= F.col("k"))
+    place = F.dense_rank() if spaces_overlap else F.row_number()
+    ranked = place.over(Window.partitionBy(*search).orderBy(*order))
+    # The constant bound lets Spark drop losers before the shuffle.
+    best = candidates.withColumn("hit_rank", ranked).where((rank <= most) & (rank <= F.col("k")))
+    return (best.distinct() if spaces_overlap else best).withColumn("hit_rank", rank.cast("long"))
+
+
 def _query_side(
     queries: DataFrame, key: str, k: int | str, by_space: bool, by_time: bool
 ) -> DataFrame:
@@ -119,18 +143,6 @@ def _item_side(items: DataFrame, key: Sequence[str], by_space: bool, by_time: bo
     return items.select(*columns)
 
 
-def _best_candidates(candidates: DataFrame, item_key: Sequence[str], most: int) -> DataFrame:
-    """Keep each query's best k of all tasks' candidates, with hit_rank; no k exceeds `most`."""
-    search, order, rank = ["query", "metric"], [F.desc("score"), *item_key], F.col("hit_rank")
-    if most > limit(candidates.sparkSession, "hotKeyRows"):
-        counted = with_offsets(stage(candidates), {"hit_rank": F.lit(1)}, order, search)
-        return counted.withColumn("hit_rank", rank + 1).where(rank <= F.col("k"))
-    place = F.row_number().over(Window.partitionBy(*search).orderBy(*order))
-    # The constant bound lets Spark drop losers before the shuffle.
-    best = candidates.withColumn("hit_rank", place).where((rank <= most) & (rank <= F.col("k")))
-    return best.withColumn("hit_rank", rank.cast("long"))
-
-
 def _first_copies(items: DataFrame, item_key: Sequence[str], k: int) -> DataFrame:
     """Of items that differ only in their keys, keep the first `k`; the others lose every tie."""
     # Sorting by whole vectors is slow, so 128 bits of hash stand in for them.

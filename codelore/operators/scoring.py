@@ -34,11 +34,13 @@ def best_matches(
     item_batches: Iterable[pa.RecordBatch],
     item_key: Sequence[str],
     metrics: Sequence[str],
+    spaces_overlap: bool = False,
 ) -> Iterator[pa.RecordBatch]:
     """Yield at most `k` candidates per query, metric and batch, among them all true hits.
 
     Queries have the columns query, embedding, k, spaces and perhaps as_of. Items have their key,
-    embedding, space and perhaps valid_from and valid_to. Times are integers.
+    embedding, space and perhaps valid_from and valid_to. Times are integers. If `spaces_overlap`,
+    rows with the same key are one item that lies in several spaces.
     """
     scorers = {
         width: [_Scorer(_some(queries, rows), metric) for metric in metrics]
@@ -48,8 +50,9 @@ def best_matches(
         by_key = pc.sort_indices(batch, [(name, "ascending") for name in item_key]).to_numpy()
         for width, rows in rows_by_value(widths(batch["embedding"])[by_key]).items():
             items = batch.take(by_key[rows])
+            firsts = _first_of_each_key(items, item_key) if spaces_overlap else None
             for scorer in scorers.get(width, ()):
-                query_rows, item_rows, scores = scorer.best(items)
+                query_rows, item_rows, scores = scorer.best(items, firsts)
                 yield pa.record_batch(
                     {
                         "query": scorer.queries["query"].take(query_rows).combine_chunks(),
@@ -94,20 +97,23 @@ class _Scorer:
         self.lengths = np.sqrt(squared_norms(self.vectors))
         self.secured = np.full(len(self.k), np.finfo(self.rough.dtype).min, np.float64)
 
-    def best(self, items: pa.RecordBatch) -> Pairs:
-        """Return query rows, item rows and scores of the candidates among items sorted by key."""
+    def best(self, items: pa.RecordBatch, firsts: np.ndarray | None) -> Pairs:
+        """Return query rows, item rows and scores of the candidates among items sorted by key.
+
+        If an item can have several rows, `firsts` gives for each row the first of them.
+        """
         vectors = to_matrix(items["embedding"])
         slack = self._slack(vectors)
         found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         for pairs in self._shortlists(items, vectors, slack):
             if len(pairs[0]) > _LONG_SHORTLIST:
-                winners, _ = self._winners(*pairs[:2], vectors)
+                winners, _ = self._winners(*pairs[:2], vectors, firsts)
                 pairs = tuple(column[winners] for column in pairs)
             found.append(pairs)
         query_rows, item_rows, rough = map(np.concatenate, zip(*found))
         alive = rough >= (self.secured - slack)[query_rows]
         query_rows, item_rows = query_rows[alive], item_rows[alive]
-        winners, scores = self._winners(query_rows, item_rows, vectors)
+        winners, scores = self._winners(query_rows, item_rows, vectors, firsts)
         return query_rows[winners], item_rows[winners], scores
 
     def _shortlists(
@@ -174,8 +180,18 @@ class _Scorer:
         needed = (self.secured[rows] - slack).astype(scores.dtype)
         return np.divmod(np.flatnonzero(scores >= needed[:, None]), items)
 
-    def _winners(self, query_rows: np.ndarray, item_rows: np.ndarray, items: np.ndarray) -> tuple:
+    def _winners(
+        self,
+        query_rows: np.ndarray,
+        item_rows: np.ndarray,
+        items: np.ndarray,
+        firsts: np.ndarray | None = None,
+    ) -> tuple:
         """The positions and exact scores of each query's best k pairs; earlier items win ties."""
+        if firsts is not None:
+            _, once = np.unique(query_rows * len(items) + firsts[item_rows], return_index=True)
+            winners, scores = self._winners(query_rows[once], item_rows[once], items)
+            return once[winners], scores
         scores = np.empty(len(query_rows))
         for start in range(0, len(scores), _EXACT_SCORES_AT_ONCE):
             piece = slice(start, start + _EXACT_SCORES_AT_ONCE)
@@ -190,6 +206,12 @@ def _some(table: pa.Table, ascending_rows: np.ndarray) -> pa.Table:
     return table if len(ascending_rows) == len(table) else table.take(ascending_rows)
 
 
+def _first_of_each_key(items: pa.RecordBatch, key: Sequence[str]) -> np.ndarray:
+    """For each of the rows, which are sorted by key, the first row with its key."""
+    differs = [np.asarray(pc.not_equal(items[name][1:], items[name][:-1])) for name in key]
+    return np.maximum.accumulate(np.arange(len(items)) * np.append(True, np.any(differs, axis=0)))
+
+
 def _hide_other_times(
     scores: np.ndarray, as_of: np.ndarray, valid_from: np.ndarray, valid_to: np.ndarray
 ) -> None:
