@@ -18,7 +18,7 @@ class Prompt(NamedTuple):
 
 
 class ChatModel(Protocol):
-    """Any picklable object with these members. Set up heavy state on the first call.
+    """Any picklable object with these members. For a heavy model see `ChatModelFactory`.
 
     A slow model should also have the attribute `concurrency`. Its prompts are then dealt out to all
     cores, and each core makes that many calls at once. A model that works on batches should have

@@ -15,10 +15,11 @@ TERM = r"[A-Za-z0-9_\u00C0-\u1FFF\u3040-\uD7FF]+"
 
 
 class Embedder(Protocol):
-    """Any picklable object with these members. Set up heavy state on the first call.
+    """Any picklable object with these members. For a heavy model see `EmbedderFactory`.
 
     An embedder that may refuse single texts should also have `embed_or_refuse`, which returns the
-    matrix, with zeros for those texts, and for each text the reason or None.
+    matrix, with zeros for those texts, and for each text the reason or None. One whose vectors
+    are mostly zeros should have `sparse = True`, which makes approximate search use posting lists.
     """
 
     embedder_id: str
@@ -36,6 +37,7 @@ class HashEmbedder:
     """
 
     width: int = 256
+    sparse = True
 
     @property
     def embedder_id(self) -> str:
@@ -62,6 +64,7 @@ class TermEmbedder:
     embedder_id: str
     width: int
     weights: np.ndarray
+    sparse = True
 
     def embed(self, texts: list[str]) -> np.ndarray:
         """Add each distinct term's weight, damped by its repeats, at four signed positions.

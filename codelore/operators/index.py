@@ -1,6 +1,6 @@
 """Embedding texts, the searchable form of a chunk table, and health reports on stored vectors."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 from codelore.functions.text import text_hash
 from codelore.functions.vectors import is_usable, is_zero, norm
 from codelore.models import Embedder
+from codelore.models.factories import with_loaded
+from codelore.operators.approximate import CellIndex
 from codelore.operators.changes import is_delete, latest_changes
 from codelore.operators.matrices import to_lists
+from codelore.operators.postings import PostingIndex
 
 VECTOR_COLUMNS = ("embedding", "text_hash", "embedder_id")
 
@@ -22,7 +25,10 @@ _TEXTS_AT_ONCE = 2048
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """Rows with an `embedding`, the embedder that made it, and the roles of the other columns."""
+    """Rows with an `embedding`, the embedder that made it, and the roles of the other columns.
+
+    A stored index may also hold its vectors as `cells` or `postings`, of which a search reads few.
+    """
 
     rows: DataFrame
     embedder: Embedder
@@ -30,6 +36,8 @@ class VectorIndex:
     text: str = "chunk_text"
     uri: str = "file_path"
     name: str = "unstored"
+    cells: CellIndex | None = None
+    postings: PostingIndex | None = None
 
 
 def embed_text(
@@ -40,25 +48,10 @@ def embed_text(
     A text that the embedder refuses gets a vector of zeros, and `with_refusal` adds the reason.
     """
 
-    def embed(texts: list[str]) -> tuple[np.ndarray, list[str | None]]:
-        if hasattr(embedder, "embed_or_refuse"):
-            return embedder.embed_or_refuse(texts)
-        return embedder.embed(texts), [None] * len(texts)
-
     @F.arrow_udf("embedding array<float>, refusal string")
-    def embedded(texts: pa.Array) -> pa.Array:
-        encoded = pc.fill_null(texts, "").dictionary_encode()
-        distinct = encoded.dictionary.to_pylist()
-        vectors, refusals = np.empty((len(distinct), embedder.width), np.float32), []
-        for start in range(0, len(distinct), _TEXTS_AT_ONCE):
-            piece = slice(start, start + _TEXTS_AT_ONCE)
-            made, refusals[piece] = embed(distinct[piece])
-            made = np.asarray(made, np.float32)
-            if made.shape != vectors[piece].shape or not np.isfinite(made).all():
-                raise ValueError(f"each vector must be {embedder.width} finite numbers")
-            vectors[piece] = made
-        fields = [to_lists(vectors), pa.array(refusals, pa.string())]
-        return pa.StructArray.from_arrays(fields, ["embedding", "refusal"]).take(encoded.indices)
+    def embedded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for model, texts in with_loaded(embedder, batches):
+            yield _embed_batch(model, embedder.width, texts)
 
     added = ("embedding", "refusal") if with_refusal else ("embedding",)
     outcome = df.withColumn("_embedded", embedded(text))
@@ -161,3 +154,25 @@ def audit_vectors(
         .select("row_no", problem.alias("problem"), current["file_path"].alias("file_path"))
         .where(F.isnotnull("problem"))
     )
+
+
+def _embed_batch(model: Embedder, width: int, texts: pa.Array) -> pa.Array:
+    """The embedding and refusal of each text; equal texts are put to the model once."""
+
+    def embed(some: list[str]) -> tuple[np.ndarray, list[str | None]]:
+        if hasattr(model, "embed_or_refuse"):
+            return model.embed_or_refuse(some)
+        return model.embed(some), [None] * len(some)
+
+    encoded = pc.fill_null(texts, "").dictionary_encode()
+    distinct = encoded.dictionary.to_pylist()
+    vectors, refusals = np.empty((len(distinct), width), np.float32), []
+    for start in range(0, len(distinct), _TEXTS_AT_ONCE):
+        piece = slice(start, start + _TEXTS_AT_ONCE)
+        made, refusals[piece] = embed(distinct[piece])
+        made = np.asarray(made, np.float32)
+        if made.shape != vectors[piece].shape or not np.isfinite(made).all():
+            raise ValueError(f"each vector must be {width} finite numbers")
+        vectors[piece] = made
+    fields = [to_lists(vectors), pa.array(refusals, pa.string())]
+    return pa.StructArray.from_arrays(fields, ["embedding", "refusal"]).take(encoded.indices)
