@@ -9,13 +9,18 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from codelore.functions.text import text_hash, word_count
-from codelore.operators.materialize import materialize
+from codelore.operators.materialize import materialize, measure
 from codelore.operators.running import table_offsets, with_offsets, with_preceding
 from codelore.operators.skew import latest, lookup
 
 _CHANGE_KEY = ["row_no", "commit_version"]
+# Two states of a table are first compared in ranges of 256 keys.
+_RANGE_BITS = 8
+# Changed ranges are broadcast. While there are more than this, neighbours are taken together.
+_MOST_RANGES = 1 << 20
 
 
 def is_delete() -> Column:
@@ -24,13 +29,38 @@ def is_delete() -> Column:
 
 
 def chunk_changes(old: DataFrame, new: DataFrame, version: int, key: str = "row_no") -> DataFrame:
-    """Return the feed rows of the commit that turns the table `old` into `new`."""
-    row = F.struct(*new.columns)
-    before, after = old.select(key, row.alias("old")), new.select(key, row.alias("new"))
-    both = before.join(after, key, "full")
+    """Return the feed rows of the commit that turns the table `old` into `new`.
+
+    Only the rows of `changed_ranges` are shuffled. Both tables are read twice and should be stored.
+    """
+    changed, own_range = measure(changed_ranges(old, new, key)), _key_range(new, key)
+    while changed.rows > _MOST_RANGES:
+        changed = measure(changed.df.select(_wider(F.col("key_range"))).distinct())
+        own_range = _wider(own_range)
+
+    def suspect_rows(table: DataFrame, name: str) -> DataFrame:
+        ranged = table.select(key, own_range, F.struct(*new.columns).alias(name))
+        return ranged.join(F.broadcast(changed.df), "key_range", "left_semi").drop("key_range")
+
+    both = suspect_rows(old, "old").join(suspect_rows(new, "new"), key, "full")
     return _differences(both.withColumn("commit_version", F.lit(version).cast("long")))
 
 
+def changed_ranges(old: DataFrame, new: DataFrame, key: str = "row_no") -> DataFrame:
+    """Return each key_range in which two tables with a unique, non-null key differ.
+
+    Each task folds its rows into 128 bits for each range, in which equal rows of the two tables
+    cancel out. Only those digests are shuffled.
+    """
+    # Spark's hash skips nulls, also within lists and structs, so they must be spelt out.
+    values = [F.col(name).cast("string") if "<" in kind else name for name, kind in new.dtypes]
+    content = [*values, *map(F.isnull, new.columns)]
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), *content)).alias(half) for half in ("high", "low"))
+    rows = old.select(*new.columns).union(new)
+    digests = rows.groupBy(_key_range(new, key)).agg(*halves)
+    return digests.where("high != 0 OR low != 0").select("key_range")
+
+
 def latest_changes(feed: DataFrame, key: str = "row_no") -> DataFrame:
     """Return the one change that counts for each key."""
     return latest(feed, [key], ["commit_version"])
@@ -144,6 +174,17 @@ def stale_citations(passages: DataFrame, chunks: DataFrame, feed: DataFrame) ->
     ).distinct()
 
 
+def _key_range(table: DataFrame, key: str) -> Column:
+    """Neighbouring whole numbers share a range, as they change together; other keys stand alone."""
+    if isinstance(table.schema[key].dataType, T.IntegralType):
+        return F.shiftright(F.col(key).cast("long"), _RANGE_BITS).alias("key_range")
+    return F.xxhash64(F.col(key).cast("string")).alias("key_range")
+
+
+def _wider(key_range: Column) -> Column:
+    return F.shiftright(key_range, 4).alias("key_range")
+
+
 def _events(chunks: DataFrame, feed: DataFrame) -> DataFrame:
     """The distinct feed rows, and the table's rows as inserts without version and time."""
     first = chunks.withColumn("change_type", F.lit("insert"))
