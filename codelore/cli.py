@@ -13,7 +13,7 @@ from codelore.operators.chunking import MAX_WORDS
 from codelore.operators.notebooks import EXCLUDED_NAMES
 from codelore.operators.retrieval import HITS
 from codelore.plans.answering import answer_requests
-from codelore.plans.indexing import search_index
+from codelore.plans.indexing import prepare_approximate_search, search_index
 from codelore.plans.ingest import ingest_folder_tree, ingest_text_folder
 from codelore.plans.refresh import refresh_codebase_index, sync_from_table
 from codelore.session import get_session
@@ -100,10 +100,16 @@ def _sync(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return index.rows.groupBy("vector_source").count()
 
 
+def _prepare(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Give the index cells or posting lists, which syncs then keep and --approximate needs."""
+    index = prepare_approximate_search(spark, options.index, configured_embedder(spark))
+    return index.postings.sizes if index.postings else index.cells.centres.table.df.drop("centre")
+
+
 def _search(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Preview the chunks nearest to a text."""
-    embedder = configured_embedder(spark)
-    name, hits = search_index(spark, options.index, embedder, options.text, options.hits)
+    wishes = options.text, options.hits, options.approximate
+    name, hits = search_index(spark, options.index, configured_embedder(spark), *wishes)
     print(f"index: {name}")
     return hits
 
@@ -152,15 +158,16 @@ def _parser() -> argparse.ArgumentParser:
     for syncing in (files, command("sync-table", _sync_table, "table", "index")):
         syncing.add_argument("--feed", help="where changes are recorded; INDEX/feed by default")
     command("sync", _sync, "feed", "index", "checkpoint")
+    command("prepare", _prepare, "index")
 
     search = command("search", _search, "index")
     search.add_argument("text")
     answer = command("answer", _answer, "requests", "index", "output")
     answer.add_argument("--checkpoint")
-    answer.add_argument("--approximate", action="store_true")
     answer.add_argument("--template", default=TEMPLATE)
     for searching in (search, answer):
         searching.add_argument("--hits", type=int, default=HITS)
+        searching.add_argument("--approximate", action="store_true")
 
     query = command("query", _query, "data")
     query.add_argument("name", choices=ready_made_queries(), metavar="name")

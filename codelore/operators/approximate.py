@@ -20,8 +20,6 @@ from codelore.operators.matrices import rows_by_value, to_matrix, to_packed, wid
 from codelore.operators.neighbours import nearest
 from codelore.operators.skew import key_filter, lookup
 
-_CELLS_PER_ROOT = 4
-
 
 @dataclass(frozen=True)
 class Effort:
@@ -38,7 +36,7 @@ class Effort:
 
 @dataclass(frozen=True)
 class CellIndex:
-    """Rows of key, embedding, space and cell, with the centres of the cells that are not empty.
+    """Rows of key, embedding, space and cell, with the centre and radius of each cell in use.
 
     No two spaces share a cell number.
     """
@@ -48,14 +46,14 @@ class CellIndex:
     key: str = "row_no"
 
 
-def train_centres(vectors: DataFrame, key: str) -> Centres:
-    """Learn about 4 * sqrt(n) centres for each space of n vectors, from all of its vectors.
+def train_centres(vectors: DataFrame, key: str, cells_per_root: float) -> Centres:
+    """Learn about `cells_per_root` * sqrt(n) centres for each space, from all its n vectors.
 
     Seeds drawn by lot get one pass; with cells this small, further passes add little recall.
     """
     sizes = vectors.groupBy("space").agg(F.count("*").alias("n"), F.min(key).alias("first"))
     lot = F.xxhash64(key)
-    is_drawn = lot / 2.0**64 + 0.5 < _CELLS_PER_ROOT / F.sqrt("n")
+    is_drawn = lot / 2.0**64 + 0.5 < cells_per_root / F.sqrt("n")
     is_first = F.col(key) == F.col("first")
     seeds = lookup(vectors, measure(sizes), ["space"]).where(is_drawn | is_first)
     return lloyd_pass(vectors, seed_centres(seeds, lot, spherical=True)).means

@@ -147,6 +147,23 @@ def lloyd_pass(vectors: DataFrame, centres: Centres, earlier: Centres | None = N
     return Pass(means, *(cells.figures[name] or 0 for name in totals))
 
 
+def mean_directions(members: DataFrame) -> DataFrame:
+    """Return space, cell and as centre the mean of each cell's vectors, scaled to unit length."""
+
+    def partial_means(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in rows_by_value(batch["space"].to_numpy()).values():
+                sums = _cell_sums(batch.take(rows).sort_by("cell"), spherical=True)
+                yield sums.select(["space", "cell", "members", "mean"])
+
+    unmoved = F.lit(0.0).alias("gap"), F.lit(False).alias("moved")
+    parts = members.select("space", "cell", "embedding", *unmoved).mapInArrow(
+        partial_means, "space long, cell long, members long, mean array<double>"
+    )
+    mean = Summarizer.mean(array_to_vector("mean"), F.col("members").cast("double"))
+    return parts.groupBy("space", "cell").agg(vector_to_array(mean).alias("centre"))
+
+
 def evenly_spaced_vectors(vectors: DataFrame, key: str) -> DataFrame:
     """Return the first and then every c-th of n vectors by key, c being sqrt(n) rounded up.
 

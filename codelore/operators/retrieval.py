@@ -1,27 +1,34 @@
 """Searching an index by text or by vector, and shaping the hits.
 
-Hits have hit_rank (from 1), score and the index's key. Equal questions are searched once.
+Hits have hit_rank (from 1), score and the index's key. Equal questions are searched once. A text
+that the embedder refuses has no hits.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from codelore.functions.text import text_hash
 from codelore.models import Embedder
-from codelore.operators.approximate import CellIndex, Effort, retrieve_approx
+from codelore.models.factories import may_refuse
+from codelore.operators.approximate import retrieve_approx
 from codelore.operators.changes import visible_periods
 from codelore.operators.index import VectorIndex, embed_text, space_of
 from codelore.operators.materialize import gauge, materialize
 from codelore.operators.neighbours import nearest, with_item_columns
-from codelore.operators.skew import lookup
+from codelore.operators.postings import search_postings
+from codelore.operators.pruning import retrieve_pruned
+from codelore.operators.skew import key_filter, lookup
 from codelore.schemas import CHUNK_COLUMNS
 
 HITS = 3
 RETRIEVED_COLUMNS = ("file_name", "file_path", "chunk_no", "chunk_text")
 
-# Takes distinct rows of text_key and question; gives text_key, hit_rank, score and passage.
+# Takes distinct rows of text_key and question; gives text_key, hit_rank, score and passage. If its
+# embedder can refuse texts it also gives `refusal`, which is set on one hitless row for each such.
 Retriever = Callable[[DataFrame], DataFrame]
 
 
@@ -31,11 +38,17 @@ def similarity_search(
     k: int = HITS,
     columns: Sequence[str] = RETRIEVED_COLUMNS,
     metric: str = "cosine",
+    approximate: bool = False,
 ) -> DataFrame:
-    """Return the `k` rows nearest to one text, best first, with the wanted columns."""
+    """Return the `k` rows nearest to one text, best first, with the wanted columns.
+
+    `approximate` is as in `retrieve`. Raises a `ValueError` if the embedder refuses the text.
+    """
     query = index.rows.sparkSession.range(1, numPartitions=1).toDF("text_key")
-    query = embed_text(query.withColumn("text", F.lit(text)), "text", index.embedder)
-    hits = nearest(query, index.rows, "text_key", index.key, k=k, columns=columns, metrics=[metric])
+    query, refused = _embedded(query.withColumn("text", F.lit(text)), "text", index.embedder)
+    for row in () if refused is None else refused.collect():
+        raise ValueError(f"the embedder refused the text: {row.refusal}")
+    hits = _search(query, index, k, columns, metric, approximate)
     return hits.drop("text_key", "metric").orderBy("hit_rank").limit(k)
 
 
@@ -52,19 +65,19 @@ def retrieve(
     k: int | str = HITS,
     columns: Sequence[str] = RETRIEVED_COLUMNS,
     metric: str = "cosine",
+    approximate: bool = False,
 ) -> DataFrame:
-    """Join each row of `questions` with its exact hits; `k` is a number or a column name.
+    """Join each row of `questions` with its hits; `k` is a number or a column name.
 
-    Rows with a null text have no hits.
+    Rows with a null text have no hits. Hits are exact unless `approximate` is set, which needs an
+    index with cells or posting lists, the cosine, and one `k` for all.
     """
     search = [text] if isinstance(k, int) else [k, text]
     asking = questions.dropna(subset=search)
     key = text_key(F.concat_ws(":", *search))
     searches = asking.select(*search).distinct().withColumn("text_key", key)
-    searches = embed_text(searches, text, index.embedder)
-    hits = nearest(
-        searches, index.rows, "text_key", index.key, k=k, columns=columns, metrics=[metric]
-    )
+    searches, _ = _embedded(searches, text, index.embedder)
+    hits = _search(searches, index, k, columns, metric, approximate)
     return lookup(asking.withColumn("text_key", key), hits, ["text_key"]).drop("text_key", "metric")
 
 
@@ -97,28 +110,12 @@ def gather_passages(questions: DataFrame, hits: DataFrame, key: str) -> DataFram
 
 def exact_retriever(index: VectorIndex, k: int = HITS) -> Retriever:
     """Return a retriever that finds the `k` best rows of `index` by cosine."""
+    return partial(_retrieve_passages, index=index, k=k, approximate=False)
 
-    def search(questions: DataFrame) -> DataFrame:
-        embedded = embed_text(questions, "question", index.embedder)
-        hits = nearest(embedded, index.rows, "text_key", index.key, k=k, columns=_cited(index))
-        return _passages_of(hits, index)
-
-    return search
-
-
-def approximate_retriever(
-    index: VectorIndex, cells: CellIndex, k: int = HITS, effort: Effort = Effort()
-) -> Retriever:
-    """Return a retriever that reads only those of the index's `cells` that `effort` picks."""
-
-    def search(questions: DataFrame) -> DataFrame:
-        space = space_of(F.lit(index.embedder.embedder_id), F.lit(index.embedder.width))
-        embedded = embed_text(questions, "question", index.embedder).withColumn("space", space)
-        hits = retrieve_approx(embedded, cells, "text_key", k, effort)
-        hits = with_item_columns(gauge(hits), index.rows, index.key, _cited(index))
-        return _passages_of(hits, index)
 
-    return search
+def approximate_retriever(index: VectorIndex, k: int = HITS) -> Retriever:
+    """Return a retriever that reads only a few of the index's cells or posting lists."""
+    return partial(_retrieve_passages, index=index, k=k, approximate=True)
 
 
 def distinct_questions(rows: DataFrame) -> DataFrame:
@@ -204,13 +201,55 @@ def _cited(index: VectorIndex) -> list[str]:
     return list(dict.fromkeys([index.text, index.uri, *held]))
 
 
-def _passages_of(hits: DataFrame, index: VectorIndex) -> DataFrame:
-    return as_passages(hits, index.key[0], index.text, index.uri, _cited(index)[2:])
+def _embedded(
+    searches: DataFrame, text: str, embedder: Embedder
+) -> tuple[DataFrame, DataFrame | None]:
+    """The searches with their vectors, and apart those that are refused, if any can be."""
+    if not may_refuse(embedder):
+        return embed_text(searches, text, embedder), None
+    outcomes = materialize(embed_text(searches, text, embedder, with_refusal=True))
+    return outcomes.where(F.isnull("refusal")), outcomes.select("text_key", "refusal").dropna()
+
+
+def _search(
+    searches: DataFrame,
+    index: VectorIndex,
+    k: int | str,
+    columns: Sequence[str],
+    metric: str = "cosine",
+    approximate: bool = False,
+) -> DataFrame:
+    """Find the hits of embedded searches in whichever form of the index is the least to read."""
+    if not (metric == "cosine" and isinstance(k, int)):
+        index = replace(index, cells=None, postings=None)
+    if approximate and index.postings:
+        hits = search_postings(searches, index.postings, "text_key", k)
+    elif index.cells:
+        space = space_of(F.lit(index.embedder.embedder_id), F.lit(index.embedder.width))
+        search_cells = retrieve_approx if approximate else retrieve_pruned
+        hits = search_cells(searches.withColumn("space", space), index.cells, "text_key", k)
+    elif approximate:
+        raise ValueError("approximate search needs an index prepared for it, the cosine and one k")
+    else:
+        wanted = {"k": k, "columns": columns, "metrics": [metric]}
+        return nearest(searches, index.rows, "text_key", index.key, **wanted)
+    winners = key_filter(hits.select(*index.key))(index.rows)
+    return with_item_columns(gauge(hits), winners, index.key, columns)
+
+
+def _retrieve_passages(
+    questions: DataFrame, index: VectorIndex, k: int, approximate: bool
+) -> DataFrame:
+    searches, refused = _embedded(questions, "question", index.embedder)
+    hits = _search(searches, index, k, _cited(index), approximate=approximate)
+    passages = as_passages(hits, index.key[0], index.text, index.uri, _cited(index)[2:])
+    return passages if refused is None else passages.unionByName(refused, allowMissingColumns=True)
 
 
 def _passage_lists(hits: DataFrame, key: str) -> DataFrame:
-    item = F.struct("hit_rank", "score", "passage.*")
-    return hits.groupBy(key).agg(F.sort_array(F.collect_list(item)).alias("passages"))
+    item = F.when(F.isnotnull("hit_rank"), F.struct("hit_rank", "score", "passage.*"))
+    refusal = [F.max("refusal").alias("refusal")] if "refusal" in hits.columns else []
+    return hits.groupBy(key).agg(F.sort_array(F.collect_list(item)).alias("passages"), *refusal)
 
 
 def _empty_if_null(rows: DataFrame) -> DataFrame:

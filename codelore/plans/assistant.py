@@ -77,7 +77,8 @@ def _ingest(spark: SparkSession, settings: AssistantSettings) -> None:
 
 def _index(spark: SparkSession, settings: AssistantSettings) -> None:
     chunks = spread(spark.table(settings.chunk_table))
-    create_index(chunks, settings.index_location, settings.embedder)
+    location, embedder = settings.index_location, settings.embedder
+    create_index(chunks, location, embedder, approximate=settings.approximate)
 
 
 def _answer(spark: SparkSession, settings: AssistantSettings) -> None:

@@ -3,20 +3,24 @@
 Besides the synced columns and the vector, a stored row has the commit_version of the change that
 set it and its vector_source: "kept" since the build, "reused" from a row with the same text, or
 "embedded" by a sync. A deleted key leaves a hidden row, so that no late, older change revives it.
-Versions are compared per key, so an index must follow a single feed. The hidden column `load` tells
-which write of the table stored a row, so that the cells can catch up with just the later ones.
+Versions are compared per key, so an index must follow a single feed.
+
+Below the rows lie the `holders`, which tell the keys of a text by its hash, and on demand cells or
+posting lists for searching. A sync changes those first and the rows last, and the rows name the
+versions of all others. So a sync counts whole or not at all, and a search never has to write.
 """
 
 from collections.abc import Callable, Sequence
 from functools import partial
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codelore.functions.text import text_hash
 from codelore.models import Embedder, HostedEmbedder
 from codelore.operators.approximate import CellIndex
+from codelore.operators.cell_upkeep import CellShape
 from codelore.operators.changes import is_delete, latest_changes
 from codelore.operators.index import (
     VECTOR_COLUMNS,
@@ -25,17 +29,20 @@ from codelore.operators.index import (
     embed_text,
     usable_vectors,
 )
-from codelore.operators.materialize import materialize, measure
+from codelore.operators.materialize import materialize, measure, stage
+from codelore.operators.postings import PostingIndex
 from codelore.operators.retrieval import HITS, preview_hits, similarity_search
 from codelore.operators.skew import lookup
+from codelore.plans.cell_store import CellStore
 from codelore.plans.model_calls import embed_resumably
-from codelore.plans.vector_stores import create_cell_index, open_cell_index, update_cell_index
+from codelore.plans.posting_store import PostingStore
 from codelore.sources.stored_table import StoredTable
 
 SYNC_COLUMNS = ("commit_version", "vector_source")
 
-# Cells are trained anew once the index has grown to this many times its size at their training.
-_RETRAINING_GROWTH = 2
+_SEARCH_STORES = {"cells": CellStore, "postings": PostingStore}
+# The first 60 bits of a text's hash find its holders.
+_PREFIX_DIGITS = 15
 
 
 def create_index(
@@ -49,21 +56,22 @@ def create_index(
     columns: Sequence[str] | None = None,
     resumable: bool = False,
     feed_version: int = 0,
+    approximate: bool = False,
 ) -> VectorIndex:
     """Embed `chunks`, make them the index at `location` and return it reopened.
 
     With `resumable`, as always with a hosted embedder, each distinct text is embedded once and
     saved as the build goes. A later build or sync there then pays only for the missing texts.
     `feed_version` is the last commit of a change feed that `chunks` already reflects.
+    `approximate` goes on to `prepare_approximate_search`.
     """
-    table = StoredTable(chunks.sparkSession, location, [key])
+    table = StoredTable(chunks.sparkSession, location, [key], order=[key])
     embed = _embedding_step(table, embedder, resumable)
     rows = build_index(chunks.drop(*SYNC_COLUMNS), embedder, key, text, columns, embed)
     bookkeeping = {
         "commit_version": F.lit(None).cast("long"),
         "vector_source": F.lit("kept"),
         "deleted": F.lit(False),
-        "load": F.lit(table.version + 1),
     }
     table.replace(
         rows.withColumns(bookkeeping),
@@ -74,41 +82,48 @@ def create_index(
         columns=rows.drop(*VECTOR_COLUMNS).columns,
         feed_version=feed_version,
         resumable=resumable,
-        first_load=table.version + 1,
     )
-    return open_index(chunks.sparkSession, location, embedder)
+    _holders(table)
+    finish = prepare_approximate_search if approximate else open_index
+    return finish(chunks.sparkSession, location, embedder)
 
 
 def open_index(spark: SparkSession, location: str, embedder: Embedder) -> VectorIndex:
     """Return the newest finished state of an index, which `embedder` must have made."""
     table = index_table(spark, location, embedder)
     return VectorIndex(
-        table.read().where(~F.col("deleted")).drop("deleted", "load"),
+        table.read().where(~F.col("deleted")).drop("deleted"),
         embedder,
         tuple(table.key),
         table.properties["text"],
         table.properties["uri"],
         name=table.location.rpartition("/")[2],
+        **{name: store.open() for name, store in _search_stores(table).items()},
     )
 
 
-def index_cells(spark: SparkSession, location: str, embedder: Embedder) -> CellIndex:
-    """Return the cells of an index for approximate search, level with its newest state.
+def prepare_approximate_search(
+    spark: SparkSession, location: str, embedder: Embedder
+) -> VectorIndex:
+    """Give an index what suits its embedder: posting lists if that is `sparse`, and else cells."""
+    arrange = index_postings if getattr(embedder, "sparse", False) else index_cells
+    arrange(spark, location, embedder)
+    return open_index(spark, location, embedder)
+
+
+def index_cells(
+    spark: SparkSession, location: str, embedder: Embedder, shape: CellShape = CellShape()
+) -> CellIndex:
+    """Return the cells of an index, and train them if it has none. Every sync then keeps them.
 
-    They are trained on first use. After a sync, only the changed vectors are put into them.
+    They serve approximate search, and let exact search skip much of the index.
     """
-    table = index_table(spark, location, embedder)
-    cells, (key,) = StoredTable(spark, f"{table.location}/cells"), table.key
-    last_load = cells.properties.get("last_load", 0)
-    if last_load == table.version:
-        return open_cell_index(spark, cells.location)
-    is_of_this_build = cells.stored_rows and last_load >= table.properties["first_load"]
-    if is_of_this_build and table.stored_rows < cells.properties["outgrown_at"]:
-        news = table.read().where(F.col("load") > last_load)
-        changed, removed = usable_vectors(news, key), news.where("deleted")
-        return update_cell_index(changed, removed, cells.location, last_load=table.version)
-    progress = {"last_load": table.version, "outgrown_at": _RETRAINING_GROWTH * table.stored_rows}
-    return create_cell_index(usable_vectors(table.read(), key), cells.location, key, **progress)
+    return _arranged(index_table(spark, location, embedder), "cells", shape)
+
+
+def index_postings(spark: SparkSession, location: str, embedder: Embedder) -> PostingIndex:
+    """Return the posting lists of an index, and make them if it has none. Syncs then keep them."""
+    return _arranged(index_table(spark, location, embedder), "postings")
 
 
 def refused_chunks(spark: SparkSession, location: str, embedder: Embedder) -> DataFrame:
@@ -123,11 +138,16 @@ def refused_chunks(spark: SparkSession, location: str, embedder: Embedder) -> Da
 
 
 def search_index(
-    spark: SparkSession, location: str, embedder: Embedder, text: str, k: int = HITS
+    spark: SparkSession,
+    location: str,
+    embedder: Embedder,
+    text: str,
+    k: int = HITS,
+    approximate: bool = False,
 ) -> tuple[str, DataFrame]:
     """Open the stored index; return its name and a preview of the `k` chunks nearest to `text`."""
     index = open_index(spark, location, embedder)
-    return index.name, preview_hits(similarity_search(index, text, k))
+    return index.name, preview_hits(similarity_search(index, text, k, approximate=approximate))
 
 
 def index_table(spark: SparkSession, location: str, embedder: Embedder) -> StoredTable:
@@ -148,6 +168,7 @@ def sync_index(
 
     Only changes newer than a key's stored one count, so any part of a feed may be applied again
     and in any order. Only texts that the index lacks are embedded, and only changed rows written.
+    A small feed reads only the pages near its keys and texts.
     """
     table = index_table(feed.sparkSession, location, embedder)
     (key,), text, columns = table.key, table.properties["text"], table.properties["columns"]
@@ -159,39 +180,87 @@ def sync_index(
             text_hash(F.coalesce(text, F.lit(""))).alias("text_hash"),
         )
     )
-    held = table.rows_for(offered.select(key)).select(key, F.col("commit_version").alias("_held"))
-    is_newer = F.isnull("_held") | (F.col("commit_version") > F.col("_held"))
-    changes = materialize(offered.join(held.dropna(), key, "left").where(is_newer))
+    held = table.rows_for(offered.select(key)).select(key, "commit_version", "text_hash")
+    is_newer = F.isnull("_held_version") | (F.col("commit_version") > F.col("_held_version"))
+    changes = offered.join(held.toDF(key, "_held_version", "_held_hash"), key, "left")
+    changes = measure(changes.where(is_newer))
+    progress = {} if feed_version is None else {"feed_version": feed_version}
+    if not changes.rows:
+        table.annotate(**progress)
+        return open_index(feed.sparkSession, location, embedder)
 
-    upserts = changes.where(~F.col("deleted"))
-    vectors = _vectors_for(upserts, table, embedder)
-    rows = lookup(upserts, vectors, ["text_hash"], keys_like=offered)
+    holders, stores = _holders(table), _search_stores(table)
+    upserts = changes.df.where(~F.col("deleted"))
+    rows = lookup(upserts, _vectors_for(upserts, table, embedder), ["text_hash"], keys_like=offered)
     rows = rows.withColumn("embedder_id", F.lit(embedder.embedder_id))
+    has_other_text = F.col("deleted") | ~F.col("text_hash").eqNullSafe(F.col("_held_hash"))
+    outdated = changes.df.where(has_other_text & F.isnotnull("_held_hash"))
+    if stores:
+        rows = stage(rows)
+        added = usable_vectors(rows.where(has_other_text), key)
+        for store in stores.values():
+            store.sync(added, usable_vectors(table.rows_for(outdated.select(key)), key))
+    holders.upsert(
+        upserts.where(has_other_text).select(_hash_prefix("text_hash"), key),
+        remove=outdated.select(_hash_prefix("_held_hash"), key),
+    )
     rows = rows.select(*columns, *VECTOR_COLUMNS, *SYNC_COLUMNS, "deleted")
-    deletions = changes.where("deleted").select(key, "commit_version", "deleted")
-    progress = {} if feed_version is None else {"feed_version": feed_version}
-    patch = rows.unionByName(deletions, allowMissingColumns=True)
-    table.upsert(patch.withColumn("load", F.lit(table.version + 1)), **progress)
+    deletions = changes.df.where("deleted").select(key, "commit_version", "deleted")
+    versions = {name: part.version for name, part in {**stores, "holders": holders}.items()}
+    table.upsert(rows.unionByName(deletions, allowMissingColumns=True), **versions, **progress)
     return open_index(feed.sparkSession, location, embedder)
 
 
 def _vectors_for(rows: DataFrame, table: StoredTable, embedder: Embedder) -> DataFrame:
     """Return text_hash, embedding and vector_source once for each text of `rows`.
 
-    Stored texts are found by their hashes alone, and one vector for each is then fetched by key.
+    The holders name one key for each stored text, and only the rows of those keys are fetched.
     """
     (key,), text = table.key, table.properties["text"]
-    same_text = table.rows_for(rows.select("text_hash"))
-    holders = materialize(same_text.groupBy("text_hash").agg(F.min(key).alias(key)))
-    known = table.rows_for(holders.select(key)).select("text_hash", "embedding")
+    same_text = _holders(table).rows_for(rows.select(_hash_prefix("text_hash")))
+    keys = materialize(same_text.groupBy("hash_prefix").agg(F.min(key).alias(key)))
+    known = materialize(table.rows_for(keys.select(key)).select("text_hash", "embedding"))
     texts = rows.select("text_hash", text).dropDuplicates(["text_hash"])
     embed = _embedding_step(table, embedder, table.properties["resumable"])
-    embedded = embed(texts.join(holders, "text_hash", "left_anti"), text, embedder).drop(text)
+    embedded = embed(texts.join(known, "text_hash", "left_anti"), text, embedder).drop(text)
     return known.withColumn("vector_source", F.lit("reused")).unionByName(
         embedded.withColumn("vector_source", F.lit("embedded"))
     )
 
 
+def _holders(table: StoredTable) -> StoredTable:
+    """The hash_prefix and key of every row, in ranges of the prefix. The first call makes them."""
+    place, version = f"{table.location}/holders", table.properties.get("holders", 0)
+    key = ["hash_prefix", *table.key]
+    holders = StoredTable(table.spark, place, key, key, version, ranged=True)
+    if not holders.exists:
+        rows = table.read().where(~F.col("deleted")).select(_hash_prefix("text_hash"), *table.key)
+        holders.replace(rows)
+        table.annotate(holders=holders.version)
+    return holders
+
+
+def _hash_prefix(hexadecimal: str) -> Column:
+    leading = F.substring(hexadecimal, 1, _PREFIX_DIGITS)
+    return F.conv(leading, 16, 10).cast("long").alias("hash_prefix")
+
+
+def _search_stores(table: StoredTable) -> dict[str, CellStore | PostingStore]:
+    return {
+        name: store(table.spark, f"{table.location}/{name}", table.properties[name])
+        for name, store in _SEARCH_STORES.items()
+        if name in table.properties
+    }
+
+
+def _arranged(table: StoredTable, name: str, *settings) -> CellIndex | PostingIndex:
+    if name not in table.properties:
+        (key,), store = table.key, _SEARCH_STORES[name](table.spark, f"{table.location}/{name}")
+        store.build(usable_vectors(table.read(), key), key, *settings)
+        table.annotate(**{name: store.version})
+    return _search_stores(table)[name].open()
+
+
 def _embedding_step(
     table: StoredTable, embedder: Embedder, resumable: bool
 ) -> Callable[[DataFrame, str, Embedder], DataFrame]:

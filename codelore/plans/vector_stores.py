@@ -1,50 +1,13 @@
-"""Stored forms of a set of vectors: divided into cells, or packed into a quarter of the space."""
+"""Stored forms of vectors: settled cells, topics, or packed to a quarter of the space."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from codelore.operators.approximate import CellIndex, pack_vectors, train_centres
-from codelore.operators.cells import Centres, find_topics, settle_cells
-from codelore.operators.materialize import Measured
+from codelore.operators.approximate import pack_vectors
+from codelore.operators.cells import find_topics, settle_cells
 from codelore.sources.stored_table import StoredTable
 
 
-def create_cell_index(
-    vectors: DataFrame, location: str, key: str = "row_no", **properties
-) -> CellIndex:
-    """Store the result of `usable_vectors` as an index for approximate search, and reopen it.
-
-    The vectors of a cell lie side by side, so that a search can skip the pages of all other cells.
-    `properties` are stored with the index.
-    """
-    centres = train_centres(vectors, key)
-    catalog = StoredTable(vectors.sparkSession, location, ["cell"])
-    build = f"vectors-{catalog.version + 1}"
-    table = StoredTable(vectors.sparkSession, f"{catalog.location}/{build}", [key], order=["cell"])
-    table.replace(centres.assign(vectors).hint("rebalance", "cell"))
-    centre_bytes = centres.table.size // max(centres.table.rows, 1) + 1
-    return _publish(catalog, centres, table, vectors=build, centre_bytes=centre_bytes, **properties)
-
-
-def update_cell_index(
-    changed: DataFrame, removed: DataFrame, location: str, **properties
-) -> CellIndex:
-    """Put `changed` vectors into the stored cells and take the `removed` keys out; reopen it.
-
-    The centres stay where they are, so the vectors must be of spaces that the index has.
-    """
-    catalog = StoredTable(changed.sparkSession, location)
-    centres, table = _open_parts(catalog)
-    table.upsert(centres.assign(changed), removed)
-    return _publish(catalog, centres, table, **catalog.properties | properties)
-
-
-def open_cell_index(spark: SparkSession, location: str) -> CellIndex:
-    """Return the newest finished index that `create_cell_index` stored at `location`."""
-    centres, table = _open_parts(StoredTable(spark, location))
-    return CellIndex(table.read(), centres, table.key[0])
-
-
 def store_settled_cells(vectors: DataFrame, location: str, key: str = "row_no") -> DataFrame:
     """Store the outcome of `settle_cells` and return the stored vectors.
 
@@ -73,18 +36,3 @@ def create_compact_index(vectors: DataFrame, location: str, key: str = "row_no")
 def open_compact_index(spark: SparkSession, location: str) -> DataFrame:
     """Return stored packed vectors, which `retrieve_by_vector` searches as they are."""
     return StoredTable(spark, location).read()
-
-
-def _open_parts(catalog: StoredTable) -> tuple[Centres, StoredTable]:
-    """The centres of a cell index and the table of its vectors."""
-    size = catalog.stored_rows * catalog.properties["centre_bytes"]
-    centres = Centres(Measured(catalog.read(), catalog.stored_rows, size, {}), spherical=True)
-    build = catalog.properties["vectors"]
-    return centres, StoredTable(catalog.spark, f"{catalog.location}/{build}")
-
-
-def _publish(catalog: StoredTable, centres: Centres, table: StoredTable, **properties) -> CellIndex:
-    """Store the centres of the cells in use. They name their vectors, and so finish a write."""
-    used = table.read().select("cell").distinct()
-    catalog.replace(centres.table.df.join(used, "cell", "left_semi"), **properties)
-    return open_cell_index(catalog.spark, catalog.location)

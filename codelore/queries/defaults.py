@@ -38,10 +38,10 @@ def deployed_index(spark: SparkSession, data_dir: str) -> VectorIndex:
     return unstored_index(deployed_chunks(spark, data_dir), EMBEDDER)
 
 
-def store_deployed_index(spark: SparkSession, data_dir: str) -> str:
+def store_deployed_index(spark: SparkSession, data_dir: str, approximate: bool = False) -> str:
     """Build and store the index of the deployed chunks, and return its location."""
     location = fresh_folder(spark, "chunk-index")
-    create_index(deployed_chunks(spark, data_dir), location, EMBEDDER)
+    create_index(deployed_chunks(spark, data_dir), location, EMBEDDER, approximate=approximate)
     return location
 
 

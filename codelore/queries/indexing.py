@@ -1,11 +1,18 @@
 """Queries that build, sync and check the vector index."""
 
+from datetime import datetime, timezone
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from codelore.functions.vectors import is_zero
 from codelore.models.configured import configured_embedder
+from codelore.operators.cell_upkeep import CellShape
 from codelore.operators.index import audit_vectors, describe_vectors, vectors_of
 from codelore.operators.skew import spread
 from codelore.plans import indexing, refresh
+from codelore.plans.cell_store import CellStore
 from codelore.plans.vector_stores import store_settled_cells
 from codelore.queries.defaults import (
     CUTOFF,
@@ -19,6 +26,10 @@ from codelore.queries.defaults import (
 from codelore.session import fresh_folder
 from codelore.sources.tables import fresh_table, read_table, read_tables
 
+# The times at which a growing index is synced with the vectors embedded so far.
+_SYNC_TIMES = [datetime(2025, 3, 2, hour, tzinfo=timezone.utc) for hour in (6, 12, 18)]
+_FEW_LARGE_CELLS = CellShape(first_cells=1, most_cells=2, most_vectors=2)
+
 
 def build_vector_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Embed every deployed chunk, store the index and return its rows."""
@@ -74,3 +85,21 @@ def train_index_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = vectors_of(stored, "row_no", DEPLOYED_EMBEDDER, DEPLOYED_WIDTH)
     cells = store_settled_cells(vectors, fresh_folder(spark, "cells"))
     return cells.select("row_no", "cell", "distance")
+
+
+def grow_index_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each vector's cell while four syncs fill an index and a fifth removes faulty keys."""
+    stored = read_table(spark, data_dir, "chunk_vectors").where(~is_zero("embedding"))
+    turn = sum((F.col("embedded_at") >= time).cast("int") for time in _SYNC_TIMES)
+    arrivals = [
+        vectors_of(stored.where(turn == number), "row_no", DEPLOYED_EMBEDDER, DEPLOYED_WIDTH)
+        for number in range(len(_SYNC_TIMES) + 1)
+    ]
+    store, nothing = CellStore(spark, fresh_folder(spark, "cell-index")), arrivals[0].limit(0)
+    store.build(nothing, shape=_FEW_LARGE_CELLS)
+    states = [*map(store.sync, arrivals), store.sync(nothing, audit_index(spark, data_dir))]
+    stages = (
+        state.vectors.select(F.lit(stage).cast("long").alias("stage"), "row_no", "cell")
+        for stage, state in enumerate(states, 1)
+    )
+    return reduce(DataFrame.union, stages)

@@ -5,13 +5,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from codelore.operators import approximate, chain, retrieval
+from codelore.operators import approximate, chain, pruning, retrieval
 from codelore.operators.cells import Centres, evenly_spaced_vectors
 from codelore.operators.chunking import chunk_documents
 from codelore.operators.index import unstored_index, usable_vectors, vectors_of
 from codelore.operators.materialize import materialize, measure
 from codelore.operators.skew import spread
 from codelore.plans import indexing, vector_stores
+from codelore.plans.cell_store import CellStore
 from codelore.queries.defaults import (
     DEPLOYED_EMBEDDER,
     DEPLOYED_WIDTH,
@@ -41,6 +42,22 @@ def search_by_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return retrieval.search_by_text(calls, deployed_index(spark, data_dir))
 
 
+def sync_and_search_index(spark: SparkSession, data_dir: str, first_sync: int = 24) -> DataFrame:
+    """Sync the stored index twice, then run every text search on a small part of it.
+
+    The first sync takes the commits up to the version `first_sync`, and the second all later ones.
+    """
+    calls, feed = read_tables(spark, data_dir, "search_calls", "chunk_feed")
+    location = store_deployed_index(spark, data_dir, approximate=True)
+    is_early = F.col("commit_version") <= first_sync
+    for part in (is_early, ~is_early):
+        indexing.sync_index(feed.where(part), location, EMBEDDER)
+    index = indexing.open_index(spark, location, EMBEDDER)
+    texts, shown = calls.select("call_id", "query_text"), ["file_name", "chunk_no", "chunk_text"]
+    hits = retrieval.retrieve(texts, index, "query_text", columns=shown, approximate=True)
+    return hits.select("call_id", "hit_rank", "row_no", *shown, "score")
+
+
 def search_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every logged text search against the chunks as they were at that moment."""
     calls, feed = read_tables(spark, data_dir, "search_calls", "chunk_feed")
@@ -77,10 +94,17 @@ def retrieve_by_other_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def retrieve_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a cell index and find three near vectors for every search by reading a few cells."""
     calls, vectors = _vectors(spark, data_dir)
-    index = vector_stores.create_cell_index(vectors, fresh_folder(spark, "cell-index"))
+    index = CellStore(spark, fresh_folder(spark, "cell-index")).build(vectors)
     return approximate.retrieve_approx(calls, index, "call_id").drop("metric")
 
 
+def retrieve_pruned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a cell index and find every search's exact hits, skipping cells out of its reach."""
+    calls, vectors = _vectors(spark, data_dir)
+    index = CellStore(spark, fresh_folder(spark, "cell-index")).build(vectors)
+    return pruning.retrieve_pruned(calls, index, "call_id").drop("metric")
+
+
 def search_compact_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the vectors at one byte per element and run every vector search on that form."""
     calls, vectors = _vectors(spark, data_dir)

@@ -1,7 +1,7 @@
 """What the approximate and learned results must satisfy, checked by brute force on any folder."""
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from codelore.models import ExtractiveModel, HashEmbedder, Prompt
 from codelore.queries import common_sql, evaluation_sql, feedback_sql
-from codelore.queries.indexing_sql import is_usable
+from codelore.queries.indexing_sql import VECTOR_PROBLEMS_SQL, is_usable
 from tests.comparing import run_sql
 
 _DEPLOYED = "embedder_id = 'dense-v2' AND len(vector) = 64"
@@ -38,7 +38,7 @@ def check_approximate_answers(answers: DataFrame, folder: str) -> float:
     requests = _rows(checked, folder)
     given = {row.request_id: row for row in answers.collect()}
     assert len(given) == answers.count() == len(requests)
-    reached, possible, hits_of = 0.0, 0.0, {}
+    reached, possible, as_good, hits_of = 0.0, 0.0, [], {}
     for request_id, question, error in requests:
         row = given[request_id]
         assert row.error == error
@@ -52,8 +52,78 @@ def check_approximate_answers(answers: DataFrame, folder: str) -> float:
         prompt = Prompt([{"content": question}], [texts[n] for n in row.row_nos])
         assert row.answer == ExtractiveModel().reply(prompt, 0.01, 500)
         reached, possible = reached + sum(row.scores), possible + np.sort(scores)[-3:].sum()
-    assert reached >= 0.9 * possible
-    return reached / possible
+        as_good += [score >= np.sort(scores)[-3:][0] - 1e-6 for score in row.scores]
+    assert reached >= 0.9 * possible and np.mean(as_good) >= 0.9
+    return np.mean(as_good)
+
+
+def check_hits_after_syncs(hits: DataFrame, folder: str) -> tuple[float, ...]:
+    """Returns the recall, and the share of the best scores over all calls and over changed keys."""
+    final = f"SELECT row_no, file_name, chunk_no, chunk_text FROM ({common_sql.table_after()})"
+    chunks = _rows(f"{final} ORDER BY row_no", folder)
+    first = dict(_rows("SELECT row_no, chunk_text FROM code_chunks", folder))
+    place = {chunk: n for n, chunk in enumerate(chunks)}
+    vectors, by_call = _unit(HashEmbedder().embed([text for *_, text in chunks])), defaultdict(list)
+    for hit in hits.orderBy("hit_rank").collect():
+        by_call[hit.call_id].append(hit)
+    outcomes, hits_of = [], {}
+    calls = "SELECT call_id, query_text FROM search_calls WHERE query_text IS NOT NULL"
+    for call_id, text in _rows(calls, folder):
+        own = by_call.pop(call_id)
+        true = (vectors @ _unit(HashEmbedder().embed([text]))[0]).round(6)
+        keys, scores = [hit.row_no for hit in own], [hit.score for hit in own]
+        _assert_ranked(keys, scores, len(chunks))
+        assert [hit.hit_rank for hit in own] == list(range(1, len(own) + 1))
+        assert scores == pytest.approx([true[place[hit[2:6]]] for hit in own], abs=2e-6)
+        assert hits_of.setdefault(text, keys) == keys
+        best, (key, *_, best_text) = np.sort(true)[-3:], chunks[true.argmax()]
+        recall = np.mean(np.array(scores) >= best[0] - 2e-6)
+        outcomes.append((sum(scores), best.sum(), recall, first.get(key) != best_text))
+    reached, possible, recalls, changed = np.array(outcomes).T
+    shares = reached.sum() / possible.sum(), reached @ changed / (possible @ changed)
+    assert not by_call and recalls.mean() >= 0.9 and min(shares) >= 0.95
+    return recalls.mean(), *shares
+
+
+def check_growing_cells(stages: DataFrame, folder: str) -> list[tuple]:
+    """Returns for each stage the recall, the number of cells and the share of rows that moved."""
+
+    def directed(*source: str) -> dict:
+        return {key: v for key, _, v in _vectors(*source, folder, _DEPLOYED) if any(v)}
+
+    vectors = directed("row_no", "embedding", "chunk_vectors")
+    queries = np.array(list(directed("call_id", "query_vector", "search_calls").values()))
+    timed = "SELECT row_no FROM chunk_vectors WHERE embedded_at >= '2025-03-02 {}:00:00+00'"
+    absent = [_rows(timed.format(hour), folder) for hour in ("06", "12", "18")]
+    absent += [[], _rows(f"SELECT row_no FROM ({VECTOR_PROBLEMS_SQL})", folder)]
+    rows, earlier, figures = stages.collect(), {}, []
+    for stage, missing in enumerate(absent, 1):
+        held = sorted(row[1:] for row in rows if row.stage == stage)
+        assert [key for key, _ in held] == sorted(vectors.keys() - {key for key, in missing})
+        moved = [earlier[key] != cell for key, cell in held if key in earlier] or [False]
+        earlier = dict(held)
+        if held:
+            points, cells = np.array([*map(vectors.get, earlier)]), np.array([*earlier.values()])
+            recall = check_bounded_cells(points, cells, queries)
+            figures.append((recall, len(set(cells)), np.mean(moved)))
+        assert np.mean(moved) <= 0.5
+    return figures
+
+
+def check_bounded_cells(points: np.ndarray, cells: np.ndarray, queries: np.ndarray) -> float:
+    """Neither the cells nor their sizes exceed twice the root; the nearest hold most exact hits."""
+    root = math.ceil(math.sqrt(len(points)))
+    distinct = {(*point, cell) for point, cell in zip(points.tolist(), cells)}
+    sizes = Counter(cell for *_, cell in distinct)
+    assert len(distinct) == len(np.unique(points, axis=0))
+    assert max(len(sizes), *sizes.values()) <= 2 * root
+    names, own = np.unique(cells, return_inverse=True)
+    centres = _unit(np.array([_unit(points[cells == name]).mean(axis=0) for name in names]))
+    read = np.argsort(-queries @ centres.T)[:, : max(8, math.ceil(root / 10))]
+    exact = np.argsort(-(_unit(queries) @ _unit(points).T).round(6), kind="stable")[:, :3]
+    recall = (own[exact][:, :, None] == read[:, None, :]).any(axis=2).mean()
+    assert recall >= 0.9
+    return recall
 
 
 def check_cells(cells: DataFrame, folder: str) -> float:

@@ -2,8 +2,10 @@
 
 import base64
 import json
+import zlib
 from datetime import datetime, timedelta, timezone
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -93,3 +95,23 @@ class CountingModel:
     def reply(self, prompt, temperature, max_tokens):
         self.calls.add(1)
         return ExtractiveModel().reply(prompt, temperature, max_tokens)
+
+
+class RefusingEmbedder(CountingEmbedder):
+    """Refuses the text "refused", as a hosted model does with one that is too long."""
+
+    def embed_or_refuse(self, texts):
+        vectors = self.embed(["" if text == "refused" else text for text in texts])
+        return vectors, ["too long" if text == "refused" else None for text in texts]
+
+
+class TopicEmbedder:
+    """Dense vectors that cluster by a text's first word."""
+
+    embedder_id, width = "topics", 32
+
+    def embed(self, texts):
+        def drawn(seed: str) -> np.ndarray:
+            return np.random.default_rng(zlib.crc32(seed.encode())).normal(size=self.width)
+
+        return np.array([drawn(text.partition(" ")[0]) + 0.3 * drawn(text) for text in texts])

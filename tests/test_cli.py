@@ -29,6 +29,8 @@ def test_files_are_indexed(spark, tmp_path, table, location, capsys):
     (tmp_path / "a.txt").write_text("some words")
     places = {"folder": tmp_path, "table": table, "index": location}
     assert "hash-256" in run(capsys, "index-files", pattern="*.txt", **places)
+    assert "postings" in run(capsys, "prepare", index=location)
+    assert "some words" in run(capsys, "search", "words", "--approximate", index=location)
 
 
 def test_ready_made_queries_are_listed_and_run(spark, location, capsys):

@@ -13,6 +13,7 @@ from codelore.operators.index import usable_vectors, vectors_of
 from codelore.operators.matrices import unit_rows
 from codelore.operators.retrieval import retrieve_by_vector
 from codelore.plans import learning, vector_stores
+from codelore.plans.cell_store import CellStore
 from codelore.queries import answering, evaluation, feedback, indexing, monitoring, search, traces
 from codelore.queries.defaults import CUTOFF
 from codelore.queries.search_sql import RECALL_CURVE_SQL
@@ -25,6 +26,8 @@ from tests.measuring import work_done
 
 CHECKS = [
     (search.retrieve_approx, bounds.check_approximate_hits),
+    (search.sync_and_search_index, bounds.check_hits_after_syncs),
+    (indexing.grow_index_cells, bounds.check_growing_cells),
     (search.search_compact_index, bounds.check_compact_hits),
     (search.question_topics, bounds.check_topics),
     (indexing.train_index_cells, bounds.check_cells),
@@ -55,8 +58,8 @@ def searchable(spark, tmp_path_factory):
     """The usual calls and vectors, and the reopened cell index of the latter."""
     calls, stored = read_tables(spark, data_dir("sf0.1"), "search_calls", "chunk_vectors")
     items, location = usable_vectors(stored, "row_no"), str(tmp_path_factory.mktemp("cells"))
-    vector_stores.create_cell_index(items, location)
-    index = vector_stores.open_cell_index(spark, location)
+    CellStore(spark, location).build(items)
+    index = CellStore(spark, location).open()
     return usable_vectors(calls, "call_id", "query_vector"), items, index
 
 
@@ -92,7 +95,7 @@ def test_all_of_many_spaces_get_cells_and_one_call_reads_few_rows(spark, locatio
         numbers.cast("array<float>").alias("embedding"),
         (F.col("id") % 18).alias("space"),
     )
-    index = vector_stores.create_cell_index(vectors, location)
+    index = CellStore(spark, location).build(vectors)
     by_space = index.vectors.groupBy("space").agg(F.count_distinct("cell")).collect()
     assert len(by_space) == 18 and all(count > 100 for _, count in by_space)
     call = frame(spark, "call_id long, embedding array<float>, space long", [vectors.first()])

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from codelore.models import HashEmbedder
-from codelore.operators.changes import apply_changes, chunk_changes
+from codelore.operators.changes import apply_changes, changed_ranges, chunk_changes
 from codelore.operators.index import build_index, embed_text
 from codelore.operators.retrieval import similarity_search
 from codelore.plans.indexing import SYNC_COLUMNS, create_index, index_cells, open_index, sync_index
@@ -132,14 +132,28 @@ def test_a_sync_puts_only_the_changed_vectors_into_cells(spark, chunks, location
     assert cell_of[0] == cell_of[1] != cell_of[2] and cells.centres.table.rows == 2
 
 
-def test_a_small_sync_reads_the_hashes_and_few_whole_rows(spark, location):
+def test_a_small_sync_reads_little_of_the_index(spark, location):
     notes, embedder = spark.range(40_000).selectExpr("id", "string(id) as note"), HashEmbedder(4)
     create_index(notes, location, embedder, key="id", text="note")
     schema = "id long, note string, change_type string, commit_version long"
     with work_done(spark) as work:
         index = sync_index(frame(spark, schema, [(5, "31000", "update", 1)]), location, embedder)
     assert tuples(index.rows.where("id = 5"), "vector_source") == [("reused",)]
-    assert work["inputRecords"] < 1.1 * 40_000
+    assert work["inputRecords"] < 0.05 * 40_000
+
+
+def test_a_text_is_reused_for_as_long_as_any_key_holds_it(spark, chunks, location):
+    create_index(chunks, location, EMBEDDER)
+    commits = [
+        [change(1, "insert", 7, "alpha"), change(1, "delete", 0), change(1, "update", 1, "new")],
+        [change(2, "insert", key, text) for key, text in enumerate(["alpha", "beta", "new"], 8)],
+    ]
+    for commit in commits:
+        index = sync_index(frame(spark, "chunk_feed", commit), location, EMBEDDER)
+    sources = tuples(index.rows.where("commit_version = 2"), "chunk_text", "vector_source")
+    assert sources == [("alpha", "reused"), ("beta", "embedded"), ("new", "reused")]
+    holders = StoredTable(spark, f"{location}/holders").read()
+    assert tuples(holders, "row_no") == tuples(index.rows, "row_no")
 
 
 def test_an_index_follows_any_named_chunk_table(spark, chunks, table, tmp_path):
@@ -200,6 +214,31 @@ def test_changes_turn_one_state_into_the_other(spark, chunks):
     assert_same_rows(apply_changes(chunks, changes).drop("commit_version"), new)
 
 
+def test_only_the_text_of_changed_ranges_is_shuffled(spark, as_if_large):
+    def state(text: str):
+        return spark.range(50_000).selectExpr("id as row_no", f"sha2(string({text}), 512) as text")
+
+    old, new = state("id"), state("if(id % 30000 = 7, -1, id)")
+    with work_done(spark) as work:
+        changes = tuples(chunk_changes(old, new, 1), "row_no")
+    assert changes == [(7,), (30_007,)] and work["shuffleWriteBytes"] < 0.03 * 2 * 50_000 * 128
+
+
+def test_too_many_changed_ranges_are_taken_together(spark, monkeypatch):
+    monkeypatch.setattr("codelore.operators.changes._MOST_RANGES", 3)
+    old, new = (spark.range(first, 9000, 500).toDF("row_no") for first in (-3000, 0))
+    assert tuples(chunk_changes(old, new, 1)) == [(n, "delete", 1) for n in range(-3000, 0, 500)]
+
+
+def test_digests_notice_nulls_that_move_and_texts_that_swap(spark):
+    schema = "name string, one string, other string, tags array<string>"
+    old = [("a", "x", None, []), ("b", "", "", ["x", None]), ("c", "x", "", []), ("d", "y", "", [])]
+    new = [("a", None, "x", []), ("b", "", "", [None, "x"]), ("c", "y", "", []), ("d", "x", "", [])]
+    states = [frame(spark, schema, [*rows, ("same", None, None, None)]) for rows in (old, new)]
+    assert changed_ranges(*states, "name").count() == 4
+    assert tuples(chunk_changes(*states, 1, "name"), "name") == list(zip("abcd"))
+
+
 def test_a_version_is_recorded_only_once(spark, chunks, location):
     for version in (2, 1, 2, 1):
         record_commit(open_feed(spark, location), chunks.limit(0), chunks, version)
