@@ -60,12 +60,14 @@ def number_documents(
     """Add file_no, which counts from 0 without gaps by the unique, non-null `order` columns.
 
     Each named length adds a column with its sum over the earlier documents. Only keys are sorted,
-    so `documents` is read twice and should be stored.
+    so `documents` is read twice and should be stored. If they have a `shelf` from
+    `buckets.stage_on_shelves`, their numbers come to them and they are not shuffled at all.
     """
     lengths = {"file_no": F.lit(1), **lengths}
-    keys = documents.select(*order, *(length.alias(name) for name, length in lengths.items()))
+    place = [*order, "shelf"] if "shelf" in documents.columns else order
+    keys = documents.select(*place, *(length.alias(name) for name, length in lengths.items()))
     numbers = table_offsets(keys, {name: F.col(name) for name in lengths}, order)
-    return lookup(documents.drop(*lengths), numbers, order)
+    return lookup(documents.drop(*lengths), numbers, place)
 
 
 def number_chunks(chunks: DataFrame, order: Sequence[str] = ("file_no", "chunk_no")) -> DataFrame:

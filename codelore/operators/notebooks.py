@@ -97,12 +97,16 @@ def fetch_notebooks(
     """Return file_name, file_path, file_text and error of each wanted source's newest export.
 
     A source without any export has the error "no_export". The winning exports are picked without
-    their payloads, so older and unwanted ones are neither shuffled nor decoded.
+    their payloads. Those are shuffled once, which both drops their copies and meets their sources,
+    and only the winners' are decoded.
     """
     exports = exports.select(F.col("notebook_path").alias("file_path"), *EXPORT_ORDER, "content")
     newest = latest(exports.drop("content"), ["file_path"], EXPORT_ORDER)
     sources = measure(wanted_sources(entries, excluded).join(newest, "file_path", "left"))
-    fetched = lookup(exports, sources, newest.columns).dropDuplicates(["file_path", "file_name"])
+    payloads = exports.select("export_id", "content")
+    if sources.small:
+        payloads = lookup(payloads, sources, ["export_id"], "left_semi")
+    fetched = payloads.dropDuplicates(["export_id"]).join(sources.df, "export_id")
     never_exported = sources.df.where(F.isnull("export_id"))
     decoded = decode_payloads(fetched.unionByName(never_exported, allowMissingColumns=True))
     error = F.when(F.isnull("export_id"), "no_export").otherwise(F.col("error"))

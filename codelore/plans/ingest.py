@@ -8,7 +8,7 @@ is touched.
 from collections.abc import Collection, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codelore.operators.chunking import (
@@ -18,8 +18,8 @@ from codelore.operators.chunking import (
     chunk_words,
     place_documents,
 )
-from codelore.operators.materialize import stage
 from codelore.operators.notebooks import EXCLUDED_NAMES, exclude_sources, fetch_notebooks
+from codelore.sources.buckets import stage_on_shelves, using_shelves
 from codelore.sources.files import list_sources, read_documents, read_text_folder
 from codelore.sources.tables import read_checked, replace_table, write_chunk_table
 
@@ -44,6 +44,16 @@ def read_notebooks(
     return fetch_notebooks(entries, exports, excluded)
 
 
+def texts_as_documents(texts: DataFrame, name: Column, text: str) -> DataFrame:
+    """Return a table's texts as if each had been read from NAME/tables/NAME in a folder tree."""
+    return texts.select(
+        name.alias("file_name"),
+        F.concat(F.lit("/"), name, F.lit("/tables/"), name).alias("file_path"),
+        F.col(text).alias("file_text"),
+        F.lit(None).cast("string").alias("error"),
+    )
+
+
 def numbered_chunks(documents: DataFrame, max_words: int = MAX_WORDS) -> DataFrame:
     """Return the chunk table that an ingest of `documents` gives, without replacing any table."""
     return chunk_rows(_placed(_cut(documents, max_words)))
@@ -113,14 +123,16 @@ def _store(
     for source in quarantine.take(1) if strict else ():
         raise ValueError(f"cannot read {source.file_path}: {source.reason}")
     placed = _placed(cut)
-    write_chunk_table(chunk_rows(placed), table)
+    with using_shelves(documents.sparkSession):
+        write_chunk_table(chunk_rows(placed), table)
     return placed
 
 
 def _cut(documents: DataFrame, max_words: int, keep: Sequence[str] = ()) -> DataFrame:
     """Read, decode and cut each text once; numbering then reads only the narrow columns."""
     cut = chunk_words(documents, "file_text", max_words)
-    return stage(cut.select("file_name", "file_path", "error", "chunks", "chunk_count", *keep))
+    cut = cut.select("file_name", "file_path", "error", "chunks", "chunk_count", *keep)
+    return stage_on_shelves(cut, "file_path")
 
 
 def _placed(cut: DataFrame) -> DataFrame:

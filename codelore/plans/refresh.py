@@ -10,7 +10,7 @@ from codelore.operators.changes import apply_changes, chunk_changes
 from codelore.operators.index import VectorIndex
 from codelore.operators.skew import spread
 from codelore.plans.indexing import create_index, index_table, open_index, sync_index
-from codelore.plans.ingest import ingest_codebase
+from codelore.plans.ingest import ingest_codebase, ingest_folder_tree
 from codelore.schemas import CHUNK_COLUMNS
 from codelore.sources.stored_table import StoredTable
 from codelore.sources.tables import conform_chunks, open_table, replace_table
@@ -46,12 +46,26 @@ def refresh_codebase_index(
     **ingest_options,
 ) -> VectorIndex:
     """Ingest the code base into `table`, and bring the index level with it."""
-    if StoredTable(spark, index_location).exists:
-        index_table(spark, index_location, embedder)
+    _check_embedder(spark, index_location, embedder)
     ingest_codebase(spark, entries_path, exports_path, table, **ingest_options)
     return sync_from_table(spark, table, feed_location, index_location, embedder)
 
 
+def refresh_folder_index(
+    spark: SparkSession,
+    root: str,
+    table: str,
+    feed_location: str,
+    index_location: str,
+    embedder: Embedder,
+    **ingest_options,
+) -> VectorIndex:
+    """Ingest a folder tree into `table`, and bring the index level with it."""
+    _check_embedder(spark, index_location, embedder)
+    ingest_folder_tree(spark, root, table, **ingest_options)
+    return sync_from_table(spark, table, feed_location, index_location, embedder)
+
+
 def sync_from_table(
     spark: SparkSession, table: str, feed_location: str, index_location: str, embedder: Embedder
 ) -> VectorIndex:
@@ -78,6 +92,12 @@ def restore_chunk_table(
     return replace_table(apply_changes(chunks, feed, restore_point), table)
 
 
+def _check_embedder(spark: SparkSession, location: str, embedder: Embedder) -> None:
+    """Refuse the wrong embedder before the chunk table is touched."""
+    if StoredTable(spark, location).exists:
+        index_table(spark, location, embedder)
+
+
 def _catch_up(feed: StoredTable, location: str, embedder: Embedder) -> VectorIndex:
     applied = index_table(feed.spark, location, embedder).properties["feed_version"]
     if applied >= last_version(feed):

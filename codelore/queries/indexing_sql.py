@@ -10,6 +10,18 @@ def is_usable(vector: str) -> str:
     return f"coalesce(len({vector}) > 0 AND {finite} = len({vector}), false)"
 
 
+def refreshed_index(earlier: str, current: str) -> str:
+    """The index of the `current` chunks, after it had been that of the `earlier` ones."""
+    return index_rows(f"""
+    WITH earlier AS ({earlier})
+    SELECT {CHUNK_COLUMNS},
+           CASE WHEN unchanged THEN 'kept'
+                WHEN chunk_text IN (SELECT chunk_text FROM earlier) THEN 'reused'
+                ELSE 'embedded' END AS vector_source
+    FROM ({current})
+    LEFT JOIN (SELECT *, true AS unchanged FROM earlier) USING ({CHUNK_COLUMNS})""")
+
+
 _IS_ZERO = "len(list_filter(embedding, lambda x: x <> 0)) = 0"
 
 BUILT_INDEX_SQL = index_rows("FROM code_chunks")
@@ -21,14 +33,7 @@ SYNCED_INDEX_SQL = index_rows(f"""
                 ELSE 'embedded' END AS vector_source
     FROM ({table_after()})""")
 
-REFRESHED_INDEX_SQL = index_rows(f"""
-    WITH earlier AS ({EARLIER_CHUNKS_SQL})
-    SELECT {CHUNK_COLUMNS},
-           CASE WHEN unchanged THEN 'kept'
-                WHEN chunk_text IN (SELECT chunk_text FROM earlier) THEN 'reused'
-                ELSE 'embedded' END AS vector_source
-    FROM ({INGESTED_CHUNKS_SQL})
-    LEFT JOIN (SELECT *, true AS unchanged FROM earlier) USING ({CHUNK_COLUMNS})""")
+REFRESHED_INDEX_SQL = refreshed_index(EARLIER_CHUNKS_SQL, INGESTED_CHUNKS_SQL)
 
 VECTOR_HEALTH_SQL = f"""
 SELECT embedder_id, coalesce(len(embedding), 0) AS width, count(*) AS vectors,

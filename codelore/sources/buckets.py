@@ -9,8 +9,12 @@ from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from codelore.session import changed_setting, hadoop_path
+from codelore.session import changed_setting, fresh_folder, hadoop_path, shuffle_tasks
+
+# Several shelves for each task even out the buckets, into which they fall by hash.
+_SHELVES_PER_TASK = 4
 
 
 def write_buckets(rows: DataFrame, folder: str, key: str, buckets: int) -> None:
@@ -37,6 +41,24 @@ def read_buckets(
         return spark.table(table)
 
 
+def stage_on_shelves(rows: DataFrame, key: str) -> DataFrame:
+    """Store rows in the shared folder without a shuffle, and return them with their `shelf`.
+
+    They are bucketed by that number, which follows the task that wrote them. A table derived from
+    them that keeps it can be joined back without moving them, `using_shelves`.
+    """
+    spark, own = rows.sparkSession, F.pmod(F.hash(key), _SHELVES_PER_TASK)
+    shelved = rows.withColumn("shelf", F.spark_partition_id() * _SHELVES_PER_TASK + own)
+    folder, buckets = fresh_folder(spark, "shelves"), shuffle_tasks(spark)
+    write_buckets(shelved, folder, "shelf", buckets)
+    return read_buckets(spark, folder, shelved.schema.toNullable().toDDL(), "shelf", buckets)
+
+
+def using_shelves(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let the joins of a `with` block use buckets of just one of their several keys."""
+    return changed_setting(spark, "spark.sql.requireAllClusterKeysForCoPartition", "false")
+
+
 def using_stored_order(spark: SparkSession) -> AbstractContextManager[None]:
     """Let the jobs of a `with` block merge buckets of one file each without sorting them again."""
     return changed_setting(spark, "spark.sql.legacy.bucketedTableScan.outputOrdering", "true")

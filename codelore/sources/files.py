@@ -1,63 +1,35 @@
-"""Whole documents read from folders on storage.
+"""Whole documents read from folders on storage. The driver never touches those folders."""
 
-Spark's file sources silently skip empty files and names that begin with "_" or ".", which would
-shift document numbers. So folders are listed page by page, and the executors read the files
-through Arrow's file systems.
-"""
-
-import fnmatch
 import math
-import os
-import re
-from collections.abc import Iterable, Iterator
-from itertools import batched
+from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from codelore.operators.materialize import measure, stage_all
-from codelore.session import hadoop_path
+from codelore.operators.materialize import measure
+from codelore.sources.folder_source import FolderSource, open_storage, with_contents
 
-_BYTES_PER_BATCH = 32 << 20
 _BYTES_PER_TASK = 128 << 20
 # Opening a file takes about as long as reading this much.
 _OPENING_BYTES = 64 << 10
-_NAMES_PER_PAGE = 100_000
-_NAMES = pa.schema({"file_name": pa.string()})
-
-
-def open_storage(folder: str) -> tuple[fs.FileSystem, str]:
-    """Return the Arrow file system of a path or Hadoop URI, and the folder's path within it."""
-    folder = _without_file_scheme(folder)
-    if "://" not in folder:
-        return fs.LocalFileSystem(), os.path.abspath(folder)
-    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", folder))
+# Each partition of a listing goes through all names, so there are never more than this.
+_MAX_SHARES = 64
 
 
 def list_sources(spark: SparkSession, root: str, suffix: str = "") -> DataFrame:
     """List each child NAME of `root` that holds the document NAME/tables/NAME + `suffix`.
 
-    Returns file_name and file_path, which is relative to `root` and begins with "/".
+    Returns file_name, file_path, which is relative to `root` and begins with "/", and bytes.
     """
-
-    def having_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, base = open_storage(root)
-        for batch in batches:
-            found = storage.get_file_info([base + path for path in batch["file_path"].to_pylist()])
-            yield batch.filter(pa.array([info.is_file for info in found], pa.bool_()))
-
-    path = F.concat(F.lit("/"), "file_name", F.lit("/tables/"), "file_name", F.lit(suffix))
-    children = _children(spark, root, "*", folders=True).withColumn("file_path", path)
-    return children.mapInArrow(having_documents, children.schema)
+    return _scan_folder(spark, root, document=f"{{}}/tables/{{}}{suffix}")
 
 
 def read_documents(manifest: DataFrame, root: str) -> DataFrame:
     """Read the file of each file_name and file_path below `root` as UTF-8, whole and unchanged.
 
     Returns those two columns, file_text and error: "missing", "bad_utf8" or null. The files are
-    first sized, and then dealt out to as many tasks as their bytes call for.
+    dealt out to as many tasks as their `bytes` call for, and are sized first if these are unknown.
     """
 
     @F.arrow_udf("long")
@@ -69,75 +41,34 @@ def read_documents(manifest: DataFrame, root: str) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, base = open_storage(root)
         for batch in batches:
-            contents, held = [], 0
-            for done, path in enumerate(batch["file_path"].to_pylist(), 1):
-                contents.append(_read_file(storage, base + path))
-                held += len(contents[-1] or b"")
-                if held >= _BYTES_PER_BATCH or done == len(batch):
-                    listed = batch.slice(done - len(contents), len(contents))
-                    yield listed.append_column("content", pa.array(contents, pa.binary()))
-                    contents, held = [], 0
-
-    sized = manifest.select("file_name", "file_path", file_bytes("file_path").alias("bytes"))
+            yield from with_contents(batch, storage, base)
+
+    size = F.col("bytes") if "bytes" in manifest.columns else file_bytes("file_path")
+    sized = manifest.select("file_name", "file_path", size.alias("bytes"))
     sized = measure(sized, work=F.sum(F.col("bytes") + _OPENING_BYTES))
     cores = manifest.sparkSession.sparkContext.defaultParallelism
     tasks = max(math.ceil((sized.figures["work"] or 0) / _BYTES_PER_TASK), cores)
     files = sized.df.drop("bytes").repartition(tasks, "file_path")
-    files = files.mapInArrow(read, "file_name string, file_path string, content binary")
-    error = F.when(F.isnull("content"), "missing").when(F.isnull("file_text"), "bad_utf8")
-    return (
-        files.withColumn("file_text", F.try_validate_utf8(F.col("content").cast("string")))
-        .withColumn("error", error)
-        .drop("content")
-    )
+    return _decoded(files.mapInArrow(read, "file_name string, file_path string, content binary"))
 
 
 def read_text_folder(spark: SparkSession, folder: str, pattern: str = "*.txt") -> DataFrame:
-    """Read the files of a flat folder whose names match `pattern`, as `read_documents` does."""
-    files = _children(spark, folder, pattern, folders=False)
-    return read_documents(files.withColumn("file_path", F.concat(F.lit("/"), "file_name")), folder)
+    """Read the files of a flat folder whose names match `pattern`, as `read_documents` does.
 
-
-def _children(spark: SparkSession, folder: str, pattern: str, folders: bool) -> DataFrame:
-    """The names in one folder, which storage gives only in sequence, dealt out to all cores."""
-
-    def pages(entries: Iterable[tuple[str, bool]]) -> Iterator[pa.RecordBatch]:
-        names = (name for name, is_folder in entries if is_folder == folders)
-        for page in batched(names, _NAMES_PER_PAGE):
-            yield pa.record_batch([fnmatch.filter(page, pattern)], _NAMES)
-        yield pa.record_batch([[]], _NAMES)
-
-    if "://" in _without_file_scheme(folder):
-        listed = pages(_stored_entries(spark, folder))
-        listing = stage_all(spark.createDataFrame(pa.table(page)) for page in listed)
-    else:
-        one_task = spark.range(1, numPartitions=1)
-        listing = one_task.mapInArrow(lambda _: pages(_mounted_entries(folder)), "file_name string")
-    return listing.repartition(spark.sparkContext.defaultParallelism, "file_name")
-
-
-def _mounted_entries(folder: str) -> Iterator[tuple[str, bool]]:
-    """Stream the name of each file and folder in a mounted folder, and whether it is a folder."""
-    with os.scandir(_without_file_scheme(folder)) as entries:
-        yield from ((one.name, one.is_dir()) for one in entries if one.is_dir() or one.is_file())
-
-
-def _stored_entries(spark: SparkSession, folder: str) -> Iterator[tuple[str, bool]]:
-    """The same for other storage. Hadoop's clients fetch a listing in pages, and Arrow's do not."""
-    storage, path = hadoop_path(spark, folder)
-    entries = storage.listStatusIterator(path)
-    while entries.hasNext():
-        entry = entries.next()
-        yield entry.getPath().getName(), entry.isDirectory()
+    The tasks that list the files also read them, unless the cluster has more cores than those.
+    """
+    if spark.sparkContext.defaultParallelism > _MAX_SHARES:
+        return read_documents(_scan_folder(spark, folder, pattern=pattern), folder)
+    return _decoded(_scan_folder(spark, folder, pattern=pattern, content="true"))
 
 
-def _without_file_scheme(folder: str) -> str:
-    return re.sub(r"^file:(//)?", "", folder).rstrip("/")
+def _scan_folder(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+    spark.dataSource.register(FolderSource)
+    shares = min(spark.sparkContext.defaultParallelism, _MAX_SHARES)
+    return spark.read.load(folder, FolderSource.name(), shares=shares, **options)
 
 
-def _read_file(storage: fs.FileSystem, path: str) -> bytes | None:
-    try:
-        with storage.open_input_file(path) as file:
-            return file.read()
-    except FileNotFoundError:
-        return None
+def _decoded(files: DataFrame) -> DataFrame:
+    error = F.when(F.isnull("content"), "missing").when(F.isnull("file_text"), "bad_utf8")
+    texts = files.withColumn("file_text", F.try_validate_utf8(F.col("content").cast("string")))
+    return texts.select("file_name", "file_path", "file_text", error.alias("error"))

@@ -1,7 +1,9 @@
 """Input tables in Parquet, and the chunk table in Spark's catalog."""
 
 import uuid
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from codelore.schemas import CHUNK, TABLES, conform
@@ -46,7 +48,7 @@ def replace_table(rows: DataFrame, table: str) -> DataFrame:
 
     Spark's own overwrite drops the table before it writes. Here the new rows first become a table
     of their own, so a failed job leaves the old table, and `rows` may read it. If a job stops while
-    the name is being moved, `open_table` and the next replacement finish the move.
+    the name is being moved, `open_table` still finds the rows and the next replacement moves it.
     """
     spark, (database, _, name) = rows.sparkSession, table.rpartition(".")
     home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
@@ -54,12 +56,17 @@ def replace_table(rows: DataFrame, table: str) -> DataFrame:
     rows.write.parquet(folder)
     _adopt_successor(spark, table)
     spark.catalog.createTable(f"{table}{_SUCCESSOR}", folder, "parquet", rows.schema)
-    return open_table(spark, table)
+    _adopt_successor(spark, table)
+    return spark.table(table)
 
 
 def open_table(spark: SparkSession, table: str) -> DataFrame:
-    """Return the newest finished rows of a catalog table."""
-    _adopt_successor(spark, table)
+    """Return the newest finished rows of a catalog table. This changes nothing in the catalog."""
+    # A writer may move the name between any two of these looks.
+    for name in (f"{table}{_SUCCESSOR}", table, f"{table}{_SUCCESSOR}"):
+        with suppress(AnalysisException):
+            if spark.catalog.tableExists(name):
+                return spark.table(name)
     return spark.table(table)
 
 

@@ -1,14 +1,21 @@
 """Loading notebooks and files into the chunk table. Corrupted payloads are made up for the test."""
 
+import random
+from base64 import b85encode
+
 import pytest
+from pyarrow import fs
+from pyspark import TaskContext
 
 from codelore.operators.notebooks import decode_payloads, derive_source_paths, exclude_sources
 from codelore.plans import ingest
 from codelore.schemas import CHUNK
 from codelore.sources import files as file_sources
-from codelore.sources.files import read_documents
+from codelore.sources import folder_source
+from codelore.sources.files import list_sources, read_documents, read_text_folder
 from codelore.sources.tables import open_table, replace_table
 from tests.building import frame, payload, tuples, write_workspace
+from tests.measuring import work_done
 
 WORKSPACE = {
     "orders": payload("one two\nthree"),
@@ -110,6 +117,8 @@ def test_a_replacement_that_stops_after_the_drop_is_finished_later(spark, table,
         with pytest.raises(ZeroDivisionError):
             replace_table(spark.range(2), table)
     assert tuples(open_table(spark, table)) == [(0,), (1,)]
+    assert not spark.catalog.tableExists(table)
+    assert replace_table(spark.range(3), table).count() == open_table(spark, table).count() == 3
 
 
 def test_inputs_of_the_wrong_shape_are_refused(spark, tmp_path, table):
@@ -149,15 +158,35 @@ def test_a_listed_file_that_is_gone_is_reported(spark, tmp_path):
     assert tuples(read_documents(manifest, str(tmp_path))) == [("gone", "/gone", None, "missing")]
 
 
-@pytest.mark.parametrize("storage", ["mounted", "hadoop"])
-def test_a_folder_is_listed_in_pages_with_empty_and_hidden_files(
-    spark, tmp_path, monkeypatch, storage
-):
-    monkeypatch.setattr(file_sources, "_NAMES_PER_PAGE", 2)
-    names = [".a.txt", "_b.txt", "c.txt", "d.txt", "e.txt"]
-    folder = write_files(tmp_path, dict.fromkeys([*names, "f.bak", "g.txt/h.txt"], b""))
-    if storage == "hadoop":
-        mounts = spark.sparkContext._jsc.hadoopConfiguration()
-        mounts.set("fs.viewfs.mounttable.listing.link./in", f"file://{folder}")
-        folder = "viewfs://listing/in"
-    assert tuples(file_sources._children(spark, folder, "*.txt", folders=False)) == list(zip(names))
+@pytest.mark.parametrize("most_shares", [2, 64])
+def test_executors_list_and_read_empty_and_hidden_files(spark, tmp_path, monkeypatch, most_shares):
+    monkeypatch.setattr(file_sources, "_MAX_SHARES", most_shares)
+    monkeypatch.setattr(folder_source, "_NAMES_PER_PAGE", 2)
+    texts = {".a.txt": "", "_b.txt": "b", **{f"{n}.txt": "x" * n for n in range(20)}}
+    files = {name: text.encode() for name, text in texts.items()}
+    folder = write_files(tmp_path, files | {"f.bak": b"", "g.txt/h.txt": b""})
+    assert dict(tuples(read_text_folder(spark, folder), "file_name", "file_text")) == texts
+
+
+def test_remote_storage_is_only_ever_opened_in_tasks(spark, tmp_path, monkeypatch):
+    folder = write_files(tmp_path, {f"in/{n}/tables/{n}": b"text" for n in range(40)})
+
+    def open_in_a_task(address: str) -> tuple:
+        if TaskContext.get() is None:
+            raise PermissionError("the driver has no access")
+        return fs.SubTreeFileSystem(folder, fs.LocalFileSystem()), address.removeprefix("far://")
+
+    monkeypatch.setattr(folder_source, "open_storage", open_in_a_task)
+    listed = list_sources(spark, "far://in").selectExpr("*", "spark_partition_id() task").collect()
+    assert sorted(int(source.file_name) for source in listed) == list(range(40))
+    assert {source.bytes for source in listed} == {4} and len({s.task for s in listed}) == 4
+
+
+def test_a_large_ingest_shuffles_its_text_once(spark, tmp_path, table, as_if_large):
+    chance = random.Random(0)
+    contents = {f"n{n}": payload(b85encode(chance.randbytes(20_000)).decode()) for n in range(100)}
+    paths = write_workspace(spark, tmp_path, contents)
+    with work_done(spark) as work:
+        chunks = ingest.ingest_codebase(spark, *paths, table)
+    assert tuples(chunks, "row_no", "file_name") == list(enumerate(sorted(contents)))
+    assert work["shuffleWriteBytes"] < 1.1 * sum(map(len, contents.values()))
