@@ -26,67 +26,42 @@ def logged_answers(log: DataFrame) -> DataFrame:
     return parse_answer(spread(log, "request_id").dropDuplicates(["request_id"]))
 
 
-def monitor_requests(log: DataFrame, lateness: timedelta = LATENESS) -> DataFrame:
-    """Report requests, failures, error rate and latency for each UTC hour of requested_at.
+def monitor_requests(
+    log: DataFrame, lateness: timedelta = LATENESS, window: timedelta = HOUR
+) -> DataFrame:
+    """Report requests, failures, error rate and latency for each `window` of requested_at.
 
-    On a table every request counts. On a stream a watermark of `lateness` closes each hour and
-    bounds the state. A row logged after that counts only among the `late_requests` of the hour that
-    was then the next to close, so a stream in the order of logged_at loses no row.
+    Windows are counted from 1970 in UTC and named by window_start. On a table every request counts.
+    On a stream a watermark of `lateness` closes each window and bounds the state. A row logged
+    after that counts only among the `late_requests` of the window that was then the next to close,
+    so a stream in the order of logged_at loses no row.
     """
     rows, counts = log.withColumn("at", F.col("requested_at")), F.lit(True)
     if log.isStreaming:
         closing = F.timestamp_micros(F.unix_micros("logged_at") - micros(lateness))
         rows = log.withColumn("at", F.greatest("requested_at", closing))
         rows = rows.withWatermark("at", f"{micros(lateness)} microseconds")
-        counts = period_start("requested_at", HOUR) == period_start("at", HOUR)
+        counts = period_start("requested_at", window) == period_start("at", window)
     rows = rows.select("request_id", "at", "requested_at", "status_code", "latency_ms")
-    requests, failures = F.count_if(counts), F.count_if(counts & has_failed())
-    latency = F.when(counts, finite("latency_ms"))
-    figures = [
-        requests.alias("requests"),
-        failures.alias("failures"),
-        ratio(failures, requests).alias("error_rate"),
-        F.avg(latency).alias("mean_latency_ms"),
-        F.max(latency).alias("max_latency_ms"),
-    ]
-    if log.isStreaming:
-        figures.append(F.count_if(~counts).alias("late_requests"))
     once = rows.dropDuplicates(["request_id", "at"])
-    hours = once.groupBy(F.window("at", "1 hour")).agg(*figures)
-    return hours.select(F.col("window.start").alias("hour_start"), *hours.columns[1:])
+    report = once.groupBy(F.window("at", f"{micros(window)} microseconds")).agg(*_figures(counts))
+    report = report.select(F.col("window.start").alias("window_start"), *report.columns[1:])
+    return report if log.isStreaming else report.drop("late_requests")
 
 
-def request_tallies(log: DataFrame, lateness: timedelta = LATENESS) -> DataFrame:
-    """Turn each log row into its share of its hour's figures, for `add_up_hours`.
+def monitor_timely_requests(
+    log: DataFrame, lateness: timedelta = LATENESS, window: timedelta = HOUR
+) -> DataFrame:
+    """Report as `monitor_requests` does, but by the rows' own times alone, in a table or a stream.
 
-    A row logged more than `lateness` after the end of its hour counts only as late.
+    A row logged more than `lateness` after the end of its window counts only among that window's
+    `late_requests`. On a stream no window ever closes, and the state holds every request_id.
     """
-    hour_start = period_start("requested_at", HOUR)
-    timely = micros_between(hour_start, "logged_at") <= micros(HOUR + lateness)
-    latency = F.when(timely, finite("latency_ms"))
-    return log.select(
-        hour_start.alias("hour_start"),
-        timely.cast("long").alias("requests"),
-        (timely & has_failed()).cast("long").alias("failures"),
-        latency.alias("max_latency_ms"),
-        (~timely).cast("long").alias("late_requests"),
-        latency.alias("total_latency_ms"),
-        latency.isNotNull().cast("long").alias("timed_requests"),
-    )
-
-
-def add_up_hours(tallies: DataFrame) -> DataFrame:
-    """Report hours as `monitor_requests` does, from tallies or from its own earlier results."""
-    return tallies.groupBy("hour_start").agg(
-        F.sum("requests").alias("requests"),
-        F.sum("failures").alias("failures"),
-        ratio(F.sum("failures"), F.sum("requests")).alias("error_rate"),
-        ratio(F.sum("total_latency_ms"), F.sum("timed_requests")).alias("mean_latency_ms"),
-        F.max("max_latency_ms").alias("max_latency_ms"),
-        F.sum("late_requests").alias("late_requests"),
-        F.sum("total_latency_ms").alias("total_latency_ms"),
-        F.sum("timed_requests").alias("timed_requests"),
-    )
+    start = period_start("requested_at", window)
+    timely = micros_between(start, "logged_at") <= micros(window + lateness)
+    rows = log.select("request_id", "requested_at", "logged_at", "status_code", "latency_ms")
+    once = rows.dropDuplicates(["request_id"])
+    return once.groupBy(start.alias("window_start")).agg(*_figures(timely))
 
 
 def alert_reason(patience: timedelta = LATENESS) -> Column:
@@ -179,3 +154,17 @@ def request_records(
         .withColumn("doc_uris", F.nvl("doc_uris", F.array()))
         .fillna(0, ["approvals", "rejections"])
     )
+
+
+def _figures(counts: Column) -> list[Column]:
+    """The aggregates of a window over the rows that count, and the number of the others."""
+    requests, failures = F.count_if(counts), F.count_if(counts & has_failed())
+    latency = F.when(counts, finite("latency_ms"))
+    return [
+        requests.alias("requests"),
+        failures.alias("failures"),
+        ratio(failures, requests).alias("error_rate"),
+        F.avg(latency).alias("mean_latency_ms"),
+        F.max(latency).alias("max_latency_ms"),
+        F.count_if(~counts).alias("late_requests"),
+    ]

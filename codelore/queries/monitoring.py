@@ -12,7 +12,8 @@ from codelore.sources.tables import read_table, read_tables
 
 def monitor_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report requests, error rate and latency for each hour."""
-    return monitoring.monitor_requests(read_table(spark, data_dir, "serving_log"))
+    hours = monitoring.monitor_requests(read_table(spark, data_dir, "serving_log"))
+    return hours.withColumnRenamed("window_start", "hour_start")
 
 
 def build_request_log(spark: SparkSession, data_dir: str) -> DataFrame:

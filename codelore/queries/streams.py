@@ -35,7 +35,14 @@ def ingest_export_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def monitor_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly figures from the serving log, with rows over ten minutes late counted apart."""
     log = _stream(spark, data_dir, "serving_log")
-    return operations.monitor_request_stream(log, *_places(spark, "hours"))
+    hours = operations.monitor_request_stream(log, *_places(spark, "hours"))
+    return hours.withColumnRenamed("window_start", "hour_start")
+
+
+def outage_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep one incident for each stretch of hours in which a quarter of the requests fail."""
+    log = _stream(spark, data_dir, "serving_log")
+    return operations.outage_stream(log, *_places(spark, "incidents"))
 
 
 def closed_hours_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +53,7 @@ def closed_hours_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     path, places = table_path(data_dir, "serving_log"), _places(spark, "closed-hours")
     for log in replay_in_order(spark, path, "serving_log", F.greatest("logged_at", "requested_at")):
         hours = operations.closed_hours_stream(log, *places)
-    return hours
+    return hours.withColumnRenamed("window_start", "hour_start")
 
 
 def merge_feedback_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,27 @@ FROM (SELECT DISTINCT *, {utc_hour("requested_at")} AS hour_start,
              logged_at > hour_start + INTERVAL 70 MINUTES AS late FROM serving_log)
 GROUP BY hour_start"""
 
+INCIDENTS_SQL = """
+WITH log AS (
+    SELECT DISTINCT request_id, epoch_us(requested_at) AS instant,
+           status_code IS DISTINCT FROM 200 AS failed
+    FROM serving_log),
+alarms AS (
+    SELECT (floor(instant / 600000000)::BIGINT - earlier) * 600000000 AS begins,
+           avg(failed::INT) AS rate
+    FROM log, range(6) steps(earlier) GROUP BY begins HAVING rate >= 0.25),
+incidents AS (
+    SELECT min(begins) AS begins, max(begins) + 3600000000 AS ends, max(rate) AS peak_error_rate
+    FROM (SELECT *, sum(opens::INT) OVER (ORDER BY begins) AS incident_no
+          FROM (SELECT *, coalesce(begins > lag(begins) OVER (ORDER BY begins) + 3600000000, true)
+                              AS opens
+                FROM alarms))
+    GROUP BY incident_no)
+SELECT to_timestamp(begins // 1000000) AS incident_start,
+       to_timestamp(ends // 1000000) AS incident_end,
+       count(*) AS requests, count(*) FILTER (failed) AS failures, peak_error_rate
+FROM incidents JOIN log ON instant >= begins AND instant < ends GROUP BY ALL"""
+
 CLOSED_HOURS_SQL = f"""
 WITH timed AS (
     SELECT DISTINCT *, greatest(requested_at, logged_at - INTERVAL 10 MINUTES) AS counted_at,

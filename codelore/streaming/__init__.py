@@ -2,5 +2,5 @@
 
 Each job takes a stream, works off what has arrived since its checkpoint, and stops. Rows may come
 twice, out of order and days late, which no watermark allows for. So the jobs keep their state in
-stored tables, and merge each batch in a way that a replay after a crash leaves unchanged.
+RocksDB or in stored tables, and merge each batch so that a replay after a crash changes nothing.
 """

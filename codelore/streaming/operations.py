@@ -6,52 +6,73 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from codelore.functions.times import micros
+from codelore.functions.times import HOUR, micros
 from codelore.operators.feedback import RATING_KEY, rating_histories
 from codelore.operators.materialize import gauge, measure
 from codelore.operators.monitoring import (
     LATENESS,
-    add_up_hours,
     alert_reason,
     monitor_requests,
-    request_tallies,
+    monitor_timely_requests,
 )
+from codelore.operators.outages import AlarmRule, find_incidents, slot_counts
 from codelore.operators.skew import key_filter
 from codelore.operators.traces import summarize_traces
 from codelore.operators.usage import SESSION_GAP, chat_sessions, slot_activity
 from codelore.sources.stored_table import StoredTable
-from codelore.streaming.runner import keep_summaries, keep_table, uncounted_events
+from codelore.streaming.runner import keep_aggregates, keep_summaries, keep_table, uncounted_events
 
 _log = logging.getLogger(__name__)
 
 
 def monitor_request_stream(
-    log: DataFrame, location: str, checkpoint: str, lateness: timedelta = LATENESS
+    log: DataFrame,
+    location: str,
+    checkpoint: str,
+    lateness: timedelta = LATENESS,
+    window: timedelta = HOUR,
 ) -> DataFrame:
-    """Keep the figures of every hour, open ones included, and count late log rows apart."""
+    """Keep the figures of every window, open ones included, and count late log rows apart.
 
-    def merge(batch: DataFrame) -> None:
-        hours = StoredTable(batch.sparkSession, location, ["hour_start"])
-        uncounted, progress = uncounted_events(batch, "request_id", hours)
-        tallies = request_tallies(uncounted, lateness)
-        if hours.exists:
-            tallies = tallies.union(hours.read().select(*tallies.columns))
-        hours.replace(add_up_hours(tallies), **progress)
+    Each request counts once, however late it or a copy of it comes.
+    """
+    figures = monitor_timely_requests(log, lateness, window)
+    settings = {"window": micros(window), "lateness": micros(lateness)}
+    return keep_aggregates(figures, "window_start", settings, location, checkpoint)
+
+
+def outage_stream(
+    log: DataFrame, location: str, checkpoint: str, rule: AlarmRule = AlarmRule()
+) -> DataFrame:
+    """Keep one row for each incident, ongoing ones included, current after every batch.
+
+    The stream keeps the counts of each time slot. Incidents are derived anew from those, so late
+    rows open, unite, split and withdraw them without leaving a superseded one behind.
+    """
+
+    def revise(slots: DataFrame) -> None:
+        incidents = StoredTable(slots.sparkSession, location, ["incident_start"])
+        incidents.replace(find_incidents(slots, rule))
 
-    stored = keep_table(log.drop("user_id", "chain_version", "reply"), merge, location, checkpoint)
-    return stored.drop("total_latency_ms", "timed_requests")
+    counts, settings = slot_counts(log, rule), {"slot": micros(rule.slot)}
+    keep_aggregates(counts, "slot_start", settings, f"{location}/slots", checkpoint, revise)
+    return StoredTable(log.sparkSession, location).read()
 
 
 def closed_hours_stream(
-    log: DataFrame, location: str, checkpoint: str, lateness: timedelta = LATENESS
+    log: DataFrame,
+    location: str,
+    checkpoint: str,
+    lateness: timedelta = LATENESS,
+    window: timedelta = HOUR,
 ) -> DataFrame:
-    """Append each hour's final figures once the watermark has passed it.
+    """Append the final figures of each hour, or other `window`, once the watermark has passed it.
 
     This is the cheap form of `monitor_request_stream`: it keeps only the requests of open hours,
     and never corrects a closed one. A row that is delivered out of the order of logged_at, after
     its hour was closed, is dropped; a warning tells how many were.
     """
-    hours = monitor_requests(log, lateness)
+    hours = monitor_requests(log, lateness, window)
     writer = hours.writeStream.format("parquet").option("checkpointLocation", checkpoint)
     run = writer.trigger(availableNow=True).start(location)
     run.awaitTermination()

@@ -8,10 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codelore.schemas import TABLES, ddl
-from codelore.session import fresh_folder
+from codelore.session import changed_setting, fresh_folder
 from codelore.sources.stored_table import StoredTable
 from codelore.sources.tables import read_checked
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def read_stream(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
@@ -53,13 +56,16 @@ def replay_in_order(
 
 
 def run_batches(stream: DataFrame, checkpoint: str, merge: Callable[[DataFrame], object]) -> None:
-    """Pass each unread batch of `stream` to `merge`, and return when none is left."""
+    """Pass each unread batch of `stream` to `merge`, and return when none is left.
+
+    Of an aggregating stream, a batch holds the groups that have changed.
+    """
 
     def merge_batch(batch: DataFrame, _: int) -> None:
         merge(batch)
 
     writer = stream.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
-    writer.trigger(availableNow=True).start().awaitTermination()
+    writer.outputMode("update").trigger(availableNow=True).start().awaitTermination()
 
 
 def keep_table(
@@ -73,6 +79,39 @@ def keep_table(
     return StoredTable(spark, location).read()
 
 
+def keep_aggregates(
+    aggregates: DataFrame,
+    key: str,
+    settings: dict[str, int],
+    location: str,
+    checkpoint: str,
+    after_batch: Callable[[DataFrame], object] | None = None,
+) -> DataFrame:
+    """Keep the current row for each `key` of an aggregating stream; return the stored table.
+
+    The stream's state lies in RocksDB, on the executors' disks, and its changes go to the
+    checkpoint. A batch thus costs by its own rows and not by the history. It writes whole figures,
+    so a replay changes nothing. The `settings` that shaped the state must stay as they are.
+    `after_batch` is given all stored rows after each batch.
+    """
+    earlier = StoredTable(aggregates.sparkSession, location)
+    if earlier.exists and earlier.properties != settings:
+        raise ValueError(f"{location} was kept with the settings {earlier.properties}")
+
+    def merge(batch: DataFrame) -> None:
+        table = StoredTable(batch.sparkSession, location, [key])
+        table.upsert(batch, **settings)
+        if after_batch:
+            after_batch(table.read())
+
+    spark = aggregates.sparkSession
+    with (
+        changed_setting(spark, f"{_STATE_STORE}.providerClass", _ROCKSDB),
+        changed_setting(spark, f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled", "true"),
+    ):
+        return keep_table(aggregates, merge, location, checkpoint)
+
+
 def keep_summaries(
     events: DataFrame,
     group: Sequence[str],

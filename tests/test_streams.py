@@ -2,11 +2,16 @@
 
 import random
 from datetime import timedelta
+from itertools import count
+from pathlib import Path
+from statistics import mean
 
 import pyarrow.parquet as pq
 import pytest
 
 from codelore.models import HashEmbedder
+from codelore.operators.monitoring import monitor_requests
+from codelore.operators.outages import AlarmRule, find_incidents, slot_counts
 from codelore.operators.usage import chat_sessions, slot_activity
 from codelore.plans.indexing import create_index, sync_index
 from codelore.queries import streams
@@ -141,15 +146,85 @@ def test_only_a_newer_sound_export_replaces_a_notebook(spark, deliver, places, r
     assert tuples(quarantine, "export_id", "reason") == [(6, "bad_base64")]
 
 
-def test_a_crash_inside_a_batch_counts_nothing_twice(deliver, places, monkeypatch):
+@pytest.mark.parametrize("written", [False, True])
+def test_a_crash_inside_a_batch_counts_nothing_twice(deliver, places, monkeypatch, written):
+    def crashing(table, rows, upsert=StoredTable.upsert, **settings):
+        if written:
+            upsert(table, rows, **settings)
+        raise ConnectionError("the storage is gone")
+
     operations.monitor_request_stream(deliver("serving_log", logged(1, 0)), *places)
     log = deliver("serving_log", logged(1, 0), logged(2, 59, 11, 500), logged(3, 59, 11.01))
     with monkeypatch.context() as patched:
-        patched.setattr(operations, "add_up_hours", lambda _: 1 / 0)
-        with pytest.raises(Exception, match="division by zero"):
+        patched.setattr(StoredTable, "upsert", crashing)
+        with pytest.raises(Exception, match="storage is gone"):
             operations.monitor_request_stream(log, *places)
     hours = operations.monitor_request_stream(log, *places)
-    assert tuples(hours.drop("hour_start")) == [(2, 1, 0.5, 15.0, 20.0, 1)]
+    assert tuples(hours.drop("window_start")) == [(2, 1, 0.5, 15.0, 20.0, 1)]
+
+
+def test_any_window_counts_each_request_once_however_late(spark, deliver, places, replayed):
+    first = [logged(1, 0), logged(2, 7), logged(3, 50_000)]
+    late = [logged(1, 0), logged(4, 1, 50_000, 500)]
+    settings = {"window": timedelta(minutes=5), "lateness": timedelta(days=99)}
+    operations.monitor_request_stream(deliver("serving_log", *first), *places, **settings)
+    log = deliver("serving_log", *late)
+    expected = monitor_requests(frame(spark, "serving_log", first + late), **settings)
+    for run in (places, replayed):
+        windows = operations.monitor_request_stream(log, *run, **settings)
+        assert_same_rows(windows.drop("late_requests"), expected)
+    assert tuples(expected, "requests", "failures") == [(1, 0), (1, 0), (2, 1)]
+    with pytest.raises(ValueError, match="kept with the settings"):
+        operations.monitor_request_stream(log, *places)
+
+
+def test_the_monitor_keeps_its_history_in_rocksdb_and_reads_none_of_it(spark, deliver, places):
+    history = deliver("serving_log", *(logged(n, n / 50) for n in range(20_000)))
+    operations.monitor_request_stream(history, *places)
+    log, settings = deliver("serving_log", logged(5, 0.1), logged(20_000, 0)), spark.conf.getAll
+    with work_done(spark) as work:
+        hours = operations.monitor_request_stream(log, *places)
+    assert (work["inputRecords"], work["outputRecords"]) == (2, 1) and spark.conf.getAll == settings
+    assert hours.groupBy().sum("requests").first()[0] == 20_001
+    assert "RocksDB" in Path(places[1], "offsets", "1").read_text()
+
+
+def test_late_rows_open_unite_split_and_withdraw_incidents(deliver, places):
+    rule, numbers = AlarmRule(timedelta(minutes=20), timedelta(minutes=10), 0.5), count()
+
+    def after(status: int, *minutes: int) -> list[tuple]:
+        log = deliver("serving_log", *(logged(next(numbers), n, 0, status) for n in minutes))
+        rows = operations.outage_stream(log, *places, rule).toArrow().to_pylist()
+        return sorted(tuple(row.values()) for row in rows)
+
+    apart = [(at(-10), at(20), 1, 1, 1.0), (at(50), at(80), 1, 1, 1.0)]
+    assert after(500, 5, 65) == apart
+    assert after(500, 35) == [(at(-10), at(80), 3, 3, 1.0)]
+    assert after(200, 35, 36) == apart
+    assert after(200, 5, 6, 66) == [(at(50), at(80), 2, 1, 0.5)]
+
+
+@pytest.mark.parametrize("window, slide", [(25, 10), (4, 6)])
+def test_incidents_of_uneven_windows_equal_brute_force(spark, window, slide):
+    chance = random.Random(5)
+    events = [(chance.randrange(-300, 300), chance.random() < 0.2) for _ in range(200)]
+
+    def outcomes(start: int, end: int) -> list[bool]:
+        return [failed for minute, failed in events if start <= minute < end]
+
+    spans = []
+    for start in range(-360, 360, slide):
+        rate = mean(outcomes(start, start + window) or [0])
+        if rate >= 0.3:
+            begun, _, peak = spans.pop() if spans and start <= spans[-1][1] else (start, 0, 0)
+            spans.append((begun, start + window, max(peak, rate)))
+    log = [logged(n, time, 0, 500 if failed else 200) for n, (time, failed) in enumerate(events)]
+    rule = AlarmRule(timedelta(minutes=window), timedelta(minutes=slide), 0.3)
+    found = find_incidents(slot_counts(frame(spark, "serving_log", log * 2), rule), rule)
+    assert sorted(tuple(row.values()) for row in found.toArrow().to_pylist()) == [
+        (at(start), at(end), len(outcomes(start, end)), sum(outcomes(start, end)), peak)
+        for start, end, peak in spans
+    ]
 
 
 def test_a_watermark_closes_hours_and_drops_later_rows(deliver, places):
