@@ -1,10 +1,13 @@
 """Having a chat model grade logged answers, of which people can rate only a few."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from codelore.functions.json_fields import JsonField, with_json_fields
+from codelore.functions.values import ratio
 from codelore.operators.chain import format_context, message, render_prompt
+from codelore.operators.feedback import summarize_feedback
+from codelore.operators.materialize import materialize
 
 _BRIEFING = (
     "You check the work of an assistant that explains a code base. It was given the passages"
@@ -46,3 +49,46 @@ def parse_grades(replies: DataFrame) -> DataFrame:
         .withColumn("error", error)
         .drop("reply", "_verdict")
     )
+
+
+def calibrate_grades(grades: DataFrame, log: DataFrame, feedback: DataFrame) -> DataFrame:
+    """Hold a judge's grades against people's verdicts, for each chain_version (0 for null).
+
+    An answer is `accepted` or `rejected` if its ratings have such a majority. Each of the `graded`
+    ones has the chance of approval that those with its two grades had, or else that all had;
+    expected_approval is the mean. correctness_auc and passage_use_auc are the shares of the pairs
+    of an accepted and a rejected answer that the grade puts in the right order, ties counting half.
+    Pairs are never formed: all follows from at most 25 counts for each version.
+    """
+    pair = ["correctness", "passage_use"]
+    versions = log.select("request_id", F.zeroifnull("chain_version").alias("chain_version"))
+    answers = grades.where(F.isnull("error")).join(versions.distinct(), "request_id")
+    answers = answers.join(summarize_feedback(feedback), "request_id", "left")
+    lead = F.col("approvals") - F.col("rejections")
+    counts = answers.groupBy("chain_version", *pair).agg(
+        F.count("*").alias("graded"),
+        F.count_if(lead > 0).alias("accepted"),
+        F.count_if(lead < 0).alias("rejected"),
+    )
+    counts = materialize(counts)
+    approval = ratio(F.sum("accepted"), F.sum("accepted") + F.sum("rejected"))
+    overall = F.lit(counts.agg(approval).first()[0])
+    chances = counts.groupBy(*pair).agg(F.coalesce(approval, overall).alias("chance"))
+    report = counts.join(F.broadcast(chances), pair).groupBy("chain_version").agg(
+        *(F.sum(name).alias(name) for name in ("graded", "accepted", "rejected")),
+        (F.sum(F.col("graded") * F.col("chance")) / F.sum("graded")).alias("expected_approval"),
+    )
+    for grade in pair:
+        report = report.join(_ordered_pairs(counts, grade), "chain_version")
+    return report
+
+
+def _ordered_pairs(counts: DataFrame, grade: str) -> DataFrame:
+    """The area under the ROC curve of one grade in each version."""
+    levels = counts.groupBy("chain_version", grade).agg(
+        *(F.sum(name).cast("double").alias(name) for name in ("accepted", "rejected"))
+    )
+    up_to_here = F.sum("rejected").over(Window.partitionBy("chain_version").orderBy(grade))
+    levels = levels.withColumn("right", F.col("accepted") * (up_to_here - F.col("rejected") / 2))
+    area = ratio(F.sum("right"), F.sum("accepted") * F.sum("rejected"))
+    return levels.groupBy("chain_version").agg(area.alias(f"{grade}_auc"))

@@ -6,6 +6,7 @@ from codelore.models import HashEmbedder
 from codelore.models.configured import configured_judge
 from codelore.operators import evaluation
 from codelore.operators.changes import apply_changes
+from codelore.operators.grading import calibrate_grades
 from codelore.operators.index import unstored_index
 from codelore.operators.lineage import table_usage
 from codelore.operators.materialize import materialize
@@ -92,6 +93,13 @@ def judge_answers(spark: SparkSession, data_dir: str, location: str | None = Non
     return answering.judge_answers(*tables, configured_judge(spark), output)
 
 
+def calibrate_judge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the judge's grades against people's verdicts, and estimate each version's approval."""
+    log, feedback = read_tables(spark, data_dir, "serving_log", "review_feedback")
+    report = calibrate_grades(judge_answers(spark, data_dir), log, feedback)
+    return report.withColumnRenamed("passage_use_auc", "groundedness_auc")
+
+
 def _questions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "eval_questions")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from codelore.models import ExtractiveModel, HashEmbedder, OverlapJudge
 from codelore.operators import chain
-from codelore.operators.grading import parse_grades
+from codelore.operators.grading import calibrate_grades, parse_grades
 from codelore.operators.index import unstored_index
 from codelore.operators.retrieval import exact_retriever
 from codelore.plans import answering
@@ -250,3 +250,20 @@ def test_a_verdict_needs_two_grades_in_range(spark):
         *((n, None, "bad_verdict") for n in (1, 2, 3)),
         (9, None, "timed out"),
     ]
+
+
+def test_grades_are_calibrated_against_peoples_verdicts(spark):
+    # Version, correctness, passage use and the verdict, if any.
+    answers = [(1, 5, 5, True), (1, 5, 5, False), (1, 3, 5, False), (1, 5, 1, True)]
+    answers += [(None, 5, 5, True), (None, 2, 2, None)]
+    schema = "request_id long, correctness long, passage_use long, error string"
+    grades = [(n, *answer[1:3], None) for n, answer in enumerate(answers)] + [(9, None, None, "x")]
+    log = [(n, answer[0]) for n, answer in enumerate(answers)] * 2 + [(9, 2)]
+    ratings = [(n, n, 1, at(0), answer[3]) for n, answer in enumerate(answers)]
+    given = frame(spark, schema, grades), frame(spark, "request_id long, chain_version int", log)
+    assert tuples(calibrate_grades(*given, frame(spark, "review_feedback", ratings))) == [
+        (0, 2, 1, 0, pytest.approx((2 / 3 + 3 / 5) / 2), None, None),
+        (1, 4, 2, 2, pytest.approx((2 / 3 + 2 / 3 + 0 + 1) / 4), 0.75, 0.25),
+    ]
+    unrated = calibrate_grades(*given, frame(spark, "review_feedback", []))
+    assert tuples(unrated, "graded", "expected_approval") == [(2, None), (4, None)]
