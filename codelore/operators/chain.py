@@ -5,7 +5,7 @@ Each step adds columns to a DataFrame, so any function can be put between two st
 """
 
 import itertools
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
@@ -15,6 +15,8 @@ from pyspark.sql import types as T
 
 from codelore.functions.json_fields import JsonField, with_json_fields
 from codelore.models import ChatModel, Prompt
+from codelore.models.factories import with_loaded
+from codelore.operators.chain_steps import as_text, hit_keys
 from codelore.operators.materialize import materialize
 from codelore.operators.retrieval import (
     Retriever,
@@ -105,6 +107,19 @@ def last_turns(conversations: DataFrame) -> DataFrame:
     )
 
 
+def conversation_requests(conversations: DataFrame) -> DataFrame:
+    """Turn conversations stored as one row per turn into typed requests, named by their conv_id.
+
+    Messages ascend by turn, text and role, nulls first. Repeated rows all stay.
+    """
+    turns = F.sort_array(F.collect_list(F.struct("turn", "text", "role")))
+    messages = F.transform(
+        turns, lambda turn: F.struct(turn["role"].alias("role"), turn["text"].alias("content"))
+    )
+    by_request = conversations.groupBy(F.col("conv_id").alias("request_id"))
+    return by_request.agg(messages.alias("messages"))
+
+
 def with_served_passages(requests: DataFrame, served: DataFrame, chunks: DataFrame) -> DataFrame:
     """Add the `passages` that the log shows for each request_id, leaving out unknown keys."""
     hits = served.select("request_id", "hit_rank", "row_no", "score").distinct()
@@ -139,13 +154,14 @@ def render_prompt(rows: DataFrame, template: str = TEMPLATE) -> DataFrame:
     """Add `messages`: the template with the row's context for the system, then the question.
 
     The template is split before any data is seen, so braces and escapes in the data stay literal.
-    A row without a question gets no messages.
+    A row without a question or a context gets no messages.
     """
     check_template(template)
     opening, *others = map(F.lit, template.split(_PLACEHOLDER))
     system = F.concat(opening, *(F.concat("context", following) for following in others))
     messages = F.array(message("system", system), message("user", F.col("question")))
-    return rows.withColumn("messages", F.when(F.isnotnull("question"), messages))
+    is_complete = F.isnotnull("question") & F.isnotnull("context")
+    return rows.withColumn("messages", F.when(is_complete, messages))
 
 
 def generate(
@@ -164,38 +180,14 @@ def generate(
         # Spark sizes tasks by bytes, and would leave hours of slow calls to a single one.
         prompts = prompts.repartition(prompts.sparkSession.sparkContext.defaultParallelism)
 
-    def ask(some: Sequence[Prompt]) -> list[dict[str, str]]:
-        try:
-            if len(some) == 1:
-                said = [model.reply(some[0], temperature, max_tokens)]
-            else:
-                said = model.replies(list(some), temperature, max_tokens)
-            # A lone surrogate in one reply must not fail the conversion of the whole batch.
-            texts = (text.encode(errors="replace").decode() for text in said)
-            return [{"content": text} for _, text in zip(some, texts, strict=True)]
-        except Exception as failure:
-            if len(some) > 1:
-                return [outcome for prompt in some for outcome in ask([prompt])]
-            return [{"error": str(failure) or type(failure).__name__}]
-
     @F.arrow_udf("struct<content: string, error: string>")
-    def chat(roles: pa.Array, contents: pa.Array, passages: pa.Array) -> pa.Array:
-        rows = list(zip(roles.to_pylist(), contents.to_pylist(), passages.to_pylist()))
-        asked = (
-            Prompt([{"role": role, "content": text} for role, text in zip(*turns)], quotes)
-            for *turns, quotes in rows
-            if turns[0] is not None
-        )
-        with ThreadPoolExecutor(concurrency) as pool:
-            calls = itertools.batched(asked, getattr(model, "prompts_per_call", 1))
-            outcomes = itertools.chain.from_iterable((pool.map if concurrency else map)(ask, calls))
-            placed = [{} if row[0] is None else next(outcomes) for row in rows]
-        return pa.array(placed, pa.struct({"content": pa.string(), "error": pa.string()}))
+    def chat(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for loaded, rows in with_loaded(model, batches):
+            yield _reply_to_batch(loaded, rows, concurrency, (temperature, max_tokens))
 
     quoted = F.col("passages.text") if "passages" in prompts.columns else F.array()
-    outcome = chat.asNondeterministic()(
-        "messages.role", "messages.content", quoted.cast("array<string>")
-    )
+    asked = F.struct("messages.role", "messages.content", quoted.cast("array<string>"))
+    outcome = chat.asNondeterministic()(asked)
     content = F.col("_outcome.content")
     reply = F.when(content.isNotNull(), message("assistant", content))
     return (
@@ -237,13 +229,17 @@ def answer_questions(
     """Add passages, context, messages, answer and error to each row with a `question`.
 
     Each distinct question is searched and answered once, and the result goes to all who asked it.
+    A question that the embedder refuses gets that error, no passages, and no call of the model.
     """
     check_template(template)
     questions = distinct_questions(rows)
     searched = gather_passages(questions, retriever(questions), "text_key")
+    refusal = F.col("refusal") if "refusal" in searched.columns else F.lit(None)
+    searched = searched.withColumn("passages", F.when(refusal.isNull(), F.col("passages")))
     answers = parse_answer(generator(render_prompt(format_context(searched), template), model))
+    answers = answers.withColumn("error", F.coalesce(refusal, "error"))
     # Context and messages only repeat the passages, so they are rebuilt and not shuffled.
-    shared = share_by_question(rows, answers.drop("context", "messages"))
+    shared = share_by_question(rows, answers.drop("context", "messages", "refusal"))
     return render_prompt(format_context(shared), template)
 
 
@@ -283,21 +279,21 @@ def answer_without_context(
     return _with_first_error(with_messages(shared))
 
 
-def trace_answers(answered: DataFrame) -> DataFrame:
-    """Turn the result of `answer`, with the body kept, into each step's input and output.
+def trace_answers(answered: DataFrame, request: str = "body") -> DataFrame:
+    """Turn the result of `answer`, with the `request` kept, into each step's input and output.
 
-    A bad request has only the first step. An error stands at the step that raised it.
+    An error stands at the step that raised it, which is then the last.
     """
-    valid = F.isnotnull("question")
     outputs = {
         "question": F.col("question"),
-        "retrieval": F.array_join(F.col("passages.id").cast("array<string>"), ","),
+        "retrieval": hit_keys(),
         "context": F.col("context"),
         "prompt": F.col("messages")[0]["content"],
         "answer": F.col("answer"),
     }
-    inputs = [F.col("body"), *outputs.values()]
-    last_step = F.when(valid, len(outputs)).otherwise(1)
+    inputs = [as_text(answered, request), *outputs.values()]
+    last_step = F.when(F.isnull("question"), 1).when(F.isnull("passages"), 2)
+    last_step = last_step.otherwise(len(outputs))
     steps = [
         F.struct(
             F.lit(step_no).cast("long").alias("step_no"),
@@ -311,5 +307,37 @@ def trace_answers(answered: DataFrame) -> DataFrame:
     return answered.select("request_id", F.inline(F.slice(F.array(*steps), 1, last_step)))
 
 
+def _reply_to_batch(
+    model: ChatModel, batch: pa.Array, concurrency: int | None, settings: tuple[float, int]
+) -> pa.Array:
+    """The content or error of the reply to each struct of roles, contents and passages."""
+
+    def ask(some: Sequence[Prompt]) -> list[dict[str, str]]:
+        try:
+            if len(some) == 1:
+                said = [model.reply(some[0], *settings)]
+            else:
+                said = model.replies(list(some), *settings)
+            # A lone surrogate in one reply must not fail the conversion of the whole batch.
+            texts = (text.encode(errors="replace").decode() for text in said)
+            return [{"content": text} for _, text in zip(some, texts, strict=True)]
+        except Exception as failure:
+            if len(some) > 1:
+                return [outcome for prompt in some for outcome in ask([prompt])]
+            return [{"error": str(failure) or type(failure).__name__}]
+
+    rows = list(zip(*(field.to_pylist() for field in batch.flatten())))
+    asked = (
+        Prompt([{"role": role, "content": text} for role, text in zip(*turns)], quotes)
+        for *turns, quotes in rows
+        if turns[0] is not None
+    )
+    with ThreadPoolExecutor(concurrency) as pool:
+        calls = itertools.batched(asked, getattr(model, "prompts_per_call", 1))
+        outcomes = itertools.chain.from_iterable((pool.map if concurrency else map)(ask, calls))
+        placed = [{} if row[0] is None else next(outcomes) for row in rows]
+    return pa.array(placed, pa.struct({"content": pa.string(), "error": pa.string()}))
+
+
 def _with_first_error(answered: DataFrame) -> DataFrame:
     return answered.withColumn("error", F.coalesce("_refusal", "error")).drop("_refusal")

@@ -130,8 +130,7 @@ def gold_from_feedback(questions: DataFrame, served: DataFrame, feedback: DataFr
     questions = materialize(questions)
     cited = served.select(*PASSAGE_KEY, "doc_uri").dropna().distinct()
     relevant = cited.join(passage_verdicts(feedback).where("relevant"), PASSAGE_KEY, "left_semi")
-    corrections = standing_ratings(feedback).groupBy("request_id")
-    corrections = corrections.agg(F.max(_dated_correction()).alias("correction")).dropna()
+    corrections = _latest_corrections(feedback)
     evidence = relevant.drop("hit_rank").unionByName(corrections, allowMissingColumns=True)
     labels = lookup(evidence, questions, ["request_id"], keys_like=served).groupBy("question").agg(
         F.sort_array(F.collect_set("doc_uri")).alias("relevant_paths"),
@@ -142,6 +141,13 @@ def gold_from_feedback(questions: DataFrame, served: DataFrame, feedback: DataFr
     return gold.select("question_id", "question", "relevant_paths", "expert_reply")
 
 
+def corrected_questions(questions: DataFrame, feedback: DataFrame) -> DataFrame:
+    """Return question_id, question and expert_reply as `gold_from_feedback` gives them."""
+    rated = questions.join(_latest_corrections(feedback), "request_id", "left")
+    reply = F.max("correction")["correction"].alias("expert_reply")
+    return rated.groupBy("question").agg(F.min("request_id").alias("question_id"), reply).dropna()
+
+
 def sample_for_review(log: DataFrame, feedback: DataFrame, per_stratum: int = 20) -> DataFrame:
     """Draw successful, unrated requests evenly per UTC day and chain_version, by a hash of the id.
 
@@ -168,6 +174,11 @@ def sample_for_review(log: DataFrame, feedback: DataFrame, per_stratum: int = 20
     )
 
 
+def _latest_corrections(feedback: DataFrame) -> DataFrame:
+    by_request = standing_ratings(feedback).groupBy("request_id")
+    return by_request.agg(F.max(_dated_correction()).alias("correction")).dropna()
+
+
 def _dated_correction() -> Column:
     """A struct whose maximum holds the latest correction that has words."""
     return F.when(has_words("correction"), F.struct(*RATING_ORDER, "correction"))

@@ -1,5 +1,6 @@
 """Jobs that put requests through a chat model and store what it said."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +9,11 @@ from pyspark.sql import functions as F
 from codelore.functions.text import has_words
 from codelore.models import ChatModel, Embedder
 from codelore.operators import chain
+from codelore.operators.chain_steps import nested_steps
 from codelore.operators.grading import grading_prompts, parse_grades
 from codelore.operators.monitoring import logged_answers
 from codelore.operators.retrieval import HITS, Retriever, approximate_retriever, exact_retriever
-from codelore.plans.indexing import index_cells, open_index
+from codelore.plans.indexing import open_index
 from codelore.plans.model_calls import generate_resumably
 from codelore.sources.stored_table import StoredTable
 
@@ -24,9 +26,7 @@ def open_retriever(
 ) -> Retriever:
     """Return a retriever of `k` passages from the newest finished state of a stored index."""
     index = open_index(spark, location, embedder)
-    if not approximate:
-        return exact_retriever(index, k)
-    return approximate_retriever(index, index_cells(spark, location, embedder), k)
+    return approximate_retriever(index, k) if approximate else exact_retriever(index, k)
 
 
 def answer_requests(
@@ -40,19 +40,21 @@ def answer_requests(
     k: int = HITS,
     approximate: bool = False,
     resumable: bool = False,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Answer raw requests from the stored index; replace the table at `output` and return it.
+    """Answer requests from the stored index; replace the table at `output` and return it.
 
-    `approximate` retrieval is for when both the requests and the index are large. With `resumable`,
-    which suits hosted models, replies are saved as the job goes, and a later run asks only for the
-    prompts that have none or had failed.
+    A request has a JSON `body` or typed `messages`. Its columns in `keep` are stored as well.
+    `approximate` retrieval is for when both the requests and the index are large, and needs an
+    index prepared for it. With `resumable`, which suits hosted models, replies are saved as the job
+    goes, and a later run asks only for the prompts that have none or had failed.
     """
     spark = requests.sparkSession
     retriever = open_retriever(spark, index_location, embedder, k, approximate)
     generator = saving_generator(output) if resumable else chain.generate
-    answers = chain.answer(requests, retriever, model, template, generator)
+    answers = chain.answer(requests, retriever, model, template, generator, keep)
     table = StoredTable(spark, output, ["request_id"])
-    return table.replace(answers.select(*ANSWER_COLUMNS), model_id=model.model_id)
+    return table.replace(answers.select(*ANSWER_COLUMNS, *keep), model_id=model.model_id)
 
 
 def trace_requests(
@@ -62,11 +64,27 @@ def trace_requests(
     output: str,
     template: str = chain.TEMPLATE,
 ) -> DataFrame:
-    """Answer raw requests once, and store and return every step's input and output."""
-    trace = chain.trace_answers(chain.answer(requests, retriever, model, template, keep=["body"]))
+    """Answer requests once, and store and return every step's input and output."""
+    trace = chain.trace_answers(_with_answers(requests, retriever, model, template), "request")
     return StoredTable(requests.sparkSession, output, ["request_id", "step_no"]).replace(trace)
 
 
+def trace_nested_steps(
+    requests: DataFrame,
+    index_location: str,
+    embedder: Embedder,
+    model: ChatModel,
+    output: str,
+    template: str = chain.TEMPLATE,
+    k: int = HITS,
+) -> DataFrame:
+    """Answer requests once from the stored index, and store and return their `nested_steps`."""
+    retriever = open_retriever(requests.sparkSession, index_location, embedder, k)
+    steps = nested_steps(_with_answers(requests, retriever, model, template), "request")
+    table = StoredTable(requests.sparkSession, output, ["request_id", "step_path"])
+    return table.replace(steps, model_id=model.model_id)
+
+
 def logged_prompts(
     requests: DataFrame, served: DataFrame, chunks: DataFrame, template: str = chain.TEMPLATE
 ) -> DataFrame:
@@ -101,3 +119,11 @@ def saving_generator(output: str) -> chain.Generator:
     """Return a generator that saves replies below `output`, and asks again where it failed."""
     location = f"{output.rstrip('/')}/saved-replies"
     return partial(generate_resumably, location=location, retry_failed=True)
+
+
+def _with_answers(
+    requests: DataFrame, retriever: Retriever, model: ChatModel, template: str
+) -> DataFrame:
+    """The chain's result with each `request` as it came; `messages` there are the prompt's."""
+    copied = requests.withColumn("request", F.col(chain.request_column(requests)))
+    return chain.answer(copied, retriever, model, template, keep=["request"])

@@ -1,6 +1,6 @@
 """Queries that run the answering chain, or single steps of it, on all requests."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codelore.models import ExtractiveModel
@@ -8,9 +8,12 @@ from codelore.models.configured import configured_chat_model, configured_embedde
 from codelore.operators import chain
 from codelore.operators.monitoring import logged_answers
 from codelore.operators.retrieval import exact_retriever
+from codelore.operators.skew import spread
 from codelore.plans import answering
 from codelore.plans.assistant import AssistantSettings, run_assistant
+from codelore.plans.corrections import answer_with_corrections
 from codelore.plans.indexing import create_index
+from codelore.plans.ingest import numbered_chunks, texts_as_documents
 from codelore.plans.model_calls import generate_resumably
 from codelore.queries.defaults import (
     CHAT_MODEL,
@@ -37,8 +40,9 @@ def answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def answer_requests_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every chat request from three near chunks that a cell index finds."""
-    index, output = store_deployed_index(spark, data_dir), fresh_folder(spark, "answers")
+    """Answer every chat request from three near chunks that the index's posting lists find."""
+    index = store_deployed_index(spark, data_dir, approximate=True)
+    output = fresh_folder(spark, "answers")
     answers = answering.answer_requests(
         _requests(spark, data_dir), index, EMBEDDER, CHAT_MODEL, output, approximate=True
     )
@@ -64,6 +68,45 @@ def answer_with_hosted_model(
     return answers.select("request_id", "question", row_nos(), model_id, "answer", "error")
 
 
+def answer_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer each conversation from the prose documents, and keep all columns of its passages."""
+
+    def as_chunk(passage: Column) -> Column:
+        return F.struct(
+            passage["id"].alias("row_no"),
+            passage["metadata"]["file_name"].alias("file_name"),
+            passage["doc_uri"].alias("file_path"),
+            passage["metadata"]["chunk_no"].alias("chunk_no"),
+            passage["text"].alias("chunk_text"),
+        )
+
+    requests = _conversations(spark, data_dir).withColumn("turns", F.size("messages"))
+    index, output = _store_prose_index(spark, data_dir), fresh_folder(spark, "answers")
+    set_up = index, EMBEDDER, CHAT_MODEL, output
+    return answering.answer_requests(requests, *set_up, keep=["turns"]).select(
+        F.col("request_id").alias("conv_id"),
+        F.col("turns").cast("long").alias("message_count"),
+        "question",
+        F.transform("passages", as_chunk).alias("passages"),
+        "answer",
+        "error",
+    )
+
+
+def corrections_to_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add people's corrections to the index and answer every rejected request again."""
+    answers = answer_with_corrections(
+        *read_tables(spark, data_dir, "chat_requests", "review_feedback", "code_chunks"),
+        store_deployed_index(spark, data_dir),
+        EMBEDDER,
+        CHAT_MODEL,
+        fresh_table(spark, "corrected_chunks"),
+        fresh_folder(spark, "answers"),
+    )
+    doc_uris = F.col("passages.doc_uri").alias("doc_uris")
+    return answers.select("request_id", row_nos(), doc_uris, "answer", "own_correction")
+
+
 def codebase_to_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from raw notebooks to an answer, with its sources, for every test question."""
     folder = fresh_folder(spark, "assistant")
@@ -99,6 +142,14 @@ def trace_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     return answering.trace_requests(_requests(spark, data_dir), retriever, CHAT_MODEL, output)
 
 
+def trace_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer each conversation and store the chain's nested steps, with results and failures."""
+    set_up = _store_prose_index(spark, data_dir), EMBEDDER, CHAT_MODEL, fresh_folder(spark, "trace")
+    steps = answering.trace_nested_steps(_conversations(spark, data_dir), *set_up)
+    steps = steps.withColumnsRenamed({"request_id": "conv_id", "request": "messages"})
+    return steps.select("conv_id", "step_path", "span_status", "step_output", "messages")
+
+
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each raw request its question, or the reason why it cannot be answered."""
     return chain.validate_requests(_requests(spark, data_dir)).drop("body")
@@ -142,3 +193,14 @@ def parse_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "chat_requests").select("request_id", "body")
+
+
+def _conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return chain.conversation_requests(read_table(spark, data_dir, "conversations"))
+
+
+def _store_prose_index(spark: SparkSession, data_dir: str) -> str:
+    texts, location = spread(read_table(spark, data_dir, "documents")), fresh_folder(spark, "prose")
+    documents = texts_as_documents(texts, F.concat(F.lit("doc_"), "doc_id"), "text")
+    create_index(numbered_chunks(documents), location, EMBEDDER)
+    return location

@@ -7,10 +7,13 @@ from codelore.queries.common_sql import (
     SERVED_CHUNKS,
     TEST_QUESTIONS,
     best_chunks,
+    chunk_table,
     context,
+    cut,
     quoted_answers,
     words,
 )
+from codelore.queries.feedback_sql import NEW_TEST_QUESTIONS_SQL, REQUEST_VERDICTS_SQL
 from codelore.queries.ingest_sql import INGESTED_CHUNKS_SQL
 
 _QUESTIONS = f"SELECT request_id AS id, question FROM ({CHECKED_REQUESTS}) WHERE error IS NULL"
@@ -70,3 +73,64 @@ FROM (SELECT *, len({words("question")}) > 1000 AS too_long
 PARSED_REPLIES_SQL = f"""
 SELECT request_id, answer, finish_reason, prompt_tokens, completion_tokens, error
 FROM ({PARSED_LOG})"""
+
+_PROSE_CHUNKS = chunk_table("""
+    SELECT 'doc_' || doc_id AS file_name,
+           '/' || file_name || '/tables/' || file_name AS file_path, text AS file_text
+    FROM documents""")
+
+_ANSWERED_CONVERSATIONS = f"""
+WITH requests AS (
+    SELECT conv_id AS id,
+           list(struct_pack(role := role, content := text)
+                ORDER BY turn NULLS FIRST, text NULLS FIRST, role NULLS FIRST) AS messages
+    FROM conversations GROUP BY conv_id),
+asked AS (SELECT id, messages[-1].content AS question FROM requests WHERE question IS NOT NULL),
+hits AS MATERIALIZED ({best_chunks("FROM asked", _PROSE_CHUNKS)})
+FROM requests LEFT JOIN ({quoted_answers("FROM asked", "FROM hits")}) USING (id)
+LEFT JOIN (SELECT id, list(struct_pack(row_no, file_name, file_path, chunk_no, chunk_text)
+                           ORDER BY hit_rank) AS found
+           FROM hits GROUP BY id) USING (id)"""
+
+CONVERSATION_ANSWERS_SQL = f"""
+SELECT id AS conv_id, len(messages) AS message_count, question, answer,
+       if(question IS NULL, NULL, coalesce(found, [])) AS passages,
+       if(question IS NULL, 'no_content', NULL) AS error
+FROM ({_ANSWERED_CONVERSATIONS})"""
+
+CONVERSATION_STEPS_SQL = f"""
+SELECT id AS conv_id, step.key AS step_path, if(question IS NULL, 'ERROR', 'OK') AS span_status,
+       step.value AS step_output, if(step_path = 'chain', messages, NULL) AS messages
+FROM (SELECT *, unnest(map_entries(MAP {{
+          'chain': answer,
+          'chain/branches': NULL,
+          'chain/branches/extract_question': question,
+          'chain/branches/context': context,
+          'chain/branches/context/extract_question': question,
+          'chain/branches/context/retrieve': coalesce(array_to_string(row_nos, ','), ''),
+          'chain/branches/context/format_context': context,
+          'chain/render_prompt': {INSTRUCTION} || context,
+          'chain/chat_model': answer,
+          'chain/parse_answer': answer}})[:if(question IS NULL, 3, 10)]) AS step
+      FROM (SELECT *, {context("texts")} AS context FROM ({_ANSWERED_CONVERSATIONS})))"""
+
+_CORRECTIONS = f"""
+SELECT question_id, question AS corrected, question || chr(10) || expert_reply AS file_text
+FROM ({NEW_TEST_QUESTIONS_SQL}) WHERE expert_reply IS NOT NULL"""
+
+CORRECTED_ANSWERS_SQL = f"""
+WITH extended AS (
+    SELECT row_no, file_path, chunk_text, NULL AS corrected FROM code_chunks
+    UNION ALL
+    SELECT (SELECT coalesce(max(row_no), -1) FROM code_chunks)
+               + row_number() OVER (ORDER BY question_id, chunk_no),
+           '/corrections/' || question_id, chunk_text, corrected
+    FROM ({cut(_CORRECTIONS)})),
+asked AS MATERIALIZED (
+    FROM ({_QUESTIONS})
+    WHERE id IN (SELECT request_id FROM ({REQUEST_VERDICTS_SQL}) WHERE rejections > approvals)),
+hits AS MATERIALIZED ({best_chunks("FROM asked", "FROM extended")})
+SELECT id AS request_id, row_nos, doc_uris, answer,
+       id IN (SELECT id FROM hits JOIN asked USING (id) WHERE corrected = asked.question)
+           AS own_correction
+FROM ({quoted_answers("FROM asked", "FROM hits")})"""

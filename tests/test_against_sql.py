@@ -54,9 +54,13 @@ CHECKS = [
     (search.retrieve_passages, search_sql.TEST_PASSAGES_SQL),
     (search.retrieve_context, search_sql.CONVERSATION_CONTEXTS_SQL),
     (search.retrieve_by_vector, search_sql.VECTOR_HITS_SQL),
+    (search.retrieve_pruned, search_sql.VECTOR_HITS_SQL),
     (search.retrieve_by_other_metrics, search_sql.OTHER_METRIC_HITS_SQL),
     (search.probe_recall_curve, search_sql.RECALL_CURVE_SQL),
     (answering.answer_requests, answering_sql.REQUEST_ANSWERS_SQL),
+    (answering.answer_conversations, answering_sql.CONVERSATION_ANSWERS_SQL),
+    (answering.corrections_to_answers, answering_sql.CORRECTED_ANSWERS_SQL),
+    (answering.trace_conversations, answering_sql.CONVERSATION_STEPS_SQL),
     (answering.codebase_to_answers, answering_sql.ANSWERS_FROM_NOTEBOOKS_SQL),
     (answering.answer_without_context, answering_sql.BASELINE_ANSWERS_SQL),
     (answering.trace_answers, answering_sql.ANSWER_STEPS_SQL),
@@ -94,6 +98,7 @@ CHECKS = [
     (streams.answer_request_stream, streams_sql.STREAMED_ANSWERS_SQL),
     (streams.ingest_export_stream, streams_sql.CURRENT_NOTEBOOK_CHUNKS_SQL),
     (streams.monitor_request_stream, streams_sql.TIMELY_HOURS_SQL),
+    (streams.outage_stream, streams_sql.INCIDENTS_SQL),
     (streams.closed_hours_stream, streams_sql.CLOSED_HOURS_SQL),
     (streams.merge_feedback_stream, streams_sql.RATING_HISTORIES_SQL),
     (streams.unanswered_request_stream, streams_sql.ALERTS_SQL),
