@@ -1,19 +1,32 @@
 """Reliable checkpoints that also measure their rows, so that joins can be chosen by real size."""
 
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from codelore.session import changed_setting, folder_bytes, fresh_folder, limit, shared_folder
+from codelore.session import (
+    changed_setting,
+    folder_bytes,
+    fresh_folder,
+    hadoop_path,
+    limit,
+    shared_folder,
+)
 
 _FIELD_BYTES = 8
 _MAX_FILES_TO_LIST = 1000
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# The folders that `stage` has made inside the innermost block of `passing_stages`.
+_passing_folders: ContextVar[list[str]] = ContextVar("passing_folders")
+
 
 class Measured(NamedTuple):
     """Rows, their number, their size in bytes and any further aggregates."""
@@ -55,12 +68,31 @@ def stage_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stage at least one part, each before the next is asked for, and return all their rows."""
     folder = None
     for part in parts:
-        folder = folder or fresh_folder(part.sparkSession, "stage")
+        if folder is None:
+            folder = fresh_folder(part.sparkSession, "stage")
+            _passing_folders.get([]).append(folder)
         with changed_setting(part.sparkSession, _FREE_SHUFFLE_FILES, "true"):
             part.write.mode("append").parquet(folder)
     return part.sparkSession.read.schema(part.schema).parquet(folder)
 
 
+@contextmanager
+def passing_stages(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the folders that `stage` makes during a `with` block when the block ends.
+
+    The function that is yielded stages rows as if outside the block, and so keeps its result.
+    """
+    outside, folders = copy_context(), []
+    mark = _passing_folders.set(folders)
+    try:
+        yield partial(outside.run, stage)
+    finally:
+        _passing_folders.reset(mark)
+        for folder in folders:
+            storage, path = hadoop_path(spark, folder)
+            storage.delete(path, True)
+
+
 def portions(rows: DataFrame, key: Sequence[str], count: int) -> Iterable[DataFrame]:
     """Split rows by their key into `count` portions that can each be read without the others."""
     if count <= 1:

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from codelore.operators.materialize import passing_stages, stage
 from codelore.session import fresh_folder, shared_folder
 from codelore.sources import stored_table
 from codelore.sources.records import RecordLog
@@ -96,6 +97,21 @@ def test_work_goes_to_the_folder_that_the_session_names(spark):
     assert Path(fresh_folder(spark, "x")).parent == Path(folder)
 
 
+def test_a_block_removes_its_own_stages_and_no_others(spark):
+    def exist(*staged) -> list[bool]:
+        return [Path(rows.inputFiles()[0].removeprefix("file:")).exists() for rows in staged]
+
+    earlier = stage(spark.range(3))
+    with passing_stages(spark) as keep_result:
+        with passing_stages(spark) as keep:
+            innermost = stage(earlier)
+            inner = keep(innermost)
+        assert exist(innermost, inner) == [False, True]
+        result = keep_result(inner)
+    assert exist(earlier, inner, result) == [True, False, True]
+    assert tuples(result) == [(0,), (1,), (2,)]
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
