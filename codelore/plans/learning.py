@@ -32,13 +32,15 @@ def fit_embedder(
 
     A term's weight is its inverse document frequency, and unseen terms weigh nothing. Terms are
     counted in hash `slots`, by default so many that at most one term in thirty shares its slot.
-    Every task needs the weights, so they must fit into the limit `centreBytes`.
+    Every task needs the weights, so they must fit into the limit `centreBytes`. Beyond it more
+    terms share a slot, and with it a weight.
     """
     terms = F.array_distinct(F.regexp_extract_all("chunk_text", F.lit(TERM), 0))
     terms = chunks.select(F.explode(terms).alias("term"))
     vocabulary = measure(terms.groupBy(F.crc32("term").alias("hash")).count())
-    slots = slots or max(_SLOTS_PER_TERM * vocabulary.rows, _MIN_SLOTS)
-    if slots * np.dtype(_WEIGHT_TYPE).itemsize > limit(chunks.sparkSession, "centreBytes"):
+    room = limit(chunks.sparkSession, "centreBytes") // np.dtype(_WEIGHT_TYPE).itemsize
+    slots = slots or min(max(_SLOTS_PER_TERM * vocabulary.rows, _MIN_SLOTS), room)
+    if slots > room:
         raise ValueError(f"{slots} weights do not fit; give fewer slots or raise centreBytes")
     counts = vocabulary.df.groupBy((F.col("hash") % slots).alias("slot"))
     counts = counts.agg(F.sum("count").alias("count"))

@@ -155,6 +155,13 @@ def test_a_learned_embedder_survives_storage_and_unseen_words(spark, location):
     assert np.array_equal(rare, dotted) and not unseen.any() and not loaded.embed([""]).any()
 
 
+def test_a_vocabulary_beyond_the_limit_shares_slots(spark, location, configure):
+    configure({"centreBytes": 200})
+    chunks = frame(spark, "code_chunks", [chunk(n, f"term{n}") for n in range(300)])
+    embedder = learning.fit_embedder(chunks, location)
+    assert embedder.weights.nbytes == 200 and embedder.embed(["term0", "term299"]).any(axis=1).all()
+
+
 def test_learned_hits_are_the_nearest_by_brute_force(spark, odd_tables, location):
     chunks, questions = read_tables(spark, odd_tables, "code_chunks", "eval_questions")
     embedder = learning.fit_embedder(chunks, location)
