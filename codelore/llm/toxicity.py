@@ -19,13 +19,13 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from codelore.functions.values import evaluated_once
 from codelore.llm.batches import offsets, text_slices, text_spans
 from codelore.llm.hashing import shingle_sets
 from codelore.llm.sharing import share
 from codelore.llm.toxicity_features import FEATURES, INSULTS, Lexicon, dense_features, terms_by_text
-from codelore.operators.materialize import Measured, measure_staged, stage
+from codelore.operators.materialize import Measured, measure, measure_staged, stage
 from codelore.operators.matrices import to_lists
-from codelore.operators.skew import latest
 
 THRESHOLD = 0.3
 
@@ -40,9 +40,8 @@ _TEXT_WEIGHT = 500
 _WEIGHT_STEP = 2.0**-20
 # The standard deviations by which a term's share of toxic sightings is marked down.
 _CAUTION = 2.0
-# Learned terms travel to every task; longer ones are not words.
-_MAX_TERM_CHARS = 64
-_FAMILY_SHINGLE_WORDS = 3
+_MAX_LEXICON_BYTES = 64 << 20
+_FOLD_SHINGLE_WORDS = 3
 _ROWS_PER_BOOSTING_TASK = 25_000
 # A leaf needs so many examples, or half of those with the rarer label if that is less.
 _LEAF_EXAMPLES = 5
@@ -84,15 +83,18 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 50_000,
-    max_terms: int = 50_000,
+    max_terms: int | None = None,
     n_trees: int = 16,
     insults: Sequence[str] = INSULTS,
 ) -> ToxicityModel:
     """Learn from the texts of `docs` that `labels` (doc_id, toxic) marks with 0 or 1.
 
-    At most `max_examples` labelled ids are used, picked by hash, and the lexicon keeps its
-    `max_terms` strongest terms. Other labels and null ids are ignored, and an id with both labels
-    is toxic. Copies and close near copies of a text count once.
+    At most `max_examples` labelled ids are used, picked by hash. Other labels and null ids are
+    ignored, and an id with both labels is toxic. Equal texts with the same label count once.
+
+    The lexicon holds every term that speaks for toxicity. If they are too many to broadcast, a
+    `ValueError` asks for `max_terms`, which keeps only so many of the strongest. If the trees need
+    the calibration fold to see both labels, their scores stay uncalibrated.
     """
     examples = _examples(docs, labels, max_examples)
     base_rate = examples.figures["base_rate"] or 0.0
@@ -104,11 +106,10 @@ def fit_toxicity(
     featured = examples.df.withColumn("numbers", _features(lexicon, F.col("fold")))
     featured = stage(featured.drop("text"))
 
-    calibrating = F.col("fold") == _CALIBRATION_FOLD
-    enough = 0 < (examples.figures["boosted_rate"] or 0) < 1
-    boosted = featured.where(~calibrating) if enough else featured
+    can_spare_fold = 0 < (examples.figures["boosted_rate"] or 0) < 1
+    calibrating = (F.col("fold") == _CALIBRATION_FOLD) & can_spare_fold
     tasks = examples.rows // _ROWS_PER_BOOSTING_TASK + 1
-    boosted = boosted.repartition(tasks, "family").sortWithinPartitions("family", "label")
+    boosted = featured.where(~calibrating).repartition(tasks, "lot").sortWithinPartitions("lot")
     n_rarer = round(examples.rows * min(base_rate, 1 - base_rate))
     booster = GBTClassifier(maxIter=n_trees, maxDepth=2, stepSize=0.3, maxBins=64, seed=0)
     booster.setMinInstancesPerNode(min(_LEAF_EXAMPLES, max(n_rarer // 2, 1)))
@@ -123,13 +124,16 @@ def fit_toxicity(
 
 
 def _examples(docs: DataFrame, labels: DataFrame, most: int) -> Measured:
-    """Store one text for each family of near copies and each label, with the family's fold."""
+    """Store each distinct pair of text and label with its fold.
+
+    The smallest shingle picks the fold, so near copies rarely vouch for each other across folds.
+    """
 
     @F.arrow_udf("long")
     def smallest_shingle(texts: pa.Array) -> pa.Array:
         smallest = np.zeros(len(texts), np.int64)
         for span in text_spans(texts):
-            sets = shingle_sets(texts[span], _FAMILY_SHINGLE_WORDS)
+            sets = shingle_sets(texts[span], _FOLD_SHINGLE_WORDS)
             filled = np.flatnonzero(sets.counts)
             smallest[span][filled] = sets.values[offsets(sets.counts)[filled]]
         return pa.array(smallest)
@@ -144,19 +148,19 @@ def _examples(docs: DataFrame, labels: DataFrame, most: int) -> Measured:
         .limit(most)
     )
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    texts = texts.withColumn("family", smallest_shingle("text"))
-    examples = latest(texts, ["family", "label"], ["doc_id", "text"]).drop("doc_id")
+    fold = (smallest_shingle("text") % _FOLDS).cast("int")
+    examples = texts.select("text", "label").distinct()
     return measure_staged(
-        examples.withColumn("fold", (F.col("family") % _FOLDS).cast("int")),
+        examples.withColumns({"fold": fold, "lot": F.xxhash64("text", "label")}),
         base_rate=F.avg(label),
         boosted_rate=F.avg(F.when(F.col("fold") != _CALIBRATION_FOLD, label)),
     )
 
 
 def _learn_lexicon(
-    examples: DataFrame, base_rate: float, most: int, insults: Sequence[str]
+    examples: DataFrame, base_rate: float, most: int | None, insults: Sequence[str]
 ) -> Lexicon:
-    """Weigh each term's sightings in all and in toxic texts by fold; keep the strongest terms."""
+    """Weigh each term's sightings in all and in toxic texts by fold; keep the telling terms."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -177,7 +181,6 @@ def _learn_lexicon(
     )
     counts = (
         examples.mapInArrow(count, "term string, seen array<double>, toxic array<double>")
-        .where(F.length("term") <= _MAX_TERM_CHARS)
         .unionByName(unseen_insults, allowMissingColumns=True)
         .groupBy("term")
         .agg(*(_sums_by_fold(name).alias(name) for name in ("seen", "toxic")))
@@ -194,14 +197,18 @@ def _learn_lexicon(
 
     variants = [strength(left_out).alias(str(left_out)) for left_out in range(_FOLDS + 1)]
     strongest = F.greatest(*map(str, range(_FOLDS + 1)))
-    kept = (
+    telling = (
         counts.where(listed | (sum(F.col("toxic")[fold] for fold in folds) > 1))
         .select("term", listed.alias("listed"), *variants)
-        .orderBy(strongest.desc(), "term")
-        .limit(most)
-        .where(strongest > 0)
-        .toArrow()
+        .withColumn("strongest", evaluated_once(strongest))
+        .where(F.col("strongest") > 0)
     )
+    if most is not None:
+        telling = telling.orderBy(F.desc("strongest"), "term").limit(most)
+    telling = measure(telling.drop("strongest"))
+    if telling.size > _MAX_LEXICON_BYTES:
+        raise ValueError(f"{telling.rows} terms are too many to send to every task; give max_terms")
+    kept = telling.df.toArrow().sort_by("term")
     strengths = np.column_stack([column.to_numpy() for column in kept.columns[2:]])
     return Lexicon(kept["term"].combine_chunks(), kept["listed"].to_numpy(), strengths)
 

@@ -1,11 +1,13 @@
 """Toxicity on made-up texts, into which the test puts insults and made-up rude words."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from codelore.llm import toxicity
 from codelore.llm.toxicity import THRESHOLD, fit_toxicity
 from codelore.llm.toxicity_features import FEATURES, Lexicon, dense_features, terms_by_text
 from tests.building import frame, tuples
@@ -107,5 +109,64 @@ def test_without_both_labels_the_score_is_their_share(spark, labels, score):
 
 def test_two_examples_are_enough_to_fit(spark):
     docs, labels = documents(spark, ["ta ko", "idiot"]), frame(spark, LABELS, [(0, 0), (1, 1)])
-    (_, clean), (_, toxic) = tuples(fit_toxicity(docs, labels, n_trees=2).score(docs))
+    model = fit_toxicity(docs, labels, n_trees=2)
+    (_, clean), (_, toxic) = tuples(model.score(docs))
     assert clean < THRESHOLD <= toxic
+
+
+def test_rows_that_the_trees_need_are_not_used_to_calibrate_them(spark, monkeypatch):
+    docs, labels = documents(spark, ["ta ko", "idiot"]), frame(spark, LABELS, [(0, 0), (1, 1)])
+    fold = toxicity._examples(docs, labels, 9).df.first().fold
+    monkeypatch.setattr(toxicity, "_CALIBRATION_FOLD", fold)
+    curve = fit_toxicity(docs, labels, n_trees=2).calibration
+    assert list(curve.boundaries) == list(curve.predictions) == [0, 1]
+
+
+def test_only_equal_texts_count_as_one_example(spark):
+    chance = random.Random(3)
+    footer = prose(chance, 40)
+    texts = [f"{prose(chance, 40)} {footer}" for _ in range(2000)]
+    labels = frame(spark, LABELS, [(n, n % 2) for n in range(2100)])
+    assert toxicity._examples(documents(spark, texts + texts[:100]), labels, 5000).rows == 2000
+
+
+def test_the_lexicon_equals_brute_force(spark):
+    chance = random.Random(4)
+    rude = [*RUDE, "ab" * 40]
+    rows = [(text_with(chance, rude * (n % 3 == 0)), n % 5, float(n % 3 == 0)) for n in range(60)]
+    expected = {}
+    for left_out in range(6):
+        seen, toxic = Counter(), Counter()
+        for text, _, label in (row for row in rows if row[1] != left_out):
+            terms = terms_by_text(pa.array([text]))[1].to_pylist()
+            for term in terms:
+                seen[term] += min(500 / len(terms), 1)
+                toxic[term] += min(500 / len(terms), 1) * label
+        for term, n in toxic.items():
+            share = (n + 2 - 2 * (n * (1 - n / seen[term]) + 1) ** 0.5) / (seen[term] + 4)
+            if n > 1 and share > 0.3:
+                expected[term, left_out] = pytest.approx((share - 0.3) / 0.7, abs=1e-5)
+
+    examples = frame(spark, "text string, fold int, label double", rows)
+    lexicon = toxicity._learn_lexicon(examples, 0.3, None, insults=())
+    cells = zip(*lexicon.strengths.nonzero())
+    assert {(lexicon.terms[n].as_py(), v): lexicon.strengths[n, v] for n, v in cells} == expected
+    assert len(toxicity._learn_lexicon(examples, 0.3, 3, insults=()).terms) == 3
+
+
+@pytest.mark.parametrize(
+    "clean, toxic, feature",
+    [
+        ("you ta ko mi ru ne idiot", "ta ko mi ru ne you idiot", "second_person_proximity"),
+        ("tako miru", "TAKO MIRU", "capitals_rate"),
+        ("tako miru", "tako?? miru??", "punctuation_rate"),
+        ("tako miru", "t4ko m1ru", "obfuscation_rate"),
+    ],
+)
+def test_a_manner_of_writing_alone_can_tell_texts_apart(spark, clean, toxic, feature):
+    chance = random.Random(5)
+    texts = [f"{' '.join(chance.choices('abcdefgh', k=30))} {end}" for end in [clean, toxic] * 80]
+    docs, labels = documents(spark, texts), frame(spark, LABELS, [(n, n % 2) for n in range(120)])
+    model = fit_toxicity(docs, labels, n_trees=2)
+    assert FEATURES[model.trees.trees[0].featureImportances.toArray().argmax()] == feature
+    assert [score >= THRESHOLD for _, score in tuples(model.score(docs))] == [False, True] * 80
