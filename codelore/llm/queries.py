@@ -17,9 +17,11 @@ from codelore.llm.mixing import cyclic_weights, draw_mix
 from codelore.llm.nearest_neighbours import build_graph_index, search_graph_index
 from codelore.llm.spelling import count_words, group_variants, letter_runs
 from codelore.llm.suffix_tree import fit_suffix_tree, score_texts
+from codelore.llm.token_counts import build_count_trees
 from codelore.llm.url_filter import ALLOW, BLOCK, compile_url_filter
 from codelore.llm.vocabularies import vocabulary_file
 from codelore.llm.whitening import fit_whitening
+from codelore.operators.materialize import stage
 from codelore.operators.skew import spread
 from codelore.sources.tables import table_path
 
@@ -33,6 +35,7 @@ URL_RULES = (
 )
 # The weights that the sources take in turn.
 SOURCE_WEIGHTS = (5, 2, 1)
+COUNTING_VOCABULARY = "byte_bpe_50k.tiktoken"
 PACKING_VOCABULARY = "word_bpe_49k.json"
 
 
@@ -73,6 +76,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", "held_out", "found.*")
 
 
+def stored_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with its token count and tree, stored so that later edits encode little."""
+    docs = _documents(spark, data_dir)
+    return stage(build_count_trees(docs, vocabulary_file(COUNTING_VOCABULARY)))
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log10 probability of each document under a suffix tree of six sevenths of them."""
     docs, held_out = _documents(spark, data_dir), in_fold(7, 2)

@@ -103,7 +103,7 @@ def build_count_trees(
 
     `added_tokens` and `encoded_chars` tell by how much the call changed the count and how much text
     it encoded. `ranks_file` is a vocabulary in tiktoken's format. A null text becomes empty and has
-    no tokens. Null ids and repeated rows stay.
+    no tokens. Null ids and repeated rows stay, and an empty table gives an empty one.
     """
     counter = share(docs.sparkSession, TokenCounter(ranks_file))
 
@@ -120,11 +120,11 @@ def build_count_trees(
 def attach_edits(trees: DataFrame, edits: DataFrame) -> DataFrame:
     """Give each document its `edits` from a table (doc_id, edit_no, start, length, replacement).
 
-    Of the edits that start at the same place, that with the highest `edit_no` counts. A document
-    thus gathers at most one edit for each place, however often the table repeats them.
+    Rows with the same doc_id and edit_no are one edit, however often the table repeats it; if they
+    differ, the last by start, length and replacement counts. A column `edits` is replaced.
     """
     edits = edits.select("doc_id", "edit_no", "start", "length", "replacement")
-    edits = latest(edits, ["doc_id", "start"], ["edit_no", "length", "replacement"])
+    edits = latest(edits, ["doc_id", "edit_no"], ["start", "length", "replacement"])
     gathered = F.collect_list(F.struct("start", "length", "replacement")).cast(EDITS_TYPE)
     by_document = measure(edits.groupBy("doc_id").agg(gathered.alias("edits")))
     return lookup(trees.drop("edits"), by_document, ["doc_id"], "left")
@@ -135,7 +135,8 @@ def apply_edits(trees: DataFrame, ranks_file: str, segment_chars: int = SEGMENT_
 
     An edit replaces `length` characters from `start`, counted from 0 in the text as it was before
     the call. Edits apply in order of start and are clipped to the text that earlier ones left. A
-    null length or replacement is empty, and an edit without a start is ignored.
+    null length or replacement is empty, and an edit without a start is ignored. Only rows with
+    edits reach Python, and the others pass as they are. So `trees` is read twice; store it first.
     """
     counter = share(trees.sparkSession, TokenCounter(ranks_file))
 
@@ -145,9 +146,12 @@ def apply_edits(trees: DataFrame, ranks_file: str, segment_chars: int = SEGMENT_
             edited = (_edit_document(row, segment_chars, counter.value) for row in rows)
             yield _tree_rows(batch["doc_id"], edited)
 
-    edits = F.col("edits").cast(EDITS_TYPE)
-    rows = trees.select("doc_id", "text", "char_sums", "token_sums", edits)
-    return rows.mapInArrow(edit, from_arrow_schema(_TREE_SCHEMA))
+    edits, schema = F.col("edits").cast(EDITS_TYPE), from_arrow_schema(_TREE_SCHEMA)
+    is_edited = F.zeroifnull(F.array_size(edits)) > 0
+    edited = trees.where(is_edited).select("doc_id", "text", "char_sums", "token_sums", edits)
+    no_work = dict.fromkeys(["added_tokens", "encoded_chars"], F.lit(0))
+    untouched = trees.where(~is_edited).withColumns(no_work).select(*schema.names)
+    return edited.mapInArrow(edit, schema).union(untouched)
 
 
 def _leaves(text: str, least_chars: int, counter: TokenCounter) -> list[Leaf]:

@@ -7,6 +7,7 @@ from tokenizers import Tokenizer
 
 from codelore.llm.token_counts import EDITS_TYPE, apply_edits, attach_edits, build_count_trees
 from codelore.llm.vocabularies import vocabulary_file
+from codelore.operators.materialize import stage
 from tests.building import frame, tuples
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, table
 
@@ -44,10 +45,11 @@ def test_counts_follow_several_revisions(spark, ranks, count, segment_chars):
             room = len(text)
             for start in sorted({chance.randint(0, room) for _ in range(4)}, reverse=True):
                 length = min(chance.choice([0, 1, 3, 50]), room - start)
-                edits.append((doc_id, 0, start, length, noise(chance.choice([0, 2, 30]))))
+                edits.append((doc_id, len(edits), start, length, noise(chance.choice([0, 2, 30]))))
                 text, room = text[:start] + edits[-1][-1] + text[start + length :], start
             texts[doc_id] = text
-        trees = apply_edits(attach_edits(trees, frame(spark, EDITS, edits)), ranks, segment_chars)
+        trees = attach_edits(stage(trees), frame(spark, EDITS, edits))
+        trees = apply_edits(trees, ranks, segment_chars)
 
     rows = trees.orderBy("doc_id").collect()
     assert [(row.text, row.n_tokens) for row in rows] == [(text, count(text)) for text in texts]
@@ -58,10 +60,10 @@ def test_counts_follow_several_revisions(spark, ranks, count, segment_chars):
 def test_a_small_edit_of_a_stored_long_text_encodes_little(spark, ranks, count, location):
     text = prose(random.Random(0), 50_000)
     build_count_trees(documents(spark, [text, text]), ranks).write.parquet(location)
-    edits = frame(spark, EDITS, [(0, 1, 99_999, 3, "old"), *[(0, 2, 99_999, 2, "new words")] * 50])
+    edits = frame(spark, EDITS, [(0, 1, 99_999, 0, "old "), *[(0, 2, 99_999, 2, "new words")] * 50])
     edited = apply_edits(attach_edits(spark.read.parquet(location), edits), ranks)
     changed, untouched = tuples(edited, "doc_id", "added_tokens", "encoded_chars")
-    assert changed[1] == count(f"{text[:99_999]}new words{text[100_001:]}") - count(text)
+    assert changed[1] == count(f"{text[:99_999]}old new words{text[100_001:]}") - count(text)
     assert changed[2] < 300 and untouched == (1, 0, 0)
 
 
@@ -77,3 +79,8 @@ def test_a_word_or_a_gap_of_over_a_million_characters(spark, ranks, count):
     texts = ["ab" * 600_000, "a" + " " * 1_200_000 + "b", "a" + "\n" * 1_200_001]
     trees = build_count_trees(documents(spark, texts), ranks)
     assert tuples(trees, "doc_id", "n_tokens") == list(enumerate(map(count, texts)))
+
+
+def test_an_empty_table_has_no_counts(spark, ranks):
+    trees = build_count_trees(documents(spark, []), ranks)
+    assert not apply_edits(attach_edits(trees, frame(spark, EDITS, [])), ranks).collect()
