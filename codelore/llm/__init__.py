@@ -2,4 +2,7 @@
 
 They read `documents` (doc_id, text, lang, source), `embeddings` (vec_id, embedding) or `pages`
 (page_id, url), and ignore any further column. Nothing else in the library imports this package.
+
+Every operator gives an empty result for an empty table. Texts are read whole and never split, so a
+task needs some tens of times the memory of the longest one.
 """

@@ -114,9 +114,10 @@ def cut_pieces(
 def pack_pieces(pieces: DataFrame, shards: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Give rows with a `doc_id`, a `piece` and a `length` their `sequence_id` and `offset`.
 
-    Other columns are carried along. Rows stream through a task, which holds only the numbers of
-    its open sequences. They are dealt by id and by the partition that they come from, which a
-    retried task repeats, so that even copies of one row spread out.
+    Columns of those two names are replaced, all others are carried along, and an empty table gives
+    an empty one. Rows stream through a task, which holds only the numbers of its open sequences.
+    They are dealt by id and by the partition that they come from, which a retried task repeats, so
+    that even copies of one row spread out.
     """
     pieces = pieces.drop("sequence_id", "offset")
     shard = F.pmod(F.xxhash64("doc_id", "piece", F.spark_partition_id()), F.lit(shards))

@@ -2,7 +2,7 @@
 
 The components come from Golub-Kahan-Lanczos bidiagonalisation of X, the matrix of centred rows
 (Golub and Kahan, SIAM J. Numer. Anal. 1965). A step is one scan, in which every task forms its rows
-of the next left vector u = Xv - beta u' and at once its share of the product of X transposed with u.
+of the next left vector u = Xv - beta u' and at once its share of X transposed times u.
 Only those sums leave the tasks, so no row is shuffled and no covariance matrix is formed.
 
 A left vector is as long as the table. It is kept as the short vector w with u = Xw, from which any
@@ -145,7 +145,7 @@ class _RowMatrix:
         return np.array([total for _, total in totals])
 
     def left_products(self, weights: np.ndarray) -> tuple[np.ndarray, float]:
-        """For u = X `weights`, return the product of X transposed with u, and u's squared length."""
+        """For u = X `weights`, return X transposed times u, and u's squared length."""
 
         def share(some: np.ndarray) -> np.ndarray:
             left = some @ weights

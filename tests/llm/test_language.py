@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from codelore.llm.hashing import scramble
-from codelore.llm.language import keep_languages, learn_languages
+from codelore.llm.language import DIMENSIONS, keep_languages, learn_languages
 from tests.building import tuples
 from tests.llm.corpus import DOCUMENTS, documents, prose, table
 
@@ -37,23 +37,36 @@ def test_new_texts_get_their_language_from_the_order_of_their_letters(spark, pro
     assert all(0.5 < score <= 1 for _, score in found)
 
 
-def test_the_score_is_the_cosine_of_bound_and_bundled_letter_vectors(spark, profiles):
-    words = profiles.prototypes.shape[1] // 64
+def bundled(plain: str) -> np.ndarray:
+    """The sum of a text's trigram vectors, with weights of length 1."""
+    words = DIMENSIONS // 64
 
     def vector(letter: str, place: int) -> np.ndarray:
         bits = np.unpackbits(scramble(ord(letter) * words + np.arange(words)).view(np.uint8))
         return np.roll(1 - 2.0 * bits, 8 * place)
 
-    plain = " tako tako mi "
     counts = Counter(zip(plain, plain[1:], plain[2:]))
-    profile = sum(
-        round(4 * n**0.5) * vector(a, 2) * vector(b, 1) * vector(c, 0)
-        for (a, b, c), n in counts.items()
-    )
+    weights = np.array([round(4 * n**0.5) for n in counts.values()])
+    trigrams = [vector(a, 2) * vector(b, 1) * vector(c, 0) for a, b, c in counts]
+    return weights / np.linalg.norm(weights) @ trigrams
+
+
+def test_the_score_is_the_cosine_of_bound_and_bundled_letter_vectors(spark, profiles):
+    profile = bundled(" tako tako mi ")
     cosine = profiles.prototypes[0] @ profile / np.linalg.norm(profile)
     assert identify(spark, profiles, ["Tako, TAKO -- 7 mi!"]) == [("aa", pytest.approx(cosine))]
 
 
+def test_prototypes_equal_brute_force_and_a_tie_goes_to_the_first(spark):
+    chance = random.Random(2)
+    texts = [prose(chance, size) for size in (1, 5, 5, 80)] * 2
+    rows = [*((None, text, "zz") for text in texts), (1, "ur en", "yy"), (2, "ur en", "xx")]
+    learned = learn_languages(table(spark, DOCUMENTS, rows))
+    total = sum(bundled(f" {text} ") for text in texts)
+    assert learned.prototypes[2] == pytest.approx(total / np.linalg.norm(total), abs=1e-6)
+    assert identify(spark, learned, ["ur en"]) == [("xx", pytest.approx(1))]
+
+
 def test_texts_without_letters_are_undetermined_and_go_with_unknown_scripts(spark, profiles):
     texts = [None, "", " 12 !? 😀", "漢字の文章です", "tako mine ruta", "дако мине"]
     found = identify(spark, profiles, texts)

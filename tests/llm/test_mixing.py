@@ -78,3 +78,9 @@ def test_sources_take_turns_by_code_point_with_null_last(spark):
 def test_bad_rules_are_refused():
     with pytest.raises(ValueError, match="max_copies"):
         MixRule(max_copies=0)
+
+
+@pytest.mark.parametrize("rows", [[], [(1, "w " * 2_000_000, None, "hot")]], ids=["empty", "long"])
+def test_a_table_of_no_text_or_of_one_very_long_text_is_taken_as_it_is(spark, corpus, rows):
+    drawn = draw_mix(table(spark, DOCUMENTS, rows), corpus[2])
+    assert tuples(drawn, "size", "copies") == [(2_000_000, 1)] * len(rows)

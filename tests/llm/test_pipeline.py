@@ -53,6 +53,7 @@ def test_each_stage_takes_out_what_it_should_and_nothing_else(spark, tmp_path):
 
 def test_an_empty_corpus_passes_all_stages(spark, tmp_path):
     assert not corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).collect()
+    assert spark.conf.get(corpus_pipeline.BATCH_SETTING, None) is None
 
 
 def test_a_stage_bounds_batches_and_keeps_longer_rows_whole(spark):

@@ -1,14 +1,22 @@
 """The ready-made corpus queries on the usual tables."""
 
+import math
+import zlib
+from collections import Counter, defaultdict
+
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from codelore.llm import queries, queries_sql
+from codelore.llm.vocabularies import vocabulary_file
 from codelore.sources.tables import table_path
+from tests.building import tuples
 from tests.comparing import assert_same_rows, data_dir
+from tests.llm.corpus import words_of
 
 CHECKS = [
     (queries.url_verdicts, queries_sql.URL_VERDICTS_SQL),
@@ -24,6 +32,11 @@ def folder():
     return data_dir("sf0.01")
 
 
+@pytest.fixture
+def docs(spark, folder):
+    return tuples(queries.read_corpus_table(spark, folder, "documents"), "doc_id", "text", "source")
+
+
 @pytest.mark.parametrize("query, sql", CHECKS, ids=[query.__name__ for query, _ in CHECKS])
 def test_exact_queries_match_their_sql(spark, folder, query, sql):
     with duckdb.connect() as connection:
@@ -61,16 +74,44 @@ def test_held_out_languages(spark, folder):
     assert found.agg(F.avg((found.lang == found.lang_pred).cast("int"))).first()[0] > 0.98
 
 
-def test_contexts_help_on_held_out_texts(spark, folder):
-    scores = queries.language_model_scores(spark, folder).where("held_out")
-    base, model = scores.agg(F.sum("base_score"), F.sum("score")).first()
+def test_base_scores_are_exact_and_contexts_help_on_held_out_texts(spark, folder, docs):
+    tokens = {own: [*words_of(text), None] for own, text, _ in docs}
+    held_out = {own: zlib.crc32(str(own).encode()) % 7 == 2 for own in tokens}
+    counts = Counter(token for own in tokens if not held_out[own] for token in tokens[own])
+    total, scores = counts.total(), queries.language_model_scores(spark, folder)
+    for row, (own, words) in zip(tuples(scores), tokens.items(), strict=True):
+        base = sum(math.log10((counts[word] + 1) / (total + len(counts) + 1)) for word in words)
+        known = sum(word in counts for word in words)
+        assert row[:6] == (own, held_out[own], len(words), known, total, pytest.approx(base))
+    base, model = scores.where("held_out").agg(F.sum("base_score"), F.sum("score")).first()
     assert base < model < 0
 
 
-def test_packed_sequences_are_nearly_full(spark, folder):
-    filled = queries.packed_pieces(spark, folder).groupBy("sequence_id").sum("length").collect()
-    assert max(size for _, size in filled) == 2048
-    assert sum(size for _, size in filled) > 0.99 * 2048 * len(filled)
+def test_packed_sequences_hold_every_piece_and_are_nearly_full(spark, folder, docs):
+    tokenizer, expected = Tokenizer.from_file(vocabulary_file(queries.PACKING_VOCABULARY)), []
+    for own, text, _ in docs:
+        ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 0], "<u4")
+        pieces = enumerate(np.split(ids, range(2048, len(ids), 2048)))
+        expected += [(own, n, 2048 * n, len(piece), zlib.crc32(piece)) for n, piece in pieces]
+    packed, filled = queries.packed_pieces(spark, folder).orderBy("offset").collect(), Counter()
+    assert sorted(row[:5] for row in packed) == expected
+    for row in packed:
+        assert row.offset == filled[row.sequence_id]
+        filled[row.sequence_id] += row.length
+    assert max(filled.values()) == 2048 and filled.total() > 0.99 * 2048 * len(filled)
+
+
+def test_targets_follow_the_weights_up_to_three_times_a_source(spark, folder, docs):
+    sizes = defaultdict(int)
+    for _, text, source in docs:
+        sizes[source] += len(words_of(text))
+    weights, targets = {name: (5, 2, 1)[n % 3] for n, name in enumerate(sorted(sizes))}, {}
+    for name in sorted(sizes, key=lambda name: sizes[name] / weights[name]):
+        left = sum(sizes.values()) - sum(targets.values())
+        targets[name] = min(left / sum(weights.values()) * weights.pop(name), 3 * sizes[name])
+    for row, (own, text, name) in zip(tuples(queries.source_mix(spark, folder)), docs, strict=True):
+        assert row[:4] == (own, len(words_of(text)), sizes[name], pytest.approx(targets[name]))
+        assert 0 <= row[4] <= 3 * row[1]
 
 
 def test_each_source_comes_within_half_a_document_of_its_target(spark, folder):
