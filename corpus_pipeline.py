@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage is a function of a session, the documents that the stage before it kept, and the data
-folder. All but the last return rows of `documents`, unchanged. Unless the session has its own value for
-`BATCH_SETTING`, a stage sets it to `BATCH_BYTES`, and leaves it so for whoever writes the result.
+folder. All but the last return rows of `documents`, unchanged, and an empty table gives an
+empty one. Unless the session has its own value for `BATCH_SETTING`, a stage sets it to
+`BATCH_BYTES` and leaves it so for whoever writes the result; `run` puts it back.
 
 Run it with `python corpus_pipeline.py DATA OUTPUT`, or the same through spark-submit.
 """
@@ -18,9 +19,9 @@ from codelore.llm.packing import pack_documents
 from codelore.llm.queries import PACKING_VOCABULARY, SOURCE_WEIGHTS, read_corpus_table
 from codelore.llm.toxicity import fit_toxicity
 from codelore.llm.vocabularies import vocabulary_file
-from codelore.operators.materialize import stage
+from codelore.operators.materialize import passing_stages
 from codelore.operators.skew import spread
-from codelore.session import get_session
+from codelore.session import changed_setting, get_session
 
 # A task holds several copies of each Arrow batch outside the heap, and Spark's default batch of
 # long texts or token ids is tens of megabytes. A longer row still passes, whole.
@@ -31,6 +32,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Learn the languages from `lang`, and drop the texts that are in none of them.
 
     Texts that are null or have no letter go. Rows with a null `lang` are judged like the others.
+    Repeated rows each teach, and stay or go together.
     """
     docs = _prepared(spark, docs)
     return keep_languages(docs, learn_languages(docs))
@@ -39,7 +41,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn toxicity from the documents that `labels` covers, and drop the texts found toxic.
 
-    Null texts are judged as empty ones. If no document has a label, all stay.
+    Null texts are judged as empty ones. If no document has a label, all stay. Repeated rows teach
+    once, and stay or go together.
     """
     docs = _prepared(spark, docs)
     return fit_toxicity(docs, read_corpus_table(spark, sf_dir, "labels")).keep_clean(docs)
@@ -56,7 +59,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources' words follow their weights.
 
-    A null source is a source of its own. Texts without words go.
+    A null source is a source of its own. Texts without words go. Each repeated row counts.
     """
     docs = _prepared(spark, docs)
     return mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHTS))
@@ -80,11 +83,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`, storing the result of each in the shared folder."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, apply_stage in STAGES:
-        docs = stage(apply_stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to `documents`, storing the result of each in the shared folder.
+
+    Only the last one's files stay there.
+    """
+    docs, (*earlier, (_, last_stage)) = read_corpus_table(spark, sf_dir, "documents"), STAGES
+    batch_bytes = spark.conf.get(BATCH_SETTING, None) or BATCH_BYTES
+    with changed_setting(spark, BATCH_SETTING, batch_bytes), passing_stages(spark) as keep_result:
+        for _, apply_stage in earlier:
+            with passing_stages(spark) as keep:
+                docs = keep(apply_stage(spark, docs, sf_dir))
+        return keep_result(last_stage(spark, docs, sf_dir))
 
 
 def _prepared(spark: SparkSession, docs: DataFrame) -> DataFrame:
