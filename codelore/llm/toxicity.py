@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from codelore.functions.values import evaluated_once
-from codelore.llm.batches import offsets, text_slices, text_spans
+from codelore.llm.batches import ranges, text_slices, text_spans
 from codelore.llm.hashing import shingle_sets
 from codelore.llm.sharing import share
 from codelore.llm.toxicity_features import FEATURES, INSULTS, Lexicon, dense_features, terms_by_text
@@ -41,6 +41,7 @@ _WEIGHT_STEP = 2.0**-20
 # The standard deviations by which a term's share of toxic sightings is marked down.
 _CAUTION = 2.0
 _MAX_LEXICON_BYTES = 64 << 20
+_FOLD_SHINGLES = 4
 _FOLD_SHINGLE_WORDS = 3
 _ROWS_PER_BOOSTING_TASK = 25_000
 # A leaf needs so many examples, or half of those with the rarer label if that is less.
@@ -126,17 +127,18 @@ def fit_toxicity(
 def _examples(docs: DataFrame, labels: DataFrame, most: int) -> Measured:
     """Store each distinct pair of text and label with its fold.
 
-    The smallest shingle picks the fold, so near copies rarely vouch for each other across folds.
+    A text's few smallest shingles pick its fold. Near copies mostly share them all, and so do not
+    vouch for each other across folds; texts with just a passage in common seldom do.
     """
 
     @F.arrow_udf("long")
-    def smallest_shingle(texts: pa.Array) -> pa.Array:
-        smallest = np.zeros(len(texts), np.int64)
+    def sketch(texts: pa.Array) -> pa.Array:
+        sketches = np.zeros(len(texts), np.int64)
         for span in text_spans(texts):
             sets = shingle_sets(texts[span], _FOLD_SHINGLE_WORDS)
-            filled = np.flatnonzero(sets.counts)
-            smallest[span][filled] = sets.values[offsets(sets.counts)[filled]]
-        return pa.array(smallest)
+            smallest = sets.where(ranges(0, sets.counts) < _FOLD_SHINGLES)
+            np.bitwise_xor.at(sketches[span], smallest.owners(), smallest.values)
+        return pa.array(sketches)
 
     label = F.col("label")
     chosen = (
@@ -148,7 +150,7 @@ def _examples(docs: DataFrame, labels: DataFrame, most: int) -> Measured:
         .limit(most)
     )
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    fold = (smallest_shingle("text") % _FOLDS).cast("int")
+    fold = (sketch("text") % _FOLDS).cast("int")
     examples = texts.select("text", "label").distinct()
     return measure_staged(
         examples.withColumns({"fold": fold, "lot": F.xxhash64("text", "label")}),

@@ -164,9 +164,9 @@ def test_the_lexicon_equals_brute_force(spark):
     ],
 )
 def test_a_manner_of_writing_alone_can_tell_texts_apart(spark, clean, toxic, feature):
-    chance = random.Random(5)
-    texts = [f"{' '.join(chance.choices('abcdefgh', k=30))} {end}" for end in [clean, toxic] * 80]
-    docs, labels = documents(spark, texts), frame(spark, LABELS, [(n, n % 2) for n in range(120)])
-    model = fit_toxicity(docs, labels, n_trees=2)
+    chance, endings = random.Random(5), [clean, toxic, *["tako miru"] * 6] * 60
+    texts = [f"{' '.join(chance.choices('abcdefgh', k=30))} {ending}" for ending in endings]
+    docs, truth = documents(spark, texts), [int(ending == toxic) for ending in endings]
+    model = fit_toxicity(docs, frame(spark, LABELS, enumerate(truth[:400])), n_trees=2)
     assert FEATURES[model.trees.trees[0].featureImportances.toArray().argmax()] == feature
-    assert [score >= THRESHOLD for _, score in tuples(model.score(docs))] == [False, True] * 80
+    assert [score >= THRESHOLD for _, score in tuples(model.score(docs))] == truth
