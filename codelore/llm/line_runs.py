@@ -29,6 +29,7 @@ _ENTRY = "line binary, doc_id long, common boolean"
 _FRESH_RUNS = 3
 _FIRST_LEVEL_ENTRIES_PER_BUCKET = 250_000
 _LEVEL_GROWTH = 10
+_TASKS_PER_POOL = 16
 
 
 @dataclass(frozen=True)
@@ -75,11 +76,14 @@ class LineRuns:
 
     def unrecorded(self, sightings: DataFrame) -> DataFrame:
         """The entries of a batch that tell something which no run does."""
-        held = sightings.select("line", "doc_id", F.lit(False).alias("common")).distinct()
-        # The constant bound lets each task drop a line's further documents before the shuffle.
-        place = F.row_number().over(Window.partitionBy("line").orderBy(F.desc("doc_id")))
-        largest = held.withColumn("place", place).where(F.col("place") <= self.rule.min_docs)
-        news = self._condensed(largest.repartition(self.buckets, "line"))
+        # Each task drops all but a line's largest documents before the shuffle, as the bound is a
+        # constant. A few tasks pool theirs and do so again, before all meet in the line's bucket.
+        pool = F.floor(F.spark_partition_id() / _TASKS_PER_POOL).alias("pool")
+        place = F.dense_rank().over(Window.partitionBy("line", "pool").orderBy(F.desc("doc_id")))
+        largest = sightings.select("line", "doc_id", pool).withColumn("place", place)
+        largest = largest.where(F.col("place") <= self.rule.min_docs).distinct()
+        held = largest.select("line", "doc_id").repartition(self.buckets, "line").distinct()
+        news = self._condensed(held.withColumn("common", F.lit(False)))
         for run in self.runs:
             known = self._read(run).toDF("known_line", "known_id", "known_common")
             same_entry = (F.col("doc_id") == F.col("known_id")) & ~F.col("common")
