@@ -164,7 +164,7 @@ def test_the_lexicon_equals_brute_force(spark):
     ],
 )
 def test_a_manner_of_writing_alone_can_tell_texts_apart(spark, clean, toxic, feature):
-    chance, endings = random.Random(5), [clean, toxic, *["tako miru"] * 6] * 60
+    chance, endings = random.Random(5), [clean, toxic, *["you ta ko mi ru ne tako miru"] * 6] * 60
     texts = [f"{' '.join(chance.choices('abcdefgh', k=30))} {ending}" for ending in endings]
     docs, truth = documents(spark, texts), [int(ending == toxic) for ending in endings]
     model = fit_toxicity(docs, frame(spark, LABELS, enumerate(truth[:400])), n_trees=2)
