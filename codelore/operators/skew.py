@@ -7,6 +7,7 @@ operators look for hot keys first, and use the plain form when there is none.
 import math
 from collections.abc import Callable, Sequence
 from functools import cache
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,8 +21,9 @@ _MAX_HOT_KEYS = 1000
 _SIGHTINGS = 200
 _MIN_SPREAD_BYTES_PER_TASK = 96 << 10
 _MAX_SPREAD_BYTES = 256 << 20
-# Wanted keys reach a scan as at most this many ranges.
+# Wanted keys reach a scan as at most this many ranges, chosen among so many stretches each.
 _KEY_RANGES = 128
+_STRETCHES_PER_RANGE = 64
 
 
 def spread(df: DataFrame, *key: str) -> DataFrame:
@@ -135,10 +137,11 @@ def key_filter(wanted: DataFrame) -> Callable[[DataFrame], DataFrame]:
     @cache
     def in_ranges(count: int) -> Column:
         ranges = [(low, high)]
-        if count > 1:
-            stretch = F.floor((position - float(low)) / (float(high - low + 1) / count))
+        if count > 1 and low < high:
+            stretches = count * _STRETCHES_PER_RANGE
+            stretch = F.floor((position - float(low)) / (float(high - low + 1) / stretches))
             found = wanted.dropna(subset=name).groupBy(stretch).agg(*span.values()).collect()
-            ranges = sorted(row[1:] for row in found)
+            ranges = _without_widest_gaps(sorted(row[1:] for row in found), count)
         literal = "timestamp_micros({})" if kind == "timestamp" else "{}"
         between = f"`{name}` BETWEEN {literal} AND {literal}"
         return F.expr(" OR ".join(between.format(*ends) for ends in ranges))
@@ -161,6 +164,13 @@ def latest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFram
     return df.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
+def _without_widest_gaps(spans: list[tuple[int, int]], count: int) -> list[tuple[int, int]]:
+    """Cover ascending spans with at most `count` ranges, which leave out as much as they can."""
+    by_gap = sorted(range(1, len(spans)), key=lambda n: spans[n - 1][1] - spans[n][0])
+    cuts = [0, *sorted(by_gap[: count - 1]), len(spans)]
+    return [(spans[first][0], spans[end - 1][1]) for first, end in pairwise(cuts)]
+
+
 def _own_salt(rows: DataFrame, splits: Column) -> Column:
     hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
     return F.pmod(F.hash(F.spark_partition_id(), *hashable), splits)

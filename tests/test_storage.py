@@ -12,6 +12,7 @@ from codelore.sources import stored_table
 from codelore.sources.records import RecordLog
 from codelore.sources.stored_table import StoredTable
 from tests.building import frame, tuples
+from tests.measuring import work_done
 
 SCHEMA = "key int, value string"
 
@@ -66,6 +67,23 @@ def test_an_open_reader_outlives_later_writes(spark, location):
     assert table.read().columns == ["key", "other"] and table.read().isEmpty()
 
 
+def test_writes_can_go_on_from_an_earlier_version(spark, location):
+    StoredTable(spark, location, ["key"]).replace(frame(spark, SCHEMA, [(1, "a")]))
+    StoredTable(spark, location).upsert(frame(spark, SCHEMA, [(2, "given up")]))
+    StoredTable(spark, location, version=1).upsert(frame(spark, SCHEMA, [(3, "c")]))
+    states = [tuples(StoredTable(spark, location, version=n).read(), "key") for n in (1, None)]
+    assert states == [[(1,)], [(1,), (3,)]]
+
+
+def test_scattered_keys_of_a_ranged_table_cost_about_a_page_each(spark, location, configure):
+    configure({"skewCheckBytes": 0, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    table = StoredTable(spark, location, ["key"], ["key"], ranged=True)
+    table.replace(spark.range(300_000).selectExpr("xxhash64(id) as key"))
+    with work_done(spark) as work:
+        assert table.rows_for(spark.range(100).selectExpr("xxhash64(id) as key")).count() == 100
+    assert work["inputRecords"] < 1.1 * 100 * stored_table._PAGE_ROWS
+
+
 def test_an_empty_upsert_makes_no_new_state(spark, location):
     table = StoredTable(spark, location, ["key"])
     table.replace(frame(spark, SCHEMA, [(1, "a")]))
