@@ -68,11 +68,14 @@ def in_reach(
 ) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Yield some queries at a time, and for each one and each cell whether a hit may be there."""
     step = max(_BOUNDS_AT_ONCE // len(centres), 1)
+    cells = np.column_stack([centres, np.cos(radii), np.sin(radii)])
     for start in range(0, len(queries), step):
         some = queries.slice(start, step)
+        reach = _angles(some["floor"].to_numpy() - _TOLERANCE)
+        # The angle to a centre is at most reach + radius if its cosine is at least that of the sum.
         directions = unit_rows(to_matrix(some["embedding"]))
-        bounds = np.cos(np.maximum(_angles(directions @ centres.T) - radii, 0))
-        yield some, bounds >= some["floor"].to_numpy()[:, None] - _TOLERANCE
+        is_near = np.column_stack([directions, -np.cos(reach), np.sin(reach)]) @ cells.T >= 0
+        yield some, is_near | (reach[:, None] >= np.pi - radii)
 
 
 def _cells_in_reach(cells: DataFrame, queries: Broadcast) -> DataFrame:
@@ -103,6 +106,7 @@ def _candidates(
         radii = np.maximum.reduceat(_angles((directions * centres[parts]).sum(axis=1)), starts)
         items = items.select([key, "embedding"]).append_column("space", pa.array(parts))
         for some, possible in in_reach(asking, centres, radii):
+            _drop_fruitless(possible, some, np.split(directions.astype(np.float32), starts[1:]))
             routed = pa.table(
                 {
                     "query": np.arange(len(some)),
@@ -118,6 +122,17 @@ def _candidates(
                 yield found.set_column(0, "query", names).filter(reaches_floor)
 
 
+def _drop_fruitless(possible: np.ndarray, queries: pa.Table, cells: list[np.ndarray]) -> None:
+    """Score each cell roughly for its `possible` queries, and drop those that find nothing."""
+    directions = unit_rows(to_matrix(queries["embedding"])).astype(np.float32)
+    error = (directions.shape[1] + 4) * np.finfo(np.float32).eps
+    needed = queries["floor"].to_numpy() - _TOLERANCE - error
+    for askers, members in zip(possible.T, cells):
+        rows = np.flatnonzero(askers)
+        for some in np.array_split(rows, len(rows) * len(members) // _BOUNDS_AT_ONCE + 1):
+            askers[some] = (members @ directions[some].T).max(axis=0) >= needed[some]
+
+
 def _by_space(
     queries: pa.Table, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[tuple[pa.Table, pa.RecordBatch]]:

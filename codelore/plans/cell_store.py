@@ -67,7 +67,8 @@ class CellStore:
         key, (table, directory) = index.key, self._tables(index.key)
         changed = materialize(changed.select(key, "embedding", "space", vector_digest()))
         keys = changed.select(key)
-        keys = keys if removed is None else materialize(keys.union(removed.select(key)))
+        if removed is not None:
+            keys = materialize(keys.union(removed.select(F.col(key).cast(keys.dtypes[0][1]))))
         sought = keys.select(F.xxhash64(key).alias("locator")).union(changed.select("digest"))
         found = materialize(directory.rows_for(sought))
         leaving = measure(found.where("of_key").join(keys, key, "left_semi"))
@@ -81,25 +82,27 @@ class CellStore:
 
         touched = arrivals.select("cell").union(leaving.df.select("cell"))
         members, opened = keep_in_bounds(before, arrivals, touched, remaining_in, shape, era)
-        moved = members.where(~F.col("cell").eqNullSafe(F.col("held_in"))).drop("held_in")
-        table.upsert(moved, remove=leaving.df)
+        moved = members.where(~F.col("cell").eqNullSafe(F.col("held_in")))
+        vacated = leaving.df.select("cell", key).union(moved.select("held_in", key).dropna())
+        table.upsert(moved.drop("held_in"), remove=vacated)
         directory.upsert(_entries(moved, key), remove=_entries(leaving.df, key))
         renewed = describe_cells(members, measure(mean_directions(members)))
         cells = before.join(opened, "cell", "left_anti").unionByName(renewed)
         return self._publish(cells, table, directory, shape)
 
     def _tables(self, key: str) -> tuple[StoredTable, StoredTable]:
-        def table(name: str, keys: list[str], order: str) -> StoredTable:
+        def table(name: str, order: str) -> StoredTable:
             place, version = f"{self._cells.location}/{name}", self._cells.properties.get(name, 0)
-            return StoredTable(self._cells.spark, place, keys, [order], version, ranged=True)
+            return StoredTable(spark, place, [order, key], [order], version, ranged=True)
 
-        return table("vectors", [key], "cell"), table("directory", ["locator", key], "locator")
+        spark = self._cells.spark
+        return table("vectors", "cell"), table("directory", "locator")
 
     def _publish(
         self, cells: DataFrame, table: StoredTable, directory: StoredTable, shape: CellShape
     ) -> CellIndex:
         cells, versions = measure(cells), {"vectors": table.version, "directory": directory.version}
-        about = {"key": table.key[0], "bytes": cells.size, "shape": asdict(shape)}
+        about = {"key": table.key[1], "bytes": cells.size, "shape": asdict(shape)}
         self._cells.replace(cells.df, **about, **versions)
         return self.open()
 

@@ -127,7 +127,7 @@ def test_a_sync_puts_only_the_changed_vectors_into_cells(spark, chunks, location
     sync_index(feed, location, EMBEDDER)
     cells = index_cells(spark, location, EMBEDDER)
     added = set(cells.vectors.inputFiles()) - set(before)
-    assert tuples(spark.read.parquet(*added), "row_no") == [(0,)]
+    assert tuples(spark.read.parquet(*added).dropna(subset="embedding"), "row_no") == [(0,)]
     cell_of = dict(tuples(cells.vectors, "row_no", "cell"))
     assert cell_of[0] == cell_of[1] != cell_of[2] and cells.centres.table.rows == 2
 
