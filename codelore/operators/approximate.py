@@ -33,6 +33,10 @@ class Effort:
     margin: float = 0.5
     breadth: float = 2.0
 
+    def times(self, factor: float) -> "Effort":
+        """A rule that reads about so many times as much."""
+        return Effort(factor * self.margin, factor * self.breadth)
+
 
 @dataclass(frozen=True)
 class CellIndex:

@@ -19,6 +19,7 @@ from codelore.operators.matrices import to_lists
 from codelore.operators.postings import PostingIndex
 
 VECTOR_COLUMNS = ("embedding", "text_hash", "embedder_id")
+UNSTORED = "unstored"
 
 _TEXTS_AT_ONCE = 2048
 
@@ -28,6 +29,7 @@ class VectorIndex:
     """Rows with an `embedding`, the embedder that made it, and the roles of the other columns.
 
     A stored index may also hold its vectors as `cells` or `postings`, of which a search reads few.
+    `effort` scales how many an approximate one reads.
     """
 
     rows: DataFrame
@@ -35,9 +37,10 @@ class VectorIndex:
     key: tuple[str, ...] = ("row_no",)
     text: str = "chunk_text"
     uri: str = "file_path"
-    name: str = "unstored"
+    name: str = UNSTORED
     cells: CellIndex | None = None
     postings: PostingIndex | None = None
+    effort: float = 1.0
 
 
 def embed_text(

@@ -45,6 +45,7 @@ def nearest(
     by_time: bool = False,
     spaces_are_cells: bool = False,
     spaces_overlap: bool = False,
+    items_stored: bool = False,
 ) -> DataFrame:
     """Find exactly the best `k` items for every query, among those of the same width.
 
@@ -56,7 +57,7 @@ def nearest(
     `spaces`. With `by_time`, it sees only those with `valid_from <= as_of < valid_to`, where null
     leaves an end open. `spaces_are_cells` says that each query sees a small share of the items,
     and changes only the plan. If `spaces_overlap`, an item has a row for each of its spaces, and
-    is still a query's hit at most once.
+    is still a query's hit at most once. If `items_stored`, many queries read them in place.
 
     Returns the query key, metric, hit_rank (from 1), the item key, score and the item `columns`.
     """
@@ -79,6 +80,7 @@ def nearest(
     elif spaces_are_cells:
         hits = best(_search_by_tiles(asked, offered, item_key, kernel, schema))
     else:
+        offered = offered if items_stored else stage(offered)
         hits = stage_all(map(best, _search_by_blocks(asked, offered, kernel, schema)))
 
     hits = hits.select(F.col("query").alias(query_key), "metric", "hit_rank", *item_key, "score")
@@ -167,8 +169,6 @@ def _search_by_blocks(
 ) -> Iterator[DataFrame]:
     """Yield the candidates of one block of queries after another, releasing each in turn."""
     count = math.ceil(asked.size / limit(items.sparkSession, "tileBytes"))
-    if count > 1:
-        items = stage(items)
     for block in portions(asked.df, ["query"], count):
         queries = _share(block)
         yield _pass_over(items, queries, kernel, schema)

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from codelore.functions.text import text_hash
 from codelore.models import Embedder
 from codelore.models.factories import may_refuse
-from codelore.operators.approximate import retrieve_approx
+from codelore.operators.approximate import Effort, retrieve_approx
 from codelore.operators.changes import visible_periods
-from codelore.operators.index import VectorIndex, embed_text, space_of
+from codelore.operators.index import UNSTORED, VectorIndex, embed_text, space_of
 from codelore.operators.materialize import gauge, materialize
 from codelore.operators.neighbours import nearest, with_item_columns
 from codelore.operators.postings import search_postings
@@ -222,17 +222,20 @@ def _search(
     """Find the hits of embedded searches in whichever form of the index is the least to read."""
     if not (metric == "cosine" and isinstance(k, int)):
         index = replace(index, cells=None, postings=None)
+    space = space_of(F.lit(index.embedder.embedder_id), F.lit(index.embedder.width))
+    searches = searches.withColumn("space", space)
     if approximate and index.postings:
-        hits = search_postings(searches, index.postings, "text_key", k)
-    elif index.cells:
-        space = space_of(F.lit(index.embedder.embedder_id), F.lit(index.embedder.width))
-        search_cells = retrieve_approx if approximate else retrieve_pruned
-        hits = search_cells(searches.withColumn("space", space), index.cells, "text_key", k)
+        hits = search_postings(searches, index.postings, "text_key", k, index.effort)
+    elif approximate and index.cells:
+        hits = retrieve_approx(searches, index.cells, "text_key", k, Effort().times(index.effort))
     elif approximate:
         raise ValueError("approximate search needs an index prepared for it, the cosine and one k")
+    elif index.cells:
+        hits = retrieve_pruned(searches, index.cells, "text_key", k)
     else:
         wanted = {"k": k, "columns": columns, "metrics": [metric]}
-        return nearest(searches, index.rows, "text_key", index.key, **wanted)
+        stored = index.name != UNSTORED
+        return nearest(searches, index.rows, "text_key", index.key, **wanted, items_stored=stored)
     winners = key_filter(hits.select(*index.key))(index.rows)
     return with_item_columns(gauge(hits), winners, index.key, columns)
 

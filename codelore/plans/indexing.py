@@ -98,6 +98,7 @@ def open_index(spark: SparkSession, location: str, embedder: Embedder) -> Vector
         table.properties["text"],
         table.properties["uri"],
         name=table.location.rpartition("/")[2],
+        effort=table.properties.get("effort", 1.0),
         **{name: store.open() for name, store in _search_stores(table).items()},
     )
 

@@ -11,7 +11,7 @@ from codelore.operators.chunking import chunk_documents
 from codelore.operators.index import unstored_index, usable_vectors, vectors_of
 from codelore.operators.materialize import materialize, measure
 from codelore.operators.skew import spread
-from codelore.plans import indexing, vector_stores
+from codelore.plans import indexing, tuning, vector_stores
 from codelore.plans.cell_store import CellStore
 from codelore.queries.defaults import (
     DEPLOYED_EMBEDDER,
@@ -58,6 +58,13 @@ def sync_and_search_index(spark: SparkSession, data_dir: str, first_sync: int =
     return hits.select("call_id", "hit_rank", "row_no", *shown, "score")
 
 
+def tune_search_effort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the least effort at which approximate text search has a recall of 0.9, and store it."""
+    location = store_deployed_index(spark, data_dir, approximate=True)
+    questions = read_table(spark, data_dir, "eval_questions")
+    return tuning.tune_search_effort(questions, location, EMBEDDER)
+
+
 def search_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every logged text search against the chunks as they were at that moment."""
     calls, feed = read_tables(spark, data_dir, "search_calls", "chunk_feed")

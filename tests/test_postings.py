@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from codelore.models import HashEmbedder
 from codelore.operators.index import embed_text
+from codelore.operators.matrices import unit_rows
 from codelore.operators.neighbours import nearest
 from codelore.operators.postings import EFFORT, choose_tiers, post_vectors, search_postings
-from codelore.operators.retrieval import similarity_search
+from codelore.operators.retrieval import retrieve, similarity_search
 from codelore.plans.indexing import create_index, open_index, sync_index
 from codelore.plans.posting_store import PostingStore
+from codelore.plans.tuning import tune_search_effort
 from codelore.sources.stored_table import StoredTable
 from codelore.sources.tables import read_tables
 from tests.building import CountingEmbedder, change, chunk, frame, tuples
@@ -112,6 +114,20 @@ def test_a_sync_equals_a_rebuild_even_after_a_stop(spark, location, monkeypatch)
     assert embedder.texts.value == 1
 
 
+def test_the_least_effort_that_reaches_a_recall_is_kept(spark, location):
+    texts, asked = made_up_texts(400, 40), sorted(set(made_up_texts(60, 6)))
+    chunks = frame(spark, "code_chunks", [chunk(*row) for row in enumerate(texts)])
+    questions = frame(spark, "n int, question string", enumerate(asked))
+    create_index(chunks, location, EMBEDDER, approximate=True)
+    assert tuples(tune_search_effort(questions.limit(0), location, EMBEDDER)) == [(1, None, None, 1)]
+
+    *lesser, chosen = tune_search_effort(questions, location, EMBEDDER).orderBy("effort").collect()
+    hits = retrieve(questions, open_index(spark, location, EMBEDDER), approximate=True)
+    third_best = np.sort(np.inner(*(unit_rows(EMBEDDER.embed(own)) for own in (asked, texts))))[:, -3]
+    recall = np.mean([score >= third_best[n] - 1e-6 for n, score in tuples(hits, "n", "score")])
+    assert lesser[-1].recall < 0.9 <= chosen.recall == pytest.approx(recall) and chosen.chosen
+
+
 def test_approximate_search_of_an_unprepared_index_is_refused(spark, location):
     index = create_index(frame(spark, "code_chunks", [chunk(0, "a")]), location, EMBEDDER)
     with pytest.raises(ValueError, match="prepared for it"):
