@@ -119,11 +119,13 @@ def test_the_least_effort_that_reaches_a_recall_is_kept(spark, location):
     chunks = frame(spark, "code_chunks", [chunk(*row) for row in enumerate(texts)])
     questions = frame(spark, "n int, question string", enumerate(asked))
     create_index(chunks, location, EMBEDDER, approximate=True)
-    assert tuples(tune_search_effort(questions.limit(0), location, EMBEDDER)) == [(1, None, None, 1)]
+    untuned = tune_search_effort(questions.limit(0), location, EMBEDDER)
+    assert tuples(untuned) == [(EFFORT, None, None, True)]
 
     *lesser, chosen = tune_search_effort(questions, location, EMBEDDER).orderBy("effort").collect()
     hits = retrieve(questions, open_index(spark, location, EMBEDDER), approximate=True)
-    third_best = np.sort(np.inner(*(unit_rows(EMBEDDER.embed(own)) for own in (asked, texts))))[:, -3]
+    sides = (unit_rows(EMBEDDER.embed(own)) for own in (asked, texts))
+    third_best = np.sort(np.inner(*sides))[:, -3]
     recall = np.mean([score >= third_best[n] - 1e-6 for n, score in tuples(hits, "n", "score")])
     assert lesser[-1].recall < 0.9 <= chosen.recall == pytest.approx(recall) and chosen.chosen
 
