@@ -21,6 +21,7 @@ _MAX_HOT_KEYS = 1000
 _SIGHTINGS = 200
 _MIN_SPREAD_BYTES_PER_TASK = 96 << 10
 _MAX_SPREAD_BYTES = 256 << 20
+_MIN_BYTES_PER_TASK = 4 << 20
 # Wanted keys reach a scan as at most this many ranges, chosen among so many stretches each.
 _KEY_RANGES = 128
 _STRETCHES_PER_RANGE = 64
@@ -40,6 +41,18 @@ def spread(df: DataFrame, *key: str) -> DataFrame:
     return df.repartition(tasks, *(key or df.columns[:1]))
 
 
+def tasks_for(df: DataFrame) -> int:
+    """The session's shuffle partitions, or fewer if `df` is too small to fill them.
+
+    This is for buckets and streaming state, whose number adaptive execution cannot lower.
+    """
+    most, by_size = shuffle_tasks(df.sparkSession), input_bytes(df) / _MIN_BYTES_PER_TASK
+    if by_size >= most:
+        return most
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return min(max(math.ceil(by_size), len(df.inputFiles()), cores), most)
+
+
 def hot_key_splits(df: DataFrame, keys: Sequence[str]) -> Column | None:
     """Return into how many pieces to split a row's key, or None if `df` has no hot key.
 

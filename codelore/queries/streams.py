@@ -1,10 +1,13 @@
 """Backfills: each query replays a stored table through a streaming job and returns its table."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from codelore.operators.skew import tasks_for
 from codelore.queries.defaults import CHAT_MODEL, EMBEDDER, row_nos, store_deployed_index
-from codelore.session import fresh_folder
+from codelore.session import changed_setting, fresh_folder
 from codelore.sources.tables import read_table, table_path
 from codelore.streaming import answers, knowledge, operations
 from codelore.streaming.runner import replay, replay_in_order
@@ -35,14 +38,16 @@ def ingest_export_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def monitor_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly figures from the serving log, with rows over ten minutes late counted apart."""
     log = _stream(spark, data_dir, "serving_log")
-    hours = operations.monitor_request_stream(log, *_places(spark, "hours"))
+    with _state_sized_for(read_table(spark, data_dir, "serving_log")):
+        hours = operations.monitor_request_stream(log, *_places(spark, "hours"))
     return hours.withColumnRenamed("window_start", "hour_start")
 
 
 def outage_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one incident for each stretch of hours in which a quarter of the requests fail."""
     log = _stream(spark, data_dir, "serving_log")
-    return operations.outage_stream(log, *_places(spark, "incidents"))
+    with _state_sized_for(read_table(spark, data_dir, "serving_log")):
+        return operations.outage_stream(log, *_places(spark, "incidents"))
 
 
 def closed_hours_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +89,10 @@ def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return replay(spark, table_path(data_dir, name), name)
 
 
+def _state_sized_for(table: DataFrame) -> AbstractContextManager[None]:
+    return changed_setting(table.sparkSession, "spark.sql.shuffle.partitions", tasks_for(table))
+
+
 def _places(spark: SparkSession, label: str) -> tuple[str, str]:
     """New places for a stream's table and for its checkpoint."""
     folder = fresh_folder(spark, label)

@@ -46,7 +46,7 @@ def limit(spark: SparkSession, name: str) -> int:
 
 
 @contextmanager
-def changed_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+def changed_setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
     """Give a Spark setting a value for the length of a `with` block."""
     before = spark.conf.get(name, None)
     spark.conf.set(name, value)

@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codelore.schemas import TABLES, ddl
-from codelore.session import changed_setting, fresh_folder
+from codelore.session import changed_setting, fresh_folder, shuffle_tasks
 from codelore.sources.stored_table import StoredTable
 from codelore.sources.tables import read_checked
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_PARTITIONS_PER_FILE = 64
 
 
 def read_stream(
@@ -94,17 +95,19 @@ def keep_aggregates(
     so a replay changes nothing. The `settings` that shaped the state must stay as they are.
     `after_batch` is given all stored rows after each batch.
     """
-    earlier = StoredTable(aggregates.sparkSession, location)
+    spark = aggregates.sparkSession
+    earlier = StoredTable(spark, location)
     if earlier.exists and earlier.properties != settings:
         raise ValueError(f"{location} was kept with the settings {earlier.properties}")
 
     def merge(batch: DataFrame) -> None:
-        table = StoredTable(batch.sparkSession, location, [key])
-        table.upsert(batch, **settings)
+        # A stateful stream's own session has no adaptive execution to merge small partitions.
+        table = StoredTable(spark, location, [key])
+        files = math.ceil(shuffle_tasks(spark) / _STATE_PARTITIONS_PER_FILE)
+        table.upsert(batch.repartition(files, key), **settings)
         if after_batch:
             after_batch(table.read())
 
-    spark = aggregates.sparkSession
     with (
         changed_setting(spark, f"{_STATE_STORE}.providerClass", _ROCKSDB),
         changed_setting(spark, f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled", "true"),

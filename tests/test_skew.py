@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from codelore.operators.materialize import gauge, measure
 from codelore.operators.running import table_offsets, with_offsets, with_preceding
-from codelore.operators.skew import hot_key_splits, join_many, key_filter, lookup
+from codelore.operators.skew import hot_key_splits, join_many, key_filter, lookup, tasks_for
 from tests.building import at, frame, tuples
 from tests.comparing import assert_same_rows
 
@@ -95,3 +95,8 @@ def test_one_long_value_forbids_a_broadcast(spark, configure, take_size):
     assert take_size(frame(spark, schema, [("short", [1.0], None)])).small
     for row in [("x" * 1000,), (None, [1.0] * 250), (None, None, {"texts": ["x" * 1000]})]:
         assert not take_size(frame(spark, schema, [row])).small
+
+
+def test_a_small_table_gets_few_buckets_and_a_large_one_all(spark, configure):
+    configure({"spark.sql.shuffle.partitions": 200})
+    assert [tasks_for(spark.range(rows)) for rows in (10, 10**7, 10**12)] == [4, 20, 200]
