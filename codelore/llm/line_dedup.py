@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from codelore.llm.batches import ranges, text_slices
 from codelore.llm.line_runs import LineRule, LineRuns
 from codelore.operators.materialize import measure_staged, stage
-from codelore.operators.skew import lookup
+from codelore.operators.skew import lookup, tasks_for
 from codelore.session import fresh_folder
 
 _ASCII_SPACE = " \t\n\v\f\r"
@@ -43,7 +43,11 @@ def dedup_lines(
     """
     if batches < 1:
         raise ValueError(f"there must be at least 1 batch, not {batches}")
-    runs = LineRuns(docs.sparkSession, location or fresh_folder(docs.sparkSession, "lines"), rule)
+    spark = docs.sparkSession
+    if location:
+        runs = LineRuns(spark, location, rule)
+    else:
+        runs = LineRuns(spark, fresh_folder(spark, "lines"), rule, buckets=tasks_for(docs))
     sightings = stage(line_sightings(docs, rule.min_chars))
     for batch in range(batches):
         runs.add(sightings.where(F.pmod(F.xxhash64("doc_id"), batches) == batch))

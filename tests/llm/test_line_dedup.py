@@ -68,6 +68,12 @@ def test_the_default_rule_needs_forty_code_points_in_five_documents(spark):
     assert tuples(cleaned, "doc_id", "dropped") == [*((n, [0, 3]) for n in range(4)), (4, [])]
 
 
+def test_the_documents_of_earlier_calls_count(spark, location):
+    dedup_lines(table(spark, DOCUMENTS, [(5, "a footer"), (6, "A FOOTER")]), RULE, location, 1)
+    later = dedup_lines(table(spark, DOCUMENTS, [(1, "own\na footer")]), RULE, location, 1)
+    assert tuples(later) == [(1, "own", 2, [1])]
+
+
 def test_batches_may_overlap_and_sink_through_the_levels(spark, location, monkeypatch):
     monkeypatch.setattr(line_runs, "_FRESH_RUNS", 2)
     monkeypatch.setattr(line_runs, "_FIRST_LEVEL_ENTRIES_PER_BUCKET", 35)
