@@ -5,12 +5,15 @@ spend H + 1 units on them: one unit on a segment looks for sets that agree on it
 sets that differ in one shingle there. A set that no unit finds differs in more than H shingles.
 Each set spends its units where they find the least (Deng, Li, Wen and Feng, PVLDB 2015).
 
-Three things keep the join affordable, and none loses a link:
+Four things keep the join affordable, and none loses a link:
 
 - Equal texts are compared once.
 - A set with too many shingles of its own can have no partner, and is not indexed.
 - The index lists tiles of like sets instead of single sets, and a task verifies one pair of tiles.
   A group of near copies thus costs matrix products and no row for each of its pairs.
+- Near copies that fill many tiles are first connected within each tile, and the tiles through one
+  hub each. Sets that are then known to be of one family are not compared again, so such a group
+  costs in proportion to its size.
 
 Shingles are compared by 63-bit hashes.
 """
@@ -30,7 +33,7 @@ from codelore.llm.batches import Ragged, codes_of, offsets, ranges, spans, text_
 from codelore.llm.bitmaps import Sieve
 from codelore.llm.columns import digest
 from codelore.llm.hashing import scramble, shingle_sets
-from codelore.llm.links import TALLY_SCHEMA, LinkTally, label_rows
+from codelore.llm.links import TALLY_SCHEMA, LinkTally, connected_components, label_rows
 from codelore.llm.sharing import share
 from codelore.operators.materialize import Measured, measure, measure_staged, stage
 from codelore.operators.running import table_offsets
@@ -42,12 +45,16 @@ _SEARCHED_SHARE = Fraction(5, 3)
 # Sets are put into tiles by this many of their smallest shingles.
 _SKETCH_SHINGLES = 8
 _MAX_SETS_PER_TILE = 1024
+# A gathering of more tiles than this is a crowd, in which it pays to look for families.
+_CROWD_TILES = 8
+_MAX_CORES_PER_TILE = 16
 _SHINGLES_PER_SLICE = 1 << 18
 _MATRIX_CELLS = 1 << 22
 
 _ENTRY_SCHEMA = (
     "signature long, whole boolean, set_no long, tile long, band long, segment long, spare long"
 )
+_CORE_SCHEMA = f"{TALLY_SCHEMA}, set_no long, hub long"
 
 
 @dataclass(frozen=True)
@@ -76,23 +83,27 @@ class JaccardRule:
         return (one_size + other_size) * (of - shared) // (of + shared)
 
 
-def near_duplicate_groups(docs: DataFrame, rule: JaccardRule = JaccardRule()) -> DataFrame:
-    """Return (doc_id, n_shingles, component_id, n_links) for each row of `docs`.
+def near_duplicate_groups(
+    docs: DataFrame, rule: JaccardRule = JaccardRule(), count_links: bool = False
+) -> DataFrame:
+    """Return (doc_id, n_shingles, component_id) for each row of `docs`; none for an empty table.
 
-    `component_id` is the smallest id that links can reach, and `n_links` counts the other rows
-    linked directly. A text of fewer words than a shingle has one shingle. Null and blank texts
-    have none and link with nothing; nor do rows with a null id, whose component is null. Rows that
-    repeat an id are all compared and share a component.
-    """
-    rows, classes, cells = _join(docs, rule)
+    `component_id` is the smallest id that links can reach. A text of fewer words than a shingle
+    has one shingle. Null and blank texts have none and link with nothing; nor do rows with a null
+    id, whose component is null. Rows that repeat an id are all compared and share a component.
+    A text of any length is shingled whole, in one task.
 
-    def tally(cell: pa.Table) -> pa.Table:
-        links = LinkTally(cell)
-        links.add(*_verify(cell, rule)[:2])
-        return links.rows()
-
-    labelled = label_rows(rows, classes, cells.applyInArrow(tally, TALLY_SCHEMA))
-    return labelled.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", "n_links")
+    With `count_links`, the column `n_links` counts the other rows linked directly. That takes a
+    comparison of all pairs of different texts within each group.
+    """
+    rows, classes, sets = _distinct_sets(docs, rule)
+    if count_links:
+        tallies = _tallies(_cells(sets, _tiles(_sketches(sets), rule), rule), rule)
+    else:
+        tallies = _spanning_tallies(sets, rule)
+    groups = label_rows(rows, classes, tallies).withColumnRenamed("id", "doc_id")
+    groups = groups.select("doc_id", "n_shingles", "component_id", "n_links")
+    return groups if count_links else groups.drop("n_links")
 
 
 def similar_pairs(docs: DataFrame, rule: JaccardRule = JaccardRule()) -> DataFrame:
@@ -106,7 +117,8 @@ def similar_pairs(docs: DataFrame, rule: JaccardRule = JaccardRule()) -> DataFra
         ids = np.sort(cell["first_id"].to_numpy()[np.stack([left, right])], axis=0)
         return pa.table({"left_id": ids[0], "right_id": ids[1], "similarity": similarity})
 
-    *_, cells = _join(docs, rule)
+    *_, sets = _distinct_sets(docs, rule)
+    cells = _cells(sets, _tiles(_sketches(sets), rule), rule)
     return cells.applyInArrow(pairs, "left_id long, right_id long, similarity double")
 
 
@@ -129,8 +141,8 @@ def drop_near_duplicates(docs: DataFrame, rule: JaccardRule = JaccardRule()) ->
     return kept.select("row.*")
 
 
-def _join(docs: DataFrame, rule: JaccardRule) -> tuple[DataFrame, DataFrame, GroupedData]:
-    """Return the rows without their texts, the classes of equal texts, and the cells to verify."""
+def _distinct_sets(docs: DataFrame, rule: JaccardRule) -> tuple[DataFrame, DataFrame, Measured]:
+    """Return the rows without their texts, the classes of equal texts, and the sets to join."""
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
     texts = texts.withColumn("digest", digest("text"))
     rows = _profiles(texts, rule)
@@ -139,12 +151,94 @@ def _join(docs: DataFrame, rule: JaccardRule) -> tuple[DataFrame, DataFrame, Gro
         F.min("id").alias("first_id"), F.count("*").alias("copies")
     )
     sets = _sets(texts, _with_possible_partner(classes, comparable, rule), rule)
-    tiled = stage(sets.df.join(_tiles(sets.df, rule), "set_no"))
-    candidates = _candidates(_index_entries(tiled, sets.figures["shingles"] or 0, rule))
-    cells = tiled.join(candidates, "set_no").withColumns(
+    return rows.drop("searched"), classes, sets
+
+
+def _spanning_tallies(sets: Measured, rule: JaccardRule) -> DataFrame:
+    """Tally enough of the links to connect every component.
+
+    The hubs of the cores are joined in the same way. There are at most half as many as sets, and
+    usually one in some hundreds. Cores whose hubs are connected form a family.
+    """
+    tiles = stage(_tiles(_sketches(sets), rule))
+    cores = _cores(sets.df, tiles, rule)
+    if cores is None:
+        return _tallies(_cells(sets, tiles, rule), rule)
+    hub_numbers = measure(cores.where(F.col("set_no") == F.col("hub")).select("set_no"))
+    hubs = _stored_sets(lookup(sets.df, hub_numbers, ["set_no"], "left_semi"))
+    among_hubs = stage(_spanning_tallies(hubs, rule))
+    families = connected_components(among_hubs.select("first_id", "root")).toDF("root", "family")
+    inside = lookup(cores, families, ["root"], "left").select(
+        "set_no",
+        F.xxhash64(F.lit("core"), "hub").alias("tile"),
+        F.xxhash64(F.lit("family"), F.coalesce("family", "root")).alias("family"),
+    )
+    # The other sets move together, since a family is copied once for each tile of them near it.
+    outside = _tiles(_sketches(sets).join(cores, "set_no", "left_anti"), rule).drop("label")
+    tiles = stage(inside.unionByName(outside, allowMissingColumns=True))
+    across = _tallies(_cells(sets, tiles, rule), rule)
+    return across.union(among_hubs).union(cores.select(across.columns))
+
+
+def _cores(sets: DataFrame, tiles: DataFrame, rule: JaccardRule) -> DataFrame | None:
+    """Tally the large components within each tile of a crowd; None if there are no such cores.
+
+    A core's `hub` and `root` are the number and the id of its best linked set.
+    """
+
+    def find(tile: pa.Table) -> pa.Table:
+        everyone, links = np.arange(len(tile)), LinkTally(tile)
+        links.add(*_linked_pairs(tile, everyone, everyone, rule)[:2])
+        hubs = links.hubs()
+        in_core = np.bincount(hubs)[hubs] > max(len(tile) // _MAX_CORES_PER_TILE, 1)
+        found = tile.select(["digest", "first_id", "set_no"])
+        found = found.append_column("root", tile["first_id"].take(hubs))
+        found = found.append_column("n_links", pa.array(links.n_links))
+        return found.append_column("hub", tile["set_no"].take(hubs)).filter(in_core)
+
+    gatherings = tiles.groupBy("label").agg(F.count_distinct("tile").alias("n_tiles"))
+    crowds = measure(gatherings.where(F.col("n_tiles") > _CROWD_TILES).select("label"))
+    if not crowds.rows:
+        return None
+    crowded = measure(lookup(tiles, crowds, ["label"], "left_semi").drop("label"))
+    by_tile = lookup(sets, crowded, ["set_no"]).groupBy("tile")
+    cores = measure_staged(by_tile.applyInArrow(find, _CORE_SCHEMA))
+    return cores.df if cores.rows else None
+
+
+def _cells(sets: Measured, tiles: DataFrame, rule: JaccardRule) -> GroupedData:
+    """Group the candidates by the pair of tiles in which they are to be verified.
+
+    If `tiles` has the column `family`, the index lists all tiles of a family as one.
+    """
+    tiled, n_shingles = stage(sets.df.join(tiles.drop("label"), "set_no")), sets.figures["shingles"]
+    if "family" in tiles.columns:
+        listed = tiled.withColumn("tile", F.coalesce("family", "tile"))
+        candidates = _across_families(_candidates(_index_entries(listed, n_shingles, rule)), tiles)
+    else:
+        candidates = _candidates(_index_entries(tiled, n_shingles or 0, rule))
+    cells = tiled.join(candidates.select("set_no", "other"), "set_no").withColumns(
         {"low": F.least("tile", "other"), "high": F.greatest("tile", "other")}
     )
-    return rows.drop("searched"), classes, cells.groupBy("low", "high")
+    return cells.groupBy("low", "high")
+
+
+def _across_families(candidates: DataFrame, tiles: DataFrame) -> DataFrame:
+    """Drop the candidates within a family, and name the tiles of other families that answer."""
+    asking = candidates.withColumnRenamed("tile", "own").join(tiles, "set_no")
+    asking = stage(asking.where(~F.col("other").eqNullSafe(F.col("family"))))
+    answers = asking.select("other", "own", "tile").distinct().toDF("own", "other", "answering")
+    answered = lookup(asking, stage(answers), ["own", "other"])
+    return answered.select("set_no", F.col("answering").alias("other"))
+
+
+def _tallies(cells: GroupedData, rule: JaccardRule) -> DataFrame:
+    def tally(cell: pa.Table) -> pa.Table:
+        links = LinkTally(cell)
+        links.add(*_verify(cell, rule)[:2])
+        return links.rows()
+
+    return cells.applyInArrow(tally, TALLY_SCHEMA)
 
 
 def _profiles(texts: DataFrame, rule: JaccardRule) -> DataFrame:
@@ -195,20 +289,30 @@ def _sets(texts: DataFrame, classes: Measured, rule: JaccardRule) -> Measured:
     chosen = chosen.select("digest", F.col("id").alias("first_id"), "copies", "text")
     schema = "digest binary, first_id long, copies long, shingles array<long>"
     sets = chosen.mapInArrow(shingle, schema).withColumn("set_no", F.monotonically_increasing_id())
+    return _stored_sets(sets)
+
+
+def _stored_sets(sets: DataFrame) -> Measured:
     return measure_staged(sets, shingles=F.sum(F.size("shingles")))
 
 
-def _tiles(sets: DataFrame, rule: JaccardRule) -> DataFrame:
+def _sketches(sets: Measured) -> DataFrame:
+    """The size and the smallest few shingles of each set."""
+    sketch = F.slice("shingles", 1, _SKETCH_SHINGLES)
+    return sets.df.select("set_no", F.size("shingles").alias("size"), sketch.alias("sketch"))
+
+
+def _tiles(sketches: DataFrame, rule: JaccardRule) -> DataFrame:
     """Give each set a tile of bounded size, which its near copies are likely to share.
 
-    Sets gather by the most common of their smallest shingles, and large gatherings are cut up.
+    Sets gather by a `label`, the most common of their smallest shingles. Large gatherings are cut.
     """
-    weight = F.size("shingles") + rule.tile_shingles // _MAX_SETS_PER_TILE
-    sketches = sets.select(
+    weight = F.col("size") + rule.tile_shingles // _MAX_SETS_PER_TILE
+    sketches = sketches.select(
         "set_no",
         weight.alias("weight"),
-        F.col("shingles")[0].alias("smallest"),
-        F.explode(F.slice("shingles", 1, _SKETCH_SHINGLES)).alias("shingle"),
+        F.col("sketch")[0].alias("smallest"),
+        F.explode("sketch").alias("shingle"),
     )
     most_common = F.max_by("shingle", F.struct("count", -F.col("shingle")))
     labelled = (
@@ -218,7 +322,7 @@ def _tiles(sets: DataFrame, rule: JaccardRule) -> DataFrame:
     )
     placed = table_offsets(labelled, {"before": F.col("weight")}, ["label", "smallest", "set_no"])
     tile = F.xxhash64("label", F.floor(F.col("before") / rule.tile_shingles))
-    return placed.df.select("set_no", tile.alias("tile"))
+    return placed.df.select("set_no", "label", tile.alias("tile"))
 
 
 def _index_entries(sets: DataFrame, n_shingles: int, rule: JaccardRule) -> DataFrame:
@@ -280,7 +384,7 @@ def _signatures(
 
 
 def _candidates(entries: DataFrame) -> DataFrame:
-    """Return (set_no, other) for each set and each tile in which it may have a partner."""
+    """Return (set_no, tile, other) for each set and each tile in which it may have a partner."""
     postings = entries.groupBy("signature", "whole", F.col("tile").alias("other"))
     postings = stage(postings.agg(F.count("*").alias("n_sets")))
     hits = lookup(stage(_allocate(entries, postings)), postings, ["signature", "whole"])
@@ -288,7 +392,7 @@ def _candidates(entries: DataFrame) -> DataFrame:
     found = stage(hits.where(~only_itself).select("set_no", "tile", "other").distinct())
     # Both sets of a linked pair find each other, so a tile that does not answer holds no partner.
     answers = found.select(F.col("other").alias("tile"), F.col("tile").alias("other"))
-    return found.join(answers, ["tile", "other"], "left_semi").drop("tile")
+    return found.join(answers, ["tile", "other"], "left_semi")
 
 
 def _allocate(entries: DataFrame, postings: DataFrame) -> DataFrame:
@@ -330,15 +434,21 @@ def _allocate(entries: DataFrame, postings: DataFrame) -> DataFrame:
 
 def _verify(cell: pa.Table, rule: JaccardRule) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Return the positions and similarities of the linked sets among two tiles' candidates."""
-    sets = Ragged.from_arrow(cell["shingles"])
     tile = cell["tile"].to_numpy()
     low, high = cell["low"][0].as_py(), cell["high"][0].as_py()
-    left, right = np.flatnonzero(tile == low), np.flatnonzero(tile == high)
+    return _linked_pairs(cell, np.flatnonzero(tile == low), np.flatnonzero(tile == high), rule)
+
+
+def _linked_pairs(
+    held: pa.Table, left: np.ndarray, right: np.ndarray, rule: JaccardRule
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Compare the sets at two lists of positions, which are either equal or disjoint."""
+    sets = Ragged.from_arrow(held["shingles"])
     common = _intersections(sets, left, right)
     union = sets.counts[left, None] + sets.counts[right] - common
     shared, of = rule.ratio
     linked = common * of >= union * shared
-    found = np.nonzero(np.triu(linked, 1) if low == high else linked)
+    found = np.nonzero(np.triu(linked, 1) if np.array_equal(left, right) else linked)
     return left[found[0]], right[found[1]], common[found] / union[found]
 
 

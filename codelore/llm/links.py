@@ -26,20 +26,26 @@ class LinkTally:
     def __init__(self, classes: pa.Table):
         self._classes = classes
         self._copies = classes["copies"].to_numpy()
-        self._n_links = np.zeros(len(classes), np.int64)
+        self.n_links = np.zeros(len(classes), np.int64)
         self._roots = np.arange(len(classes))
 
     def add(self, left: np.ndarray, right: np.ndarray) -> None:
         """Record links, each given once, between the classes at these positions."""
-        np.add.at(self._n_links, left, self._copies[right])
-        np.add.at(self._n_links, right, self._copies[left])
+        np.add.at(self.n_links, left, self._copies[right])
+        np.add.at(self.n_links, right, self._copies[left])
         _unite(self._roots, left, right)
 
+    def hubs(self) -> np.ndarray:
+        """For each class, the position of the best linked class that it can reach, or its own."""
+        by_merit = np.lexsort((self._classes["first_id"].to_numpy(), -self.n_links))
+        roots, best = np.unique(self._roots[by_merit], return_index=True)
+        return by_merit[best][np.searchsorted(roots, self._roots)]
+
     def rows(self) -> pa.Table:
         """For each linked class, the rows that it is linked with and a class that it can reach."""
         table = self._classes.select(["digest", "first_id"])
         table = table.append_column("root", table["first_id"].take(self._roots))
-        return table.append_column("n_links", pa.array(self._n_links)).filter(self._n_links > 0)
+        return table.append_column("n_links", pa.array(self.n_links)).filter(self.n_links > 0)
 
 
 def label_rows(rows: DataFrame, classes: DataFrame, tallies: DataFrame) -> DataFrame:

@@ -47,8 +47,7 @@ links AS (
     JOIN sizes b ON b.doc_id = other
     WHERE 100 * shared >= 80 * (a.size + b.size - shared)),
 {_REACHABLE}
-SELECT doc_id, coalesce(size, 0) AS n_shingles, coalesce(smallest, doc_id) AS component_id,
-       coalesce(n_links, 0) AS n_links
+SELECT doc_id, coalesce(size, 0) AS n_shingles, coalesce(smallest, doc_id) AS component_id
 FROM documents LEFT JOIN sizes USING (doc_id) LEFT JOIN linked ON one = doc_id"""
 
 DUPLICATE_EMBEDDINGS_SQL = f"""

@@ -4,6 +4,7 @@ import random
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from codelore.llm.jaccard_join import (
     JaccardRule,
@@ -22,6 +23,7 @@ from tests.llm.corpus import (
     table,
     words_of,
 )
+from tests.measuring import work_done
 
 
 def shingles(text: str | None, width: int) -> set:
@@ -61,7 +63,7 @@ def test_groups_equal_brute_force(spark):
         [own for own, _ in rows], lambda a, b: similarity(sets[a], sets[b]) >= Fraction(4, 5)
     )
     assert_same_tuples(
-        near_duplicate_groups(table(spark, DOCUMENTS, rows)),
+        near_duplicate_groups(table(spark, DOCUMENTS, rows), count_links=True),
         [(row[0], len(own), *group) for row, own, group in zip(rows, sets, expected)],
     )
 
@@ -79,6 +81,50 @@ def test_the_index_alone_finds_every_pair_when_each_set_has_its_own_tile(spark,
     assert_same_tuples(similar_pairs(documents(spark, texts), rule), expected)
 
 
+def test_crowds_keep_the_components_of_brute_force(spark):
+    chance = random.Random(3)
+
+    def variant(first: int, edits: int) -> str:
+        words = [f"w{n}" for n in range(first, first + 40)]
+        for place in chance.sample(range(40), edits):
+            words[place] = f"own{chance.randrange(10**9)}"
+        return " ".join(words)
+
+    # One text bridges the crowds at 0 and 6. That at 14 is close to them, but stays apart.
+    texts = [variant(first, 1) for first in (0, 6, 14) for _ in range(250)] + [variant(3, 0)]
+    # A loose crowd at the threshold, stragglers, and a chain that leads away from a crowd.
+    texts += [variant(100, chance.randint(2, 4)) for _ in range(300)]
+    texts += [variant(0, chance.randint(3, 6)) for _ in range(60)]
+    texts += [variant(first, 0) for first in range(17, 50, 4)] + ODD_TEXTS
+    ids = chance.sample(range(5000), len(texts))
+    sets = [shingles(text, 1) for text in texts]
+    expected = groups_by_brute_force(
+        ids, lambda a, b: 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b]) > 0
+    )
+    assert expected[0][0] == expected[250][0] != expected[500][0]
+    assert_same_tuples(
+        near_duplicate_groups(table(spark, DOCUMENTS, zip(ids, texts)), JaccardRule(1, 0.8, 800)),
+        [(own, len(held), least) for own, held, (least, _) in zip(ids, sets, expected)],
+    )
+
+
+def test_the_shuffle_grows_linearly_with_a_crowd(spark):
+    text, shuffled = prose(random.Random(4), 60), []
+    for size in (1000, 4000):
+        docs = spark.range(size).select(
+            F.col("id").alias("doc_id"), F.concat_ws(" ", F.lit(text), "id").alias("text")
+        )
+        with work_done(spark) as work:
+            groups = near_duplicate_groups(docs, JaccardRule(tile_shingles=4000))
+            assert tuples(groups.groupBy("component_id").count()) == [(0, size)]
+        shuffled.append(work["shuffleWriteRecords"])
+    assert shuffled[1] < 4.2 * shuffled[0]
+
+
+def test_an_empty_table_has_no_groups(spark):
+    assert not near_duplicate_groups(table(spark, DOCUMENTS, [])).collect()
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark, configure):
     configure({"broadcastBytes": 0, "hotKeyRows": 20, "skewCheckBytes": 0})
     text = prose(random.Random(2), 100)
