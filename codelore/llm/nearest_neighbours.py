@@ -6,22 +6,24 @@ not shuffled, and merges the shards' best hits.
 
 Rows with a null id, and vectors that are null, zero or hold anything but finite numbers, take no
 part. An id that repeats counts once, with its greatest vector. Only vectors of equal length meet.
+An empty table gives an empty index, and an empty index or query table no hits.
 """
 
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from codelore.llm.batches import offsets, ranges
 from codelore.llm.columns import is_usable
 from codelore.llm.hashing import scramble
-from codelore.llm.small_world import build_layers, search_layers
+from codelore.llm.small_world import SEED_NODES, build_layers, search_layers
 from codelore.operators.materialize import measure, stage
 from codelore.operators.matrices import squared_norms, to_lists, to_matrix
 from codelore.operators.skew import latest, lookup
+from codelore.session import shuffle_tasks
 
 _SHARD_SCHEMA = (
     "width int, ids array<long>, copies array<long>, vectors array<double>,"
@@ -29,21 +31,27 @@ _SHARD_SCHEMA = (
 )
 _BLOCK_SCHEMA = "width int, query_ids array<long>, queries array<double>"
 _QUERIES_PER_BLOCK = 4096
+# The vectors, ids and links of the largest shard.
+_SHARD_BYTES = 64 << 20
+# The usual beam in a shard of up to `SEED_NODES`. Beyond, it grows with the cube root of the size.
+_BEAM = 192
 
 # Finds the nearest nodes of a shard for a matrix of queries, as `search_layers` does.
 _Searcher = Callable[[np.ndarray, list[np.ndarray], np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 def build_graph_index(
-    embeddings: DataFrame, shard_rows: int = 8192, links: int = 16, candidates: int = 64
+    embeddings: DataFrame, shard_rows: int | None = None, links: int = 16, candidates: int = 64
 ) -> DataFrame:
     """Index every row (vec_id, embedding), store the index in the shared folder and return it.
 
-    Ids are hashed into shards of about `shard_rows`. A node picks `links` neighbours among its
-    `candidates` nearest. Equal vectors in a shard share a node, so that copies cannot clog the
-    graph. The result can be written to Parquet and read again for later searches.
+    Ids are hashed into shards of about `shard_rows`. A search scores the smaller a share of a shard
+    the larger that is, so by default shards grow to 64 MB once every shuffle partition has one.
+    A node picks `links` neighbours among its `candidates` nearest. Equal vectors in a shard share a
+    node, so that copies cannot clog the graph. The result can be written to Parquet and read again
+    for later searches.
     """
-    if shard_rows < 1 or links < 2 or candidates < links:
+    if (shard_rows is not None and shard_rows < 1) or links < 2 or candidates < links:
         raise ValueError("a shard needs a row, and a node two links and as many candidates")
 
     def build(shard: pa.Table) -> pa.Table:
@@ -63,58 +71,99 @@ def build_graph_index(
             neighbours=np.concatenate([layer.ravel() for layer in layers]),
         )
 
-    return stage(_parts(embeddings, shard_rows).applyInArrow(build, _SHARD_SCHEMA))
+    if shard_rows:
+        n_shards = F.col("count") / shard_rows
+    else:
+        by_memory = F.col("count") * 8 * (F.col("width") + links + 3) / _SHARD_BYTES
+        tasks = F.lit(shuffle_tasks(embeddings.sparkSession))
+        n_shards = F.greatest(by_memory, F.least(F.col("count") / SEED_NODES, tasks))
+    return stage(_parts(embeddings, n_shards).applyInArrow(build, _SHARD_SCHEMA))
 
 
 def search_graph_index(
-    index: DataFrame, queries: DataFrame, k: int = 10, beam: int = 192, skip_own: bool = True
+    index: DataFrame,
+    queries: DataFrame,
+    k: int = 10,
+    beam: int | None = None,
+    skip_own: bool = True,
 ) -> DataFrame:
     """Return (query_id, rank, vec_id, score) for the `k` nearest rows found for each query.
 
     `queries` has the columns (vec_id, embedding). The score is the exact distance, and ties go to
-    the smaller id. A wider `beam` finds more of the true neighbours and takes longer. With
-    `skip_own`, the row with a query's own id is no candidate.
+    the smaller id. A wider `beam` finds more of the true neighbours and takes longer; by default it
+    follows each shard's size. With `skip_own`, the row with a query's own id is no candidate.
     """
 
     def through_graph(vectors: np.ndarray, layers: list[np.ndarray], block: np.ndarray):
-        return search_layers(vectors, layers, block, max(beam, k + 1))
+        usual_beam = round(_BEAM * np.cbrt(max(len(vectors) / SEED_NODES, 1)))
+        return search_layers(vectors, layers, block, max(beam or usual_beam, k + 1))
 
     return _search(index, queries, k, skip_own, through_graph)
 
 
 def measure_recall(
-    index: DataFrame, queries: DataFrame, k: int = 10, beam: int = 192, skip_own: bool = True
+    index: DataFrame,
+    queries: DataFrame,
+    k: int = 10,
+    beam: int | None = None,
+    skip_own: bool = True,
 ) -> float:
     """The share of hits that are as near as the `k` of a brute-force search; 1 without queries."""
+    hits = search_graph_index(index, queries, k, beam, skip_own)
+    return _recall(hits, _true_radii(index, queries, k, skip_own))
+
+
+def choose_beam(
+    index: DataFrame, queries: DataFrame, k: int = 10, recall: float = 0.9, skip_own: bool = True
+) -> int:
+    """The narrowest beam, doubling from 2 * `k`, whose measured recall on `queries` is enough.
+
+    There always is one, since a beam as wide as a shard reaches all its nodes.
+    """
+    if not 0 < recall <= 1:
+        raise ValueError(f"a recall must lie in (0, 1], not {recall}")
+    radii, beam = stage(_true_radii(index, queries, k, skip_own)), 2 * k
+    while _recall(search_graph_index(index, queries, k, beam, skip_own), radii) < recall:
+        beam *= 2
+    return beam
+
+
+def _true_radii(index: DataFrame, queries: DataFrame, k: int, skip_own: bool) -> DataFrame:
+    """By brute force, the number of hits `wanted` for each query and the `radius` of the last."""
 
     def through_all(vectors: np.ndarray, _: list[np.ndarray], block: np.ndarray):
-        nodes = np.array([np.argsort(squared_norms(vectors - one))[: k + 1] for one in block])
+        nodes = np.empty((len(block), min(k + 1, len(vectors))), np.int64)
+        for nearest, query in zip(nodes, block):
+            nearest[:] = np.argsort(squared_norms(vectors - query))[: k + 1]
         return nodes, np.square(vectors[nodes] - block[:, None]).sum(axis=2)
 
     exact = _search(index, queries, k, skip_own, through_all).groupBy("query_id")
-    exact = exact.agg(F.max("score").alias("radius"), F.count("*").alias("wanted"))
+    return exact.agg(F.max("score").alias("radius"), F.count("*").alias("wanted"))
+
+
+def _recall(hits: DataFrame, radii: DataFrame) -> float:
     is_near = F.col("score") <= F.col("radius") * (1 + 1e-12)
-    by_query = (
-        exact.join(search_graph_index(index, queries, k, beam, skip_own), "query_id", "left")
-        .groupBy("query_id", "wanted")
-        .agg(F.count_if(is_near).alias("found"))
-    )
+    by_query = radii.join(hits, "query_id", "left").groupBy("query_id", "wanted")
+    by_query = by_query.agg(F.count_if(is_near).alias("found"))
     found, wanted = by_query.agg(F.sum("found"), F.sum("wanted")).first()
     return found / wanted if wanted else 1.0
 
 
-def _parts(embeddings: DataFrame, part_rows: int) -> GroupedData:
-    """Group the usable rows into parts of one width and about `part_rows`, one to a task."""
+def _parts(embeddings: DataFrame, n_parts: Column) -> GroupedData:
+    """Group the usable rows into parts of one width, one to a task.
+
+    `n_parts` is their number, given a `width` and the `count` of its rows.
+    """
     rows = embeddings.select(F.col("vec_id").cast("long"), "embedding")
     rows = rows.where(F.col("vec_id").isNotNull() & is_usable("embedding"))
     rows = rows.withColumn("width", F.size("embedding"))
-    n_parts = rows.groupBy("width").agg(F.ceil(F.count("*") / part_rows).alias("n_parts"))
-    n_parts = measure(n_parts, most=F.max("n_parts"))
+    widths = rows.groupBy("width").count().select("width", F.ceil(n_parts).alias("n_parts"))
+    widths = measure(widths, most=F.max("n_parts"))
     part = F.pmod(F.xxhash64("vec_id"), F.col("n_parts")).cast("int")
     return (
-        lookup(latest(rows, ["vec_id"], ["embedding"]), n_parts, ["width"])
+        lookup(latest(rows, ["vec_id"], ["embedding"]), widths, ["width"])
         .select("vec_id", "embedding", "width", part.alias("part"))
-        .repartitionById(n_parts.figures["most"] or 1, "part")
+        .repartitionById(widths.figures["most"] or 1, "part")
         .groupBy("part", "width")
     )
 
@@ -137,7 +186,8 @@ def _search(
                 arrays = {name: batch[name][row].values.to_numpy() for name in batch.schema.names}
                 yield _shard_hits(arrays, k, skip_own, searcher)
 
-    blocks = stage(_parts(queries, _QUERIES_PER_BLOCK).applyInArrow(pack, _BLOCK_SCHEMA))
+    blocks = _parts(queries, F.col("count") / _QUERIES_PER_BLOCK)
+    blocks = stage(blocks.applyInArrow(pack, _BLOCK_SCHEMA))
     # The hint makes a task of each stored part of the index and each block, without any shuffle.
     meetings = index.join(blocks.hint("shuffle_replicate_nl"), "width").drop("width")
     hits = meetings.mapInArrow(search, "query_id long, vec_id long, score double")

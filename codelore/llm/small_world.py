@@ -12,13 +12,37 @@ from codelore.operators.matrices import squared_norms
 
 # The numbers in the largest array of one step.
 _STEP_NUMBERS = 1 << 21
+# Up to so many nodes, matrix products find candidates sooner than a search of the graph does.
+SEED_NODES = 8192
+# The nodes of a batch do not see each other, so a batch is at most one in so many of the graph.
+_NODES_PER_NEWCOMER = 8
 
 
-def build_layers(vectors: np.ndarray, links: int, candidates: int) -> list[np.ndarray]:
-    """Return the layers from the bottom up. Each has one in `links` of the nodes below it."""
-    layers, size = [_connect(vectors, links, 2 * links, candidates)], len(vectors)
-    while (size := size // links) > 1:
-        layers.append(_connect(vectors[:size], links, links, candidates))
+def build_layers(
+    vectors: np.ndarray, links: int, candidates: int, seed_nodes: int = SEED_NODES
+) -> list[np.ndarray]:
+    """Return the layers from the bottom up. Each has one in `links` of the nodes below it.
+
+    A node is linked, in both directions, with a diverse few of the `candidates` nearest nodes
+    before it. After the first `seed_nodes`, nodes come in batches and find those by searching the
+    graph so far. A last link to the next node keeps every node within reach.
+    """
+    sizes, layers = [len(vectors)], []
+    while sizes[-1] // links > 1:
+        sizes.append(sizes[-1] // links)
+    for size in reversed(sizes):
+        layer = np.full((size, 2 * links if size == len(vectors) else links), -1, np.int32)
+        done = min(seed_nodes, size)
+        _insert(vectors, layer, np.arange(done), _nearest_before(vectors[:done], candidates), links)
+        while done < size:
+            batch = np.arange(done, min(done + done // _NODES_PER_NEWCOMER + 1, size))
+            so_far = [layer[:done], *(above for above in layers if len(above) <= done)]
+            nearest, _ = search_layers(vectors[:done], so_far, vectors[batch], candidates)
+            _insert(vectors, layer, batch, nearest, links)
+            done += len(batch)
+        following = (np.arange(size, dtype=np.int32) + 1) % size
+        following[(layer == following[:, None]).any(axis=1)] = -1
+        layers.insert(0, np.column_stack([layer, following]))
     return layers
 
 
@@ -41,44 +65,49 @@ def search_layers(
     return nodes, distances
 
 
-def _connect(vectors: np.ndarray, links: int, max_links: int, candidates: int) -> np.ndarray:
-    """Link each node, in both directions, with a diverse few of the nearest nodes before it.
-
-    A shard is small enough to find those by matrix products, which is quicker here than searching
-    the unfinished graph. A last link to the next node keeps every node within reach.
-    """
+def _nearest_before(vectors: np.ndarray, candidates: int) -> np.ndarray:
+    """The nearest earlier nodes of each node, padded with -1."""
     n, norms = len(vectors), squared_norms(vectors)
-    chosen = np.full((n, links), -1)
-    step = max(_STEP_NUMBERS // max(n, candidates * max(candidates, vectors.shape[1])), 1)
+    found, step = np.full((n, candidates), -1), max(_STEP_NUMBERS // n, 1)
     for start in range(1, n, step):
         nodes = np.arange(start, min(start + step, n))
         distances = norms[: nodes[-1]] - 2 * vectors[nodes] @ vectors[: nodes[-1]].T
         distances[:, start:][nodes[:, None] <= nodes[:-1]] = np.inf
         width = min(candidates, nodes[-1])
         nearest = np.argpartition(distances, width - 1, axis=1)[:, :width]
-        earlier = np.where(nearest < nodes[:, None], nearest, -1)
-        chosen[nodes] = _diverse(vectors, nodes, earlier, links)
+        found[nodes, :width] = np.where(nearest < nodes[:, None], nearest, -1)
+    return found
+
 
-    source, slot = np.nonzero(chosen >= 0)
-    target = chosen[source, slot]
+def _insert(
+    vectors: np.ndarray, layer: np.ndarray, nodes: np.ndarray, offered: np.ndarray, links: int
+) -> None:
+    """Link each node with `links` of its offered neighbours, and those back with the node.
+
+    A node with too many links takes them on in turns, and keeps a diverse few each time.
+    """
+    chosen, room = _in_steps(vectors, nodes, offered, links), layer.shape[1]
+    source, target = nodes[np.nonzero(chosen >= 0)[0]], chosen[chosen >= 0]
     source, target = np.r_[source, target], np.r_[target, source]
-    order, degrees = np.argsort(source, kind="stable"), np.bincount(source, minlength=n)
-    source, target, slot = source[order], target[order], ranges(0, degrees)
-    layer = np.full((n, max_links + 1), -1, np.int32)
-    fits = slot < max_links
+    order = np.argsort(source, kind="stable")
+    touched, arrivals = np.unique(source, return_counts=True)
+    source, target = source[order], target[order]
+    slot = ranges((layer[touched] >= 0).sum(axis=1), arrivals)
+    fits = slot < room
     layer[source[fits], slot[fits]] = target[fits]
-    # A node with too many links takes them on in turns, and keeps a diverse few each time.
-    for turn in range(1, int(slot.max(initial=0)) // max_links + 1):
-        arriving = slot // max_links == turn
+    for turn in range(1, int(slot.max(initial=0)) // room + 1):
+        arriving = slot // room == turn
         crowded, row = np.unique(source[arriving], return_inverse=True)
-        offered = np.hstack([layer[crowded, :-1], np.full((len(crowded), max_links), -1)])
-        offered[row, max_links + slot[arriving] % max_links] = target[arriving]
-        for start in range(0, len(crowded), step):
-            nodes = crowded[start : start + step]
-            layer[nodes, :-1] = _diverse(vectors, nodes, offered[start : start + step], max_links)
-    following = (np.arange(n) + 1) % n
-    layer[:, -1] = np.where((layer == following[:, None]).any(axis=1), -1, following)
-    return layer
+        rivals = np.hstack([layer[crowded], np.full((len(crowded), room), -1)])
+        rivals[row, room + slot[arriving] % room] = target[arriving]
+        layer[crowded] = _in_steps(vectors, crowded, rivals, room)
+
+
+def _in_steps(vectors: np.ndarray, nodes: np.ndarray, offered: np.ndarray, most: int) -> np.ndarray:
+    """Do what `_diverse` does, for a bounded number of nodes at a time."""
+    step = max(_STEP_NUMBERS // (offered.shape[1] * (offered.shape[1] + vectors.shape[1])), 1)
+    parts = (slice(start, start + step) for start in range(0, len(nodes), step))
+    return np.vstack([_diverse(vectors, nodes[part], offered[part], most) for part in parts])
 
 
 def _diverse(vectors: np.ndarray, nodes: np.ndarray, offered: np.ndarray, most: int) -> np.ndarray:

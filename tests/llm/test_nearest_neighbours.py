@@ -5,7 +5,12 @@ import math
 import numpy as np
 import pytest
 
-from codelore.llm.nearest_neighbours import build_graph_index, measure_recall, search_graph_index
+from codelore.llm.nearest_neighbours import (
+    build_graph_index,
+    choose_beam,
+    measure_recall,
+    search_graph_index,
+)
 from codelore.llm.small_world import build_layers, search_layers
 from tests.building import tuples
 from tests.llm.corpus import EMBEDDINGS, UNUSABLE_VECTORS, plan_of, table
@@ -25,6 +30,23 @@ def test_a_full_shard_has_high_recall(clusters):
     assert np.mean([np.isin(best, nodes[:10]) for best, nodes in zip(exact, found)]) >= 0.95
 
 
+@pytest.mark.parametrize("clusters", [0, 12])
+def test_a_graph_grown_by_its_own_search_is_sound_and_has_high_recall(clusters):
+    chance = np.random.default_rng(3)
+    points = chance.normal(size=(3000 + 50, 32))
+    if clusters:
+        points = points / 10 + chance.choice(chance.normal(size=(clusters, 32)), len(points))
+    vectors, queries = points[:3000], points[3000:]
+    layers = build_layers(vectors, 16, 64, seed_nodes=1)
+    for layer in layers:
+        for node, row in enumerate(layer):
+            linked = row[row >= 0].tolist()
+            assert len({node, *linked}) == len(linked) + 1 and max(linked) < len(layer)
+    found, _ = search_layers(vectors, layers, queries, 64)
+    exact = [np.square(vectors - query).sum(axis=1).argsort()[:10] for query in queries]
+    assert np.mean([np.isin(best, nodes[:10]) for best, nodes in zip(exact, found)]) >= 0.95
+
+
 def test_merged_shards_give_the_exact_hits_of_a_small_odd_table(spark, tmp_path):
     grid = np.random.default_rng(1).integers(1, 4, (120, 4)).astype(float).tolist()
     outliers = [[2.0**100] * 4, [1.0, 2.0], [3.0, 5.0], [7.0]]
@@ -50,6 +72,9 @@ def test_measured_recall_rises_with_the_beam(spark):
     queries = embeddings.where("vec_id < 40")
     narrow, wide = (measure_recall(index, queries, beam=n) for n in (1, 400))
     assert narrow < 0.9 < wide
+    beam = choose_beam(index, queries, recall=0.8)
+    narrow, wide = (measure_recall(index, queries, beam=n) for n in (beam // 2, beam))
+    assert narrow < 0.8 <= wide
 
 
 def test_an_empty_table_has_no_hits(spark):
