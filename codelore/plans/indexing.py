@@ -29,7 +29,7 @@ from codelore.operators.index import (
     embed_text,
     usable_vectors,
 )
-from codelore.operators.materialize import materialize, measure, stage
+from codelore.operators.materialize import materialize, measure, passing_stages, stage
 from codelore.operators.postings import PostingIndex
 from codelore.operators.retrieval import HITS, preview_hits, similarity_search
 from codelore.operators.skew import lookup
@@ -169,9 +169,18 @@ def sync_index(
 
     Only changes newer than a key's stored one count, so any part of a feed may be applied again
     and in any order. Only texts that the index lacks are embedded, and only changed rows written.
-    A small feed reads only the pages near its keys and texts.
+    A small feed reads only the pages near its keys and texts. The rows that a sync stages on its
+    way are freed when it ends, so those of a long stream of syncs do not pile up.
     """
-    table = index_table(feed.sparkSession, location, embedder)
+    spark = feed.sparkSession
+    with passing_stages(spark):
+        _apply_feed(feed, index_table(spark, location, embedder), embedder, feed_version)
+    return open_index(spark, location, embedder)
+
+
+def _apply_feed(
+    feed: DataFrame, table: StoredTable, embedder: Embedder, feed_version: int | None
+) -> None:
     (key,), text, columns = table.key, table.properties["text"], table.properties["columns"]
     offered = materialize(
         latest_changes(feed, key).select(
@@ -188,7 +197,7 @@ def sync_index(
     progress = {} if feed_version is None else {"feed_version": feed_version}
     if not changes.rows:
         table.annotate(**progress)
-        return open_index(feed.sparkSession, location, embedder)
+        return
 
     holders, stores = _holders(table), _search_stores(table)
     upserts = changes.df.where(~F.col("deleted"))
@@ -209,7 +218,6 @@ def sync_index(
     deletions = changes.df.where("deleted").select(key, "commit_version", "deleted")
     versions = {name: part.version for name, part in {**stores, "holders": holders}.items()}
     table.upsert(rows.unionByName(deletions, allowMissingColumns=True), **versions, **progress)
-    return open_index(feed.sparkSession, location, embedder)
 
 
 def _vectors_for(rows: DataFrame, table: StoredTable, embedder: Embedder) -> DataFrame:

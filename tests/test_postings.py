@@ -1,6 +1,7 @@
 """Approximate text search through posting lists, against exact search. The texts are made up."""
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -15,6 +16,7 @@ from codelore.operators.retrieval import retrieve, similarity_search
 from codelore.plans.indexing import create_index, open_index, sync_index
 from codelore.plans.posting_store import PostingStore
 from codelore.plans.tuning import tune_search_effort
+from codelore.session import shared_folder
 from codelore.sources.stored_table import StoredTable
 from codelore.sources.tables import read_tables
 from tests.building import CountingEmbedder, change, chunk, frame, tuples
@@ -97,6 +99,8 @@ def test_a_sync_equals_a_rebuild_even_after_a_stop(spark, location, monkeypatch)
 
     chunks = frame(spark, "code_chunks", [chunk(*row) for row in enumerate(made_up_texts(40, 20))])
     before = create_index(chunks, location, EMBEDDER, approximate=True).postings.postings
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    stages = set(shared.glob("stage-*"))
     stopped = [change(1, "insert", 77, "never arrives"), change(1, "delete", 9)]
     with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
         patched.setattr(StoredTable, "upsert", unless_the_rows)
@@ -112,6 +116,7 @@ def test_a_sync_equals_a_rebuild_even_after_a_stop(spark, location, monkeypatch)
     sizes = tuples(index.postings.sizes, "tier", "postings")
     assert sizes == tuples(rebuilt.groupBy("tier").count())
     assert embedder.texts.value == 1
+    assert stages and set(shared.glob("stage-*")) == stages
 
 
 def test_the_least_effort_that_reaches_a_recall_is_kept(spark, location):
