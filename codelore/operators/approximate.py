@@ -17,7 +17,7 @@ from codelore.functions.values import ratio
 from codelore.operators.cells import Centres, lloyd_pass, seed_centres
 from codelore.operators.materialize import materialize, measure
 from codelore.operators.matrices import rows_by_value, to_matrix, to_packed, widths
-from codelore.operators.neighbours import nearest
+from codelore.operators.neighbours import hit_count, nearest
 from codelore.operators.skew import key_filter, lookup
 
 
@@ -63,24 +63,39 @@ def train_centres(vectors: DataFrame, key: str, cells_per_root: float) -> Centre
     return lloyd_pass(vectors, seed_centres(seeds, lot, spherical=True)).means
 
 
-def choose_cells(queries: DataFrame, centres: Centres, k: int, effort: Effort) -> DataFrame:
-    """Add the `cells` that each query reads, nearest first."""
-    most = max(math.ceil(effort.breadth * math.sqrt(centres.table.rows)), k)
-    widest = F.get("nearby.gap", k - 1) * (1 + effort.margin)
-    read = F.filter("nearby", lambda centre, place: (place < k) | (centre["gap"] <= widest))
-    return centres.with_nearby(queries, most).withColumn("cells", read["cell"]).drop("nearby")
+def choose_cells(queries: DataFrame, centres: Centres, k: int | str, effort: Effort) -> DataFrame:
+    """Add the `cells` that each query reads, nearest first; `k` is a number or a column name."""
+    largest, broadest = k, math.ceil(effort.breadth * math.sqrt(centres.table.rows))
+    if isinstance(k, str):
+        asked = measure(queries, most=F.max(F.col(k).cast("long")))
+        queries, largest = asked.df, min(asked.figures["most"] or 1, centres.table.rows)
+    most = max(broadest, largest, 1)
+    sure = F.greatest(F.least(hit_count(k), F.lit(most)), F.lit(1)).cast("int")
+    widest = F.get("nearby.gap", sure - 1) * (1 + effort.margin)
+
+    def is_read(centre: Column, place: Column) -> Column:
+        return (place < sure) | ((place < broadest) & (centre["gap"] <= widest))
+
+    cells = F.filter("nearby", is_read)["cell"]
+    return centres.with_nearby(queries, most).withColumn("cells", cells).drop("nearby")
 
 
 def retrieve_approx(
-    queries: DataFrame, index: CellIndex, query_key: str, k: int = 3, effort: Effort = Effort()
+    queries: DataFrame,
+    index: CellIndex,
+    query_key: str,
+    k: int | str = 3,
+    effort: Effort = Effort(),
 ) -> DataFrame:
     """Find `k` near items, with their true cosines, for queries with an embedding and a space.
 
-    A query gets `k` hits if its space has as many. Only the cells that some query needs are read
-    from storage. The result has the columns of `neighbours.nearest`.
+    `k` is a number or a column name. A query gets so many hits if its space has them. Only the
+    cells that some query needs are read. The result has the columns of `neighbours.nearest`.
     """
-    routed = choose_cells(queries.select(query_key, "embedding", "space"), index.centres, k, effort)
-    routed = materialize(routed.select(query_key, "embedding", F.col("cells").alias("spaces")))
+    asking = queries.select(query_key, "embedding", "space", hit_count(k)).where(F.col("k") > 0)
+    k = k if isinstance(k, int) else "k"
+    routed = choose_cells(asking, index.centres, k, effort)
+    routed = materialize(routed.select(query_key, "embedding", "k", F.col("cells").alias("spaces")))
     needed = key_filter(routed.select(F.explode("spaces").alias("cell")))(index.vectors)
     items = needed.withColumn("space", F.col("cell"))
     return nearest(routed, items, query_key, [index.key], k=k, by_space=True, spaces_are_cells=True)

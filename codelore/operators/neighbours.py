@@ -61,8 +61,6 @@ def nearest(
 
     Returns the query key, metric, hit_rank (from 1), the item key, score and the item `columns`.
     """
-    if isinstance(k, int) and k < 1:
-        raise ValueError(f"the number of hits must be at least 1, not {k}")
     if not set(metrics) <= set(METRICS):
         raise ValueError(f"metrics must be among {METRICS}, not {metrics}")
     asking = _query_side(queries, query_key, k, by_space, by_time)
@@ -87,6 +85,16 @@ def nearest(
     return with_item_columns(measure(hits), items, item_key, columns)
 
 
+def hit_count(k: int | str) -> Column:
+    """How many hits a query asks for, as the column `k`, given a number or a column's name.
+
+    A query whose own count is null or below 1 gets no hits.
+    """
+    if isinstance(k, int) and k < 1:
+        raise ValueError(f"the number of hits must be at least 1, not {k}")
+    return (F.lit(k) if isinstance(k, int) else F.col(k)).cast("long").alias("k")
+
+
 def with_item_columns(
     hits: Measured, items: DataFrame, item_key: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
@@ -128,7 +136,7 @@ def _query_side(
     columns = [
         F.col(key).alias("query"),
         F.col("embedding"),
-        (F.lit(k) if isinstance(k, int) else F.col(k)).cast("long").alias("k"),
+        hit_count(k),
         F.col("spaces") if by_space else F.array(F.lit(0).cast("long")).alias("spaces"),
     ]
     if by_time:

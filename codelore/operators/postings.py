@@ -20,12 +20,13 @@ from pyspark.sql import functions as F
 
 from codelore.operators.materialize import materialize
 from codelore.operators.matrices import to_matrix, to_ragged_lists, to_sparse, unit_rows
-from codelore.operators.neighbours import nearest
+from codelore.operators.neighbours import hit_count, nearest
 from codelore.operators.skew import key_filter
 
 POSITIONS_PER_VECTOR = 6
 EFFORT = 1.0
 
+_USUAL_HITS = 3
 _TIERS_PER_HALVING = 4
 _TIERS_PER_LIST = 32
 # Keeps the borders of the tiers away from round weights, at which rounding could tip a vector over.
@@ -85,11 +86,12 @@ def changed_sizes(sizes: DataFrame, added: DataFrame, withdrawn: DataFrame) -> D
     return summed.where(F.col("postings") > 0)
 
 
-def choose_tiers(queries: DataFrame, sizes: DataFrame, k: int, effort: float) -> DataFrame:
+def choose_tiers(queries: DataFrame, sizes: DataFrame, k: int | str, effort: float) -> DataFrame:
     """Add the `tiers` that each query reads, the most promising first.
 
     Of n distinct vectors it reads about `effort` * n ** 0.75, up to twice as many if its weight is
-    spread over many positions. Copies count once, so they cannot crowd other vectors out.
+    spread over many positions, and beyond three hits more with the root of their number `k`.
+    Copies count once, so they cannot crowd other vectors out.
     """
     # There are at most 64 tiers for each position, whatever the size of the index.
     held = sizes.select("tier", "vectors").toArrow().sort_by([("tier", "descending")])
@@ -98,38 +100,45 @@ def choose_tiers(queries: DataFrame, sizes: DataFrame, k: int, effort: float) ->
     usual_budget = effort * reserve_counts.sum() ** 0.75
 
     @F.arrow_udf("array<long>")
-    def promising_tiers(embeddings: pa.Array) -> pa.Array:
+    def promising_tiers(embeddings: pa.Array, hit_counts: pa.Array) -> pa.Array:
         directions = unit_rows(to_matrix(embeddings))
         vectors_in = np.zeros(2 * directions.shape[1] * _TIERS_PER_LIST, np.int64)
         vectors_in[tiers[tiers >= 0]] = counts[tiers >= 0]
         chosen = []
-        for direction in directions:
+        for direction, hits in zip(directions, hit_counts.fill_null(0).to_pylist()):
             ranked = _tiers_by_impact(direction)
             ranked = ranked[vectors_in[ranked] > 0]
             breadth = min(math.sqrt(np.abs(direction).sum() / 2), 2)
+            breadth *= math.sqrt(max(hits / _USUAL_HITS, 1))
             # With so many postings a query is sure to meet k different keys.
-            budget = max(breadth * usual_budget, k * (POSITIONS_PER_VECTOR + 1))
+            budget = max(breadth * usual_budget, hits * (POSITIONS_PER_VECTOR + 1))
             read = np.cumsum(np.append(vectors_in[ranked], reserve_counts))
             chosen.append(np.append(ranked, reserve)[: np.searchsorted(read, budget) + 1])
         return pa.array(chosen, pa.list_(pa.int64()))
 
-    return queries.withColumn("tiers", promising_tiers("embedding"))
+    return queries.withColumn("tiers", promising_tiers("embedding", hit_count(k)))
 
 
 def search_postings(
-    queries: DataFrame, index: PostingIndex, query_key: str, k: int = 3, effort: float = EFFORT
+    queries: DataFrame,
+    index: PostingIndex,
+    query_key: str,
+    k: int | str = 3,
+    effort: float = EFFORT,
 ) -> DataFrame:
     """Find `k` near items, with their true cosines, for queries with an embedding of their width.
 
-    A query gets `k` hits if the index has as many, and the same ones whatever is searched with it.
-    Only the tiers that some query needs are read. The columns are those of `neighbours.nearest`.
+    `k` is a number or a column name. A query gets so many hits if the index has them, and the same
+    ones whatever is searched with it. Only the tiers that some query needs are read. The columns
+    are those of `neighbours.nearest`.
     """
-    routed = choose_tiers(queries.select(query_key, "embedding"), index.sizes, k, effort)
+    asking = queries.select(query_key, "embedding", hit_count(k)).where(F.col("k") > 0)
+    routed = choose_tiers(asking, index.sizes, "k", effort)
     routed = materialize(routed.withColumnRenamed("tiers", "spaces"))
     needed = key_filter(routed.select(F.explode("spaces").alias("tier")).distinct())(index.postings)
     items = needed.withColumnRenamed("tier", "space")
     scope = {"by_space": True, "spaces_are_cells": True, "spaces_overlap": True}
-    return nearest(routed, items, query_key, [index.key], k=k, **scope)
+    return nearest(routed, items, query_key, [index.key], k="k", **scope)
 
 
 def _own_tiers(matrix: np.ndarray) -> pa.Array:

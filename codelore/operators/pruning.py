@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from codelore.operators.approximate import CellIndex, Effort, retrieve_approx
 from codelore.operators.materialize import materialize, measure, portions, stage_all
 from codelore.operators.matrices import rows_by_value, to_matrix, to_ragged_lists, unit_rows
-from codelore.operators.neighbours import best_candidates, candidate_schema
+from codelore.operators.neighbours import best_candidates, candidate_schema, hit_count
 from codelore.operators.scoring import best_matches
 from codelore.operators.skew import key_filter
 from codelore.session import limit
@@ -33,12 +33,16 @@ _BOUNDS_AT_ONCE = 1 << 21
 _NEAREST_CELLS_ONLY = Effort(margin=0, breadth=0)
 
 
-def retrieve_pruned(queries: DataFrame, index: CellIndex, query_key: str, k: int = 3) -> DataFrame:
+def retrieve_pruned(
+    queries: DataFrame, index: CellIndex, query_key: str, k: int | str = 3
+) -> DataFrame:
     """Find exactly the best `k` items by cosine for queries with an embedding and a space.
 
-    The index is read in place and never shuffled. The columns are those of `neighbours.nearest`.
+    `k` is a number or a column name. The index is read in place and never shuffled. The columns
+    are those of `neighbours.nearest`.
     """
-    asked = measure(with_floors(queries, index, query_key, k).withColumnRenamed(query_key, "query"))
+    asking = with_floors(queries, index, query_key, k).withColumnRenamed(query_key, "query")
+    asked = measure(asking, most=F.max("k"))
     schema = candidate_schema(asked.df, index.vectors, [index.key])
     key, blocks = index.key, math.ceil(asked.size / limit(queries.sparkSession, "tileBytes"))
 
@@ -47,20 +51,21 @@ def retrieve_pruned(queries: DataFrame, index: CellIndex, query_key: str, k: int
             shared = block.sparkSession.sparkContext.broadcast(block.toArrow())
             needed = key_filter(materialize(_cells_in_reach(index.centres.table.df, shared)))
             items = needed(index.vectors).select(key, "embedding", "space", "cell")
-            found = items.mapInArrow(lambda rows: _candidates(shared.value, rows, key, k), schema)
-            yield best_candidates(found, [key], k)
+            found = items.mapInArrow(lambda rows: _candidates(shared.value, rows, key), schema)
+            yield best_candidates(found, [key], asked.figures["most"] or 1)
             shared.destroy()
 
     hits = stage_all(hits_by_block())
     return hits.select(F.col("query").alias(query_key), "metric", "hit_rank", key, "score")
 
 
-def with_floors(queries: DataFrame, index: CellIndex, query_key: str, k: int) -> DataFrame:
-    """Add the `floor` of each query: its k-th score in its k nearest cells, or else -1."""
-    queries = materialize(queries.select(query_key, "embedding", "space"))
+def with_floors(queries: DataFrame, index: CellIndex, query_key: str, k: int | str) -> DataFrame:
+    """Add each query's `k` and its `floor`: its k-th score in its k nearest cells, or else -1."""
+    queries = queries.select(query_key, "embedding", "space", hit_count(k))
+    queries, k = materialize(queries.where(F.col("k") > 0)), k if isinstance(k, int) else "k"
     nearby = retrieve_approx(queries, index, query_key, k, _NEAREST_CELLS_ONLY)
-    floors = nearby.where(F.col("hit_rank") == k).select(query_key, F.col("score").alias("floor"))
-    return queries.join(floors, query_key, "left").fillna(-1.0, ["floor"])
+    floors = nearby.select(query_key, "hit_rank", "score").toDF(query_key, "k", "floor")
+    return queries.join(floors, [query_key, "k"], "left").fillna(-1.0, ["floor"])
 
 
 def in_reach(
@@ -92,7 +97,7 @@ def _cells_in_reach(cells: DataFrame, queries: Broadcast) -> DataFrame:
 
 
 def _candidates(
-    queries: pa.Table, batches: Iterable[pa.RecordBatch], key: str, k: int
+    queries: pa.Table, batches: Iterable[pa.RecordBatch], key: str
 ) -> Iterator[pa.RecordBatch]:
     """Score each batch's vectors, cell by cell, for the queries that can find a hit among them.
 
@@ -111,7 +116,7 @@ def _candidates(
                 {
                     "query": np.arange(len(some)),
                     "embedding": some["embedding"],
-                    "k": np.full(len(some), k),
+                    "k": some["k"],
                     "spaces": to_ragged_lists(possible.nonzero()[1], possible.sum(axis=1)),
                 }
             )

@@ -70,7 +70,7 @@ def retrieve(
     """Join each row of `questions` with its hits; `k` is a number or a column name.
 
     Rows with a null text have no hits. Hits are exact unless `approximate` is set, which needs an
-    index with cells or posting lists, the cosine, and one `k` for all.
+    index with cells or posting lists, and the cosine.
     """
     search = [text] if isinstance(k, int) else [k, text]
     asking = questions.dropna(subset=search)
@@ -135,10 +135,10 @@ def with_passages(rows: DataFrame, retriever: Retriever) -> DataFrame:
     return _empty_if_null(share_by_question(rows, lists))
 
 
-def search_by_text(calls: DataFrame, index: VectorIndex) -> DataFrame:
+def search_by_text(calls: DataFrame, index: VectorIndex, approximate: bool = False) -> DataFrame:
     """Run logged text searches, each with its own num_results and result_columns.
 
-    Columns that a call does not ask for are null in its hits.
+    Columns that a call does not ask for are null in its hits. `approximate` is as in `retrieve`.
     """
     wishes = calls.select(
         "call_id",
@@ -147,7 +147,7 @@ def search_by_text(calls: DataFrame, index: VectorIndex) -> DataFrame:
         F.coalesce("result_columns", F.lit(list(RETRIEVED_COLUMNS))).alias("result_columns"),
     )
     optional = CHUNK_COLUMNS[1:]
-    hits = retrieve(wishes, index, "query_text", "num_results", optional)
+    hits = retrieve(wishes, index, "query_text", "num_results", optional, approximate=approximate)
     chosen = (F.when(F.array_contains("result_columns", n), F.col(n)).alias(n) for n in optional)
     return hits.select("call_id", "hit_rank", "score", "row_no", *chosen)
 
@@ -220,7 +220,7 @@ def _search(
     approximate: bool = False,
 ) -> DataFrame:
     """Find the hits of embedded searches in whichever form of the index is the least to read."""
-    if not (metric == "cosine" and isinstance(k, int)):
+    if metric != "cosine":
         index = replace(index, cells=None, postings=None)
     space = space_of(F.lit(index.embedder.embedder_id), F.lit(index.embedder.width))
     searches = searches.withColumn("space", space)
@@ -229,7 +229,7 @@ def _search(
     elif approximate and index.cells:
         hits = retrieve_approx(searches, index.cells, "text_key", k, Effort().times(index.effort))
     elif approximate:
-        raise ValueError("approximate search needs an index prepared for it, the cosine and one k")
+        raise ValueError("approximate search needs an index prepared for it, and the cosine")
     elif index.cells:
         hits = retrieve_pruned(searches, index.cells, "text_key", k)
     else:

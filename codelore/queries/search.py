@@ -42,6 +42,14 @@ def search_by_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return retrieval.search_by_text(calls, deployed_index(spark, data_dir))
 
 
+def search_by_text_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the searches of `search_by_text` on stored posting lists, each reading only a part."""
+    calls = read_table(spark, data_dir, "search_calls")
+    location = store_deployed_index(spark, data_dir, approximate=True)
+    index = indexing.open_index(spark, location, EMBEDDER)
+    return retrieval.search_by_text(calls, index, approximate=True)
+
+
 def sync_and_search_index(spark: SparkSession, data_dir: str, first_sync: int = 24) -> DataFrame:
     """Sync the stored index twice, then run every text search on a small part of it.
 
@@ -112,6 +120,16 @@ def retrieve_pruned(spark: SparkSession, data_dir: str) -> DataFrame:
     return pruning.retrieve_pruned(calls, index, "call_id").drop("metric")
 
 
+def retrieve_requested_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every vector search as many exact hits as it asks for, skipping cells out of reach."""
+    calls, vectors = _vectors(spark, data_dir)
+    wanted = F.coalesce("num_results", F.lit(retrieval.HITS)).alias("num_results")
+    counts = read_table(spark, data_dir, "search_calls").select("call_id", wanted)
+    index = CellStore(spark, fresh_folder(spark, "cell-index")).build(vectors)
+    hits = pruning.retrieve_pruned(calls.join(counts, "call_id"), index, "call_id", "num_results")
+    return hits.drop("metric")
+
+
 def search_compact_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the vectors at one byte per element and run every vector search on that form."""
     calls, vectors = _vectors(spark, data_dir)

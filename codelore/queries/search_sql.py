@@ -71,7 +71,7 @@ _VECTORS = f"""SELECT row_no AS id, embedder_id, embedding::DOUBLE[] AS v
                FROM chunk_vectors WHERE {is_usable("embedding")}"""
 
 
-def _nearest(queries: str, items: str, k: int, metric: str = "cosine") -> str:
+def _nearest(queries: str, items: str, k: int | str, metric: str = "cosine") -> str:
     return f"""
     SELECT q.id AS call_id, c.id AS row_no, round({_SCORES[metric]}, 6) AS score,
            row_number() OVER (PARTITION BY q.id ORDER BY score DESC, c.id) AS hit_rank
@@ -81,6 +81,12 @@ def _nearest(queries: str, items: str, k: int, metric: str = "cosine") -> str:
 
 VECTOR_HITS_SQL = f"SELECT call_id, hit_rank, row_no, score FROM ({_nearest(_CALLS, _VECTORS, 3)})"
 
+_COUNTED_CALLS = f"""
+SELECT q.*, coalesce(num_results, 3) AS k FROM ({_CALLS}) q JOIN search_calls ON call_id = id"""
+
+REQUESTED_VECTOR_HITS_SQL = f"""
+SELECT call_id, hit_rank, row_no, score FROM ({_nearest(_COUNTED_CALLS, _VECTORS, "q.k")})"""
+
 OTHER_METRIC_HITS_SQL = f"""
 WITH cosine AS (SELECT call_id, list(row_no) AS by_cosine FROM ({VECTOR_HITS_SQL}) GROUP BY call_id)
 SELECT call_id, metric, hit_rank, row_no, score, list_contains(by_cosine, row_no) AS also_by_cosine

@@ -55,6 +55,7 @@ CHECKS = [
     (search.retrieve_context, search_sql.CONVERSATION_CONTEXTS_SQL),
     (search.retrieve_by_vector, search_sql.VECTOR_HITS_SQL),
     (search.retrieve_pruned, search_sql.VECTOR_HITS_SQL),
+    (search.retrieve_requested_hits, search_sql.REQUESTED_VECTOR_HITS_SQL),
     (search.retrieve_by_other_metrics, search_sql.OTHER_METRIC_HITS_SQL),
     (search.probe_recall_curve, search_sql.RECALL_CURVE_SQL),
     (answering.answer_requests, answering_sql.REQUEST_ANSWERS_SQL),
