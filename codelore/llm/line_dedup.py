@@ -24,6 +24,7 @@ from codelore.llm.line_runs import LineRule, LineRuns
 from codelore.operators.materialize import measure_staged, stage
 from codelore.operators.skew import lookup, tasks_for
 from codelore.session import fresh_folder
+from codelore.streaming.runner import run_batches
 
 _ASCII_SPACE = " \t\n\v\f\r"
 _NULL_ID = -(2**63)
@@ -54,6 +55,24 @@ def dedup_lines(
     return _cleaned(docs, sightings, runs)
 
 
+def record_line_stream(
+    docs: DataFrame, location: str, checkpoint: str, rule: LineRule = LineRule()
+) -> LineRuns:
+    """Add each unread batch of a stream of documents to the runs at `location`; return these.
+
+    A batch that is replayed after a stop adds nothing, as the runs already hold its entries. No
+    text is cleaned here, since a later batch can still make a line common or become its keeper;
+    pass the runs to `without_common_lines` when the corpus is to be used.
+    """
+    spark = docs.sparkSession
+
+    def add(batch: DataFrame) -> None:
+        LineRuns(batch.sparkSession, location, rule).add(line_sightings(batch, rule.min_chars))
+
+    run_batches(docs, checkpoint, add)
+    return LineRuns(spark, location, rule)
+
+
 def without_common_lines(docs: DataFrame, runs: LineRuns) -> DataFrame:
     """Return what `dedup_lines` does, by what `runs` know now and without adding to them."""
     return _cleaned(docs, stage(line_sightings(docs, runs.rule.min_chars)), runs)

@@ -6,7 +6,12 @@ from collections import defaultdict
 import pytest
 
 from codelore.llm import line_runs
-from codelore.llm.line_dedup import dedup_lines, line_sightings, without_common_lines
+from codelore.llm.line_dedup import (
+    dedup_lines,
+    line_sightings,
+    record_line_stream,
+    without_common_lines,
+)
 from codelore.llm.line_runs import LineRule, LineRuns
 from codelore.sources.buckets import using_stored_order
 from tests.building import tuples
@@ -68,6 +73,17 @@ def test_the_default_rule_needs_forty_code_points_in_five_documents(spark):
     assert tuples(cleaned, "doc_id", "dropped") == [*((n, [0, 3]) for n in range(4)), (4, [])]
 
 
+def test_a_stream_with_a_redelivered_batch_equals_brute_force(spark, location, tmp_path):
+    rows, folder = made_up_rows(30), str(tmp_path / "arriving")
+    for batch in (rows[20:], rows[:20], rows[20:]):
+        table(spark, DOCUMENTS, batch).write.mode("append").parquet(folder)
+        stream = spark.readStream.schema(DOCUMENTS).parquet(folder)
+        runs = record_line_stream(stream, location, str(tmp_path / "checkpoint"), RULE)
+    assert len(runs.runs) == 2
+    cleaned = without_common_lines(table(spark, DOCUMENTS, rows), runs)
+    assert_same_tuples(cleaned, by_brute_force(rows, RULE))
+
+
 def test_the_documents_of_earlier_calls_count(spark, location):
     dedup_lines(table(spark, DOCUMENTS, [(5, "a footer"), (6, "A FOOTER")]), RULE, location, 1)
     later = dedup_lines(table(spark, DOCUMENTS, [(1, "own\na footer")]), RULE, location, 1)
