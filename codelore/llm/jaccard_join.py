@@ -5,12 +5,14 @@ spend H + 1 units on them: one unit on a segment looks for sets that agree on it
 sets that differ in one shingle there. A set that no unit finds differs in more than H shingles.
 Each set spends its units where they find the least (Deng, Li, Wen and Feng, PVLDB 2015).
 
-Four things keep the join affordable, and none loses a link:
+Five things keep the join affordable, and none loses a link:
 
 - Equal texts are compared once.
 - A set with too many shingles of its own can have no partner, and is not indexed.
 - The index lists tiles of like sets instead of single sets, and a task verifies one pair of tiles.
   A group of near copies thus costs matrix products and no row for each of its pairs.
+- Near copies share most signatures only among themselves. A list that stays within one tile pairs
+  that tile with itself and needs no allocation, so its entries are shuffled just once.
 - Near copies that fill many tiles are first connected within each tile, and the tiles through one
   hub each. Sets that are then known to be of one family are not compared again, so such a group
   costs in proportion to its size.
@@ -35,7 +37,7 @@ from codelore.llm.columns import digest
 from codelore.llm.hashing import scramble, shingle_sets
 from codelore.llm.links import TALLY_SCHEMA, LinkTally, connected_components, label_rows
 from codelore.llm.sharing import share
-from codelore.operators.materialize import Measured, measure, measure_staged, stage
+from codelore.operators.materialize import Measured, gauge, measure, measure_staged, stage
 from codelore.operators.running import table_offsets
 from codelore.operators.skew import latest, lookup
 
@@ -385,9 +387,25 @@ def _signatures(
 
 def _candidates(entries: DataFrame) -> DataFrame:
     """Return (set_no, tile, other) for each set and each tile in which it may have a partner."""
+    lists = entries.groupBy("signature").agg(
+        F.when(F.min("tile") == F.max("tile"), F.min("tile")).alias("tile"),
+        (F.bool_or("whole") & (F.count("*") > 1)).alias("matches"),
+    )
+    across = F.when(F.isnull("tile"), F.col("signature")).alias("signature")
+    lists = stage(lists.where("matches").select(across, "tile"))
+    self_paired = measure(lists.select("tile").dropna().distinct())
+    members = entries.where(F.col("whole") & (F.col("segment") == 0)).select("set_no", "tile")
+    at_home = lookup(members, self_paired, ["tile"], "left_semi").withColumn("other", F.col("tile"))
+    crossing = gauge(lists.select("signature").dropna())
+    abroad = _probed(stage(lookup(entries, crossing, ["signature"], "left_semi")))
+    return abroad.unionByName(at_home).distinct()
+
+
+def _probed(entries: DataFrame) -> DataFrame:
+    """Return the candidates that the sets find by spending their units on these entries' lists."""
     postings = entries.groupBy("signature", "whole", F.col("tile").alias("other"))
     postings = stage(postings.agg(F.count("*").alias("n_sets")))
-    hits = lookup(stage(_allocate(entries, postings)), postings, ["signature", "whole"])
+    hits = lookup(measure_staged(_allocate(entries, postings)), postings, ["signature", "whole"])
     only_itself = (F.col("other") == F.col("tile")) & (F.col("unit") == 1) & (F.col("n_sets") == 1)
     found = stage(hits.where(~only_itself).select("set_no", "tile", "other").distinct())
     # Both sets of a linked pair find each other, so a tile that does not answer holds no partner.
@@ -407,7 +425,7 @@ def _allocate(entries: DataFrame, postings: DataFrame) -> DataFrame:
         F.count_if(~whole).alias("shortened_tiles"),
         F.sum(F.when(whole, F.col("n_sets"))).alias("whole_sets"),
     )
-    lists = stage(lists.where(F.col("whole_sets") + F.col("shortened_tiles") > 1))
+    lists = measure_staged(lists.where(F.col("whole_sets") + F.col("shortened_tiles") > 1))
 
     def probe(unit: int, in_whole: bool, cost: Column) -> Column:
         target = F.lit(unit).alias("unit"), F.lit(in_whole).alias("whole")

@@ -81,6 +81,17 @@ def test_the_index_alone_finds_every_pair_when_each_set_has_its_own_tile(spark,
     assert_same_tuples(similar_pairs(documents(spark, texts), rule), expected)
 
 
+def test_lists_within_and_across_tiles_give_each_pair_once(spark):
+    chance = random.Random(5)
+    bases = [prose(chance, 40) for _ in range(12)]
+    texts = list({edited(chance, base, 1): None for base in bases * 3 + bases[:2] * 30})
+    sets = [shingles(text, 2) for text in texts]
+    alike = {(a, b): similarity(sets[a], sets[b]) for b in range(len(sets)) for a in range(b)}
+    expected = [(*ids, float(alike[ids])) for ids in alike if alike[ids] >= Fraction(4, 5)]
+    assert len(expected) > 200
+    assert_same_tuples(similar_pairs(documents(spark, texts), JaccardRule(2, 0.8, 200)), expected)
+
+
 def test_crowds_keep_the_components_of_brute_force(spark):
     chance = random.Random(3)
 
