@@ -14,6 +14,9 @@ import pyarrow.compute as pc
 
 _HEADER_BYTES = 8
 _ROTATION_STEPS = 2
+_VECTORS_AT_ONCE = 1024
+
+Rows = pa.Table | pa.RecordBatch
 
 
 def widths(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -43,6 +46,24 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return matrix
 
 
+def narrowed(rows: Rows) -> Rows:
+    """Give `embedding` one byte per element if all are small whole numbers, as word counts are."""
+    vectors, pieces = rows["embedding"], []
+    if _is_packed(vectors) or vectors.type == pa.list_(pa.int8()) or not len(rows):
+        return rows
+    sizes, is_sparse = widths(vectors), pa.types.is_struct(vectors.type)
+    if is_sparse and sizes.min() < sizes.max():
+        return rows
+    for start in range(0, len(rows), _VECTORS_AT_ONCE):
+        some = vectors[start : start + _VECTORS_AT_ONCE]
+        values = to_matrix(some).ravel() if is_sparse else pc.list_flatten(some).to_numpy()
+        pieces.append(values.clip(-127, 127).astype(np.int8))
+        if not np.array_equal(pieces[-1], values):
+            return rows
+    counts = to_ragged_lists(np.concatenate(pieces), sizes)
+    return rows.set_column(rows.schema.get_field_index("embedding"), "embedding", counts)
+
+
 def to_lists(matrix: np.ndarray) -> pa.Array:
     """The rows of a matrix as lists of numbers."""
     offsets = np.arange(len(matrix) + 1) * matrix.shape[1]

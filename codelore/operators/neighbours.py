@@ -1,28 +1,40 @@
 """The nearest-neighbour join behind every search.
 
-Pairs never become rows: a task multiplies a block of queries with a batch of items and emits only
-each query's best few. The queries are broadcast, in blocks of bounded size if they are many, and
-each block passes over items that are never shuffled. Only where many queries each need a few small
-cells are both sides shuffled, into tiles of bounded size.
+Pairs never become rows: a task leads a block of queries past a stretch of items, both of bounded
+size, and emits only each query's best few. A single block is broadcast. Many blocks are stored, and
+meet the stretches in a Cartesian product, so that they never pass the driver and no item is
+shuffled. Only where many queries each need a few small cells are both sides shuffled, into tiles.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
+from itertools import chain
 
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from codelore.operators.materialize import Measured, measure, portions, stage, stage_all
+from codelore.operators.materialize import (
+    Measured,
+    materialize,
+    measure,
+    portions,
+    stage,
+    stage_all,
+)
+from codelore.operators.matrices import Rows, narrowed
 from codelore.operators.running import table_offsets, with_offsets
-from codelore.operators.scoring import METRICS, best_matches
+from codelore.operators.scoring import METRICS, arranged, best_matches
 from codelore.operators.skew import lookup
-from codelore.session import limit
+from codelore.session import limit, small_batches
 
+_QUERIES_PER_BLOCK = 1 << 15
+_TILES_PER_STRETCH = 2
+# Queries are searched in waves, so that no more candidates than this are on disk at once.
+_CANDIDATES_PER_WAVE = 1 << 27
 _ITEMS_PER_BATCH = 8192
 _ITEM_KEY_BYTES = 64
 _TILES_PER_CORE = 4
@@ -45,7 +57,6 @@ def nearest(
     by_time: bool = False,
     spaces_are_cells: bool = False,
     spaces_overlap: bool = False,
-    items_stored: bool = False,
 ) -> DataFrame:
     """Find exactly the best `k` items for every query, among those of the same width.
 
@@ -57,32 +68,33 @@ def nearest(
     `spaces`. With `by_time`, it sees only those with `valid_from <= as_of < valid_to`, where null
     leaves an end open. `spaces_are_cells` says that each query sees a small share of the items,
     and changes only the plan. If `spaces_overlap`, an item has a row for each of its spaces, and
-    is still a query's hit at most once. If `items_stored`, many queries read them in place.
+    is still a query's hit at most once.
 
     Returns the query key, metric, hit_rank (from 1), the item key, score and the item `columns`.
     """
     if not set(metrics) <= set(METRICS):
         raise ValueError(f"metrics must be among {METRICS}, not {metrics}")
     asking = _query_side(queries, query_key, k, by_space, by_time)
-    asked = measure(asking, most=F.max("k"), width=F.avg(F.size("embedding")))
+    asked = measure(asking, most=F.max("k"), k=F.avg("k"), width=F.avg(F.size("embedding")))
     offered = _item_side(items, item_key, by_space, by_time)
 
     schema = candidate_schema(asking, items, item_key)
     identity = {"item_key": list(item_key), "spaces_overlap": spaces_overlap}
     kernel = partial(best_matches, metrics=list(metrics), **identity)
     best = partial(best_candidates, most=asked.figures["most"] or 1, **identity)
-    if not asked.rows:
-        hits = best(items.sparkSession.createDataFrame([], schema).limit(0))
-    elif asked.small:
-        hits = best(_pass_over(offered, _share(asked.df), kernel, schema))
-    elif spaces_are_cells:
-        hits = best(_search_by_tiles(asked, offered, item_key, kernel, schema))
-    else:
-        offered = offered if items_stored else stage(offered)
-        hits = stage_all(map(best, _search_by_blocks(asked, offered, kernel, schema)))
-
-    hits = hits.select(F.col("query").alias(query_key), "metric", "hit_rank", *item_key, "score")
-    return with_item_columns(measure(hits), items, item_key, columns)
+    with small_batches(items.sparkSession):
+        if not asked.rows:
+            hits = best(items.sparkSession.createDataFrame([], schema).limit(0))
+        elif asked.small and asked.rows <= _QUERIES_PER_BLOCK:
+            hits = best(_pass_over(offered, asked.df, kernel, schema))
+        elif spaces_are_cells:
+            hits = best(_search_by_tiles(asked, offered, item_key, kernel, schema))
+        else:
+            waves = _search_by_blocks(asked, offered, item_key, len(metrics), kernel, schema)
+            hits = stage_all(map(best, waves))
+        named = F.col("query").alias(query_key)
+        hits = measure(hits.select(named, "metric", "hit_rank", *item_key, "score"))
+    return with_item_columns(hits, items, item_key, columns)
 
 
 def hit_count(k: int | str) -> Column:
@@ -162,25 +174,72 @@ def _first_copies(items: DataFrame, item_key: Sequence[str], k: int) -> DataFram
     return numbered.where(F.col("_copy") <= k).drop("_copy")
 
 
-def _share(queries: DataFrame) -> Broadcast:
-    return queries.sparkSession.sparkContext.broadcast(queries.toArrow())
+def _to_bytes(rows: Rows) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema) as stream:
+        stream.write(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def _from_bytes(value: pa.Scalar) -> pa.RecordBatchReader:
+    return pa.ipc.open_stream(value.as_py())
 
 
 def _pass_over(
-    items: DataFrame, queries: Broadcast, kernel: Kernel, schema: T.StructType
+    items: DataFrame, queries: DataFrame, kernel: Kernel, schema: T.StructType
 ) -> DataFrame:
-    return items.mapInArrow(lambda batches: kernel(queries.value, batches), schema)
+    shared = queries.sparkSession.sparkContext.broadcast(narrowed(queries.toArrow()))
+    return items.mapInArrow(lambda batches: kernel(shared.value, batches), schema)
 
 
 def _search_by_blocks(
-    asked: Measured, items: DataFrame, kernel: Kernel, schema: T.StructType
+    asked: Measured,
+    items: DataFrame,
+    item_key: Sequence[str],
+    n_metrics: int,
+    kernel: Kernel,
+    schema: T.StructType,
 ) -> Iterator[DataFrame]:
-    """Yield the candidates of one block of queries after another, releasing each in turn."""
-    count = math.ceil(asked.size / limit(items.sparkSession, "tileBytes"))
-    for block in portions(asked.df, ["query"], count):
-        queries = _share(block)
-        yield _pass_over(items, queries, kernel, schema)
-        queries.destroy()
+    """Yield the candidates of one wave of queries after another.
+
+    A task has one partition of each side: a block of queries in one row, and a stretch of items.
+    """
+    spark, most, searches = items.sparkSession, asked.figures["most"], asked.rows * n_metrics
+
+    def bundle_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for some in arranged(batch, item_key, most):
+                yield pa.record_batch({"items": [_to_bytes(some)], "count": [len(some)]})
+
+    def bundle_queries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if parts := [pa.table(narrowed(batch)) for batch in batches]:
+            block = pa.concat_tables(parts, promote_options="permissive")
+            yield pa.record_batch({"queries": [_to_bytes(block.combine_chunks())]})
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if (first := next(batches, None)) is not None:
+            bundles = (bundle for batch in chain([first], batches) for bundle in batch["items"])
+            block = _from_bytes(first["queries"][0]).read_all()
+            yield from kernel(block, chain.from_iterable(map(_from_bytes, bundles)))
+
+    bundled = measure(items.mapInArrow(bundle_items, "items binary, count long"), n=F.sum("count"))
+    tile_bytes, cores = limit(spark, "tileBytes"), spark.sparkContext.defaultParallelism
+    wanted = math.ceil(bundled.size / (_TILES_PER_STRETCH * tile_bytes))
+    stretches = max(1, min(wanted, bundled.df.rdd.getNumPartitions()))
+    candidates = searches * min(asked.figures["k"] * stretches, bundled.figures["n"] or 1)
+    waves = math.ceil(candidates / _CANDIDATES_PER_WAVE)
+    fitting = max(asked.size / tile_bytes, searches / _QUERIES_PER_BLOCK) / waves
+    # Tasks take equally long, so their number is filled up towards a multiple of the cores.
+    blocks = math.ceil(math.ceil(fitting) * stretches / cores) * cores // stretches
+
+    offered = bundled.df.coalesce(stretches).hint("shuffle_replicate_nl")
+    block_no = F.pmod(F.xxhash64("query", F.lit("block")), blocks).cast("int")
+    # The low 33 bits of this id count the rows of a task, which needs its queries only once.
+    once = F.when(F.monotonically_increasing_id() % 2**33 == 0, F.col("queries")).alias("queries")
+    for wave in portions(asked.df, ["query"], waves):
+        asking = wave.repartitionById(blocks, block_no).mapInArrow(bundle_queries, "queries binary")
+        pairs = offered.crossJoin(materialize(asking))
+        yield pairs.select(once, "items").mapInArrow(search, schema)
 
 
 def _search_by_tiles(

@@ -1,32 +1,46 @@
-"""The work of one search task: the best items of one batch for one block of queries.
+"""The work of one search task: the best of a stream of items for one block of queries.
 
-A matrix product gives rough scores. Only the pairs that could still be among a query's best, given
-the error of that product, are scored exactly, so the hits equal those of exact scores throughout.
+Items are taken in small groups of like length. One product gives a group's rough cosines, which
+with the lengths bound the scores under every metric. Only the pairs that could still be among a
+query's best are scored exactly, so the hits equal those of exact scores throughout.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from codelore.operators.matrices import rows_by_value, squared_norms, to_matrix, unit_rows, widths
+from codelore.operators.matrices import (
+    narrowed,
+    rows_by_value,
+    squared_norms,
+    to_matrix,
+    unit_rows,
+    widths,
+)
 
 METRICS = ("cosine", "dot", "l2")
 
+_ITEMS_PER_GROUP = 512
 _ROUGH_SCORES_AT_ONCE = 1 << 21
 _EXACT_SCORES_AT_ONCE = 1 << 8
-# A longer shortlist comes from many near ties, and is settled at once to bound the memory.
-_LONG_SHORTLIST = 1 << 15
-_MIN_GROUPS = 64
-# Skipping zeros pays for queries this sparse against this many items.
+# So many queries' products with a group stay in the processor's cache.
+_MULTIPLIED_AT_ONCE = 256
+_ADDED_AT_ONCE = 64
+# A task hands on its candidates early if it holds more than this, as when queries ask for all.
+_LONG_SHORTLIST = 1 << 19
+# A query with this many contenders in a group beyond its k has them sifted by rough scores.
+_CROWD = 4
+# Adding up rows pays for a query of counts whose sum is at most this share of the width.
+_MAX_TERM_SHARE = 0.25
+# Skipping zeros pays for other queries if they are this sparse.
 _MAX_SPARSE_SHARE = 0.08
-_MIN_SPARSE_ITEMS = 512
-_SPARSE_QUERIES_AT_ONCE = 4
+_SPARSE_QUERIES_AT_ONCE = 8
 # Scores are rounded to 6 decimals, so two that differ by less than this may tie.
 _SCORE_STEP = 1e-6
-
-Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
+_RELATIVE_ERROR = 1e-9
 
 
 def best_matches(
@@ -36,32 +50,43 @@ def best_matches(
     metrics: Sequence[str],
     spaces_overlap: bool = False,
 ) -> Iterator[pa.RecordBatch]:
-    """Yield at most `k` candidates per query, metric and batch, among them all true hits.
+    """Yield candidates, as a rule `k` per query and metric, among them all true hits.
 
     Queries have the columns query, embedding, k, spaces and perhaps as_of. Items have their key,
-    embedding, space and perhaps valid_from and valid_to. Times are integers. If `spaces_overlap`,
-    rows with the same key are one item that lies in several spaces.
+    embedding, space and perhaps valid_from and valid_to, and may be `arranged` already. Times are
+    integers. If `spaces_overlap`, rows with the same key are one item that lies in several spaces.
     """
     scorers = {
-        width: [_Scorer(_some(queries, rows), metric) for metric in metrics]
+        width: _Scorer(_some(queries, rows), item_key, metrics, spaces_overlap)
         for width, rows in rows_by_value(widths(queries["embedding"])).items()
     }
+    most = pc.max(queries["k"]).as_py() or 1
     for batch in item_batches:
-        by_key = pc.sort_indices(batch, [(name, "ascending") for name in item_key]).to_numpy()
-        for width, rows in rows_by_value(widths(batch["embedding"])[by_key]).items():
-            items = batch.take(by_key[rows])
-            firsts = _first_of_each_key(items, item_key) if spaces_overlap else None
-            for scorer in scorers.get(width, ()):
-                query_rows, item_rows, scores = scorer.best(items, firsts)
-                yield pa.record_batch(
-                    {
-                        "query": scorer.queries["query"].take(query_rows).combine_chunks(),
-                        "k": scorer.k[query_rows],
-                        "metric": pa.repeat(scorer.metric, len(scores)),
-                        "score": scores,
-                        **{name: items[name].take(item_rows) for name in item_key},
-                    }
-                )
+        is_arranged = "_length" in batch.schema.names
+        for items in [batch] if is_arranged else arranged(batch, item_key, most):
+            if scorer := scorers.get(int(widths(items["embedding"][:1])[0])):
+                yield from scorer.search(items)
+    for scorer in scorers.values():
+        for ranking in scorer.rankings:
+            yield from ranking.release()
+
+
+def arranged(batch: pa.RecordBatch, item_key: Sequence[str], most: int) -> Iterator[pa.RecordBatch]:
+    """Yield the items of each width by space and length, for queries of at most `most` hits.
+
+    Each has its `_length`, and its `_place` in the order of the keys.
+    """
+    batch = narrowed(batch)
+    scope = [name for name in ("space", "valid_from", "valid_to") if name in batch.schema.names]
+    by_key = pc.sort_indices(batch, [(name, "ascending") for name in item_key]).to_numpy()
+    for rows in rows_by_value(widths(batch["embedding"])[by_key]).values():
+        items = batch.take(by_key[rows])
+        vectors = to_matrix(items["embedding"])
+        scopes = np.column_stack([items[name].to_numpy() for name in scope])
+        lengths, kept = np.sqrt(squared_norms(vectors)), _first_copies(vectors, scopes, most)
+        order = kept[np.lexsort((-lengths[kept], scopes[kept, 0]))]
+        items = items.take(order).append_column("_place", pa.array(order))
+        yield items.append_column("_length", pa.array(lengths[order]))
 
 
 def exact_scores(left: np.ndarray, right: np.ndarray, metric: str) -> np.ndarray:
@@ -78,149 +103,276 @@ def exact_scores(left: np.ndarray, right: np.ndarray, metric: str) -> np.ndarray
     return np.copysign(np.floor(np.abs(scores) * 1e6 + 0.5), scores) / 1e6 + 0.0
 
 
-class _Scorer:
-    """Queries of one width under one metric, with the rough score that each has already secured."""
+class _Group:
+    """Consecutive `arranged` items of one space."""
 
-    def __init__(self, queries: pa.Table, metric: str):
-        self.queries, self.metric = queries.select(["query"]), metric
-        self.vectors = to_matrix(queries["embedding"])
-        self.k = queries["k"].to_numpy()
+    def __init__(self, items: pa.RecordBatch):
+        self.items, self.vectors = items, to_matrix(items["embedding"])
+        self.lengths = items["_length"].to_numpy()
+        self.longest, self.shortest = self.lengths[[0, -1]]
+        self.cosine_error = (self.vectors.shape[1] + 8) * float(np.finfo(np.float32).eps)
+
+    @cached_property
+    def by_position(self) -> np.ndarray:
+        """The items' directions as columns."""
+        return np.ascontiguousarray(unit_rows(self.vectors).astype(np.float32).T)
+
+    @cached_property
+    def by_term(self) -> np.ndarray:
+        """A row of zeros, then a row for each position, then the negative of each of those."""
+        counts = np.ascontiguousarray(self.vectors.T)
+        return np.vstack([np.zeros_like(counts[0]), counts, -counts])
+
+    def valid_at(self, times: np.ndarray) -> np.ndarray:
+        """For each time and item, whether the item is valid then."""
+        starts, ends = (self.items[name].to_numpy() for name in ("valid_from", "valid_to"))
+        return (starts <= times[:, None]) & (times[:, None] < ends)
+
+
+class _Queries:
+    """Queries of one width, and their rough cosines with a group.
+
+    A short text hashes to a few small counts. Its dot products with other counts are then a sum of
+    a few rows of bytes, its `terms`, which is exact and far less work than a matrix product.
+    """
+
+    def __init__(self, queries: pa.Table):
+        self.names, self.k = queries["query"], queries["k"].to_numpy()
         self.as_of = queries["as_of"].to_numpy() if "as_of" in queries.column_names else None
-        self.rough = self._rough_form(self.vectors, is_item=False)
-        self.filled = np.count_nonzero(self.rough, axis=1)
-        # Sparse queries come first, so that a slice of queries is either all sparse or all dense.
-        sparse_first = np.argsort(self.filled)
-        spaces = queries["spaces"].take(sparse_first).combine_chunks()
-        owners = sparse_first[pc.list_parent_indices(spaces).to_numpy()]
-        listed = rows_by_value(spaces.flatten().to_numpy())
-        self.by_space = {space: owners[entries] for space, entries in listed.items()}
+        self.vectors = to_matrix(narrowed(queries)["embedding"])
         self.lengths = np.sqrt(squared_norms(self.vectors))
-        self.secured = np.full(len(self.k), np.finfo(self.rough.dtype).min, np.float64)
+        self.filled = np.count_nonzero(self.vectors, axis=1)
+        self.terms, self.term_counts = _terms(self.vectors)
 
-    def best(self, items: pa.RecordBatch, firsts: np.ndarray | None) -> Pairs:
-        """Return query rows, item rows and scores of the candidates among items sorted by key.
+    def rough_cosines(
+        self, rows: np.ndarray, group: _Group, least: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Yield the places among `rows` that may reach their `least` cosine, and their cosines.
 
-        If an item can have several rows, `firsts` gives for each row the first of them.
+        The rows ascend by their number of terms.
         """
-        vectors = to_matrix(items["embedding"])
-        slack = self._slack(vectors)
-        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-        for pairs in self._shortlists(items, vectors, slack):
-            if len(pairs[0]) > _LONG_SHORTLIST:
-                winners, _ = self._winners(*pairs[:2], vectors, firsts)
-                pairs = tuple(column[winners] for column in pairs)
-            found.append(pairs)
-        query_rows, item_rows, rough = map(np.concatenate, zip(*found))
-        alive = rough >= (self.secured - slack)[query_rows]
-        query_rows, item_rows = query_rows[alive], item_rows[alive]
-        winners, scores = self._winners(query_rows, item_rows, vectors, firsts)
-        return query_rows[winners], item_rows[winners], scores
-
-    def _shortlists(
-        self, items: pa.RecordBatch, vectors: np.ndarray, slack: np.ndarray
-    ) -> Iterator[Pairs]:
-        """Yield the pairs that may be hits, with rough scores, slice by slice of the queries."""
-        scope = ["space"] if self.as_of is None else ["space", "valid_from", "valid_to"]
-        scopes = np.column_stack([items[name].to_numpy() for name in scope])
-        contenders = _first_copies(vectors, scopes, self.k.max())
-        rough = self._rough_form(vectors, is_item=True)
-        for space, members in rows_by_value(scopes[contenders, 0]).items():
-            members, asking = contenders[members], self.by_space.get(space, ())
-            by_position = np.ascontiguousarray(rough[members].T)
-            step = max(1, _ROUGH_SCORES_AT_ONCE // len(members))
-            for start in range(0, len(asking), step):
-                rows = asking[start : start + step]
-                scores = self._rough_scores(rows, by_position)
-                if self.as_of is not None:
-                    _hide_other_times(scores, self.as_of[rows], *scopes[members, 1:].T)
-                row, member = self._promising(scores, rows, slack[rows])
-                yield rows[row], members[member], scores[row, member]
-
-    def _rough_scores(self, rows: np.ndarray, by_position: np.ndarray) -> np.ndarray:
-        """The matrix of queries by items. Short texts hash to mostly zeros, which are skipped."""
-        queries, (width, items) = self.rough[rows], by_position.shape
-        if items < _MIN_SPARSE_ITEMS or self.filled[rows].mean() > _MAX_SPARSE_SHARE * width:
-            return queries @ by_position
-        scores = np.empty((len(rows), items), queries.dtype)
+        is_short = self.term_counts[rows] <= len(self.terms)
+        added = np.count_nonzero(is_short) if group.vectors.dtype == np.int8 else 0
+        fits_a_byte = self.lengths[rows[:added]] * group.longest <= np.iinfo(np.int8).max
+        for kind, chosen in (np.int8, fits_a_byte), (np.int16, ~fits_a_byte):
+            if len(some := np.flatnonzero(chosen)):
+                promising, cosines = self._by_adding(rows[some], group, least[some], kind)
+                yield some[promising], cosines
+        for start in range(added, len(rows), _MULTIPLIED_AT_ONCE):
+            some = slice(start, start + _MULTIPLIED_AT_ONCE)
+            cosines = self._by_multiplying(rows[some], group)
+            promising = np.flatnonzero(cosines.max(axis=1) >= least[some])
+            yield start + promising, cosines[promising]
+
+    def _by_adding(self, rows: np.ndarray, group: _Group, least: np.ndarray, kind: type) -> tuple:
+        lengths, counts = self.lengths[rows], self.term_counts[rows]
+        terms = self.terms[: counts[-1]].take(rows, axis=1)
+        by_term = group.by_term.astype(kind, copy=False)
+        dots = np.empty((len(rows), len(group.lengths)), kind)
+        for start in range(0, len(rows), _ADDED_AT_ONCE):
+            few = slice(start, start + _ADDED_AT_ONCE)
+            addends = by_term.take(terms[: counts[few][-1], few], axis=0)
+            np.add.reduce(addends, axis=0, dtype=kind, out=dots[few])
+        scales = lengths * np.where(least > 0, group.shortest, group.longest)
+        promising = np.flatnonzero(dots.max(axis=1) >= np.clip(least, -2, 2) * scales)
+        cosines = dots[promising].astype(np.float32)
+        cosines *= _reciprocals(group.lengths)
+        cosines *= _reciprocals(lengths[promising, None])
+        return promising, cosines
+
+    def _by_multiplying(self, rows: np.ndarray, group: _Group) -> np.ndarray:
+        if self.vectors.dtype == np.int8:
+            queries = self.vectors[rows] * _reciprocals(self.lengths[rows, None])
+        else:
+            queries = self._directions.take(rows, axis=0)
+        width, items = group.by_position.shape
+        if items < _ITEMS_PER_GROUP or self.filled[rows].max() > _MAX_SPARSE_SHARE * width:
+            return queries @ group.by_position
+        cosines = np.empty((len(rows), items), np.float32)
         for start in range(0, len(rows), _SPARSE_QUERIES_AT_ONCE):
             few = slice(start, start + _SPARSE_QUERIES_AT_ONCE)
             used = np.flatnonzero(queries[few].any(axis=0))
-            np.matmul(queries[few, used], by_position[used], out=scores[few])
-        return scores
-
-    def _rough_form(self, vectors: np.ndarray, is_item: bool) -> np.ndarray:
-        """Vectors whose dot products put a query's items in the order of the metric."""
-        if self.metric == "cosine":
-            return unit_rows(vectors).astype(np.float32)
-        if self.metric == "dot":
-            return vectors.astype(np.float64)
-        last = -squared_norms(vectors) / 2 if is_item else np.ones(len(vectors))
-        return np.column_stack([vectors, last])
-
-    def _slack(self, items: np.ndarray) -> np.ndarray:
-        """For each query, a bound on the error of a rough score plus the width of a tie."""
-        error = (items.shape[1] + 4) * float(np.finfo(self.rough.dtype).eps)
-        if self.metric == "cosine":
-            return np.full(len(self.k), error + _SCORE_STEP)
-        reach = 1 + self.lengths + np.sqrt(squared_norms(items).max())
-        return error * reach**2 + _SCORE_STEP * reach
-
-    def _promising(self, scores: np.ndarray, rows: np.ndarray, slack: np.ndarray) -> tuple:
-        """The positions in a matrix of rough scores that may be hits."""
-        k, items = self.k[rows], scores.shape[1]
-        # A query of zeros ties with every item, so only its first k can win.
-        for row in np.flatnonzero(self.filled[rows] == 0):
-            scores[row, np.flatnonzero(scores[row] > -np.inf)[k[row] :]] = -np.inf
-        # The k-th best of the maxima of disjoint groups of items is reached by at least k items.
-        groups = min(items, max(_MIN_GROUPS, 8 * int(k.max())))
-        grouped = scores[:, : items // groups * groups].reshape(len(rows), -1, groups)
-        maxima = np.sort(grouped.max(axis=1), axis=1)
-        reached = np.where(k <= groups, maxima[np.arange(len(rows)), -k % groups], -np.inf)
-        self.secured[rows] = np.maximum(self.secured[rows], reached - slack)
-        needed = (self.secured[rows] - slack).astype(scores.dtype)
-        return np.divmod(np.flatnonzero(scores >= needed[:, None]), items)
-
-    def _winners(
-        self,
-        query_rows: np.ndarray,
-        item_rows: np.ndarray,
-        items: np.ndarray,
-        firsts: np.ndarray | None = None,
-    ) -> tuple:
-        """The positions and exact scores of each query's best k pairs; earlier items win ties."""
-        if firsts is not None:
-            _, once = np.unique(query_rows * len(items) + firsts[item_rows], return_index=True)
-            winners, scores = self._winners(query_rows[once], item_rows[once], items)
-            return once[winners], scores
-        scores = np.empty(len(query_rows))
+            np.matmul(queries[few, used], group.by_position[used], out=cosines[few])
+        return cosines
+
+    @cached_property
+    def _directions(self) -> np.ndarray:
+        lengths = np.where(self.lengths > 0, self.lengths, 1)[:, None]
+        return np.divide(self.vectors, lengths, out=np.empty(self.vectors.shape, np.float32))
+
+
+class _Ranking:
+    """The best items so far under one metric, and the `floors` that each query's hits reach."""
+
+    def __init__(self, queries: _Queries, metric: str, item_key: Sequence[str], overlap: bool):
+        self.queries, self.metric, self.item_key, self.overlap = queries, metric, item_key, overlap
+        self.floors = np.full(len(queries.k), -np.inf)
+        self.held, self.settled, self.unsettled = [], 0, 0
+
+    def least_cosines(self, rows: np.ndarray, group: _Group) -> np.ndarray:
+        """For each query, the rough cosine below which no item of the group reaches its floor."""
+        floors, own = self.floors[rows], self.queries.lengths[rows]
+        with np.errstate(divide="ignore", invalid="ignore"):
+            if self.metric == "dot":
+                floors = floors / (own * np.where(floors > 0, group.longest, group.shortest))
+            elif self.metric == "l2":
+                spare = own**2 - floors**2
+                ideal = np.clip(np.sqrt(np.maximum(spare, 0)), group.shortest, group.longest)
+                floors = (spare + ideal**2) / (2 * own * ideal)
+        return np.fmax(floors, -np.inf) - group.cosine_error
+
+    def offer(
+        self, rows: np.ndarray, group: _Group, cosines: np.ndarray, least: np.ndarray
+    ) -> None:
+        """Score the pairs exactly whose rough cosines are high enough, and hold the good ones."""
+        contends = cosines >= np.clip(least, -2, 2).astype(np.float32)[:, None]
+        if self.queries.as_of is not None:
+            contends &= group.valid_at(self.queries.as_of[rows])
+        contenders = np.bitwise_count(np.packbits(contends, axis=1)).sum(axis=1, dtype=np.int64)
+        crowded = np.flatnonzero(contenders - _CROWD > self.queries.k[rows])
+        for start in range(0, len(crowded), _ADDED_AT_ONCE):
+            some = crowded[start : start + _ADDED_AT_ONCE]
+            contends[some] = self._sift(rows[some], group, cosines[some], contends[some])
+        places, members = np.divmod(np.flatnonzero(contends), contends.shape[1])
+        rows, scores = rows[places], np.empty(len(places))
         for start in range(0, len(scores), _EXACT_SCORES_AT_ONCE):
             piece = slice(start, start + _EXACT_SCORES_AT_ONCE)
-            left, right = self.vectors[query_rows[piece]], items[item_rows[piece]]
+            left, right = self.queries.vectors[rows[piece]], group.vectors[members[piece]]
             scores[piece] = exact_scores(left, right, self.metric)
-        order = np.lexsort((item_rows, -scores, query_rows))
-        winners = order[_places(query_rows[order]) < self.k[query_rows[order]]]
-        return winners, scores[winners]
+        good = np.flatnonzero(scores >= self.floors[rows])
+        if len(good):
+            keys = {name: group.items[name].take(members[good]) for name in self.item_key}
+            self.held.append(pa.record_batch({"query": rows[good], "score": scores[good], **keys}))
+            self.unsettled += len(good)
+        if 2 * self.unsettled > max(self.settled, len(self.floors)):
+            self._settle()
+
+    def release(self) -> Iterator[pa.RecordBatch]:
+        """Hand on the candidates that are held. The floors stay."""
+        if not self.held:
+            return
+        self._settle()
+        best, self.settled = self.held.pop(), 0
+        rows = best["query"].to_numpy()
+        yield pa.record_batch(
+            {
+                "query": self.queries.names.take(rows).combine_chunks(),
+                "k": self.queries.k[rows],
+                "metric": pa.repeat(self.metric, len(rows)),
+                **{name: best[name] for name in ("score", *self.item_key)},
+            }
+        )
+
+    def _sift(
+        self, rows: np.ndarray, group: _Group, cosines: np.ndarray, contends: np.ndarray
+    ) -> np.ndarray:
+        """Keep the contenders that k others of the group are not sure to beat."""
+        own, cosines = self.queries.lengths[rows, None], cosines.astype(np.float64)
+        lowest, highest = (
+            _scores_at(cosines + error, own, group.lengths, self.metric)
+            for error in (-group.cosine_error, group.cosine_error)
+        )
+        # A query of zeros ties with every item, so only the keys decide.
+        by_key = (own[:, 0] == 0) & (self.metric != "l2")
+        lowest[by_key] = highest[by_key] = -group.items["_place"].to_numpy()
+        lowest = np.where(contends, lowest, -np.inf)
+        lowest.sort(axis=1)
+        sure = _with_ties(lowest[np.arange(len(rows)), -self.queries.k[rows]])
+        self.floors[rows] = np.maximum(self.floors[rows], sure)
+        return contends & (highest >= sure[:, None])
+
+    def _settle(self) -> None:
+        """Keep each query's best k of the candidates that are held, and raise its floor."""
+        by_key = ((name, "ascending") for name in self.item_key)
+        order = [("query", "ascending"), ("score", "descending"), *by_key]
+        best = pa.Table.from_batches(self.held).combine_chunks().sort_by(order)
+        if self.overlap:
+            pairs = best.select(["query", *self.item_key]).columns
+            differs = [np.asarray(pc.not_equal(column[1:], column[:-1])) for column in pairs]
+            best = best.filter(np.append(True, np.any(differs, axis=0)))
+        rows = best["query"].to_numpy()
+        to_come = self.queries.k[rows] - 1 - _places(rows)
+        full, last_scores = rows[to_come == 0], best["score"].to_numpy()[to_come == 0]
+        self.floors[full] = np.maximum(self.floors[full], _with_ties(last_scores))
+        best = best.filter(to_come >= 0)
+        self.held = [pa.record_batch([c.combine_chunks() for c in best.columns], best.schema)]
+        self.settled, self.unsettled = len(best), 0
+
+
+class _Scorer:
+    """Leads queries of one width past the items of their spaces, once for all metrics."""
+
+    def __init__(
+        self, queries: pa.Table, item_key: Sequence[str], metrics: Sequence[str], overlap: bool
+    ):
+        self.queries = _Queries(queries)
+        self.rankings = [_Ranking(self.queries, metric, item_key, overlap) for metric in metrics]
+        short_first = np.lexsort((self.queries.filled, self.queries.term_counts))
+        spaces = queries["spaces"].take(short_first).combine_chunks()
+        owners = short_first[pc.list_parent_indices(spaces).to_numpy()]
+        listed = rows_by_value(spaces.flatten().to_numpy())
+        self.by_space = {space: owners[entries] for space, entries in listed.items()}
+
+    def search(self, items: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """Rank `arranged` items. Candidates are yielded only if they become too many to hold."""
+        for space, members in rows_by_value(items["space"].to_numpy()).items():
+            asking, inside = self.by_space.get(space), items.slice(members[0], len(members))
+            for first in () if asking is None else range(0, len(inside), _ITEMS_PER_GROUP):
+                group = _Group(inside.slice(first, _ITEMS_PER_GROUP))
+                step = max(1, _ROUGH_SCORES_AT_ONCE // len(group.lengths))
+                for start in range(0, len(asking), step):
+                    self._rank(asking[start : start + step], group)
+                    for ranking in self.rankings:
+                        if ranking.settled > _LONG_SHORTLIST:
+                            yield from ranking.release()
+
+    def _rank(self, rows: np.ndarray, group: _Group) -> None:
+        needs = np.array([ranking.least_cosines(rows, group) for ranking in self.rankings])
+        found = self.queries.rough_cosines(rows, group, needs.min(axis=0))
+        places, cosines = map(np.concatenate, zip(*found))
+        highest = cosines.max(axis=1)
+        for ranking, least in zip(self.rankings, needs[:, places]):
+            if len(reaching := np.flatnonzero(highest >= least)):
+                ranking.offer(rows[places[reaching]], group, cosines[reaching], least[reaching])
 
 
 def _some(table: pa.Table, ascending_rows: np.ndarray) -> pa.Table:
     return table if len(ascending_rows) == len(table) else table.take(ascending_rows)
 
 
-def _first_of_each_key(items: pa.RecordBatch, key: Sequence[str]) -> np.ndarray:
-    """For each of the rows, which are sorted by key, the first row with its key."""
-    differs = [np.asarray(pc.not_equal(items[name][1:], items[name][:-1])) for name in key]
-    return np.maximum.accumulate(np.arange(len(items)) * np.append(True, np.any(differs, axis=0)))
+def _terms(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A column for each vector with the rows of `_Group.by_term` that it sums, and their number.
+
+    A vector that is no short sum of them has a number beyond the height of the columns.
+    """
+    count, width = vectors.shape
+    if vectors.dtype != np.int8:
+        return np.zeros((0, count), np.int32), np.ones(count, np.int64)
+    sums = np.abs(vectors).sum(axis=1)
+    short = np.flatnonzero(sums <= min(_MAX_TERM_SHARE * width, np.iinfo(np.int8).max))
+    rows, positions = np.divmod(np.flatnonzero(vectors[short] != 0), width)
+    counts = vectors[short[rows], positions]
+    rows = short[rows].repeat(np.abs(counts))
+    terms = np.zeros((sums[short].max(initial=0), count), np.int32)
+    terms[_places(rows), rows] = (1 + positions + width * (counts < 0)).repeat(np.abs(counts))
+    return terms, sums
+
+
+def _reciprocals(lengths: np.ndarray) -> np.ndarray:
+    """The factors that scale vectors of counts to unit length."""
+    return (1 / np.maximum(lengths, 1)).astype(np.float32)
+
+
+def _scores_at(cosines: np.ndarray, one: np.ndarray, other: np.ndarray, metric: str) -> np.ndarray:
+    """The scores of pairs of vectors with these cosines and lengths."""
+    if metric == "l2":
+        return -np.sqrt(np.maximum((one - other) ** 2 + 2 * one * other * (1 - cosines), 0))
+    return cosines if metric == "cosine" else cosines * one * other
 
 
-def _hide_other_times(
-    scores: np.ndarray, as_of: np.ndarray, valid_from: np.ndarray, valid_to: np.ndarray
-) -> None:
-    """Score minus infinity for the items that are not valid at their query's time."""
-    # Queries between the same two changes see the same items.
-    eras = np.searchsorted(np.union1d(valid_from, valid_to), as_of, side="right")
-    _, first, era = np.unique(eras, return_index=True, return_inverse=True)
-    hidden = (as_of[first, None] < valid_from) | (as_of[first, None] >= valid_to)
-    scores += np.where(hidden, -np.inf, 0).astype(scores.dtype)[era]
+def _with_ties(scores: np.ndarray) -> np.ndarray:
+    """The least values that may tie with these scores once they are rounded."""
+    return scores - _SCORE_STEP - _RELATIVE_ERROR * np.abs(scores)
 
 
 def _first_copies(vectors: np.ndarray, scopes: np.ndarray, k: int) -> np.ndarray:
@@ -233,4 +385,5 @@ def _first_copies(vectors: np.ndarray, scopes: np.ndarray, k: int) -> np.ndarray
 
 def _places(ascending: np.ndarray) -> np.ndarray:
     """The position of each value within its run of equal values."""
-    return np.arange(len(ascending)) - np.searchsorted(ascending, ascending)
+    positions = np.arange(len(ascending))
+    return positions - np.maximum.accumulate(positions * (np.diff(ascending, prepend=0) != 0))

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +23,8 @@ LIMITS = {
     "modelRowsPerSave": 1_000_000,
 }
 
+_BATCH_BYTES = 8 << 20
+
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session that suits the library's jobs, or apply `settings` to the active one."""
@@ -59,6 +61,15 @@ def changed_setting(spark: SparkSession, name: str, value: str | int) -> Iterato
             spark.conf.set(name, before)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Bound the bytes of the batches that reach Python, unless the session has its own bound.
+
+    A worker holds several copies of each batch. A longer row still passes, whole.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    return changed_setting(spark, name, spark.conf.get(name, None) or _BATCH_BYTES)
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """Return the number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
