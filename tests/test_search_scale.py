@@ -72,3 +72,13 @@ def test_queries_beyond_one_block_go_to_further_tasks(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "_CANDIDATES_PER_WAVE", 500)
     monkeypatch.setattr(neighbours, "best_matches", bounded_task)
     assert tuples(nearest(queries, items, "id", metrics=METRICS)) == at_once
+
+
+def test_a_task_emits_only_the_hits_of_each_querys_time():
+    asking, offered = counted(30, 12), counted(2000, 100)
+    queries, items = sides(asking, offered)
+    starts = np.arange(len(offered)) % 25
+    queries = queries.append_column("as_of", queries["query"])
+    items = items.append_column("valid_from", [starts]).append_column("valid_to", [starts + 3])
+    expected = true_hits(asking, offered, lambda time, row: 0 <= time - starts[row] < 3)
+    assert emitted(queries, items) == expected
