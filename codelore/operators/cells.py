@@ -28,7 +28,8 @@ from codelore.session import limit
 
 # Passes that go on this long are caught in a cycle of rounding.
 _HOPELESS_PASSES = 1000
-_SCORES_AT_ONCE = 1 << 21
+_SCORES_AT_ONCE = 1 << 18
+_MIN_POINTS_AT_ONCE = 8
 
 _NEARBY_TYPE = pa.list_(pa.struct({"gap": pa.float64(), "cell": pa.int64()}))
 
@@ -246,7 +247,7 @@ def _closest(
     points: np.ndarray, cells: np.ndarray, matrix: np.ndarray, spherical: bool, count: int
 ) -> Iterator[pa.Array]:
     """Yield, for some points at a time, the gaps and cells of their nearest rows of `matrix`."""
-    count, step = min(count, len(matrix)), max(1, _SCORES_AT_ONCE // len(matrix))
+    count, step = min(count, len(matrix)), max(_MIN_POINTS_AT_ONCE, _SCORES_AT_ONCE // len(matrix))
     # Cosines become whole millionths, from which a fraction that grows with the row breaks ties.
     handicap = np.arange(len(matrix)) / len(matrix) if spherical else squared_norms(matrix) / 2
     for start in range(0, len(points), step):

@@ -82,3 +82,17 @@ def test_a_task_emits_only_the_hits_of_each_querys_time():
     items = items.append_column("valid_from", [starts]).append_column("valid_to", [starts + 3])
     expected = true_hits(asking, offered, lambda time, row: 0 <= time - starts[row] < 3)
     assert emitted(queries, items) == expected
+
+
+def peak_bytes(steps) -> int:
+    tracemalloc.start()
+    try:
+        sum(map(len, steps))
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_finding_near_centres_needs_little_memory_however_many_there_are():
+    points, centres = (np.float64(dense(count)) for count in (5000, 2000))
+    assert peak_bytes(cells._closest(points, np.arange(2000), centres, True, 32)) < 16 << 20
