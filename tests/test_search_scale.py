@@ -96,3 +96,9 @@ def peak_bytes(steps) -> int:
 def test_finding_near_centres_needs_little_memory_however_many_there_are():
     points, centres = (np.float64(dense(count)) for count in (5000, 2000))
     assert peak_bytes(cells._closest(points, np.arange(2000), centres, True, 32)) < 16 << 20
+
+
+@pytest.mark.parametrize("most_words", [120, 400])
+def test_word_counts_are_scored_exactly_beyond_the_range_of_a_byte(most_words):
+    asking, offered = counted(40, 90), counted(1500, most_words)
+    assert emitted(*sides(asking, offered)) == true_hits(asking, offered)
