@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from codelore.operators.materialize import (
     stage,
     stage_all,
 )
-from codelore.operators.matrices import Rows, narrowed
+from codelore.operators.matrices import Rows, narrowed, rows_by_value, to_ragged_lists
 from codelore.operators.running import table_offsets, with_offsets
 from codelore.operators.scoring import METRICS, arranged, best_matches
 from codelore.operators.skew import lookup
@@ -35,7 +36,7 @@ _QUERIES_PER_BLOCK = 1 << 15
 _TILES_PER_STRETCH = 2
 # Queries are searched in waves, so that no more candidates than this are on disk at once.
 _CANDIDATES_PER_WAVE = 1 << 27
-_ITEMS_PER_BATCH = 8192
+_ITEMS_PER_BLOCK = 1 << 16
 _ITEM_KEY_BYTES = 64
 _TILES_PER_CORE = 4
 _MAX_TILE_TASKS = 200_000
@@ -75,7 +76,9 @@ def nearest(
     if not set(metrics) <= set(METRICS):
         raise ValueError(f"metrics must be among {METRICS}, not {metrics}")
     asking = _query_side(queries, query_key, k, by_space, by_time)
-    asked = measure(asking, most=F.max("k"), k=F.avg("k"), width=F.avg(F.size("embedding")))
+    is_sparse = isinstance(asking.schema["embedding"].dataType, T.StructType)
+    width = F.col("embedding.width") if is_sparse else F.size("embedding")
+    asked = measure(asking, most=F.max("k"), k=F.avg("k"), width=F.avg(width))
     offered = _item_side(items, item_key, by_space, by_time)
 
     schema = candidate_schema(asking, items, item_key)
@@ -165,24 +168,16 @@ def _item_side(items: DataFrame, key: Sequence[str], by_space: bool, by_time: bo
     return items.select(*columns)
 
 
-def _first_copies(items: DataFrame, item_key: Sequence[str], k: int) -> DataFrame:
-    """Of items that differ only in their keys, keep the first `k`; the others lose every tie."""
-    # Sorting by whole vectors is slow, so 128 bits of hash stand in for them.
-    content = [F.xxhash64(F.lit(seed), *items.drop(*item_key).columns) for seed in (0, 1)]
-    copies = Window.partitionBy(*content).orderBy(*item_key)
-    numbered = items.withColumn("_copy", F.row_number().over(copies))
-    return numbered.where(F.col("_copy") <= k).drop("_copy")
-
-
-def _to_bytes(rows: Rows) -> bytes:
+def _to_bytes(rows: Rows, compression: str | None = None) -> bytes:
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, rows.schema) as stream:
+    options = pa.ipc.IpcWriteOptions(compression=compression, use_threads=False)
+    with pa.ipc.new_stream(sink, rows.schema, options=options) as stream:
         stream.write(rows)
     return sink.getvalue().to_pybytes()
 
 
 def _from_bytes(value: pa.Scalar) -> pa.RecordBatchReader:
-    return pa.ipc.open_stream(value.as_py())
+    return pa.ipc.open_stream(value.as_py(), options=pa.ipc.IpcReadOptions(use_threads=False))
 
 
 def _pass_over(
@@ -246,14 +241,16 @@ def _search_by_tiles(
     asked: Measured, items: DataFrame, item_key: Sequence[str], kernel: Kernel, schema: T.StructType
 ) -> DataFrame:
     """Cut the items into blocks, and each block's queries into stripes: one of each is a tile."""
-    items = stage(_first_copies(items, item_key, asked.figures["most"]))
-    blocks, routes = _cut_into_blocks(asked, items, item_key)
-
     spark = items.sparkSession
-    fitting = limit(spark, "tileBytes") * asked.rows // asked.size
-    fair_share = routes.rows // (_TILES_PER_CORE * spark.sparkContext.defaultParallelism)
-    stripes = F.ceil(F.count("*") / max(1, min(fitting, fair_share))).alias("stripes")
-    stripes = measure(routes.df.groupBy("block").agg(stripes), tiles=F.sum("stripes"))
+    blocks, bounds = _cut_into_blocks(asked, items, item_key)
+    routed = asked.df.select(*asked.df.drop("spaces").columns, F.inline(_routes(bounds)))
+    visitors = measure(routed.groupBy("block").count(), routes=F.sum("count"))
+
+    fitting = min(limit(spark, "tileBytes") * asked.rows // asked.size, _QUERIES_PER_BLOCK)
+    fair_tiles = _TILES_PER_CORE * spark.sparkContext.defaultParallelism
+    stripe_rows = max(1, min(fitting, (visitors.figures["routes"] or 0) // fair_tiles))
+    stripes = visitors.df.select("block", F.ceil(F.col("count") / stripe_rows).alias("stripes"))
+    stripes = measure(stripes, tiles=F.sum("stripes"))
     tiles = table_offsets(stripes.df, {"first_tile": F.col("stripes")}, ["block"])
     tasks = min(stripes.figures["tiles"] or 1, _MAX_TILE_TASKS)
 
@@ -270,10 +267,9 @@ def _search_by_tiles(
     arrow_schema = to_arrow_schema(schema)
 
     def search_tile(queries: pa.Table, block: pa.Table) -> pa.Table:
-        found = kernel(queries, block.sort_by("space").to_batches(_ITEMS_PER_BATCH))
+        found = kernel(queries, chain.from_iterable(map(_from_bytes, block["items"])))
         return pa.Table.from_batches([batch.cast(arrow_schema) for batch in found], arrow_schema)
 
-    routed = routes.df.join(asked.df.drop("spaces"), "query")
     query_tiles = by_tile(routed, F.pmod(F.xxhash64("query"), "stripes"))
     item_tiles = by_tile(blocks, F.explode(F.sequence(F.lit(0), F.col("stripes") - 1)))
     return query_tiles.cogroup(item_tiles).applyInArrow(search_tile, schema)
@@ -281,23 +277,50 @@ def _search_by_tiles(
 
 def _cut_into_blocks(
     asked: Measured, items: DataFrame, item_key: Sequence[str]
-) -> tuple[DataFrame, Measured]:
-    """Return the items with their `block`, and for each query the spaces it needs in each block.
+) -> tuple[DataFrame, pa.Table]:
+    """Return compressed bundles of `items` by `block`, and each block's `low` and `high` space.
 
-    Small spaces share a block and a large space spans several, so no block outgrows a task.
+    Neighbouring spaces, which a query often needs together, share a block. A large space spans
+    several, so no block outgrows a task.
     """
+    most = asked.figures["most"]
+
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for some in arranged(batch, item_key, most):
+                spaces = rows_by_value(some["space"].to_numpy())
+                parts = [some.slice(rows[0], len(rows)) for rows in spaces.values()]
+                counts, packed = [len(p) for p in parts], [_to_bytes(p, "zstd") for p in parts]
+                yield pa.record_batch({"space": list(spaces), "count": counts, "items": packed})
+
+    bundles = items.mapInArrow(bundle, "space long, count long, items binary")
+    bundles = materialize(bundles.withColumn("bundle", F.monotonically_increasing_id()))
     item_bytes = 4 * asked.figures["width"] + _ITEM_KEY_BYTES
-    block_rows = math.ceil(limit(items.sparkSession, "tileBytes") / item_bytes)
-    spaces = measure(items.groupBy("space").count(), items=F.sum("count"))
-    blocks = math.ceil((spaces.figures["items"] or 1) / block_rows)
-    first_block, spanned = F.pmod(F.xxhash64("space"), blocks), F.ceil(F.col("count") / block_rows)
-
-    own_block = (first_block + F.pmod(F.xxhash64(*item_key), spanned)) % blocks
-    placed = lookup(items, spaces, ["space"]).withColumn("block", own_block).drop("count")
-    routes = (
-        lookup(asked.df.select("query", F.explode("spaces").alias("space")), spaces, ["space"])
-        .withColumn("nth", F.explode(F.sequence(F.lit(0), spanned - 1)))
-        .groupBy("query", ((first_block + F.col("nth")) % blocks).alias("block"))
-        .agg(F.collect_list("space").alias("spaces"))
-    )
-    return placed, measure(routes)
+    fitting = math.ceil(limit(items.sparkSession, "tileBytes") / item_bytes)
+    block = F.floor(F.col("before") / min(fitting, _ITEMS_PER_BLOCK))
+    places = table_offsets(bundles.drop("items"), {"before": F.col("count")}, ["space", "bundle"])
+    places = places._replace(df=places.df.withColumn("block", block))
+    ends = F.min("space").alias("low"), F.max("space").alias("high")
+    bounds = places.df.groupBy("block").agg(*ends).toArrow().sort_by("block")
+    placed = lookup(bundles, places.select("bundle", "block"), ["bundle"])
+    return placed.select("block", "items"), bounds
+
+
+def _routes(bounds: pa.Table) -> Column:
+    """For a query, each block that may hold any of its `spaces`, with those spaces."""
+    blocks, lows, highs = (bounds[name].to_numpy() for name in ("block", "low", "high"))
+
+    @F.arrow_udf("array<struct<block: long, spaces: array<long>>>")
+    def routes(lists: pa.Array) -> pa.Array:
+        spaces, owners = lists.flatten().to_numpy(), lists.value_parent_indices().to_numpy()
+        first = np.searchsorted(highs, spaces)
+        spanned = np.searchsorted(lows, spaces, side="right") - first
+        places = np.arange(spanned.sum()) + (first + spanned - spanned.cumsum()).repeat(spanned)
+        visits = owners.astype(np.int64).repeat(spanned) * len(blocks) + places
+        distinct, counts = np.unique(visits, return_counts=True)
+        owners, places = np.divmod(distinct, len(blocks))
+        wanted = to_ragged_lists(spaces.repeat(spanned)[np.argsort(visits, kind="stable")], counts)
+        found = pa.StructArray.from_arrays([pa.array(blocks[places]), wanted], ["block", "spaces"])
+        return to_ragged_lists(found, np.bincount(owners, minlength=len(lists)))
+
+    return routes("spaces")

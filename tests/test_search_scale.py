@@ -102,3 +102,16 @@ def test_finding_near_centres_needs_little_memory_however_many_there_are():
 def test_word_counts_are_scored_exactly_beyond_the_range_of_a_byte(most_words):
     asking, offered = counted(40, 90), counted(1500, most_words)
     assert emitted(*sides(asking, offered)) == true_hits(asking, offered)
+
+
+def test_a_search_by_cells_shuffles_no_single_items(spark, configure):
+    vectors = frame(spark, "row_no long, embedding array<float>", enumerate(counted(4000, 100)))
+    items = vectors.withColumn("space", F.col("row_no") % 8)
+    queries = items.where("row_no < 40").withColumnRenamed("row_no", "id")
+    queries = queries.withColumn("spaces", F.array("space", F.col("space") + 3))
+    scope = {"by_space": True, "spaces_are_cells": True}
+    at_once = tuples(nearest(queries, items, "id", **scope))
+    configure({"broadcastBytes": 0, "tileBytes": 400_000})
+    with work_done(spark) as work:
+        assert tuples(nearest(queries, items, "id", **scope)) == at_once
+    assert work["shuffleWriteRecords"] < 3000
