@@ -11,6 +11,7 @@ an index that was synced holds the same postings as one that was built anew.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,6 +33,7 @@ _TIERS_PER_LIST = 32
 # Keeps the borders of the tiers away from round weights, at which rounding could tip a vector over.
 _TIER_SHIFT = 0.1
 _VECTORS_AT_ONCE = 2048
+_SPARSE_TYPE = "struct<width: int, positions: array<int>, values: array<float>>"
 
 
 @dataclass(frozen=True)
@@ -50,13 +52,9 @@ def post_vectors(vectors: DataFrame, key: str) -> DataFrame:
     numbers and double in size, and serve the queries that find too little elsewhere.
     """
 
-    @F.arrow_udf(
-        "tiers array<long>, vector struct<width: int, positions: array<int>, values: array<float>>"
-    )
+    @F.arrow_udf(f"tiers array<long>, vector {_SPARSE_TYPE}")
     def posted(embeddings: pa.Array) -> pa.Array:
-        starts = range(0, len(embeddings), _VECTORS_AT_ONCE)
-        matrices = (to_matrix(embeddings[n : n + _VECTORS_AT_ONCE]) for n in starts)
-        fields = ([_own_tiers(matrix), to_sparse(matrix)] for matrix in matrices)
+        fields = ([_own_tiers(matrix), to_sparse(matrix)] for matrix in _matrices(embeddings))
         return pa.concat_arrays(pa.StructArray.from_arrays(f, ["tiers", "vector"]) for f in fields)
 
     reserve = -1 - F.length(F.bin(F.xxhash64(key)))
@@ -101,8 +99,8 @@ def choose_tiers(queries: DataFrame, sizes: DataFrame, k: int | str, effort: flo
 
     @F.arrow_udf("array<long>")
     def promising_tiers(embeddings: pa.Array, hit_counts: pa.Array) -> pa.Array:
-        directions = unit_rows(to_matrix(embeddings))
-        vectors_in = np.zeros(2 * directions.shape[1] * _TIERS_PER_LIST, np.int64)
+        directions = (row for matrix in _matrices(embeddings) for row in unit_rows(matrix))
+        vectors_in = np.zeros(2 * len(embeddings[0]) * _TIERS_PER_LIST, np.int64)
         vectors_in[tiers[tiers >= 0]] = counts[tiers >= 0]
         chosen = []
         for direction, hits in zip(directions, hit_counts.fill_null(0).to_pylist()):
@@ -113,7 +111,7 @@ def choose_tiers(queries: DataFrame, sizes: DataFrame, k: int | str, effort: flo
             # With so many postings a query is sure to meet k different keys.
             budget = max(breadth * usual_budget, hits * (POSITIONS_PER_VECTOR + 1))
             read = np.cumsum(np.append(vectors_in[ranked], reserve_counts))
-            chosen.append(np.append(ranked, reserve)[: np.searchsorted(read, budget) + 1])
+            chosen.append(np.append(ranked, reserve)[: np.searchsorted(read, budget) + 1].copy())
         return pa.array(chosen, pa.list_(pa.int64()))
 
     return queries.withColumn("tiers", promising_tiers("embedding", hit_count(k)))
@@ -132,15 +130,25 @@ def search_postings(
     ones whatever is searched with it. Only the tiers that some query needs are read. The columns
     are those of `neighbours.nearest`.
     """
+
+    @F.arrow_udf(_SPARSE_TYPE)
+    def sparse(embeddings: pa.Array) -> pa.Array:
+        return pa.concat_arrays(map(to_sparse, _matrices(embeddings)))
+
     asking = queries.select(query_key, "embedding", hit_count(k)).where(F.col("k") > 0)
-    routed = choose_tiers(asking, index.sizes, "k", effort)
-    routed = materialize(routed.withColumnRenamed("tiers", "spaces"))
+    routed = choose_tiers(asking, index.sizes, "k", effort).withColumnRenamed("tiers", "spaces")
+    routed = materialize(routed.withColumn("embedding", sparse("embedding")))
     needed = key_filter(routed.select(F.explode("spaces").alias("tier")).distinct())(index.postings)
     items = needed.withColumnRenamed("tier", "space")
     scope = {"by_space": True, "spaces_are_cells": True, "spaces_overlap": True}
     return nearest(routed, items, query_key, [index.key], k="k", **scope)
 
 
+def _matrices(embeddings: pa.Array) -> Iterator[np.ndarray]:
+    starts = range(0, len(embeddings), _VECTORS_AT_ONCE)
+    return (to_matrix(embeddings[start : start + _VECTORS_AT_ONCE]) for start in starts)
+
+
 def _own_tiers(matrix: np.ndarray) -> pa.Array:
     """For each row, its tier in the list of each of its heaviest positions."""
     heaviest = np.argsort(-np.abs(matrix), axis=1, kind="stable")[:, :POSITIONS_PER_VECTOR]

@@ -115,3 +115,12 @@ def test_a_search_by_cells_shuffles_no_single_items(spark, configure):
     with work_done(spark) as work:
         assert tuples(nearest(queries, items, "id", **scope)) == at_once
     assert work["shuffleWriteRecords"] < 3000
+
+
+def test_queries_go_to_their_posting_lists_without_their_zeros(spark, monkeypatch):
+    vectors = counted(200, 6)
+    rows = frame(spark, "row_no long, embedding array<float>", enumerate(vectors))
+    posted = postings.post_vectors(rows, "row_no")
+    index = postings.PostingIndex(posted, postings.tier_sizes(posted))
+    monkeypatch.setattr(postings, "nearest", lambda queries, *others, **settings: queries)
+    assert gauge(postings.search_postings(rows, index, "row_no")).size < vectors.nbytes / 3
