@@ -124,3 +124,16 @@ def test_queries_go_to_their_posting_lists_without_their_zeros(spark, monkeypatc
     index = postings.PostingIndex(posted, postings.tier_sizes(posted))
     monkeypatch.setattr(postings, "nearest", lambda queries, *others, **settings: queries)
     assert gauge(postings.search_postings(rows, index, "row_no")).size < vectors.nbytes / 3
+
+
+def test_the_queries_of_a_popular_cell_go_to_several_tasks(spark, monkeypatch):
+    def bounded_task(queries, *others, **settings):
+        assert len(queries) <= 60
+        return best_matches(queries, *others, **settings)
+
+    rows = frame(spark, "row_no long, embedding array<float>", enumerate(dense(1000)))
+    items = rows.withColumn("space", F.lit(7).cast("long"))
+    queries = items.withColumn("spaces", F.array("space")).withColumnRenamed("row_no", "id")
+    monkeypatch.setattr(neighbours, "_QUERIES_PER_BLOCK", 35)
+    monkeypatch.setattr(neighbours, "best_matches", bounded_task)
+    assert nearest(queries, items, "id", by_space=True, spaces_are_cells=True).count() == 3000
