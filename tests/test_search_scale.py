@@ -137,3 +137,15 @@ def test_the_queries_of_a_popular_cell_go_to_several_tasks(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "_QUERIES_PER_BLOCK", 35)
     monkeypatch.setattr(neighbours, "best_matches", bounded_task)
     assert nearest(queries, items, "id", by_space=True, spaces_are_cells=True).count() == 3000
+
+
+def test_many_queries_do_not_pass_the_driver(spark, configure, monkeypatch):
+    vectors = [*counted(40, 20), *dense(40, 256)]
+    items = frame(spark, "row_no long, embedding array<float>", enumerate(vectors))
+    queries = items.withColumnRenamed("row_no", "id")
+    at_once = tuples(nearest(queries, items, "id"))
+    configure({"broadcastBytes": 0, "spark.sql.execution.arrow.maxRecordsPerBatch": 4})
+    with monkeypatch.context() as patch:
+        patch.setattr(type(queries), "toArrow", lambda _: pytest.fail("rows were collected"))
+        hits = nearest(queries, items, "id")
+    assert tuples(hits) == at_once
