@@ -149,3 +149,10 @@ def test_many_queries_do_not_pass_the_driver(spark, configure, monkeypatch):
         patch.setattr(type(queries), "toArrow", lambda _: pytest.fail("rows were collected"))
         hits = nearest(queries, items, "id")
     assert tuples(hits) == at_once
+
+
+def test_a_task_needs_less_memory_than_two_copies_of_its_batch():
+    offered = counted(10_000, 100)
+    queries, items = sides(counted(300, 12), offered)
+    found = best_matches(queries, items.to_batches(), ["row_no"], ["cosine"])
+    assert peak_bytes(found) < 2 * offered.nbytes
