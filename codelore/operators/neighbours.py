@@ -2,14 +2,16 @@
 
 Pairs never become rows: a task leads a block of queries past a stretch of items, both of bounded
 size, and emits only each query's best few. A single block is broadcast. Many blocks are stored, and
-meet the stretches in a Cartesian product, so that they never pass the driver and no item is
+each task reads its own block and stretch, so that they never pass the driver and no item is
 shuffled. Only where many queries each need a few small cells are both sides shuffled, into tiles.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import partial
-from itertools import chain
+from contextlib import ExitStack
+from functools import partial, reduce
+from itertools import batched, chain
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,7 @@ from codelore.operators.materialize import (
     Measured,
     materialize,
     measure,
-    portions,
+    measure_staged,
     stage,
     stage_all,
 )
@@ -30,7 +32,7 @@ from codelore.operators.matrices import Rows, narrowed, rows_by_value, to_ragged
 from codelore.operators.running import table_offsets, with_offsets
 from codelore.operators.scoring import METRICS, arranged, best_matches
 from codelore.operators.skew import lookup
-from codelore.session import limit, small_batches
+from codelore.session import changed_setting, limit, small_batches
 
 _QUERIES_PER_BLOCK = 1 << 15
 _TILES_PER_STRETCH = 2
@@ -41,6 +43,14 @@ _ITEM_KEY_BYTES = 64
 _TILES_PER_CORE = 4
 _MAX_TILE_TASKS = 200_000
 _LATEST = 2**63 - 1
+_BLOCK_SETTINGS = {
+    # Bundles are rows of megabytes, and Parquet's writers and readers hold a whole group of rows.
+    "parquet.block.size": 16 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 2,
+    # Otherwise Spark runs a union of single partitions as one task.
+    "spark.sql.unionOutputPartitioning": "false",
+}
 
 Kernel = Callable[[pa.Table, Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
@@ -85,7 +95,7 @@ def nearest(
     identity = {"item_key": list(item_key), "spaces_overlap": spaces_overlap}
     kernel = partial(best_matches, metrics=list(metrics), **identity)
     best = partial(best_candidates, most=asked.figures["most"] or 1, **identity)
-    with small_batches(items.sparkSession):
+    with small_batches(items.sparkSession), ExitStack() as settings:
         if not asked.rows:
             hits = best(items.sparkSession.createDataFrame([], schema).limit(0))
         elif asked.small and asked.rows <= _QUERIES_PER_BLOCK:
@@ -93,6 +103,8 @@ def nearest(
         elif spaces_are_cells:
             hits = best(_search_by_tiles(asked, offered, item_key, kernel, schema))
         else:
+            for name, value in _BLOCK_SETTINGS.items():
+                settings.enter_context(changed_setting(items.sparkSession, name, value))
             waves = _search_by_blocks(asked, offered, item_key, len(metrics), kernel, schema)
             hits = stage_all(map(best, waves))
         named = F.col("query").alias(query_key)
@@ -197,7 +209,7 @@ def _search_by_blocks(
 ) -> Iterator[DataFrame]:
     """Yield the candidates of one wave of queries after another.
 
-    A task has one partition of each side: a block of queries in one row, and a stretch of items.
+    A task reads one file with a block of queries in a single row, and a stretch of item files.
     """
     spark, most, searches = items.sparkSession, asked.figures["most"], asked.rows * n_metrics
 
@@ -212,29 +224,36 @@ def _search_by_blocks(
             yield pa.record_batch({"queries": [_to_bytes(block.combine_chunks())]})
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if (first := next(batches, None)) is not None:
-            bundles = (bundle for batch in chain([first], batches) for bundle in batch["items"])
-            block = _from_bytes(first["queries"][0]).read_all()
-            yield from kernel(block, chain.from_iterable(map(_from_bytes, bundles)))
-
-    bundled = measure(items.mapInArrow(bundle_items, "items binary, count long"), n=F.sum("count"))
+        rows, early = (row for batch in batches for row in zip(*batch.columns)), []
+        for block, bundle in rows:
+            if block.is_valid:
+                bundles = map(_from_bytes, chain(early, (later for _, later in rows)))
+                yield from kernel(_from_bytes(block).read_all(), chain.from_iterable(bundles))
+            else:
+                early.append(bundle)
+
+    def read(files: Sequence[str]) -> DataFrame:
+        return spark.read.schema("queries binary, items binary").parquet(*map(unquote, files))
+
+    bundled = items.mapInArrow(bundle_items, "items binary, count long")
+    bundled = measure_staged(bundled, n=F.sum("count"))
     tile_bytes, cores = limit(spark, "tileBytes"), spark.sparkContext.defaultParallelism
+    item_files = bundled.df.inputFiles()
     wanted = math.ceil(bundled.size / (_TILES_PER_STRETCH * tile_bytes))
-    stretches = max(1, min(wanted, bundled.df.rdd.getNumPartitions()))
-    candidates = searches * min(asked.figures["k"] * stretches, bundled.figures["n"] or 1)
-    waves = math.ceil(candidates / _CANDIDATES_PER_WAVE)
-    fitting = max(asked.size / tile_bytes, searches / _QUERIES_PER_BLOCK) / waves
+    count = max(1, min(wanted, len(item_files)))
+    stretches = [read(item_files[first::count]) for first in range(count)]
+
+    fitting = math.ceil(max(asked.size / tile_bytes, searches / _QUERIES_PER_BLOCK))
     # Tasks take equally long, so their number is filled up towards a multiple of the cores.
-    blocks = math.ceil(math.ceil(fitting) * stretches / cores) * cores // stretches
-
-    offered = bundled.df.coalesce(stretches).hint("shuffle_replicate_nl")
-    block_no = F.pmod(F.xxhash64("query", F.lit("block")), blocks).cast("int")
-    # The low 33 bits of this id count the rows of a task, which needs its queries only once.
-    once = F.when(F.monotonically_increasing_id() % 2**33 == 0, F.col("queries")).alias("queries")
-    for wave in portions(asked.df, ["query"], waves):
-        asking = wave.repartitionById(blocks, block_no).mapInArrow(bundle_queries, "queries binary")
-        pairs = offered.crossJoin(materialize(asking))
-        yield pairs.select(once, "items").mapInArrow(search, schema)
+    blocks = math.ceil(fitting * count / cores) * cores // count
+    dealt = asked.df.repartitionById(blocks, F.pmod(F.xxhash64("query"), blocks).cast("int"))
+    block_files = stage(dealt.mapInArrow(bundle_queries, "queries binary")).inputFiles()
+
+    candidates = searches / blocks * min(asked.figures["k"] * count, bundled.figures["n"] or 1)
+    at_once = min(int(_CANDIDATES_PER_WAVE / candidates), _TILES_PER_CORE * cores // count)
+    for wave in batched((read([file]) for file in block_files), max(at_once, 1)):
+        tasks = (block.union(stretch).coalesce(1) for block in wave for stretch in stretches)
+        yield reduce(lambda some, task: some.union(task), tasks).mapInArrow(search, schema)
 
 
 def _search_by_tiles(
