@@ -25,7 +25,8 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-_BYTES_PER_BATCH = 32 << 20
+# A worker holds several copies of each batch. A larger file still passes, whole.
+_BYTES_PER_BATCH = 2 << 20
 _NAMES_PER_PAGE = 10_000
 _LISTING = pa.schema({"file_name": pa.string(), "file_path": pa.string(), "bytes": pa.int64()})
 

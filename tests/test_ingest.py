@@ -190,3 +190,13 @@ def test_a_large_ingest_shuffles_its_text_once(spark, tmp_path, table, as_if_lar
         chunks = ingest.ingest_codebase(spark, *paths, table)
     assert tuples(chunks, "row_no", "file_name") == list(enumerate(sorted(contents)))
     assert work["shuffleWriteBytes"] < 1.1 * sum(map(len, contents.values()))
+
+
+def test_files_are_read_a_few_megabytes_at_a_time(tmp_path):
+    contents = {f"{n}.txt": bytes([n]) * (1 << 20) for n in range(9)}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    reader = folder_source.FolderSource({"path": str(tmp_path), "content": "true"}).reader(None)
+    batches = list(reader.read(*reader.partitions()))
+    assert max(batch.nbytes for batch in batches) < 4 << 20
+    assert {r["file_name"]: r["content"] for b in batches for r in b.to_pylist()} == contents
