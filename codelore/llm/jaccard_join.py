@@ -152,8 +152,8 @@ def _distinct_sets(docs: DataFrame, rule: JaccardRule) -> tuple[DataFrame, DataF
     classes = comparable.groupBy("digest", "n_shingles").agg(
         F.min("id").alias("first_id"), F.count("*").alias("copies")
     )
-    sets = _sets(texts, _with_possible_partner(classes, comparable, rule), rule)
-    return rows.drop("searched"), classes, sets
+    sets = _sets(texts, _with_possible_partner(classes, texts, rule), rule)
+    return rows, classes, sets
 
 
 def _spanning_tallies(sets: Measured, rule: JaccardRule) -> DataFrame:
@@ -244,27 +244,37 @@ def _tallies(cells: GroupedData, rule: JaccardRule) -> DataFrame:
 
 
 def _profiles(texts: DataFrame, rule: JaccardRule) -> DataFrame:
-    """Store each row's number of shingles, and those in the searched part of the universe."""
-    share = min(_SEARCHED_SHARE * (1 - Fraction(*rule.ratio)), 1)
-    highest = int(share * np.iinfo(np.int64).max)
+    """Store each row's number of shingles."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             sets = shingle_sets(batch["text"], rule.shingle_words)
-            batch = batch.drop_columns("text").append_column("n_shingles", pa.array(sets.counts))
-            yield batch.append_column("searched", sets.where(sets.values <= highest).to_arrow())
+            yield batch.drop_columns("text").append_column("n_shingles", pa.array(sets.counts))
 
-    schema = "id long, digest binary, n_shingles long, searched array<long>"
-    rows = texts.mapInArrow(profile, schema)
+    rows = texts.mapInArrow(profile, "id long, digest binary, n_shingles long")
     takes_part = F.col("id").isNotNull() & (F.col("n_shingles") > 0)
     return stage(rows.withColumn("digest", F.when(takes_part, F.col("digest"))))
 
 
-def _with_possible_partner(classes: DataFrame, rows: DataFrame, rule: JaccardRule) -> Measured:
-    """Drop the classes with more shingles of their own than a linked set may lack."""
+def _with_possible_partner(classes: DataFrame, texts: DataFrame, rule: JaccardRule) -> Measured:
+    """Drop the classes with more shingles of their own than a linked set may lack.
+
+    The shingles are hashed anew here, as storing them would take most of the texts' space again.
+    """
+    share = min(_SEARCHED_SHARE * (1 - Fraction(*rule.ratio)), 1)
+    highest = int(share * np.iinfo(np.int64).max)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            sets = shingle_sets(batch["text"], rule.shingle_words)
+            searched = sets.where(sets.values <= highest).to_arrow()
+            yield batch.drop_columns("text").append_column("searched", searched)
+
     owner = F.xxhash64("digest").alias("owner")
     own = (
-        rows.select(owner, "searched")
+        texts.where(F.col("id").isNotNull())
+        .select(owner, "text")
+        .mapInArrow(search, "owner long, searched array<long>")
         .select("owner", F.explode("searched").alias("shingle"))
         .groupBy("shingle")
         .agg(F.min("owner").alias("owner"), F.max("owner").alias("last_owner"))

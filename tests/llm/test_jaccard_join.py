@@ -2,6 +2,7 @@
 
 import random
 from fractions import Fraction
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from codelore.llm.jaccard_join import (
     near_duplicate_groups,
     similar_pairs,
 )
+from codelore.session import shared_folder
 from tests.building import tuples
 from tests.llm.corpus import (
     DOCUMENTS,
@@ -132,6 +134,15 @@ def test_the_shuffle_grows_linearly_with_a_crowd(spark):
     assert shuffled[1] < 4.2 * shuffled[0]
 
 
+def test_texts_without_a_partner_leave_no_shingles_on_disk(spark):
+    texts = [" ".join(f"w{n}x{place}" for place in range(5000)) for n in range(40)]
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    earlier = set(shared.glob("stage-*/*"))
+    groups = near_duplicate_groups(documents(spark, texts))
+    assert tuples(groups, "n_shingles") == [(4996,)] * 40
+    assert sum(file.stat().st_size for file in set(shared.glob("stage-*/*")) - earlier) < 40 * 4996
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert not near_duplicate_groups(table(spark, DOCUMENTS, [])).collect()
 
