@@ -20,6 +20,7 @@ from codelore.operators.matrices import (
     unit_rows,
     widths,
 )
+from codelore.operators.memory import release_freed_memory
 
 METRICS = ("cosine", "dot", "l2")
 
@@ -56,6 +57,18 @@ def best_matches(
     embedding, space and perhaps valid_from and valid_to, and may be `arranged` already. Times are
     integers. If `spaces_overlap`, rows with the same key are one item that lies in several spaces.
     """
+    release_freed_memory()
+    yield from _candidates(queries, item_batches, item_key, metrics, spaces_overlap)
+    release_freed_memory()
+
+
+def _candidates(
+    queries: pa.Table,
+    item_batches: Iterable[pa.RecordBatch],
+    item_key: Sequence[str],
+    metrics: Sequence[str],
+    spaces_overlap: bool,
+) -> Iterator[pa.RecordBatch]:
     scorers = {
         width: _Scorer(_some(queries, rows), item_key, metrics, spaces_overlap)
         for width, rows in rows_by_value(widths(queries["embedding"])).items()

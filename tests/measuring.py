@@ -1,9 +1,10 @@
-"""What Spark reads and shuffles while a block of a test runs, taken from an event log."""
+"""What Spark reads and shuffles during a test, from an event log, and the memory given back."""
 
 import json
+import re
 import tempfile
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -33,6 +34,20 @@ def work_done(spark: SparkSession) -> Iterator[Counter]:
         work["mostShuffledToATask"] = max(work["mostShuffledToATask"], received)
 
 
+def share_given_back(step: Callable[[], object]) -> float:
+    """The share of some freed memory, lying between blocks in use, that `step` gives back."""
+
+    def resident_bytes() -> int:
+        return 1024 * int(re.search(r"RssAnon:\s+(\d+)", Path("/proc/self/status").read_text())[1])
+
+    count, size = 2000, 50_000
+    blocks = [b"x" * size for _ in range(count)]
+    blocks = blocks[::-50]
+    before = resident_bytes()
+    step()
+    return (before - resident_bytes()) / ((count - len(blocks)) * size)
+
+
 @contextmanager
 def _logged_events(spark: SparkSession) -> Iterator[list[dict]]:
     """Log the events of the block alone; the plans of a whole session would take gigabytes."""

@@ -14,7 +14,7 @@ from codelore.operators.matrices import to_lists
 from codelore.operators.neighbours import nearest
 from codelore.operators.scoring import METRICS, best_matches, exact_scores
 from tests.building import frame, tuples
-from tests.measuring import work_done
+from tests.measuring import share_given_back, work_done
 
 
 def sides(asking: np.ndarray, offered: np.ndarray) -> tuple[pa.Table, pa.Table]:
@@ -156,3 +156,10 @@ def test_a_task_needs_less_memory_than_two_copies_of_its_batch():
     queries, items = sides(counted(300, 12), offered)
     found = best_matches(queries, items.to_batches(), ["row_no"], ["cosine"])
     assert peak_bytes(found) < 2 * offered.nbytes
+
+
+def test_a_search_task_gives_back_freed_memory_as_it_begins_and_ends():
+    queries, items = sides(dense(5), dense(20))
+    found = best_matches(queries, items.to_batches(), ["row_no"], ["cosine"])
+    assert share_given_back(lambda: next(found)) > 0.7
+    assert share_given_back(lambda: list(found)) > 0.7
