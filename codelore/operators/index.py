@@ -16,6 +16,7 @@ from codelore.models.factories import with_loaded
 from codelore.operators.approximate import CellIndex
 from codelore.operators.changes import is_delete, latest_changes
 from codelore.operators.matrices import to_lists
+from codelore.operators.memory import release_freed_memory
 from codelore.operators.postings import PostingIndex
 
 VECTOR_COLUMNS = ("embedding", "text_hash", "embedder_id")
@@ -55,6 +56,7 @@ def embed_text(
     def embedded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for model, texts in with_loaded(embedder, batches):
             yield _embed_batch(model, embedder.width, texts)
+        release_freed_memory()
 
     added = ("embedding", "refusal") if with_refusal else ("embedding",)
     outcome = df.withColumn("_embedded", embedded(text))
@@ -167,12 +169,13 @@ def _embed_batch(model: Embedder, width: int, texts: pa.Array) -> pa.Array:
             return model.embed_or_refuse(some)
         return model.embed(some), [None] * len(some)
 
+    release_freed_memory()
     encoded = pc.fill_null(texts, "").dictionary_encode()
-    distinct = encoded.dictionary.to_pylist()
+    distinct = encoded.dictionary
     vectors, refusals = np.empty((len(distinct), width), np.float32), []
     for start in range(0, len(distinct), _TEXTS_AT_ONCE):
         piece = slice(start, start + _TEXTS_AT_ONCE)
-        made, refusals[piece] = embed(distinct[piece])
+        made, refusals[piece] = embed(distinct[piece].to_pylist())
         made = np.asarray(made, np.float32)
         if made.shape != vectors[piece].shape or not np.isfinite(made).all():
             raise ValueError(f"each vector must be {width} finite numbers")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from codelore.models import HashEmbedder
 from codelore.operators import cells, neighbours, postings
+from codelore.operators.index import _embed_batch
 from codelore.operators.materialize import gauge
 from codelore.operators.matrices import to_lists
 from codelore.operators.neighbours import nearest
@@ -163,3 +164,8 @@ def test_a_search_task_gives_back_freed_memory_as_it_begins_and_ends():
     found = best_matches(queries, items.to_batches(), ["row_no"], ["cosine"])
     assert share_given_back(lambda: next(found)) > 0.7
     assert share_given_back(lambda: list(found)) > 0.7
+
+
+def test_embedding_gives_back_the_memory_of_earlier_batches():
+    embedder, texts = HashEmbedder(), pa.array(["some words", None, "some words"])
+    assert share_given_back(lambda: _embed_batch(embedder, embedder.width, texts)) > 0.7
