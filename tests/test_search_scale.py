@@ -169,3 +169,8 @@ def test_a_search_task_gives_back_freed_memory_as_it_begins_and_ends():
 def test_embedding_gives_back_the_memory_of_earlier_batches():
     embedder, texts = HashEmbedder(), pa.array(["some words", None, "some words"])
     assert share_given_back(lambda: _embed_batch(embedder, embedder.width, texts)) > 0.7
+
+
+def test_posting_gives_back_the_memory_of_earlier_batches():
+    embeddings = to_lists(counted(5, 10))
+    assert share_given_back(lambda: list(postings._matrices(embeddings))) > 0.7
