@@ -35,6 +35,8 @@ from codelore.operators.skew import lookup
 from codelore.session import changed_setting, limit, small_batches
 
 _QUERIES_PER_BLOCK = 1 << 15
+# A block of more bytes than this is compressed on its way through the driver.
+_PLAIN_BLOCK_BYTES = 1 << 20
 _TILES_PER_STRETCH = 2
 # Queries are searched in waves, so that no more candidates than this are on disk at once.
 _CANDIDATES_PER_WAVE = 1 << 27
@@ -99,7 +101,7 @@ def nearest(
         if not asked.rows:
             hits = best(items.sparkSession.createDataFrame([], schema).limit(0))
         elif asked.small and asked.rows <= _QUERIES_PER_BLOCK:
-            hits = best(_pass_over(offered, asked.df, kernel, schema))
+            hits = best(_pass_over(offered, asked, kernel, schema))
         elif spaces_are_cells:
             hits = best(_search_by_tiles(asked, offered, item_key, kernel, schema))
         else:
@@ -193,9 +195,18 @@ def _from_bytes(value: pa.Scalar) -> pa.RecordBatchReader:
 
 
 def _pass_over(
-    items: DataFrame, queries: DataFrame, kernel: Kernel, schema: T.StructType
+    items: DataFrame, asked: Measured, kernel: Kernel, schema: T.StructType
 ) -> DataFrame:
-    shared = queries.sparkSession.sparkContext.broadcast(narrowed(queries.toArrow()))
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"queries": [_to_bytes(batch, "zstd")]})
+
+    if asked.size <= _PLAIN_BLOCK_BYTES:
+        block = asked.df.toArrow()
+    else:
+        parts = asked.df.mapInArrow(compress, "queries binary").toArrow()["queries"]
+        block = pa.concat_tables(_from_bytes(part).read_all() for part in parts)
+    shared = items.sparkSession.sparkContext.broadcast(narrowed(block))
     return items.mapInArrow(lambda batches: kernel(shared.value, batches), schema)
 
 

@@ -174,3 +174,21 @@ def test_embedding_gives_back_the_memory_of_earlier_batches():
 def test_posting_gives_back_the_memory_of_earlier_batches():
     embeddings = to_lists(counted(5, 10))
     assert share_given_back(lambda: list(postings._matrices(embeddings))) > 0.7
+
+
+def test_a_single_block_of_queries_passes_the_driver_compressed(spark, configure, monkeypatch):
+    vectors = counted(1200, 12)
+    queries = frame(spark, "id long, embedding array<float>", enumerate([*vectors, *dense(9)]))
+    items = queries.where("id < 20 or id > 1204").withColumnRenamed("id", "row_no")
+    collected, to_arrow = [], type(queries).toArrow
+
+    def noting(rows):
+        collected.append(to_arrow(rows))
+        return collected[-1]
+
+    with monkeypatch.context() as patch:
+        patch.setattr(type(queries), "toArrow", noting)
+        hits = nearest(queries, items, "id")
+    assert 0 < sum(table.nbytes for table in collected) < vectors.nbytes / 10
+    configure({"broadcastBytes": 0})
+    assert tuples(hits) == tuples(nearest(queries, items, "id"))
