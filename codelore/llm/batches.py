@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from codelore.operators.memory import release_freed_memory
+
 # The text that a task works on at once; its working memory is some tens of times as much.
 SLICE_BYTES = 2 << 20
 
@@ -58,9 +60,9 @@ def spans(sizes: np.ndarray, most: int) -> Iterator[slice]:
 def text_spans(texts: pa.Array, most: int = SLICE_BYTES, row_bytes: int = 16) -> Iterator[slice]:
     """Cut whole texts into runs of `most` bytes, counting `row_bytes` extra for each text.
 
-    Python workers outlive their tasks, so the memory that Arrow has freed is first given back.
+    Python workers outlive their tasks, so the memory that earlier work freed is first given back.
     """
-    pa.default_memory_pool().release_unused()
+    release_freed_memory()
     return spans(pc.binary_length(texts).fill_null(0).to_numpy() + row_bytes, most)
 
 
@@ -75,7 +77,7 @@ def text_slices(
 
 def row_slices(batches: Iterable[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
     """Cut batches to at most so many rows, giving back freed memory as `text_spans` does."""
-    pa.default_memory_pool().release_unused()
+    release_freed_memory()
     return (batch[n : n + most] for batch in batches for n in range(0, len(batch), most))
 
 

@@ -7,9 +7,11 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
+from codelore.llm.batches import row_slices, text_slices
 from codelore.operators.materialize import stage
 from tests.building import frame
 from tests.llm.corpus import DOCUMENTS, prose, table
+from tests.measuring import share_given_back
 
 
 @pytest.fixture(autouse=True)
@@ -72,3 +74,9 @@ def test_a_batch_size_of_the_session_is_kept(spark):
     spark.conf.set(corpus_pipeline.BATCH_SETTING, "32m")
     corpus_pipeline.pack_sequences(spark, table(spark, DOCUMENTS, []), "")
     assert spark.conf.get(corpus_pipeline.BATCH_SETTING) == "32m"
+
+
+@pytest.mark.parametrize("slices", [text_slices, row_slices])
+def test_a_stage_gives_back_the_memory_that_earlier_ones_freed(slices):
+    batch = pa.record_batch({"text": ["some words"]})
+    assert share_given_back(lambda: list(slices([batch], 100))) > 0.7
