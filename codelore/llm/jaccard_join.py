@@ -10,7 +10,8 @@ Five things keep the join affordable, and none loses a link:
 - Equal texts are compared once.
 - A set with too many shingles of its own can have no partner, and is not indexed.
 - The index lists tiles of like sets instead of single sets, and a task verifies one pair of tiles.
-  A group of near copies thus costs matrix products and no row for each of its pairs.
+  The sets of a tile probe a list together, as one bitmap. A group of near copies thus costs matrix
+  products and no row for each of its pairs.
 - Near copies share most signatures only among themselves. A list that stays within one tile pairs
   that tile with itself and needs no allocation, so its entries are shuffled just once.
 - Near copies that fill many tiles are first connected within each tile, and the tiles through one
@@ -47,6 +48,8 @@ _SEARCHED_SHARE = Fraction(5, 3)
 # Sets are put into tiles by this many of their smallest shingles.
 _SKETCH_SHINGLES = 8
 _MAX_SETS_PER_TILE = 1024
+# A bitmap has one bit for each seat of a tile, in words of 64 bits.
+_SEAT_WORDS = [f"word_{n}" for n in range(_MAX_SETS_PER_TILE // 64)]
 # A gathering of more tiles than this is a crowd, in which it pays to look for families.
 _CROWD_TILES = 8
 _MAX_CORES_PER_TILE = 16
@@ -56,7 +59,7 @@ _MATRIX_CELLS = 1 << 22
 _ENTRY_SCHEMA = (
     "signature long, whole boolean, set_no long, tile long, band long, segment long, spare long"
 )
-_CORE_SCHEMA = f"{TALLY_SCHEMA}, set_no long, hub long"
+_CORE_SCHEMA = f"{TALLY_SCHEMA}, set_no long, seat long, hub long"
 
 
 @dataclass(frozen=True)
@@ -172,11 +175,14 @@ def _spanning_tallies(sets: Measured, rule: JaccardRule) -> DataFrame:
     families = connected_components(among_hubs.select("first_id", "root")).toDF("root", "family")
     inside = lookup(cores, families, ["root"], "left").select(
         "set_no",
+        "seat",
         F.xxhash64(F.lit("core"), "hub").alias("tile"),
         F.xxhash64(F.lit("family"), F.coalesce("family", "root")).alias("family"),
     )
     # The other sets move together, since a family is copied once for each tile of them near it.
+    # They take negative seats, which no core has.
     outside = _tiles(_sketches(sets).join(cores, "set_no", "left_anti"), rule).drop("label")
+    outside = outside.withColumn("seat", F.bitwise_not("seat"))
     tiles = stage(inside.unionByName(outside, allowMissingColumns=True))
     across = _tallies(_cells(sets, tiles, rule), rule)
     return across.union(among_hubs).union(cores.select(across.columns))
@@ -193,7 +199,7 @@ def _cores(sets: DataFrame, tiles: DataFrame, rule: JaccardRule) -> DataFrame |
         links.add(*_linked_pairs(tile, everyone, everyone, rule)[:2])
         hubs = links.hubs()
         in_core = np.bincount(hubs)[hubs] > max(len(tile) // _MAX_CORES_PER_TILE, 1)
-        found = tile.select(["digest", "first_id", "set_no"])
+        found = tile.select(["digest", "first_id", "set_no", "seat"])
         found = found.append_column("root", tile["first_id"].take(hubs))
         found = found.append_column("n_links", pa.array(links.n_links))
         return found.append_column("hub", tile["set_no"].take(hubs)).filter(in_core)
@@ -211,9 +217,15 @@ def _cores(sets: DataFrame, tiles: DataFrame, rule: JaccardRule) -> DataFrame |
 def _cells(sets: Measured, tiles: DataFrame, rule: JaccardRule) -> GroupedData:
     """Group the candidates by the pair of tiles in which they are to be verified.
 
-    If `tiles` has the column `family`, the index lists all tiles of a family as one.
+    If `tiles` has the column `family`, the index lists all tiles of a family as one. From here on
+    a set's number is its seat, so that the sets of a tile have neighbouring numbers.
     """
-    tiled, n_shingles = stage(sets.df.join(tiles.drop("label"), "set_no")), sets.figures["shingles"]
+
+    def seated(rows: DataFrame) -> DataFrame:
+        return rows.drop("set_no", "label").withColumnRenamed("seat", "set_no")
+
+    tiled, tiles = stage(seated(sets.df.join(tiles, "set_no"))), seated(tiles)
+    n_shingles = sets.figures["shingles"]
     if "family" in tiles.columns:
         listed = tiled.withColumn("tile", F.coalesce("family", "tile"))
         candidates = _across_families(_candidates(_index_entries(listed, n_shingles, rule)), tiles)
@@ -318,6 +330,7 @@ def _tiles(sketches: DataFrame, rule: JaccardRule) -> DataFrame:
     """Give each set a tile of bounded size, which its near copies are likely to share.
 
     Sets gather by a `label`, the most common of their smallest shingles. Large gatherings are cut.
+    Each set has a `seat` of its own, and those of a tile lie in one row of `_MAX_SETS_PER_TILE`.
     """
     weight = F.col("size") + rule.tile_shingles // _MAX_SETS_PER_TILE
     sketches = sketches.select(
@@ -334,7 +347,8 @@ def _tiles(sketches: DataFrame, rule: JaccardRule) -> DataFrame:
     )
     placed = table_offsets(labelled, {"before": F.col("weight")}, ["label", "smallest", "set_no"])
     tile = F.xxhash64("label", F.floor(F.col("before") / rule.tile_shingles))
-    return placed.df.select("set_no", "label", tile.alias("tile"))
+    seat = F.expr(f"before * {_MAX_SETS_PER_TILE} div {rule.tile_shingles}")
+    return placed.df.select("set_no", "label", tile.alias("tile"), seat.alias("seat"))
 
 
 def _index_entries(sets: DataFrame, n_shingles: int, rule: JaccardRule) -> DataFrame:
@@ -412,15 +426,46 @@ def _candidates(entries: DataFrame) -> DataFrame:
 
 
 def _probed(entries: DataFrame) -> DataFrame:
-    """Return the candidates that the sets find by spending their units on these entries' lists."""
+    """Return the candidates that the sets find by spending their units on these entries' lists.
+
+    Near copies probe the same lists and find the same tiles on each. So a list is met once by each
+    tile's bitmap, and a set gets its row for another tile only after all bitmaps are merged.
+    """
     postings = entries.groupBy("signature", "whole", F.col("tile").alias("other"))
     postings = stage(postings.agg(F.count("*").alias("n_sets")))
-    hits = lookup(measure_staged(_allocate(entries, postings)), postings, ["signature", "whole"])
+    probes = measure_staged(_as_bitmaps(_allocate(entries, postings)))
+    hits = lookup(probes, postings, ["signature", "whole"])
     only_itself = (F.col("other") == F.col("tile")) & (F.col("unit") == 1) & (F.col("n_sets") == 1)
-    found = stage(hits.where(~only_itself).select("set_no", "tile", "other").distinct())
+    merged = (F.bit_or(word).alias(word) for word in _SEAT_WORDS)
+    found = stage(hits.where(~only_itself).groupBy("tile", "other", "first_seat").agg(*merged))
     # Both sets of a linked pair find each other, so a tile that does not answer holds no partner.
-    answers = found.select(F.col("other").alias("tile"), F.col("tile").alias("other"))
-    return found.join(answers, ["tile", "other"], "left_semi")
+    answers = found.select(F.col("other").alias("tile"), F.col("tile").alias("other")).distinct()
+    return _as_sets(found.join(answers, ["tile", "other"], "left_semi"))
+
+
+def _as_bitmaps(rows: DataFrame) -> DataFrame:
+    """Merge rows that differ only in `set_no` into bitmaps of the seats from `first_seat` on."""
+    place = F.pmod("set_no", _MAX_SETS_PER_TILE).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place % 64)
+    words = (
+        F.bit_or(F.when(F.shiftright(place, 6) == n, bit).otherwise(0)).alias(word)
+        for n, word in enumerate(_SEAT_WORDS)
+    )
+    first_seat = (F.col("set_no") - place).alias("first_seat")
+    return rows.groupBy(*rows.drop("set_no").columns, first_seat).agg(*words)
+
+
+def _as_sets(bitmaps: DataFrame) -> DataFrame:
+    """Undo `_as_bitmaps`."""
+    kept = bitmaps.drop("first_seat", *_SEAT_WORDS).columns
+    words = F.transform(
+        F.array(*_SEAT_WORDS),
+        lambda bits, n: F.struct((F.col("first_seat") + 64 * n).alias("start"), bits.alias("bits")),
+    )
+    filled = bitmaps.select(*kept, F.inline(F.filter(words, lambda word: word["bits"] != 0)))
+    places = F.filter(F.lit(list(range(64))), lambda place: F.getbit("bits", place) == 1)
+    seats = filled.withColumn("place", F.explode(places))
+    return seats.select((F.col("start") + F.col("place")).alias("set_no"), *kept)
 
 
 def _allocate(entries: DataFrame, postings: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from codelore.llm.jaccard_join import (
     JaccardRule,
+    _candidates,
     drop_near_duplicates,
     near_duplicate_groups,
     similar_pairs,
@@ -134,6 +135,24 @@ def test_the_shuffle_grows_linearly_with_a_crowd(spark):
     assert shuffled[1] < 4.2 * shuffled[0]
 
 
+def test_sets_on_the_same_lists_get_no_row_for_each_list_and_tile(spark, any_size):
+    numbers, tiles, segments = range(-4096, 4096, 9), range(-4, 4), 10
+    sets = spark.range(numbers.start, numbers.stop, numbers.step).toDF("set_no")
+    entries = sets.withColumn("segment", F.explode(F.lit(list(range(segments))))).withColumns(
+        {
+            "signature": F.col("segment").cast("long"),
+            "whole": F.lit(True),
+            "tile": F.shiftright("set_no", 10),
+            "band": F.lit(6),
+            "spare": F.lit(0),
+        }
+    )
+    with work_done(spark) as work:
+        found = tuples(_candidates(entries), "set_no", "tile", "other")
+    assert sorted(found) == [(number, number >> 10, other) for number in numbers for other in tiles]
+    assert work["mostRowsFromAStep"] <= 2 * segments * len(numbers)
+
+
 def test_texts_without_a_partner_leave_no_shingles_on_disk(spark):
     texts = [" ".join(f"w{n}x{place}" for place in range(5000)) for n in range(40)]
     shared = Path(shared_folder(spark).removeprefix("file:"))

@@ -23,15 +23,21 @@ _FIGURES = {
 def work_done(spark: SparkSession) -> Iterator[Counter]:
     """Yield a counter that holds the `_FIGURES` of all tasks of the block once it has ended.
 
-    Its "mostShuffledToATask" is the largest number of shuffled rows that one task read.
+    Its "mostShuffledToATask" is the largest number of shuffled rows that one task read, and its
+    "mostRowsFromAStep" the largest number that one step of a plan gave over all its tasks.
     """
-    work = Counter()
+    work, given = Counter(), Counter()
     with _logged_events(spark) as events:
         yield work
     for task in (event["Task Metrics"] for event in events if "Task Metrics" in event):
         work.update({figure: task[group][name] for figure, (group, name) in _FIGURES.items()})
         received = task["Shuffle Read Metrics"]["Total Records Read"]
         work["mostShuffledToATask"] = max(work["mostShuffledToATask"], received)
+    for event in (event for event in events if "Task Metrics" in event):
+        for metric in event["Task Info"]["Accumulables"]:
+            if metric.get("Name") == "number of output rows":
+                given[metric["ID"]] += int(metric["Update"])
+    work["mostRowsFromAStep"] = max(given.values(), default=0)
 
 
 def share_given_back(step: Callable[[], object]) -> float:
