@@ -157,10 +157,12 @@ def search_as_of(
 ) -> DataFrame:
     """Run each text search against the chunk table as it stood at the call's called_at.
 
-    Every state of every chunk is embedded once, however many commits and calls there are.
+    Every state of every chunk is embedded once, however many commits and calls there are. States
+    of like periods are kept together, so that a call skips those of other times in bulk.
     """
     asking = calls.where(F.isnotnull("query_text")).withColumnRenamed("called_at", "as_of")
-    states = embed_text(materialize(visible_periods(chunks, feed)), "chunk_text", embedder)
+    states = visible_periods(chunks, feed).sortWithinPartitions("valid_from", "valid_to")
+    states = embed_text(materialize(states), "chunk_text", embedder)
     # At any one time row_no is unique, so the further key columns only come along.
     key = ["row_no", "file_path", "chunk_no"]
     hits = nearest(

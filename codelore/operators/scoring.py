@@ -141,6 +141,11 @@ class _Group:
         starts, ends = (self.items[name].to_numpy() for name in ("valid_from", "valid_to"))
         return (starts <= times[:, None]) & (times[:, None] < ends)
 
+    def spans(self, times: np.ndarray) -> np.ndarray:
+        """For each time, whether it lies between the first start and the last end of the items."""
+        starts, ends = (self.items[name].to_numpy() for name in ("valid_from", "valid_to"))
+        return (starts.min() <= times) & (times < ends.max())
+
 
 class _Queries:
     """Queries of one width, and their rough cosines with a group.
@@ -333,8 +338,10 @@ class _Scorer:
             for first in () if asking is None else range(0, len(inside), _ITEMS_PER_GROUP):
                 group = _Group(inside.slice(first, _ITEMS_PER_GROUP))
                 step = max(1, _ROUGH_SCORES_AT_ONCE // len(group.lengths))
-                for start in range(0, len(asking), step):
-                    self._rank(asking[start : start + step], group)
+                times = self.queries.as_of
+                rows = asking if times is None else asking[group.spans(times[asking])]
+                for start in range(0, len(rows), step):
+                    self._rank(rows[start : start + step], group)
                     for ranking in self.rankings:
                         if ranking.settled > _LONG_SHORTLIST:
                             yield from ranking.release()

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from codelore.models import HashEmbedder
-from codelore.operators import cells, neighbours, postings
+from codelore.operators import cells, neighbours, postings, scoring
 from codelore.operators.index import _embed_batch
 from codelore.operators.materialize import gauge
 from codelore.operators.matrices import to_lists
@@ -85,6 +85,24 @@ def test_a_task_emits_only_the_hits_of_each_querys_time():
     assert emitted(queries, items) == expected
 
 
+def test_a_query_is_not_scored_against_groups_of_other_times(monkeypatch):
+    asking, offered = counted(30, 12), counted(2100, 100)
+    queries, items = sides(asking, offered)
+    starts = np.arange(len(offered)) // 700 * 10
+    queries = queries.append_column("as_of", queries["query"])
+    items = items.append_column("valid_from", [starts]).append_column("valid_to", [starts + 10])
+    pairs, rough_cosines = [], scoring._Queries.rough_cosines
+
+    def noting(self, rows, group, least):
+        pairs.append(len(rows) * len(group.lengths))
+        return rough_cosines(self, rows, group, least)
+
+    monkeypatch.setattr(scoring._Queries, "rough_cosines", noting)
+    expected = true_hits(asking, offered, lambda time, row: 0 <= time - starts[row] < 10)
+    assert emitted(queries, items) == expected
+    assert sum(pairs) <= len(asking) * 700
+
+
 def peak_bytes(steps) -> int:
     tracemalloc.start()
     try:
