@@ -29,7 +29,9 @@ _ROUGH_SCORES_AT_ONCE = 1 << 21
 _EXACT_SCORES_AT_ONCE = 1 << 8
 # So many queries' products with a group stay in the processor's cache.
 _MULTIPLIED_AT_ONCE = 256
-_ADDED_AT_ONCE = 64
+_SIFTED_AT_ONCE = 64
+# Sums of so many bytes stay there together with their addends.
+_ADDED_BYTES = 1 << 17
 # A task hands on its candidates early if it holds more than this, as when queries ask for all.
 _LONG_SHORTLIST = 1 << 19
 # A query with this many contenders in a group beyond its k has them sifted by rough scores.
@@ -174,29 +176,33 @@ class _Queries:
         fits_a_byte = self.lengths[rows[:added]] * group.longest <= np.iinfo(np.int8).max
         for kind, chosen in (np.int8, fits_a_byte), (np.int16, ~fits_a_byte):
             if len(some := np.flatnonzero(chosen)):
-                promising, cosines = self._by_adding(rows[some], group, least[some], kind)
-                yield some[promising], cosines
+                for promising, cosines in self._by_adding(rows[some], group, least[some], kind):
+                    yield some[promising], cosines
         for start in range(added, len(rows), _MULTIPLIED_AT_ONCE):
             some = slice(start, start + _MULTIPLIED_AT_ONCE)
             cosines = self._by_multiplying(rows[some], group)
             promising = np.flatnonzero(cosines.max(axis=1) >= least[some])
             yield start + promising, cosines[promising]
 
-    def _by_adding(self, rows: np.ndarray, group: _Group, least: np.ndarray, kind: type) -> tuple:
+    def _by_adding(
+        self, rows: np.ndarray, group: _Group, least: np.ndarray, kind: type
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         lengths, counts = self.lengths[rows], self.term_counts[rows]
-        terms = self.terms[: counts[-1]].take(rows, axis=1)
-        by_term = group.by_term.astype(kind, copy=False)
-        dots = np.empty((len(rows), len(group.lengths)), kind)
-        for start in range(0, len(rows), _ADDED_AT_ONCE):
-            few = slice(start, start + _ADDED_AT_ONCE)
-            addends = by_term.take(terms[: counts[few][-1], few], axis=0)
-            np.add.reduce(addends, axis=0, dtype=kind, out=dots[few])
-        scales = lengths * np.where(least > 0, group.shortest, group.longest)
-        promising = np.flatnonzero(dots.max(axis=1) >= np.clip(least, -2, 2) * scales)
-        cosines = dots[promising].astype(np.float32)
-        cosines *= _reciprocals(group.lengths)
-        cosines *= _reciprocals(lengths[promising, None])
-        return promising, cosines
+        by_term, scales = group.by_term.astype(kind, copy=False), _reciprocals(group.lengths)
+        least_scaled = np.clip(least, -2, 2) * lengths
+        least_dots = least_scaled * np.where(least > 0, group.shortest, group.longest)
+        step = max(1, _ADDED_BYTES // by_term[0].nbytes)
+        for start in range(0, len(rows), step):
+            few = slice(start, start + step)
+            dots = _sums(by_term, self.terms[: counts[few][-1]].take(rows[few], axis=1))
+            promising = np.flatnonzero(dots.max(axis=1) >= least_dots[few])
+            if not len(promising):
+                continue
+            scaled, promising = dots[promising].astype(np.float32), start + promising
+            scaled *= scales
+            reaching = np.flatnonzero(scaled.max(axis=1) >= least_scaled[promising])
+            promising = promising[reaching]
+            yield promising, scaled[reaching] * _reciprocals(lengths[promising, None])
 
     def _by_multiplying(self, rows: np.ndarray, group: _Group) -> np.ndarray:
         if self.vectors.dtype == np.int8:
@@ -248,8 +254,8 @@ class _Ranking:
             contends &= group.valid_at(self.queries.as_of[rows])
         contenders = np.bitwise_count(np.packbits(contends, axis=1)).sum(axis=1, dtype=np.int64)
         crowded = np.flatnonzero(contenders - _CROWD > self.queries.k[rows])
-        for start in range(0, len(crowded), _ADDED_AT_ONCE):
-            some = crowded[start : start + _ADDED_AT_ONCE]
+        for start in range(0, len(crowded), _SIFTED_AT_ONCE):
+            some = crowded[start : start + _SIFTED_AT_ONCE]
             contends[some] = self._sift(rows[some], group, cosines[some], contends[some])
         places, members = np.divmod(np.flatnonzero(contends), contends.shape[1])
         rows, scores = rows[places], np.empty(len(places))
@@ -348,7 +354,8 @@ class _Scorer:
 
     def _rank(self, rows: np.ndarray, group: _Group) -> None:
         needs = np.array([ranking.least_cosines(rows, group) for ranking in self.rankings])
-        found = self.queries.rough_cosines(rows, group, needs.min(axis=0))
+        if not (found := list(self.queries.rough_cosines(rows, group, needs.min(axis=0)))):
+            return
         places, cosines = map(np.concatenate, zip(*found))
         highest = cosines.max(axis=1)
         for ranking, least in zip(self.rankings, needs[:, places]):
@@ -378,6 +385,18 @@ def _terms(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return terms, sums
 
 
+def _sums(table: np.ndarray, terms: np.ndarray) -> np.ndarray:
+    """For each column of `terms`, the sum of the rows of `table` that it names."""
+    if terms.size * table[0].nbytes <= _ADDED_BYTES:
+        return np.add.reduce(table.take(terms, axis=0), axis=0, dtype=table.dtype)
+    sums = table.take(terms[0], axis=0)
+    addends = np.empty_like(sums)
+    for term in terms[1:].astype(np.intp):
+        # No term is out of range, but in its default mode `take` would write to a copy first.
+        sums += table.take(term, axis=0, out=addends, mode="clip")
+    return sums
+
+
 def _reciprocals(lengths: np.ndarray) -> np.ndarray:
     """The factors that scale vectors of counts to unit length."""
     return (1 / np.maximum(lengths, 1)).astype(np.float32)

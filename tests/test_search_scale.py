@@ -117,6 +117,14 @@ def test_finding_near_centres_needs_little_memory_however_many_there_are():
     assert peak_bytes(cells._closest(points, np.arange(2000), centres, True, 32)) < 16 << 20
 
 
+def test_word_counts_are_added_up_in_little_memory_however_many_queries_ask():
+    asking, items = sides(counted(4000, 60), counted(512, 100))
+    group = scoring._Group(next(scoring.arranged(items.to_batches()[0], ["row_no"], 512)))
+    queries = scoring._Queries(asking)
+    rows = np.argsort(queries.term_counts)
+    assert peak_bytes(queries.rough_cosines(rows, group, np.full(len(rows), 0.9))) < 2 << 20
+
+
 @pytest.mark.parametrize("most_words", [120, 400])
 def test_word_counts_are_scored_exactly_beyond_the_range_of_a_byte(most_words):
     asking, offered = counted(40, 90), counted(1500, most_words)
