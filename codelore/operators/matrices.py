@@ -64,6 +64,23 @@ def narrowed(rows: Rows) -> Rows:
     return rows.set_column(rows.schema.get_field_index("embedding"), "embedding", counts)
 
 
+def counts_apart(rows: Rows) -> list[Rows]:
+    """The rows `narrowed`, in two parts if a few vectors would keep all the others from that."""
+    rows = narrowed(rows)
+    vectors, fits = rows["embedding"], np.zeros(len(rows), bool)
+    if _is_packed(vectors) or vectors.type == pa.list_(pa.int8()):
+        return [rows]
+    lists = pc.struct_field(vectors, "values") if pa.types.is_struct(vectors.type) else vectors
+    for start in range(0, len(rows), _VECTORS_AT_ONCE):
+        some = lists[start : start + _VECTORS_AT_ONCE]
+        values, ends = pc.list_flatten(some).to_numpy(), widths(some).cumsum()
+        misfits = np.append(0, np.cumsum(values != values.clip(-127, 127).astype(np.int8)))
+        fits[start : start + len(some)] = np.diff(misfits[ends], prepend=0) == 0
+    if not len(rows) / 2 < np.count_nonzero(fits) < len(rows):
+        return [rows]
+    return [narrowed(rows.filter(fits)), rows.filter(~fits)]
+
+
 def to_lists(matrix: np.ndarray) -> pa.Array:
     """The rows of a matrix as lists of numbers."""
     offsets = np.arange(len(matrix) + 1) * matrix.shape[1]
@@ -116,6 +133,12 @@ def rows_by_value(values: np.ndarray) -> dict[int, np.ndarray]:
     return dict(zip(distinct.tolist(), np.split(order, starts[1:])))
 
 
+def places_in_runs(ascending: np.ndarray) -> np.ndarray:
+    """The position of each value within its run of equal values."""
+    positions = np.arange(len(ascending))
+    return positions - np.maximum.accumulate(positions * (np.diff(ascending, prepend=0) != 0))
+
+
 def _fixed_signs(width: int) -> np.ndarray:
     """Rows of +1 and -1 that look random and are the same on every machine."""
     drawn = np.frombuffer(hashlib.shake_128().digest(_ROTATION_STEPS * width), np.uint8)

@@ -30,7 +30,7 @@ from codelore.operators.materialize import (
 )
 from codelore.operators.matrices import Rows, narrowed, rows_by_value, to_ragged_lists
 from codelore.operators.running import table_offsets, with_offsets
-from codelore.operators.scoring import METRICS, arranged, best_matches
+from codelore.operators.scoring import METRICS, all_arranged, arranged, best_matches
 from codelore.operators.skew import lookup
 from codelore.session import changed_setting, limit, small_batches
 
@@ -225,9 +225,8 @@ def _search_by_blocks(
     spark, most, searches = items.sparkSession, asked.figures["most"], asked.rows * n_metrics
 
     def bundle_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for some in arranged(batch, item_key, most):
-                yield pa.record_batch({"items": [_to_bytes(some)], "count": [len(some)]})
+        for some in all_arranged(batches, item_key, most):
+            yield pa.record_batch({"items": [_to_bytes(some)], "count": [len(some)]})
 
     def bundle_queries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if parts := [pa.table(narrowed(batch)) for batch in batches]:

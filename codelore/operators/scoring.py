@@ -7,13 +7,17 @@ query's best are scored exactly, so the hits equal those of exact scores through
 
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from codelore.operators.counts import Found, Terms
 from codelore.operators.matrices import (
+    counts_apart,
     narrowed,
+    places_in_runs,
     rows_by_value,
     squared_norms,
     to_matrix,
@@ -25,20 +29,19 @@ from codelore.operators.memory import release_freed_memory
 METRICS = ("cosine", "dot", "l2")
 
 _ITEMS_PER_GROUP = 512
-_ROUGH_SCORES_AT_ONCE = 1 << 21
+# Batches of counts are joined up to this size. The more are sorted, the closer a group's lengths.
+_POOL_BYTES = 8 << 20
+_ROUGH_SCORES_AT_ONCE = 1 << 19
+_SCALED_AT_ONCE = 1 << 15
 _EXACT_SCORES_AT_ONCE = 1 << 8
 # So many queries' products with a group stay in the processor's cache.
 _MULTIPLIED_AT_ONCE = 256
 _SIFTED_AT_ONCE = 64
-# Sums of so many bytes stay there together with their addends.
-_ADDED_BYTES = 1 << 17
 # A task hands on its candidates early if it holds more than this, as when queries ask for all.
 _LONG_SHORTLIST = 1 << 19
 # A query with this many contenders in a group beyond its k has them sifted by rough scores.
 _CROWD = 4
-# Adding up rows pays for a query of counts whose sum is at most this share of the width.
-_MAX_TERM_SHARE = 0.25
-# Skipping zeros pays for other queries if they are this sparse.
+# Skipping zeros pays in a matrix product if the queries are this sparse.
 _MAX_SPARSE_SHARE = 0.08
 _SPARSE_QUERIES_AT_ONCE = 8
 # Scores are rounded to 6 decimals, so two that differ by less than this may tie.
@@ -71,21 +74,29 @@ def _candidates(
     metrics: Sequence[str],
     spaces_overlap: bool,
 ) -> Iterator[pa.RecordBatch]:
-    scorers = {
-        width: _Scorer(_some(queries, rows), item_key, metrics, spaces_overlap)
+    scorers = [
+        (width, _Scorer(alike, item_key, metrics, spaces_overlap))
         for width, rows in rows_by_value(widths(queries["embedding"])).items()
-    }
+        for alike in counts_apart(_some(queries, rows))
+    ]
     most = pc.max(queries["k"]).as_py() or 1
-    for batch in item_batches:
-        is_arranged = "_length" in batch.schema.names
-        for items in [batch] if is_arranged else arranged(batch, item_key, most):
-            if scorer := scorers.get(int(widths(items["embedding"][:1])[0])):
+    for items in all_arranged(item_batches, item_key, most):
+        for width, scorer in scorers:
+            if width == widths(items["embedding"][:1])[0]:
                 yield from scorer.search(items)
-    for scorer in scorers.values():
+    for _, scorer in scorers:
         for ranking in scorer.rankings:
             yield from ranking.release()
 
 
+def all_arranged(
+    batches: Iterable[pa.RecordBatch], item_key: Sequence[str], most: int
+) -> Iterator[pa.RecordBatch]:
+    """Yield the items of all batches `arranged`, unless they are so already."""
+    for batch in _pooled(batches):
+        yield from [batch] if "_length" in batch.schema.names else arranged(batch, item_key, most)
+
+
 def arranged(batch: pa.RecordBatch, item_key: Sequence[str], most: int) -> Iterator[pa.RecordBatch]:
     """Yield the items of each width by space and length, for queries of at most `most` hits.
 
@@ -132,12 +143,6 @@ class _Group:
         """The items' directions as columns."""
         return np.ascontiguousarray(unit_rows(self.vectors).astype(np.float32).T)
 
-    @cached_property
-    def by_term(self) -> np.ndarray:
-        """A row of zeros, then a row for each position, then the negative of each of those."""
-        counts = np.ascontiguousarray(self.vectors.T)
-        return np.vstack([np.zeros_like(counts[0]), counts, -counts])
-
     def valid_at(self, times: np.ndarray) -> np.ndarray:
         """For each time and item, whether the item is valid then."""
         starts, ends = (self.items[name].to_numpy() for name in ("valid_from", "valid_to"))
@@ -162,47 +167,46 @@ class _Queries:
         self.vectors = to_matrix(narrowed(queries)["embedding"])
         self.lengths = np.sqrt(squared_norms(self.vectors))
         self.filled = np.count_nonzero(self.vectors, axis=1)
-        self.terms, self.term_counts = _terms(self.vectors)
+        self.terms = Terms(self.vectors) if self.vectors.dtype == np.int8 else None
+        self.term_counts = self.terms.counts if self.terms else self.filled
 
-    def rough_cosines(
-        self, rows: np.ndarray, group: _Group, least: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def rough_cosines(self, rows: np.ndarray, group: _Group, least: np.ndarray) -> Found:
         """Yield the places among `rows` that may reach their `least` cosine, and their cosines.
 
         The rows ascend by their number of terms.
         """
-        is_short = self.term_counts[rows] <= len(self.terms)
-        added = np.count_nonzero(is_short) if group.vectors.dtype == np.int8 else 0
-        fits_a_byte = self.lengths[rows[:added]] * group.longest <= np.iinfo(np.int8).max
-        for kind, chosen in (np.int8, fits_a_byte), (np.int16, ~fits_a_byte):
-            if len(some := np.flatnonzero(chosen)):
-                for promising, cosines in self._by_adding(rows[some], group, least[some], kind):
-                    yield some[promising], cosines
+        added = 0
+        if self.terms and group.vectors.dtype == np.int8:
+            added = np.count_nonzero(self.term_counts[rows] <= self.terms.most)
+            yield from self._by_counting(rows[:added], group, least[:added])
         for start in range(added, len(rows), _MULTIPLIED_AT_ONCE):
             some = slice(start, start + _MULTIPLIED_AT_ONCE)
             cosines = self._by_multiplying(rows[some], group)
             promising = np.flatnonzero(cosines.max(axis=1) >= least[some])
             yield start + promising, cosines[promising]
 
-    def _by_adding(
-        self, rows: np.ndarray, group: _Group, least: np.ndarray, kind: type
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        lengths, counts = self.lengths[rows], self.term_counts[rows]
-        by_term, scales = group.by_term.astype(kind, copy=False), _reciprocals(group.lengths)
+    def _by_counting(self, rows: np.ndarray, group: _Group, least: np.ndarray) -> Found:
+        lengths, scales = self.lengths[rows], _reciprocals(group.lengths)
         least_scaled = np.clip(least, -2, 2) * lengths
         least_dots = least_scaled * np.where(least > 0, group.shortest, group.longest)
-        step = max(1, _ADDED_BYTES // by_term[0].nbytes)
-        for start in range(0, len(rows), step):
-            few = slice(start, start + step)
-            dots = _sums(by_term, self.terms[: counts[few][-1]].take(rows[few], axis=1))
-            promising = np.flatnonzero(dots.max(axis=1) >= least_dots[few])
-            if not len(promising):
-                continue
-            scaled, promising = dots[promising].astype(np.float32), start + promising
+
+        def as_cosines(promising: np.ndarray, dots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            scaled = dots.astype(np.float32, copy=False)
             scaled *= scales
             reaching = np.flatnonzero(scaled.max(axis=1) >= least_scaled[promising])
-            promising = promising[reaching]
-            yield promising, scaled[reaching] * _reciprocals(lengths[promising, None])
+            promising, cosines = promising[reaching], scaled[reaching]
+            cosines *= _reciprocals(lengths[promising, None])
+            return promising, cosines
+
+        return starmap(as_cosines, _joined(self._dots(rows, group, least_dots), _SCALED_AT_ONCE))
+
+    def _dots(self, rows: np.ndarray, group: _Group, least: np.ndarray) -> Found:
+        """Yield the places among `rows` that may reach their `least` dot product, and theirs."""
+        fits_a_byte = self.lengths[rows] * group.longest <= np.iinfo(np.int8).max
+        for kind, chosen in (np.int8, fits_a_byte), (np.int16, ~fits_a_byte):
+            if len(some := np.flatnonzero(chosen)):
+                for promising, dots in self.terms.dots(rows[some], group.vectors, least[some], kind):
+                    yield some[promising], dots
 
     def _by_multiplying(self, rows: np.ndarray, group: _Group) -> np.ndarray:
         if self.vectors.dtype == np.int8:
@@ -315,7 +319,7 @@ class _Ranking:
             differs = [np.asarray(pc.not_equal(column[1:], column[:-1])) for column in pairs]
             best = best.filter(np.append(True, np.any(differs, axis=0)))
         rows = best["query"].to_numpy()
-        to_come = self.queries.k[rows] - 1 - _places(rows)
+        to_come = self.queries.k[rows] - 1 - places_in_runs(rows)
         full, last_scores = rows[to_come == 0], best["score"].to_numpy()[to_come == 0]
         self.floors[full] = np.maximum(self.floors[full], _with_ties(last_scores))
         best = best.filter(to_come >= 0)
@@ -342,59 +346,68 @@ class _Scorer:
         for space, members in rows_by_value(items["space"].to_numpy()).items():
             asking, inside = self.by_space.get(space), items.slice(members[0], len(members))
             for first in () if asking is None else range(0, len(inside), _ITEMS_PER_GROUP):
-                group = _Group(inside.slice(first, _ITEMS_PER_GROUP))
-                step = max(1, _ROUGH_SCORES_AT_ONCE // len(group.lengths))
-                times = self.queries.as_of
+                group, times = _Group(inside.slice(first, _ITEMS_PER_GROUP)), self.queries.as_of
                 rows = asking if times is None else asking[group.spans(times[asking])]
-                for start in range(0, len(rows), step):
-                    self._rank(rows[start : start + step], group)
-                    for ranking in self.rankings:
-                        if ranking.settled > _LONG_SHORTLIST:
-                            yield from ranking.release()
+                yield from self._rank(rows, group)
 
-    def _rank(self, rows: np.ndarray, group: _Group) -> None:
+    def _rank(self, rows: np.ndarray, group: _Group) -> Iterator[pa.RecordBatch]:
         needs = np.array([ranking.least_cosines(rows, group) for ranking in self.rankings])
-        if not (found := list(self.queries.rough_cosines(rows, group, needs.min(axis=0)))):
-            return
-        places, cosines = map(np.concatenate, zip(*found))
-        highest = cosines.max(axis=1)
-        for ranking, least in zip(self.rankings, needs[:, places]):
-            if len(reaching := np.flatnonzero(highest >= least)):
-                ranking.offer(rows[places[reaching]], group, cosines[reaching], least[reaching])
+        found = self.queries.rough_cosines(rows, group, needs.min(axis=0))
+        for places, cosines in _joined(found, _ROUGH_SCORES_AT_ONCE):
+            highest = cosines.max(axis=1)
+            for ranking, least in zip(self.rankings, needs[:, places]):
+                if len(reaching := np.flatnonzero(highest >= least)):
+                    ranking.offer(rows[places[reaching]], group, cosines[reaching], least[reaching])
+                if ranking.settled > _LONG_SHORTLIST:
+                    yield from ranking.release()
 
 
-def _some(table: pa.Table, ascending_rows: np.ndarray) -> pa.Table:
-    return table if len(ascending_rows) == len(table) else table.take(ascending_rows)
+def _pooled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join batches of counts that are still to be arranged, and pass on all others.
 
+    Items with periods stay apart, since queries skip the groups of other times.
+    """
 
-def _terms(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A column for each vector with the rows of `_Group.by_term` that it sums, and their number.
+    def emptied(pool: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        whole = pa.Table.from_batches(pool).combine_chunks().to_batches() if pool else []
+        pool.clear()
+        return whole
+
+    pool = []
+    for batch in batches:
+        if "_length" in batch.schema.names:
+            yield batch
+            continue
+        for part in counts_apart(batch):
+            if "valid_from" in part.schema.names or part["embedding"].type != pa.list_(pa.int8()):
+                yield part
+                continue
+            if sum(held.nbytes for held in pool) + part.nbytes > _POOL_BYTES:
+                yield from emptied(pool)
+            pool.append(part)
+    yield from emptied(pool)
 
-    A vector that is no short sum of them has a number beyond the height of the columns.
-    """
-    count, width = vectors.shape
-    if vectors.dtype != np.int8:
-        return np.zeros((0, count), np.int32), np.ones(count, np.int64)
-    sums = np.abs(vectors).sum(axis=1)
-    short = np.flatnonzero(sums <= min(_MAX_TERM_SHARE * width, np.iinfo(np.int8).max))
-    rows, positions = np.divmod(np.flatnonzero(vectors[short] != 0), width)
-    counts = vectors[short[rows], positions]
-    rows = short[rows].repeat(np.abs(counts))
-    terms = np.zeros((sums[short].max(initial=0), count), np.int32)
-    terms[_places(rows), rows] = (1 + positions + width * (counts < 0)).repeat(np.abs(counts))
-    return terms, sums
-
-
-def _sums(table: np.ndarray, terms: np.ndarray) -> np.ndarray:
-    """For each column of `terms`, the sum of the rows of `table` that it names."""
-    if terms.size * table[0].nbytes <= _ADDED_BYTES:
-        return np.add.reduce(table.take(terms, axis=0), axis=0, dtype=table.dtype)
-    sums = table.take(terms[0], axis=0)
-    addends = np.empty_like(sums)
-    for term in terms[1:].astype(np.intp):
-        # No term is out of range, but in its default mode `take` would write to a copy first.
-        sums += table.take(term, axis=0, out=addends, mode="clip")
-    return sums
+
+def _joined(found: Found, size: int) -> Found:
+    """Join consecutive parts until they have `size` values, and leave out the empty ones."""
+
+    def whole(parts: list[tuple]) -> tuple:
+        return parts[0] if len(parts) == 1 else tuple(map(np.concatenate, zip(*parts)))
+
+    parts, values = [], 0
+    for part in found:
+        if len(part[0]):
+            parts.append(part)
+            values += part[1].size
+        if values >= size:
+            parts, values = [whole(parts)], 0
+            yield parts.pop()
+    if parts:
+        yield whole(parts)
+
+
+def _some(table: pa.Table, ascending_rows: np.ndarray) -> pa.Table:
+    return table if len(ascending_rows) == len(table) else table.take(ascending_rows)
 
 
 def _reciprocals(lengths: np.ndarray) -> np.ndarray:
@@ -419,10 +432,4 @@ def _first_copies(vectors: np.ndarray, scopes: np.ndarray, k: int) -> np.ndarray
     raw = np.hstack([vectors.view(np.uint8), scopes.view(np.uint8)])
     _, kinds = np.unique(raw.view(f"V{raw.shape[1]}").ravel(), return_inverse=True)
     order = np.argsort(kinds, kind="stable")
-    return np.sort(order[_places(kinds[order]) < k])
-
-
-def _places(ascending: np.ndarray) -> np.ndarray:
-    """The position of each value within its run of equal values."""
-    positions = np.arange(len(ascending))
-    return positions - np.maximum.accumulate(positions * (np.diff(ascending, prepend=0) != 0))
+    return np.sort(order[places_in_runs(kinds[order]) < k])

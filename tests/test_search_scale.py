@@ -11,7 +11,7 @@ from codelore.models import HashEmbedder
 from codelore.operators import cells, neighbours, postings, scoring
 from codelore.operators.index import _embed_batch
 from codelore.operators.materialize import gauge
-from codelore.operators.matrices import to_lists
+from codelore.operators.matrices import to_lists, to_sparse
 from codelore.operators.neighbours import nearest
 from codelore.operators.scoring import METRICS, best_matches, exact_scores
 from tests.building import frame, tuples
@@ -218,3 +218,51 @@ def test_a_single_block_of_queries_passes_the_driver_compressed(spark, configure
     assert 0 < sum(table.nbytes for table in collected) < vectors.nbytes / 10
     configure({"broadcastBytes": 0})
     assert tuples(hits) == tuples(nearest(queries, items, "id"))
+
+
+def test_small_batches_of_counts_are_sorted_together_so_that_groups_are_of_like_length(monkeypatch):
+    asking, offered = counted(30, 12), counted(4200, 100)
+    spans, rough_cosines = [], scoring._Queries.rough_cosines
+
+    def noting(self, rows, group, least):
+        spans.append((group.longest, group.shortest))
+        return rough_cosines(self, rows, group, least)
+
+    monkeypatch.setattr(scoring._Queries, "rough_cosines", noting)
+    assert emitted(*sides(asking, offered)) == true_hits(asking, offered)
+    ends = np.ravel(spans).tolist()
+    assert ends == sorted(ends, reverse=True)
+
+
+def test_joined_batches_of_counts_stay_bounded_and_lose_no_item(monkeypatch):
+    offered = np.rint(3 * np.random.default_rng(0).normal(size=(3000, 64))).astype(np.float32)
+    _, items = sides(offered[:1], offered)
+    monkeypatch.setattr(scoring, "_POOL_BYTES", 50_000)
+    joined = list(scoring.all_arranged(items.to_batches(100), ["row_no"], 3))
+    assert 100 < max(map(len, joined)) < 50_000 / 64
+    assert sorted(row for batch in joined for row in batch["row_no"].to_pylist()) == [*range(3000)]
+
+
+def test_words_that_many_queries_share_are_added_up_once():
+    texts = [f"where do we read the table t{n} ?" for n in range(60)]
+    asking, offered = HashEmbedder().embed(texts).astype(np.float32), counted(900, 400)
+    queries, items = sides(asking, offered)
+    assert scoring._Queries(queries).term_counts.mean() < 3
+    assert emitted(queries, items) == true_hits(asking, offered)
+
+
+@pytest.mark.parametrize("form", [to_lists, to_sparse])
+def test_one_text_with_a_count_beyond_a_byte_slows_down_no_other(monkeypatch, form):
+    asking, offered = counted(30, 12), counted(1400, 100)
+    asking[7] = offered[900] = HashEmbedder().embed(["again " * 200 + "and again"])[0]
+    queries, items = sides(asking, offered)
+    queries = queries.set_column(1, "embedding", form(asking))
+    pairs, by_multiplying = [], scoring._Queries._by_multiplying
+
+    def noting(self, rows, group):
+        pairs.append(len(rows) * len(group.lengths))
+        return by_multiplying(self, rows, group)
+
+    monkeypatch.setattr(scoring._Queries, "_by_multiplying", noting)
+    assert emitted(queries, items) == true_hits(asking, offered)
+    assert sum(pairs) <= len(asking) + len(offered)
