@@ -30,7 +30,7 @@ METRICS = ("cosine", "dot", "l2")
 
 _ITEMS_PER_GROUP = 512
 # Batches of counts are joined up to this size. The more are sorted, the closer a group's lengths.
-_POOL_BYTES = 8 << 20
+_POOL_BYTES = 4 << 20
 _ROUGH_SCORES_AT_ONCE = 1 << 19
 _SCALED_AT_ONCE = 1 << 15
 _EXACT_SCORES_AT_ONCE = 1 << 8
